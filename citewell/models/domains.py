@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from citewell.functions.sql import array_of, is_in, measures
 from citewell.functions.works import DOMAIN, MAIN_DOMAINS
-from citewell.models.training import HELD_OUT, TokenClassifier, report_quality
+from citewell.models.training import HELD_OUT, TokenClassifier
 from citewell.sources.inputs import Inputs
 from citewell.sources.tables import Warehouse
 
@@ -50,8 +50,6 @@ class DomainClassifier(TokenClassifier):
 def fill_unknown_domains(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train and store the classifier, then predict for held-out works and those without a domain."""
     works, warehouse = Inputs(spark, data_dir).works, Warehouse.scratch(spark)
-    DomainClassifier.train(works).save(warehouse)
-    classifier = DomainClassifier.load(warehouse)
-    report_quality(warehouse, classifier.name, classifier.quality(works))
+    classifier = DomainClassifier.retrain(works, warehouse)
     scored = classifier.score(works.where(f"{DOMAIN} IS NULL OR {_LABELLED} AND {HELD_OUT}"))
     return scored.selectExpr("id", f"{DOMAIN} IS NOT NULL AS held_out", "predicted_domain", "confidence")

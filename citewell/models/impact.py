@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from citewell.functions.sql import measures
 from citewell.functions.works import DOMAIN, FIELD, IMPACT
-from citewell.models.training import HELD_OUT, TokenClassifier, report_quality
+from citewell.models.training import HELD_OUT, TokenClassifier
 from citewell.sources.inputs import Inputs
 from citewell.sources.tables import Warehouse
 
@@ -45,7 +45,7 @@ class ImpactModel(TokenClassifier):
 
     @classmethod
     def train(cls, works: DataFrame) -> Self:
-        learner = LogisticRegression(regParam=0.002, standardization=False, maxIter=40, tol=1e-4)
+        learner = LogisticRegression(regParam=0.03, maxIter=30, tol=1e-4)
         return cls(learner.fit(cls.examples(works.where(_LABELLED), _IS_HIGH, classes=2)))
 
     def score(self, rows: DataFrame) -> DataFrame:
@@ -79,8 +79,6 @@ class ImpactModel(TokenClassifier):
 def predict_high_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train and store the model, then score the held-out works and those without an impact score."""
     works, warehouse = Inputs(spark, data_dir).works, Warehouse.scratch(spark)
-    ImpactModel.train(works).save(warehouse)
-    model = ImpactModel.load(warehouse)
-    report_quality(warehouse, model.name, model.quality(works))
+    model = ImpactModel.retrain(works, warehouse)
     scored = model.score(works.where(f"NOT {_LABELLED} OR {HELD_OUT}"))
     return scored.selectExpr("id", f"{_LABELLED} AS held_out", "probability")

@@ -6,7 +6,7 @@ from pyspark.ml.classification import NaiveBayes, NaiveBayesModel
 from pyspark.sql import DataFrame, SparkSession
 
 from citewell.functions.sql import measures
-from citewell.models.training import HELD_OUT, TokenClassifier, report_quality
+from citewell.models.training import HELD_OUT, TokenClassifier
 from citewell.sources.inputs import Inputs
 from citewell.sources.tables import Warehouse
 
@@ -53,8 +53,6 @@ class EnglishDetector(TokenClassifier):
 def english_title_confidence(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train and store the detector, then score every title of the catalog with the stored model."""
     works, warehouse = Inputs(spark, data_dir).works, Warehouse.scratch(spark)
-    EnglishDetector.train(works).save(warehouse)
-    detector = EnglishDetector.load(warehouse)
-    report_quality(warehouse, detector.name, detector.quality(works))
+    detector = EnglishDetector.retrain(works, warehouse)
     scored = detector.score(works.select("id", "display_name"))
     return scored.selectExpr("id", f"{HELD_OUT} AS held_out", "confidence", "is_english")

@@ -1,7 +1,7 @@
 """What the supervised models share: the held-out split, storage and the quality report."""
 
 import logging
-from collections.abc import Mapping
+from abc import ABC, abstractmethod
 from typing import ClassVar, Self
 
 from pyspark.ml import Model
@@ -21,7 +21,7 @@ MODEL_QUALITY = TableSpec(
 )
 
 
-class TokenClassifier:
+class TokenClassifier(ABC):
     """A stored MLlib classifier over the hashed array of tokens that ``tokens`` makes of a row."""
 
     name: ClassVar[str]
@@ -32,6 +32,15 @@ class TokenClassifier:
     def __init__(self, model: Model):
         self.model = model
 
+    @classmethod
+    @abstractmethod
+    def train(cls, works: DataFrame) -> Self:
+        """Learn from the works that are not held out."""
+
+    @abstractmethod
+    def quality(self, works: DataFrame) -> dict[str, float | None]:
+        """Named measures on the held-out works."""
+
     @classmethod
     def _hashed(cls, rows: DataFrame) -> DataFrame:
         return HashingTF(inputCol="tokens", outputCol="features", numFeatures=cls.slots).transform(rows)
@@ -55,18 +64,26 @@ class TokenClassifier:
         scored = self.model.transform(self._hashed(rows.selectExpr("*", f"{self.tokens} AS tokens")))
         return scored.select(*rows.columns, vector_to_array("probability").alias("beliefs"))
 
-    def save(self, warehouse: Warehouse) -> None:
-        self.model.write().overwrite().save((warehouse.folder / "models" / self.name).path)
-
     @classmethod
     def load(cls, warehouse: Warehouse) -> Self:
-        return cls(cls.model_type.load((warehouse.folder / "models" / cls.name).path))
+        return cls(cls.model_type.load(cls._path(warehouse)))
 
+    @classmethod
+    def retrain(cls, works: DataFrame, warehouse: Warehouse) -> Self:
+        """Train and replace the stored model; return it as loaded, with its quality recorded."""
+        cls.train(works).model.write().overwrite().save(cls._path(warehouse))
+        stored = cls.load(warehouse)
+        stored._report(works, warehouse)
+        return stored
 
-def report_quality(warehouse: Warehouse, model: str, quality: Mapping[str, float | None]) -> None:
-    """Log a model's measures on the held-out works, and keep them in the quality table."""
-    log.info("held-out quality of %s: %s", model, dict(quality))
-    rows = ((model, measure, value) for measure, value in quality.items())
-    warehouse.table(MODEL_QUALITY).replace_partitions(
-        small_frame(warehouse.spark, rows, MODEL_QUALITY.schema), [model]
-    )
+    @classmethod
+    def _path(cls, warehouse: Warehouse) -> str:
+        return (warehouse.folder / "models" / cls.name).path
+
+    def _report(self, works: DataFrame, warehouse: Warehouse) -> None:
+        quality = self.quality(works)
+        log.info("held-out quality of %s: %s", self.name, quality)
+        rows = ((self.name, measure, value) for measure, value in quality.items())
+        warehouse.table(MODEL_QUALITY).replace_partitions(
+            small_frame(warehouse.spark, rows, MODEL_QUALITY.schema), [self.name]
+        )

@@ -13,7 +13,7 @@ from citewell.functions.sql import measures
 from citewell.operators.joins import join_per_key
 from citewell.operators.ranking import top_per_group
 from citewell.operators.tiles import spread, tiles
-from citewell.sources.scratch import materialize, materialize_counting
+from citewell.sources.scratch import materialize
 
 SHORT_LIST_ITEMS = 128
 
@@ -100,13 +100,13 @@ def top_companions(
     """
     frequent = entries.groupBy("item").agg(*measures(lists="count(*)")).where(f"lists >= {min_together}")
     entries = materialize(join_per_key(entries, frequent, ["item"], "left_semi"))
-    long_lists, long_count = materialize_counting(
+    long_lists = materialize(
         entries.groupBy("list").agg(*measures(items="count(*)")).where(f"items > {short}")
     )
     long_entries = entries.join(long_lists, "list", "left_semi")
     classes = materialize(_classes(long_entries))
     counts = _short_counts(entries.join(long_lists, "list", "left_anti"), classes, min_together)
-    if long_count:
+    if not long_lists.isEmpty():
         partners = _with_long_lists(counts, long_entries, classes, limit, min_together)
     else:
         partners = _both_ways(counts)

@@ -5,7 +5,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from citewell.functions.sql import measures
-from citewell.sources.scratch import discard, materialize, materialize_counting
+from citewell.sources.scratch import discard, materialize
 
 # Once contraction has left no more edges than this (a few megabytes), one task finishes the job.
 REMAINDER_EDGES = 250_000
@@ -59,10 +59,10 @@ def connected_components(
     levels = []
     while True:
         levels.append(materialize(_merge_with_neighbours(edges)))
-        contracted, left = materialize_counting(_contract(edges, levels[-1]))
+        contracted = materialize(_contract(edges, levels[-1]))
         if len(levels) > 1:
             discard(edges)
-        edges = contracted
+        edges, left = contracted, contracted.count()
         if left <= remainder:
             break
     if left:

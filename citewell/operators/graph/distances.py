@@ -5,7 +5,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 
 from citewell.functions.sql import measures
-from citewell.sources.scratch import discard, materialize, materialize_counting
+from citewell.sources.scratch import discard, materialize
 
 # Most searches end within this many steps. One that does not is following long, thin chains.
 _PLAIN_STEPS = 10
@@ -64,11 +64,11 @@ def distances_to(origins: DataFrame, edges: DataFrame, plain_steps: int = _PLAIN
     After ``plain_steps`` the rest of the graph gets shortcuts that double the stride with every
     step, as long as they stay few. A chain of n nodes then takes far fewer than n steps.
     """
-    frontier, size = materialize_counting(origins.selectExpr("origin", "origin AS node", "0 AS distance"))
+    frontier = materialize(origins.selectExpr("origin", "origin AS node", "0 AS distance"))
     layers = [frontier]
     hops = edges.selectExpr("source", "target", "1 AS length")
     depth, stride, next_doubling = 0, 1, plain_steps
-    while size:
+    while not frontier.isEmpty():
         if len(layers) > _PLAIN_STEPS:
             merged = materialize(reduce(DataFrame.union, layers[:-1]))
             discard(*layers[:-1])
@@ -84,7 +84,7 @@ def distances_to(origins: DataFrame, edges: DataFrame, plain_steps: int = _PLAIN
                 discard(hops)
                 hops, stride = doubled, 2 * stride
         depth += stride
-        layer, size = materialize_counting(_advance(frontier, hops, reached), f"distance = {depth}")
+        layer = materialize(_advance(frontier, hops, reached))
         layers.append(layer)
         frontier = layer.where(f"distance = {depth}")
     return reduce(DataFrame.union, layers)

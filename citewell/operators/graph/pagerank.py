@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 
 from citewell.functions.sql import measures
-from citewell.sources.scratch import discard, materialize, materialize_counting
+from citewell.sources.scratch import discard, materialize
 
 # Steps of one pass run as one query, which shuffles the adjacency lists once for all of them.
 _STEPS_PER_PASS = 8
@@ -52,7 +52,8 @@ def pagerank(
         previous = state
         for _ in range(_STEPS_PER_PASS):
             state = _push(state, adjacency, damping, threshold)
-        state, unsettled = materialize_counting(state, f"residual > {threshold}D")
+        state = materialize(state)
+        unsettled = not state.where(f"residual > {threshold}D").isEmpty()
         discard(previous)
     discard(adjacency)
     mean = state.selectExpr("coalesce(avg(score + residual), 1)").first()[0]

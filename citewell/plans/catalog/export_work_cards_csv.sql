@@ -1,4 +1,4 @@
-SELECT id AS work_url,
+SELECT nullif(id, '') AS work_url,
        nullif(CASE WHEN length(display_name) < 50 THEN display_name
                    ELSE left(display_name, 50) || '...' END, '') AS title,
        nullif(authorships[1].author.display_name, '') AS first_author,

@@ -11,10 +11,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from citewell.functions.dates import LOOKBACK_DAYS, in_window, lookback_dates
-from citewell.functions.sql import length_of, measures
+from citewell.functions.sql import array_of, length_of, measures
 from citewell.functions.works import DOMAIN
 from citewell.operators.loads import insert_if_absent
-from citewell.sources.control import for_run_dates, small_frame
+from citewell.sources.control import distinct_values, for_run_dates, small_frame
 from citewell.sources.inputs import Inputs
 from citewell.sources.tables import TableSpec, Warehouse
 
@@ -28,7 +28,19 @@ REFUSED_RECORDS = TableSpec("refused_records", f"{_LOADED}, reason string")
 CURRENT_WORKS = TableSpec(
     "current_works",
     """id string, title string, doi string, publication_date date, fwci double, domain string,
-       reference_entries bigint, first_seen date, last_seen date, record_id bigint""",
+       reference_entries bigint, first_seen date, last_seen date, record_id bigint, added_on date""",
+    partition_by="added_on",
+)
+CURRENT_COLUMNS = (
+    "id",
+    "title",
+    "doi",
+    "publication_date",
+    "fwci",
+    "domain",
+    "reference_entries",
+    "first_seen",
+    "last_seen",
 )
 
 
@@ -65,9 +77,13 @@ def load_records_by_day(
 
 
 def load_current_works(warehouse: Warehouse, batch: DataFrame, run_dates: Sequence[date]) -> None:
-    """Each work keeps its newest record, whatever the order in which batches are merged."""
+    """Each work keeps its newest record, whatever the order in which batches are merged.
+
+    A work stays in the partition of the load that added it. Since works recur for only a few days,
+    a merge rewrites the last few partitions and not the table.
+    """
     table = warehouse.table(CURRENT_WORKS)
-    records, _ = for_run_dates(batch, run_dates)
+    records, run_dates = for_run_dates(batch, run_dates)
     arrivals = records.selectExpr(
         "id",
         "display_name AS title",
@@ -80,19 +96,21 @@ def load_current_works(warehouse: Warehouse, batch: DataFrame, run_dates: Sequen
         "execution_date AS last_seen",
         "record_id",
     )
+    touched = distinct_values(table.read().join(records.select("id"), "id"), "added_on")
     state = ", ".join(name for name in arrivals.columns if name not in ("id", "first_seen"))
     merged = (
-        table.read()
-        .unionByName(arrivals)
+        table.read(touched)
+        .unionByName(arrivals, allowMissingColumns=True)
         .groupBy("id")
         .agg(
             *measures(
                 newest=f"max_by(struct({state}), struct(last_seen, record_id))",
                 first_seen="min(first_seen)",
+                added_on=f"coalesce(max(added_on), array_max({array_of(run_dates)}))",
             )
         )
     )
-    table.replace(merged.select("id", "newest.*", "first_seen"))
+    table.replace_partitions(merged.select("id", "newest.*", "first_seen", "added_on"))
 
 
 def catch_up(
@@ -118,4 +136,4 @@ def load_replace_by_date(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def upsert_latest_works(spark: SparkSession, data_dir: str) -> DataFrame:
     """One current row for every landed work, with the first and last run that brought it."""
-    return catch_up(spark, data_dir, load_current_works).read(CURRENT_WORKS).drop("record_id")
+    return catch_up(spark, data_dir, load_current_works).read(CURRENT_WORKS).select(*CURRENT_COLUMNS)

@@ -17,8 +17,9 @@ from citewell.functions.works import citation_sum, keyword_text
 from citewell.operators.loads import insert_if_absent
 from citewell.operators.ranking import first_per_group
 from citewell.plans.progress import run_branches
+from citewell.sources.control import collect_small
 from citewell.sources.inputs import Inputs
-from citewell.sources.scratch import discard, materialize_counting
+from citewell.sources.scratch import discard, materialize
 from citewell.sources.tables import TableSpec, Warehouse
 
 log = logging.getLogger(__name__)
@@ -96,13 +97,17 @@ def seed_citation_counts(warehouse: Warehouse, works: DataFrame) -> None:
 def merge_replies(warehouse: Warehouse, replies: DataFrame) -> None:
     """Apply each work's newest decisive reply: a 404 deletes it, a 200 updates or inserts it.
 
+    A reply older than the last one applied has no effect, nor does it bring back a deleted work.
     Ignored replies and deletions are recorded first, so that a retry loses neither.
     """
-    verdicts, ignored = materialize_counting(_verdicts(replies), "problem IS NOT NULL")
-    log.info("%d replies decide nothing and are ignored", ignored)
+    verdicts = materialize(_verdicts(replies))
+    decisive = verdicts.where("problem IS NULL").withColumnRenamed("work_url", "id")
+    earlier_deletions = warehouse.read(DELETED_WORKS).selectExpr("*", "true AS gone")
     newest = first_per_group(
-        verdicts.where("problem IS NULL"), ["work_url"], ["fetched_at DESC", "reply_id DESC"]
-    ).withColumnRenamed("work_url", "id")
+        decisive.unionByName(earlier_deletions, allowMissingColumns=True),
+        ["id"],
+        ["fetched_at DESC", "reply_id DESC"],
+    )
 
     target = warehouse.table(CITATION_COUNTS)
     matched = (
@@ -137,10 +142,9 @@ def merge_replies(warehouse: Warehouse, replies: DataFrame) -> None:
 
 def parse_work_details(spark: SparkSession, data_dir: str) -> DataFrame:
     """A typed detail record for every successful, readable reply; the rest is counted in the log."""
-    typed, skipped = materialize_counting(
-        typed_replies(Inputs(spark, data_dir).detail_replies), "problem IS NOT NULL"
-    )
-    log.info("%d failed or unreadable replies are skipped", skipped)
+    typed = materialize(typed_replies(Inputs(spark, data_dir).detail_replies))
+    for problem, count in collect_small(typed.where("problem IS NOT NULL").groupBy("problem").count()):
+        log.info("%d replies are skipped: %s", count, problem)
     return typed.where("problem IS NULL").drop("problem")
 
 

@@ -41,7 +41,8 @@ def heavy_hitters(works: DataFrame, share: float = 0.001) -> DataFrame:
         .groupBy(F.expr(f"spark_partition_id() % {_MERGE_FAN}"))
         .agg(*measures(sketch=f"approx_top_k_accumulate(cited_id, {counters})", entries="count(*)"))
     )
-    merged = partial.agg(
+    # Grouping by a constant gives no row for no sketches, where a plain aggregate would fail.
+    merged = partial.groupBy(F.lit(True)).agg(
         *measures(sketch=f"approx_top_k_combine(sketch, {counters})", total_mentions="sum(entries)")
     )
     return (

@@ -12,7 +12,7 @@ from citewell.plans.progress import run_branches
 from citewell.sources.control import distinct_values
 from citewell.sources.day_files import FILE_KEY, newest_uploads, parse_records, parse_rejects, with_ids
 from citewell.sources.inputs import Inputs
-from citewell.sources.scratch import discard, materialize_counting
+from citewell.sources.scratch import discard, materialize
 from citewell.sources.tables import TableSpec, Warehouse
 from citewell.streaming.runner import follow
 
@@ -31,12 +31,12 @@ def load_uploads(warehouse: Warehouse, uploads: DataFrame) -> None:
     run_dates = distinct_values(uploads, "execution_date")
     current = warehouse.table(CURRENT_UPLOADS)
     stored = current.read(run_dates).selectExpr(*FILE_KEY, "upload_id AS stored_id")
-    files, count = materialize_counting(
+    files = materialize(
         newest_uploads(uploads)
         .join(stored, FILE_KEY, "left")
         .where("stored_id IS NULL OR upload_id > stored_id")
     )
-    if count:
+    if not files.isEmpty():
         replace = partial(replace_keys, keys=files.select(*FILE_KEY), partitions=run_dates)
         run_branches(
             warehouse.spark,
