@@ -2,6 +2,7 @@
 
 from collections.abc import Iterable
 from dataclasses import dataclass
+from string import ascii_lowercase, ascii_uppercase
 
 from citewell.functions.sql import is_in
 
@@ -30,14 +31,24 @@ class StopWords:
     academic: tuple[str, ...] = ()
 
 
+def lower_ascii(text: str) -> str:
+    """A-Z in lower case. Unlike ``lower`` this depends on no locale and loads no case tables."""
+    return f"translate({text}, '{ascii_uppercase}', '{ascii_lowercase}')"
+
+
+def _folded(text: str) -> str:
+    """Lower case as far as it yields a-z: also for the Kelvin sign and the dotted capital I."""
+    return lower_ascii(f"replace(replace({text}, '\u212a', 'k'), '\u0130', 'i\u0307')")
+
+
 def normalized(text: str) -> str:
     """Lower-case words of a-z and 0-9, separated by single spaces."""
-    return f"trim(regexp_replace(lower({text}), '[^a-z0-9]+', ' '))"
+    return f"trim(regexp_replace({_folded(text)}, '[^a-z0-9]+', ' '))"
 
 
 def words(text: str, without: Iterable[str] = (), min_length: int = 1) -> str:
     """The array of the text's normalized words."""
-    found = f"regexp_extract_all(lower({text}), '[a-z0-9]{{{min_length},}}', 0)"
+    found = f"regexp_extract_all({_folded(text)}, '[a-z0-9]{{{min_length},}}', 0)"
     dropped = sorted(without)
     return f"filter({found}, word -> NOT {is_in('word', dropped)})" if dropped else found
 
@@ -50,15 +61,27 @@ def stems(text: str, without: Iterable[str] = ()) -> str:
     return f"array_remove(split({joined}, ' '), '')"
 
 
+def _run(tokens: str, length: int) -> str:
+    """The ``length`` entries from ``start`` on as one text. Short runs are far faster unsliced."""
+    if length > 6:
+        return f"array_join(slice({tokens}, start + 1, {length}), ' ')"
+    return "concat({})".format(", ' ', ".join(f"{tokens}[start + {offset}]" for offset in range(length)))
+
+
 def ngrams(tokens: str, lengths: Iterable[int] = TERM_LENGTHS) -> str:
     """Every run of consecutive entries of the ``tokens`` column with one of the lengths."""
     runs = (
-        f"transform(slice({tokens}, {length}, array_size({tokens})),"
-        f" (last_word, start) -> concat_ws(' ', slice({tokens}, start + 1, {length})))"
+        f"transform(slice({tokens}, {length}, array_size({tokens})), (_, start) -> {_run(tokens, length)})"
         for length in lengths
     )
     return f"concat({', '.join(runs)})"
 
 
+def may_hold_phrase(text: str, phrases: Iterable[str]) -> str:
+    """A cheap test that every text passes which holds one of a few normalized phrases."""
+    pattern = "|".join(sorted({phrase.replace(" ", "[^a-z0-9]+") for phrase in phrases}))
+    return f"{_folded(text)} RLIKE '{pattern}'" if pattern else "false"
+
+
 def holds_any_word(term: str, listed: Iterable[str]) -> str:
     return f"exists(split({term}, ' '), word -> {is_in('word', sorted(listed))})"

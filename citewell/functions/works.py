@@ -1,5 +1,7 @@
 """Expressions over the columns of a work record."""
 
+from citewell.functions.text import lower_ascii
+
 DOMAIN_ID = "primary_topic.domain.id"
 DOMAIN = "primary_topic.domain.display_name"
 FIELD = "primary_topic.field.display_name"
@@ -44,7 +46,7 @@ def keyword_text(names: str = "keywords.display_name") -> str:
 def doi_key(doi: str = "doi") -> str:
     """A DOI without resolver address, ASCII case and padding; null if it is no DOI."""
     bare = f"rtrim(substring({doi}, nullif(instr({doi}, '10.'), 0)))"
-    return f"translate({bare}, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz')"
+    return lower_ascii(bare)
 
 
 # A work flattened for display and storage, without its id.

@@ -6,13 +6,17 @@ from pyspark.ml.classification import NaiveBayes, NaiveBayesModel
 from pyspark.sql import DataFrame, SparkSession
 
 from citewell.functions.sql import array_of, is_in, measures
+from citewell.functions.text import lower_ascii
 from citewell.functions.works import DOMAIN, MAIN_DOMAINS
 from citewell.models.training import HELD_OUT, TokenClassifier
 from citewell.sources.inputs import Inputs
 from citewell.sources.tables import Warehouse
 
 _LABELLED = is_in(DOMAIN, MAIN_DOMAINS)
-_WORD = r"r'[\p{L}\p{N}]{2,}'"
+
+
+def _distinct_words(text: str) -> str:
+    return rf"array_distinct(regexp_extract_all({lower_ascii(text)}, r'[\p{{L}}\p{{N}}]{{2,}}', 0))"
 
 
 class DomainClassifier(TokenClassifier):
@@ -20,9 +24,10 @@ class DomainClassifier(TokenClassifier):
 
     name = "domains"
     model_type = NaiveBayesModel
-    tokens = f"""concat(
-        array_distinct(regexp_extract_all(lower(coalesce(display_name, '')), {_WORD}, 0)),
-        array_distinct(regexp_extract_all(lower(concat_ws(' ', keywords.display_name)), {_WORD}, 0)))"""
+    tokens = "concat({}, {})".format(
+        _distinct_words("coalesce(display_name, '')"),
+        _distinct_words("concat_ws(' ', keywords.display_name)"),
+    )
     slots = 1 << 16
 
     @classmethod

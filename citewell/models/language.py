@@ -6,13 +6,15 @@ from pyspark.ml.classification import NaiveBayes, NaiveBayesModel
 from pyspark.sql import DataFrame, SparkSession
 
 from citewell.functions.sql import measures
+from citewell.functions.text import lower_ascii
 from citewell.models.training import HELD_OUT, TokenClassifier
+from citewell.operators.parallelism import widen
 from citewell.sources.inputs import Inputs
 from citewell.sources.tables import Warehouse
 
 MIN_CONFIDENCE = 0.65
 
-_LETTERS = r"concat(' ', trim(regexp_replace(lower(coalesce(display_name, '')), r'\P{L}+', ' ')), ' ')"
+_LETTERS = lower_ascii(r"regexp_replace(concat(' ', coalesce(display_name, ''), ' '), r'\P{L}+', ' ')")
 
 
 class EnglishDetector(TokenClassifier):
@@ -28,13 +30,13 @@ class EnglishDetector(TokenClassifier):
 
     @classmethod
     def train(cls, works: DataFrame) -> Self:
-        tagged = works.where("display_name IS NOT NULL AND lang IS NOT NULL")
+        tagged = widen(works.select("id", "display_name", "lang").dropna())
         return cls(NaiveBayes(smoothing=0.1).fit(cls.examples(tagged, "lang = 'en'", classes=2)))
 
     def score(self, rows: DataFrame) -> DataFrame:
         """Add ``confidence`` and ``is_english``. A title without letters has confidence 0."""
         confidence = r"if(display_name RLIKE r'\p{L}', beliefs[1], 0)"
-        scored = self.beliefs(rows).selectExpr("* EXCEPT (beliefs)", f"{confidence} AS confidence")
+        scored = self.beliefs(widen(rows)).selectExpr("* EXCEPT (beliefs)", f"{confidence} AS confidence")
         return scored.selectExpr("*", f"confidence >= {MIN_CONFIDENCE}D AS is_english")
 
     def quality(self, works: DataFrame) -> dict[str, float | None]:

@@ -11,8 +11,9 @@ from pyspark.sql import DataFrame
 
 from citewell.functions.sql import measures
 from citewell.operators.joins import join_per_key
+from citewell.operators.parallelism import spread
 from citewell.operators.ranking import top_per_group
-from citewell.operators.tiles import spread, tiles
+from citewell.operators.tiles import tiles
 from citewell.sources.scratch import materialize
 
 SHORT_LIST_ITEMS = 128
@@ -81,9 +82,13 @@ def _with_long_lists(
         offers.selectExpr("class", "other", "long_lists AS together"), ["class"], _BEST_FIRST, limit + 1
     )
     offered = join_per_key(classes, best_offers, ["class"]).where("item <> other")
+    counted = top_per_group(
+        _both_ways(short_counts.where(f"together >= {min_together}")), ["item"], _BEST_FIRST, limit
+    )
     # A pair may come with a part of its count as well as with all of it.
     return (
-        _both_ways(short_counts.union(raised).where(f"together >= {min_together}"))
+        counted.drop("rank")
+        .union(_both_ways(raised.where(f"together >= {min_together}")))
         .union(offered.select("item", "other", "together"))
         .groupBy("item", "other")
         .agg(*measures(together="max(together)"))
@@ -98,8 +103,6 @@ def top_companions(
     ``entries`` holds distinct pairs of ``list`` and ``item``, both bigints that are not negative,
     and is read several times. Ties go to the smaller item.
     """
-    frequent = entries.groupBy("item").agg(*measures(lists="count(*)")).where(f"lists >= {min_together}")
-    entries = materialize(join_per_key(entries, frequent, ["item"], "left_semi"))
     long_lists = materialize(
         entries.groupBy("list").agg(*measures(items="count(*)")).where(f"items > {short}")
     )

@@ -9,6 +9,10 @@ from citewell.sources.scratch import discard, materialize
 _STEPS_PER_PASS = 8
 
 
+def _summed(shares: DataFrame) -> DataFrame:
+    return shares.groupBy("node").agg(*measures(score="sum(score)", residual="sum(residual)"))
+
+
 def _push(state: DataFrame, adjacency: DataFrame, damping: float, threshold: float) -> DataFrame:
     """Let every node with a residual above the threshold book it and hand it on."""
     flows = state.join(adjacency, "node").selectExpr(
@@ -18,17 +22,23 @@ def _push(state: DataFrame, adjacency: DataFrame, damping: float, threshold: flo
         "array_size(receivers) - 1 AS degree",
         f"posexplode(if(residual > {threshold}D, receivers, array(node))) AS (place, receiver)",
     )
-    return (
+    return _summed(
         flows.selectExpr(
             "receiver AS node",
             "if(place = 0, score + pushed, 0) AS score",
             f"if(place = 0, residual - pushed, {damping}D * pushed / degree) AS residual",
         )
-        .groupBy("node")
-        .agg(*measures(score="sum(score)", residual="sum(residual)"))
     )
 
 
+def _pass(state: DataFrame, adjacency: DataFrame, damping: float, threshold: float) -> DataFrame:
+    """Several steps, through which only the nodes that send or receive something are carried."""
+    moving = state.where(f"residual > {threshold}D")
+    for _ in range(_STEPS_PER_PASS):
+        moving = _push(moving, adjacency, damping, threshold)
+    return _summed(state.where(f"residual <= {threshold}D").union(moving))
+
+
 def pagerank(
     nodes: DataFrame, edges: DataFrame, damping: float = 0.85, tolerance: float = 0.0008
 ) -> DataFrame:
@@ -49,10 +59,7 @@ def pagerank(
     )
     state, unsettled = adjacency.selectExpr("node", "0D AS score", "1D AS residual"), True
     while unsettled:
-        previous = state
-        for _ in range(_STEPS_PER_PASS):
-            state = _push(state, adjacency, damping, threshold)
-        state = materialize(state)
+        previous, state = state, materialize(_pass(state, adjacency, damping, threshold / 2))
         unsettled = not state.where(f"residual > {threshold}D").isEmpty()
         discard(previous)
     discard(adjacency)

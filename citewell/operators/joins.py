@@ -12,11 +12,11 @@ def join_per_key(
 
     Adaptive execution splits a hot key over many tasks, but only if both sides are shuffled for
     the join itself. An aggregate already has the join's partitioning and would be joined as it
-    is, leaving the hot key in one task. Joining on one more, redundant key prevents that. If
-    ``per_key`` turns out small, Spark still broadcasts it.
+    is, leaving the hot key in one task. Joining on the keys' hash as well prevents that, and sorts
+    faster than long texts do. If ``per_key`` turns out small, Spark still broadcasts it.
     """
     spread = f"hash({', '.join(keys)}) AS _key_hash"
     joined = rows.selectExpr("*", spread).join(
-        per_key.selectExpr("*", spread), [*keys, "_key_hash"], how
+        per_key.selectExpr("*", spread), ["_key_hash", *keys], how
     )
     return joined.drop("_key_hash")

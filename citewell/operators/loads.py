@@ -9,24 +9,24 @@ from citewell.operators.ranking import first_per_group
 from citewell.sources.tables import Table
 
 
-def insert_if_absent(
-    table: Table,
-    batch: DataFrame,
-    keys: Sequence[str],
-    order: Sequence[str],
-    within: str = "true",
-) -> None:
-    """Append the first row, by ``order``, of each key that the table lacks; never update.
+def absent_rows(
+    table: Table, batch: DataFrame, keys: Sequence[str], order: Sequence[str], within: str = "true"
+) -> DataFrame:
+    """The batch's first row, by ``order``, of each key that the table lacks. No key may be null.
 
-    A key with a null part matches nothing, so such rows are always inserted. ``within`` narrows
-    the check to the stored rows among which the batch's keys can lie.
+    ``within`` narrows the check to the stored rows among which the batch's keys can lie.
     """
-    complete = " AND ".join(f"{key} IS NOT NULL" for key in keys)
-    stored_keys = table.read().where(within).where(complete).selectExpr(*keys)
-    absent = first_per_group(batch.where(complete), keys, order).join(
-        stored_keys, list(keys), "left_anti"
-    )
-    table.append(absent.unionByName(batch.where(f"NOT ({complete})")))
+    firsts = first_per_group(batch, keys, order)
+    if table.is_new():
+        return firsts
+    return firsts.join(table.read().where(within).dropna(subset=keys), list(keys), "left_anti")
+
+
+def insert_if_absent(
+    table: Table, batch: DataFrame, keys: Sequence[str], order: Sequence[str], within: str = "true"
+) -> None:
+    """Append the ``absent_rows``; the first writer of a key wins and nothing is ever updated."""
+    table.append(absent_rows(table, batch, keys, order, within))
 
 
 def replace_keys(
@@ -38,7 +38,7 @@ def replace_keys(
     nothing matches, as for keys that are new, the rows are merely appended.
     """
     stored = table.read(partitions)
-    if stored.join(keys, keys.columns, "left_semi").isEmpty():
+    if table.is_new() or stored.join(keys, keys.columns, "left_semi").isEmpty():
         table.append(rows)
     else:
         kept = stored.join(keys, keys.columns, "left_anti")

@@ -1,59 +1,97 @@
 """The nearest neighbours of sparse unit vectors, without pairing all documents that share a term.
 
 Each document's terms are ordered from rare to common, and the part of its vector from a term
-onward is its *tail* there. If t is the rarest term of two documents in common, their similarity is
-the product of their tails at t, and so at most the product of the tails' lengths (Anastasiu and
-Karypis, 2014). The search rests on that:
-
-1. Of documents with the same tail at a term, only the first few by id can be anybody's neighbour
-   through it. This removes groups of copies, however large.
-2. Each term's heaviest documents give every query a bar that its last neighbour must reach.
-3. A range join on tail length finds the few documents that can still reach the bar. Common terms
-   come last and have short tails, so they drop out here.
-4. Only what is left is compared in full.
+onward is its *tail* there. If t is the rarest term that two documents have in common, their
+similarity is the product of their tails at t, and so at most the product of the tails' lengths
+(Anastasiu and Karypis, 2014). The search rests on that:
+
+1. The few heaviest documents of each term give every query some good partners, and with them a bar
+   that any better partner must reach.
+2. Of documents with the same tail at a term, only the first few can be anybody's neighbour through
+   it. This removes groups of copies, however large.
+3. A range join on tail length finds the documents that can still reach the bar. Common terms come
+   last and have short tails, so they drop out here.
+4. Bit maps of the tails rule out most of these, and only the rest is compared in full.
 """
 
 from pyspark.sql import DataFrame
 
 from citewell.functions.sql import measures
 from citewell.operators.joins import join_per_key
+from citewell.operators.parallelism import spread
 from citewell.operators.ranking import top_per_group
 from citewell.sources.scratch import materialize
 
 # Similarities are ranked at six decimals, so bounds leave this much room for ties.
 _TIE = "1e-6"
+_PAIR = ["doc", "other", "is_shorter"]
+_TAIL = ["weight", "reach", "rest", "rest_peak", "low_bits", "high_bits", "hidden", "size"]
+
+# The most that two tails can give, by their lengths and by how many terms they may share.
+_BOUND = """weight * other_weight + least(
+    rest * other_rest,
+    rest_peak * other_rest_peak * (bit_count(low_bits & other_low_bits)
+        + bit_count(high_bits & other_high_bits) + least(hidden, other_hidden)))"""
 
 
 def _postings(weights: DataFrame) -> DataFrame:
-    """Scale the weights, and add the length of the tail with (``reach``) and after (``rest``) a term."""
+    """Scale the weights, and describe each document's tail at each of its terms.
+
+    ``reach`` is the tail's length. What follows the term itself has the length ``rest``, the largest
+    weight ``rest_peak`` and a 128-bit map of its terms, in which ``hidden`` ones share a bit.
+    """
     common_first = "PARTITION BY doc ORDER BY df DESC, term DESC ROWS BETWEEN UNBOUNDED PRECEDING AND"
-    tail, whole = f"OVER ({common_first} CURRENT ROW)", f"OVER ({common_first} UNBOUNDED FOLLOWING)"
+    after, whole = f"OVER ({common_first} 1 PRECEDING)", f"OVER ({common_first} UNBOUNDED FOLLOWING)"
     scaled = weights.selectExpr(
         "* EXCEPT (weight)",
         f"weight / sqrt(sum(weight * weight) {whole}) AS weight",
-        f"count(*) {whole} AS size",
+        f"int(count(*) {whole}) AS size",
     )
-    return scaled.selectExpr(
-        "*",
-        f"sqrt(sum(weight * weight) {tail}) AS reach",
-        f"sqrt(coalesce(sum(weight * weight) OVER ({common_first} 1 PRECEDING), 0)) AS rest",
-        f"bit_xor(xxhash64(term, weight)) {tail} AS tail_hash",
-        f"bit_xor(xxhash64(weight, term)) {tail} AS tail_check",
+    bit = "shiftleft(1L, hash(term) & 63)"
+    summaries = {
+        "rest": f"sqrt(sum(weight * weight) {after})",
+        "rest_peak": f"max(weight) {after}",
+        "rest_terms": f"count(*) {after}",
+        "low_bits": f"bit_or(if(hash(term) < 0, {bit}, 0)) {after}",
+        "high_bits": f"bit_or(if(hash(term) < 0, 0, {bit})) {after}",
+        "rest_hash": f"bit_xor(xxhash64(term, weight)) {after}",
+    }
+    described = scaled.selectExpr("*", *(f"coalesce({value}, 0) AS {name}" for name, value in summaries.items()))
+    return described.selectExpr(
+        "* EXCEPT (rest_terms)",
+        "sqrt(weight * weight + rest * rest) AS reach",
+        "int(rest_terms - bit_count(low_bits) - bit_count(high_bits)) AS hidden",
     )
 
 
-def _seeds(probes: DataFrame, postings: DataFrame, limit: int) -> DataFrame:
-    """Each query's ``limit`` most promising partners, with a lower bound of their similarity."""
-    heaviest = top_per_group(
-        postings.select("term", "doc", "weight", "size"), ["term"], ["weight DESC", "doc"], limit + 1
-    ).selectExpr("term", "doc AS other", "weight AS other_weight", "size AS other_size")
-    sums = (
-        join_per_key(probes, heaviest, ["term"])
-        .where("doc <> other")
-        .groupBy("doc", "other")
-        .agg(*measures(at_least="sum(weight * other_weight)", is_shorter="any(size <= other_size)"))
+def _as_other(postings: DataFrame, *keys: str) -> DataFrame:
+    return postings.selectExpr(*keys, "doc AS other", *(f"{name} AS other_{name}" for name in _TAIL))
+
+
+def _promising(probes: DataFrame, postings: DataFrame, limit: int, at_least: float) -> DataFrame:
+    """For each query, the ``limit`` best-looking among the heaviest documents of its terms."""
+    heaviest = top_per_group(postings, ["term"], ["weight DESC", "doc"], limit + 1)
+    bounds = (
+        join_per_key(probes, _as_other(heaviest, "term"), ["term"])
+        .selectExpr("doc", "other", "size <= other_size AS is_shorter", f"{_BOUND} AS bound")
+        .where(f"doc <> other AND bound >= {at_least}D")
     )
-    return top_per_group(sums, ["doc"], ["at_least DESC", "other"], limit)
+    best = spread(bounds, "doc").groupBy(*_PAIR).agg(*measures(bound="max(bound)"))
+    return top_per_group(best, ["doc"], ["bound DESC", "other"], limit).select(*_PAIR)
+
+
+def _bars(seeds: DataFrame, limit: int, accuracy: float) -> DataFrame:
+    """The highest ``bar`` such that partners below it cannot beat the seeds' sum / ``accuracy``.
+
+    At best they would replace all seeds from some rank on. For an accuracy of 1 this is the
+    similarity of the last seed, or 0 if there are too few.
+    """
+    best_first = "PARTITION BY doc ORDER BY similarity DESC ROWS BETWEEN UNBOUNDED PRECEDING AND"
+    allowed = f"sum(similarity) OVER ({best_first} UNBOUNDED FOLLOWING) / {accuracy}D"
+    kept_sum = f"coalesce(sum(similarity) OVER ({best_first} 1 PRECEDING), 0)"
+    kept = f"count(*) OVER ({best_first} 1 PRECEDING)"
+    levels = seeds.selectExpr("doc", f"({allowed} - {kept_sum}) / ({limit} - {kept}) AS level")
+    return levels.groupBy("doc").agg(*measures(bar="min(level)"))
 
 
 def _range_keys(length: str, is_limit: bool) -> str:
@@ -62,7 +100,7 @@ def _range_keys(length: str, is_limit: bool) -> str:
     Both are cut to integers, finer for a term with more documents. x >= y holds if x + 1 has a 1
     at the highest bit in which it differs from y; the key is x + 1 down to that bit.
     """
-    bits = "greatest(int(log2(df)) - 3, 0)"
+    bits = "greatest(int(log2(df)) - 4, 0)"
     step = f"least(bigint({length} * shiftleft(1L, {bits})), shiftleft(1L, {bits}) - 1)"
     number, bit_value = (step, 0) if is_limit else (f"{step} + 1", 1)
     return f"""explode(transform(
@@ -72,70 +110,58 @@ def _range_keys(length: str, is_limit: bool) -> str:
 
 def _contenders(probes: DataFrame, postings: DataFrame, limit: int) -> DataFrame:
     """The pairs whose similarity may reach the ``bar`` of the query."""
-    index = top_per_group(postings, ["term", "tail_hash", "tail_check"], ["doc"], limit + 1).selectExpr(
-        "term",
-        _range_keys("reach", is_limit=False),
-        "doc AS other",
-        *(f"{name} AS other_{name}" for name in ("weight", "reach", "rest", "size")),
-    )
+    probes = probes.where("reach >= bar")
+    needed = probes.groupBy("term").agg(*measures(needed="min(bar / reach)"))
+    long_enough = join_per_key(postings, needed, ["term"]).where("reach >= needed")
+    index = top_per_group(long_enough, ["rest_hash", "term", "weight", "rest"], ["doc"], limit + 1)
     return (
-        probes.where("reach >= bar")
-        .selectExpr("*", _range_keys("bar / reach", is_limit=True))
-        .join(index.hint("shuffle_merge"), ["term", "range_key"])
-        .where("doc <> other AND reach * other_reach >= bar")
-        .groupBy("doc", "other")
-        .agg(
-            *measures(
-                margin="sum(weight * other_weight) + min(rest * other_rest) - min(bar)",
-                is_shorter="any(size <= other_size)",
-            )
-        )
-        .where("margin >= 0")
+        probes.selectExpr("*", _range_keys("bar / reach", is_limit=True))
+        .join(_as_other(index, "term", _range_keys("reach", is_limit=False)).hint("merge"), ["term", "range_key"])
+        .where(f"doc <> other AND {_BOUND} >= bar")
+        .selectExpr("doc", "other", "size <= other_size AS is_shorter")
+        .distinct()
     )
 
 
-def _similarities(pairs: DataFrame, postings: DataFrame) -> DataFrame:
+def _similarities(pairs: DataFrame, vectors: DataFrame, at_least: float) -> DataFrame:
     """The full dot products. The longer vector is joined last, so its copies are never shuffled."""
-    vectors = postings.groupBy("doc").agg(*measures(vector="sort_array(collect_list(struct(term, weight)))"))
     joined = pairs.selectExpr(
         "doc", "other", "if(is_shorter, doc, other) AS short", "if(is_shorter, other, doc) AS long"
     )
     for side in ("short", "long"):
-        columns = [f"doc AS {side}", f"vector.term AS {side}_terms", f"vector.weight AS {side}_weights"]
-        joined = join_per_key(joined, vectors.selectExpr(*columns), [side])
-    return joined.selectExpr(
-        "doc",
-        "other",
-        """aggregate(array_intersect(long_terms, short_terms), 0D, (sum, term) -> sum
-               + short_weights[array_position(short_terms, term) - 1]
-               * long_weights[array_position(long_terms, term) - 1]) AS similarity""",
+        joined = joined.join(vectors.toDF(side, f"{side}_terms", f"{side}_weights"), side)
+    product = " * ".join(f"{side}_weights[array_position({side}_terms, term) - 1]" for side in ("short", "long"))
+    return (
+        joined.selectExpr("*", "explode_outer(array_intersect(long_terms, short_terms)) AS term")
+        .groupBy("doc", "other")
+        .agg(*measures(similarity=f"sum({product})"))
+        .where(f"round(similarity, 6) >= {at_least}D")
     )
 
 
 def nearest_neighbours(
     weights: DataFrame, limit: int, at_least: float = 0.0, accuracy: float = 1.0
 ) -> DataFrame:
-    """For each query document, its most similar others: doc, rank, other and cosine similarity.
+    """For each query document, its most similar others: doc, other, cosine similarity and rank.
 
     ``weights`` has a row per document and term: ``doc`` and ``term`` (both bigint), the term's
     ``df``, a positive ``weight`` and whether the document ``is_query``. Partners below ``at_least``
     are left out, and ties go to the smaller ``doc``.
 
-    With an ``accuracy`` of 1 the result is exact. A lower one raises the bar and saves work; the
-    partner at each rank is then at least that fraction as similar as the true one.
+    With an ``accuracy`` of 1 the result is exact. A lower one raises the bar and saves work; each
+    query's similarities then still add up to at least that fraction of the best possible sum.
     """
     postings = materialize(_postings(weights))
-    probes = postings.where("is_query")
-    seeds = materialize(_seeds(probes, postings, limit))
-    bars = seeds.where(f"rank = {limit} AND at_least >= {at_least}D").selectExpr(
-        "doc", f"at_least / {accuracy}D AS seed_bar"
-    )
-    barred = probes.join(bars, "doc", "left").selectExpr(
-        "*", f"greatest(coalesce(seed_bar, {at_least}D) - {_TIE}, 0) AS bar"
+    vectors = materialize(
+        postings.groupBy("doc")
+        .agg(*measures(vector="sort_array(collect_list(struct(term, weight)))"))
+        .select("doc", "vector.term", "vector.weight")
     )
-    pair = ["doc", "other", "is_shorter"]
-    pairs = _contenders(barred, postings, limit).select(*pair).union(seeds.select(*pair)).distinct()
-    ranked = top_per_group(
-        _similarities(pairs, postings), ["doc"], ["round(similarity, 6) DESC", "other"], limit
+    probes = postings.where(f"is_query AND reach >= {at_least}D - {_TIE}")
+    seeds = materialize(_similarities(_promising(probes, postings, limit, at_least), vectors, at_least))
+    barred = probes.join(_bars(seeds, limit, accuracy), "doc", "left").selectExpr(
+        "* EXCEPT (bar)", f"greatest(bar - {_TIE}, {at_least}D - {_TIE}, 0) AS bar"
     )
-    return ranked.where(f"round(similarity, 6) >= {at_least}D")
+    further = _contenders(barred, postings, limit).join(seeds, ["doc", "other"], "left_anti")
+    found = seeds.unionByName(_similarities(further, vectors, at_least))
+    return top_per_group(found, ["doc"], ["round(similarity, 6) DESC", "other"], limit)

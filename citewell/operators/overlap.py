@@ -9,8 +9,9 @@ from pyspark.sql import DataFrame
 
 from citewell.functions.sql import measures
 from citewell.operators.joins import join_per_key
+from citewell.operators.parallelism import spread, widen
 from citewell.operators.ranking import first_per_group
-from citewell.operators.tiles import spread, tiles
+from citewell.operators.tiles import tiles
 from citewell.sources.scratch import materialize
 
 # An item in more sets than this is too common to be a join key by itself.
@@ -73,7 +74,7 @@ def overlapping_pairs(
     """
     if min_shared < 2 or not 0 < min_overlap <= 1:
         raise ValueError("min_shared must be 2 or more, and min_overlap above 0 and at most 1")
-    owners = sets.where(f"array_size(items) >= {min_shared}").selectExpr(
+    owners = widen(sets.where(f"array_size(items) >= {min_shared}")).selectExpr(
         "id", "items", "unhex(sha2(to_json(sort_array(items)), 256)) AS content"
     )
     owners = materialize(owners.selectExpr("*", "monotonically_increasing_id() AS set"))

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from citewell.functions.sql import measures
 from citewell.functions.text import StopWords, holds_any_word, ngrams, words
 from citewell.operators.joins import join_per_key
+from citewell.operators.parallelism import widen
 from citewell.operators.ranking import top_per_group
 from citewell.sources.scratch import materialize
 
@@ -22,7 +23,7 @@ MAX_DOCUMENT_SHARE = 0.5
 def with_terms(documents: DataFrame, stop_words: Iterable[str]) -> DataFrame:
     """Turn the ``title`` column into ``terms``, in which a repeated term is listed again."""
     tokens = words("title", without=stop_words, min_length=2)
-    tokenized = documents.selectExpr("* EXCEPT (title)", f"{tokens} AS tokens")
+    tokenized = widen(documents).selectExpr("* EXCEPT (title)", f"{tokens} AS tokens")
     return tokenized.selectExpr("* EXCEPT (tokens)", f"{ngrams('tokens')} AS terms")
 
 
@@ -42,7 +43,7 @@ def _counted_terms(documents: DataFrame, stop_words: Iterable[str]) -> DataFrame
 def term_frequencies(
     documents: DataFrame, corpus: Sequence[str], stop_words: Iterable[str]
 ) -> tuple[DataFrame, DataFrame]:
-    """Two frames: each document's terms (doc, term, tf) and the vocabulary (term, df, idf).
+    """Two frames: each document's terms (doc, term, tf) and the vocabulary (term, code, df, idf).
 
     Both carry the corpus columns; the first also any other column of the documents.
     """
@@ -56,10 +57,11 @@ def term_frequencies(
         .agg(*measures(df="count(*)"))
         .where(f"df >= {MIN_DOCUMENTS}")
     )
-    vocabulary = (
+    vocabulary = materialize(
         join_per_key(recurring, sizes, corpus)
         .where(f"df <= n * {MAX_DOCUMENT_SHARE}D")
         .selectExpr(*corpus, "term", "df", "ln((1 + n) / (1 + df)) + 1 AS idf")
+        .selectExpr("*", "monotonically_increasing_id() AS code")
     )
     return frequencies, vocabulary
 
@@ -71,7 +73,7 @@ def term_scores(
     frequencies, vocabulary = term_frequencies(
         documents.selectExpr(*corpus, "title"), corpus, stop_words
     )
-    weights = join_per_key(frequencies, vocabulary, [*corpus, "term"]).selectExpr(
+    weights = frequencies.join(vocabulary, [*corpus, "term"]).selectExpr(
         "*", "tf * idf / sqrt(sum(tf * idf * tf * idf) OVER (PARTITION BY doc)) AS weight"
     )
     return weights.groupBy(*corpus, "term").agg(

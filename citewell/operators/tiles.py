@@ -18,13 +18,3 @@ def tiles(frame: DataFrame, key: str, member: str, size: int = TILE_SIZE) -> Dat
         .selectExpr("*", f"monotonically_increasing_id() DIV {size} AS piece")
     )
     return numbered.groupBy(key, "piece").agg(*measures(tile=f"collect_list({member})")).drop("piece")
-
-
-def spread(frame: DataFrame, *keys: str) -> DataFrame:
-    """Deal rows out to all tasks ahead of a step that multiplies them.
-
-    Adaptive execution sizes tasks by their input, and would give such a step far too few.
-    """
-    spark = frame.sparkSession
-    tasks = max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
-    return frame.repartition(tasks, *keys)

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from citewell.functions.dates import LOOKBACK_DAYS, in_window, lookback_dates
 from citewell.functions.sql import array_of, length_of, measures
 from citewell.functions.works import DOMAIN
-from citewell.operators.loads import insert_if_absent
+from citewell.operators.loads import absent_rows
 from citewell.sources.control import distinct_values, for_run_dates, small_frame
 from citewell.sources.inputs import Inputs
 from citewell.sources.tables import TableSpec, Warehouse
@@ -50,9 +50,15 @@ def load_first_records(
     run_dates: Sequence[date],
     keys: Sequence[str] = ("id", "publication_date"),
 ) -> None:
-    """The first record of each key stays for good, even if later ones are fuller."""
+    """The first record of each key stays for good, even if later ones are fuller.
+
+    A key with a null part matches nothing, so such records are always inserted.
+    """
     records, _ = for_run_dates(batch.withColumnRenamed("display_name", "title"), run_dates)
-    insert_if_absent(warehouse.table(FIRST_RECORDS), records, keys, ["execution_date", "record_id"])
+    complete = " AND ".join(f"{key} IS NOT NULL" for key in keys)
+    table = warehouse.table(FIRST_RECORDS)
+    absent = absent_rows(table, records.where(complete), keys, ["execution_date", "record_id"])
+    table.append(absent.unionByName(records.where(f"NOT ({complete})")))
 
 
 def load_records_by_day(

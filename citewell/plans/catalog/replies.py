@@ -15,6 +15,7 @@ from citewell.functions.loose_json import (
 )
 from citewell.functions.works import citation_sum, keyword_text
 from citewell.operators.loads import insert_if_absent
+from citewell.operators.parallelism import widen
 from citewell.operators.ranking import first_per_group
 from citewell.plans.progress import run_branches
 from citewell.sources.control import collect_small
@@ -43,7 +44,7 @@ _PROBLEM = f"""
 
 def typed_replies(replies: DataFrame) -> DataFrame:
     """One row per reply: its detail record, or the ``problem`` that keeps it from having one."""
-    parsed = replies.selectExpr("*", f"from_json(body, '{_MEMBERS}') AS work")
+    parsed = widen(replies).selectExpr("*", f"from_json(body, '{_MEMBERS}') AS work")
     topic = "try_parse_json(work.primary_topic)"
     counts = f"""transform({elements("work.counts_by_year")}, item -> named_struct(
         'year', {as_integer("try_variant_get(item, '$.year')")},
@@ -73,7 +74,7 @@ def typed_replies(replies: DataFrame) -> DataFrame:
 def _verdicts(replies: DataFrame) -> DataFrame:
     """What each reply decides: the work is ``gone``, has a new ``count``, or there is a ``problem``."""
     digits = "from_json(body, 'cited_by_count string').cited_by_count"
-    counted = replies.selectExpr(
+    counted = widen(replies).selectExpr(
         "*", rf"try_cast(regexp_extract({digits}, r'^(\d{{1,18}})\z') AS bigint) AS count"
     )
     return counted.selectExpr(

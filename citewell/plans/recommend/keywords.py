@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from citewell.functions.sql import array_of
-from citewell.functions.text import TERM_LENGTHS, StopWords, words
+from citewell.functions.text import TERM_LENGTHS, StopWords, may_hold_phrase, words
 from citewell.functions.works import BY_IMPACT, DOMAIN, DOMAIN_ID, short_id
 from citewell.models.language import EnglishDetector
 from citewell.operators.phrases import match_phrases
@@ -69,8 +69,9 @@ def pick_keywords(titles: DataFrame, stop_words: StopWords, seed: int = DRAW_SEE
 def pick_works(keywords: DataFrame, works: DataFrame) -> DataFrame:
     """For each row of ``pick_keywords``, one of the best works whose title holds the keyword."""
     # One row per run date, which makes both joins below broadcasts of a checked size.
-    keywords = small_frame(works.sparkSession, collect_small(keywords), keywords.schema.toDDL())
-    documents = works.selectExpr(
+    picked = collect_small(keywords)
+    keywords = small_frame(works.sparkSession, picked, keywords.schema.toDDL())
+    documents = works.where(may_hold_phrase("display_name", (row.keyword for row in picked))).selectExpr(
         "id AS work_url",
         "display_name AS title",
         "doi",

@@ -24,17 +24,32 @@ REF_WORK = TableSpec(
 )
 
 
+def _contenders(entries: DataFrame, ranked: int) -> DataFrame:
+    """Each run's ``ranked`` most frequent ids, and all that tie with the last of them."""
+    counts = entries.groupBy("execution_date", "id").agg(*measures(ref_cnt_in_source="count(*)"))
+    cutoffs = (
+        top_per_group(counts.drop("id"), ["execution_date"], ["ref_cnt_in_source DESC"], ranked)
+        .groupBy("execution_date")
+        .agg(*measures(cutoff="min(ref_cnt_in_source)"))
+    )
+    leading = counts.join(F.broadcast(cutoffs), "execution_date").where("ref_cnt_in_source >= cutoff")
+    return materialize(leading.drop("cutoff"))
+
+
 def most_cited(batch: DataFrame, works: DataFrame, ranked: int = 10, kept: int = 3) -> DataFrame:
     """Of each run's ``ranked`` most cited ids, the first ``kept`` that the catalog knows.
 
-    Every list entry counts, and of two ids with equal counts the one met first wins.
+    Every list entry counts, and of two ids with equal counts the one met first wins. Finding that
+    out takes a sort, so it is done only for the ids that are in the running.
     """
     order = ["ref_cnt_in_source DESC", "first_met"]
+    entries = batch.selectExpr(
+        "execution_date", "record_id", "posexplode(referenced_works) AS (entry, id)"
+    ).where("id IS NOT NULL")
     counts = (
-        batch.selectExpr("execution_date", "record_id", "posexplode(referenced_works) AS (entry, id)")
-        .where("id IS NOT NULL")
-        .groupBy("execution_date", "id")
-        .agg(*measures(ref_cnt_in_source="count(*)", first_met="min(struct(record_id, entry))"))
+        entries.join(_contenders(entries, ranked), ["execution_date", "id"])
+        .groupBy("execution_date", "id", "ref_cnt_in_source")
+        .agg(*measures(first_met="min(struct(record_id, entry))"))
     )
     leaders = top_per_group(counts, ["execution_date"], order, ranked).drop("rank")
     # At most ``ranked`` rows per run date are broadcast, so the catalog is never shuffled.

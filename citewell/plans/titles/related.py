@@ -9,7 +9,6 @@ from citewell.operators.tfidf import term_frequencies
 from citewell.plans.titles.terms import english_titles
 from citewell.sources.control import newest
 from citewell.sources.inputs import Inputs
-from citewell.sources.scratch import materialize
 
 
 def similar_titles(
@@ -32,7 +31,6 @@ def similar_titles(
     titles = number_in_order(titles, ["id"], "number")
 
     frequencies, vocabulary = term_frequencies(titles.drop("id"), ["lang"], stop_words.general)
-    vocabulary = materialize(vocabulary.selectExpr("term", "df", "idf", "monotonically_increasing_id() AS code"))
     weights = frequencies.join(vocabulary, "term").selectExpr(
         "number AS doc", "code AS term", "df", "tf * idf AS weight", "is_query"
     )

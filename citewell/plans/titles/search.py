@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from citewell.functions.sql import measures
 from citewell.functions.text import normalized, stems, words
 from citewell.functions.works import BY_IMPACT
+from citewell.operators.parallelism import widen
 from citewell.operators.phrases import match_phrases
 from citewell.operators.ranking import top_per_group
 from citewell.sources.inputs import Inputs
@@ -29,7 +30,8 @@ def search_titles(
     searched for only once, and one that it leaves without words matches nothing.
     """
     wanted = materialize(phrases.selectExpr("phrase", f"array_join({analyze('phrase')}, ' ') AS form"))
-    documents = works.selectExpr("id", "fwci", f"{analyze('display_name')} AS words")
+    titles = widen(works.select("id", "fwci", "display_name"))
+    documents = titles.selectExpr("id", "fwci", f"{analyze('display_name')} AS words")
     forms = wanted.where("form <> ''").selectExpr("form AS phrase")
     matches = materialize(match_phrases(documents, forms).withColumnRenamed("phrase", "form"))
     return (

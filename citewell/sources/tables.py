@@ -82,6 +82,10 @@ class Table:
         rows = self.folder.spark.read.schema(self.schema).parquet(self.folder.path).to(self.schema)
         return rows if partitions is None else rows.where(is_in(self._column, partitions))
 
+    def is_new(self) -> bool:
+        """Whether no row has ever been stored."""
+        return not any(name.startswith(f"{self._column}=") for name in self.folder.names())
+
     def append(self, rows: DataFrame) -> None:
         _writer(self._laid_out(rows), self._column).parquet(self.folder.path, mode="append")
 

@@ -39,6 +39,13 @@ def test_merging_batches_twice_or_out_of_order_gives_the_same_works(odd, warehou
     assert_same_rows(rows(current), spec_rows(odd.folder, "upsert_latest_works"))
 
 
+def test_a_repeated_batch_adds_only_the_records_without_a_complete_key(inputs_of, warehouse):
+    batch = inputs_of(landed_works=[record(1, 7, 1, publication_date=day(1)), record(2, 7, 1), record(3, 7, 1)])
+    for _ in range(2):
+        loads.load_first_records(warehouse, batch.landed_works, [day(7)])
+    assert values(warehouse.read(loads.FIRST_RECORDS), "record_id") == [1, 2, 2, 3, 3]
+
+
 def test_the_key_of_first_records_is_a_parameter(odd, warehouse):
     loads.load_first_records(warehouse, odd.landed_works, RUNS, keys=["id"])
     assert values(warehouse.read(loads.FIRST_RECORDS), "id") == sorted(set(values(odd.landed_works, "id")))
