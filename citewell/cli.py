@@ -14,6 +14,7 @@ from citewell.models.impact import ImpactModel
 from citewell.models.language import EnglishDetector
 from citewell.plans.catalog.exports import export_by_year, export_cards
 from citewell.plans.collection.extract import land_day_files
+from citewell.plans.collection.ingest import store_day_records
 from citewell.plans.daily import DailyRun
 from citewell.plans.recommend.run import run_recommendations
 from citewell.plans.serving import reports
@@ -26,6 +27,7 @@ from citewell.plans.serving.publish import (
 from citewell.plans.snapshots.run import run_snapshots
 from citewell.queries import all_queries
 from citewell.session import build_session
+from citewell.sources.day_files import files_of_runs
 from citewell.sources.files import Location
 from citewell.sources.inputs import Inputs
 from citewell.sources.scratch import release_scratch
@@ -59,10 +61,15 @@ _OPTIONS = {
     "--warehouse": {"required": True, "help": "folder of the stored tables"},
     "--date": {"required": True, "type": date.fromisoformat, "help": "run date, yyyy-mm-dd"},
     "--dates": {"nargs": "+", "type": date.fromisoformat, "help": "run dates; all if left out"},
+    "--landing": {"help": "folder of day files; the day_files table if left out"},
     "--field-map": {"help": "CSV file to use in place of the field_domains table"},
 }
 
 
+def _landing(spark: SparkSession, args: argparse.Namespace) -> Location | None:
+    return Location(spark, args.landing) if args.landing else None
+
+
 def daily(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run one day from the catalog to the serving tables, or finish a stopped one."""
     inputs = Inputs(spark, args.data, args.field_map)
@@ -75,6 +82,12 @@ def collect(spark: SparkSession, args: argparse.Namespace) -> None:
     land_day_files(inputs.works, inputs.starts(args.dates), landing, args.lookback)
 
 
+def ingest(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Load day files into the table of typed records, and quarantine what cannot be read."""
+    files, run_dates = files_of_runs(Inputs(spark, args.data), args.dates, _landing(spark, args))
+    store_day_records(Warehouse(spark, args.warehouse), files, run_dates, args.strict)
+
+
 def recommend(spark: SparkSession, args: argparse.Namespace) -> int:
     """Fill the three recommendation tables from day files."""
     warehouse = Warehouse(spark, args.warehouse)
@@ -82,7 +95,7 @@ def recommend(spark: SparkSession, args: argparse.Namespace) -> int:
         Inputs(spark, args.data),
         warehouse,
         args.dates,
-        landing=Location(spark, args.landing) if args.landing else None,
+        landing=_landing(spark, args),
         detector=EnglishDetector.load(warehouse) if args.detect_language else None,
     )
     return INCOMPLETE if bad_days else 0
@@ -150,8 +163,10 @@ def build_parser() -> argparse.ArgumentParser:
     command.add_argument("--landing", required=True, help="folder for the day files")
     command.add_argument("--lookback", type=int, default=LOOKBACK_DAYS, help="days per run")
 
-    command = add(recommend, "--data", "--warehouse", "--dates")
-    command.add_argument("--landing", help="folder of day files; the day_files table if left out")
+    command = add(ingest, "--data", "--warehouse", "--dates", "--landing")
+    command.add_argument("--strict", action="store_true", help="fail unless all days are sound")
+
+    command = add(recommend, "--data", "--warehouse", "--dates", "--landing")
     command.add_argument("--detect-language", action="store_true", help="use the stored detector")
 
     add(snapshot, "--data", "--warehouse", "--dates", "--field-map")

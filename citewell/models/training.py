@@ -55,7 +55,9 @@ class TokenClassifier(ABC):
             f"double({label}) AS label", f"{cls.tokens} AS tokens"
         )
         priors = small_frame(
-            labelled.sparkSession, ((label, []) for label in range(classes)), "label double, tokens array<string>"
+            labelled.sparkSession,
+            ((label, []) for label in range(classes)),
+            "label double, tokens array<string>",
         )
         return cls._hashed(seen.union(priors)).drop("tokens")
 

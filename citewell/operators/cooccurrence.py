@@ -77,7 +77,7 @@ def _with_long_lists(
         .selectExpr("item", "other", "together + long_lists AS together")
     )
     firsts = top_per_group(classes, ["class"], ["item"], limit + 1).toDF("other", "other_class", "place")
-    offers = class_counts.where(f"long_lists >= {min_together}").transform(join_per_key, firsts, ["other_class"])
+    offers = join_per_key(class_counts.where(f"long_lists >= {min_together}"), firsts, ["other_class"])
     best_offers = top_per_group(
         offers.selectExpr("class", "other", "long_lists AS together"), ["class"], _BEST_FIRST, limit + 1
     )

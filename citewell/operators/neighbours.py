@@ -56,7 +56,7 @@ def _postings(weights: DataFrame) -> DataFrame:
         "high_bits": f"bit_or(if(hash(term) < 0, 0, {bit})) {after}",
         "rest_hash": f"bit_xor(xxhash64(term, weight)) {after}",
     }
-    described = scaled.selectExpr("*", *(f"coalesce({value}, 0) AS {name}" for name, value in summaries.items()))
+    described = scaled.selectExpr("*", *(f"coalesce({sql}, 0) AS {name}" for name, sql in summaries.items()))
     return described.selectExpr(
         "* EXCEPT (rest_terms)",
         "sqrt(weight * weight + rest * rest) AS reach",
@@ -80,18 +80,20 @@ def _promising(probes: DataFrame, postings: DataFrame, limit: int, at_least: flo
     return top_per_group(best, ["doc"], ["bound DESC", "other"], limit).select(*_PAIR)
 
 
-def _bars(seeds: DataFrame, limit: int, accuracy: float) -> DataFrame:
-    """The highest ``bar`` such that partners below it cannot beat the seeds' sum / ``accuracy``.
+def _bars(seeds: DataFrame, limit: int, accuracy: float, total_accuracy: float) -> DataFrame:
+    """Per query with a full set of seeds, the highest ``bar`` that keeps both accuracies.
 
-    At best they would replace all seeds from some rank on. For an accuracy of 1 this is the
-    similarity of the last seed, or 0 if there are too few.
+    At best, partners just below the bar would replace all seeds from some rank on.
     """
     best_first = "PARTITION BY doc ORDER BY similarity DESC ROWS BETWEEN UNBOUNDED PRECEDING AND"
-    allowed = f"sum(similarity) OVER ({best_first} UNBOUNDED FOLLOWING) / {accuracy}D"
+    allowed = f"sum(similarity) OVER ({best_first} UNBOUNDED FOLLOWING) / {max(accuracy, total_accuracy)}D"
     kept_sum = f"coalesce(sum(similarity) OVER ({best_first} 1 PRECEDING), 0)"
     kept = f"count(*) OVER ({best_first} 1 PRECEDING)"
-    levels = seeds.selectExpr("doc", f"({allowed} - {kept_sum}) / ({limit} - {kept}) AS level")
-    return levels.groupBy("doc").agg(*measures(bar="min(level)"))
+    return (
+        seeds.selectExpr("*", f"({allowed} - {kept_sum}) / ({limit} - {kept}) AS level")
+        .groupBy("doc")
+        .agg(*measures(bar=f"if(count(*) = {limit}, min(least(level, similarity / {accuracy}D)), 0)"))
+    )
 
 
 def _range_keys(length: str, is_limit: bool) -> str:
@@ -113,10 +115,12 @@ def _contenders(probes: DataFrame, postings: DataFrame, limit: int) -> DataFrame
     probes = probes.where("reach >= bar")
     needed = probes.groupBy("term").agg(*measures(needed="min(bar / reach)"))
     long_enough = join_per_key(postings, needed, ["term"]).where("reach >= needed")
-    index = top_per_group(long_enough, ["rest_hash", "term", "weight", "rest"], ["doc"], limit + 1)
+    firsts = top_per_group(long_enough, ["rest_hash", "term", "weight", "rest"], ["doc"], limit + 1)
+    index = _as_other(firsts, "term", _range_keys("reach", is_limit=False))
+    # The planner does not see how far the keys multiply either side, so it must not broadcast one.
     return (
         probes.selectExpr("*", _range_keys("bar / reach", is_limit=True))
-        .join(_as_other(index, "term", _range_keys("reach", is_limit=False)).hint("merge"), ["term", "range_key"])
+        .join(index.hint("merge"), ["term", "range_key"])
         .where(f"doc <> other AND {_BOUND} >= bar")
         .selectExpr("doc", "other", "size <= other_size AS is_shorter")
         .distinct()
@@ -130,7 +134,8 @@ def _similarities(pairs: DataFrame, vectors: DataFrame, at_least: float) -> Data
     )
     for side in ("short", "long"):
         joined = joined.join(vectors.toDF(side, f"{side}_terms", f"{side}_weights"), side)
-    product = " * ".join(f"{side}_weights[array_position({side}_terms, term) - 1]" for side in ("short", "long"))
+    product = """short_weights[array_position(short_terms, term) - 1]
+                 * long_weights[array_position(long_terms, term) - 1]"""
     return (
         joined.selectExpr("*", "explode_outer(array_intersect(long_terms, short_terms)) AS term")
         .groupBy("doc", "other")
@@ -140,7 +145,7 @@ def _similarities(pairs: DataFrame, vectors: DataFrame, at_least: float) -> Data
 
 
 def nearest_neighbours(
-    weights: DataFrame, limit: int, at_least: float = 0.0, accuracy: float = 1.0
+    weights: DataFrame, limit: int, at_least: float = 0.0, accuracy: float = 1.0, total_accuracy: float = 0.0
 ) -> DataFrame:
     """For each query document, its most similar others: doc, other, cosine similarity and rank.
 
@@ -148,8 +153,9 @@ def nearest_neighbours(
     ``df``, a positive ``weight`` and whether the document ``is_query``. Partners below ``at_least``
     are left out, and ties go to the smaller ``doc``.
 
-    With an ``accuracy`` of 1 the result is exact. A lower one raises the bar and saves work; each
-    query's similarities then still add up to at least that fraction of the best possible sum.
+    With an ``accuracy`` of 1 the result is exact. A lower one raises the bar and saves work; the
+    partner at each rank is then at least that fraction as similar as the true one. A query's
+    similarities also add up to at least ``total_accuracy`` of the best possible sum.
     """
     postings = materialize(_postings(weights))
     vectors = materialize(
@@ -159,7 +165,7 @@ def nearest_neighbours(
     )
     probes = postings.where(f"is_query AND reach >= {at_least}D - {_TIE}")
     seeds = materialize(_similarities(_promising(probes, postings, limit, at_least), vectors, at_least))
-    barred = probes.join(_bars(seeds, limit, accuracy), "doc", "left").selectExpr(
+    barred = probes.join(_bars(seeds, limit, accuracy, total_accuracy), "doc", "left").selectExpr(
         "* EXCEPT (bar)", f"greatest(bar - {_TIE}, {at_least}D - {_TIE}, 0) AS bar"
     )
     further = _contenders(barred, postings, limit).join(seeds, ["doc", "other"], "left_anti")

@@ -5,6 +5,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 
+def _over(keys: Sequence[str], order: Sequence[str]) -> str:
+    return f"OVER (PARTITION BY {', '.join(keys)} ORDER BY {', '.join(order)})"
+
+
 def top_per_group(
     frame: DataFrame, keys: Sequence[str], order: Sequence[str], limit: int, rank: str = "rank"
 ) -> DataFrame:
@@ -13,9 +17,13 @@ def top_per_group(
     The filter sits directly on the row number, so Spark cuts every group to ``limit`` rows in each
     task before the shuffle. A group of any size therefore stays spread over the cluster.
     """
-    window = f"PARTITION BY {', '.join(keys)} ORDER BY {', '.join(order)}"
-    numbered = frame.selectExpr("*", f"row_number() OVER ({window}) AS {rank}")
-    return numbered.where(f"{rank} <= {limit}")
+    return frame.selectExpr("*", f"row_number() {_over(keys, order)} AS {rank}").where(f"{rank} <= {limit}")
+
+
+def top_with_ties(frame: DataFrame, keys: Sequence[str], order: Sequence[str], limit: int) -> DataFrame:
+    """Each group's first ``limit`` rows, and all that tie with the last of them."""
+    placed = frame.selectExpr("*", f"rank() {_over(keys, order)} AS _place")
+    return placed.where(f"_place <= {limit}").drop("_place")
 
 
 def first_per_group(frame: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:

@@ -73,7 +73,8 @@ def batch_quality(batch: DataFrame, works: DataFrame) -> DataFrame:
             )
         )
     )
-    missing = f"filter({window_days('execution_date')}, day -> getbit(days, datediff(execution_date, day)) = 0)"
+    is_missing = "getbit(days, datediff(execution_date, day)) = 0"
+    missing = f"filter({window_days('execution_date')}, day -> {is_missing})"
     return per_run.selectExpr("* EXCEPT (days)", f"cast({missing} AS array<string>) AS missing_days")
 
 

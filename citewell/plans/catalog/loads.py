@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from citewell.functions.dates import LOOKBACK_DAYS, in_window, lookback_dates
 from citewell.functions.sql import array_of, length_of, measures
 from citewell.functions.works import DOMAIN
-from citewell.operators.loads import absent_rows
+from citewell.operators.loads import absent_rows, insert_if_absent
 from citewell.sources.control import distinct_values, for_run_dates, small_frame
 from citewell.sources.inputs import Inputs
 from citewell.sources.tables import TableSpec, Warehouse

@@ -38,7 +38,8 @@ _MEMBERS = """
     primary_topic string, cited_by_count variant, counts_by_year string, keywords string, fwci string"""
 
 _PROBLEM = f"""
-    CASE WHEN http_status IS DISTINCT FROM 200 THEN concat('status ', coalesce(string(http_status), 'unknown'))
+    CASE WHEN http_status IS NULL THEN 'no status'
+         WHEN http_status <> 200 THEN concat('status ', string(http_status))
          WHEN NOT {is_object("body")} THEN 'unreadable body' END"""
 
 

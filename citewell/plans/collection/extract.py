@@ -20,40 +20,43 @@ from citewell.sources.scratch import new_folder
 log = logging.getLogger(__name__)
 
 
-def recent_works(
-    works: DataFrame, starts: Sequence[Start], lookback: int = LOOKBACK_DAYS
-) -> DataFrame:
-    """Per run date, the works of its last publication days that its latest start saw."""
+def _wanted_days(spark: SparkSession, starts: Sequence[Start], lookback: int) -> DataFrame:
+    """Each run date's publication days, with the latest start of that date."""
     latest = {start.execution_date: start.started_at for start in sorted(starts)}
-    wanted = [
+    wanted = (
         (run_date, day, started_at)
         for run_date, started_at in latest.items()
         for day in lookback_dates(run_date, lookback)
-    ]
-    days = small_frame(
-        works.sparkSession, wanted, "execution_date date, publication_date date, started_at timestamp"
     )
+    return small_frame(spark, wanted, "execution_date date, publication_date date, started_at timestamp")
+
+
+def recent_works(works: DataFrame, starts: Sequence[Start], lookback: int = LOOKBACK_DAYS) -> DataFrame:
+    """Per run date, the works of its last publication days that its latest start saw."""
+    days = {day for start in starts for day in lookback_dates(start.execution_date, lookback)}
     return (
-        works.where(is_in("publication_date", sorted({day for _, day, _ in wanted})))
-        .join(F.broadcast(days), "publication_date")
+        works.where(is_in("publication_date", sorted(days)))
+        .join(F.broadcast(_wanted_days(works.sparkSession, starts, lookback)), "publication_date")
         .where("indexed_at <= started_at")
         .selectExpr("execution_date", *RECORD_TYPES)
     )
 
 
+def works_per_day(works: DataFrame, starts: Sequence[Start], lookback: int = LOOKBACK_DAYS) -> DataFrame:
+    """How many ``works`` each run collects for each of its days, also where there are none."""
+    day = ["execution_date", "publication_date"]
+    found = recent_works(works, starts, lookback).selectExpr(*day, "1L AS works")
+    wanted = _wanted_days(works.sparkSession, starts, lookback).selectExpr(*day, "0L AS works")
+    return found.union(wanted).groupBy(*day).agg(*measures(works="sum(works)"))
+
+
 def land_day_files(
     works: DataFrame, starts: Sequence[Start], landing: Location, lookback: int = LOOKBACK_DAYS
 ) -> list[tuple[date, date]]:
     """Replace the day files of the starts' run dates; return the (run date, day) without works."""
-    batch = recent_works(works, starts, lookback)
-    sizes = {
-        (start.execution_date, day): 0
-        for start in starts
-        for day in lookback_dates(start.execution_date, lookback)
-    }
-    counted = batch.groupBy("execution_date", "publication_date").agg(*measures(n="count(*)"))
-    sizes |= {(run_date, day): size for run_date, day, size in collect_small(counted)}
-    write_landing(batch, landing, sizes)
+    counted = collect_small(works_per_day(works, starts, lookback))
+    sizes = {(run_date, day): size for run_date, day, size in counted}
+    write_landing(recent_works(works, starts, lookback), landing, sizes)
 
     skipped = sorted(key for key, size in sizes.items() if size == 0)
     for run_date, day in skipped:
@@ -66,3 +69,9 @@ def extract_day_files(spark: SparkSession, data_dir: str) -> DataFrame:
     inputs, landing = Inputs(spark, data_dir), new_folder(spark, "landing")
     land_day_files(inputs.works, inputs.starts(), landing)
     return parse_records(read_landing(landing)).selectExpr("execution_date", *FLAT_RECORD)
+
+
+def collection_day_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What every run would collect for each of its days, and which days it skips as empty."""
+    inputs = Inputs(spark, data_dir)
+    return works_per_day(inputs.works, inputs.starts()).selectExpr("*", "works = 0 AS skipped")

@@ -7,10 +7,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from citewell.functions.sql import measures
 from citewell.plans.batches import FLAT_RECORD
+from citewell.plans.collection.validate import require_whole
 from citewell.plans.progress import run_branches
 from citewell.schemas import RECORD
 from citewell.sources.control import for_run_dates
-from citewell.sources.day_files import FILE_KEY, newest_uploads, parse_records, parse_rejects
+from citewell.sources.day_files import FILE_KEY, files_of_runs, parse_records, parse_rejects
 from citewell.sources.inputs import Inputs
 from citewell.sources.tables import TableSpec, Warehouse
 
@@ -26,9 +27,16 @@ DAY_QUARANTINE = TableSpec(
 )
 
 
-def store_day_records(warehouse: Warehouse, files: DataFrame, run_dates: Sequence[date]) -> None:
-    """Replace these run dates' records and quarantine with what their files hold now."""
+def store_day_records(
+    warehouse: Warehouse, files: DataFrame, run_dates: Sequence[date], strict: bool = False
+) -> None:
+    """Replace these run dates' records and quarantine with what their files hold now.
+
+    A ``strict`` load writes nothing and raises ``RunRefused`` unless every run is whole.
+    """
     files, run_dates = for_run_dates(files, run_dates)
+    if strict:
+        require_whole(files, run_dates)
     records, quarantine = warehouse.table(DAY_RECORDS), warehouse.table(DAY_QUARANTINE)
     run_branches(
         warehouse.spark,
@@ -40,9 +48,8 @@ def store_day_records(warehouse: Warehouse, files: DataFrame, run_dates: Sequenc
 
 
 def _ingested(spark: SparkSession, data_dir: str) -> Warehouse:
-    uploads, run_dates = for_run_dates(Inputs(spark, data_dir).day_files, None)
     warehouse = Warehouse.scratch(spark)
-    store_day_records(warehouse, newest_uploads(uploads), run_dates)
+    store_day_records(warehouse, *files_of_runs(Inputs(spark, data_dir)))
     return warehouse
 
 

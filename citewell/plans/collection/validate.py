@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from citewell.functions.dates import LOOKBACK_DAYS, in_window, lookback_dates
 from citewell.functions.sql import length_of, measures
 from citewell.sources.control import collect_small, for_run_dates, small_frame
-from citewell.sources.day_files import IS_BLANK, newest_uploads, parse_records, with_ids
+from citewell.sources.day_files import IS_BLANK, files_of_runs, parse_records, with_ids
 from citewell.sources.inputs import Inputs
 
 
@@ -64,15 +64,19 @@ def bad_days(
     return sorted(collect_small(days.selectExpr("execution_date", "file_date", "status")))
 
 
-def read_strictly(files: DataFrame, run_date: date, lookback: int = LOOKBACK_DAYS) -> DataFrame:
-    """All records of a whole run; for any other, ``RunRefused`` names the bad days."""
-    files, run_dates = for_run_dates(files, [run_date])
+def require_whole(files: DataFrame, run_dates: Sequence[date], lookback: int = LOOKBACK_DAYS) -> None:
+    """Raise ``RunRefused``, naming the bad days, unless all these runs are whole."""
     if days := bad_days(files, run_dates, lookback):
         raise RunRefused(days)
+
+
+def read_strictly(files: DataFrame, run_date: date, lookback: int = LOOKBACK_DAYS) -> DataFrame:
+    """All records of a run, provided that it is whole."""
+    files, run_dates = for_run_dates(files, [run_date])
+    require_whole(files, run_dates, lookback)
     return parse_records(files)
 
 
 def validate_day_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The state of the seven publication days of every uploaded run."""
-    uploads, run_dates = for_run_dates(Inputs(spark, data_dir).day_files, None)
-    return check_days(newest_uploads(uploads), run_dates)
+    return check_days(*files_of_runs(Inputs(spark, data_dir)))

@@ -11,6 +11,7 @@ from citewell.functions.sql import array_of
 from citewell.functions.text import TERM_LENGTHS, StopWords, may_hold_phrase, words
 from citewell.functions.works import BY_IMPACT, DOMAIN, DOMAIN_ID, short_id
 from citewell.models.language import EnglishDetector
+from citewell.operators.parallelism import widen
 from citewell.operators.phrases import match_phrases
 from citewell.operators.ranking import top_per_group
 from citewell.operators.tfidf import top_terms
@@ -33,9 +34,9 @@ DRAW_SEED = 1
 
 def tagged_english(batch: DataFrame, works: DataFrame) -> DataFrame:
     """The titles of the records whose work the catalog tags as English."""
-    titled = batch.where("display_name IS NOT NULL")
-    english = titled.join(works.where("lang = 'en'").select("id"), "id", "left_semi")
-    return english.selectExpr("execution_date", "display_name AS title")
+    titles = widen(batch.selectExpr("execution_date", "id", "display_name AS title").dropna())
+    # Catalog ids are unique. Unlike a semi join, an inner one lets a small batch be broadcast.
+    return titles.join(works.where("lang = 'en'").select("id"), "id").drop("id")
 
 
 def detected_english(batch: DataFrame, detector: EnglishDetector) -> DataFrame:

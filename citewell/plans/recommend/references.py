@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from citewell.functions.sql import measures
 from citewell.functions.works import DETAIL_COLUMNS, FIELD
-from citewell.operators.ranking import top_per_group
+from citewell.operators.ranking import top_per_group, top_with_ties
 from citewell.sources.control import for_run_dates
 from citewell.sources.inputs import Inputs
 from citewell.sources.scratch import materialize
@@ -24,39 +24,30 @@ REF_WORK = TableSpec(
 )
 
 
-def _contenders(entries: DataFrame, ranked: int) -> DataFrame:
-    """Each run's ``ranked`` most frequent ids, and all that tie with the last of them."""
-    counts = entries.groupBy("execution_date", "id").agg(*measures(ref_cnt_in_source="count(*)"))
-    cutoffs = (
-        top_per_group(counts.drop("id"), ["execution_date"], ["ref_cnt_in_source DESC"], ranked)
-        .groupBy("execution_date")
-        .agg(*measures(cutoff="min(ref_cnt_in_source)"))
-    )
-    leading = counts.join(F.broadcast(cutoffs), "execution_date").where("ref_cnt_in_source >= cutoff")
-    return materialize(leading.drop("cutoff"))
-
-
 def most_cited(batch: DataFrame, works: DataFrame, ranked: int = 10, kept: int = 3) -> DataFrame:
     """Of each run's ``ranked`` most cited ids, the first ``kept`` that the catalog knows.
 
-    Every list entry counts, and of two ids with equal counts the one met first wins. Finding that
-    out takes a sort, so it is done only for the ids that are in the running.
+    Every list entry counts, and of two ids with equal counts the one met first wins.
     """
-    order = ["ref_cnt_in_source DESC", "first_met"]
-    entries = batch.selectExpr(
-        "execution_date", "record_id", "posexplode(referenced_works) AS (entry, id)"
-    ).where("id IS NOT NULL")
+    order = ["ref_cnt_in_source DESC", "record_id", "entry"]
+    entries = batch.selectExpr("execution_date", "record_id", "posexplode(referenced_works) AS (entry, id)")
     counts = (
-        entries.join(_contenders(entries, ranked), ["execution_date", "id"])
-        .groupBy("execution_date", "id", "ref_cnt_in_source")
-        .agg(*measures(first_met="min(struct(record_id, entry))"))
+        entries.where("id IS NOT NULL")
+        .groupBy("execution_date", "id")
+        .agg(*measures(ref_cnt_in_source="count(*)", record_id="min(record_id)"))
     )
-    leaders = top_per_group(counts, ["execution_date"], order, ranked).drop("rank")
-    # At most ``ranked`` rows per run date are broadcast, so the catalog is never shuffled.
-    resolved = works.join(F.broadcast(leaders), "id").selectExpr(
-        "execution_date", "id", *DETAIL_COLUMNS, "ref_cnt_in_source", "first_met"
+    # The place in the list is looked up afterwards, since carrying it would turn the count into a
+    # sort. What is broadcast for that is, per run, the leaders and the ties from a single list.
+    contenders = top_with_ties(counts, ["execution_date"], order[:2], ranked)
+    placed = (
+        entries.join(F.broadcast(contenders), ["execution_date", "record_id", "id"])
+        .groupBy(*counts.columns)
+        .agg(*measures(entry="min(entry)"))
     )
-    return top_per_group(resolved, ["execution_date"], order, kept).drop("rank", "first_met")
+    leaders = top_per_group(placed, ["execution_date"], order, ranked).drop("rank")
+    # At most ``ranked`` rows per run date are broadcast, so the catalog is never shuffled.
+    resolved = works.join(F.broadcast(leaders), "id").selectExpr(*leaders.columns, *DETAIL_COLUMNS)
+    return top_per_group(resolved, ["execution_date"], order, kept).drop("rank", "record_id", "entry")
 
 
 def store_most_cited(

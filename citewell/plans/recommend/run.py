@@ -15,7 +15,7 @@ from citewell.plans.recommend.highlights import HIGHLIGHT, store_highlights
 from citewell.plans.recommend.keywords import TITLE_KEYWORD, store_keyword_picks
 from citewell.plans.recommend.references import REF_WORK, store_most_cited
 from citewell.sources.control import for_run_dates
-from citewell.sources.day_files import newest_uploads, read_landing, run_folders
+from citewell.sources.day_files import files_of_runs
 from citewell.sources.files import Location
 from citewell.sources.inputs import Inputs
 from citewell.sources.tables import Warehouse
@@ -51,12 +51,7 @@ def run_recommendations(
     Highlights and keywords use whatever can be read. References are counted only for runs whose
     seven days are all sound, and only those runs are marked as finished. Returns the bad days.
     """
-    if landing:
-        run_dates = sorted(set(run_folders(landing).values())) if run_dates is None else run_dates
-        files = read_landing(landing, run_dates)
-    else:
-        uploads, run_dates = for_run_dates(inputs.day_files, run_dates)
-        files = newest_uploads(uploads)
+    files, run_dates = files_of_runs(inputs, run_dates, landing)
     store_day_records(warehouse, files, run_dates)
     batch = warehouse.read(DAY_RECORDS).selectExpr("*", "struct(file_name, position) AS record_id")
     refused: list[Row] = []

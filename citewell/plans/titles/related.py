@@ -16,12 +16,11 @@ def similar_titles(
     stop_words: StopWords,
     wanted: DataFrame | None = None,
     limit: int = 5,
-    at_least: float = 0.0,
-    accuracy: float = 1.0,
+    **search: float,
 ) -> DataFrame:
     """For the English works with an id in ``wanted``, or all, the most similar English works.
 
-    See ``nearest_neighbours`` for ``at_least`` and ``accuracy``.
+    ``search`` takes the options of ``nearest_neighbours``; without any the result is exact.
     """
     titles = english_titles(works, "id", "lang")
     if wanted is None:
@@ -35,7 +34,7 @@ def similar_titles(
         "number AS doc", "code AS term", "df", "tf * idf AS weight", "is_query"
     )
     return (
-        nearest_neighbours(weights, limit, at_least, accuracy)
+        nearest_neighbours(weights, limit, **search)
         .join(titles.selectExpr("number AS doc", "id"), "doc")
         .join(titles.selectExpr("number AS other", "id AS related_id"), "other")
         .select("id", "rank", "related_id", "similarity")
@@ -51,7 +50,8 @@ def related_titles_for_batch(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_related_titles(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every English work, up to five works with a title similarity of 0.3 or more.
 
-    A partner may give way to another, but only to one that is at least 91 % as similar.
+    A partner may give way to a weaker one, but every work's similarities provably add up to 91 % or
+    more of the best possible sum.
     """
     inputs = Inputs(spark, data_dir)
-    return similar_titles(inputs.works, inputs.stop_words, at_least=0.3, accuracy=0.91)
+    return similar_titles(inputs.works, inputs.stop_words, at_least=0.3, accuracy=0.7, total_accuracy=0.91)

@@ -17,8 +17,9 @@ from citewell.functions.loose_json import object_ids
 from citewell.functions.sql import measures
 from citewell.operators.ranking import first_per_group
 from citewell.schemas import RECORD_TYPES
-from citewell.sources.control import small_frame
+from citewell.sources.control import for_run_dates, small_frame
 from citewell.sources.files import Location
+from citewell.sources.inputs import Inputs
 from citewell.sources.tables import overwrite_partitions
 
 # A JSON array cannot be split between tasks, so a large day is spread over files of this size.
@@ -74,6 +75,17 @@ def read_landing(landing: Location, run_dates: Sequence[date] | None = None) ->
     return files.selectExpr(*FILE_KEY, f"{iso_date(named_day)} AS file_date", "body")
 
 
+def files_of_runs(
+    inputs: Inputs, run_dates: Sequence[date] | None = None, landing: Location | None = None
+) -> tuple[DataFrame, list[date]]:
+    """The files of the given runs, or of all, from ``landing`` or else the upload table; and their dates."""
+    if landing is None:
+        uploads, run_dates = for_run_dates(inputs.day_files, run_dates)
+        return newest_uploads(uploads), run_dates
+    run_dates = sorted(set(run_folders(landing).values() if run_dates is None else run_dates))
+    return read_landing(landing, run_dates), run_dates
+
+
 def with_ids(files: DataFrame) -> DataFrame:
     """Add ``ids``: the id of each element, or null for a file that is no JSON array of objects."""
     return files.selectExpr("*", f"{object_ids('body')} AS ids")

@@ -1,7 +1,11 @@
 """Parquet and CSV files for readers outside the warehouse."""
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession
 
+from citewell.sources.files import Location
+
 # RFC 4180 quoting. Spark's defaults would escape with backslashes and trim outer spaces.
 _CSV_DIALECT = {
     "header": True,
@@ -11,21 +15,28 @@ _CSV_DIALECT = {
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }
+_MARKERS = "_SUCCESS|_temporary"
 
 
-def _mode(replace: bool) -> str:
+def _mode(folder: Location, exported_name: str, replace: bool) -> str:
+    """The save mode. Only an earlier export is ever replaced, so a mistyped path loses nothing."""
+    foreign = sorted(name for name in folder.names() if not re.fullmatch(f"{exported_name}|{_MARKERS}", name))
+    if foreign:
+        raise FileExistsError(f"{folder} is no earlier export: it holds {foreign[0]}")
     return "overwrite" if replace else "errorifexists"
 
 
 def write_parquet(rows: DataFrame, path: str, partition_by: str, replace: bool = True) -> None:
     """Write a folder per value; without ``replace`` an earlier export is an error and stays."""
+    mode = _mode(Location(rows.sparkSession, path), f"{partition_by}=.*", replace)
     writer = rows.hint("rebalance", partition_by).write.option("partitionOverwriteMode", "static")
-    writer.parquet(path, _mode(replace), partition_by)
+    writer.parquet(path, mode, partition_by)
 
 
 def write_csv(rows: DataFrame, path: str, replace: bool = True) -> None:
     """Write CSV with a header; without ``replace`` an earlier export is an error and stays."""
-    rows.write.options(**_CSV_DIALECT, quoteAll=True).csv(path, _mode(replace))
+    mode = _mode(Location(rows.sparkSession, path), r"part-.*\.csv", replace)
+    rows.write.options(**_CSV_DIALECT, quoteAll=True).csv(path, mode)
 
 
 def read_csv(spark: SparkSession, path: str, schema: str) -> DataFrame:

@@ -81,7 +81,7 @@ def refresh_visits(warehouse: Warehouse, batch: DataFrame, days: list[date]) ->
         log = warehouse.read(SELECTION_LOG).where(
             f"month >= {literal(first_day.replace(day=1))} AND day >= {literal(first_day)}"
         )
-        presses = log.join(restarts, "user_id").where("selected_at >= since")
+        presses = join_per_key(log, restarts, ["user_id"]).where("selected_at >= since")
         visits = _visits(presses).unionByName(stored.where(f"NOT {touched}").drop("since"))
         table.replace_partitions(visits, {*months_of(days), *distinct_values(recent, "month")})
     discard(restarts)

@@ -15,8 +15,10 @@ _DOMAINS = ["Life Sciences", "Life-Sciences", "Health Sciences", "Physical_Scien
 _FIELDS = ["Thin Film", "Thin-Film", "Cell Biology", "Children's Health", "unknown", "", None]
 _TYPES = ["article", "article", "book-chapter", "book chapter", "Article", "grant", "other", "poem", None]
 _SCORES = [None, float("nan"), 0.0, -1.0, 1.0, 1.0, 2.5, 2.5, 9.0]
-_BROKEN_BODIES = [None, "", " \r\n\t", "[]", '[{"id": "x"}', '{"error": 1}', "<html>", "[1]", "[{}] x", "[null]"]
-_LOOSE_VALUES = [None, True, 0, 1, 7, 3.7, -3.7, "7", "+7", "3.7", "YES", "no", " true", "n/a", "NaN", "1e2", {}]
+_BROKEN_BODIES = [None, "", " \r\n\t", "[]", '[{"id": "x"}', '{"error": 1}', "<html>"]
+_BROKEN_BODIES += ["[1]", "[{}] x", "[null]"]
+_LOOSE_VALUES = [None, True, 0, 1, 7, 3.7, -3.7]
+_LOOSE_VALUES += ["7", "+7", "3.7", "YES", "no", " true", "n/a", "NaN", "1e2", {}]
 _WORKS = 240
 
 
@@ -63,7 +65,10 @@ class _Maker(random.Random):
             return {"year": self.choice(years), "cited_by_count": self.choice([None, -1, 0, 2, 2**31 - 1])}
 
         def authorship() -> dict:
-            author = {"id": self.choice([None, "", *"aabcdef"]), "display_name": self.choice([None, "", "N", "n"])}
+            author = {
+                "id": self.choice([None, "", *"aabcdef"]),
+                "display_name": self.choice([None, "", "N", "n"]),
+            }
             return {"author": self.choice([author] * 9 + [None])}
 
         shared = [url(cited) for cited in self.sample(range(1, 9), self.randint(4, 8))]
@@ -84,7 +89,8 @@ class _Maker(random.Random):
         )
 
     def upload(self, upload_id: int, run: int, file_day: int, sound: bool) -> dict:
-        odd = [{}] * 6 + [{"id": None}, {"publication_date": "2025-02-30"}, {"publication_date": "2025"}, {"x": [1]}]
+        bad_dates = [{"publication_date": "2025-02-30"}, {"publication_date": "2025"}]
+        odd = [{}] * 6 + [{"id": None}, *bad_dates, {"x": [1]}]
         records = [
             self.record() | {"fwci": self.choice([None, 0, 1.5, 4])} | self.choice(odd)
             for _ in range(self.randint(0, 12))
@@ -102,7 +108,9 @@ class _Maker(random.Random):
             "display_name": self.choice([self.text(), 42, 1.5, {"a": [1]}]),
             "publication_date": self.choice(["2024-02-29", "2025-02-29", "2021", " 2021-01-01", 5]),
             "primary_topic": self.choice([self.topic(), "n/a"]),
-            "counts_by_year": self.some(lambda: self.choice([{"year": loose(), "cited_by_count": loose()}, 1]), 6),
+            "counts_by_year": self.some(
+                lambda: self.choice([{"year": loose(), "cited_by_count": loose()}, 1]), 6
+            ),
             "keywords": self.some(lambda: self.choice([{"display_name": self.text(2)}, "bare"]), 4),
             **{name: loose() for name in ("doi", "type", "is_oa", "fwci", "cited_by_count")},
         }
@@ -136,15 +144,17 @@ def odd_tables(seed: int = 7) -> dict[str, list[dict]]:
     return {
         "works": [maker.work(number) for number in range(-3, _WORKS + 1)],
         "landed_works": [
-            maker.choice(records) | {"record_id": -number, "execution_date": day(maker.choice([1, 2, 4, 8, 9, 11]))}
+            maker.choice(records)
+            | {"record_id": -number, "execution_date": day(maker.choice([1, 2, 4, 8, 9, 11]))}
             for number in range(500)
         ],
         "day_files": [maker.upload(number, *file) for number, file in enumerate(files)],
         "detail_replies": [maker.reply(number) for number in range(400)],
         "selections": presses + maker.choices(presses, k=30),
-        "job_runs": [start(-40), start(1), start(2, 100), start(3), start(9), start(9, 90), start(14), start(14, 48)],
+        "job_runs": [*map(start, (-40, 1, 3, 9, 14)), start(2, 100), start(9, 90), start(14, 48)],
         "field_domains": [
-            {"line_no": number, "field": field, "domain": domain} for number, (field, domain) in enumerate(mapped)
+            {"line_no": number, "field": field, "domain": domain}
+            for number, (field, domain) in enumerate(mapped)
         ],
         "stop_words": [
             *({"word": word, "kind": "general"} for word in ("the", "of", "a", "it's", "\\", "${x}")),

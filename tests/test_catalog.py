@@ -40,7 +40,8 @@ def test_merging_batches_twice_or_out_of_order_gives_the_same_works(odd, warehou
 
 
 def test_a_repeated_batch_adds_only_the_records_without_a_complete_key(inputs_of, warehouse):
-    batch = inputs_of(landed_works=[record(1, 7, 1, publication_date=day(1)), record(2, 7, 1), record(3, 7, 1)])
+    records = [record(1, 7, 1, publication_date=day(1)), record(2, 7, 1), record(3, 7, 1)]
+    batch = inputs_of(landed_works=records)
     for _ in range(2):
         loads.load_first_records(warehouse, batch.landed_works, [day(7)])
     assert values(warehouse.read(loads.FIRST_RECORDS), "record_id") == [1, 2, 2, 3, 3]
@@ -125,3 +126,12 @@ def test_an_export_is_replaced_unless_it_is_protected(odd, tmp_path, export):
         export(odd.works.limit(1), path, replace=False)
     assert first.count() == odd.works.count()
     assert export(odd.works.limit(1), path).count() == 1
+
+
+@pytest.mark.parametrize("export", [export_by_year, export_cards])
+def test_an_export_never_replaces_anything_else(odd, tmp_path, export):
+    (tmp_path / "notes.txt").write_text("keep me")
+    for path in (tmp_path, tmp_path / "notes.txt"):
+        with pytest.raises(FileExistsError, match="notes.txt"):
+            export(odd.works, str(path))
+    assert (tmp_path / "notes.txt").read_text() == "keep me"

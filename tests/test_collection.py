@@ -93,6 +93,13 @@ def test_a_strict_read_names_every_bad_day(spark, sound_run):
         read_strictly(read_landing(Location(spark, sound_run.parent)), day(10))
 
 
+def test_a_strict_load_of_a_refused_run_writes_nothing(spark, sound_run, warehouse):
+    (sound_run / "work_2025-11-10_2025-11-07.json").unlink()
+    with pytest.raises(RunRefused, match="11-07 is missing"):
+        store_day_records(warehouse, read_landing(Location(spark, sound_run.parent)), [day(10)], strict=True)
+    assert warehouse.folder.names() == set()
+
+
 def test_a_run_without_a_folder_misses_all_days(spark, sound_run):
     files = read_landing(Location(spark, sound_run.parent), [day(11)])
     assert [found.status for found in bad_days(files, [day(11)])] == ["missing"] * 7

@@ -31,7 +31,8 @@ def odd(inputs_of):
 
 def put(warehouse, spec, *stored: dict) -> None:
     table = warehouse.table(spec)
-    table.replace(frame(warehouse.spark, (tuple(map(row.get, table.schema.names)) for row in stored), spec.schema))
+    padded = (tuple(map(row.get, table.schema.names)) for row in stored)
+    table.replace(frame(warehouse.spark, padded, spec.schema))
 
 
 def test_a_later_start_adds_absent_fields_and_changes_nothing_else(inputs_of, warehouse):
@@ -72,8 +73,9 @@ def test_failed_snapshot_tables_block_no_others_and_a_restart_fills_them(spark,
 def test_growth_is_against_the_previous_row_and_no_stale_row_survives(warehouse):
     totals = {19: 100, 20: 130, 22: 125, 23: None}
     put(warehouse, SERVING_MAIN, {"execution_date": day(1)})
-    put(warehouse, META_MAIN, *({"execution_date": day(run), "total": total} for run, total in totals.items()))
-    put(warehouse, META_RECENT_FIELD, *({"execution_date": day(20), "field": name, "count": 7} for name in "ba"))
+    put(warehouse, META_MAIN, *({"execution_date": day(run), "total": n} for run, n in totals.items()))
+    tied = [{"execution_date": day(20), "field": name, "count": 7} for name in "ba"]
+    put(warehouse, META_RECENT_FIELD, *tied)
 
     refresh_main(warehouse)
     served = rows(warehouse.read(SERVING_MAIN), "day(execution_date)", "total_diff", "top_field")

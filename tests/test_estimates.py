@@ -16,7 +16,8 @@ def test_heavy_hitters_keep_their_bounds(inputs_of, rare_ids):
     entries = [f"rare {n}" for n in range(rare_ids)] + ["", "", None]
     entries += [url(n) for n in range(1, 300) for _ in range(1 + rare_ids // (10 * n))]
     random.Random(1).shuffle(entries)
-    works = inputs_of(works=[work(-1), *(work(n, referenced_works=entries[n::500]) for n in range(500))]).works
+    citing = [work(n, referenced_works=entries[n::500]) for n in range(500)]
+    works = inputs_of(works=[work(-1), *citing]).works
     exact = Counter(entry for entry in entries if entry is not None)
     total = exact.total()
 
@@ -28,7 +29,11 @@ def test_heavy_hitters_keep_their_bounds(inputs_of, rare_ids):
 
 
 def test_coverage_adds_a_run_without_reading_the_earlier_ones(inputs_of, warehouse):
-    records = [record(0, 1, 0), record(1, 1, 0, referenced_works=[None]), record(2, 2, 0, referenced_works=[""])]
+    records = [
+        record(0, 1, 0),
+        record(1, 1, 0, referenced_works=[None]),
+        record(2, 2, 0, referenced_works=[""]),
+    ]
     for run, numbers in ((3, range(30_000)), (5, range(20_000, 60_000))):
         records += [record(run * 100_000 + n, run, n, referenced_works=[url(n // 2)] * 2) for n in numbers]
     batch = inputs_of(landed_works=records).landed_works

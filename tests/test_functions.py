@@ -82,7 +82,8 @@ def test_stems_unite_the_forms_of_a_word_and_nothing_else(spark):
 
 def test_only_one_whole_array_of_objects_is_readable(spark):
     # The broken bodies are made up for the test.
-    broken = ["[{}] x", "[],[]", "[]]", "[null]", "[1]", "{}", "[{'id': 1}]", '[{"a": [NaN]}]', "[{},]", "", None]
+    broken = ["[{}] x", "[],[]", "[]]", "[null]", "[1]", "{}", "", None]
+    broken += ["[{'id': 1}]", '[{"a": [NaN]}]', "[{},]"]
     bodies = {"[]": [], ' [\n{"id": "a"}, {"x": [1]}] ': ["a", None]} | dict.fromkeys(broken)
     assert_maps(spark, loose_json.object_ids("x"), bodies)
 

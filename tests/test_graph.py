@@ -49,7 +49,8 @@ def graph(inputs_of):
         cited = [url(target) for source, target in edges if source == number]
         return [*cited, *cited[:1], None, url(number), url(9999)] if cited or number % 2 else None
 
-    return citation_graph(inputs_of(works=[work(n, referenced_works=reference_list(n)) for n in range(WORKS)]).works)
+    works = [work(n, referenced_works=reference_list(n)) for n in range(WORKS)]
+    return citation_graph(inputs_of(works=works).works)
 
 
 @pytest.fixture(scope="module")
@@ -71,7 +72,7 @@ def test_every_pagerank_is_within_a_thousandth_of_the_solution(graph):
 
 
 def test_groups_are_named_by_their_smallest_id_as_text(graph):
-    expected = [(url(node), min(map(url, group)), len(group)) for group in groups(citations()) for node in group]
+    expected = [(url(n), min(map(url, group)), len(group)) for group in groups(citations()) for n in group]
     assert_same_rows(rows(linked_groups(graph)), expected)
 
 
@@ -87,7 +88,7 @@ def test_reach_follows_a_long_chain_to_its_end(graph):
     for origin in sorted(cited_by, key=lambda node: (-cited_by[node], url(node)))[:3]:
         at_distance = sorted(Counter(breadth_first(origin, citations()).values()).items())[1:]
         within = accumulate(count for _, count in at_distance)
-        expected += [(url(origin), *counted, total) for counted, total in zip(at_distance, within, strict=True)]
+        expected += [(url(origin), *layer, total) for layer, total in zip(at_distance, within, strict=True)]
 
     assert max(row[1] for row in expected) > 150
     assert_same_rows(rows(reach_of_most_cited(graph)), expected)

@@ -53,7 +53,7 @@ def test_domains_are_predicted_for_held_out_and_unknown_works(spark, sample):
     domains = dict(rows(sample.works, "id", DOMAIN))
     predicted = rows(fill_unknown_domains(spark, sample.folder.path))
 
-    assert {row[0] for row in predicted if not row[1]} == {key for key, name in domains.items() if name is None}
+    assert {row[0] for row in predicted if not row[1]} == {key for key in domains if domains[key] is None}
     assert all(name in MAIN_DOMAINS and 0.25 <= confidence <= 1 for _, _, name, confidence in predicted)
     assert mean(name == domains[work_id] for work_id, held_out, name, _ in predicted if held_out) >= 0.8
 
@@ -64,7 +64,7 @@ def test_high_impact_is_ranked_and_calibrated(spark, sample):
     high = [chance for work_id, held_out, chance in predicted if held_out and scores[work_id] >= 2]
     other = [chance for work_id, held_out, chance in predicted if held_out and scores[work_id] < 2]
 
-    assert {row[0] for row in predicted if not row[1]} == {key for key, score in scores.items() if score is None}
+    assert {row[0] for row in predicted if not row[1]} == {key for key in scores if scores[key] is None}
     assert mean((a > b) + (a == b) / 2 for a in high for b in other) >= 0.68
     assert mean(high + other) == pytest.approx(len(high) / len(high + other), abs=0.04)
 
@@ -77,7 +77,9 @@ def test_high_impact_is_ranked_and_calibrated(spark, sample):
         (ImpactModel, "fwci", "probability"),
     ],
 )
-def test_a_stored_model_scores_odd_rows_and_knows_no_held_out_label(odd_works, warehouse, model, label, output):
+def test_a_stored_model_scores_odd_rows_and_knows_no_held_out_label(
+    odd_works, warehouse, model, label, output
+):
     model.retrain(odd_works, warehouse)
     unseen = failing(odd_works, label)
     stored = rows(model.load(warehouse).score(unseen), "id", output)
@@ -112,10 +114,15 @@ def test_planted_themes_are_found_named_and_followed(inputs_of):
     sea, sky = "tide kelp shoal lagoon plankton".split(), "orbit comet nebula quasar pulsar".split()
     planted = [("coral reef", sea, 3)] * 60 + [("dark matter", sky, 3)] * 20 + [("dark matter", sky, 10)] * 40
     works = [
-        work(n, display_name=f"The {name} {' '.join(chance.sample(pool, 2))}", publication_date=day(week + n % 7))
+        work(
+            n,
+            display_name=f"The {name} {' '.join(chance.sample(pool, 2))}",
+            publication_date=day(week + n % 7),
+        )
         for n, (name, pool, week) in enumerate(planted)
     ]
-    works += [work(-1, display_name="???", publication_date=day(3)), work(-2, display_name="coral reef"), work(-3)]
+    works += [work(-1, display_name="???", publication_date=day(3))]
+    works += [work(-2, display_name="coral reef"), work(-3)]
     english = inputs_of(works=[row | {"lang": "en"} for row in works]).works
 
     weekly = weekly_themes(english, StopWords(general=("the",)), themes=2)

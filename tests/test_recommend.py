@@ -36,7 +36,8 @@ def test_the_highest_impact_wins_then_the_older_work(inputs_of, warehouse):
         ]
     ).landed_works
     store_highlights(warehouse, batch)
-    assert rows(warehouse.read(HIGHLIGHT), "domain_id", "work_id") == [("1", "W6"), ("3", "W2"), ("None", "W4")]
+    winners = rows(warehouse.read(HIGHLIGHT), "domain_id", "work_id")
+    assert winners == [("1", "W6"), ("3", "W2"), ("None", "W4")]
 
 
 def test_unknown_leaders_are_dropped_and_not_made_up_for(inputs_of):
@@ -62,13 +63,15 @@ def test_scores_of_a_corpus_worked_out_by_hand(spark):
     ]
     corpus = frame(spark, ((1, title) for title in titles), "run int, title string")
     ranked = top_terms(corpus, ["run"], StopWords(("for", "an", "of", "the"), ("networks",)), limit=5)
-    assert_same_rows(rows(ranked), [(1, 1, "coral reef", 2, 2.0), (1, 2, "graph neural", 2, 2 / math.sqrt(3))])
+    expected = [(1, 1, "coral reef", 2, 2.0), (1, 2, "graph neural", 2, 2 / math.sqrt(3))]
+    assert_same_rows(rows(ranked), expected)
 
 
 def test_the_daily_draw_is_fixed_by_the_sizes_of_its_lists():
     assert [drawn_ranks(1, keywords, 1)[0] for keywords in range(1, 6)] == [1, 1, 1, 2, 2]
     for keywords in range(1, 6):
-        assert [drawn_ranks(1, keywords, works)[1] for works in range(1, 11)] == [1, 1, 3, 1, 5, 5, 5, 2, 2, 10]
+        ranks = [drawn_ranks(1, keywords, works)[1] for works in range(1, 11)]
+        assert ranks == [1, 1, 3, 1, 5, 5, 5, 2, 2, 10]
 
 
 def test_an_empty_batch_clears_highlights_and_keyword_but_writes_no_references(odd, warehouse):
@@ -84,7 +87,8 @@ def test_an_empty_batch_clears_highlights_and_keyword_but_writes_no_references(o
 
 def test_a_failed_branch_blocks_no_other_and_a_retry_completes_the_run(odd, warehouse, monkeypatch):
     def stored() -> Counter:
-        return +Counter({spec.name: warehouse.read(spec).count() for spec in (HIGHLIGHT, TITLE_KEYWORD, REF_WORK)})
+        tables = (HIGHLIGHT, TITLE_KEYWORD, REF_WORK)
+        return +Counter({spec.name: warehouse.read(spec).count() for spec in tables})
 
     expected = Counter(row[1] for row in spec_rows(odd.folder, "recommend_run"))
     with monkeypatch.context() as patch, pytest.raises(BranchesFailed) as failure:
@@ -157,5 +161,6 @@ def test_presses_draw_evenly_and_the_same_however_rows_are_split(inputs_of):
     assert all(work_url == title for _, _, work_url, title, _ in picks)
     counts = Counter(pick[2] for pick in picks)
     assert len(counts) == 50 and all(abs(count - 400) < 5 * 20 for count in counts.values())
-    assert rows(answer_random_presses(inputs.selections.repartition(5), inputs.works.repartition(7), 1)) == picks
+    resplit = answer_random_presses(inputs.selections.repartition(5), inputs.works.repartition(7), seed=1)
+    assert rows(resplit) == picks
     assert rows(answer_random_presses(inputs.selections, inputs.works.limit(0), 1)) == []

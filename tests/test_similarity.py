@@ -59,7 +59,8 @@ def test_companions_are_the_same_wherever_long_lists_begin(spark, short):
     together = Counter(pair for items in lists for pair in permutations(items, 2))
     expected = best({pair: count for pair, count in together.items() if count >= 2}, limit=5)
 
-    entries = frame(spark, ((n, item) for n, items in enumerate(lists) for item in items), "list bigint, item bigint")
+    listed = ((n, item) for n, items in enumerate(lists) for item in items)
+    entries = frame(spark, listed, "list bigint, item bigint")
     found = top_companions(entries, limit=5, min_together=2, short=short)
     assert_same_rows(rows(found, "item", "rank", "other", "together"), expected)
 
@@ -86,7 +87,8 @@ def vectors(spark):
         for doc, vector in enumerate(weights)
         for term, weight in vector.items()
     ]
-    return frame(spark, listed, "doc bigint, term bigint, df bigint, weight double, is_query boolean"), similarities
+    schema = "doc bigint, term bigint, df bigint, weight double, is_query boolean"
+    return frame(spark, listed, schema), similarities
 
 
 def test_the_exact_search_finds_the_true_neighbours(vectors):
@@ -108,6 +110,17 @@ def test_the_approximate_search_keeps_its_accuracy_at_every_rank(vectors):
     assert all(at_rank[doc, rank] >= 0.7 * similarity for doc, rank, _, similarity in exact)
 
 
+def test_the_approximate_search_keeps_the_total_of_every_query(vectors):
+    weights, similarities = vectors
+    found = nearest_neighbours(weights, limit=5, accuracy=0.1, total_accuracy=0.95)
+    totals = dict(rows(found.groupBy("doc").sum("similarity")))
+
+    best_totals = Counter()
+    for doc, _, _, similarity in best(similarities, limit=5):
+        best_totals[doc] += similarity
+    assert all(totals[doc] >= 0.95 * total for doc, total in best_totals.items())
+
+
 def test_related_titles_are_true_partners_and_nearly_the_best(spark, sample_dir):
     truth = [row for row in spec_rows(sample_dir, "title_similarities") if round(row[3], 6) >= 0.3]
     similarities = {(one, other): similarity for one, _, other, similarity in truth}
@@ -121,7 +134,9 @@ def test_stemmed_search_ignores_inflection_and_stop_words_but_not_order(spark, i
     titles = ["Mapping the sensor", "MAPS: sensors", "Sensor map", "Map many sensors", "Maple sensor", None]
     keywords = [{"display_name": name} for name in ("Map of sensors", "The", None)]
     inputs = inputs_of(
-        works=[work(n, display_name=title, fwci=float(n), keywords=keywords) for n, title in enumerate(titles)],
+        works=[
+            work(n, display_name=title, fwci=float(n), keywords=keywords) for n, title in enumerate(titles)
+        ],
         stop_words=[{"word": word, "kind": "general"} for word in ("of", "the")],
     )
     found = title_search_stemmed(spark, inputs.folder.path)
