@@ -1,6 +1,6 @@
 """Calendar expressions. Days and hours are UTC whatever the session's time zone."""
 
-from datetime import date, timedelta
+from datetime import UTC, date, datetime, time, timedelta
 
 # A run covers this many publication days, ending with its own date.
 LOOKBACK_DAYS = 7
@@ -52,6 +52,11 @@ def days_between(first: str, last: str) -> str:
     return f"transform(sequence(0, datediff({last}, {first})), ahead -> date_add({first}, ahead))"
 
 
+def midnight(day: date) -> datetime:
+    """The moment at which the UTC day begins."""
+    return datetime.combine(day, time(), UTC)
+
+
 def lookback_dates(run_date: date, days: int = LOOKBACK_DAYS) -> list[date]:
     """``window_days`` for a run date held in Python."""
     return [run_date - timedelta(back) for back in reversed(range(days))]

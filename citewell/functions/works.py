@@ -15,6 +15,7 @@ MAIN_DOMAINS = ("Physical Sciences", "Life Sciences", "Health Sciences", "Social
 IMPACT = "nanvl(fwci, NULL)"
 BY_IMPACT = f"{IMPACT} DESC NULLS LAST"
 
+HAS_ENGLISH_TITLE = "lang = 'en' AND display_name IS NOT NULL"
 DISTINCT_REFERENCES = "array_distinct(array_compact(referenced_works))"
 
 

@@ -1,10 +1,10 @@
 """Where the newest publication days' counts will settle once their late works have arrived."""
 
-from datetime import UTC, date, datetime, time, timedelta
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
-from citewell.functions.dates import LOOKBACK_DAYS, utc_day
+from citewell.functions.dates import LOOKBACK_DAYS, midnight, utc_day
 from citewell.functions.sql import literal, measures
 from citewell.sources.inputs import Inputs
 
@@ -24,7 +24,7 @@ def settled_counts(works: DataFrame, cutoff: date) -> DataFrame:
     """
     first_day = cutoff - timedelta(SETTLING_DAYS + HISTORY_DAYS)
     arrivals = (
-        works.where(f"indexed_at < {literal(datetime.combine(cutoff, time(), UTC))}")
+        works.where(f"indexed_at < {literal(midnight(cutoff))}")
         .where(f"publication_date >= {literal(first_day)} AND publication_date < {literal(cutoff)}")
         .selectExpr(
             f"datediff({literal(cutoff)}, publication_date) AS age",

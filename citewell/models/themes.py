@@ -18,9 +18,9 @@ from pyspark.sql import functions as F
 from citewell.functions.dates import week_start
 from citewell.functions.sql import measures
 from citewell.functions.text import StopWords, holds_any_word, words
+from citewell.functions.works import HAS_ENGLISH_TITLE
 from citewell.operators.ranking import top_per_group
 from citewell.operators.tfidf import with_terms
-from citewell.plans.titles.terms import english_titles
 from citewell.sources.inputs import Inputs
 from citewell.sources.scratch import materialize
 
@@ -140,8 +140,10 @@ def weekly_themes(
     """Per theme and publication week, its titles and their share of the week's themed titles."""
     content = words("display_name", without=stop_words.general + stop_words.academic, min_length=2)
     titles = materialize(
-        english_titles(
-            works, f"{week_start('publication_date')} AS week_start", f"array_distinct({content}) AS words"
+        works.where(HAS_ENGLISH_TITLE).selectExpr(
+            "display_name AS title",
+            f"{week_start('publication_date')} AS week_start",
+            f"array_distinct({content}) AS words",
         )
     )
     assigned = materialize(ThemeModel.train(titles, themes, passes, seed).assign(titles).drop("words"))

@@ -9,10 +9,6 @@ from citewell.sources.scratch import discard, materialize
 _STEPS_PER_PASS = 8
 
 
-def _summed(shares: DataFrame) -> DataFrame:
-    return shares.groupBy("node").agg(*measures(score="sum(score)", residual="sum(residual)"))
-
-
 def _push(state: DataFrame, adjacency: DataFrame, damping: float, threshold: float) -> DataFrame:
     """Let every node with a residual above the threshold book it and hand it on."""
     flows = state.join(adjacency, "node").selectExpr(
@@ -20,13 +16,12 @@ def _push(state: DataFrame, adjacency: DataFrame, damping: float, threshold: flo
         "residual",
         f"if(residual > {threshold}D, residual, 0) AS pushed",
         "array_size(receivers) - 1 AS degree",
-        f"posexplode(if(residual > {threshold}D, receivers, array(node))) AS (place, receiver)",
+        f"posexplode(if(residual > {threshold}D, receivers, array(node))) AS (place, node)",
     )
-    return _summed(
-        flows.selectExpr(
-            "receiver AS node",
-            "if(place = 0, score + pushed, 0) AS score",
-            f"if(place = 0, residual - pushed, {damping}D * pushed / degree) AS residual",
+    return flows.groupBy("node").agg(
+        *measures(
+            score="sum(if(place = 0, score + pushed, 0))",
+            residual=f"sum(if(place = 0, residual - pushed, {damping}D * pushed / degree))",
         )
     )
 
@@ -36,7 +31,8 @@ def _pass(state: DataFrame, adjacency: DataFrame, damping: float, threshold: flo
     moving = state.where(f"residual > {threshold}D")
     for _ in range(_STEPS_PER_PASS):
         moving = _push(moving, adjacency, damping, threshold)
-    return _summed(state.where(f"residual <= {threshold}D").union(moving))
+    both = state.where(f"residual <= {threshold}D").union(moving)
+    return both.groupBy("node").agg(*measures(score="sum(score)", residual="sum(residual)"))
 
 
 def pagerank(

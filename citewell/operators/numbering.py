@@ -1,14 +1,14 @@
-"""Numbers for the rows of a large table, without a single-task window."""
+"""Numbers that stand in for long keys, made without a single-task window."""
 
 from pyspark.sql import DataFrame
 
 from citewell.sources.scratch import materialize
 
 
-def number_in_order(frame: DataFrame, order: list[str], name: str) -> DataFrame:
-    """Add a bigint that rises with the unique ``order`` columns; it has gaps.
+def number_rows(frame: DataFrame, name: str, order: str | None = None) -> DataFrame:
+    """Add a unique bigint, with gaps. The result is stored, so a task run again changes no number.
 
-    Comparing the numbers equals comparing the columns, at a fraction of the bytes. The result is
-    stored, so the numbers never change when a task runs again.
+    Given a unique ``order`` column, the numbers rise with it and so compare as it does.
     """
-    return materialize(frame.orderBy(*order).selectExpr("*", f"monotonically_increasing_id() AS {name}"))
+    ordered = frame.orderBy(order) if order else frame
+    return materialize(ordered.selectExpr("*", f"monotonically_increasing_id() AS {name}"))

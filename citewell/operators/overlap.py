@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 
 from citewell.functions.sql import measures
 from citewell.operators.joins import join_per_key
+from citewell.operators.numbering import number_rows
 from citewell.operators.parallelism import spread, widen
 from citewell.operators.ranking import first_per_group
 from citewell.operators.tiles import tiles
@@ -77,7 +78,7 @@ def overlapping_pairs(
     owners = widen(sets.where(f"array_size(items) >= {min_shared}")).selectExpr(
         "id", "items", "unhex(sha2(to_json(sort_array(items)), 256)) AS content"
     )
-    owners = materialize(owners.selectExpr("*", "monotonically_increasing_id() AS set"))
+    owners = number_rows(owners, "set")
     distinct = materialize(first_per_group(owners.drop("id"), ["content"], ["set"]))
 
     def side(name: str) -> DataFrame:

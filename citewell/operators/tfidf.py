@@ -12,9 +12,9 @@ from pyspark.sql import DataFrame
 from citewell.functions.sql import measures
 from citewell.functions.text import StopWords, holds_any_word, ngrams, words
 from citewell.operators.joins import join_per_key
+from citewell.operators.numbering import number_rows
 from citewell.operators.parallelism import widen
 from citewell.operators.ranking import top_per_group
-from citewell.sources.scratch import materialize
 
 MIN_DOCUMENTS = 2
 MAX_DOCUMENT_SHARE = 0.5
@@ -47,9 +47,7 @@ def term_frequencies(
 
     Both carry the corpus columns; the first also any other column of the documents.
     """
-    counted = materialize(
-        _counted_terms(documents, stop_words).selectExpr("*", "monotonically_increasing_id() AS doc")
-    )
+    counted = number_rows(_counted_terms(documents, stop_words), "doc")
     frequencies = counted.selectExpr("* EXCEPT (terms)", "inline(terms)")
     sizes = counted.groupBy(*corpus).agg(*measures(n="count(*)"))
     recurring = (
@@ -57,13 +55,12 @@ def term_frequencies(
         .agg(*measures(df="count(*)"))
         .where(f"df >= {MIN_DOCUMENTS}")
     )
-    vocabulary = materialize(
+    vocabulary = (
         join_per_key(recurring, sizes, corpus)
         .where(f"df <= n * {MAX_DOCUMENT_SHARE}D")
         .selectExpr(*corpus, "term", "df", "ln((1 + n) / (1 + df)) + 1 AS idf")
-        .selectExpr("*", "monotonically_increasing_id() AS code")
     )
-    return frequencies, vocabulary
+    return frequencies, number_rows(vocabulary, "code")
 
 
 def term_scores(

@@ -1,13 +1,19 @@
-"""Views of collected records that several jobs share.
+"""What several jobs on collected records share.
 
 A batch has the columns of ``landed_works``. Its ``record_id`` gives the reading order within a run
 and may be of any type that sorts.
 """
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable
+from datetime import date
+
+from pyspark.sql import DataFrame, SparkSession
 
 from citewell.functions.works import DOMAIN_ID, TOPIC_NAMES
 from citewell.operators.ranking import first_per_group
+from citewell.sources.control import for_run_dates
+from citewell.sources.inputs import Inputs
+from citewell.sources.tables import Warehouse
 
 FLAT_RECORD = (
     "id",
@@ -25,3 +31,14 @@ def last_read_records(batch: DataFrame, *columns: str) -> DataFrame:
     """One row per run date and work: the given columns of the record that was read last."""
     records = batch.selectExpr("execution_date", "id", "record_id", *columns)
     return first_per_group(records, ["execution_date", "id"], ["record_id DESC"])
+
+
+def catch_up(
+    spark: SparkSession, data_dir: str, load: Callable[[Warehouse, DataFrame, list[date]], None]
+) -> Warehouse:
+    """Load all earlier runs as a backlog, then the newest run on top of what is stored."""
+    batch, run_dates = for_run_dates(Inputs(spark, data_dir).landed_works, None)
+    warehouse = Warehouse.scratch(spark)
+    for dates in filter(None, (run_dates[:-1], run_dates[-1:])):
+        load(warehouse, batch, dates)
+    return warehouse

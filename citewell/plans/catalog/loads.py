@@ -4,7 +4,7 @@ Each loader takes any number of run dates at once and leaves what loading them o
 catching up on a backlog is a single job.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,8 +14,8 @@ from citewell.functions.dates import LOOKBACK_DAYS, in_window, lookback_dates
 from citewell.functions.sql import array_of, length_of, measures
 from citewell.functions.works import DOMAIN
 from citewell.operators.loads import absent_rows, insert_if_absent
+from citewell.plans.batches import catch_up
 from citewell.sources.control import distinct_values, for_run_dates, small_frame
-from citewell.sources.inputs import Inputs
 from citewell.sources.tables import TableSpec, Warehouse
 
 _LOADED = """
@@ -105,7 +105,7 @@ def load_current_works(warehouse: Warehouse, batch: DataFrame, run_dates: Sequen
     touched = distinct_values(table.read().join(records.select("id"), "id"), "added_on")
     state = ", ".join(name for name in arrivals.columns if name not in ("id", "first_seen"))
     merged = (
-        table.read(touched)
+        table.read([*touched, *run_dates[-1:]])
         .unionByName(arrivals, allowMissingColumns=True)
         .groupBy("id")
         .agg(
@@ -119,17 +119,6 @@ def load_current_works(warehouse: Warehouse, batch: DataFrame, run_dates: Sequen
     table.replace_partitions(merged.select("id", "newest.*", "first_seen", "added_on"))
 
 
-def catch_up(
-    spark: SparkSession, data_dir: str, load: Callable[[Warehouse, DataFrame, list[date]], None]
-) -> Warehouse:
-    """Load all earlier runs as a backlog, then the newest run on top of what is stored."""
-    batch, run_dates = for_run_dates(Inputs(spark, data_dir).landed_works, None)
-    warehouse = Warehouse.scratch(spark)
-    for dates in filter(None, (run_dates[:-1], run_dates[-1:])):
-        load(warehouse, batch, dates)
-    return warehouse
-
-
 def load_insert_if_absent(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first landed record of every id and publication date."""
     return catch_up(spark, data_dir, load_first_records).read(FIRST_RECORDS)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from citewell.functions.sql import measures
 from citewell.functions.works import FIELD, IMPACT, or_unknown
-from citewell.plans.catalog.loads import catch_up
+from citewell.plans.batches import catch_up
 from citewell.sources.control import for_run_dates
 from citewell.sources.inputs import Inputs
 from citewell.sources.tables import TableSpec, Warehouse

@@ -11,24 +11,29 @@ from citewell.operators.graph.components import connected_components
 from citewell.operators.graph.distances import distances_to
 from citewell.operators.graph.pagerank import pagerank
 from citewell.operators.joins import join_per_key
-from citewell.operators.numbering import number_in_order
+from citewell.operators.numbering import number_rows
 from citewell.sources.inputs import Inputs
 from citewell.sources.scratch import materialize
 
 
 class CitationGraph(NamedTuple):
-    """``nodes`` gives each work id a number in the order of the ids; ``edges`` run citing to cited."""
+    """``nodes`` gives each work id a number; ``edges`` run from the citing to the cited number."""
 
     nodes: DataFrame
     edges: DataFrame
 
 
-def citation_graph(works: DataFrame) -> CitationGraph:
-    """The graph of distinct citations between different works of the catalog."""
+def citation_graph(works: DataFrame, ordered: bool = False) -> CitationGraph:
+    """The graph of distinct citations between different works of the catalog.
+
+    If it is ``ordered``, which costs a sort, the nodes' numbers compare as their ids do.
+    """
     lists = works.selectExpr("id", f"array_remove({DISTINCT_REFERENCES}, id) AS cited")
-    numbered = number_in_order(lists, ["id"], "node")
-    edges = numbered.selectExpr("node AS source", "explode(cited) AS id").join(
-        numbered.selectExpr("id", "node AS target"), "id"
+    numbered = number_rows(lists, "node", order="id" if ordered else None)
+    edges = join_per_key(
+        numbered.selectExpr("node AS source", "explode(cited) AS id"),
+        numbered.selectExpr("id", "node AS target"),
+        ["id"],
     )
     return CitationGraph(numbered.select("id", "node"), materialize(edges.select("source", "target")))
 
@@ -56,14 +61,13 @@ def linked_groups(graph: CitationGraph) -> DataFrame:
 
 def reach_of_most_cited(graph: CitationGraph, sources: int = 3) -> DataFrame:
     """For each of the most cited works, how many works lie at each number of citations from it."""
-    most_cited = (
-        graph.edges.groupBy("target")
+    origins = materialize(
+        graph.edges.groupBy(F.expr("target AS origin"))
         .agg(*measures(citations="count(*)"))
-        .orderBy(F.desc("citations"), "target")
+        .join(graph.nodes.toDF("source_id", "origin"), "origin")
+        .orderBy(F.desc("citations"), "source_id")
         .limit(sources)
-        .selectExpr("target AS origin")
     )
-    origins = materialize(graph.nodes.toDF("source_id", "origin").join(F.broadcast(most_cited), "origin"))
     return (
         distances_to(origins, graph.edges)
         .where("distance > 0")

@@ -5,12 +5,13 @@ from pyspark.sql import DataFrame, SparkSession
 from citewell.functions.works import DISTINCT_REFERENCES
 from citewell.operators.cooccurrence import top_companions
 from citewell.operators.overlap import overlapping_pairs
-from citewell.plans.citations.graph import CitationGraph, citation_graph
+from citewell.plans.citations.graph import citation_graph
 from citewell.sources.inputs import Inputs
 
 
-def cited_together(graph: CitationGraph, limit: int = 5, at_least: int = 2) -> DataFrame:
+def cited_together(works: DataFrame, limit: int = 5, at_least: int = 2) -> DataFrame:
     """Each work's partners that the most works cite along with it; one such work may be chance."""
+    graph = citation_graph(works, ordered=True)
     companions = top_companions(graph.edges.toDF("list", "item"), limit, at_least)
     return (
         companions.join(graph.nodes.toDF("id", "item"), "item")
@@ -21,7 +22,7 @@ def cited_together(graph: CitationGraph, limit: int = 5, at_least: int = 2) -> D
 
 def co_cited_works(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every work, the five works most often cited together with it."""
-    return cited_together(citation_graph(Inputs(spark, data_dir).works))
+    return cited_together(Inputs(spark, data_dir).works)
 
 
 def works_sharing_references(spark: SparkSession, data_dir: str) -> DataFrame:

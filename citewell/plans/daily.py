@@ -16,9 +16,10 @@ from citewell.plans.progress import (
     mark_finished,
     run_branches,
 )
-from citewell.plans.recommend.highlights import HIGHLIGHT, store_highlights
-from citewell.plans.recommend.keywords import TITLE_KEYWORD, store_keyword_picks
-from citewell.plans.recommend.references import REF_WORK, store_most_cited
+from citewell.plans.recommend.highlights import HIGHLIGHT
+from citewell.plans.recommend.keywords import TITLE_KEYWORD
+from citewell.plans.recommend.references import REF_WORK
+from citewell.plans.recommend.run import recommendation_branches
 from citewell.plans.serving.publish import RECOMMENDATIONS, SERVING_MAIN, run_publishing
 from citewell.plans.snapshots.run import run_snapshots
 from citewell.sources.day_files import read_landing
@@ -85,11 +86,7 @@ class DailyRun:
             return
         warehouse, dates = self.warehouse, [self.run_date]
         batch = warehouse.read(DAY_RECORDS).selectExpr("*", "struct(publication_date, id) AS record_id")
-        picks = {
-            TITLE_KEYWORD.name: lambda: store_keyword_picks(warehouse, batch, self.inputs, dates),
-            REF_WORK.name: lambda: store_most_cited(warehouse, batch, self.inputs.works, dates),
-            HIGHLIGHT.name: lambda: store_highlights(warehouse, batch, dates),
-        }
+        picks = recommendation_branches(self.inputs, warehouse, batch, dates)
         run_branches(
             warehouse.spark,
             {stage: partial(self._attempt, stage, work, stages) for stage, work in picks.items()},

@@ -1,9 +1,9 @@
 """The recommendation batch: from a run's raw day files to the three recommendation tables."""
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from datetime import date
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, Row, SparkSession
 
@@ -23,19 +23,27 @@ from citewell.sources.tables import Warehouse
 log = logging.getLogger(__name__)
 
 
+def recommendation_branches(
+    inputs: Inputs,
+    warehouse: Warehouse,
+    batch: DataFrame,
+    run_dates: Sequence[date],
+    detector: EnglishDetector | None = None,
+) -> dict[str, Callable[[], None]]:
+    """The three independent jobs on a batch, by the name of the table that each fills."""
+    return {
+        TITLE_KEYWORD.name: partial(store_keyword_picks, warehouse, batch, inputs, run_dates, detector),
+        REF_WORK.name: partial(store_most_cited, warehouse, batch, inputs.works, run_dates),
+        HIGHLIGHT.name: partial(store_highlights, warehouse, batch, run_dates),
+    }
+
+
 def recommend_from_records(
     inputs: Inputs, warehouse: Warehouse, run_dates: Sequence[date] | None = None
 ) -> None:
     """Fill the three tables from ``landed_works``, for the given run dates or for all."""
     batch, run_dates = for_run_dates(inputs.landed_works, run_dates)
-    run_branches(
-        warehouse.spark,
-        {
-            TITLE_KEYWORD.name: lambda: store_keyword_picks(warehouse, batch, inputs, run_dates),
-            REF_WORK.name: lambda: store_most_cited(warehouse, batch, inputs.works, run_dates),
-            HIGHLIGHT.name: lambda: store_highlights(warehouse, batch, run_dates),
-        },
-    )
+    run_branches(warehouse.spark, recommendation_branches(inputs, warehouse, batch, run_dates))
     mark_finished(warehouse, RECOMMENDING, run_dates)
 
 
@@ -54,28 +62,16 @@ def run_recommendations(
     files, run_dates = files_of_runs(inputs, run_dates, landing)
     store_day_records(warehouse, files, run_dates)
     batch = warehouse.read(DAY_RECORDS).selectExpr("*", "struct(file_name, position) AS record_id")
-    refused: list[Row] = []
 
-    def accepted_dates() -> list[date]:
-        return sorted(set(run_dates) - {day.execution_date for day in refused})
+    refused = bad_days(files, run_dates)
+    for day in refused:
+        log.warning("references of run %s are not counted: %s is %s", *day)
+    whole_runs = sorted(set(run_dates) - {day.execution_date for day in refused})
 
-    def count_references() -> None:
-        refused.extend(bad_days(files, run_dates))
-        for day in refused:
-            log.warning("references of run %s are not counted: %s is %s", *day)
-        store_most_cited(warehouse, batch, inputs.works, accepted_dates())
-
-    run_branches(
-        warehouse.spark,
-        {
-            TITLE_KEYWORD.name: lambda: store_keyword_picks(
-                warehouse, batch, inputs, run_dates, detector
-            ),
-            REF_WORK.name: count_references,
-            HIGHLIGHT.name: lambda: store_highlights(warehouse, batch, run_dates),
-        },
-    )
-    mark_finished(warehouse, RECOMMENDING, accepted_dates())
+    branches = recommendation_branches(inputs, warehouse, batch, run_dates, detector)
+    branches[REF_WORK.name] = partial(store_most_cited, warehouse, batch, inputs.works, whole_runs)
+    run_branches(warehouse.spark, branches)
+    mark_finished(warehouse, RECOMMENDING, whole_runs)
     return refused
 
 

@@ -11,4 +11,7 @@ WITH paths AS (
 SELECT node.depth, coalesce(node.path[1], '') AS domain, coalesce(node.path[2], '') AS field,
        coalesce(node.path[3], '') AS subfield, node.works, node.oa_works,
        node.works / parent.works AS share_of_parent
-FROM nodes AS node JOIN nodes AS parent ON parent.path = node.path[1:greatest(node.depth - 1, 0)]
+FROM nodes AS node JOIN nodes AS parent ON parent.path = node.path[1:node.depth - 1]
+WHERE node.depth > 0
+UNION ALL
+SELECT 0, '', '', '', count(*), count(*) FILTER (is_oa), 1 FROM works

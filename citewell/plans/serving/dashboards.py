@@ -42,8 +42,13 @@ def topic_rollup(works: DataFrame) -> DataFrame:
         .groupBy(*levels)
         .agg(*measures(works="count(*)", oa_works="count_if(is_oa)"))
     )
-    nodes = leaves.rollup(*levels).agg(
-        *measures(depth="3 - bit_count(grouping_id())", works="sum(works)", oa_works="sum(oa_works)")
+    # A leaf without works gives even an empty catalog its top row.
+    nothing = works.sparkSession.sql("SELECT NULL, NULL, NULL, 0L, 0L")
+    nodes = (
+        leaves.union(nothing)
+        .rollup(*levels)
+        .agg(*measures(depth="3 - bit_count(grouping_id())", works="sum(works)", oa_works="sum(oa_works)"))
+        .where("works > 0 OR depth = 0")
     )
     siblings = "PARTITION BY depth, if(depth > 1, domain, NULL), if(depth > 2, field, NULL)"
     return nodes.selectExpr(
@@ -51,7 +56,7 @@ def topic_rollup(works: DataFrame) -> DataFrame:
         *(f"coalesce({name}, '') AS {name}" for name in levels),
         "works",
         "oa_works",
-        f"works / sum(works) OVER ({siblings}) AS share_of_parent",
+        f"if(depth = 0, 1, works / sum(works) OVER ({siblings})) AS share_of_parent",
     )
 
 

@@ -8,11 +8,14 @@ from citewell.functions.dates import window_start
 from citewell.functions.display import grouped_digits, percent_text
 from citewell.plans.serving.publish import (
     SERVED_TYPES,
+    SERVING_MAIN,
     publish_main,
     publish_recommendations,
     publish_types,
+    refresh_main,
 )
-from citewell.plans.snapshots.tables import DOMAIN_COLUMNS, sum_of
+from citewell.plans.snapshots.run import counted
+from citewell.plans.snapshots.tables import DOMAIN_COLUMNS, META_MAIN, sum_of
 from citewell.sources.control import newest
 
 
@@ -82,7 +85,9 @@ def report_main(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def report_domains(spark: SparkSession, data_dir: str) -> DataFrame:
     """The newest snapshot's works per domain."""
-    return domain_lines(publish_main(spark, data_dir))
+    warehouse = counted(spark, data_dir, META_MAIN)
+    refresh_main(warehouse)
+    return domain_lines(warehouse.read(SERVING_MAIN))
 
 
 def report_types(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -25,7 +25,7 @@ from citewell.plans.snapshots.tables import (
     sum_of,
 )
 from citewell.sources.inputs import Inputs
-from citewell.sources.tables import TableSpec, Warehouse
+from citewell.sources.tables import Table, TableSpec, Warehouse
 
 
 @dataclass(frozen=True)
@@ -70,7 +70,7 @@ def run_snapshots(
     if len(tables) > 1:
         census.condense()
 
-    def fill(table) -> None:
+    def fill(table: Table) -> None:
         snapshot = SNAPSHOTS[table.spec]
         insert_if_absent(
             table,

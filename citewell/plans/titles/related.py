@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from citewell.functions.text import StopWords
 from citewell.operators.neighbours import nearest_neighbours
-from citewell.operators.numbering import number_in_order
+from citewell.operators.numbering import number_rows
 from citewell.operators.tfidf import term_frequencies
 from citewell.plans.titles.terms import english_titles
 from citewell.sources.control import newest
@@ -27,7 +27,7 @@ def similar_titles(
         titles = titles.selectExpr("*", "true AS is_query")
     else:
         titles = titles.join(wanted.selectExpr("id", "true AS is_query").distinct(), "id", "left")
-    titles = number_in_order(titles, ["id"], "number")
+    titles = number_rows(titles, "number", order="id")
 
     frequencies, vocabulary = term_frequencies(titles.drop("id"), ["lang"], stop_words.general)
     weights = frequencies.join(vocabulary, "term").selectExpr(

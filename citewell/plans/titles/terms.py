@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from citewell.functions.dates import week_start
 from citewell.functions.sql import measures
 from citewell.functions.text import StopWords, holds_any_word
-from citewell.functions.works import FIELD
+from citewell.functions.works import FIELD, HAS_ENGLISH_TITLE
 from citewell.operators.ranking import top_per_group
 from citewell.operators.tfidf import term_scores, top_terms, with_terms
 from citewell.sources.inputs import Inputs
@@ -13,8 +13,7 @@ from citewell.sources.inputs import Inputs
 
 def english_titles(works: DataFrame, *columns: str) -> DataFrame:
     """The ``title`` and the given columns of the works that are tagged as English."""
-    titled = works.where("lang = 'en' AND display_name IS NOT NULL")
-    return titled.selectExpr(*columns, "display_name AS title")
+    return works.where(HAS_ENGLISH_TITLE).selectExpr(*columns, "display_name AS title")
 
 
 def rising_terms(works: DataFrame, stop_words: StopWords, limit: int = 10) -> DataFrame:

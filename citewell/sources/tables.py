@@ -1,8 +1,9 @@
 """Stored tables: plain partitioned Parquet folders with a declared schema.
 
 Every change goes through Spark's own writers. They stage the new files and move them in only after
-all tasks have succeeded, so a load that fails raises and leaves the table as it was. A table takes
-one writer at a time.
+all tasks have succeeded, so a load that fails raises and leaves the table as it was. If the
+application is killed during the move itself, each partition ends up wholly old or wholly new, and
+repeating the load completes it. A table takes one writer at a time.
 """
 
 import secrets
@@ -82,6 +83,15 @@ class Table:
         rows = self.folder.spark.read.schema(self.schema).parquet(self.folder.path).to(self.schema)
         return rows if partitions is None else rows.where(is_in(self._column, partitions))
 
+    def recover(self) -> None:
+        """Move in the staged partitions whose old content a killed overwrite had already taken away."""
+        present = self.folder.names()
+        for staging in (self.folder / name for name in sorted(present) if name.startswith(".spark-staging-")):
+            staged = staging.names()
+            if "_temporary" not in staged:
+                for name in staged - self.folder.names():
+                    (staging / name).rename(self.folder / name)
+
     def is_new(self) -> bool:
         """Whether no row has ever been stored."""
         return not any(name.startswith(f"{self._column}=") for name in self.folder.names())
@@ -135,7 +145,10 @@ class Warehouse:
         return cls(spark, new_folder(spark, "warehouse").path)
 
     def table(self, spec: TableSpec) -> Table:
-        return Table(self.folder / spec.name, spec)
+        """Open a table as its one writer."""
+        table = Table(self.folder / spec.name, spec)
+        table.recover()
+        return table
 
     def read(self, spec: TableSpec, partitions: Iterable[Scalar] | None = None) -> DataFrame:
-        return self.table(spec).read(partitions)
+        return Table(self.folder / spec.name, spec).read(partitions)

@@ -11,7 +11,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from citewell.functions.dates import month_start, utc_day, utc_hour
+from citewell.functions.dates import midnight, month_start, utc_day, utc_hour
 from citewell.functions.sql import literal, measures
 from citewell.operators.joins import join_per_key
 from citewell.operators.sessions import sessionize
@@ -62,28 +62,29 @@ def refresh_hourly_counts(warehouse: Warehouse, _batch: DataFrame, days: list[da
     table.replace_partitions(untouched.unionByName(counts), months_of(days))
 
 
-def refresh_visits(warehouse: Warehouse, batch: DataFrame, days: list[date]) -> None:
-    """Form again the visits of the batch's users, from the first that a new press can touch.
-
-    A visit is stored under the month in which it ends, so earlier months are never rewritten.
-    """
-    table = warehouse.table(VISITS)
-    recent = table.read().where(f"month >= {literal((days[0] - timedelta(1)).replace(day=1))}")
+def _restarts(visits: DataFrame, batch: DataFrame, first_day: date) -> DataFrame:
+    """Per user of the batch, ``since`` when visits can change: the first new press, or a visit it joins."""
     earliest = batch.where(IS_PRESS).groupBy("user_id").agg(*measures(since="min(selected_at)"))
-    stored = join_per_key(recent, earliest, ["user_id"], "left")
-    touched = f"coalesce(unix_micros(since) - unix_micros(ended_at) <= {VISIT_GAP_SECONDS}000000, false)"
-    restarts = materialize(
-        earliest.union(stored.where(touched).select("user_id", "started_at"))
-        .groupBy("user_id")
-        .agg(*measures(since="min(since)"))
+    recent = visits.where(f"ended_at >= {literal(midnight(first_day - timedelta(1)))}")
+    joined = join_per_key(recent, earliest, ["user_id"]).where(
+        f"unix_micros(since) - unix_micros(ended_at) <= {VISIT_GAP_SECONDS * 1_000_000}"
     )
-    for first_day in distinct_values(restarts, utc_day("min(since)")):
-        log = warehouse.read(SELECTION_LOG).where(
-            f"month >= {literal(first_day.replace(day=1))} AND day >= {literal(first_day)}"
-        )
-        presses = join_per_key(log, restarts, ["user_id"]).where("selected_at >= since")
-        visits = _visits(presses).unionByName(stored.where(f"NOT {touched}").drop("since"))
-        table.replace_partitions(visits, {*months_of(days), *distinct_values(recent, "month")})
+    moments = earliest.union(joined.select("user_id", "started_at"))
+    return moments.groupBy("user_id").agg(*measures(since="min(since)"))
+
+
+def refresh_visits(warehouse: Warehouse, batch: DataFrame, days: list[date]) -> None:
+    """Form again the visits of the batch's users, from the first that a new press can touch."""
+    table = warehouse.table(VISITS)
+    restarts = materialize(_restarts(table.read(), batch, days[0]))
+    if first_day := restarts.selectExpr(utc_day("min(since)")).first()[0]:
+        from_then_on = f"month >= {literal(first_day.replace(day=1))}"
+        stored = table.read().where(from_then_on)
+        log = warehouse.read(SELECTION_LOG).where(f"{from_then_on} AND day >= {literal(first_day)}")
+        formed = _visits(join_per_key(log, restarts, ["user_id"]).where("selected_at >= since"))
+        kept = join_per_key(stored, restarts, ["user_id"], "left").where("(started_at >= since) IS NOT TRUE")
+        months = {*months_of(days), *distinct_values(stored, "month")}
+        table.replace_partitions(formed.unionByName(kept.drop("since")), months)
     discard(restarts)
 
 
@@ -96,7 +97,7 @@ def _visits(presses: DataFrame) -> DataFrame:
         "events AS presses",
         "first.answer AS first_answer",
         "last.answer AS last_answer",
-        f"{month_start(utc_day('last.selected_at'))} AS month",
+        f"{month_start(utc_day('first.selected_at'))} AS month",
     )
 
 

@@ -19,6 +19,8 @@ def spark():
             "spark.sql.shuffle.partitions": "8",
             "spark.ui.showConsoleProgress": "false",
             "spark.log.level": "FATAL",
+            # A join that loses its keys is an error, and not a silent cross product.
+            "spark.sql.crossJoin.enabled": "false",
             # Far from UTC and off the full hour, to show that no result depends on it.
             "spark.sql.session.timeZone": "Asia/Kathmandu",
         },

@@ -39,6 +39,13 @@ def test_merging_batches_twice_or_out_of_order_gives_the_same_works(odd, warehou
     assert_same_rows(rows(current), spec_rows(odd.folder, "upsert_latest_works"))
 
 
+def test_a_run_delivered_in_two_parts_keeps_the_works_of_both(inputs_of, warehouse):
+    for number in (1, 2):
+        part = inputs_of(landed_works=[record(number, 7, number)]).landed_works
+        loads.load_current_works(warehouse, part, [day(7)])
+    assert values(warehouse.read(loads.CURRENT_WORKS), "id") == [url(1), url(2)]
+
+
 def test_a_repeated_batch_adds_only_the_records_without_a_complete_key(inputs_of, warehouse):
     records = [record(1, 7, 1, publication_date=day(1)), record(2, 7, 1), record(3, 7, 1)]
     batch = inputs_of(landed_works=records)

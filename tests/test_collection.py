@@ -1,3 +1,5 @@
+"""Writing and reading day files. The broken files are made up for the tests."""
+
 import json
 import math
 
