@@ -109,8 +109,8 @@ def top_companions(
     long_entries = entries.join(long_lists, "list", "left_semi")
     classes = materialize(_classes(long_entries))
     counts = _short_counts(entries.join(long_lists, "list", "left_anti"), classes, min_together)
-    if not long_lists.isEmpty():
-        partners = _with_long_lists(counts, long_entries, classes, limit, min_together)
-    else:
+    if long_lists.isEmpty():
         partners = _both_ways(counts)
+    else:
+        partners = _with_long_lists(counts, long_entries, classes, limit, min_together)
     return top_per_group(partners, ["item"], _BEST_FIRST, limit)

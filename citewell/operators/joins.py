@@ -14,6 +14,8 @@ def join_per_key(
     the join itself. An aggregate already has the join's partitioning and would be joined as it
     is, leaving the hot key in one task. Joining on the keys' hash as well prevents that, and sorts
     faster than long texts do. If ``per_key`` turns out small, Spark still broadcasts it.
+
+    For exploded rows use a left join: the planner underrates their size and might broadcast them.
     """
     spread = f"hash({', '.join(keys)}) AS _key_hash"
     joined = rows.selectExpr("*", spread).join(

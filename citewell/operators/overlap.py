@@ -24,7 +24,7 @@ def _ordered(distinct: DataFrame) -> DataFrame:
     entries = distinct.selectExpr("set", "explode(items) AS item").selectExpr("set", "xxhash64(item) AS item")
     frequencies = entries.groupBy("item").agg(*measures(sets="count(*)"))
     return (
-        join_per_key(entries, frequencies, ["item"])
+        join_per_key(entries, frequencies, ["item"], "left")
         .groupBy("set")
         .agg(
             *measures(

@@ -28,12 +28,12 @@ def citation_graph(works: DataFrame, ordered: bool = False) -> CitationGraph:
 
     If it is ``ordered``, which costs a sort, the nodes' numbers compare as their ids do.
     """
-    lists = works.selectExpr("id", f"array_remove({DISTINCT_REFERENCES}, id) AS cited")
+    lists = works.selectExpr("id", f"{DISTINCT_REFERENCES} AS cited")
     numbered = number_rows(lists, "node", order="id" if ordered else None)
-    edges = join_per_key(
-        numbered.selectExpr("node AS source", "explode(cited) AS id"),
-        numbered.selectExpr("id", "node AS target"),
-        ["id"],
+    entries = numbered.selectExpr("node AS source", "explode(cited) AS id")
+    # The filter drops unresolved entries along with self-citations.
+    edges = join_per_key(entries, numbered.selectExpr("id", "node AS target"), ["id"], "left").where(
+        "coalesce(target, source) <> source"
     )
     return CitationGraph(numbered.select("id", "node"), materialize(edges.select("source", "target")))
 
