@@ -34,6 +34,7 @@ def iso_date(text: str) -> str:
 
 
 def window_start(run_date: str, days: int = LOOKBACK_DAYS) -> str:
+    """The oldest publication day that a run covers."""
     return f"date_sub({run_date}, {days - 1})"
 
 

@@ -2,6 +2,7 @@
 
 
 def grouped_digits(number: str) -> str:
+    """The number with commas between groups of three digits, such as '1,234,567'."""
     return f"format_number({number}, 0)"
 
 

@@ -10,6 +10,7 @@ Scalar = str | int | date | datetime
 
 
 def literal(value: Scalar) -> str:
+    """The value as a SQL literal. A datetime should carry its time zone."""
     if isinstance(value, datetime):
         return f"TIMESTAMP '{value.isoformat()}'"
     if isinstance(value, date):
@@ -26,6 +27,7 @@ def array_of(values: Iterable[Scalar]) -> str:
 
 
 def is_in(expression: str, values: Iterable[Scalar]) -> str:
+    """An IN test that is false, and no syntax error, for an empty list."""
     listed = ", ".join(map(literal, values))
     return f"({expression} IN ({listed}))" if listed else "false"
 

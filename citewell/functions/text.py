@@ -84,4 +84,5 @@ def may_hold_phrase(text: str, phrases: Iterable[str]) -> str:
 
 
 def holds_any_word(term: str, listed: Iterable[str]) -> str:
+    """Whether one of the term's words is among those listed."""
     return f"exists(split({term}, ' '), word -> {is_in('word', sorted(listed))})"

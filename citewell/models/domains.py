@@ -46,6 +46,7 @@ class DomainClassifier(TokenClassifier):
         )
 
     def quality(self, works: DataFrame) -> dict[str, float | None]:
+        """The share of held-out works whose domain is predicted correctly."""
         summary = self.score(works.where(f"{_LABELLED} AND {HELD_OUT}")).agg(
             *measures(works="count(*)", accuracy=f"avg(int(predicted_domain = {DOMAIN}))")
         )

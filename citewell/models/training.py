@@ -68,6 +68,7 @@ class TokenClassifier(ABC):
 
     @classmethod
     def load(cls, warehouse: Warehouse) -> Self:
+        """The model that was last stored in the warehouse."""
         return cls(cls.model_type.load(cls._path(warehouse)))
 
     @classmethod

@@ -27,4 +27,5 @@ def top_with_ties(frame: DataFrame, keys: Sequence[str], order: Sequence[str], l
 
 
 def first_per_group(frame: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """Each group's first row in the given order; see ``top_per_group``."""
     return top_per_group(frame, keys, order, 1, rank="_place").drop("_place")

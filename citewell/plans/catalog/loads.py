@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from citewell.functions.dates import LOOKBACK_DAYS, in_window, lookback_dates
-from citewell.functions.sql import array_of, length_of, measures
+from citewell.functions.sql import array_of, is_in, length_of, measures
 from citewell.functions.works import DOMAIN
 from citewell.operators.loads import absent_rows, insert_if_absent
 from citewell.plans.batches import catch_up
@@ -57,7 +57,12 @@ def load_first_records(
     records, _ = for_run_dates(batch.withColumnRenamed("display_name", "title"), run_dates)
     complete = " AND ".join(f"{key} IS NOT NULL" for key in keys)
     table = warehouse.table(FIRST_RECORDS)
-    absent = absent_rows(table, records.where(complete), keys, ["execution_date", "record_id"])
+    within = "true"
+    if "publication_date" in keys and not table.is_new():
+        # Only stored keys from around the batch's own publication days need to be shuffled.
+        period = "unix_date(publication_date) DIV 32"
+        within = is_in(period, distinct_values(records, period))
+    absent = absent_rows(table, records.where(complete), keys, ["execution_date", "record_id"], within)
     table.append(absent.unionByName(records.where(f"NOT ({complete})")))
 
 

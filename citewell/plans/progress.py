@@ -40,6 +40,7 @@ def run_branches(spark: SparkSession, branches: Mapping[str, Callable[[], object
 
 
 def finished_dates(warehouse: Warehouse, stage: str) -> set[date]:
+    """The run dates for which the stage has left its marker."""
     return set(map(date.fromisoformat, (warehouse.folder / "_finished" / stage).names()))
 
 

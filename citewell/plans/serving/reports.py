@@ -29,6 +29,7 @@ def _as_lines(columns: Iterable[str]) -> str:
 
 
 def headline(main: DataFrame) -> DataFrame:
+    """The newest row of the main table, with its numbers also as text."""
     numbers = ("total", "total_diff", "top_field_count")
     return newest(main).selectExpr(
         "execution_date",
@@ -42,6 +43,7 @@ def headline(main: DataFrame) -> DataFrame:
 
 
 def domain_lines(main: DataFrame) -> DataFrame:
+    """A line per domain from the newest row of the main table."""
     lines = newest(main).selectExpr("execution_date", _as_lines(DOMAIN_COLUMNS))
     return lines.selectExpr(
         "label AS domain",
@@ -53,6 +55,7 @@ def domain_lines(main: DataFrame) -> DataFrame:
 
 
 def type_lines(types: DataFrame) -> DataFrame:
+    """A line per type from the newest row of the type table, with its share of all typed works."""
     lines = newest(types).selectExpr(
         "execution_date", f"{sum_of(SERVED_TYPES)} AS typed", _as_lines(SERVED_TYPES)
     )
@@ -68,6 +71,7 @@ def type_lines(types: DataFrame) -> DataFrame:
 
 
 def recommendation_lines(recommendations: DataFrame) -> DataFrame:
+    """The recommendations of the newest date. A kind that it lacks is not filled from an older one."""
     return newest(recommendations).selectExpr(
         f"{window_start('execution_date')} AS period_start",
         "execution_date AS period_end",

@@ -78,10 +78,12 @@ class Census:
         return seen.unionByName(zeros, allowMissingColumns=True)
 
     def by_domain(self) -> DataFrame:
+        """All works, those per domain and those with open access. Other domains count in the total only."""
         seen = self._with_zeros(self._seen("domain", "is_oa"))
         return seen.groupBy(*_START).agg(*measures(**_DOMAIN_COUNTS, oa_true="sum(if(is_oa, works, 0))"))
 
     def by_day_and_domain(self) -> DataFrame:
+        """The works per domain on each of the run's publication days; zeros for a day without any."""
         seen = self._seen("publication_date", "domain").where(
             in_window("publication_date", "execution_date")
         )
@@ -89,14 +91,17 @@ class Census:
         return days.groupBy(*_START, "publication_date").agg(*measures(**_DOMAIN_COUNTS))
 
     def by_type(self) -> DataFrame:
+        """A column per listed publication type. Works of any other type count nowhere."""
         seen = self._seen("type").selectExpr(*_START, f"{underscored('type')} AS kind", "works")
         counts = {name: f"sum(if(kind = '{name}', works, 0))" for name in TYPE_COLUMNS}
         return self._with_zeros(seen).groupBy(*_START).agg(*measures(**counts))
 
     def by_field(self, field_domains: DataFrame) -> DataFrame:
+        """The works per field, with the domain that the map gives it."""
         return self._per_field(self._seen("field"), field_domains)
 
     def by_recent_field(self, field_domains: DataFrame) -> DataFrame:
+        """``by_field`` for the works published on the run's own date and the three days before."""
         seen = self._seen("publication_date", "field").where(
             in_window("publication_date", "execution_date", RECENT_DAYS)
         )

@@ -1,9 +1,9 @@
 """Tables that are kept current as rows arrive.
 
-No row is ever dropped for being late, so there are no watermarks. Where the keys are few, Spark's
-state store holds the running aggregate. Where they grow with the stream, the stored tables are the
-state, and a micro-batch touches only the part of them that it concerns. Either way a micro-batch
-can be replayed without effect, which makes the tables exactly-once across restarts.
+No row is ever dropped for being late, so there are no watermarks. Running aggregates live in
+Spark's state store. For presses and uploads the stored tables are the state, and a micro-batch
+touches only the part of them that it concerns. Either way a micro-batch can be replayed without
+effect, which makes the tables exactly-once across restarts.
 
 ``follow_*`` functions start a query and return it. Without an ``interval`` it stops once it has
 caught up; with one, such as '1 minute', it keeps running.

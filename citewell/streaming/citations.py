@@ -9,20 +9,37 @@ from pyspark.sql.streaming import StreamingQuery
 
 from citewell.functions.sql import measures
 from citewell.functions.works import DISTINCT_REFERENCES
-from citewell.operators.ranking import first_per_group
 from citewell.sources.inputs import Inputs
 from citewell.sources.tables import TableSpec, Warehouse
 from citewell.streaming.runner import follow
 
-LIVE_CITATIONS = TableSpec(
-    "live_citations", "cited_id string, citing_works bigint, first_seen date, last_seen date"
-)
+_COUNTS = "cited_id string, citing_works bigint, first_seen date, last_seen date"
 
+SETTLED_CITATIONS = TableSpec("settled_citations", _COUNTS)
+CHANGED_CITATIONS = TableSpec("changed_citations", _COUNTS)
 
-def _upsert(warehouse: Warehouse, changed: DataFrame) -> None:
-    table = warehouse.table(LIVE_CITATIONS)
-    both = changed.selectExpr("*", "0 AS age").unionByName(table.read().selectExpr("*", "1 AS age"))
-    table.replace(first_per_group(both, ["cited_id"], ["age"]))
+
+def live_citations(warehouse: Warehouse) -> DataFrame:
+    """The current row of every cited id. Its values only ever move one way, so the extremes win."""
+    versions = warehouse.read(SETTLED_CITATIONS).union(warehouse.read(CHANGED_CITATIONS))
+    return versions.groupBy("cited_id").agg(
+        *measures(citing_works="max(citing_works)", first_seen="min(first_seen)", last_seen="max(last_seen)")
+    )
+
+
+def _store_changes(warehouse: Warehouse, rows: DataFrame) -> None:
+    """Append the changed counts, and fold them into the settled ones once they outnumber these.
+
+    A micro-batch thus costs in proportion to its own size, and not to that of the whole table.
+    """
+    settled, changed = warehouse.table(SETTLED_CITATIONS), warehouse.table(CHANGED_CITATIONS)
+    if settled.is_new():
+        settled.replace(rows)
+        return
+    changed.append(rows)
+    if changed.read().count() > settled.read().count():
+        settled.replace(live_citations(warehouse))
+        changed.replace(changed.read().limit(0))
 
 
 def follow_citations(records: DataFrame, warehouse: Warehouse, interval: str | None = None) -> StreamingQuery:
@@ -39,13 +56,13 @@ def follow_citations(records: DataFrame, warehouse: Warehouse, interval: str | N
             )
         )
     )
-    return follow(counts, warehouse, LIVE_CITATIONS.name, _upsert, interval, output_mode="update")
+    return follow(counts, warehouse, "live_citations", _store_changes, interval, output_mode="update")
 
 
 def cited_catalog_works(warehouse: Warehouse, works: DataFrame) -> DataFrame:
     """The counts of the ids that the catalog knows by now, so a late work keeps its citations."""
     titles = works.selectExpr("id AS cited_id", "display_name AS title")
-    return titles.join(warehouse.read(LIVE_CITATIONS), "cited_id")
+    return titles.join(live_citations(warehouse), "cited_id")
 
 
 def stream_reference_counts(spark: SparkSession, data_dir: str) -> DataFrame:

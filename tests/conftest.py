@@ -13,7 +13,8 @@ from tests.builders import write_tables
 @pytest.fixture(scope="session")
 def spark():
     session = build_session(
-        "local[*]",
+        # A task gets a second attempt, as it would on a cluster.
+        "local[*,2]",
         {
             "spark.driver.memory": "4g",
             "spark.sql.shuffle.partitions": "8",

@@ -11,7 +11,7 @@ from citewell.plans.usage.log import REFUSED_SELECTIONS, SELECTION_LOG
 from citewell.sources.inputs import Inputs
 from citewell.sources.tables import Table
 from citewell.streaming import citations, selections, uploads, works
-from tests.builders import arrow_table, at, press
+from tests.builders import arrow_table, at, press, record
 from tests.checks import assert_same_rows, rows, spec_rows, values
 from tests.odd_tables import odd_tables
 
@@ -115,3 +115,20 @@ def test_citations(odd, warehouse, stream_with_a_crash):
     stream_with_a_crash("landed_works", citations.follow_citations)
     counts = citations.cited_catalog_works(warehouse, odd.works)
     assert_same_rows(rows(counts), spec_rows(odd.folder, "stream_reference_counts"))
+
+
+def test_a_small_change_of_citations_does_not_rewrite_the_settled_ones(spark, warehouse, tmp_path):
+    feed = Feed(spark, tmp_path, "landed_works")
+
+    def cite(citing: int, cited: str) -> list[tuple]:
+        feed.add([record(citing, 1, citing, referenced_works=list(cited))])
+        feed.catch_up(citations.follow_citations, warehouse)
+        return rows(citations.live_citations(warehouse), "cited_id", "citing_works")
+
+    cite(1, "ab")
+    settled_files = warehouse.read(citations.SETTLED_CITATIONS).inputFiles()
+    assert cite(2, "a") == [("a", 2), ("b", 1)]
+    assert warehouse.read(citations.SETTLED_CITATIONS).inputFiles() == settled_files
+
+    assert cite(3, "ac") == [("a", 3), ("b", 1), ("c", 1)]
+    assert rows(warehouse.read(citations.CHANGED_CITATIONS)) == []
