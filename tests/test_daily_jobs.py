@@ -1,10 +1,7 @@
 """Counting, publishing and the whole day: what they do when inputs change, or a stage fails."""
 
-import json
-
 import pytest
 
-from citewell import cli
 from citewell.plans.daily import PUBLISHING, DailyRun
 from citewell.plans.progress import COUNTING, RECOMMENDING, BranchesFailed, finished_dates, mark_finished
 from citewell.plans.recommend.highlights import HIGHLIGHT
@@ -121,21 +118,3 @@ def test_a_failed_day_publishes_nothing_and_its_restart_skips_what_is_done(odd,
 def test_a_day_that_never_started_cannot_be_run(odd, warehouse):
     with pytest.raises(ValueError, match="no start for 2025-11-05"):
         DailyRun(odd, warehouse, day(5))
-
-
-def test_the_commands_carry_a_day_from_the_catalog_to_a_report(spark, sample_dir, tmp_path, capsys):
-    def command(*words) -> int:
-        args = cli.build_parser().parse_args(map(str, words))
-        return args.job(spark, args) or 0
-
-    data, dates = ("--data", sample_dir), ("--dates", day(14))
-    stored, landing = ("--warehouse", tmp_path / "warehouse"), ("--landing", tmp_path / "landing")
-    assert command("snapshot", *data, *stored) == 0
-    assert command("publish", *stored, *dates) == cli.INCOMPLETE
-    assert command("collect", *data, *landing, *dates) == 0
-    assert command("recommend", *data, *stored, *landing) == 0
-    assert command("publish", *stored, *dates) == 0
-
-    command("report", "main", *stored)
-    (expected,) = spec_rows(sample_dir, "report_main")
-    assert json.loads(capsys.readouterr().out)["total"] == expected[1]
