@@ -1,15 +1,10 @@
 """Connected components by randomised contraction (Bögeholz, Brand and Todor, 2020)."""
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from citewell.functions.sql import measures
 from citewell.sources.scratch import discard, materialize
 
-# Once contraction has left no more edges than this (a few megabytes), one task finishes the job.
-REMAINDER_EDGES = 250_000
-
 
 def _merge_with_neighbours(edges: DataFrame) -> DataFrame:
     """Each node's ``label``: the smallest hash among itself and its neighbours.
@@ -36,37 +31,15 @@ def _contract(edges: DataFrame, labels: DataFrame) -> DataFrame:
     )
 
 
-def _label_remainder(edges: DataFrame) -> DataFrame:
-    # Defined here so that it is shipped whole, and executors need not have this package.
-    def label(table: pa.Table) -> pa.Table:
-        ends = np.stack([table["source"].to_numpy(), table["target"].to_numpy()])
-        nodes, ends = np.unique(ends, return_inverse=True)
-        ends, roots = ends.reshape(2, -1), np.arange(len(nodes))
-        while (ends := ends[:, ends[0] != ends[1]]).size:
-            np.minimum.at(roots, ends.max(axis=0), ends.min(axis=0))
-            while not np.array_equal(roots, roots[roots]):
-                roots = roots[roots]
-            ends = roots[ends]
-        return pa.table({"node": nodes, "label": nodes[roots]})
-
-    return edges.groupBy().applyInArrow(label, "node bigint, label bigint")
-
-
-def connected_components(
-    nodes: DataFrame, edges: DataFrame, remainder: int = REMAINDER_EDGES
-) -> DataFrame:
+def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """Add to the nodes a ``component`` value that is equal where edges connect them, either way."""
     levels = []
-    while True:
+    while not levels or not edges.isEmpty():
         levels.append(materialize(_merge_with_neighbours(edges)))
         contracted = materialize(_contract(edges, levels[-1]))
         if len(levels) > 1:
             discard(edges)
-        edges, left = contracted, contracted.count()
-        if left <= remainder:
-            break
-    if left:
-        levels.append(materialize(_label_remainder(edges)))
+        edges = contracted
 
     # A label that is no node of the next level is final. Going from the top down keeps joins small.
     components = levels[-1].selectExpr("node", f"struct({len(levels)} AS level, label) AS component")

@@ -6,6 +6,7 @@ from itertools import accumulate
 
 import numpy as np
 import pytest
+from pyspark.sql import GroupedData
 
 from citewell.operators.graph.components import connected_components
 from citewell.operators.graph.distances import distances_to
@@ -76,8 +77,9 @@ def test_groups_are_named_by_their_smallest_id_as_text(graph):
     assert_same_rows(rows(linked_groups(graph)), expected)
 
 
-def test_contraction_alone_finds_the_same_groups(spark, edges):
-    found = connected_components(spark.range(WORKS).toDF("node"), edges, remainder=0)
+def test_contraction_finds_the_groups_without_gathering_edges(spark, edges, monkeypatch):
+    monkeypatch.setattr(GroupedData, "applyInArrow", None)
+    found = connected_components(spark.range(WORKS).toDF("node"), edges)
     members = found.groupBy("component").agg({"node": "collect_list"}).collect()
     assert sorted(sorted(nodes) for _, nodes in members) == sorted(map(sorted, groups(citations())))
 
