@@ -2,7 +2,6 @@
 
 from pyspark.sql import DataFrame
 
-_BYTES_PER_CORE = 1 << 20
 _BYTES_WORTH_A_SHUFFLE = 1 << 17
 
 
@@ -13,11 +12,11 @@ def spread(frame: DataFrame, *keys: str) -> DataFrame:
     return frame.repartition(tasks, *keys)
 
 
-def widen(frame: DataFrame) -> DataFrame:
+def widen(frame: DataFrame, bytes_per_core: int = 1 << 20) -> DataFrame:
     """Use every core for costly per-row work on an input too small to be read in that many splits.
 
     A large input is returned as it is, so this never adds a shuffle at scale.
     """
     cores = frame.sparkSession.sparkContext.defaultParallelism
     size = int(str(frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-    return frame.repartition(cores) if _BYTES_WORTH_A_SHUFFLE < size < cores * _BYTES_PER_CORE else frame
+    return frame.repartition(cores) if _BYTES_WORTH_A_SHUFFLE < size < cores * bytes_per_core else frame

@@ -11,7 +11,7 @@ from citewell.plans.recommend.highlights import best_per_domain
 from citewell.plans.recommend.random_picks import random_work_card
 from citewell.plans.recommend.references import most_cited
 from citewell.plans.snapshots.census import Census
-from tests.checks import settings
+from citewell.session import overridden
 
 NOTHING_IS_SMALL = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 
@@ -32,7 +32,7 @@ def test_highlights_are_cut_to_their_best_before_the_shuffle(sample, plan_of):
 
 
 def test_the_catalog_is_not_shuffled_to_look_up_the_most_cited(spark, sample, plan_of):
-    with settings(spark, NOTHING_IS_SMALL):
+    with overridden(spark, NOTHING_IS_SMALL):
         plan = plan_of(most_cited(sample.landed_works, sample.works))
     assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
 
@@ -62,7 +62,7 @@ def test_a_hot_key_is_split_when_rows_meet_their_own_totals(spark, plan_of):
         "spark.sql.shuffle.partitions": "64",
     }
     members = spark.range(0, 200_000, numPartitions=8).selectExpr("id", "if(id % 3 = 0, 0, id) AS key")
-    with settings(spark, NOTHING_IS_SMALL | small_tasks):
+    with overridden(spark, NOTHING_IS_SMALL | small_tasks):
         joined = join_per_key(members, members.groupBy("key").agg(*measures(size="count(*)")), ["key"])
         assert joined.toArrow().num_rows == 200_000
         assert "skew=true" in plan_of(joined)
