@@ -1,6 +1,6 @@
 """Where the newest publication days' counts will settle once their late works have arrived."""
 
-from datetime import date, timedelta
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -10,37 +10,38 @@ from citewell.sources.inputs import Inputs
 
 # A day's count is settled this many days after it began.
 SETTLING_DAYS = 10
-HISTORY_DAYS = 56
+# Every settled day informs the pattern of delays, and weighs half as much for each such period of age.
+HALF_LIFE_DAYS = 28
 # A past day with this many works weighs half as much as one with very many. The weight levels off
 # so that a bulk import under one placeholder date cannot set the pattern for all other days.
 _HALF_WEIGHT_WORKS = 50
 
 
-def settled_counts(works: DataFrame, cutoff: date) -> DataFrame:
+def settled_counts(works: DataFrame, cutoff: date, half_life: float = HALF_LIFE_DAYS) -> DataFrame:
     """``known`` and ``predicted`` works for the seven days before 00:00 UTC on the cutoff date.
 
-    Recent days that have already settled show which share of a day's works is known at each age.
+    The days that have already settled show which share of a day's works is known at each age.
     A young day's known count is divided by that share. Nothing indexed later is looked at.
     """
-    first_day = cutoff - timedelta(SETTLING_DAYS + HISTORY_DAYS)
+    delay = f"datediff({utc_day('indexed_at')}, publication_date)"
     arrivals = (
         works.where(f"indexed_at < {literal(midnight(cutoff))}")
-        .where(f"publication_date >= {literal(first_day)} AND publication_date < {literal(cutoff)}")
+        .where(f"publication_date < {literal(cutoff)}")
         .selectExpr(
             f"datediff({literal(cutoff)}, publication_date) AS age",
-            f"datediff({utc_day('indexed_at')}, publication_date) AS delay",
+            f"least(greatest({delay}, 0), {SETTLING_DAYS}) AS delay",
         )
         .groupBy("age", "delay")
         .agg(*measures(works="count(*)"))
     )
-    weight = f"settled / (settled + {_HALF_WEIGHT_WORKS})"
+    weight = f"settled / (settled + {_HALF_WEIGHT_WORKS}) * pow(0.5, past_day / {half_life})"
     pattern = (
         arrivals.where(f"age >= {SETTLING_DAYS} AND delay < {SETTLING_DAYS}")
         .selectExpr("age AS past_day", "delay", "works", f"explode(sequence(1, {LOOKBACK_DAYS})) AS age")
         .groupBy("past_day", "age")
         .agg(*measures(known="sum(if(delay < age, works, 0))", settled="sum(works)"))
         .groupBy("age")
-        .agg(*measures(share_known=f"sum({weight} * known / settled) / sum({weight})"))
+        .agg(*measures(share_known=f"try_divide(sum({weight} * known / settled), sum({weight}))"))
     )
     known = arrivals.where(f"age <= {LOOKBACK_DAYS}").groupBy("age").agg(*measures(known="sum(works)"))
     ages = works.sparkSession.sql(f"SELECT explode(sequence(1, {LOOKBACK_DAYS})) AS age")

@@ -16,43 +16,37 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from citewell.functions.dates import week_start
-from citewell.functions.sql import measures
+from citewell.functions.sql import array_of, measures
 from citewell.functions.text import StopWords, holds_any_word, words
 from citewell.functions.works import HAS_ENGLISH_TITLE
-from citewell.operators.ranking import top_per_group
+from citewell.operators.ranking import first_per_group
 from citewell.operators.tfidf import with_terms
+from citewell.sources.control import collect_small, small_frame
 from citewell.sources.inputs import Inputs
 from citewell.sources.scratch import materialize
 
-# With the number of themes this bounds the model, and so all that is broadcast or collected.
-VOCABULARY_SIZE = 20_000
+# All words are hashed into so many slots. With the number of themes this bounds the model, and so all
+# that is broadcast or collected, without leaving out any word.
+WORD_SLOTS = 1 << 18
 _SMOOTHING = 0.1
 _NAME_PHRASES = 3
-_NAME_CANDIDATES = 30
 
 
 @dataclass(frozen=True)
 class ThemeModel:
-    """The most frequent words, and how often each occurs in each theme (words by themes)."""
+    """The slots of all words that recur, and how often each occurs in each theme (slots by themes)."""
 
-    vocabulary: list[str]
+    vocabulary: np.ndarray
     counts: np.ndarray
 
     @classmethod
     def train(cls, titles: DataFrame, themes: int, passes: int, seed: int) -> Self:
-        """Fit to the ``words`` arrays of the titles, which are read once per pass."""
-        frequent = (
-            titles.selectExpr("explode(words) AS word")
-            .groupBy("word")
-            .count()
-            .where("count > 1")
-            .orderBy(F.desc("count"), "word")
-            .take(VOCABULARY_SIZE)
-        )
-        shares = np.random.default_rng(seed).dirichlet(np.full(themes, 10.0), len(frequent))
-        totals = np.array([count for _, count in frequent]).reshape(-1, 1)
-        model = cls([word for word, _ in frequent], totals * shares)
-        for _ in range(passes if frequent else 0):
+        """Fit to the titles' ``words``, which are arrays of slots and are read once per pass."""
+        occurrences = titles.selectExpr("explode(words) AS word").groupBy("word").count()
+        recurring = occurrences.where("count > 1").toArrow().sort_by("word")
+        shares = np.random.default_rng(seed).dirichlet(np.full(themes, 10.0), len(recurring))
+        model = cls(recurring["word"].to_numpy(), recurring["count"].to_numpy()[:, None] * shares)
+        for _ in range(passes if len(recurring) else 0):
             model = model._refitted(titles)
         return model
 
@@ -61,7 +55,7 @@ class ThemeModel:
 
         It is a closure over plain arrays, so that executors need not have this package.
         """
-        vocabulary = pa.array(self.vocabulary, pa.string())
+        vocabulary = pa.array(self.vocabulary, pa.int32())
         smoothed = self.counts + _SMOOTHING
         log_frequencies = np.log(smoothed / smoothed.sum(axis=0)).T.copy()
 
@@ -83,7 +77,8 @@ class ThemeModel:
             counts = np.zeros((themes, size))
             for rows, known, beliefs in map(weigh, batches):
                 counts += [np.bincount(known, belief[rows], size) for belief in beliefs]
-            yield pa.record_batch([np.arange(size), *counts], ["word", *names])
+            met = np.flatnonzero(counts.any(axis=0))
+            yield pa.record_batch([met, *counts[:, met].copy()], ["word", *names])
 
         summed = (
             titles.select("words")
@@ -96,21 +91,22 @@ class ThemeModel:
         return type(self)(self.vocabulary, np.column_stack(summed.columns[1:]))
 
     def assign(self, titles: DataFrame) -> DataFrame:
-        """Add the likeliest ``theme``, from 1; titles without any known word are left out."""
-        weigh = self._weigher()
+        """Add the likeliest ``theme``, from 1. For a title of words never seen again, that is the largest."""
+        weigh, largest = self._weigher(), self.counts.sum(axis=0).argmax()
 
         def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
                 rows, _, beliefs = weigh(batch)
-                theme = pa.array(beliefs.argmax(axis=0) + 1, pa.int32())
-                yield batch.append_column("theme", theme).take(np.unique(rows))
+                has_evidence = np.bincount(rows, minlength=len(batch)) > 0
+                theme = np.where(has_evidence, beliefs.argmax(axis=0), largest) + 1
+                yield batch.append_column("theme", pa.array(theme, pa.int32()))
 
         return titles.mapInArrow(choose, f"{titles.schema.toDDL()}, theme int")
 
 
 def theme_names(assigned: DataFrame, stop_words: StopWords) -> DataFrame:
     """Name each theme by phrases that are frequent in it and rare elsewhere, no word twice."""
-    phrases = (
+    phrases = materialize(
         with_terms(assigned.select("theme", "title"), stop_words.general)
         .selectExpr("theme", "explode_outer(array_distinct(terms)) AS term")
         .groupBy("theme", "term")
@@ -123,29 +119,30 @@ def theme_names(assigned: DataFrame, stop_words: StopWords) -> DataFrame:
         )
     )
     order = ["salience * array_size(phrase) DESC", "phrase"]
-    leading = (
-        top_per_group(phrases, ["theme"], order, _NAME_CANDIDATES)
-        .groupBy("theme")
-        .agg(*measures(phrases="sort_array(collect_list(struct(rank, phrase))).phrase"))
-    )
-    distinct = """aggregate(phrases, slice(phrases, 1, 1), (kept, phrase) ->
-        if(arrays_overlap(flatten(kept), phrase), kept, array_append(kept, phrase)))"""
-    texts = f"transform(slice({distinct}, 1, {_NAME_PHRASES}), phrase -> array_join(phrase, ' '))"
-    return leading.selectExpr("theme", f"array_join({texts}, ', ') AS name")
+    chosen: dict[int, list[list[str]]] = {}
+    for _ in range(_NAME_PHRASES):
+        for theme, phrase in collect_small(first_per_group(phrases, ["theme"], order).drop("salience")):
+            chosen.setdefault(theme, []).append(phrase)
+            phrases = phrases.where(f"theme <> {theme} OR NOT arrays_overlap(phrase, {array_of(phrase)})")
+    names = ((theme, ", ".join(map(" ".join, own))) for theme, own in chosen.items())
+    return small_frame(assigned.sparkSession, names, "theme int, name string")
 
 
 def weekly_themes(
     works: DataFrame, stop_words: StopWords, themes: int = 12, passes: int = 12, seed: int = 1
 ) -> DataFrame:
-    """Per theme and publication week, its titles and their share of the week's themed titles."""
+    """Per theme and publication week, its titles and their share of the week's titles.
+
+    Every English title with a word that is no stop word belongs to one theme.
+    """
     content = words("display_name", without=stop_words.general + stop_words.academic, min_length=2)
     titles = materialize(
         works.where(HAS_ENGLISH_TITLE).selectExpr(
             "display_name AS title",
             f"{week_start('publication_date')} AS week_start",
-            f"array_distinct({content}) AS words",
+            f"array_distinct(transform({content}, word -> pmod(hash(word), {WORD_SLOTS}))) AS words",
         )
-    )
+    ).where("array_size(words) > 0")
     assigned = materialize(ThemeModel.train(titles, themes, passes, seed).assign(titles).drop("words"))
     return (
         assigned.where("week_start IS NOT NULL")

@@ -1,11 +1,13 @@
 """The models, judged on works that they have not seen."""
 
 import random
+import re
 from collections import Counter, defaultdict
 from statistics import mean
 
 import pytest
 
+from citewell.functions.dates import midnight
 from citewell.functions.text import StopWords
 from citewell.functions.works import DOMAIN, IMPACT, MAIN_DOMAINS
 from citewell.models.domains import DomainClassifier, fill_unknown_domains
@@ -15,6 +17,7 @@ from citewell.models.language import EnglishDetector, english_title_confidence
 from citewell.models.themes import weekly_themes
 from citewell.models.training import HELD_OUT, MODEL_QUALITY
 from citewell.plans.recommend.keywords import title_keyword_job_detected
+from citewell.sources.inputs import Inputs
 from tests.builders import at, day, work
 from tests.checks import failing, rows, spec_rows, values
 from tests.odd_tables import odd_tables
@@ -42,11 +45,19 @@ def test_english_is_told_from_other_languages(spark, sample):
     assert mean(verdicts[True]) >= 0.95 and mean(verdicts[False]) <= 0.1
 
 
-def test_detected_titles_give_keywords_like_those_of_tagged_ones(spark, sample_dir):
+def test_detected_titles_give_keywords_like_those_of_tagged_ones(spark, sample, sample_dir):
     leading = {(run_date, term) for run_date, _, term, *_ in spec_rows(sample_dir, "top_title_keywords")}
-    picks = rows(title_keyword_job_detected(spark, str(sample_dir)), "execution_date", "keyword")
-    assert [run_date for run_date, _ in picks] == sorted({run_date for run_date, _ in leading})
-    assert mean(pick in leading for pick in picks) >= 0.8
+    picks = rows(title_keyword_job_detected(spark, str(sample_dir)), "execution_date", "keyword", "work_url")
+    assert [pick[0] for pick in picks] == sorted({run_date for run_date, _ in leading})
+    assert mean(pick[:2] in leading for pick in picks) >= 0.8
+
+    catalog = sorted(rows(sample.works, f"coalesce(-{IMPACT}, double('inf'))", "id", "coalesce(display_name, '')"))
+    for _, keyword, picked in picks:
+        holders = [
+            key
+            for _, key, title in catalog if f" {keyword} " in re.sub("[^a-z0-9]+", " ", f" {title} ".lower())
+        ]
+        assert picked == holders[(0, 0, 2, 0, 4, 4, 4, 1, 1, 9)[len(holders[:10]) - 1]]
 
 
 def test_domains_are_predicted_for_held_out_and_unknown_works(spark, sample):
@@ -109,6 +120,49 @@ def test_the_forecast_follows_the_usual_delays_and_sees_no_future(inputs_of):
     assert rows(settled_counts(works.where("indexed_at < '2025-11-08T00:00:00Z'"), day(8))) == forecast
 
 
+def test_the_forecast_learns_from_settled_days_however_old(inputs_of):
+    arrivals = [(-200, 0), (-200, 3), (7, 0)] * 10
+    works = [
+        work(n, publication_date=day(number), indexed_at=at(number + delay))
+        for n, (number, delay) in enumerate(arrivals)
+    ]
+    assert rows(settled_counts(inputs_of(works=works).works, day(8)))[-1] == (day(7), 10, pytest.approx(20))
+
+
+def test_the_forecast_of_the_sample_is_within_a_tenth(spark, sample_dir):
+    works = Inputs(spark, str(sample_dir.with_name("sf0.1"))).works
+    arrivals = rows(works.where("publication_date >= '2025-11-01'"), "publication_date", "indexed_at")
+    settled = Counter(published for published, indexed in arrivals if (indexed - midnight(published)).days < 10)
+    forecast = rows(settled_counts(works, day(8)))
+    total = sum(settled[published] for published, *_ in forecast)
+    assert total >= 1000
+    assert sum(abs(predicted - settled[published]) for published, _, predicted in forecast) <= 0.1 * total
+
+
+def test_every_title_gets_a_theme_however_large_the_vocabulary(inputs_of):
+    titles = [f"word{n // 2}a word{n // 2}b" for n in range(25_000)] + ["unheard", "the"]
+    works = [
+        work(n, display_name=title, lang="en", publication_date=day(3 + n // 5000 * 7))
+        for n, title in enumerate(titles)
+    ]
+    weekly = weekly_themes(inputs_of(works=works).works, StopWords(general=("the",)), passes=2)
+    expected = [(day(3 + 7 * n), 5000) for n in range(5)] + [(day(38), 1)]
+    assert rows(weekly.groupBy("week_start").sum("titles")) == expected
+
+
+def test_themes_are_told_apart_although_they_share_words(inputs_of):
+    chance = random.Random(2)
+    pools = [[f"w{n % 30}" for n in range(10 * theme, 10 * theme + 14)] for theme in range(3)]
+    titles = [" ".join([*chance.sample(pools[n % 3], 5), *chance.sample(["aa", "bb", "cc"], 2)]) for n in range(600)]
+    works = [
+        work(n, display_name=title, lang="en", publication_date=day(3 + n % 3 * 7))
+        for n, title in enumerate(titles)
+    ]
+    dominant = weekly_themes(inputs_of(works=works).works, StopWords(), themes=3).where("share > 0.95")
+    assert values(dominant, "theme") == [1, 2, 3]
+    assert all(name.count(", ") == 2 for name in values(dominant, "name"))
+
+
 def test_planted_themes_are_found_named_and_followed(inputs_of):
     chance = random.Random(4)
     sea, sky = "tide kelp shoal lagoon plankton".split(), "orbit comet nebula quasar pulsar".split()
