@@ -4,7 +4,6 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from citewell.functions.sql import Scalar
 from citewell.operators.ranking import first_per_group
 from citewell.sources.tables import Table
 
@@ -27,19 +26,3 @@ def insert_if_absent(
 ) -> None:
     """Append the ``absent_rows``; the first writer of a key wins and nothing is ever updated."""
     table.append(absent_rows(table, batch, keys, order, within))
-
-
-def replace_keys(
-    table: Table, rows: DataFrame, keys: DataFrame, partitions: Sequence[Scalar]
-) -> None:
-    """Delete the stored rows that match one of ``keys`` and insert ``rows``, in one write.
-
-    Both must lie within ``partitions``; the rest of the table is neither read nor rewritten. If
-    nothing matches, as for keys that are new, the rows are merely appended.
-    """
-    stored = table.read(partitions)
-    if table.is_new() or stored.join(keys, keys.columns, "left_semi").isEmpty():
-        table.append(rows)
-    else:
-        kept = stored.join(keys, keys.columns, "left_anti")
-        table.replace_partitions(kept.unionByName(rows.select(*kept.columns)), partitions)

@@ -3,48 +3,58 @@
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 
 from citewell.functions.sql import measures
 from citewell.plans.batches import FLAT_RECORD
-from citewell.plans.collection.validate import require_whole
+from citewell.plans.collection.validate import RunRefused, bad_days
 from citewell.plans.progress import run_branches
 from citewell.schemas import RECORD
 from citewell.sources.control import for_run_dates
-from citewell.sources.day_files import FILE_KEY, files_of_runs, parse_records, parse_rejects
+from citewell.sources.day_files import FILE_KEY, files_of_runs, parse_files, records_of, rejects_of
 from citewell.sources.inputs import Inputs
+from citewell.sources.scratch import discard, materialize
 from citewell.sources.tables import TableSpec, Warehouse
 
 DAY_RECORDS = TableSpec(
     "day_records",
     f"execution_date date, file_name string, position int, {RECORD}",
     partition_by="execution_date",
+    bucket_by="file_name",
 )
 DAY_QUARANTINE = TableSpec(
     "day_quarantine",
     "execution_date date, file_name string, position int, reason string, body string",
     partition_by="execution_date",
+    bucket_by="file_name",
 )
 
 
 def store_day_records(
     warehouse: Warehouse, files: DataFrame, run_dates: Sequence[date], strict: bool = False
-) -> None:
-    """Replace these run dates' records and quarantine with what their files hold now.
+) -> list[Row]:
+    """Replace these run dates' records and quarantine with what their files hold; return the bad days.
 
-    A ``strict`` load writes nothing and raises ``RunRefused`` unless every run is whole.
+    All three come from one reading of the files. A ``strict`` load writes nothing and raises
+    ``RunRefused`` unless every run is whole.
     """
     files, run_dates = for_run_dates(files, run_dates)
-    if strict:
-        require_whole(files, run_dates)
-    records, quarantine = warehouse.table(DAY_RECORDS), warehouse.table(DAY_QUARANTINE)
-    run_branches(
-        warehouse.spark,
-        {
-            "records": lambda: records.replace_partitions(parse_records(files), run_dates),
-            "quarantine": lambda: quarantine.replace_partitions(parse_rejects(files), run_dates),
-        },
-    )
+    parsed = materialize(parse_files(files))
+    try:
+        refused = bad_days(parsed, run_dates)
+        if strict and refused:
+            raise RunRefused(refused)
+        records, quarantine = warehouse.table(DAY_RECORDS), warehouse.table(DAY_QUARANTINE)
+        run_branches(
+            warehouse.spark,
+            {
+                "records": lambda: records.replace_partitions(records_of(parsed), run_dates),
+                "quarantine": lambda: quarantine.replace_partitions(rejects_of(parsed), run_dates),
+            },
+        )
+    finally:
+        discard(parsed)
+    return refused
 
 
 def _ingested(spark: SparkSession, data_dir: str) -> Warehouse:

@@ -11,8 +11,9 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from citewell.functions.dates import LOOKBACK_DAYS, in_window, lookback_dates
 from citewell.functions.sql import length_of, measures
 from citewell.sources.control import collect_small, for_run_dates, small_frame
-from citewell.sources.day_files import IS_BLANK, files_of_runs, parse_records, with_ids
+from citewell.sources.day_files import files_of_runs, parse_files, records_of
 from citewell.sources.inputs import Inputs
+from citewell.sources.scratch import materialize
 
 
 class RunRefused(ValueError):
@@ -25,26 +26,22 @@ class RunRefused(ValueError):
 
 
 def check_days(
-    files: DataFrame, run_dates: Sequence[date], lookback: int = LOOKBACK_DAYS
+    parsed: DataFrame, run_dates: Sequence[date], lookback: int = LOOKBACK_DAYS
 ) -> DataFrame:
     """Per run date and publication day: its files, their state, and whether the run is whole."""
     day = ["execution_date", "file_date"]
     expected = small_frame(
-        files.sparkSession,
+        parsed.sparkSession,
         ((run_date, day) for run_date in run_dates for day in lookback_dates(run_date, lookback)),
         "execution_date date, file_date date",
     )
     counts = {
         "files": "count(*)",
-        "empty_files": f"count_if({IS_BLANK})",
-        "invalid_files": f"count_if(ids IS NULL AND NOT {IS_BLANK})",
-        "records": f"sum({length_of('ids')})",
+        "empty_files": "count_if(problem = 'empty file')",
+        "invalid_files": "count_if(problem = 'invalid file')",
+        "records": f"sum({length_of('elements.id')})",
     }
-    found = (
-        with_ids(files.where(in_window("file_date", "execution_date", lookback)))
-        .groupBy(*day)
-        .agg(*measures(**counts))
-    )
+    found = parsed.where(in_window("file_date", "execution_date", lookback)).groupBy(day).agg(*measures(**counts))
     days = expected.join(found, day, "left").selectExpr(
         *day,
         *(f"coalesce({name}, 0) AS {name}" for name in counts),
@@ -57,26 +54,28 @@ def check_days(
 
 
 def bad_days(
-    files: DataFrame, run_dates: Sequence[date], lookback: int = LOOKBACK_DAYS
+    parsed: DataFrame, run_dates: Sequence[date], lookback: int = LOOKBACK_DAYS
 ) -> list[Row]:
     """The execution_date, file_date and status of every day that is not in order."""
-    days = check_days(files, run_dates, lookback).where("status <> 'ok'")
+    days = check_days(parsed, run_dates, lookback).where("status <> 'ok'")
     return sorted(collect_small(days.selectExpr("execution_date", "file_date", "status")))
 
 
-def require_whole(files: DataFrame, run_dates: Sequence[date], lookback: int = LOOKBACK_DAYS) -> None:
+def require_whole(parsed: DataFrame, run_dates: Sequence[date], lookback: int = LOOKBACK_DAYS) -> None:
     """Raise ``RunRefused``, naming the bad days, unless all these runs are whole."""
-    if days := bad_days(files, run_dates, lookback):
+    if days := bad_days(parsed, run_dates, lookback):
         raise RunRefused(days)
 
 
 def read_strictly(files: DataFrame, run_date: date, lookback: int = LOOKBACK_DAYS) -> DataFrame:
     """All records of a run, provided that it is whole."""
     files, run_dates = for_run_dates(files, [run_date])
-    require_whole(files, run_dates, lookback)
-    return parse_records(files)
+    parsed = materialize(parse_files(files))
+    require_whole(parsed, run_dates, lookback)
+    return records_of(parsed)
 
 
 def validate_day_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The state of the seven publication days of every uploaded run."""
-    return check_days(*files_of_runs(Inputs(spark, data_dir)))
+    files, run_dates = files_of_runs(Inputs(spark, data_dir))
+    return check_days(parse_files(files), run_dates)

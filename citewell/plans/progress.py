@@ -8,6 +8,7 @@ from datetime import date
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
+from citewell.sources.files import Location
 from citewell.sources.tables import Warehouse
 
 log = logging.getLogger(__name__)
@@ -39,12 +40,23 @@ def run_branches(spark: SparkSession, branches: Mapping[str, Callable[[], object
         raise BranchesFailed(failures) from next(iter(failures.values()))
 
 
+def _markers(warehouse: Warehouse, stage: str) -> Location:
+    return warehouse.folder / "_finished" / stage
+
+
 def finished_dates(warehouse: Warehouse, stage: str) -> set[date]:
-    """The run dates for which the stage has left its marker."""
-    return set(map(date.fromisoformat, (warehouse.folder / "_finished" / stage).names()))
+    """The run dates for which the stage has left its marker, and not withdrawn it."""
+    return set(map(date.fromisoformat, (_markers(warehouse, stage) / "????-??-??").matching_names()))
 
 
 def mark_finished(warehouse: Warehouse, stage: str, run_dates: Iterable[date]) -> None:
     """Leave a marker file per run date. Call it only after the stage's output is stored."""
     for run_date in run_dates:
-        (warehouse.folder / "_finished" / stage / run_date.isoformat()).touch()
+        (_markers(warehouse, stage) / run_date.isoformat()).touch()
+
+
+def withdraw_finished(warehouse: Warehouse, stage: str, run_dates: Iterable[date]) -> None:
+    """Take back the markers of these run dates. Call it before the stage's output is changed again."""
+    markers = _markers(warehouse, stage)
+    for run_date in finished_dates(warehouse, stage).intersection(run_dates):
+        (markers / run_date.isoformat()).rename((markers / f"{run_date}.withdrawn").unique())

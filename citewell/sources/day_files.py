@@ -2,12 +2,15 @@
 
 Readers deliver one row per file (execution_date, file_name, file_date, body), whether the files lie
 in a landing folder or in the upload table. Everything after that is the same for both.
+
+Other programs leave ``work_<run>_<day>_<n>.json`` files in a run's folder. ``write_landing`` adds a
+numbered folder to it, with a folder per day inside, and the highest number replaces all else.
 """
 
 import math
 import re
 from collections.abc import Mapping, Sequence
-from datetime import date, timedelta
+from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -15,18 +18,19 @@ from pyspark.sql import functions as F
 from citewell.functions.dates import iso_date
 from citewell.functions.loose_json import object_ids
 from citewell.functions.sql import measures
-from citewell.operators.ranking import first_per_group
+from citewell.operators.parallelism import spread
 from citewell.schemas import RECORD_TYPES
 from citewell.sources.control import for_run_dates, small_frame
-from citewell.sources.files import Location
+from citewell.sources.files import Location, whole_files
 from citewell.sources.inputs import Inputs
-from citewell.sources.tables import overwrite_partitions
+from citewell.sources.scratch import materialize
 
 # A JSON array cannot be split between tasks, so a large day is spread over files of this size.
 RECORDS_PER_FILE = 5_000
 FILE_KEY = ["execution_date", "file_name"]
-IS_BLANK = r"(body IS NULL OR body NOT RLIKE r'[^ \t\r\n]')"
+IS_DAY_FILE = "endswith(file_name, '.json')"
 
+_FILES_PER_TASK = 16
 _RUN_FOLDER = r"(?:execution_date=)?(\d{4}-\d\d-\d\d)"
 _FILE_NAME = r"^work_\d{4}-\d\d-\d\d_(\d{4}-\d\d-\d\d)(?:_\d+)?\.json$"
 _JSON_RECORD = ", ".join(
@@ -35,8 +39,15 @@ _JSON_RECORD = ", ".join(
 
 
 def newest_uploads(uploads: DataFrame) -> DataFrame:
-    """The JSON files of the upload table; a later upload replaces one of the same name."""
-    return first_per_group(uploads.where("endswith(file_name, '.json')"), FILE_KEY, ["upload_id DESC"])
+    """The JSON files of the upload table; a later upload replaces one of the same name.
+
+    The replaced uploads are found from the key columns alone. Spark then knows how few they are, and
+    leaves the bodies unshuffled.
+    """
+    files = uploads.where(IS_DAY_FILE)
+    newest = files.groupBy(FILE_KEY).agg(*measures(upload_id="max(upload_id)"))
+    replaced = materialize(files.select("upload_id").join(newest, "upload_id", "left_anti"))
+    return files.join(replaced, "upload_id", "left_anti")
 
 
 def run_folders(landing: Location) -> dict[str, date]:
@@ -45,34 +56,43 @@ def run_folders(landing: Location) -> dict[str, date]:
     return {match[0]: date.fromisoformat(match[1]) for match in matches if match}
 
 
-def read_landing(landing: Location, run_dates: Sequence[date] | None = None) -> DataFrame:
-    """The ``.json`` files in the folders of the given run dates, or of all."""
-    spark = landing.spark
-    folders = {
-        name: run_date
-        for name, run_date in run_folders(landing).items()
-        if run_dates is None or run_date in run_dates
-    }
-    empty_files = (
-        (run_date, file_name, "")
-        for name, run_date in folders.items()
-        for file_name in (landing / name).empty_file_names()
-        if file_name.endswith(".json")
-    )
-    files = small_frame(spark, empty_files, "execution_date date, file_name string, body string")
-    if folders:
-        texts = spark.read.text(
-            [(landing / name).path for name in folders], wholetext=True, pathGlobFilter="*.json"
-        )
-        files = files.union(
-            texts.selectExpr(
-                f"date(regexp_extract(_metadata.file_path, r'{_RUN_FOLDER}/[^/]+$'))",
-                "url_decode(replace(_metadata.file_name, '+', '%2B'))",
-                "value",
-            )
-        )
+def _landings(run_folder: Location) -> int:
+    """The number of the run's newest landing; 0 if it has none."""
+    numbers = (name.removeprefix("landing=") for name in (run_folder / "landing=*").matching_names())
+    return max(map(int, numbers), default=0)
+
+
+def _read_landed(landing: Location, folders: Sequence[Location]) -> DataFrame:
+    """The files that ``write_landing`` left in the folders, named after their day and content."""
+    reader = landing.spark.read.schema("value string, execution_date date, file_date date")
+    texts = reader.option("basePath", landing.path).text([folder.path for folder in folders], wholetext=True)
+    name = "format_string('work_%s_%s_%x.json', string(execution_date), string(file_date), xxhash64(value))"
+    return texts.selectExpr("execution_date", name, "file_date", "value")
+
+
+def _read_delivered(patterns: Mapping[Location, int]) -> DataFrame:
+    """The files that match the patterns, whose numbers are given; also those of length zero."""
+    tasks = math.ceil(sum(patterns.values()) / _FILES_PER_TASK)
+    named = whole_files(list(patterns), tasks).selectExpr("*", "substring_index(path, '/', -1) AS file_name")
     named_day = f"regexp_extract(file_name, r'{_FILE_NAME}')"
-    return files.selectExpr(*FILE_KEY, f"{iso_date(named_day)} AS file_date", "body")
+    run_date = f"date(regexp_extract(path, r'{_RUN_FOLDER}/[^/]+$'))"
+    return named.selectExpr(run_date, "file_name", iso_date(named_day), "body")
+
+
+def read_landing(landing: Location, run_dates: Sequence[date] | None = None) -> DataFrame:
+    """The day files of the given run dates, or of all."""
+    landed, delivered = [], {}
+    for name, run_date in run_folders(landing).items():
+        if run_dates is None or run_date in run_dates:
+            pattern = landing / name / "*.json"
+            if number := _landings(landing / name):
+                landed.append(landing / name / f"landing={number}")
+            elif count := pattern.count_matches():
+                delivered[pattern] = count
+    files = small_frame(landing.spark, [], "execution_date date, file_name string, file_date date, body string")
+    if landed:
+        files = files.union(_read_landed(landing, landed))
+    return files.union(_read_delivered(delivered)) if delivered else files
 
 
 def files_of_runs(
@@ -86,18 +106,26 @@ def files_of_runs(
     return read_landing(landing, run_dates), run_dates
 
 
-def with_ids(files: DataFrame) -> DataFrame:
-    """Add ``ids``: the id of each element, or null for a file that is no JSON array of objects."""
-    return files.selectExpr("*", f"{object_ids('body')} AS ids")
+def parse_files(files: DataFrame) -> DataFrame:
+    """Turn each body into its ``elements``, or else name its ``problem`` and keep it.
 
-
-def parse_records(files: DataFrame) -> DataFrame:
-    """One typed row per element with an id. An unreadable file gives none, not even its first."""
+    A file that is not exactly one JSON array of objects gives no element, not even its first.
+    """
     readable = f"if({object_ids('body')} IS NOT NULL, body, NULL)"
-    elements = files.selectExpr(
-        *FILE_KEY,
-        f"posexplode(from_json({readable}, 'array<struct<{_JSON_RECORD}>>')) AS (index, record)",
+    parsed = files.selectExpr("*", f"from_json({readable}, 'array<struct<{_JSON_RECORD}>>') AS elements")
+    return parsed.selectExpr(
+        "* EXCEPT (body)",
+        r"""CASE WHEN elements IS NOT NULL THEN NULL
+                 WHEN body RLIKE r'[^ \t\r\n]' THEN 'invalid file'
+                 ELSE 'empty file' END AS problem""",
+        "if(elements IS NULL, body, NULL) AS body",
     )
+
+
+def records_of(parsed: DataFrame) -> DataFrame:
+    """One typed row per element with an id."""
+    # The outer form keeps Spark from adding a filter that would parse the file once more.
+    elements = parsed.selectExpr(*FILE_KEY, "posexplode_outer(elements) AS (index, record)")
     typed = {name: f"record.{name}" for name in RECORD_TYPES}
     typed["publication_date"] = iso_date("record.publication_date")
     return elements.where("record.id IS NOT NULL").selectExpr(
@@ -105,61 +133,55 @@ def parse_records(files: DataFrame) -> DataFrame:
     )
 
 
-def parse_rejects(files: DataFrame) -> DataFrame:
-    """What ``parse_records`` leaves out, with the reason. An unreadable file keeps its body."""
-    without_id = "array_compact(transform(ids, (id, index) -> if(id IS NULL, index + 1, NULL)))"
-    rejects = with_ids(files).selectExpr(
-        *FILE_KEY,
-        "if(ids IS NULL, body, NULL) AS body",
-        f"explode(if(ids IS NULL, array(int(NULL)), {without_id})) AS position",
-    )
-    return rejects.selectExpr(
+def rejects_of(parsed: DataFrame) -> DataFrame:
+    """What ``records_of`` leaves out, with the reason. An unreadable file keeps its body."""
+    without_id = "array_compact(transform(elements.id, (id, index) -> if(id IS NULL, index + 1, NULL)))"
+    return parsed.selectExpr(
         *FILE_KEY,
-        "position",
-        f"""CASE WHEN position IS NOT NULL THEN 'record without id'
-                 WHEN {IS_BLANK} THEN 'empty file'
-                 ELSE 'invalid file' END AS reason""",
+        f"explode(if(problem IS NULL, {without_id}, array(int(NULL)))) AS position",
+        "coalesce(problem, 'record without id') AS reason",
         "body",
     )
 
 
+def parse_records(files: DataFrame) -> DataFrame:
+    """The records of raw files, for a job that needs nothing else of them."""
+    return records_of(parse_files(files))
+
+
 def write_landing(
     batch: DataFrame,
     landing: Location,
     day_sizes: Mapping[tuple[date, date], int],
     records_per_file: int = RECORDS_PER_FILE,
 ) -> None:
-    """Write the batch as ``execution_date=<run>/work_<run>_<day>_<n>.json``.
+    """Write the batch to ``execution_date=<run>/landing=<n>/file_date=<day>/``, a JSON array per file.
 
-    ``day_sizes`` holds the number of records for every run date and publication day. The folders
-    of these run dates are replaced whole; a day without records gets no file.
+    ``day_sizes`` holds the number of records for every run date and publication day; a day without
+    records gets no file. Each run's files take the place of its earlier ones by a single rename, once
+    all are written, so a stop at any point leaves the earlier ones readable.
     """
-    if not day_sizes:
-        return
-    span = 1 + max((run_date - day).days for run_date, day in day_sizes)
     file_counts = [(*key, math.ceil(size / records_per_file)) for key, size in day_sizes.items()]
-    layout = small_frame(
-        landing.spark, file_counts, "execution_date date, publication_date date, files int"
-    )
-    # A slot encodes a file's day and number. Spark names a file after the task that wrote it, so
-    # sending each slot to the task of that number tells afterwards which file is which.
-    slotted = batch.join(F.broadcast(layout), ["execution_date", "publication_date"]).selectExpr(
-        "execution_date",
-        f"pmod(hash(id), files) * {span} + datediff(execution_date, publication_date) AS slot",
-        f"to_json(struct({', '.join(RECORD_TYPES)}), map('ignoreNullFields', 'false')) AS record",
-    )
+    layout = small_frame(landing.spark, file_counts, "execution_date date, publication_date date, files int")
     bodies = (
-        slotted.groupBy("execution_date", "slot")
+        batch.join(F.broadcast(layout), ["execution_date", "publication_date"])
+        .selectExpr(
+            "execution_date",
+            "publication_date AS file_date",
+            "pmod(xxhash64(id), files) AS number",
+            f"to_json(struct({', '.join(RECORD_TYPES)}), map('ignoreNullFields', 'false')) AS record",
+        )
+        .transform(spread, "execution_date", "file_date", "number")
+        .groupBy("execution_date", "file_date", "number")
         .agg(*measures(body=r"concat('[', concat_ws(',\n', sort_array(collect_list(record))), ']')"))
-        .repartitionById(span * max(1, *(files for *_, files in file_counts)), "slot")
-        .drop("slot")
+        .drop("number")
     )
-    run_dates = sorted({run_date for run_date, _ in day_sizes})
-    overwrite_partitions(bodies, landing, "execution_date", run_dates, "text", maxRecordsPerFile=1)
-    for run_date in run_dates:
-        folder = landing / f"execution_date={run_date}"
-        for name in folder.names():
-            if written := re.match(r"part-(\d+)-", name):
-                number, back = divmod(int(written[1]), span)
-                day = run_date - timedelta(back)
-                (folder / name).rename(folder / f"work_{run_date}_{day}_{number + 1}.json")
+    staging = (landing / "_incoming").unique()
+    try:
+        bodies.write.partitionBy("execution_date", "file_date").option("maxRecordsPerFile", 1).text(staging.path)
+        for name in sorted({f"execution_date={run_date}" for run_date, _ in day_sizes}):
+            (staging / name).make_folder()
+            (landing / name).make_folder()
+            (staging / name).rename(landing / name / f"landing={_landings(landing / name) + 1}")
+    finally:
+        staging.delete_if_own()

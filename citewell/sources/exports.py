@@ -1,11 +1,15 @@
 """Parquet and CSV files for readers outside the warehouse."""
 
+import logging
 import re
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
 from citewell.sources.files import Location
 
+log = logging.getLogger(__name__)
+
 # RFC 4180 quoting. Spark's defaults would escape with backslashes and trim outer spaces.
 _CSV_DIALECT = {
     "header": True,
@@ -18,25 +22,41 @@ _CSV_DIALECT = {
 _MARKERS = "_SUCCESS|_temporary"
 
 
-def _mode(folder: Location, exported_name: str, replace: bool) -> str:
-    """The save mode. Only an earlier export is ever replaced, so a mistyped path loses nothing."""
-    foreign = sorted(name for name in folder.names() if not re.fullmatch(f"{exported_name}|{_MARKERS}", name))
+def _export(write: Callable[[str], None], target: Location, exported_name: str, replace: bool) -> None:
+    """Write beside the target and then swap, so that a failure leaves an earlier export as it was.
+
+    Only an earlier export is ever replaced, so a mistyped path loses nothing.
+    """
+    foreign = sorted(name for name in target.names() if not re.fullmatch(f"{exported_name}|{_MARKERS}", name))
     if foreign:
-        raise FileExistsError(f"{folder} is no earlier export: it holds {foreign[0]}")
-    return "overwrite" if replace else "errorifexists"
+        raise FileExistsError(f"{target} is no earlier export: it holds {foreign[0]}")
+    if target.exists() and not replace:
+        raise FileExistsError(f"{target} already exists")
+
+    fresh, earlier = (Location(target.spark, f"{target}.{state}").unique() for state in ("new", "replaced"))
+    try:
+        write(fresh.path)
+        if target.exists():
+            target.rename(earlier)
+            log.info("the earlier export is kept as %s", earlier)
+        fresh.rename(target)
+    except Exception:
+        if earlier.exists():
+            earlier.rename(target)
+        fresh.delete_if_own()
+        raise
 
 
 def write_parquet(rows: DataFrame, path: str, partition_by: str, replace: bool = True) -> None:
     """Write a folder per value; without ``replace`` an earlier export is an error and stays."""
-    mode = _mode(Location(rows.sparkSession, path), f"{partition_by}=.*", replace)
-    writer = rows.hint("rebalance", partition_by).write.option("partitionOverwriteMode", "static")
-    writer.parquet(path, mode, partition_by)
+    writer = rows.hint("rebalance", partition_by).write.partitionBy(partition_by)
+    _export(writer.parquet, Location(rows.sparkSession, path), f"{partition_by}=.*", replace)
 
 
 def write_csv(rows: DataFrame, path: str, replace: bool = True) -> None:
     """Write CSV with a header; without ``replace`` an earlier export is an error and stays."""
-    mode = _mode(Location(rows.sparkSession, path), r"part-.*\.csv", replace)
-    rows.write.options(**_CSV_DIALECT, quoteAll=True).csv(path, mode)
+    writer = rows.write.options(**_CSV_DIALECT, quoteAll=True)
+    _export(writer.csv, Location(rows.sparkSession, path), r"part-.*\.csv", replace)
 
 
 def read_csv(spark: SparkSession, path: str, schema: str) -> DataFrame:

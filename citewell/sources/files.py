@@ -1,6 +1,15 @@
-"""Folder listings and markers on any file system that Spark can reach."""
+"""Folder listings, markers and small texts on any file system that Spark can reach."""
 
-from pyspark.sql import SparkSession
+import threading
+from collections.abc import Sequence
+from contextlib import closing
+from uuid import uuid4
+
+from pyspark.sql import DataFrame, SparkSession
+
+_lock = threading.Lock()
+# The only paths that are ever deleted: those that this process named, and so made, itself.
+_own_paths: set[str] = set()
 
 
 class Location:
@@ -16,30 +25,39 @@ class Location:
     def __str__(self) -> str:
         return self.path
 
+    @property
+    def name(self) -> str:
+        return self.path.rpartition("/")[2]
+
     def hadoop(self):
         """The Hadoop file system and path objects."""
         path = getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
         return path.getFileSystem(self.spark._jsc.hadoopConfiguration()), path
 
-    def _entries(self) -> list:
+    def exists(self) -> bool:
         system, path = self.hadoop()
-        return list(system.listStatus(path)) if system.exists(path) else []
+        return system.exists(path)
 
     def is_file(self) -> bool:
         system, path = self.hadoop()
         return system.isFile(path)
 
     def names(self) -> set[str]:
-        """What the folder holds; nothing if it is missing."""
-        return {entry.getPath().getName() for entry in self._entries()}
+        """What the folder holds; nothing if it is missing. Meant for folders of few entries."""
+        system, path = self.hadoop()
+        return {entry.getPath().getName() for entry in system.listStatus(path)} if system.exists(path) else set()
 
-    def empty_file_names(self) -> set[str]:
-        """Files of length zero, which Spark's readers pass over in silence."""
-        return {
-            entry.getPath().getName()
-            for entry in self._entries()
-            if entry.getLen() == 0 and entry.isFile()
-        }
+    def _matches(self):
+        system, path = self.hadoop()
+        return system.globStatus(path) or ()
+
+    def count_matches(self) -> int:
+        """How many entries match this path as a pattern. They are counted in the JVM, and may be many."""
+        return len(self._matches())
+
+    def matching_names(self) -> set[str]:
+        """The names of the few entries that match this path as a pattern."""
+        return {entry.getPath().getName() for entry in self._matches()}
 
     def make_folder(self) -> None:
         system, path = self.hadoop()
@@ -50,7 +68,45 @@ class Location:
         system, path = self.hadoop()
         system.createNewFile(path)
 
+    def read_text(self) -> str:
+        system, path = self.hadoop()
+        with closing(system.open(path)) as stream:
+            return bytes(stream.readAllBytes()).decode()
+
+    def write_text(self, text: str) -> None:
+        system, path = self.hadoop()
+        with closing(system.create(path, False)) as stream:
+            stream.write(text.encode())
+
     def rename(self, target: "Location") -> None:
         system, path = self.hadoop()
-        if not system.rename(path, target.hadoop()[1]):
+        if target.exists() or not system.rename(path, target.hadoop()[1]):
             raise OSError(f"cannot rename {self} to {target}")
+
+    def unique(self) -> "Location":
+        """This path with a random ending, which makes it this process's own."""
+        own = Location(self.spark, f"{self.path}-{uuid4().hex}")
+        with _lock:
+            _own_paths.add(own.path)
+        return own
+
+    def delete_if_own(self) -> None:
+        """Delete a path that ``unique`` gave to this process. Any other is left alone."""
+        with _lock:
+            if self.path not in _own_paths:
+                return
+            _own_paths.remove(self.path)
+        system, path = self.hadoop()
+        system.delete(path, True)
+
+
+def whole_files(patterns: Sequence[Location], tasks: int) -> DataFrame:
+    """The ``path`` and ``body`` of every matching file, read by about so many tasks in the JVM.
+
+    The DataFrame readers would pass over a file of length zero in silence.
+    """
+    spark = patterns[0].spark
+    texts = spark._jsc.wholeTextFiles(",".join(pattern.path for pattern in patterns), tasks)
+    encoders = getattr(spark._jvm, "org.apache.spark.sql.Encoders")
+    pairs = spark._jsparkSession.createDataset(texts.rdd(), encoders.tuple(encoders.STRING(), encoders.STRING()))
+    return DataFrame(pairs.toDF(), spark).toDF("path", "body")

@@ -6,7 +6,6 @@ its lineage is cut, and the planner knows its real size when it chooses a join.
 
 import tempfile
 import threading
-from uuid import uuid4
 from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,21 +13,19 @@ from pyspark.sql import DataFrame, SparkSession
 from citewell.sources.files import Location
 
 _lock = threading.Lock()
-# The only paths that are ever deleted: folders that this process named and made.
 _application_folders: dict[str, str] = {}
 _frame_folders: WeakKeyDictionary[DataFrame, Location] = WeakKeyDictionary()
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """``spark.checkpoint.dir``; a temporary folder stands in only under a local master."""
+    """``spark.checkpoint.dir``. Only where that is unset and Spark runs in one process, the temporary folder."""
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if folder:
         return folder
-    if not context.master.startswith("local"):
+    if context.master.partition("[")[0] != "local":
         raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="citewell-"))
-    return context.getCheckpointDir()
+    return f"file:{tempfile.gettempdir()}"
 
 
 def new_folder(spark: SparkSession, label: str) -> Location:
@@ -36,8 +33,8 @@ def new_folder(spark: SparkSession, label: str) -> Location:
     application = spark.sparkContext.applicationId
     with _lock:
         if application not in _application_folders:
-            _application_folders[application] = f"{shared_folder(spark)}/citewell-{uuid4().hex}"
-        return Location(spark, _application_folders[application]) / f"{label}-{uuid4().hex}"
+            _application_folders[application] = Location(spark, f"{shared_folder(spark)}/citewell").unique().path
+        return (Location(spark, _application_folders[application]) / label).unique()
 
 
 def materialize(frame: DataFrame) -> DataFrame:
@@ -50,17 +47,12 @@ def materialize(frame: DataFrame) -> DataFrame:
     return stored
 
 
-def _delete(folder: Location) -> None:
-    system, path = folder.hadoop()
-    system.delete(path, True)
-
-
 def discard(*frames: DataFrame) -> None:
     """Free the files behind results of ``materialize``. Any other frame is left alone."""
     with _lock:
         folders = [_frame_folders.pop(frame) for frame in frames if frame in _frame_folders]
     for folder in folders:
-        _delete(folder)
+        folder.delete_if_own()
 
 
 def release_scratch(spark: SparkSession) -> None:
@@ -68,4 +60,4 @@ def release_scratch(spark: SparkSession) -> None:
     with _lock:
         folder = _application_folders.pop(spark.sparkContext.applicationId, None)
     if folder:
-        _delete(Location(spark, folder))
+        Location(spark, folder).delete_if_own()

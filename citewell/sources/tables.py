@@ -1,71 +1,68 @@
-"""Stored tables: plain partitioned Parquet folders with a declared schema.
+"""Stored tables: partitioned Parquet with a declared schema, loaded all or nothing.
 
-Every change goes through Spark's own writers. They stage the new files and move them in only after
-all tasks have succeeded, so a load that fails raises and leaves the table as it was. If the
-application is killed during the move itself, each partition ends up wholly old or wholly new, and
-repeating the load completes it. A table takes one writer at a time.
+A load writes its rows to a new folder and changes no stored file. It then publishes, by one rename, a
+numbered list of the partition folders that make up the table. Readers follow the newest list, so they
+see the table wholly before or wholly after a load, wherever that load fails or is killed. A table takes
+one writer at a time.
 """
 
-import secrets
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 from dataclasses import dataclass
+from uuid import uuid4
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from citewell.functions.sql import Scalar, is_in
+from citewell.sources.control import distinct_values, small_frame
 from citewell.sources.files import Location
 from citewell.sources.scratch import new_folder
 
-# Spark stages an overwrite only for partitioned output, so other tables get a single partition.
+# A table without a partition column gets a single partition, so that a load without rows leaves none.
 _SOLE_PARTITION = "content"
 
 
-def _writer(rows: DataFrame, column: str) -> DataFrameWriter:
-    options = {
-        "mapreduce.fileoutputcommitter.marksuccessfuljobs": False,
-        # Under the default id of 0, a retry would also commit what a killed attempt left behind.
-        "mapreduce.job.application.attempt.id": secrets.randbits(30) + 1,
-    }
-    return rows.write.partitionBy(column).options(**options)
-
-
-def overwrite_partitions(
-    rows: DataFrame,
-    folder: Location,
-    column: str,
-    covered: Iterable[Scalar] | None,
-    file_format: str = "parquet",
-    **options: str | int,
-) -> None:
-    """Overwrite the partitions that the rows fall in, then empty the other ``covered`` ones.
-
-    None covers every partition. Spark's dynamic overwrite alone would keep the old content of a
-    partition for which there are no rows now.
-    """
-    stored = {name for name in folder.names() if name.startswith(f"{column}=")}
-    if covered is not None:
-        stored &= {f"{column}={value}" for value in covered}
-    before = {name: (folder / name).names() for name in stored}
-    _writer(rows, column).save(
-        folder.path, file_format, "overwrite", partitionOverwriteMode="dynamic", **options
-    )
-    for name, files in before.items():
-        if files and files == (folder / name).names():
-            nothing = rows.sparkSession.createDataFrame([], rows.schema).limit(0)
-            _writer(nothing, column).save(
-                (folder / name).path, file_format, "overwrite", partitionOverwriteMode="static"
-            )
-
-
 @dataclass(frozen=True)
 class TableSpec:
-    """Name and layout of a table. ``few_rows`` promises that a partition fits one small file."""
+    """Name and layout of a table.
+
+    ``few_rows`` promises that a partition fits one small file. ``bucket_by`` divides each partition by a
+    hash of that column, so that changing a few of its values rewrites only their buckets.
+    """
 
     name: str
     schema: str
     partition_by: str | None = None
     few_rows: bool = False
+    bucket_by: str | None = None
+    buckets: int = 8
+
+
+def _loads_of(folders: set[str]) -> set[str]:
+    return {folder.split("/")[0] for folder in folders}
+
+
+def _partition_of(folder: str) -> str:
+    return folder.split("/")[1]
+
+
+class _Versions:
+    """The numbered lists of a table's partition folders. Version 0 is the empty table."""
+
+    def __init__(self, table: Location):
+        self.folder = table / "_versions"
+
+    def listed(self, version: int) -> set[str]:
+        return set((self.folder / str(version)).read_text().splitlines()) if version > 0 else set()
+
+    def newest(self) -> tuple[int, set[str]]:
+        version = (self.folder / "[0-9]*").count_matches()
+        return version, self.listed(version)
+
+    def publish(self, version: int, folders: set[str]) -> None:
+        draft = self.folder / f"draft-{uuid4().hex}"
+        draft.write_text("".join(f"{folder}\n" for folder in sorted(folders)))
+        draft.rename(self.folder / str(version))
 
 
 class Table:
@@ -76,60 +73,110 @@ class Table:
         self.spec = spec
         self.schema = StructType.fromDDL(spec.schema)
         self._column = spec.partition_by or _SOLE_PARTITION
-        folder.make_folder()
+        self._levels = [self._column, "bucket"] if spec.bucket_by else [self._column]
+        self._versions = _Versions(folder)
+        self._versions.folder.make_folder()
 
     def read(self, partitions: Iterable[Scalar] | None = None) -> DataFrame:
         """The rows stored now, in the given partitions or in all."""
-        rows = self.folder.spark.read.schema(self.schema).parquet(self.folder.path).to(self.schema)
-        return rows if partitions is None else rows.where(is_in(self._column, partitions))
-
-    def recover(self) -> None:
-        """Move in the staged partitions whose old content a killed overwrite had already taken away."""
-        present = self.folder.names()
-        for staging in (self.folder / name for name in sorted(present) if name.startswith(".spark-staging-")):
-            staged = staging.names()
-            if "_temporary" not in staged:
-                for name in staged - self.folder.names():
-                    (staging / name).rename(self.folder / name)
+        return self._scan(self._folders_of(partitions)).to(self.schema)
 
     def is_new(self) -> bool:
-        """Whether no row has ever been stored."""
-        return not any(name.startswith(f"{self._column}=") for name in self.folder.names())
+        """Whether the table holds no row."""
+        return not self._versions.newest()[1]
 
     def append(self, rows: DataFrame) -> None:
-        _writer(self._laid_out(rows), self._column).parquet(self.folder.path, mode="append")
+        self._load(rows, lambda stored, written: stored)
 
     def replace(self, rows: DataFrame) -> None:
         """Make the rows the table's whole content. They may be derived from the table itself."""
-        overwrite_partitions(self._laid_out(rows), self.folder, self._column, None)
+        self._load(rows, lambda stored, written: set())
 
-    def replace_partitions(
-        self, rows: DataFrame, partitions: Iterable[Scalar] | None = None
-    ) -> None:
+    def replace_partitions(self, rows: DataFrame, partitions: Iterable[Scalar] | None = None) -> None:
         """Make the rows the content of the named partitions, and leave the others untouched.
 
         A named partition without rows is cleared, and a row outside them fails the load. Without
         names, exactly the partitions that the rows fall in are replaced.
         """
-        covered = [] if partitions is None else list(partitions)
+        column, named = self._column, list(partitions or ())
         if partitions is not None:
-            column = self._column
             stray = f"raise_error('a row of {self.spec.name} is outside the replaced partitions')"
             rows = rows.selectExpr(
-                f"* EXCEPT ({column})", f"if({is_in(column, covered)}, {column}, {stray}) AS {column}"
+                f"* EXCEPT ({column})", f"if({is_in(column, named)}, {column}, {stray}) AS {column}"
             )
-        overwrite_partitions(self._laid_out(rows), self.folder, self._column, covered)
+
+        def untouched(stored: set[str], written: set[str]) -> set[str]:
+            replaced = self._names_of(named) | set(map(_partition_of, written))
+            return {folder for folder in stored if _partition_of(folder) not in replaced}
+
+        self._load(rows, untouched)
+
+    def clear(self, partitions: Iterable[Scalar]) -> None:
+        """Take out all rows of these partitions."""
+        if cleared := self._folders_of(partitions):
+            version, stored = self._versions.newest()
+            self._versions.publish(version + 1, stored - cleared)
+
+    def replace_keys(self, rows: DataFrame, keys: DataFrame, partitions: Iterable[Scalar]) -> None:
+        """Take out the rows of these partitions that match one of ``keys``, and add ``rows``.
+
+        Only the folders that hold a match are written again; with keys that are new, none is.
+        """
+        hit = set()
+        if candidates := self._folders_of(partitions):
+            folder = f"regexp_extract(_metadata.file_path, '(load=[^/]+(/[^/]+){{{len(self._levels)}}})/[^/]+$')"
+            located = self._scan(candidates).selectExpr(*keys.columns, f"{folder} AS _folder")
+            hit = set(distinct_values(located.join(keys, keys.columns, "left_semi"), "_folder"))
+        kept = self._scan(hit).select(self.schema.names).join(keys, keys.columns, "left_anti")
+        self._load(kept.unionByName(rows.select(self.schema.names)), lambda stored, written: stored - hit)
+
+    def _names_of(self, partitions: Iterable[Scalar]) -> set[str]:
+        return {f"{self._column}={value}" for value in partitions}
+
+    def _folders_of(self, partitions: Iterable[Scalar] | None) -> set[str]:
+        _, stored = self._versions.newest()
+        if partitions is None:
+            return stored
+        wanted = self._names_of(partitions)
+        return {folder for folder in stored if _partition_of(folder) in wanted}
+
+    def _scan(self, folders: set[str]) -> DataFrame:
+        if not folders:
+            return small_frame(self.folder.spark, [], self.spec.schema).limit(0)
+        reader = self.folder.spark.read.schema(self.schema).option("basePath", self.folder.path)
+        return reader.parquet(*(f"{self.folder}/{folder}" for folder in sorted(folders)))
+
+    def _load(self, rows: DataFrame, kept: Callable[[set[str], set[str]], set[str]]) -> None:
+        """Write the rows, and publish them with those of the stored folders that are ``kept``."""
+        version, stored = self._versions.newest()
+        load = (self.folder / f"load=v{version + 1}").unique()
+        try:
+            writer = self._laid_out(rows).write.partitionBy(self._levels)
+            writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False).parquet(load.path)
+        except Exception:
+            load.delete_if_own()
+            raise
+        written = {load.name}
+        for _ in self._levels:
+            written = {f"{folder}/{below}" for folder in written for below in (self.folder / folder).names()}
+        self._versions.publish(version + 1, kept(stored, written) | written)
+
+        # What the load before this one replaced has had time to be read to its end.
+        for outdated in _loads_of(self._versions.listed(version - 1)) - _loads_of(stored):
+            (self.folder / outdated).delete_if_own()
 
     def _laid_out(self, rows: DataFrame) -> DataFrame:
         if missing := set(self.schema.names) - set(rows.columns):
             raise ValueError(f"rows for {self.spec.name} lack the columns {sorted(missing)}")
         rows = rows.to(self.schema)
+        if self.spec.bucket_by:
+            rows = rows.selectExpr("*", f"pmod(xxhash64({self.spec.bucket_by}), {self.spec.buckets}) AS bucket")
         if self.spec.partition_by is None:
             return rows.selectExpr("*", f"'current' AS {_SOLE_PARTITION}")
         if self.spec.few_rows:
-            return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, self._column)
+            return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, *self._levels)
         # Rebalancing gives a small partition one file and splits a huge one over many tasks.
-        return rows.hint("rebalance", self._column)
+        return rows.hint("rebalance", *self._levels)
 
 
 class Warehouse:
@@ -145,10 +192,15 @@ class Warehouse:
         return cls(spark, new_folder(spark, "warehouse").path)
 
     def table(self, spec: TableSpec) -> Table:
-        """Open a table as its one writer."""
-        table = Table(self.folder / spec.name, spec)
-        table.recover()
-        return table
+        return Table(self.folder / spec.name, spec)
 
     def read(self, spec: TableSpec, partitions: Iterable[Scalar] | None = None) -> DataFrame:
-        return Table(self.folder / spec.name, spec).read(partitions)
+        return self.table(spec).read(partitions)
+
+    def unused_loads(self) -> list[str]:
+        """The folders of killed and of wholly replaced loads. They may be removed while no job runs."""
+        unused = []
+        for table in (self.folder / name for name in self.folder.names()):
+            loads = {name for name in table.names() if name.startswith("load=")}
+            unused += [f"{table}/{name}" for name in loads - _loads_of(_Versions(table).newest()[1])]
+        return sorted(unused)

@@ -5,6 +5,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from citewell.session import STATE_ON_DISK, overridden
 from citewell.sources.tables import Warehouse
 
 
@@ -22,10 +23,14 @@ def follow(
     def load_batch(batch: DataFrame, _batch_id: int) -> None:
         load(Warehouse(batch.sparkSession, warehouse.folder.path), batch)
 
-    return (
+    writer = (
         stream.writeStream.outputMode(output_mode)
         .option("checkpointLocation", (warehouse.folder / "_checkpoints" / name).path)
         .trigger(**trigger)
         .foreachBatch(load_batch)
-        .start()
     )
+    # A stream keeps the settings that it starts with. Those that the caller has chosen stand.
+    spark = stream.sparkSession
+    unset = {setting: value for setting, value in STATE_ON_DISK.items() if not spark.conf.get(setting, None)}
+    with overridden(spark, unset):
+        return writer.start()

@@ -11,7 +11,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from citewell.functions.dates import midnight, month_start, utc_day, utc_hour
+from citewell.functions.dates import utc_day, utc_hour
 from citewell.functions.sql import literal, measures
 from citewell.operators.joins import join_per_key
 from citewell.operators.sessions import sessionize
@@ -33,8 +33,8 @@ HOURLY_SELECTIONS = TableSpec(
 VISITS = TableSpec(
     "visits",
     """user_id string, started_at timestamp, ended_at timestamp, presses bigint,
-       first_answer string, last_answer string, month date""",
-    partition_by="month",
+       first_answer string, last_answer string, ended_on date""",
+    partition_by="ended_on",
 )
 
 VISIT_GAP_SECONDS = 30 * 60
@@ -65,7 +65,7 @@ def refresh_hourly_counts(warehouse: Warehouse, _batch: DataFrame, days: list[da
 def _restarts(visits: DataFrame, batch: DataFrame, first_day: date) -> DataFrame:
     """Per user of the batch, ``since`` when visits can change: the first new press, or a visit it joins."""
     earliest = batch.where(IS_PRESS).groupBy("user_id").agg(*measures(since="min(selected_at)"))
-    recent = visits.where(f"ended_at >= {literal(midnight(first_day - timedelta(1)))}")
+    recent = visits.where(f"ended_on >= {literal(first_day - timedelta(1))}")
     joined = join_per_key(recent, earliest, ["user_id"]).where(
         f"unix_micros(since) - unix_micros(ended_at) <= {VISIT_GAP_SECONDS * 1_000_000}"
     )
@@ -74,17 +74,26 @@ def _restarts(visits: DataFrame, batch: DataFrame, first_day: date) -> DataFrame
 
 
 def refresh_visits(warehouse: Warehouse, batch: DataFrame, days: list[date]) -> None:
-    """Form again the visits of the batch's users, from the first that a new press can touch."""
+    """Form the visits of the batch's users again, from the first that a new press can touch.
+
+    New visits are added, and a stored day is written again only if one of its visits has changed.
+    """
     table = warehouse.table(VISITS)
     restarts = materialize(_restarts(table.read(), batch, days[0]))
     if first_day := restarts.selectExpr(utc_day("min(since)")).first()[0]:
-        from_then_on = f"month >= {literal(first_day.replace(day=1))}"
-        stored = table.read().where(from_then_on)
-        log = warehouse.read(SELECTION_LOG).where(f"{from_then_on} AND day >= {literal(first_day)}")
-        formed = _visits(join_per_key(log, restarts, ["user_id"]).where("selected_at >= since"))
-        kept = join_per_key(stored, restarts, ["user_id"], "left").where("(started_at >= since) IS NOT TRUE")
-        months = {*months_of(days), *distinct_values(stored, "month")}
-        table.replace_partitions(formed.unionByName(kept.drop("since")), months)
+        log = warehouse.read(SELECTION_LOG).where(
+            f"month >= {literal(first_day.replace(day=1))} AND day >= {literal(first_day)}"
+        )
+        formed = materialize(_visits(join_per_key(log, restarts, ["user_id"]).where("selected_at >= since")))
+        stored = join_per_key(table.read().where(f"ended_on >= {literal(first_day)}"), restarts, ["user_id"])
+        stored = stored.where("started_at >= since").select(formed.columns)
+        outdated = materialize(stored.join(formed, formed.columns, "left_anti"))
+        table.replace_keys(
+            formed.join(stored, formed.columns, "left_anti"),
+            outdated.select("user_id", "started_at"),
+            distinct_values(outdated, "ended_on"),
+        )
+        discard(formed, outdated)
     discard(restarts)
 
 
@@ -97,7 +106,7 @@ def _visits(presses: DataFrame) -> DataFrame:
         "events AS presses",
         "first.answer AS first_answer",
         "last.answer AS last_answer",
-        f"{month_start(utc_day('first.selected_at'))} AS month",
+        f"{utc_day('last.selected_at')} AS ended_on",
     )
 
 
@@ -136,4 +145,4 @@ def stream_selection_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_selection_visits(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream all presses, and return every user's visits."""
-    return _caught_up(spark, data_dir, refresh_visits).read(VISITS).drop("month")
+    return _caught_up(spark, data_dir, refresh_visits).read(VISITS).drop("ended_on")

@@ -1,16 +1,14 @@
 """Typed records from the stream of uploaded day files."""
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from citewell.functions.sql import length_of, measures
-from citewell.operators.loads import replace_keys
+from citewell.operators.ranking import first_per_group
 from citewell.plans.collection.ingest import DAY_QUARANTINE, DAY_RECORDS
 from citewell.plans.progress import run_branches
 from citewell.sources.control import distinct_values
-from citewell.sources.day_files import FILE_KEY, newest_uploads, parse_records, parse_rejects, with_ids
+from citewell.sources.day_files import FILE_KEY, IS_DAY_FILE, parse_files, records_of, rejects_of
 from citewell.sources.inputs import Inputs
 from citewell.sources.scratch import discard, materialize
 from citewell.sources.tables import TableSpec, Warehouse
@@ -20,6 +18,7 @@ CURRENT_UPLOADS = TableSpec(
     "current_uploads",
     "execution_date date, file_name string, upload_id bigint, readable boolean",
     partition_by="execution_date",
+    bucket_by="file_name",
 )
 
 
@@ -31,21 +30,22 @@ def load_uploads(warehouse: Warehouse, uploads: DataFrame) -> None:
     run_dates = distinct_values(uploads, "execution_date")
     current = warehouse.table(CURRENT_UPLOADS)
     stored = current.read(run_dates).selectExpr(*FILE_KEY, "upload_id AS stored_id")
-    files = materialize(
-        newest_uploads(uploads)
-        .join(stored, FILE_KEY, "left")
-        .where("stored_id IS NULL OR upload_id > stored_id")
-    )
+    newest = first_per_group(uploads.where(IS_DAY_FILE), FILE_KEY, ["upload_id DESC"])
+    newer = newest.join(stored, FILE_KEY, "left").where("stored_id IS NULL OR upload_id > stored_id")
+    files = materialize(parse_files(newer))
+
+    def replace(spec: TableSpec, rows: DataFrame) -> None:
+        warehouse.table(spec).replace_keys(rows, files.select(FILE_KEY), run_dates)
+
     if not files.isEmpty():
-        replace = partial(replace_keys, keys=files.select(*FILE_KEY), partitions=run_dates)
         run_branches(
             warehouse.spark,
             {
-                DAY_RECORDS.name: lambda: replace(warehouse.table(DAY_RECORDS), parse_records(files)),
-                DAY_QUARANTINE.name: lambda: replace(warehouse.table(DAY_QUARANTINE), parse_rejects(files)),
+                DAY_RECORDS.name: lambda: replace(DAY_RECORDS, records_of(files)),
+                DAY_QUARANTINE.name: lambda: replace(DAY_QUARANTINE, rejects_of(files)),
             },
         )
-        replace(current, with_ids(files).selectExpr("*", "ids IS NOT NULL AS readable"))
+        replace(CURRENT_UPLOADS, files.selectExpr("*", "problem IS NULL AS readable"))
     discard(files)
 
 

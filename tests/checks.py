@@ -2,6 +2,7 @@
 
 import math
 from collections.abc import Iterable
+from contextlib import contextmanager
 
 import duckdb
 import pytest
@@ -59,3 +60,22 @@ def failing(batch: DataFrame, column: str, where: str = "true") -> DataFrame:
     """The batch, except that a task fails on reading the column of a matching row."""
     broken = f"if({where}, raise_error('made to fail'), {column}) AS {column}"
     return batch.repartition(2).selectExpr(f"* EXCEPT ({column})", broken)
+
+
+class Killed(BaseException):
+    """Ends a job as a kill would: no handler for ordinary errors gets to tidy up."""
+
+
+@contextmanager
+def stopped_at(owner: type, step: str, after: bool = False, error: type[BaseException] = Killed):
+    """The job in the block must reach this method, and is stopped just before or after it."""
+    original = getattr(owner, step)
+
+    def stop(*args, **kwargs):
+        if after:
+            original(*args, **kwargs)
+        raise error
+
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(error):
+        patch.setattr(owner, step, stop)
+        yield

@@ -2,26 +2,28 @@
 
 import json
 import math
+from pathlib import Path
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from citewell.plans.collection.extract import land_day_files, recent_works
 from citewell.plans.collection.ingest import DAY_QUARANTINE, DAY_RECORDS, store_day_records
 from citewell.plans.collection.validate import RunRefused, bad_days, read_strictly
-from citewell.sources.day_files import newest_uploads, parse_records, read_landing, write_landing
+from citewell.sources.day_files import newest_uploads, parse_files, parse_records, read_landing, write_landing
 from citewell.sources.files import Location
 from citewell.sources.inputs import Start
 from tests.builders import at, day, upload, url, work
-from tests.checks import rows, values
+from tests.checks import rows, stopped_at, values
 
 
-def visible_files(folder) -> dict[str, list[dict]]:
+def visible_files(folder) -> dict[Path, list[dict]]:
     files = (path for path in folder.rglob("*") if path.is_file() and path.suffix != ".crc")
-    return {path.name: json.loads(path.read_text(encoding="utf-8")) for path in files}
+    return {path.relative_to(folder): json.loads(path.read_text(encoding="utf-8")) for path in files}
 
 
-def ids_by_file(folder) -> dict[str, list[str]]:
-    return {name: [item["id"] for item in items] for name, items in visible_files(folder).items()}
+def landed_ids(landing) -> list[tuple]:
+    return rows(parse_files(read_landing(landing)), "day(execution_date)", "day(file_date)", "elements.id")
 
 
 @pytest.fixture(scope="module")
@@ -41,7 +43,8 @@ def test_each_day_with_works_gets_a_json_array_and_the_others_are_reported(spark
     skipped = land_day_files(catalog, [Start(at(11), day(10))], landing, lookback=3)
 
     assert skipped == [(day(10), day(8)), (day(10), day(10))]
-    assert ids_by_file(tmp_path) == {"work_2025-11-10_2025-11-09_1.json": [url(1)]}
+    ((path, (item,)),) = visible_files(tmp_path).items()
+    assert (str(path.parent), item["id"]) == ("execution_date=2025-11-10/landing=1/file_date=2025-11-09", url(1))
     assert [path.name for path in tmp_path.iterdir()] == ["execution_date=2025-11-10"]
     assert rows(parse_records(read_landing(landing)), "display_name", "isnan(fwci)") == [("한국어 😀", True)]
 
@@ -49,25 +52,35 @@ def test_each_day_with_works_gets_a_json_array_and_the_others_are_reported(spark
 def test_a_rerun_replaces_only_its_own_files(spark, catalog, tmp_path):
     landing = Location(spark, tmp_path)
     land_day_files(catalog, [Start(at(11), day(7)), Start(at(11), day(10))], landing)
-    other_run = {"work_2025-11-07_2025-11-07_1.json": [url(3)]}
+    other_run = (7, 7, [url(3)])
 
     land_day_files(catalog, [Start(at(13), day(10))], landing, lookback=1)
-    assert ids_by_file(tmp_path) == other_run | {"work_2025-11-10_2025-11-10_1.json": [url(2)]}
+    assert landed_ids(landing) == [(10, 10, [url(2)]), other_run]
 
     land_day_files(catalog.limit(0), [Start(at(14), day(10))], landing)
-    assert ids_by_file(tmp_path) == other_run
+    assert landed_ids(landing) == [other_run]
 
 
-def test_a_large_day_is_spread_over_files_of_that_day_alone(spark, inputs_of, tmp_path):
+def test_a_stop_during_a_landing_leaves_the_earlier_files_readable(spark, catalog, tmp_path):
+    landing = Location(spark, tmp_path)
+    land_day_files(catalog, [Start(at(11), day(7))], landing)
+    for step in ((DataFrameWriter, "text", True), (Location, "rename", False)):
+        with stopped_at(*step):
+            land_day_files(catalog.limit(0), [Start(at(13), day(7))], landing)
+        assert landed_ids(landing) == [(7, 7, [url(3)])]
+
+
+def test_one_rename_lands_a_large_day_in_files_of_that_day_alone(spark, inputs_of, tmp_path):
     works = inputs_of(works=[work(n, publication_date=day(10 if n < 90 else 8)) for n in range(100)]).works
     sizes = {(day(10), day(10)): 90, (day(10), day(9)): 0, (day(10), day(8)): 10}
     batch = recent_works(works, [Start(at(11), day(10))], lookback=3)
-    write_landing(batch, Location(spark, tmp_path), sizes, records_per_file=20)
+    with stopped_at(Location, "rename", after=True):
+        write_landing(batch, Location(spark, tmp_path), sizes, records_per_file=20)
 
     files = visible_files(tmp_path)
     assert len(files) == 6
     assert sum(map(len, files.values())) == 100
-    assert all(item["publication_date"] == name.split("_")[2] for name in files for item in files[name])
+    assert all(path.parent.name.endswith(item["publication_date"]) for path in files for item in files[path])
 
 
 @pytest.fixture
@@ -104,7 +117,7 @@ def test_a_strict_load_of_a_refused_run_writes_nothing(spark, sound_run, warehou
 
 def test_a_run_without_a_folder_misses_all_days(spark, sound_run):
     files = read_landing(Location(spark, sound_run.parent), [day(11)])
-    assert [found.status for found in bad_days(files, [day(11)])] == ["missing"] * 7
+    assert [found.status for found in bad_days(parse_files(files), [day(11)])] == ["missing"] * 7
 
 
 def test_ingesting_a_date_again_replaces_records_and_quarantine(inputs_of, warehouse):

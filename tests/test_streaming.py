@@ -6,12 +6,13 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from citewell.plans.collection.ingest import DAY_QUARANTINE
+from citewell.plans.collection.ingest import DAY_QUARANTINE, DAY_RECORDS
 from citewell.plans.usage.log import REFUSED_SELECTIONS, SELECTION_LOG
+from citewell.session import STATE_ON_DISK
 from citewell.sources.inputs import Inputs
-from citewell.sources.tables import Table
+from citewell.sources.tables import Table, Warehouse
 from citewell.streaming import citations, selections, uploads, works
-from tests.builders import arrow_table, at, press, record
+from tests.builders import arrow_table, at, press, record, upload
 from tests.checks import assert_same_rows, rows, spec_rows, values
 from tests.odd_tables import odd_tables
 
@@ -57,7 +58,7 @@ def stream_with_a_crash(spark, warehouse, tmp_path, monkeypatch):
 
         feed.add(arrivals[1::3])
         with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="made to fail"):
-            for method in ("append", "replace", "replace_partitions"):
+            for method in ("append", "replace", "replace_partitions", "replace_keys"):
                 patch.setattr(Table, method, crashing(getattr(Table, method)))
             feed.catch_up(follow, warehouse)
 
@@ -77,7 +78,7 @@ def test_selections(odd, warehouse, stream_with_a_crash):
 
     counts = warehouse.read(selections.HOURLY_SELECTIONS).drop("day", "month")
     assert_same_rows(rows(counts), spec_rows(odd.folder, "stream_selection_counts"))
-    visits = warehouse.read(selections.VISITS).drop("month")
+    visits = warehouse.read(selections.VISITS).drop("ended_on")
     assert_same_rows(rows(visits), spec_rows(odd.folder, "stream_selection_visits"))
 
 
@@ -89,7 +90,7 @@ def test_a_late_press_unites_two_visits_across_the_end_of_a_month(spark, warehou
 
     feed.add([press(3, "ana", "random", at(1), late_hours=72)])
     feed.catch_up(selections.follow_selections, warehouse)
-    visits = warehouse.read(selections.VISITS).drop("month")
+    visits = warehouse.read(selections.VISITS).drop("ended_on")
     assert rows(visits) == [("ana", at(0, 23.5), at(1, 0.5), 3, "type", "field")]
 
 
@@ -132,3 +133,43 @@ def test_a_small_change_of_citations_does_not_rewrite_the_settled_ones(spark, wa
 
     assert cite(3, "ac") == [("a", 3), ("b", 1), ("c", 1)]
     assert rows(warehouse.read(citations.CHANGED_CITATIONS)) == []
+
+
+def test_a_press_rewrites_at_most_the_day_of_the_visit_that_it_changes(spark, warehouse, tmp_path):
+    feed = Feed(spark, tmp_path, "selections")
+
+    def files_after(presses: list[dict]) -> set[str]:
+        feed.add(presses)
+        feed.catch_up(selections.follow_selections, warehouse)
+        return set(warehouse.read(selections.VISITS).inputFiles())
+
+    stored = files_after([press(n, f"user{n % 7}", "type", at(1 + n % 4, n % 5)) for n in range(100)])
+    assert stored < files_after([press(100, "newcomer", "type", at(1))])
+    (rewritten,) = stored - files_after([press(101, "user0", "field", at(1, 0.25))])
+    assert "ended_on=2025-11-01" in rewritten
+    assert sum(values(warehouse.read(selections.VISITS), "presses")) == 102
+
+
+def test_a_repeated_upload_rewrites_only_its_bucket(spark, warehouse, tmp_path):
+    feed = Feed(spark, tmp_path, "day_files")
+    feed.add([upload(n, 10 + n % 2, 9, [{"id": f"first {n}"}], part=n) for n in range(60)])
+    feed.catch_up(uploads.follow_uploads, warehouse)
+    stored = set(warehouse.read(DAY_RECORDS).inputFiles())
+
+    feed.add([upload(100, 10, 9, [{"id": "second"}], part=0), upload(101, 11, 9, [], part=101)])
+    feed.catch_up(uploads.follow_uploads, warehouse)
+    assert len(stored) > 10 and len(stored - set(warehouse.read(DAY_RECORDS).inputFiles())) == 1
+    assert set(values(warehouse.read(DAY_RECORDS), "id")) == {"second", *(f"first {n}" for n in range(1, 60))}
+
+
+def test_citation_state_is_on_disk_in_a_plain_session(spark, tmp_path):
+    plain = spark.newSession()
+    for setting in STATE_ON_DISK:
+        plain.conf.unset(setting)
+    feed = Feed(plain, tmp_path, "landed_works")
+    feed.add([record(1, 1, 1, referenced_works=["a"])])
+
+    query = citations.follow_citations(feed.inputs.stream("landed_works"), Warehouse(plain, tmp_path / "stored"))
+    query.awaitTermination()
+    assert all("rocksdbPutCount" in state.customMetrics for state in query.lastProgress.stateOperators)
+    assert [plain.conf.get(setting, None) for setting in STATE_ON_DISK] == [None, None]
