@@ -31,13 +31,20 @@ def is_object(body: str) -> str:
     return f"({_sole_value(body, 'struct<id: string>', '', '', 'get(parsed, 1).id')} IS NOT NULL)"
 
 
+def member_of(text: str, name: str, kind: str = "string") -> str:
+    """A member of a JSON object, the last of them if its name is repeated; null for any other text."""
+    return f"from_json({text}, '{name} {kind}').{name}"
+
+
 def as_written(value: str, body: str, member: str) -> str:
     """The text ``value`` of a top-level member, with a number spelled as in the body.
 
-    The JSON reader turns 1.50 into '1.5', so numbers are looked up again with quotes put on.
+    The JSON reader turns 1.50 into '1.5' and 1e999 into '"Infinity"'. Whatever may have been a number
+    is therefore looked up again, in the body with quotes put on all numbers.
     """
     quoted = f"""regexp_replace({body}, r'{_NEXT_NUMBER}', '$1"$2"')"""
-    return f"if({value} RLIKE r'{_DECIMAL}', from_json({quoted}, '{member} string').{member}, {value})"
+    may_be_number = f"""{value} RLIKE r'{_DECIMAL}|^"-?Infinity"'"""
+    return f"if({may_be_number}, {member_of(quoted, member)}, {value})"
 
 
 def as_boolean(text: str) -> str:
@@ -60,5 +67,5 @@ def as_integer(variant: str) -> str:
 
 
 def elements(text: str) -> str:
-    """The entries of a JSON array as variants; null for any other text."""
-    return f"try_cast(try_parse_json({text}) AS array<variant>)"
+    """The entries of a JSON array, each as a text of its own; null for any other text."""
+    return f"from_json({text}, 'array<string>')"

@@ -4,7 +4,7 @@ from collections.abc import Iterable
 from dataclasses import dataclass
 from string import ascii_lowercase, ascii_uppercase
 
-from citewell.functions.sql import is_in
+from citewell.functions.sql import array_of, is_in
 
 # Keyword terms have two or three words.
 TERM_LENGTHS = (2, 3)
@@ -22,6 +22,62 @@ _INFLECTION_RULES = (
     (r"(?<=\w\w\w\wl)l\b", ""),
 )
 
+# Words whose last letter only looks like the ending of a plural.
+_OWN_FINAL_S = "alias atlas bias bus canvas gas iris lens news pancreas series species".split()
+# Irregular English forms, each with the form that stands for it.
+_IRREGULAR_FORMS = {
+    "algae": "alga",
+    "antennae": "antenna",
+    "appendices": "appendix",
+    "axes": "axis",
+    "bacteria": "bacterium",
+    "calves": "calf",
+    "children": "child",
+    "corpora": "corpus",
+    "cortices": "cortex",
+    "criteria": "criterion",
+    "curricula": "curriculum",
+    "embed": "embedded",
+    "embeds": "embedded",
+    "feet": "foot",
+    "foci": "focus",
+    "formulae": "formula",
+    "fungi": "fungus",
+    "geese": "goose",
+    "genera": "genus",
+    "halves": "half",
+    "helices": "helix",
+    "indices": "index",
+    "knives": "knife",
+    "larvae": "larva",
+    "leaves": "leaf",
+    "lives": "life",
+    "loci": "locus",
+    "matrices": "matrix",
+    "maxima": "maximum",
+    "media": "medium",
+    "men": "man",
+    "mice": "mouse",
+    "minima": "minimum",
+    "nuclei": "nucleus",
+    "phenomena": "phenomenon",
+    "radii": "radius",
+    "shelves": "shelf",
+    "spectra": "spectrum",
+    "stimuli": "stimulus",
+    "strata": "stratum",
+    "taxa": "taxon",
+    "teeth": "tooth",
+    "vertices": "vertex",
+    "vortices": "vortex",
+    "wolves": "wolf",
+    "women": "woman",
+}
+# A capital S keeps the rules off a word's own last letter.
+_EXCEPTIONS = _IRREGULAR_FORMS | {
+    word + ending: f"{word[:-1]}S" for word in _OWN_FINAL_S for ending in ("", "es", "ed", "ing")
+}
+
 
 @dataclass(frozen=True)
 class StopWords:
@@ -55,7 +111,9 @@ def words(text: str, without: Iterable[str] = (), min_length: int = 1) -> str:
 
 def stems(text: str, without: Iterable[str] = ()) -> str:
     """Like ``words``, with the forms of a word ('study', 'studies', 'studied') made equal."""
-    joined = f"array_join({words(text, without)}, ' ')"
+    exceptions = f"map_from_arrays({array_of(_EXCEPTIONS)}, {array_of(_EXCEPTIONS.values())})"
+    regular = f"word -> if({is_in('word', _EXCEPTIONS)}, {exceptions}[word], word)"
+    joined = f"array_join(transform({words(text, without)}, {regular}), ' ')"
     for pattern, replacement in _INFLECTION_RULES:
         joined = f"regexp_replace({joined}, r'{pattern}', '{replacement}')"
     return f"array_remove(split({joined}, ' '), '')"

@@ -5,7 +5,8 @@ WITH readable AS MATERIALIZED (
 ), numbers AS (
     SELECT reply_id, 0 AS entry, 'total' AS member, work -> 'cited_by_count' AS value FROM readable
     UNION ALL
-    SELECT reply_id, entry, member, item -> member
+    SELECT reply_id, entry, member,
+           CASE WHEN member = 'year' AND NOT json_exists(item, 'year') THEN '0'::JSON ELSE item -> member END
     FROM (SELECT reply_id, unnest(work -> '$.counts_by_year[*]') AS item,
                  generate_subscripts(work -> '$.counts_by_year[*]', 1) AS entry FROM readable),
          unnest(['year', 'cited_by_count']) AS members(member)

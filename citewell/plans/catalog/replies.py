@@ -12,8 +12,9 @@ from citewell.functions.loose_json import (
     as_written,
     elements,
     is_object,
+    member_of,
 )
-from citewell.functions.works import citation_sum, keyword_text
+from citewell.functions.works import keyword_text
 from citewell.operators.loads import insert_if_absent
 from citewell.operators.parallelism import widen
 from citewell.operators.ranking import first_per_group
@@ -43,29 +44,36 @@ _PROBLEM = f"""
          WHEN NOT {is_object("body")} THEN 'unreadable body' END"""
 
 
-def typed_replies(replies: DataFrame) -> DataFrame:
+def _yearly_sum(counts: str) -> str:
+    """The sum of the integer counts in a JSON list, over the entries whose year is an integer or missing."""
+    entries = f"""transform(coalesce({elements(counts)}, array()), item -> struct(
+        array_contains(json_object_keys(item), 'year') AS has_year,
+        from_json(item, 'year variant, cited_by_count variant') AS members))"""
+    counted = f"NOT entry.has_year OR {as_integer('entry.members.year')} IS NOT NULL"
+    count = f"if({counted}, coalesce({as_integer('entry.members.cited_by_count')}, 0), 0)"
+    return f"aggregate({entries}, 0L, (sum, entry) -> try_add(sum, {count}))"
+
+
+def typed_replies(replies: DataFrame, *carried: str) -> DataFrame:
     """One row per reply: its detail record, or the ``problem`` that keeps it from having one."""
     parsed = widen(replies).selectExpr("*", f"from_json(body, '{_MEMBERS}') AS work")
-    topic = "try_parse_json(work.primary_topic)"
-    counts = f"""transform({elements("work.counts_by_year")}, item -> named_struct(
-        'year', {as_integer("try_variant_get(item, '$.year')")},
-        'cited_by_count', {as_integer("try_variant_get(item, '$.cited_by_count')")}))"""
-    names = f"""transform({elements("work.keywords")},
-        item -> try_variant_get(item, '$.display_name', 'string'))"""
-    return parsed.selectExpr("*", f"{topic} AS topic", f"{counts} AS counts").selectExpr(
+    topic = "from_json(work.primary_topic, 'domain string, field string, subfield string')"
+    names = f"transform({elements('work.keywords')}, item -> {member_of('item', 'display_name')})"
+    return parsed.selectExpr("*", f"{topic} AS topic").selectExpr(
         "reply_id",
         "work_url",
+        *carried,
         f"{as_written('work.display_name', 'body', 'display_name')} AS title",
         f"{as_written('work.doi', 'body', 'doi')} AS doi",
         f"{iso_date('work.publication_date')} AS publication_date",
         f"{as_written('work.type', 'body', 'type')} AS type",
         f"{as_boolean('work.is_oa')} AS is_oa",
         *(
-            f"try_variant_get(topic, '$.{level}.display_name', 'string') AS {level}"
+            f"{member_of(f'topic.{level}', 'display_name')} AS {level}"
             for level in ("domain", "field", "subfield")
         ),
         f"{as_integer('work.cited_by_count')} AS cited_by_count",
-        f"{citation_sum('counts')} AS citations_past_decade",
+        f"{_yearly_sum('work.counts_by_year')} AS citations_past_decade",
         f"{keyword_text(names)} AS keywords",
         f"{as_double('work.fwci')} AS fwci",
         f"{_PROBLEM} AS problem",
@@ -112,7 +120,7 @@ def merge_replies(warehouse: Warehouse, replies: DataFrame) -> None:
     )
 
     target = warehouse.table(CITATION_COUNTS)
-    matched = (
+    matched = materialize(
         target.read()
         .join(newest, "id", "full")
         .selectExpr("*", "coalesce(fetched_at >= refreshed_at, fetched_at IS NOT NULL) AS applies")
@@ -139,7 +147,7 @@ def merge_replies(warehouse: Warehouse, replies: DataFrame) -> None:
             "if(applies, fetched_at, refreshed_at) AS refreshed_at",
         )
     )
-    discard(verdicts)
+    discard(verdicts, matched)
 
 
 def parse_work_details(spark: SparkSession, data_dir: str) -> DataFrame:

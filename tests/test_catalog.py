@@ -3,10 +3,10 @@
 import csv
 
 import pytest
-from pyspark.errors import AnalysisException
 
 from citewell.plans.catalog import loads, replies
 from citewell.plans.catalog.exports import export_by_year, export_cards
+from citewell.sources.files import Location
 from tests.builders import at, day, record, url, work
 from tests.checks import assert_same_rows, failing, rows, spec_rows, values
 from tests.odd_tables import odd_tables
@@ -129,7 +129,7 @@ def test_other_programs_can_read_the_csv_export(odd, tmp_path):
 def test_an_export_is_replaced_unless_it_is_protected(odd, tmp_path, export):
     path = str(tmp_path / "export")
     first = export(odd.works, path, replace=False)
-    with pytest.raises(AnalysisException, match="already exists"):
+    with pytest.raises(FileExistsError, match="already exists"):
         export(odd.works.limit(1), path, replace=False)
     assert first.count() == odd.works.count()
     assert export(odd.works.limit(1), path).count() == 1
@@ -142,3 +142,34 @@ def test_an_export_never_replaces_anything_else(odd, tmp_path, export):
         with pytest.raises(FileExistsError, match="notes.txt"):
             export(odd.works, str(path))
     assert (tmp_path / "notes.txt").read_text() == "keep me"
+
+
+@pytest.mark.parametrize("export", [export_by_year, export_cards])
+def test_a_failed_export_leaves_the_earlier_one(odd, tmp_path, export, monkeypatch):
+    path, rename = str(tmp_path / "export"), Location.rename
+    export(odd.works, path)
+    earlier = sorted(tmp_path.rglob("*"))
+
+    def fail_to_move_in(source: Location, target: Location) -> None:
+        if ".new-" in source.name:
+            raise OSError("made to fail")
+        rename(source, target)
+
+    with pytest.raises(Exception, match="made to fail"):
+        export(failing(odd.works, "type"), path)
+    monkeypatch.setattr(Location, "rename", fail_to_move_in)
+    with pytest.raises(OSError, match="made to fail"):
+        export(odd.works.limit(1), path)
+    assert sorted(tmp_path.rglob("*")) == earlier
+
+
+def test_replies_with_repeated_members_and_missing_years_are_read_entry_by_entry(inputs_of):
+    body = """{"display_name": 1e999, "doi": "Infinity",
+        "primary_topic": {"id": 1, "id": 2, "field": {"display_name": "Optics"}, "domain": []},
+        "keywords": [{"display_name": "a", "x": 1, "x": 2}, 5, null, {"display_name": "b"}],
+        "counts_by_year": [{"year": 2020, "year": 2020, "cited_by_count": 3}, {"year": "2021", "cited_by_count": 4.9},
+                           {"cited_by_count": 10}, {"year": null, "cited_by_count": 100}, 7, null,
+                           {"year": "n/a", "cited_by_count": 1000}, {"year": 2022, "cited_by_count": "1.5"}]}"""
+    typed = replies.typed_replies(inputs_of(detail_replies=[reply(1, 1, 200, body)]).detail_replies)
+    found = rows(typed, "title", "doi", "field", "keywords", "citations_past_decade")
+    assert found == [("1e999", "Infinity", "Optics", "a, b", 17)]

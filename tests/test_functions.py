@@ -72,7 +72,20 @@ def test_stems_unite_the_forms_of_a_word_and_nothing_else(spark):
         "rat rats",
         "ring rings",
         "red",
-        "gas",
+        "gas gases",
+        "bias biases biased",
+        "lens lenses",
+        "case cases",
+        "idea ideas",
+        "news",
+        "new",
+        "embed embeds embedded embedding embeddings",
+        "matrix matrices",
+        "index indices indexes indexed",
+        "leaf leaves",
+        "bacterium bacteria",
+        "child children",
+        "mouse mice",
     ]
     stemmed = frame(spark, zip(families), "x string").selectExpr(f"array_distinct({text.stems('x')})")
     stems = [found for (found,) in stemmed.collect()]
@@ -110,4 +123,5 @@ def test_loose_integers(spark):
 
 def test_numbers_keep_their_spelling(spark):
     bodies = {r'{"b": "\" 1", "a": 1.50}': "1.50", '{"a": 1e3}': "1e3", '{"a": {"n": 1}}': '{"n":1}'}
+    bodies |= {'{"a": 1e999}': "1e999", '{"a": -1E999}': "-1E999", r'{"a": "\"Infinity\""}': '"Infinity"'}
     assert_maps(spark, loose_json.as_written("from_json(x, 'a string').a", "x", "a"), bodies)
