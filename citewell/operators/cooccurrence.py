@@ -4,7 +4,9 @@ Counting pair by pair costs the square of a list's length, so it is done only fo
 that is a fixed factor per entry. Long lists are never expanded into pairs of items. Items that
 stand in exactly the same long lists form a *class* and cannot be told apart by them. So long lists
 are counted between classes, and only the first few items of a class can win a place through long
-lists alone. One huge list, or many copies of a long one, thus shrinks to a few classes.
+lists alone. One huge list, or many copies of a long one, thus shrinks to a few classes. Where long
+lists overlap at random, classes stay small and each pair of them is counted once, but only a few
+counts per class are ever stored.
 """
 
 from pyspark.sql import DataFrame
@@ -22,9 +24,12 @@ _BEST_FIRST = ["together DESC", "other"]
 
 
 def _classes(long_entries: DataFrame) -> DataFrame:
-    """Each item's ``class``: a 128-bit fingerprint of the set of its long lists."""
-    fingerprint = "struct(bit_xor(xxhash64(1, list)) AS high, bit_xor(xxhash64(2, list)) AS low)"
-    return long_entries.groupBy("item").agg(*measures(**{"class": fingerprint}))
+    """Each item's ``class``: the smallest item whose set of long lists has the same 128-bit fingerprint."""
+    fingerprints = long_entries.groupBy("item").agg(
+        *measures(high="bit_xor(xxhash64(1, list))", low="bit_xor(xxhash64(2, list))")
+    )
+    smallest = fingerprints.groupBy("high", "low").agg(*measures(**{"class": "min(item)"}))
+    return join_per_key(fingerprints, smallest, ["high", "low"]).select("item", "class")
 
 
 def _short_counts(short_entries: DataFrame, classes: DataFrame, min_together: int) -> DataFrame:
@@ -47,17 +52,34 @@ def _short_counts(short_entries: DataFrame, classes: DataFrame, min_together: in
     )
 
 
-def _class_counts(long_entries: DataFrame, classes: DataFrame) -> DataFrame:
-    """The number of long lists that two classes have in common, in both directions."""
+def _class_counts(
+    long_entries: DataFrame, classes: DataFrame, asked: DataFrame, best: int, min_together: int
+) -> DataFrame:
+    """The number of long lists that two classes have in common, where it can matter.
+
+    That is for each class's ``best`` partners that count enough, and for the pairs ``asked`` for, which
+    are marked so. A class is named after its smallest item, so no later partner holds a better item.
+    """
     pieces = tiles(long_entries.join(classes, "item").select("list", "class").distinct(), "list", "class")
     pieces = materialize(pieces)
-    return (
+    counts = (
         spread(pieces.join(pieces.toDF("list", "other_tile"), "list"), "tile", "other_tile")
         .selectExpr("explode(tile) AS class", "other_tile")
-        .selectExpr("class", "explode(other_tile) AS other_class")
+        .selectExpr("class", "explode(other_tile) AS other_class", "false AS is_question")
+        .where("class <= other_class")
+        .union(asked.selectExpr("class", "other_class", "true"))
         .groupBy("class", "other_class")
-        .agg(*measures(long_lists="count(*)"))
+        .agg(*measures(long_lists="count_if(NOT is_question)", asked="any(is_question)"))
+        .where(f"long_lists >= if(asked, 1, {min_together})")
     )
+    # An asked pair competes in a group of its own, and so always stays.
+    entrants = counts.selectExpr(
+        "long_lists",
+        """stack(3, class, other_class, -1L, nullif(other_class, class), class, -1L,
+                    if(asked, class, NULL), other_class, other_class) AS (class, other_class, heat)""",
+    ).where(f"class IS NOT NULL AND (heat >= 0 OR long_lists >= {min_together})")
+    kept = top_per_group(entrants, ["class", "heat"], ["long_lists DESC", "other_class"], best)
+    return kept.selectExpr("class", "other_class", "long_lists", "heat >= 0 AS asked")
 
 
 def _both_ways(pairs: DataFrame) -> DataFrame:
@@ -68,16 +90,18 @@ def _with_long_lists(
     short_counts: DataFrame, long_entries: DataFrame, classes: DataFrame, limit: int, min_together: int
 ) -> DataFrame:
     """Add long lists to the short lists' counts, and the partners that long lists alone bring."""
-    class_counts = materialize(_class_counts(long_entries, classes))
     short_counts = materialize(short_counts)
-    raised = (
-        short_counts.join(classes, "item")
-        .join(classes.toDF("other", "other_class"), "other")
-        .join(class_counts, ["class", "other_class"])
-        .selectExpr("item", "other", "together + long_lists AS together")
+    in_classes = (
+        short_counts.join(classes.toDF("item", "a"), "item")
+        .join(classes.toDF("other", "b"), "other")
+        .selectExpr(*short_counts.columns, "least(a, b) AS class", "greatest(a, b) AS other_class")
+    )
+    class_counts = materialize(_class_counts(long_entries, classes, in_classes, limit + 1, min_together))
+    raised = in_classes.join(class_counts.where("asked"), ["class", "other_class"]).selectExpr(
+        "item", "other", "together + long_lists AS together"
     )
     firsts = top_per_group(classes, ["class"], ["item"], limit + 1).toDF("other", "other_class", "place")
-    offers = join_per_key(class_counts.where(f"long_lists >= {min_together}"), firsts, ["other_class"])
+    offers = join_per_key(class_counts.where("NOT asked"), firsts, ["other_class"])
     best_offers = top_per_group(
         offers.selectExpr("class", "other", "long_lists AS together"), ["class"], _BEST_FIRST, limit + 1
     )
@@ -101,8 +125,10 @@ def top_companions(
     """Per item, the ``other`` items that share the most lists with it: rank and ``together``.
 
     ``entries`` holds distinct pairs of ``list`` and ``item``, both bigints that are not negative,
-    and is read several times. Ties go to the smaller item.
+    and is read twice. Ties go to the smaller item.
     """
+    often_listed = entries.groupBy("item").count().where(f"count >= {min_together}")
+    entries = materialize(join_per_key(entries, often_listed, ["item"], "left_semi"))
     long_lists = materialize(
         entries.groupBy("list").agg(*measures(items="count(*)")).where(f"items > {short}")
     )

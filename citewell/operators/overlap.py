@@ -2,7 +2,8 @@
 
 With every set ordered from its rarest to its most common item, two sets that must share k items
 already share one among all but their last k - 1. Only these prefixes are joined, and common items
-seldom get into them. Where one does, it is joined together with a second item, never alone.
+seldom get into them. Where one does, it is joined together with a second item if that is estimated
+to be cheaper. A key that many sets share all the same is cut into tiles before the join.
 """
 
 from pyspark.sql import DataFrame
@@ -12,11 +13,13 @@ from citewell.operators.joins import join_per_key
 from citewell.operators.numbering import number_rows
 from citewell.operators.parallelism import spread, widen
 from citewell.operators.ranking import first_per_group
-from citewell.operators.tiles import tiles
+from citewell.operators.tiles import TILE_SIZE, tiles
 from citewell.sources.scratch import materialize
 
-# An item in more sets than this is too common to be a join key by itself.
-COMMON_ITEM_SETS = 1_000
+# Shuffling one more key costs about as much as holding so many pairs of sets against each other.
+KEY_COST = 100
+
+_DESCRIPTION = ("set", "size", "low_bits", "high_bits")
 
 
 def _ordered(distinct: DataFrame) -> DataFrame:
@@ -37,26 +40,56 @@ def _ordered(distinct: DataFrame) -> DataFrame:
     )
 
 
-def _prefix_keys(ordered: DataFrame, side: str, share: float, min_shared: int, common: int) -> DataFrame:
-    """The keys under which a set meets all sets that have ``share`` of its items, or more."""
-    prefix = f"size - greatest({min_shared}, int(ceil(size * {share}D - 1e-9))) + 1"
-    keys = f"""flatten(transform(slice(items, 1, {prefix}), (first, place) ->
-        CASE WHEN first.sets = 1 THEN array()
-             WHEN first.sets <= {common} THEN array(first.item)
-             ELSE transform(slice(items, place + 2, {prefix} - place),
-                            second -> xxhash64(first.item, second.item)) END))"""
-    described = (f"{name} AS {name}_{side}" for name in ("set", "size", "low_bits", "high_bits"))
-    return ordered.selectExpr(*described, f"explode({keys}) AS key")
+def _prefix_length(share: float, min_shared: int) -> str:
+    """Among how many of its first items a set meets all sets that have ``share`` of its items."""
+    return f"(size - greatest({min_shared}, int(ceil(size * {share}D - 1e-9))) + 1)"
+
+
+def _prefix_keys(ordered: DataFrame, prefix: str, key_cost: float) -> DataFrame:
+    """One row for each ``key`` of a set, with the ``depth`` of the prefix that the key needs.
+
+    An item alone makes every two of its sets meet. Paired with each of its followers it makes more
+    keys instead. It is paired, in all its sets alike, where those keys cost less than the meetings.
+    """
+    entries = ordered.selectExpr(
+        "set", f"{prefix} AS prefix", f"posexplode(slice(items, 1, {prefix})) AS (place, entry)"
+    ).selectExpr("set", "place", "entry.*", "prefix - place AS followers")
+    shared = entries.where("sets > 1")
+    costs = shared.groupBy("item").agg(*measures(alone="pow(count(*), 2)", keys="sum(followers)"))
+    chosen = join_per_key(shared, costs, ["item"], "left").selectExpr(
+        "set", f"if(alone > 1, struct(place, alone > keys * {key_cost}D AS paired), NULL) AS choice"
+    )
+    choices = chosen.groupBy("set").agg(*measures(choices="collect_list(choice)"))
+    return (
+        ordered.join(choices, "set")
+        .selectExpr(*_DESCRIPTION, "items.item AS items", "inline(choices)")
+        .selectExpr("*", f"explode(sequence(place + 1, if(paired, {prefix}, place + 1))) AS depth")
+        .selectExpr(*_DESCRIPTION, "depth", "if(paired, xxhash64(items[place], items[depth]), items[place]) AS key")
+    )
+
+
+def _tiled(keys: DataFrame, side: str, other_side: str) -> DataFrame:
+    """A side of the join: each set lies in one of its key's ``parts``, and meets all of the other side."""
+    return keys.selectExpr(
+        "key",
+        *(f"{name} AS {name}_{side}" for name in _DESCRIPTION),
+        f"pmod(xxhash64(set), parts) AS part_{side}",
+        f"explode(sequence(0L, parts - 1)) AS part_{other_side}",
+    )
 
 
-def _candidates(distinct: DataFrame, min_shared: int, min_overlap: float, common: int) -> DataFrame:
+def _candidates(distinct: DataFrame, min_shared: int, min_overlap: float, key_cost: float) -> DataFrame:
     ordered = materialize(_ordered(distinct))
-    larger = _prefix_keys(ordered, "a", min_overlap, min_shared, common)
-    smaller = _prefix_keys(ordered, "b", 2 * min_overlap / (1 + min_overlap), min_shared, common)
+    keys = materialize(_prefix_keys(ordered, _prefix_length(min_overlap, min_shared), key_cost))
+    crowds = keys.groupBy("key").count().where("count > 1")
+    keys = join_per_key(keys, crowds.selectExpr("key", f"ceil(count / {TILE_SIZE}) AS parts"), ["key"])
+    # The smaller of two sets shares more of its items, so a shorter prefix will do for it.
+    of_smaller = keys.where(f"depth <= {_prefix_length(2 * min_overlap / (1 + min_overlap), min_shared)}")
+    larger, smaller = _tiled(keys, "a", "b"), _tiled(of_smaller, "b", "a")
     # The bit maps differ in no more places than the sets differ in items.
     differing = "bit_count(low_bits_a ^ low_bits_b) + bit_count(high_bits_a ^ high_bits_b)"
     return (
-        larger.join(smaller.hint("shuffle_merge"), "key")
+        larger.join(smaller.hint("shuffle_merge"), ["key", "part_a", "part_b"])
         .where("size_b < size_a OR size_b = size_a AND set_b < set_a")
         .where(f"size_b + 1e-9 >= size_a * {min_overlap}D")
         .where(f"{differing} <= (size_a + size_b) * {(1 - min_overlap) / (1 + min_overlap)}D + 1e-9")
@@ -66,7 +99,7 @@ def _candidates(distinct: DataFrame, min_shared: int, min_overlap: float, common
 
 
 def overlapping_pairs(
-    sets: DataFrame, min_shared: int, min_overlap: float, common: int = COMMON_ITEM_SETS
+    sets: DataFrame, min_shared: int, min_overlap: float, key_cost: float = KEY_COST
 ) -> DataFrame:
     """Every pair id_a < id_b with enough ``shared`` items and Jaccard ``overlap``.
 
@@ -85,7 +118,7 @@ def overlapping_pairs(
         return distinct.selectExpr(*(f"{column} AS {column}_{name}" for column in distinct.columns))
 
     verified = (
-        _candidates(distinct, min_shared, min_overlap, common)
+        _candidates(distinct, min_shared, min_overlap, key_cost)
         .join(side("b"), "set_b")
         .join(side("a"), "set_a")
         .selectExpr(

@@ -15,6 +15,7 @@ from citewell.operators.joins import join_per_key
 from citewell.operators.numbering import number_rows
 from citewell.operators.parallelism import widen
 from citewell.operators.ranking import top_per_group
+from citewell.sources.scratch import materialize
 
 MIN_DOCUMENTS = 2
 MAX_DOCUMENT_SHARE = 0.5
@@ -43,7 +44,7 @@ def _counted_terms(documents: DataFrame, stop_words: Iterable[str]) -> DataFrame
 def term_frequencies(
     documents: DataFrame, corpus: Sequence[str], stop_words: Iterable[str]
 ) -> tuple[DataFrame, DataFrame]:
-    """Two frames: each document's terms (doc, term, tf) and the vocabulary (term, code, df, idf).
+    """Two frames: each document's terms (doc, term, tf) and the vocabulary (term, df, idf).
 
     Both carry the corpus columns; the first also any other column of the documents.
     """
@@ -60,7 +61,7 @@ def term_frequencies(
         .where(f"df <= n * {MAX_DOCUMENT_SHARE}D")
         .selectExpr(*corpus, "term", "df", "ln((1 + n) / (1 + df)) + 1 AS idf")
     )
-    return frequencies, number_rows(vocabulary, "code")
+    return frequencies, vocabulary
 
 
 def term_scores(
@@ -70,7 +71,7 @@ def term_scores(
     frequencies, vocabulary = term_frequencies(
         documents.selectExpr(*corpus, "title"), corpus, stop_words
     )
-    weights = frequencies.join(vocabulary, [*corpus, "term"]).selectExpr(
+    weights = frequencies.join(materialize(vocabulary), [*corpus, "term"]).selectExpr(
         "*", "tf * idf / sqrt(sum(tf * idf * tf * idf) OVER (PARTITION BY doc)) AS weight"
     )
     return weights.groupBy(*corpus, "term").agg(

@@ -30,7 +30,7 @@ def similar_titles(
     titles = number_rows(titles, "number", order="id")
 
     frequencies, vocabulary = term_frequencies(titles.drop("id"), ["lang"], stop_words.general)
-    weights = frequencies.join(vocabulary, "term").selectExpr(
+    weights = frequencies.join(number_rows(vocabulary, "code"), "term").selectExpr(
         "number AS doc", "code AS term", "df", "tf * idf AS weight", "is_query"
     )
     return (

@@ -57,3 +57,14 @@ def title_search_stemmed(spark: SparkSession, data_dir: str) -> DataFrame:
     inputs = Inputs(spark, data_dir)
     analyze = partial(stems, without=inputs.stop_words.general)
     return search_titles(inputs.works, subject_phrases(inputs.works), analyze)
+
+
+def answered_title_searches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every search that was sent, with its ten best works in any inflection, or one row of 0 matches."""
+    inputs = Inputs(spark, data_dir)
+    searches = inputs.read("search_keywords")
+    phrases = searches.selectExpr("keyword AS phrase").distinct()
+    found = search_titles(inputs.works, phrases, partial(stems, without=inputs.stop_words.general))
+    return searches.join(found.withColumnRenamed("phrase", "keyword"), "keyword", "left").selectExpr(
+        "search_id", "keyword", "rank", "id", "title", "fwci", "coalesce(matches, 0) AS matches"
+    )

@@ -35,4 +35,5 @@ INPUT_SCHEMAS = {
     "job_runs": "run_id bigint, execution_date date, started_at timestamp",
     "field_domains": "line_no bigint, field string, domain string",
     "stop_words": "word string, kind string",
+    "search_keywords": "search_id bigint, keyword string",
 }

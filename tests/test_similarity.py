@@ -5,14 +5,17 @@ import random
 from collections import Counter, defaultdict
 from itertools import combinations, permutations
 
+import numpy as np
 import pytest
 
+from citewell.operators import cooccurrence, overlap
 from citewell.operators.cooccurrence import top_companions
 from citewell.operators.neighbours import nearest_neighbours
 from citewell.operators.overlap import overlapping_pairs
 from citewell.operators.tiles import tiles
 from citewell.plans.titles.related import approx_related_titles
-from citewell.plans.titles.search import title_search_stemmed
+from citewell.plans.titles.search import answered_title_searches, title_search_stemmed
+from citewell.sources.scratch import materialize
 from tests.builders import frame, url, work
 from tests.checks import assert_same_rows, rows, spec_rows, values
 
@@ -41,8 +44,8 @@ def test_tiles_are_bounded_and_lose_nothing(spark):
     assert sorted(member for piece in pieces for member in piece) == list(range(1000))
 
 
-@pytest.mark.parametrize(("min_shared", "min_overlap", "common"), [(5, 0.5, 1000), (5, 0.5, 1), (2, 0.3, 20)])
-def test_no_overlapping_pair_is_missed(spark, min_shared, min_overlap, common):
+@pytest.mark.parametrize(("min_shared", "min_overlap", "key_cost"), [(5, 0.5, 1e9), (5, 0.5, 0), (2, 0.3, 8)])
+def test_no_overlapping_pair_is_missed(spark, min_shared, min_overlap, key_cost):
     sets = skewed_sets(1, 400, items=60, longest=30) + [set(range(size)) for size in (150, 200, 300, 301)]
     expected = [
         (a, b, len(one & other), len(one & other) / len(one | other))
@@ -50,7 +53,7 @@ def test_no_overlapping_pair_is_missed(spark, min_shared, min_overlap, common):
         if len(one & other) >= max(min_shared, min_overlap * len(one | other))
     ]
     listed = frame(spark, enumerate([*map(str, items)] for items in sets), "id int, items array<string>")
-    assert_same_rows(rows(overlapping_pairs(listed, min_shared, min_overlap, common)), expected)
+    assert_same_rows(rows(overlapping_pairs(listed, min_shared, min_overlap, key_cost)), expected)
 
 
 @pytest.mark.parametrize("short", [1, 10, 1000])
@@ -65,6 +68,51 @@ def test_companions_are_the_same_wherever_long_lists_begin(spark, short):
     assert_same_rows(rows(found, "item", "rank", "other", "together"), expected)
 
 
+@pytest.fixture
+def stored_rows(monkeypatch) -> list[int]:
+    """The number of rows in everything that the two pair searches store on their way."""
+    counts = []
+
+    def counting(step):
+        counts.append((stored := materialize(step)).count())
+        return stored
+
+    for module in (cooccurrence, overlap):
+        monkeypatch.setattr(module, "materialize", counting)
+    return counts
+
+
+def test_long_lists_that_overlap_at_random_store_no_more_than_their_entries(spark, stored_rows):
+    chance = random.Random(5)
+    lists = [chance.sample(range(3000), 200) for _ in range(150)]
+    held = np.zeros((150, 3000))
+    np.put_along_axis(held, np.array(lists), 1, axis=1)
+    together = held.T @ held * (1 - np.eye(3000))
+    expected = [
+        (item, rank + 1, int(other), int(together[item, other]))
+        for (item, rank), other in np.ndenumerate(np.argsort(-together, kind="stable")[:, :5])
+        if together[item, other] >= 2
+    ]
+    entries = frame(spark, ((n, item) for n, items in enumerate(lists) for item in items), "list bigint, item bigint")
+    assert_same_rows(rows(top_companions(entries, 5, 2), "item", "rank", "other", "together"), expected)
+    assert max(stored_rows) <= 150 * 200
+
+
+def test_a_long_list_of_common_entries_gets_one_key_per_entry(spark, stored_rows):
+    # Every entry of the long list stands in 1,001 more sets, each of which has too much of its own to match.
+    common = "transform(sequence(1, 1200), n -> string(n))"
+    own = "transform(sequence(1, 1300), n -> concat(id, '-', n))"
+    items = f"if(id < 2, slice({common}, 1, 1200 - id), concat({common}, {own}))"
+    sets = spark.range(1003).selectExpr("id", f"{items} AS items")
+    assert rows(overlapping_pairs(sets, 5, 0.5), "id_a", "id_b", "shared") == [(0, 1, 1199)]
+    assert max(stored_rows) <= 2 * 601
+
+
+def test_a_key_of_many_sets_is_joined_in_tiles(spark):
+    sets = spark.range(600).selectExpr("id", "array_append(sequence(-9L, -1L), id) AS items")
+    assert overlapping_pairs(sets, 5, 0.5).count() == 600 * 599 // 2
+
+
 @pytest.fixture(scope="module")
 def vectors(spark):
     """Weights for the search, and every true similarity of a query."""
@@ -144,3 +192,14 @@ def test_stemmed_search_ignores_inflection_and_stop_words_but_not_order(spark, i
         ("map of sensors", 1, url(1), 2),
         ("map of sensors", 2, url(0), 2),
     ]
+
+
+def test_every_search_is_answered_in_any_inflection(spark, inputs_of):
+    titles = ["Greenhouse gases", "Selection biases", "Fake new coins"]
+    keywords = ["greenhouse gas", ' "Selection-bias" ', "fake news", "greenhouse gas", "", None]
+    inputs = inputs_of(
+        works=[work(n, display_name=title) for n, title in enumerate(titles)],
+        search_keywords=[{"search_id": n, "keyword": keyword} for n, keyword in enumerate(keywords)],
+    )
+    found = rows(answered_title_searches(spark, inputs.folder.path), "search_id", "id", "matches")
+    assert found == [(0, url(0), 1), (1, url(1), 1), (2, None, 0), (3, url(0), 1), (4, None, 0), (5, None, 0)]
