@@ -3,10 +3,11 @@
 import argparse
 import inspect
 import logging
+import secrets
 from collections.abc import Callable, Sequence
 from datetime import date
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from citewell.functions.dates import LOOKBACK_DAYS
 from citewell.models.domains import DomainClassifier
@@ -16,8 +17,10 @@ from citewell.plans.catalog.exports import export_by_year, export_cards
 from citewell.plans.collection.extract import land_day_files
 from citewell.plans.collection.ingest import store_day_records
 from citewell.plans.daily import DailyRun
-from citewell.plans.recommend.run import run_recommendations
+from citewell.plans.recommend.random_picks import random_card
+from citewell.plans.recommend.run import Refinements, run_recommendations
 from citewell.plans.serving import reports
+from citewell.plans.serving.presses import serve_presses
 from citewell.plans.serving.publish import (
     RECOMMENDATIONS,
     SERVING_MAIN,
@@ -63,17 +66,36 @@ _OPTIONS = {
     "--dates": {"nargs": "+", "type": date.fromisoformat, "help": "run dates; all if left out"},
     "--landing": {"help": "folder of day files; the day_files table if left out"},
     "--field-map": {"help": "CSV file to use in place of the field_domains table"},
+    "--detect-language": {"action": "store_true", "help": "find English titles with the stored detector"},
+    "--any-inflection": {"action": "store_true", "help": "match the keyword in any inflected form"},
+    "--look-up": {"action": "store_true", "help": "resolve cited works through look-up replies"},
+    "--seed": {"type": int, "help": "seed of the random draws"},
 }
+_REFINEMENTS = ("--detect-language", "--any-inflection", "--look-up")
 
 
 def _landing(spark: SparkSession, args: argparse.Namespace) -> Location | None:
     return Location(spark, args.landing) if args.landing else None
 
 
+def _refinements(warehouse: Warehouse, args: argparse.Namespace) -> Refinements:
+    detector = EnglishDetector.load(warehouse) if args.detect_language else None
+    return Refinements(detector, args.any_inflection, args.look_up)
+
+
+def _seeded(args: argparse.Namespace) -> dict[str, int]:
+    return {} if args.seed is None else {"seed": args.seed}
+
+
+def _print_lines(few_rows: DataFrame) -> None:
+    for line in few_rows.toJSON().collect():
+        print(line)
+
+
 def daily(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run one day from the catalog to the serving tables, or finish a stopped one."""
-    inputs = Inputs(spark, args.data, args.field_map)
-    DailyRun(inputs, Warehouse(spark, args.warehouse), args.date).run()
+    inputs, warehouse = Inputs(spark, args.data, args.field_map), Warehouse(spark, args.warehouse)
+    DailyRun(inputs, warehouse, args.date, _refinements(warehouse, args)).run()
 
 
 def collect(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -96,7 +118,7 @@ def recommend(spark: SparkSession, args: argparse.Namespace) -> int:
         warehouse,
         args.dates,
         landing=_landing(spark, args),
-        detector=EnglishDetector.load(warehouse) if args.detect_language else None,
+        refinements=_refinements(warehouse, args),
     )
     return INCOMPLETE if bad_days else 0
 
@@ -116,8 +138,25 @@ def publish(spark: SparkSession, args: argparse.Namespace) -> int:
 def report(spark: SparkSession, args: argparse.Namespace) -> None:
     """Print one of the chat bot's reports as JSON lines."""
     spec, lines = _REPORTS[args.name]
-    for line in lines(Warehouse(spark, args.warehouse).read(spec)).toJSON().collect():
-        print(line)
+    _print_lines(lines(Warehouse(spark, args.warehouse).read(spec)))
+
+
+def random(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Print the card of a random work as a JSON line; a new one each time, unless a seed is given."""
+    seed = secrets.randbits(63) if args.seed is None else args.seed
+    _print_lines(random_card(Inputs(spark, args.data).works, seed))
+
+
+def serve(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Answer all button presses from the serving tables, and log them."""
+    inputs, warehouse = Inputs(spark, args.data), Warehouse(spark, args.warehouse)
+    serve_presses(inputs.selections, inputs, warehouse, **_seeded(args)).write.parquet(args.to)
+
+
+def unused(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Print the folders that no table reads any more, for a retention job to remove."""
+    for folder in Warehouse(spark, args.warehouse).unused_loads():
+        print(folder)
 
 
 def follow(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -139,7 +178,10 @@ def export(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def query(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run any query over a data folder, and show or write its result."""
-    result = all_queries()[args.name](spark, args.data)
+    function = all_queries()[args.name]
+    if args.seed is not None and "seed" not in inspect.signature(function).parameters:
+        raise ValueError(f"{args.name} takes no seed")
+    result = function(spark, args.data, **_seeded(args))
     if args.to:
         result.write.parquet(args.to)
     else:
@@ -157,7 +199,7 @@ def build_parser() -> argparse.ArgumentParser:
             command.add_argument(option, **_OPTIONS[option])
         return command
 
-    add(daily, "--data", "--warehouse", "--date", "--field-map")
+    add(daily, "--data", "--warehouse", "--date", "--field-map", *_REFINEMENTS)
 
     command = add(collect, "--data", "--dates")
     command.add_argument("--landing", required=True, help="folder for the day files")
@@ -166,13 +208,16 @@ def build_parser() -> argparse.ArgumentParser:
     command = add(ingest, "--data", "--warehouse", "--dates", "--landing")
     command.add_argument("--strict", action="store_true", help="fail unless all days are sound")
 
-    command = add(recommend, "--data", "--warehouse", "--dates", "--landing")
-    command.add_argument("--detect-language", action="store_true", help="use the stored detector")
-
+    add(recommend, "--data", "--warehouse", "--dates", "--landing", *_REFINEMENTS)
     add(snapshot, "--data", "--warehouse", "--dates", "--field-map")
     add(publish, "--warehouse", "--dates")
     add(report, "--warehouse").add_argument("name", choices=_REPORTS)
     add(train, "--data", "--warehouse").add_argument("name", choices=_MODELS)
+    add(random, "--data", "--seed")
+    add(unused, "--warehouse")
+
+    command = add(serve, "--data", "--warehouse", "--seed")
+    command.add_argument("--to", required=True, help="new folder for the answers as Parquet")
 
     command = add(follow, "--data", "--warehouse")
     command.add_argument("name", choices=_STREAMS)
@@ -183,7 +228,7 @@ def build_parser() -> argparse.ArgumentParser:
     command.add_argument("--to", required=True, help="folder for the export")
     command.add_argument("--keep", action="store_true", help="fail rather than replace an export")
 
-    command = add(query, "--data")
+    command = add(query, "--data", "--seed")
     command.add_argument("name", choices=all_queries(), metavar="name", help="%(choices)s")
     command.add_argument("--to", help="new folder for the result as Parquet")
     return parser

@@ -1,7 +1,10 @@
 """Calendar expressions. Days and hours are UTC whatever the session's time zone."""
 
+from collections.abc import Collection
 from datetime import UTC, date, datetime, time, timedelta
 
+from citewell.functions.sql import literal
+
 # A run covers this many publication days, ending with its own date.
 LOOKBACK_DAYS = 7
 
@@ -48,6 +51,13 @@ def in_window(day: str, run_date: str, days: int = LOOKBACK_DAYS) -> str:
     return f"coalesce({day} BETWEEN {window_start(run_date, days)} AND {run_date}, false)"
 
 
+def in_any_window(day: str, run_dates: Collection[date], days: int = LOOKBACK_DAYS) -> str:
+    """A range of constants around all days that these runs cover, which a scan can use to skip data."""
+    if not run_dates:
+        return "false"
+    return f"{day} BETWEEN {literal(min(run_dates) - timedelta(days - 1))} AND {literal(max(run_dates))}"
+
+
 def days_between(first: str, last: str) -> str:
     """Every calendar day from first through last."""
     return f"transform(sequence(0, datediff({last}, {first})), ahead -> date_add({first}, ahead))"

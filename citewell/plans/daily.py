@@ -7,6 +7,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from citewell.models.language import EnglishDetector
 from citewell.plans.collection.extract import land_day_files
 from citewell.plans.collection.ingest import DAY_RECORDS, store_day_records
 from citewell.plans.progress import (
@@ -17,9 +18,9 @@ from citewell.plans.progress import (
     run_branches,
 )
 from citewell.plans.recommend.highlights import HIGHLIGHT
-from citewell.plans.recommend.keywords import TITLE_KEYWORD
+from citewell.plans.recommend.keywords import TITLE_KEYWORD, detected_english
 from citewell.plans.recommend.references import REF_WORK
-from citewell.plans.recommend.run import recommendation_branches
+from citewell.plans.recommend.run import Refinements, recommendation_branches
 from citewell.plans.serving.publish import RECOMMENDATIONS, SERVING_MAIN, run_publishing
 from citewell.plans.snapshots.run import run_snapshots
 from citewell.sources.day_files import read_landing
@@ -36,10 +37,13 @@ STAGES = (COLLECTING, HIGHLIGHT.name, TITLE_KEYWORD.name, REF_WORK.name, COUNTIN
 class DailyRun:
     """The stages of one run date. Each leaves a marker when done, and a restart skips it."""
 
-    def __init__(self, inputs: Inputs, warehouse: Warehouse, run_date: date):
+    def __init__(
+        self, inputs: Inputs, warehouse: Warehouse, run_date: date, refinements: Refinements = Refinements()
+    ):
         self.inputs = inputs
         self.warehouse = warehouse
         self.run_date = run_date
+        self.refinements = refinements
         self._starts = [start for start in inputs.starts() if start.execution_date <= run_date]
         if not any(start.execution_date == run_date for start in self._starts):
             raise ValueError(f"job_runs has no start for {run_date}")
@@ -85,8 +89,8 @@ class DailyRun:
         if not self.has_finished(COLLECTING):
             return
         warehouse, dates = self.warehouse, [self.run_date]
-        batch = warehouse.read(DAY_RECORDS).selectExpr("*", "struct(publication_date, id) AS record_id")
-        picks = recommendation_branches(self.inputs, warehouse, batch, dates)
+        batch = warehouse.read(DAY_RECORDS, dates).selectExpr("*", "struct(publication_date, id) AS record_id")
+        picks = recommendation_branches(self.inputs, warehouse, batch, dates, self.refinements)
         run_branches(
             warehouse.spark,
             {stage: partial(self._attempt, stage, work, stages) for stage, work in picks.items()},
@@ -95,11 +99,25 @@ class DailyRun:
             mark_finished(warehouse, RECOMMENDING, dates)
 
 
+def _served(warehouse: Warehouse, *further: str) -> DataFrame:
+    figures = warehouse.read(SERVING_MAIN).selectExpr("execution_date", *further, "total", "total_diff", "top_field")
+    return warehouse.read(RECOMMENDATIONS).join(figures, "execution_date")
+
+
 def daily_run_with_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the newest date, with a stop after its highlights; return what is then served for it."""
     inputs, warehouse = Inputs(spark, data_dir), Warehouse.scratch(spark)
     if run_dates := [start.execution_date for start in inputs.starts()]:
         DailyRun(inputs, warehouse, max(run_dates)).run([COLLECTING, HIGHLIGHT.name, COUNTING])
         DailyRun(inputs, warehouse, max(run_dates)).run()
-    figures = warehouse.read(SERVING_MAIN).select("execution_date", "total", "total_diff", "top_field")
-    return warehouse.read(RECOMMENDATIONS).join(figures, "execution_date")
+    return _served(warehouse)
+
+
+def daily_run_with_lookups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the newest date with all refinements; return what is served, and how many titles were English."""
+    inputs, warehouse, english_titles = Inputs(spark, data_dir), Warehouse.scratch(spark), 0
+    if run_dates := [start.execution_date for start in inputs.starts()]:
+        refinements = Refinements(EnglishDetector.train(inputs.works), any_inflection=True, look_up=True)
+        DailyRun(inputs, warehouse, max(run_dates), refinements).run()
+        english_titles = detected_english(warehouse.read(DAY_RECORDS), refinements.detector).count()
+    return _served(warehouse, f"{english_titles}L AS english_titles")

@@ -22,6 +22,12 @@ HIGHLIGHT = TableSpec(
     few_rows=True,
 )
 
+# The group in which a record competes. Records without a domain form one of their own.
+HIGHLIGHT_DOMAIN = (
+    f"coalesce({short_id(DOMAIN_ID)}, 'None') AS domain_id",
+    f"coalesce({DOMAIN}, '') AS domain_name",
+)
+
 # Among equals the older work wins, then the record that was read first.
 _BEST_FIRST = [BY_IMPACT, "publication_date NULLS LAST", "record_id"]
 
@@ -33,8 +39,7 @@ def best_per_domain(batch: DataFrame) -> DataFrame:
     """Each run's best record in every domain; records without a domain form one more group."""
     records = batch.selectExpr(
         "execution_date",
-        f"coalesce({short_id(DOMAIN_ID)}, 'None') AS domain_id",
-        f"coalesce({DOMAIN}, '') AS domain_name",
+        *HIGHLIGHT_DOMAIN,
         "id AS work_url",
         "display_name AS title",
         "doi",

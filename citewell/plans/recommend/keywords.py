@@ -3,12 +3,13 @@
 import random
 from collections.abc import Sequence
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from citewell.functions.sql import array_of
-from citewell.functions.text import TERM_LENGTHS, StopWords, may_hold_phrase, words
+from citewell.functions.text import TERM_LENGTHS, StopWords, may_hold_phrase, stems, words
 from citewell.functions.works import BY_IMPACT, DOMAIN, DOMAIN_ID, short_id
 from citewell.models.language import EnglishDetector
 from citewell.operators.parallelism import widen
@@ -67,12 +68,22 @@ def pick_keywords(titles: DataFrame, stop_words: StopWords, seed: int = DRAW_SEE
     )
 
 
-def pick_works(keywords: DataFrame, works: DataFrame) -> DataFrame:
-    """For each row of ``pick_keywords``, one of the best works whose title holds the keyword."""
+def pick_works(keywords: DataFrame, works: DataFrame, stop_words: StopWords, any_inflection: bool) -> DataFrame:
+    """For each row of ``pick_keywords``, one of the best works whose title holds the keyword.
+
+    With ``any_inflection``, the words may stand in other forms and with general stop words between them.
+    """
     # One row per run date, which makes both joins below broadcasts of a checked size.
     picked = collect_small(keywords)
-    keywords = small_frame(works.sparkSession, picked, keywords.schema.toDDL())
-    documents = works.where(may_hold_phrase("display_name", (row.keyword for row in picked))).selectExpr(
+    if any_inflection:
+        analyze = partial(stems, without=stop_words.general)
+    else:
+        analyze = words
+        works = works.where(may_hold_phrase("display_name", (row.keyword for row in picked)))
+    keywords = small_frame(works.sparkSession, picked, keywords.schema.toDDL()).selectExpr(
+        "*", f"array_join({analyze('keyword')}, ' ') AS phrase"
+    )
+    documents = works.selectExpr(
         "id AS work_url",
         "display_name AS title",
         "doi",
@@ -80,16 +91,15 @@ def pick_works(keywords: DataFrame, works: DataFrame) -> DataFrame:
         f"{DOMAIN_ID} AS domain_id",
         f"{DOMAIN} AS domain_name",
         "fwci",
-        f"{words('display_name')} AS words",
+        f"{analyze('display_name')} AS words",
     )
-    phrases = F.broadcast(keywords.selectExpr("keyword AS phrase"))
-    matches = match_phrases(documents, phrases, TERM_LENGTHS).withColumnRenamed("phrase", "keyword")
-    candidates = top_per_group(matches, ["keyword"], [BY_IMPACT, "work_url"], WORK_CHOICES)
+    matches = match_phrases(documents, F.broadcast(keywords.select("phrase")), TERM_LENGTHS)
+    candidates = top_per_group(matches, ["phrase"], [BY_IMPACT, "work_url"], WORK_CHOICES)
     return (
-        candidates.selectExpr("*", "int(count(*) OVER (PARTITION BY keyword)) AS choices")
-        .join(F.broadcast(keywords), "keyword")
+        candidates.selectExpr("*", "int(count(*) OVER (PARTITION BY phrase)) AS choices")
+        .join(F.broadcast(keywords), "phrase")
         .where("rank = element_at(work_ranks, choices)")
-        .selectExpr("* EXCEPT (fwci, rank, choices, work_ranks)", f"{short_id('work_url')} AS work_id")
+        .selectExpr("* EXCEPT (phrase, fwci, rank, choices, work_ranks)", f"{short_id('work_url')} AS work_id")
     )
 
 
@@ -99,6 +109,7 @@ def store_keyword_picks(
     inputs: Inputs,
     run_dates: Sequence[date] | None = None,
     detector: EnglishDetector | None = None,
+    any_inflection: bool = False,
 ) -> None:
     """Replace the keyword picks of the given run dates, or of all in the batch.
 
@@ -106,7 +117,8 @@ def store_keyword_picks(
     """
     batch, run_dates = for_run_dates(batch, run_dates)
     titles = detected_english(batch, detector) if detector else tagged_english(batch, inputs.works)
-    picks = pick_works(pick_keywords(titles, inputs.stop_words), inputs.works)
+    keywords = pick_keywords(titles, inputs.stop_words)
+    picks = pick_works(keywords, inputs.works, inputs.stop_words, any_inflection)
     warehouse.table(TITLE_KEYWORD).replace_partitions(picks, run_dates)
 
 

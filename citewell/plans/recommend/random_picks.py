@@ -2,27 +2,38 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from citewell.functions.sql import is_in
 from citewell.operators.sampling import draw_for_each, draw_one
 from citewell.plans.catalog.details import work_cards
 from citewell.sources.inputs import Inputs
 
 
-def answer_random_presses(selections: DataFrame, works: DataFrame, seed: int) -> DataFrame:
-    """A work of its own for each press of the random button; a press always gets the same one."""
+def random_card(works: DataFrame, seed: int) -> DataFrame:
+    """The card of one work, each with equal chance. Only ids are read to draw it."""
+    drawn = [row.id for row in draw_one(works.select("id"), "id", seed).collect()]
+    return work_cards(works.where(is_in("id", drawn)))
+
+
+def draw_for_presses(selections: DataFrame, works: DataFrame, seed: int) -> DataFrame:
+    """The ``id`` of a work of its own for each press of the random button; always the same for a press."""
     presses = (
         selections.where("answer = 'random' AND user_id IS NOT NULL")
         .select("selection_id", "user_id")
         .distinct()
     )
-    drawn = draw_for_each(presses, "selection_id", works.select("id"), "id", seed)
-    return drawn.join(works, "id").selectExpr(
+    return draw_for_each(presses, "selection_id", works.select("id"), "id", seed)
+
+
+def answer_random_presses(selections: DataFrame, works: DataFrame, seed: int) -> DataFrame:
+    """Every press of the random button with the title and type of its work."""
+    return draw_for_presses(selections, works, seed).join(works, "id").selectExpr(
         "selection_id", "user_id", "id AS work_url", "display_name AS title", "type"
     )
 
 
 def random_work_card(spark: SparkSession, data_dir: str, seed: int = 1) -> DataFrame:
     """The card of one work, each with equal chance."""
-    return draw_one(work_cards(Inputs(spark, data_dir).works), "work_url", seed)
+    return random_card(Inputs(spark, data_dir).works, seed)
 
 
 def random_picks_for_selections(spark: SparkSession, data_dir: str, seed: int = 1) -> DataFrame:

@@ -1,15 +1,3 @@
-WITH entries AS (
-    SELECT execution_date, record_id, unnest(referenced_works) AS cited_id,
-           generate_subscripts(referenced_works, 1) AS entry
-    FROM landed_works
-), leaders AS (
-    SELECT execution_date, cited_id AS id, count(*) AS ref_cnt_in_source,
-           row_number() OVER (PARTITION BY execution_date
-                              ORDER BY count(*) DESC, min((record_id, entry))) AS place
-    FROM entries WHERE cited_id IS NOT NULL
-    GROUP BY execution_date, cited_id
-    QUALIFY place <= 10
-)
 SELECT execution_date, details.* EXCLUDE (work_id), ref_cnt_in_source
-FROM leaders JOIN @work_details AS details ON details.id = leaders.id
-QUALIFY row_number() OVER (PARTITION BY execution_date ORDER BY place) <= 3
+FROM @leading_ids AS leaders JOIN @work_details AS details ON details.id = leaders.id
+QUALIFY row_number() OVER (PARTITION BY execution_date ORDER BY rank) <= 3

@@ -1,53 +1,83 @@
-"""The catalog works that a run's new works cite most."""
+"""The works that a run's new works cite most."""
 
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from citewell.functions.sql import measures
+from citewell.functions.sql import is_in, measures
 from citewell.functions.works import DETAIL_COLUMNS, FIELD
-from citewell.operators.ranking import top_per_group, top_with_ties
-from citewell.sources.control import for_run_dates
+from citewell.operators.ranking import first_per_group, top_per_group, top_with_ties
+from citewell.plans.catalog.replies import typed_replies
+from citewell.sources.control import collect_small, for_run_dates, small_frame
 from citewell.sources.inputs import Inputs
-from citewell.sources.scratch import materialize
+from citewell.sources.scratch import discard, materialize
 from citewell.sources.tables import TableSpec, Warehouse
 
 REF_WORK = TableSpec(
     "ref_work",
     """execution_date date, id string, title string, doi string, publication_date date,
        type string, is_oa boolean, domain string, field string, subfield string,
-       citations_past_decade bigint, keywords string, fwci double, ref_cnt_in_source bigint""",
+       citations_past_decade bigint, keywords string, fwci double, ref_cnt_in_source bigint,
+       rank int, reply_id bigint""",
     partition_by="execution_date",
     few_rows=True,
 )
 
 
-def most_cited(batch: DataFrame, works: DataFrame, ranked: int = 10, kept: int = 3) -> DataFrame:
-    """Of each run's ``ranked`` most cited ids, the first ``kept`` that the catalog knows.
+def leading_ids(batch: DataFrame, ranked: int) -> list[Row]:
+    """Each run's most cited ids: execution_date, id, rank and ref_cnt_in_source.
 
     Every list entry counts, and of two ids with equal counts the one met first wins.
     """
-    order = ["ref_cnt_in_source DESC", "record_id", "entry"]
-    entries = batch.selectExpr("execution_date", "record_id", "posexplode(referenced_works) AS (entry, id)")
+    record, order = ["execution_date", "record_id"], ["ref_cnt_in_source DESC", "record_id", "entry"]
     counts = (
-        entries.where("id IS NOT NULL")
+        batch.selectExpr(*record, "explode(referenced_works) AS id")
+        .where("id IS NOT NULL")
         .groupBy("execution_date", "id")
         .agg(*measures(ref_cnt_in_source="count(*)", record_id="min(record_id)"))
     )
-    # The place in the list is looked up afterwards, since carrying it would turn the count into a
-    # sort. What is broadcast for that is, per run, the leaders and the ties from a single list.
-    contenders = top_with_ties(counts, ["execution_date"], order[:2], ranked)
+    # Carrying the place in the list would turn the count into a sort. It only decides between ids that
+    # were first met in one record, so it is looked up afterwards, in at most ``ranked`` records per run.
+    contenders = materialize(top_with_ties(counts, ["execution_date"], order[:2], ranked))
     placed = (
-        entries.join(F.broadcast(contenders), ["execution_date", "record_id", "id"])
-        .groupBy(*counts.columns)
-        .agg(*measures(entry="min(entry)"))
+        batch.join(contenders, record, "left_semi")
+        .selectExpr(*record, "posexplode_outer(array_distinct(referenced_works)) AS (entry, id)")
+        .join(contenders, [*record, "id"])
     )
-    leaders = top_per_group(placed, ["execution_date"], order, ranked).drop("rank")
-    # At most ``ranked`` rows per run date are broadcast, so the catalog is never shuffled.
-    resolved = works.join(F.broadcast(leaders), "id").selectExpr(*leaders.columns, *DETAIL_COLUMNS)
-    return top_per_group(resolved, ["execution_date"], order, kept).drop("rank", "record_id", "entry")
+    leaders = top_per_group(placed, ["execution_date"], order, ranked)
+    found = collect_small(leaders.select("execution_date", "id", "rank", "ref_cnt_in_source"))
+    discard(contenders)
+    return found
+
+
+def _looked_up(catalogued: DataFrame, replies: DataFrame) -> DataFrame:
+    """Details from each id's newest usable reply, else from the catalog; none if that reply says it is gone."""
+    usable = typed_replies(replies, "fetched_at", "http_status").where("problem IS NULL OR http_status = 404")
+    newest = first_per_group(usable, ["work_url"], ["fetched_at DESC", "reply_id DESC"])
+    newest = newest.withColumnRenamed("work_url", "id")
+    fresh = newest.where("problem IS NULL").select(catalogued.columns)
+    return fresh.unionByName(catalogued.join(newest, "id", "left_anti"))
+
+
+def most_cited(
+    batch: DataFrame, works: DataFrame, replies: DataFrame | None = None, ranked: int = 10, kept: int = 3
+) -> DataFrame:
+    """Of each run's ``ranked`` most cited ids, the first ``kept`` that can be resolved, with their details.
+
+    Look-up ``replies``, if given, take precedence over the catalog. Both are read for these ids only.
+    """
+    found = leading_ids(batch, ranked)
+    ids = sorted({leader.id for leader in found})
+    details = works.where(is_in("id", ids)).selectExpr("id", "bigint(NULL) AS reply_id", *DETAIL_COLUMNS)
+    if replies is not None:
+        details = _looked_up(details, replies.where(is_in("work_url", ids)))
+    leaders = small_frame(
+        batch.sparkSession, found, "execution_date date, id string, rank int, ref_cnt_in_source bigint"
+    )
+    resolved = details.join(F.broadcast(leaders), "id").select(*leaders.columns, *details.columns[1:])
+    return top_per_group(resolved, ["execution_date"], ["rank"], kept, rank="place").drop("place")
 
 
 def store_most_cited(
@@ -55,11 +85,12 @@ def store_most_cited(
     batch: DataFrame,
     works: DataFrame,
     run_dates: Sequence[date] | None = None,
+    replies: DataFrame | None = None,
 ) -> None:
     """Replace the most cited works of the given run dates, or of all; no result writes nothing."""
     if run_dates is not None:
         batch, _ = for_run_dates(batch, run_dates)
-    warehouse.table(REF_WORK).replace_partitions(most_cited(batch, works))
+    warehouse.table(REF_WORK).replace_partitions(most_cited(batch, works, replies))
 
 
 def most_cited_per_field(batch: DataFrame, works: DataFrame, limit: int = 3) -> DataFrame:
@@ -88,7 +119,15 @@ def referenced_works_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the three works that every run cites most, and return the table."""
     inputs, warehouse = Inputs(spark, data_dir), Warehouse.scratch(spark)
     store_most_cited(warehouse, inputs.landed_works, inputs.works)
-    return warehouse.read(REF_WORK)
+    return warehouse.read(REF_WORK).drop("rank", "reply_id")
+
+
+def cited_works_lookup_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``referenced_works_job`` with fresh details from look-up replies, and without works that are gone."""
+    inputs, warehouse = Inputs(spark, data_dir), Warehouse.scratch(spark)
+    store_most_cited(warehouse, inputs.landed_works, inputs.works, replies=inputs.detail_replies)
+    leading = ("execution_date", "id", "rank", "ref_cnt_in_source", "reply_id")
+    return warehouse.read(REF_WORK).selectExpr(*leading, f"* EXCEPT ({', '.join(leading)})")
 
 
 def top_references_by_field(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,6 +2,7 @@
 
 import logging
 from collections.abc import Callable, Sequence
+from dataclasses import dataclass
 from datetime import date
 from functools import partial, reduce
 
@@ -9,8 +10,7 @@ from pyspark.sql import DataFrame, Row, SparkSession
 
 from citewell.models.language import EnglishDetector
 from citewell.plans.collection.ingest import DAY_RECORDS, store_day_records
-from citewell.plans.collection.validate import bad_days
-from citewell.plans.progress import RECOMMENDING, mark_finished, run_branches
+from citewell.plans.progress import RECOMMENDING, mark_finished, run_branches, withdraw_finished
 from citewell.plans.recommend.highlights import HIGHLIGHT, store_highlights
 from citewell.plans.recommend.keywords import TITLE_KEYWORD, store_keyword_picks
 from citewell.plans.recommend.references import REF_WORK, store_most_cited
@@ -23,17 +23,31 @@ from citewell.sources.tables import Warehouse
 log = logging.getLogger(__name__)
 
 
+@dataclass(frozen=True)
+class Refinements:
+    """What the recommendation jobs may use beyond the catalog's own tags, spellings and details."""
+
+    # Finds the English titles, tagged or not.
+    detector: EnglishDetector | None = None
+    # Lets the keyword match a title in any inflected form.
+    any_inflection: bool = False
+    # Resolves the most cited works through look-up replies.
+    look_up: bool = False
+
+
 def recommendation_branches(
     inputs: Inputs,
     warehouse: Warehouse,
     batch: DataFrame,
     run_dates: Sequence[date],
-    detector: EnglishDetector | None = None,
+    refinements: Refinements = Refinements(),
 ) -> dict[str, Callable[[], None]]:
     """The three independent jobs on a batch, by the name of the table that each fills."""
+    search = {"detector": refinements.detector, "any_inflection": refinements.any_inflection}
+    replies = inputs.detail_replies if refinements.look_up else None
     return {
-        TITLE_KEYWORD.name: partial(store_keyword_picks, warehouse, batch, inputs, run_dates, detector),
-        REF_WORK.name: partial(store_most_cited, warehouse, batch, inputs.works, run_dates),
+        TITLE_KEYWORD.name: partial(store_keyword_picks, warehouse, batch, inputs, run_dates, **search),
+        REF_WORK.name: partial(store_most_cited, warehouse, batch, inputs.works, run_dates, replies),
         HIGHLIGHT.name: partial(store_highlights, warehouse, batch, run_dates),
     }
 
@@ -43,6 +57,7 @@ def recommend_from_records(
 ) -> None:
     """Fill the three tables from ``landed_works``, for the given run dates or for all."""
     batch, run_dates = for_run_dates(inputs.landed_works, run_dates)
+    withdraw_finished(warehouse, RECOMMENDING, run_dates)
     run_branches(warehouse.spark, recommendation_branches(inputs, warehouse, batch, run_dates))
     mark_finished(warehouse, RECOMMENDING, run_dates)
 
@@ -52,25 +67,26 @@ def run_recommendations(
     warehouse: Warehouse,
     run_dates: Sequence[date] | None = None,
     landing: Location | None = None,
-    detector: EnglishDetector | None = None,
+    refinements: Refinements = Refinements(),
 ) -> list[Row]:
     """Fill the three tables from the day files in ``landing``, or else in the upload table.
 
     Highlights and keywords use whatever can be read. References are counted only for runs whose
-    seven days are all sound, and only those runs are marked as finished. Returns the bad days.
+    seven days are all sound, and only those runs are marked as finished. Any other run loses the
+    references and the marker that an earlier attempt gave it. Returns the bad days.
     """
     files, run_dates = files_of_runs(inputs, run_dates, landing)
-    store_day_records(warehouse, files, run_dates)
-    batch = warehouse.read(DAY_RECORDS).selectExpr("*", "struct(file_name, position) AS record_id")
-
-    refused = bad_days(files, run_dates)
+    withdraw_finished(warehouse, RECOMMENDING, run_dates)
+    refused = store_day_records(warehouse, files, run_dates)
     for day in refused:
         log.warning("references of run %s are not counted: %s is %s", *day)
-    whole_runs = sorted(set(run_dates) - {day.execution_date for day in refused})
+    refused_runs = {day.execution_date for day in refused}
+    whole_runs = sorted(set(run_dates) - refused_runs)
+    warehouse.table(REF_WORK).clear(refused_runs)
 
-    branches = recommendation_branches(inputs, warehouse, batch, run_dates, detector)
-    branches[REF_WORK.name] = partial(store_most_cited, warehouse, batch, inputs.works, whole_runs)
-    run_branches(warehouse.spark, branches)
+    batch = warehouse.read(DAY_RECORDS, run_dates).selectExpr("*", "struct(file_name, position) AS record_id")
+    branches = partial(recommendation_branches, inputs, warehouse, batch, refinements=refinements)
+    run_branches(warehouse.spark, branches(run_dates) | {REF_WORK.name: branches(whole_runs)[REF_WORK.name]})
     mark_finished(warehouse, RECOMMENDING, whole_runs)
     return refused
 

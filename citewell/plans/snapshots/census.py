@@ -1,13 +1,12 @@
 """What each start of the daily jobs would count, from one pass over the catalog."""
 
 from collections.abc import Sequence
-from datetime import timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from citewell.functions.dates import LOOKBACK_DAYS, in_window, window_days, window_start
-from citewell.functions.sql import literal, measures
+from citewell.functions.dates import in_any_window, in_window, window_days, window_start
+from citewell.functions.sql import measures
 from citewell.functions.works import DOMAIN, FIELD, or_unknown, underscored
 from citewell.operators.as_of import carry_forward, tag_first_moment
 from citewell.plans.snapshots.tables import DOMAIN_COLUMNS, TYPE_COLUMNS
@@ -48,9 +47,7 @@ class Census:
             ((moment, *start) for moment, start in enumerate(starts)),
             "moment int, started_at timestamp, execution_date date",
         )
-        run_dates = [start.execution_date for start in starts]
-        first_day, last_day = min(run_dates) - timedelta(LOOKBACK_DAYS - 1), max(run_dates)
-        counted_by_day = f"publication_date BETWEEN {literal(first_day)} AND {literal(last_day)}"
+        counted_by_day = in_any_window("publication_date", [start.execution_date for start in starts])
         tagged = tag_first_moment(works, "indexed_at", [start.started_at for start in starts])
         self._counts = tagged.selectExpr(
             "moment",

@@ -11,10 +11,11 @@ from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
+from citewell.functions.dates import LOOKBACK_DAYS, in_any_window
 from citewell.functions.sql import measures
 from citewell.operators.loads import insert_if_absent
 from citewell.plans.progress import COUNTING, mark_finished, run_branches
-from citewell.plans.snapshots.census import Census
+from citewell.plans.snapshots.census import RECENT_DAYS, Census
 from citewell.plans.snapshots.tables import (
     META_DAILY,
     META_FIELD,
@@ -24,18 +25,22 @@ from citewell.plans.snapshots.tables import (
     TYPE_COLUMNS,
     sum_of,
 )
-from citewell.sources.inputs import Inputs
+from citewell.sources.inputs import Inputs, Start
 from citewell.sources.tables import Table, TableSpec, Warehouse
 
 
 @dataclass(frozen=True)
 class Snapshot:
-    """How a table is counted, its key within a run date, and which row wins a key in one start."""
+    """How a table is counted, its key within a run date, and which row wins a key in one start.
+
+    ``days`` is set for a table that counts only the works of so many publication days.
+    """
 
     count: Callable[[Census, Inputs], DataFrame]
     works_counted: str
     keys: tuple[str, ...] = ()
     precedence: tuple[str, ...] = ()
+    days: int | None = None
 
 
 # Two raw names can give the same stored field; the one with more works wins.
@@ -43,15 +48,26 @@ _PER_FIELD = {"works_counted": "count", "keys": ("field",), "precedence": ("coun
 
 SNAPSHOTS = {
     META_MAIN: Snapshot(lambda census, _: census.by_domain(), "total"),
-    META_DAILY: Snapshot(lambda census, _: census.by_day_and_domain(), "total", ("publication_date",)),
+    META_DAILY: Snapshot(
+        lambda census, _: census.by_day_and_domain(), "total", ("publication_date",), days=LOOKBACK_DAYS
+    ),
     META_TYPE: Snapshot(lambda census, _: census.by_type(), sum_of(TYPE_COLUMNS)),
     META_FIELD: Snapshot(lambda census, inputs: census.by_field(inputs.field_domains), **_PER_FIELD),
     META_RECENT_FIELD: Snapshot(
-        lambda census, inputs: census.by_recent_field(inputs.field_domains), **_PER_FIELD
+        lambda census, inputs: census.by_recent_field(inputs.field_domains), **_PER_FIELD, days=RECENT_DAYS
     ),
 }
 
 
+def census_for(works: DataFrame, starts: Sequence[Start], tables: Sequence[TableSpec]) -> Census:
+    """A census that reads no more of the catalog than these tables count."""
+    windows = [SNAPSHOTS[spec].days for spec in tables]
+    if windows and all(windows):
+        run_dates = [start.execution_date for start in starts]
+        works = works.where(in_any_window("publication_date", run_dates, max(windows)))
+    return Census(works, starts)
+
+
 def run_snapshots(
     inputs: Inputs,
     warehouse: Warehouse,
@@ -66,7 +82,7 @@ def run_snapshots(
     targets = [warehouse.table(spec) for spec in tables]
     if not starts:
         return
-    census = Census(inputs.works, starts)
+    census = census_for(inputs.works, starts, tables)
     if len(tables) > 1:
         census.condense()
 

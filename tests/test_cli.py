@@ -1,12 +1,12 @@
 import json
 
 import pytest
-from pyspark.errors import AnalysisException
 
 from citewell import cli
 from citewell.plans.collection.ingest import DAY_RECORDS
 from citewell.plans.collection.validate import RunRefused
 from citewell.plans.recommend.keywords import TITLE_KEYWORD
+from citewell.plans.recommend.references import REF_WORK
 from citewell.streaming.works import LIVE_COUNTS
 from tests.builders import day
 from tests.checks import assert_same_rows, rows, spec_rows, values
@@ -66,12 +66,34 @@ def test_following_a_table_twice_counts_it_once(command, data, stored, warehouse
 
 
 def test_an_export_can_be_protected(command, data, tmp_path):
-    command("export", "csv", *data, "--to", tmp_path)
-    with pytest.raises(AnalysisException, match="already exists"):
-        command("export", "csv", *data, "--to", tmp_path, "--keep")
+    command("export", "csv", *data, "--to", tmp_path / "cards")
+    with pytest.raises(FileExistsError, match="already exists"):
+        command("export", "csv", *data, "--to", tmp_path / "cards", "--keep")
 
 
 def test_a_query_writes_its_result(spark, command, data, sample_dir, tmp_path):
     command("query", "field_map_audit", *data, "--to", tmp_path / "audit")
     written = rows(spark.read.parquet(str(tmp_path / "audit")))
     assert_same_rows(written, spec_rows(sample_dir, "field_map_audit"))
+
+
+def test_the_whole_day_takes_all_refinements_and_its_tables_can_be_served(
+    spark, command, data, stored, warehouse, tmp_path
+):
+    command("train", "english_titles", *data, *stored)
+    command("daily", *data, *stored, "--date", day(14), "--detect-language", "--any-inflection", "--look-up")
+    assert values(warehouse.read(TITLE_KEYWORD), "execution_date") == [day(14)]
+    assert any(values(warehouse.read(REF_WORK), "reply_id"))
+
+    command("serve", *data, *stored, "--to", tmp_path / "answers")
+    assert spark.read.parquet(str(tmp_path / "answers")).where("counts IS NOT NULL").count()
+
+
+def test_every_request_draws_a_new_work_unless_it_names_a_seed(spark, command, data, capsys, tmp_path):
+    for seed in ((), (), (), ("--seed", 5), ("--seed", 5)):
+        command("random", *data, *seed)
+    drawn = [json.loads(line)["work_url"] for line in capsys.readouterr().out.strip().split("\n")]
+    assert len(set(drawn[:3])) > 1 and drawn[3] == drawn[4]
+
+    command("query", "random_work_card", *data, "--seed", 5, "--to", tmp_path / "card")
+    assert values(spark.read.parquet(str(tmp_path / "card")), "work_url") == drawn[4:]

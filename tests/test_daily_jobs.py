@@ -2,10 +2,17 @@
 
 import pytest
 
-from citewell.plans.daily import PUBLISHING, DailyRun
+from citewell.models.language import english_title_confidence
+from citewell.plans.catalog.details import work_cards
+from citewell.plans.daily import PUBLISHING, DailyRun, daily_run_with_lookups
 from citewell.plans.progress import COUNTING, RECOMMENDING, BranchesFailed, finished_dates, mark_finished
 from citewell.plans.recommend.highlights import HIGHLIGHT
+from citewell.plans.recommend.random_picks import random_picks_for_selections
+from citewell.plans.serving.presses import serve_presses, serve_run
 from citewell.plans.serving.publish import (
+    CITED_LABEL,
+    HIGHLIGHT_LABEL,
+    KEYWORD_LABEL,
     RECOMMENDATIONS,
     SERVING_MAIN,
     SERVING_TYPE,
@@ -15,8 +22,9 @@ from citewell.plans.serving.publish import (
 )
 from citewell.plans.snapshots.run import run_snapshots, stored_counts
 from citewell.plans.snapshots.tables import META_FIELD, META_MAIN, META_RECENT_FIELD, META_TYPE
+from citewell.plans.usage.log import SELECTION_LOG
 from citewell.sources.inputs import Inputs
-from tests.builders import at, day, frame, start, topic, work
+from tests.builders import at, day, frame, press, start, topic, work
 from tests.checks import assert_same_rows, failing, rows, spec_rows, values
 from tests.odd_tables import odd_tables
 
@@ -118,3 +126,48 @@ def test_a_failed_day_publishes_nothing_and_its_restart_skips_what_is_done(odd,
 def test_a_day_that_never_started_cannot_be_run(odd, warehouse):
     with pytest.raises(ValueError, match="no start for 2025-11-05"):
         DailyRun(odd, warehouse, day(5))
+
+
+def test_the_refined_day_serves_the_same_highlights_and_counts_its_english_titles(spark, sample_dir):
+    served = rows(daily_run_with_lookups(spark, str(sample_dir)))
+    plain = spec_rows(sample_dir, "daily_run_with_restart")
+    english = set(values(english_title_confidence(spark, str(sample_dir)).where("is_english"), "id"))
+    batch = {row[1] for row in spec_rows(sample_dir, "extract_day_files") if row[0] == day(14)}
+
+    highlights = [row[:5] + row[6:] for row in served if row[3] == HIGHLIGHT_LABEL]
+    assert_same_rows(highlights, [row for row in plain if row[3] == HIGHLIGHT_LABEL])
+    assert {row[5] for row in served} == {len(batch & english)}
+    assert sorted(row[3] for row in served if row[3] != HIGHLIGHT_LABEL) == [CITED_LABEL] * 3 + [KEYWORD_LABEL]
+
+
+def test_every_press_gets_the_report_of_its_time_or_its_own_work(spark, sample):
+    folder, starts = sample.folder.path, sample.starts()
+    counts = {("type", row[0]): list(row[1:]) for row in spec_rows(folder, "publish_types")}
+    counts |= {("field", row[0]): list(row[3:8]) for row in spec_rows(folder, "publish_main")}
+    recommended = spec_rows(folder, "publish_recommendations")
+    cards = {card[0]: card for card in rows(work_cards(sample.works))}
+    picks = dict(rows(random_picks_for_selections(spark, folder), "selection_id", "work_url"))
+
+    def answer(selection_id, user, button, moment, *_) -> tuple:
+        available = {run_date for started_at, run_date in starts if started_at <= moment and button != "random"}
+        if button == "recommend":
+            available &= {row[0] for row in recommended}
+        shown = max(available, default=None)
+        listed = [row for row in recommended if row[0] == shown and button == "recommend"]
+        urls = sorted(row[2] for row in listed if row[2] is not None) if listed else None
+        keyword = next((row[4] for row in listed if row[4]), None)
+        card = cards.get(picks.get(selection_id), (None,) * 8)
+        return selection_id, user, button, shown, counts.get((button, shown)), urls, keyword, *card
+
+    assert_same_rows(rows(serve_run(spark, folder)), [answer(*row) for row in spec_rows(folder, "valid_presses")])
+
+
+def test_a_report_is_shown_from_its_start_on_and_a_press_is_logged_once(inputs_of, warehouse):
+    presses = [press(n, "ana", "field", at(2, hours)) for n, hours in enumerate((-0.01, 0, 24, 30))]
+    presses.append(press(9, "bo", "random", at(5)))
+    inputs = inputs_of(job_runs=[start(1), start(2), start(1, 50)], selections=presses * 2)
+    put(warehouse, SERVING_MAIN, *({"execution_date": day(run)} for run in (1, 2)))
+    for _ in range(2):
+        answers = serve_presses(inputs.selections, inputs, warehouse)
+        assert rows(answers, "selection_id", "day(report_date)") == [(0, None), (1, 1), (2, 2), (3, 2), (9, None)]
+        assert values(warehouse.read(SELECTION_LOG), "selection_id") == [0, 1, 2, 3, 9]

@@ -8,10 +8,13 @@ from citewell.functions.sql import measures
 from citewell.operators.joins import join_per_key
 from citewell.plans.collection.extract import recent_works
 from citewell.plans.recommend.highlights import best_per_domain
-from citewell.plans.recommend.random_picks import random_work_card
+from citewell.plans.recommend.random_picks import random_card
 from citewell.plans.recommend.references import most_cited
 from citewell.plans.snapshots.census import Census
+from citewell.plans.snapshots.run import census_for
+from citewell.plans.snapshots.tables import META_DAILY, META_MAIN, META_RECENT_FIELD
 from citewell.session import overridden
+from citewell.sources.day_files import newest_uploads
 
 NOTHING_IS_SMALL = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 
@@ -49,9 +52,28 @@ def test_a_snapshot_reads_only_what_it_counts_and_joins_no_work(sample, plan_of)
     assert "NestedLoop" not in plan
 
 
-def test_the_random_card_needs_no_shuffle(spark, sample, plan_of):
-    plan = plan_of(random_work_card(spark, sample.folder.path))
-    assert "TakeOrderedAndProject" in plan and "Exchange" not in plan
+def test_catalog_and_replies_are_read_for_the_leading_ids_only(sample, plan_of):
+    plan = plan_of(most_cited(sample.landed_works, sample.works, sample.detail_replies))
+    assert re.search(r"PushedFilters: .*In\(id", plan) and re.search(r"PushedFilters: .*In\(work_url", plan)
+
+
+def test_snapshots_of_recent_days_push_them_into_the_scan(sample, plan_of):
+    def pushed_from(*tables) -> list[str]:
+        plan = plan_of(census_for(sample.works, sample.starts()[-1:], tables).by_day_and_domain())
+        return re.findall(r"PushedFilters: .*GreaterThanOrEqual\(publication_date,([-\d]+)", plan)
+
+    assert pushed_from(META_RECENT_FIELD) == ["2025-11-11"]
+    assert pushed_from(META_RECENT_FIELD, META_DAILY) == ["2025-11-08"]
+    assert pushed_from(META_DAILY, META_MAIN) == []
+
+
+def test_the_random_card_is_fetched_by_its_id_without_a_shuffle(sample, plan_of):
+    plan = plan_of(random_card(sample.works, seed=1))
+    assert re.search(r"PushedFilters: .*EqualTo\(id", plan) and "Exchange" not in plan
+
+
+def test_the_newest_uploads_are_found_without_shuffling_their_bodies(sample, plan_of):
+    assert "hashpartitioning" not in plan_of(newest_uploads(sample.day_files))
 
 
 def test_a_hot_key_is_split_when_rows_meet_their_own_totals(spark, plan_of):

@@ -7,13 +7,14 @@ import pytest
 from citewell.functions.text import StopWords
 from citewell.operators.sampling import draw_one
 from citewell.operators.tfidf import top_terms
-from citewell.plans.progress import RECOMMENDING, BranchesFailed, finished_dates
+from citewell.plans.progress import COUNTING, RECOMMENDING, BranchesFailed, finished_dates, mark_finished
 from citewell.plans.recommend.highlights import HIGHLIGHT, store_highlights, unrepeated_best_per_domain
 from citewell.plans.recommend.keywords import TITLE_KEYWORD, drawn_ranks, store_keyword_picks
 from citewell.plans.recommend.random_picks import answer_random_presses, random_work_card
 from citewell.plans.recommend.references import REF_WORK, most_cited, store_most_cited
 from citewell.plans.recommend.run import run_recommendations
-from tests.builders import at, day, frame, press, record, topic, url, work
+from citewell.plans.serving.publish import run_publishing
+from tests.builders import at, day, frame, press, record, topic, upload, url, work
 from tests.checks import assert_same_rows, failing, rows, spec_rows, values
 from tests.odd_tables import odd_tables
 
@@ -104,6 +105,45 @@ def test_a_failed_branch_blocks_no_other_and_a_retry_completes_the_run(odd, ware
     assert finished_dates(warehouse, RECOMMENDING) == {day(11)}
 
 
+def test_a_run_that_was_sound_and_is_now_refused_loses_its_references_and_waits(inputs_of, warehouse):
+    citing = [{"id": url(9), "referenced_works": [url(1)]}]
+    sound = [upload(10 * run + back, run, run - back, citing) for run in (10, 11) for back in range(7)]
+    mark_finished(warehouse, COUNTING, [day(10), day(11)])
+    run_recommendations(inputs_of(works=[work(1)], day_files=sound), warehouse)
+    assert run_publishing(warehouse) == ([day(10), day(11)], [])
+
+    run_recommendations(inputs_of(works=[work(1)], day_files=[*sound, upload(999, 10, 8, "[{")]), warehouse)
+    assert values(warehouse.read(REF_WORK), "execution_date") == [day(11)]
+    assert run_publishing(warehouse) == ([day(11)], [day(10)])
+
+
+def test_replies_take_precedence_over_the_catalog(inputs_of):
+    answers = [(1, 200, "{}"), (1, 404, None), (2, 404, None), (2, 200, '{"display_name": "fresh"}'), (2, 200, "{")]
+    inputs = inputs_of(
+        works=[work(number, display_name="catalogued") for number in (1, 4, 5, 6)],
+        landed_works=[record(1, 9, 99, referenced_works=[url(number) for number in range(1, 7)])],
+        detail_replies=[
+            {"reply_id": n, "work_url": url(number), "fetched_at": at(20), "http_status": status, "body": body}
+            for n, (number, status, body) in enumerate([*answers, (4, 500, None)])
+        ],
+    )
+    resolved = most_cited(inputs.landed_works, inputs.works, inputs.detail_replies)
+    expected = [(2, "fresh", 3), (4, "catalogued", None), (5, "catalogued", None)]
+    assert rows(resolved, "rank", "title", "reply_id") == expected
+
+
+def test_the_keyword_finds_its_work_in_another_inflection_only_on_request(inputs_of, warehouse):
+    titles = ["Coral reefs", "Coral reefs", "Dark matter", "Gut flora"]
+    inputs = inputs_of(
+        works=[work(1, lang="en", display_name="Corals of the reef")],
+        landed_works=[record(n, 9, 1, display_name=title) for n, title in enumerate(titles)],
+        stop_words=[{"word": word, "kind": "general"} for word in ("of", "the")],
+    )
+    for any_inflection, expected in ((False, []), (True, [("coral reefs", url(1))])):
+        store_keyword_picks(warehouse, inputs.landed_works, inputs, any_inflection=any_inflection)
+        assert rows(warehouse.read(TITLE_KEYWORD), "keyword", "work_url") == expected
+
+
 def picked_one_date_at_a_time(records: list[dict]) -> list[tuple]:
     picks = {}
     for run_date in sorted({row["execution_date"] for row in records}):
