@@ -3,8 +3,6 @@
 The windows here are per work, over at most one row for each run date.
 """
 
-from itertools import pairwise
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -47,37 +45,35 @@ def versions(batch: DataFrame) -> DataFrame:
 
 def changes_between_runs(batch: DataFrame) -> DataFrame:
     """Per run but the first, how many works came, went, changed and stayed since the run before."""
+    dates = [None, *distinct_values(batch, "execution_date"), None]
     runs = small_frame(
         batch.sparkSession,
-        pairwise(distinct_values(batch, "execution_date")),
-        "previous_date date, execution_date date",
+        zip(dates, dates[1:], dates[2:], strict=False),
+        "previous_date date, execution_date date, next_date date",
     )
-    # A record takes part in two comparisons: as the old side of one and the new side of another.
-    roles = runs.selectExpr("*", "explode(array(previous_date, execution_date)) AS landed_on")
     compared = ", ".join(name for name in RECORD_TYPES if name != "id")
-    records = batch.selectExpr(
-        "execution_date AS landed_on", "id", "record_id", f"struct({compared}) AS state"
-    )
-    pairs = (
-        records.join(F.broadcast(roles), "landed_on")
-        .groupBy("execution_date", "previous_date", "id")
-        .agg(
-            *measures(
-                old="max_by(state, if(landed_on = previous_date, record_id, NULL))",
-                new="max_by(state, if(landed_on = execution_date, record_id, NULL))",
-            )
+    too_old = f"coalesce(state.publication_date < {window_start('next_date')}, false)"
+    # A sighting is compared with the run before it and, if the work is then missing, with the run after.
+    sightings = (
+        last_read_records(batch.repartition("id"), f"struct({compared}) AS state")
+        .join(F.broadcast(runs), "execution_date")
+        .selectExpr(
+            *runs.columns,
+            f"""CASE WHEN lag(execution_date) OVER ({_BY_RUN}) IS DISTINCT FROM previous_date THEN 'added'
+                     WHEN lag(state) OVER ({_BY_RUN}) = state THEN 'unchanged'
+                     ELSE 'changed' END AS arrival""",
+            f"""CASE WHEN lead(execution_date) OVER ({_BY_RUN}) <=> next_date THEN NULL
+                     WHEN {too_old} THEN 'aged_out'
+                     ELSE 'vanished' END AS departure""",
         )
     )
-    too_old = f"coalesce(old.publication_date < {window_start('execution_date')}, false)"
-    return pairs.groupBy("execution_date", "previous_date").agg(
-        *measures(
-            added="count_if(old IS NULL)",
-            aged_out=f"count_if(new IS NULL AND {too_old})",
-            vanished=f"count_if(new IS NULL AND NOT {too_old})",
-            changed="count_if(old <> new)",
-            unchanged="count_if(old = new)",
-        )
+    events = sightings.selectExpr(
+        """stack(2, execution_date, previous_date, arrival, next_date, execution_date, departure)
+           AS (execution_date, previous_date, event)"""
     )
+    kinds = ("added", "aged_out", "vanished", "changed", "unchanged")
+    counts = {kind: f"count_if(event = '{kind}')" for kind in kinds}
+    return events.dropna().groupBy("execution_date", "previous_date").agg(*measures(**counts))
 
 
 def work_history(spark: SparkSession, data_dir: str) -> DataFrame:
