@@ -5,6 +5,8 @@ documents table does not have, and gives an empty result for an empty input. ``c
 states how null ids and repeated rows count.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,7 +17,8 @@ from citewell.llm.minhash import Similarity, drop_near_duplicates
 from citewell.llm.mixing import Recipe, mix_sources
 from citewell.llm.steps import store
 from citewell.llm.substring_dedup import remove_seen_passages
-from citewell.sources.scratch import discard
+from citewell.session import build_session
+from citewell.sources.scratch import discard, release_scratch
 
 # Shorter repeats are mostly stock phrases and notices, which are no reason to cut into a text.
 PASSAGE_WORDS = 50
@@ -75,3 +78,18 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         given, docs = docs, store(stage(spark, docs, sf_dir))
         discard(given)
     return docs
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description="Turn raw documents into a training mix.")
+    parser.add_argument("data", help="folder with documents.parquet and benchmark.parquet")
+    parser.add_argument("to", help="new folder for the mix as Parquet")
+    args, spark = parser.parse_args(), build_session()
+    try:
+        run(spark, args.data).write.parquet(args.to)
+    finally:
+        release_scratch(spark)
+
+
+if __name__ == "__main__":
+    main()
