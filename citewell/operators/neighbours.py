@@ -20,6 +20,7 @@ from citewell.functions.sql import measures
 from citewell.operators.joins import join_per_key
 from citewell.operators.parallelism import spread
 from citewell.operators.ranking import top_per_group
+from citewell.operators.tiles import join_in_tiles
 from citewell.sources.scratch import materialize
 
 # Similarities are ranked at six decimals, so bounds leave this much room for ties.
@@ -117,10 +118,9 @@ def _contenders(probes: DataFrame, postings: DataFrame, limit: int) -> DataFrame
     long_enough = join_per_key(postings, needed, ["term"]).where("reach >= needed")
     firsts = top_per_group(long_enough, ["rest_hash", "term", "weight", "rest"], ["doc"], limit + 1)
     index = _as_other(firsts, "term", _range_keys("reach", is_limit=False))
-    # The planner does not see how far the keys multiply either side, so it must not broadcast one.
+    limits = probes.selectExpr("*", _range_keys("bar / reach", is_limit=True))
     return (
-        probes.selectExpr("*", _range_keys("bar / reach", is_limit=True))
-        .join(index.hint("merge"), ["term", "range_key"])
+        join_in_tiles(limits, index, ["term", "range_key"], "doc")
         .where(f"doc <> other AND {_BOUND} >= bar")
         .selectExpr("doc", "other", "size <= other_size AS is_shorter")
         .distinct()

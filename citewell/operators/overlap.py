@@ -13,7 +13,7 @@ from citewell.operators.joins import join_per_key
 from citewell.operators.numbering import number_rows
 from citewell.operators.parallelism import spread, widen
 from citewell.operators.ranking import first_per_group
-from citewell.operators.tiles import TILE_SIZE, tiles
+from citewell.operators.tiles import join_in_tiles, tiles
 from citewell.sources.scratch import materialize
 
 # Shuffling one more key costs about as much as holding so many pairs of sets against each other.
@@ -68,28 +68,17 @@ def _prefix_keys(ordered: DataFrame, prefix: str, key_cost: float) -> DataFrame:
     )
 
 
-def _tiled(keys: DataFrame, side: str, other_side: str) -> DataFrame:
-    """A side of the join: each set lies in one of its key's ``parts``, and meets all of the other side."""
-    return keys.selectExpr(
-        "key",
-        *(f"{name} AS {name}_{side}" for name in _DESCRIPTION),
-        f"pmod(xxhash64(set), parts) AS part_{side}",
-        f"explode(sequence(0L, parts - 1)) AS part_{other_side}",
-    )
-
-
 def _candidates(distinct: DataFrame, min_shared: int, min_overlap: float, key_cost: float) -> DataFrame:
     ordered = materialize(_ordered(distinct))
     keys = materialize(_prefix_keys(ordered, _prefix_length(min_overlap, min_shared), key_cost))
-    crowds = keys.groupBy("key").count().where("count > 1")
-    keys = join_per_key(keys, crowds.selectExpr("key", f"ceil(count / {TILE_SIZE}) AS parts"), ["key"])
     # The smaller of two sets shares more of its items, so a shorter prefix will do for it.
     of_smaller = keys.where(f"depth <= {_prefix_length(2 * min_overlap / (1 + min_overlap), min_shared)}")
-    larger, smaller = _tiled(keys, "a", "b"), _tiled(of_smaller, "b", "a")
+    larger = keys.selectExpr("key", *(f"{name} AS {name}_a" for name in _DESCRIPTION))
+    smaller = of_smaller.selectExpr("key", *(f"{name} AS {name}_b" for name in _DESCRIPTION))
     # The bit maps differ in no more places than the sets differ in items.
     differing = "bit_count(low_bits_a ^ low_bits_b) + bit_count(high_bits_a ^ high_bits_b)"
     return (
-        larger.join(smaller.hint("shuffle_merge"), ["key", "part_a", "part_b"])
+        join_in_tiles(larger, smaller, ["key"], "set_a")
         .where("size_b < size_a OR size_b = size_a AND set_b < set_a")
         .where(f"size_b + 1e-9 >= size_a * {min_overlap}D")
         .where(f"{differing} <= (size_a + size_b) * {(1 - min_overlap) / (1 + min_overlap)}D + 1e-9")

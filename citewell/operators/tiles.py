@@ -1,10 +1,14 @@
-"""Cutting groups of any size into pieces that fit a row."""
+"""Cutting groups of any size into pieces that fit a row or a task."""
+
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
 from citewell.functions.sql import measures
+from citewell.sources.scratch import materialize
 
 TILE_SIZE = 256
+JOIN_TILE_SIZE = 2048
 
 
 def tiles(frame: DataFrame, key: str, member: str, size: int = TILE_SIZE) -> DataFrame:
@@ -18,3 +22,23 @@ def tiles(frame: DataFrame, key: str, member: str, size: int = TILE_SIZE) -> Dat
         .selectExpr("*", f"monotonically_increasing_id() DIV {size} AS piece")
     )
     return numbered.groupBy(key, "piece").agg(*measures(tile=f"collect_list({member})")).drop("piece")
+
+
+def join_in_tiles(
+    left: DataFrame, right: DataFrame, keys: Sequence[str], member: str, size: int = JOIN_TILE_SIZE
+) -> DataFrame:
+    """An inner join for keys that may have many rows on both sides. ``left`` is read twice.
+
+    Such a key is small going in and quadratic coming out, which adaptive execution cannot see. Its left
+    rows are therefore dealt by ``member`` into tiles of about ``size``, and its right rows sent to each.
+    A task's output is then in proportion to its input. Neither side is ever broadcast.
+    """
+    crowded = left.groupBy(*keys).agg(*measures(_tiles=f"ceil(count(*) / {size})")).where("_tiles > 1")
+    crowded = materialize(crowded)
+
+    def dealt(rows: DataFrame, tile: str) -> DataFrame:
+        return rows.join(crowded, keys, "left").selectExpr("* EXCEPT (_tiles)", f"{tile} AS _tile")
+
+    in_one = dealt(left, f"pmod(xxhash64({member}), coalesce(_tiles, 1))")
+    in_all = dealt(right, "explode(sequence(0L, coalesce(_tiles, 1) - 1))")
+    return in_one.join(in_all.hint("merge"), [*keys, "_tile"]).drop("_tile")

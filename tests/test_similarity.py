@@ -12,9 +12,10 @@ from citewell.operators import cooccurrence, overlap
 from citewell.operators.cooccurrence import top_companions
 from citewell.operators.neighbours import nearest_neighbours
 from citewell.operators.overlap import overlapping_pairs
-from citewell.operators.tiles import tiles
+from citewell.operators.tiles import join_in_tiles, tiles
 from citewell.plans.titles.related import approx_related_titles
 from citewell.plans.titles.search import answered_title_searches, title_search_stemmed
+from citewell.session import overridden
 from citewell.sources.scratch import materialize
 from tests.builders import frame, url, work
 from tests.checks import assert_same_rows, rows, spec_rows, values
@@ -108,9 +109,13 @@ def test_a_long_list_of_common_entries_gets_one_key_per_entry(spark, stored_rows
     assert max(stored_rows) <= 2 * 601
 
 
-def test_a_key_of_many_sets_is_joined_in_tiles(spark):
-    sets = spark.range(600).selectExpr("id", "array_append(sequence(-9L, -1L), id) AS items")
-    assert overlapping_pairs(sets, 5, 0.5).count() == 600 * 599 // 2
+def test_a_crowded_key_is_joined_by_many_tasks_and_loses_no_pair(spark):
+    left, right = (spark.range(600).selectExpr("if(id < 500, 0, id) AS key", f"id AS {side}") for side in "ab")
+    with overridden(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        pairs = join_in_tiles(left, right, ["key"], "a", size=20).selectExpr("*", "spark_partition_id() AS task")
+        per_task = values(pairs.groupBy("task").count(), "count")
+    assert sum(per_task) == pairs.select("a", "b").distinct().count() == 500 * 500 + 100
+    assert max(per_task) < sum(per_task) / 2
 
 
 @pytest.fixture(scope="module")
