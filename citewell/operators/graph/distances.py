@@ -14,17 +14,18 @@ _SHORTCUT_BUDGET = 2_000_000
 
 
 def _advance(frontier: DataFrame, hops: DataFrame, reached: DataFrame) -> DataFrame:
-    """The nodes one hop from the frontier that have not been reached yet."""
-    arrivals = hops.join(frontier.withColumnRenamed("node", "target"), "target").selectExpr(
-        "origin", "source AS node", "distance + length AS distance", "true AS is_new"
-    )
-    return (
-        arrivals.union(reached.selectExpr("*", "false"))
-        .groupBy("origin", "node")
-        .agg(*measures(distance="min(distance)", is_new="every(is_new)"))
-        .where("is_new")
-        .drop("is_new")
+    """The nodes one hop from the frontier that have not been reached yet, stored."""
+    arrivals = materialize(
+        hops.join(frontier.withColumnRenamed("node", "target"), "target")
+        .groupBy("origin", "source")
+        .agg(*measures(distance="min(distance + length)"))
+        .withColumnRenamed("source", "node")
     )
+    # Spark now knows how few the arrivals are, and while they are few it only scans what was reached.
+    known = reached.join(arrivals, ["origin", "node"], "left_semi")
+    layer = materialize(arrivals.join(known, ["origin", "node"], "left_anti"))
+    discard(arrivals)
+    return layer
 
 
 def _open_hops(hops: DataFrame, frontier: DataFrame, reached: DataFrame) -> DataFrame:
@@ -84,7 +85,7 @@ def distances_to(origins: DataFrame, edges: DataFrame, plain_steps: int = _PLAIN
                 discard(hops)
                 hops, stride = doubled, 2 * stride
         depth += stride
-        layer = materialize(_advance(frontier, hops, reached))
+        layer = _advance(frontier, hops, reached)
         layers.append(layer)
         frontier = layer.where(f"distance = {depth}")
     return reduce(DataFrame.union, layers)
