@@ -62,7 +62,6 @@ def test_groups_are_never_parted():
 
 def test_task_code_runs_where_the_package_is_not_installed(tmp_path):
     script = "import pickle, sys, pyarrow; print(pickle.load(sys.stdin.buffer).of(pyarrow.array(['a b'])).counts())"
-    answer = subprocess.check_output(
-        [sys.executable, "-c", script], input=cloudpickle.dumps(Words), cwd=tmp_path, env=os.environ | {"PYTHONPATH": ""}
-    )
+    elsewhere = {"cwd": tmp_path, "env": os.environ | {"PYTHONPATH": ""}}
+    answer = subprocess.check_output([sys.executable, "-c", script], input=cloudpickle.dumps(Words), **elsewhere)
     assert answer.strip() == b"[2]"

@@ -21,8 +21,9 @@ def conversations() -> list[tuple]:
     for conv_id in range(30):
         roles = ["system"] * (conv_id % 2) + ["user", "assistant"] * (300 if conv_id == 1 else conv_id // 3)
         turns += [(conv_id, 10 * n, role, " ".join(words(chance, chance.randrange(9)))) for n, role in enumerate(roles)]
-    odd = [(0, "user", None), (1, None, "who"), (None, "assistant", "last"), (2, "tool", "[/TEXT]\\"), (3, "system", "late")]
-    odd += [(4, "assistant", "b 😀"), (4, "assistant", "a"), (4, "assistant", "a"), (5, "assistant", "long " * 50_000)]
+    odd = [(0, "user", None), (1, None, "who"), (None, "assistant", "last"), (2, "tool", "[/TEXT]\\")]
+    odd += [(3, "system", "late"), *((4, "assistant", tied) for tied in ("b 😀", "a", "a"))]
+    odd += [(5, "assistant", "long " * 50_000)]
     return turns + [(conv_id, *turn) for conv_id in (40, None) for turn in odd]
 
 
@@ -31,7 +32,8 @@ def digests(turns: list[tuple]):
         own = [(turn is None, turn or 0, role or "", text or "") for key, turn, role, text in turns if key == conv_id]
         spoken = "".join(f"{role}\n{text}\n" for *_, role, text in sorted(own))
         answers = "".join(text for *_, role, text in sorted(own) if role == "assistant")
-        yield conv_id, len(own), hashlib.sha256(spoken.encode()).hexdigest(), len(answers), hashlib.sha256(answers.encode()).hexdigest()
+        of_turns, of_answers = (hashlib.sha256(text.encode()).hexdigest() for text in (spoken, answers))
+        yield conv_id, len(own), of_turns, len(answers), of_answers
 
 
 @settings(deadline=None, derandomize=True, database=None)

@@ -36,7 +36,9 @@ def test_overlaps_equal_brute_force(spark, monkeypatch, broadcast_tokens):
     passages = [words(chance, count) for count in (40, 25, 14, 13, 12, 7, 6)] + [["la"] * 20]
     items = [*enumerate(map(" ".join, passages)), (20, None), (21, ""), (None, " ".join(passages[1]))]
     texts = [
-        words(chance, chance.choice([0, 9])) + edited(chance, passage, changes)[cut:] + words(chance, chance.choice([0, 9]))
+        words(chance, chance.choice([0, 9]))
+        + edited(chance, passage, changes)[cut:]
+        + words(chance, chance.choice([0, 9]))
         for passage in passages
         for changes in (0, 1, 2, 3, 5)
         for cut in (0, 4)

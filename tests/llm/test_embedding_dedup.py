@@ -39,13 +39,17 @@ def scattered_vectors() -> list[tuple]:
     vectors += [vectors[0]] * 40 + [([1e300, 1e300], 0), ([1e-300, 1e-300], 0), ([1.0, 1.0, 0.0], 0)]
     odd = [None, [], [0.0, 0.0], [1.0, None], [1.0, math.nan], [1.0, math.inf]]
     vectors += ([(embedding, 0) for embedding in odd] + [([1.0, 1.0], None)]) * 2
-    numbered = [(int(number), *vector) for number, vector in zip(chance.permutation(len(vectors)), vectors, strict=True)]
+    numbered = [
+        (int(number), *vector)
+        for number, vector in zip(chance.permutation(len(vectors)), vectors, strict=True)
+    ]
     return [*numbered, numbered[5], (None, *vectors[7]), (None, [-1.0, 0.0], 0)]
 
 
 @pytest.mark.parametrize("block_size", [1024, 20])
 def test_links_and_groups_equal_brute_force(spark, block_size):
-    found = embedding_groups(with_clashing_columns(table(spark, scattered_vectors(), EMBEDDINGS)), block_size=block_size)
+    vectors = with_clashing_columns(table(spark, scattered_vectors(), EMBEDDINGS))
+    found = embedding_groups(vectors, block_size=block_size)
     assert_same_rows(rows(found), brute_force(scattered_vectors(), 0.93))
 
 

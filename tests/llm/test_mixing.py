@@ -15,7 +15,8 @@ def corpus() -> list[tuple]:
     sources = chance.choices(["a", "B", "big", "é", "😀", "\uffee", None], [2, 2, 12, 4, 1, 9, 3], k=1200)
     docs = [(n, "word\n" * chance.randrange(1, 60), None, source) for n, source in enumerate(sources)]
     odd = [(2000 + n, text, None, "big") for n, text in enumerate(ODD_TEXTS)]
-    return [*docs, *odd, docs[0], (None, "no id", None, "a"), (3000, "", None, "mute"), (3001, "w " * 9000, None, "big")]
+    odd += [docs[0], (None, "no id", None, "a"), (3000, "", None, "mute"), (3001, "w " * 9000, None, "big")]
+    return docs + odd
 
 
 def reshared(sizes: dict, weights: dict, total: float) -> dict:
@@ -57,7 +58,8 @@ def test_a_deep_tree_meets_the_targets_and_agrees_with_itself(spark):
 
     planned = Counter(doc_id for doc_id, *_, copies, _ in plan for _ in range(copies))
     mixed = rows(mix_sources(docs.repartition(7, "text"), recipe), "doc_id", "copy", "size")
-    assert Counter(mixed) == {(doc_id, n + 1, "untouched"): 1 for doc_id, copies in planned.items() for n in range(copies)}
+    expected = [(doc_id, n + 1, "untouched") for doc_id, copies in planned.items() for n in range(copies)]
+    assert Counter(mixed) == Counter(expected)
 
 
 def test_weights_by_name_leave_other_sources_out(spark):

@@ -91,4 +91,5 @@ def test_the_query_judges_every_page(spark, sample_dir):
     judged = page_verdicts(spark, str(sample_dir))
     assert rows(judged, "page_id") == rows(spark.read.parquet(f"{sample_dir}/pages.parquet"), "page_id")
     allowed = {(host + path, verdict) for host, path, verdict in CRAWL_RULES} | {(None, "allow"), (None, "block")}
-    assert {("com/", "allow"), ("example.com/en/", "block"), (None, "allow")} <= set(rows(judged, "rule", "verdict")) <= allowed
+    usual = {("com/", "allow"), ("example.com/en/", "block"), (None, "allow")}
+    assert usual <= set(rows(judged, "rule", "verdict")) <= allowed
