@@ -208,4 +208,4 @@ def page_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Allow or block every crawled page, by ``CRAWL_RULES`` and by what its host's pages look like."""
     pages = read_table(spark, data_dir, "pages")
     rules = small_frame(spark, CRAWL_RULES, RULE_SCHEMA)
-    return judge_urls(pages.select("page_id", "url"), rules, learn_reputation(label_pages(pages)))
+    return judge_urls(pages.select("page_id", "url"), rules, learn_reputation(label_pages(pages))).drop("url")
