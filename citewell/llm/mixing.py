@@ -20,6 +20,7 @@ from citewell.llm.arrays import piecewise
 from citewell.llm.corpus import KEY, NO_ID, keyed, packed, read_table, unpacked, without_repeats
 from citewell.llm.steps import store, with_positions
 from citewell.llm.words import Words
+from citewell.operators.parallelism import spread
 from citewell.sources.control import small_frame
 
 
@@ -97,8 +98,9 @@ def _rounded(documents: DataFrame, largest_source: int, recipe: Recipe) -> DataF
             f"xxhash64({hashed}, 'turn') AS turn",
             f"shiftrightunsigned(xxhash64({hashed}, 'draw'), 11) / pow(2, 53) AS draw",
         )
-        level = store(placed.groupBy("origin", "node").applyInArrow(_round_node, placed.schema))
-        level = level.select(documents.columns)
+        # Rows that a join has dealt out by source alone would otherwise stay so, a whole source to a task.
+        nodes = spread(placed, "origin", "node").groupBy("origin", "node")
+        level = store(nodes.applyInArrow(_round_node, placed.schema)).select(documents.columns)
         settled, pending = settled.union(level.where(is_whole)), level.where(~is_whole)
     return settled.union(pending).withColumn("copies", F.expr("bigint(round(copies))"))
 
