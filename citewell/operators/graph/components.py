@@ -1,54 +1,77 @@
-"""Connected components by randomised contraction (Bögeholz, Brand and Todor, 2020)."""
+"""Connected components by repeated contraction.
 
+Every task merges the nodes that its own edges connect, and names each group after a random member, its
+root. A node that got different roots in different tasks connects these roots, and such connections are
+the edges of the next level. A star is gone after two levels, and a chain shrinks by a constant factor
+in each, so the number of levels grows with the logarithm of the graph at most.
+"""
+
+import sys
+from collections.abc import Iterable, Iterator
+from functools import partial
+from itertools import batched
+
+import numpy as np
+import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 
 from citewell.functions.sql import measures
-from citewell.sources.scratch import discard, materialize
+from citewell.operators.joins import join_per_key
+from citewell.sources.scratch import materialize
 
+# Task code travels with the job, so executors need not have this package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-def _merge_with_neighbours(edges: DataFrame) -> DataFrame:
-    """Each node's ``label``: the smallest hash among itself and its neighbours.
+# A task merges so many Arrow batches of edges at a time, which bounds its memory.
+_BATCHES_AT_ONCE = 50
 
-    The hash of a bigint is one-to-one, so labels never collide. Its order is as good as random,
-    which shrinks even a long chain by a constant factor in every pass.
-    """
-    return (
-        edges.selectExpr(
-            "explode(array(source, target)) AS node", "least(xxhash64(source), xxhash64(target)) AS label"
-        )
-        .groupBy("node")
-        .agg(*measures(label="min(label)"))
-    )
 
+def smallest_connected(size: int, ends: np.ndarray) -> np.ndarray:
+    """For each of ``size`` items, the smallest that the pairs in the columns of ``ends`` connect it with."""
+    roots = np.arange(size)
+    while (ends := ends[:, ends[0] != ends[1]]).size:
+        np.minimum.at(roots, ends.max(axis=0), ends.min(axis=0))
+        while not np.array_equal(roots, roots[roots]):
+            roots = roots[roots]
+        ends = roots[ends]
+    return roots
 
-def _contract(edges: DataFrame, labels: DataFrame) -> DataFrame:
-    return (
-        edges.join(labels.toDF("source", "a"), "source")
-        .join(labels.toDF("target", "b"), "target")
-        .where("a <> b")
-        .selectExpr("least(a, b) AS source", "greatest(a, b) AS target")
-        .distinct()
-    )
+
+def _merge(batches: Iterable[pa.RecordBatch], level: int) -> Iterator[pa.RecordBatch]:
+    # Multiplying by an odd number is one-to-one, so all tasks rank the nodes alike and without ties.
+    first, second = np.random.default_rng(level).integers(2**63, size=2) | 1
+    for some in batched(batches, _BATCHES_AT_ONCE):
+        edges = pa.concat_batches(some)
+        nodes, ends = np.unique([edges["source"].to_numpy(), edges["target"].to_numpy()], return_inverse=True)
+        order = np.argsort((nodes * first).byteswap() * second)
+        nodes, ends = nodes[order], np.argsort(order)[ends.reshape(2, -1)]
+        yield pa.record_batch({"node": nodes, "root": nodes[smallest_connected(len(nodes), ends)]})
+
+
+def _contract(rooted: DataFrame) -> DataFrame:
+    """Edges between the roots of each node, which has at most one from every merge."""
+    roots = rooted.groupBy("node").agg(*measures(roots="collect_set(root)"))
+    return roots.selectExpr("roots[0] AS source", "explode(slice(roots, 2, size(roots))) AS target")
 
 
 def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
-    """Add to the nodes a ``component`` value that is equal where edges connect them, either way."""
+    """Add to the nodes a ``component``: one member of the group that edges connect, either way."""
     levels = []
-    while not levels or not edges.isEmpty():
-        levels.append(materialize(_merge_with_neighbours(edges)))
-        contracted = materialize(_contract(edges, levels[-1]))
-        if len(levels) > 1:
-            discard(edges)
-        edges = contracted
-
-    # A label that is no node of the next level is final. Going from the top down keeps joins small.
-    components = levels[-1].selectExpr("node", f"struct({len(levels)} AS level, label) AS component")
-    for level in reversed(range(1, len(levels))):
+    while not levels or not levels[-1].isEmpty():
+        merge = partial(_merge, level=len(levels))
+        levels.append(materialize(edges.select("source", "target").mapInArrow(merge, "node long, root long")))
+        edges = _contract(levels[-1])
+
+    # A root that is no node of the next level is final. Going from the top down keeps joins small.
+    components = levels.pop().toDF("root", "component").limit(0)
+    for rooted in reversed(levels):
         components = (
-            levels[level - 1]
-            .join(components.toDF("label", "component"), "label", "left")
-            .selectExpr("node", f"coalesce(component, struct({level} AS level, label)) AS component")
+            join_per_key(rooted, components, ["root"], "left")
+            .groupBy("node")
+            .agg(*measures(component="min(coalesce(component, root))"))
+            .toDF("root", "component")
         )
-    return nodes.join(components, "node", "left").selectExpr(
-        *nodes.columns, "coalesce(component, struct(0 AS level, node AS label)) AS component"
+    return nodes.join(components.toDF("node", "component"), "node", "left").selectExpr(
+        *nodes.columns, "coalesce(component, node) AS component"
     )

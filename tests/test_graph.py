@@ -6,11 +6,11 @@ from itertools import accumulate
 
 import numpy as np
 import pytest
-from pyspark.sql import GroupedData
 
 from citewell.operators.graph.components import connected_components
 from citewell.operators.graph.distances import distances_to
 from citewell.plans.citations.graph import citation_graph, linked_groups, reach_of_most_cited, standing
+from citewell.session import overridden
 from tests.builders import frame, url, work
 from tests.checks import assert_same_rows, rows
 
@@ -77,9 +77,10 @@ def test_groups_are_named_by_their_smallest_id_as_text(graph):
     assert_same_rows(rows(linked_groups(graph)), expected)
 
 
-def test_contraction_finds_the_groups_without_gathering_edges(spark, edges, monkeypatch):
-    monkeypatch.setattr(GroupedData, "applyInArrow", None)
-    found = connected_components(spark.range(WORKS).toDF("node"), edges)
+@pytest.mark.parametrize("edges_per_batch", ["10000", "1"])
+def test_contraction_finds_the_groups_however_few_edges_a_task_sees(spark, edges, edges_per_batch):
+    with overridden(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": edges_per_batch}):
+        found = connected_components(spark.range(WORKS).toDF("node"), edges.repartition(5))
     members = found.groupBy("component").agg({"node": "collect_list"}).collect()
     assert sorted(sorted(nodes) for _, nodes in members) == sorted(map(sorted, groups(citations())))
 
