@@ -34,6 +34,8 @@ from citewell.sources.scratch import discard
 # The chance that sketches hide a pair whose similarity is right at the threshold.
 MISS_CHANCE = 1e-9
 
+_SET = ("node", "n_shingles", "sketch", "text")
+
 
 class Similarity(NamedTuple):
     """What makes two documents near duplicates, and the sizes in which they are searched."""
@@ -80,8 +82,8 @@ def _sketch(batches: Iterable[pa.RecordBatch], similarity: Similarity) -> Iterat
         )
 
 
-def _post(sets: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
-    """The sets that can have a partner, each with its text and the values ``posted`` to the lists.
+def _post(sets: DataFrame, similarity: Similarity) -> DataFrame:
+    """The sets that can have a partner, each with the values ``posted`` to the lists.
 
     Similar sets share many retained values, so a set may stay out of the lists of all but one of that
     many, and still meets each partner in the list of their rarest common value. It skips the longest.
@@ -98,13 +100,11 @@ def _post(sets: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFram
     return (
         sets.join(shared, "node")
         .where(f"size(shared) >= {needed}")
-        .join(texts, KEY)
-        .dropDuplicates(KEY)
         .selectExpr(
+            *KEY,
             "node",
             "n_shingles",
             "sketch",
-            "binary(text) AS text",
             f"slice(shared, 1, size(shared) - {needed} + 1) AS posted",
             # The most typical text of a family leads it: few values of its own, and many copies.
             "struct(size(sketch) - size(shared), -copies, id, node) AS standing",
@@ -157,94 +157,84 @@ def _verify(batches: Iterable[pa.RecordBatch], similarity: Similarity) -> Iterat
         yield pa.record_batch({"source": sources, "target": targets})
 
 
-def _confirmed_links(
-    listed: DataFrame, visits: DataFrame, hosts: DataFrame, similarity: Similarity
-) -> DataFrame:
-    """Links between sets and the hosts of the blocks that they visit; both come as (node, block)."""
-
-    def meetings(visitors: DataFrame, *columns: str) -> DataFrame:
-        carried = listed.select("node", *columns)
-        blocks = hosts.join(carried, "node").groupBy("block")
-        blocks = blocks.agg(F.collect_list(F.struct("node", *columns)).alias("hosts"))
-        # A merge join keeps a block's visitors together, so its hosts are unpacked once per task.
-        return join_per_key(visitors.join(carried, "node"), blocks.hint("merge"), ["block"])
-
+def _confirmed_links(visits: DataFrame, blocks: DataFrame, similarity: Similarity) -> DataFrame:
+    """Links between the sets that visit a ``block`` and its ``hosts``."""
     numerator, denominator = similarity.ratio()
     union = f"slice(sort_array(array_union(sketch, host.sketch)), 1, {similarity.sketch_size})"
     estimate = f"size(array_intersect({union}, array_intersect(sketch, host.sketch))) / size({union})"
-    promising = meetings(visits, "n_shingles", "sketch").where(
+    # A merge join keeps a block's visitors together, so its hosts are unpacked once per task.
+    promising = join_per_key(visits, blocks.hint("merge"), ["block"]).where(
         f"""exists(hosts, host -> host.node <> node
             AND {denominator} * least(n_shingles, host.n_shingles)
                 >= {numerator} * greatest(n_shingles, host.n_shingles)
             AND {estimate} >= {similarity.least_overlap()} / {similarity.sketch_size})"""
     )
     verify = partial(_verify, similarity=similarity)
-    with_texts = meetings(promising.select("node", "block"), "text")
-    return store(with_texts.mapInArrow(verify, "source long, target long"))
+    return store(promising.select("block", "node", "text", "hosts").mapInArrow(verify, "source long, target long"))
 
 
-def _leaders(listed: DataFrame) -> DataFrame:
-    """For every set, the ``leader`` of best standing among the members of its lists."""
+def _with_leaders(listed: DataFrame) -> DataFrame:
+    """Add each set's ``leader``: the set of best standing among the members of its lists."""
     entries = listed.selectExpr("node", "standing", "explode(posted) AS value")
     heads = entries.groupBy("value").agg(*measures(head="min(standing)"))
-    return (
+    leaders = (
         join_per_key(entries.drop("standing"), heads, ["value"], "left")
         .groupBy("node")
         .agg(*measures(leader="min(head).node"))
     )
+    return listed.drop("standing").join(leaders, "node")
 
 
-def _camps(listed: DataFrame, leaders: DataFrame, links: DataFrame, similarity: Similarity) -> DataFrame:
-    """Every set's ``camp``: a leader's followers, or those that did not link with it, cut into pieces."""
-    members = (
-        listed.join(leaders, "node")
-        .join(links.toDF("node", "followed"), "node", "left")
-        .selectExpr(
-            "node",
-            "posted",
-            f"n_shingles + {similarity.sketch_size} AS weight",
-            "leader",
-            "node = leader OR followed IS NOT NULL AS connected",
-        )
+def _in_camps(led: DataFrame, to_leaders: DataFrame, similarity: Similarity) -> DataFrame:
+    """Add each set's ``camp``, a leader's followers or those that did not link with it, and its ``piece``."""
+    followers = to_leaders.selectExpr("source AS node", "true AS follows")
+    members = led.join(followers, "node", "left").selectExpr("*", "coalesce(follows, node = leader) AS connected")
+    weights = members.groupBy("leader", "connected").agg(
+        *measures(total=f"sum(n_shingles + {similarity.sketch_size})")
     )
-    weights = members.groupBy("leader", "connected").agg(*measures(total="sum(weight)"))
     pieces = f"ceil(total / {similarity.block_shingles})"
     return join_per_key(members, weights, ["leader", "connected"]).selectExpr(
-        "node",
+        *_SET,
         "posted",
         f"struct(total, leader, connected, {pieces} AS pieces) AS camp",
         f"pmod(xxhash64(node), {pieces}) AS piece",
     )
 
 
-def _open_visits(camps: DataFrame) -> DataFrame:
+def _open_visits(camped: DataFrame) -> DataFrame:
     """Where camps share a list, the members of the smaller visit all pieces of the larger.
 
     The members of an unconnected camp also visit its own pieces, up to the one that they are in.
     """
-    entries = camps.selectExpr("node", "camp", "piece", "explode(posted) AS value")
+    entries = camped.selectExpr("node", "camp", "explode(posted) AS value")
     present = entries.selectExpr("value", "camp AS other").distinct()
-    return (
+    met = (
         entries.join(present.hint("merge"), "value")
         .where("camp < other OR camp = other AND NOT camp.connected")
-        .selectExpr("node", "other AS camp", "if(camp = other, piece, other.pieces - 1) AS last_piece")
-        .distinct()
-        .selectExpr("node", "camp", "explode(sequence(0L, last_piece)) AS piece")
+        .groupBy("node")
+        .agg(*measures(others="collect_set(other)"))
+    )
+    return (
+        camped.join(met, "node")
+        .selectExpr("*", "explode(others) AS other")
+        .selectExpr(*_SET, "other", "explode(sequence(0L, if(camp = other, piece, other.pieces - 1))) AS piece")
+        .selectExpr(*_SET, "struct(other AS camp, piece) AS block")
     )
 
 
-def _spanning_links(listed: DataFrame, similarity: Similarity) -> DataFrame:
+def _spanning_links(sets: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
     """Confirmed links, enough of them to connect all sets that any links would."""
-    leaders = store(_leaders(listed))
-    followers = leaders.where("node <> leader").toDF("node", "block")
-    followed = followers.selectExpr("block AS node", "block").distinct()
-    to_leaders = _confirmed_links(listed, followers, followed, similarity)
-
-    camps = store(_camps(listed, leaders, to_leaders, similarity))
-    in_blocks = ("node", "struct(camp.leader, camp.connected, piece) AS block")
-    visits, hosts = _open_visits(camps).selectExpr(*in_blocks), camps.selectExpr(*in_blocks)
-    others = _confirmed_links(listed, visits, hosts, similarity)
-    discard(leaders, camps)
+    listed = store(_post(sets, similarity))
+    led = store(_with_leaders(listed).join(texts.selectExpr(*KEY, "binary(text) AS text"), KEY).dropDuplicates(KEY))
+    followers = led.where("node <> leader").selectExpr(*_SET, "leader AS block")
+    alone = led.select(F.col("node").alias("block"), F.array(F.struct(*_SET)).alias("hosts"))
+    to_leaders = _confirmed_links(followers, alone, similarity)
+
+    camped = store(_in_camps(led, to_leaders, similarity))
+    blocks = camped.groupBy(F.struct("camp", "piece").alias("block"))
+    blocks = blocks.agg(F.collect_list(F.struct(*_SET)).alias("hosts"))
+    others = _confirmed_links(_open_visits(camped), blocks, similarity)
+    discard(listed, led, camped)
     return to_leaders.union(others)
 
 
@@ -265,10 +255,9 @@ def _grouped(docs: DataFrame, similarity: Similarity) -> DataFrame:
         .agg(*measures(first="min(struct(id, version))", copies="count(*)", sketch="first(sketch)"))
         .selectExpr("* EXCEPT (first)", "first.*", "monotonically_increasing_id() AS node")
     )
-    listed = store(_post(sets, texts, similarity))
-    links = _spanning_links(listed, similarity)
+    links = _spanning_links(sets, texts, similarity)
     groups = with_group_minimum(sets.select("node", "digest", *KEY), links, "struct(id, version)")
-    discard(sets, listed)
+    discard(sets)
     return sketches.join(groups.select("digest", "smallest"), "digest", "left").selectExpr(
         *KEY, "n_shingles", "coalesce(smallest, struct(id, version)) AS first"
     )

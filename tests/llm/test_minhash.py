@@ -55,9 +55,9 @@ def test_a_large_family_costs_one_comparison_per_text_and_leaves_one_document(sp
     docs = [(number, " ".join(edited(chance, family, 1))) for number in range(1500)]
     docs += [(2000, other), (2000, other), (2001, other), (2002, None), (2003, "")]
 
-    def counting(listed, planned, *rest):
+    def counting(planned, *rest):
         visits.append(planned.count())
-        return confirm(listed, planned, *rest)
+        return confirm(planned, *rest)
 
     monkeypatch.setattr(minhash, "_confirmed_links", counting)
     kept = drop_near_duplicates(documents(spark, docs))
