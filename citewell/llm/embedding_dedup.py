@@ -22,6 +22,7 @@ from citewell.functions.sql import measures
 from citewell.llm.arrays import offsets_of, ranges
 from citewell.llm.corpus import read_table
 from citewell.llm.steps import store, with_group_minimum, with_positions
+from citewell.operators.graph.components import smallest_connected
 from citewell.operators.joins import join_per_key
 from citewell.operators.parallelism import spread
 
@@ -157,17 +158,6 @@ def _links_between(left: _Block, right: _Block, threshold: float, epsilon: float
     return np.nonzero(linked)
 
 
-def _roots(size: int, ends: np.ndarray) -> np.ndarray:
-    """For each of ``size`` items, the smallest that the pairs in ``ends`` connect it with."""
-    roots = np.arange(size)
-    while (ends := ends[:, ends[0] != ends[1]]).size:
-        np.minimum.at(roots, ends.max(axis=0), ends.min(axis=0))
-        while not np.array_equal(roots, roots[roots]):
-            roots = roots[roots]
-        ends = roots[ends]
-    return roots
-
-
 def _join_blocks(batches: Iterable[pa.RecordBatch], threshold: float, epsilon: float) -> Iterator[pa.RecordBatch]:
     """Per pair of blocks, a row for each linked point: its number of links, and one point that it reaches."""
     for batch in batches:
@@ -178,7 +168,7 @@ def _join_blocks(batches: Iterable[pa.RecordBatch], threshold: float, epsilon: f
             ends = np.stack([numbers[here], numbers[len(left.nodes) + there]])
             links = np.bincount(ends.ravel(), np.append(right.copies[there], left.copies[here]))
             linked = np.flatnonzero(links)
-            targets = nodes[_roots(len(nodes), ends)[linked]]
+            targets = nodes[smallest_connected(len(nodes), ends)[linked]]
             yield pa.record_batch({"source": nodes[linked], "target": targets, "links": links[linked].astype(np.int64)})
 
 
