@@ -13,8 +13,9 @@ import hashlib
 from collections.abc import Iterable, Iterator
 from fractions import Fraction
 from functools import partial
-from itertools import accumulate, pairwise
+from itertools import accumulate, batched, groupby, pairwise
 from math import comb
+from operator import itemgetter
 from typing import NamedTuple
 
 import numpy as np
@@ -29,12 +30,16 @@ from citewell.llm.corpus import KEY, NO_ID, keyed, packed, read_table, unpacked,
 from citewell.llm.steps import store, with_group_minimum
 from citewell.llm.words import Words
 from citewell.operators.joins import join_per_key
+from citewell.operators.parallelism import spread
 from citewell.sources.scratch import discard
 
 # The chance that sketches hide a pair whose similarity is right at the threshold.
 MISS_CHANCE = 1e-9
 
 _SET = ("node", "n_shingles", "sketch", "text")
+_NO_VALUE = 2**63 - 1
+_VISITORS_PER_LANE = 1000
+_LINKS_PER_BATCH = 10_000
 
 
 class Similarity(NamedTuple):
@@ -118,59 +123,82 @@ def _shingles(text: bytes, width: int) -> set[tuple[bytes, ...]]:
 
 
 class _Block:
-    """The full shingle sets of a block's hosts, against which one visitor after the other is held."""
+    """A few sets, its hosts, against which one visiting set after the other is held."""
 
     def __init__(self, hosts: list[dict], similarity: Similarity):
-        self.width, self.ratio = similarity.shingle_words, similarity.ratio()
-        self.numbers: dict[tuple[bytes, ...], int] = {}
-        sets = [_shingles(host["text"], self.width) for host in hosts]
-        self.sizes = np.array([len(shingles) for shingles in sets])
-        self.members = np.array(
-            [self.numbers.setdefault(shingle, len(self.numbers)) for shingles in sets for shingle in shingles]
-        )
-        self.nodes = np.array([host["node"] for host in hosts])
+        self.hosts, self.similarity = hosts, similarity
+        self.nodes, self.sizes = (np.array([host[name] for host in hosts]) for name in ("node", "n_shingles"))
         self.roots = self.nodes.copy()
-
-    def link(self, node: int, text: bytes) -> list[int]:
-        """The hosts that the visitor links with; one stands for all that earlier visitors connected."""
-        shingles = _shingles(text, self.width)
+        self.sketches = np.full((len(hosts), similarity.sketch_size), _NO_VALUE)
+        for sketch, host in zip(self.sketches, hosts, strict=True):
+            sketch[: len(host["sketch"])] = host["sketch"]
+        # The hosts' shingles are numbered only once a visitor has got past the estimate.
+        self.numbers: dict[tuple[bytes, ...], int] = {}
+        self.members = np.zeros(0, np.int64)
+
+    def estimates(self, sketch: list[int]) -> np.ndarray:
+        """For each host, the share of the least values of the union that both sets have."""
+        merged = np.sort(np.hstack([self.sketches, np.tile(sketch, (len(self.hosts), 1))]))
+        repeats = np.pad(merged[:, 1:] == merged[:, :-1], ((0, 0), (1, 0)))
+        retained = (np.cumsum(~repeats, axis=1) <= self.similarity.sketch_size) & (merged != _NO_VALUE)
+        return (retained & repeats).sum(axis=1) / (retained & ~repeats).sum(axis=1)
+
+    def common_shingles(self, text: bytes) -> np.ndarray:
+        width = self.similarity.shingle_words
+        if not self.numbers:
+            shingles = (shingle for host in self.hosts for shingle in _shingles(host["text"], width))
+            self.members = np.array([self.numbers.setdefault(shingle, len(self.numbers)) for shingle in shingles])
         held = np.zeros(len(self.numbers), np.int64)
-        held[[number for number in map(self.numbers.get, shingles) if number is not None]] = 1
-        common = np.add.reduceat(held[self.members], offsets_of(self.sizes)[:-1])
-        numerator, denominator = self.ratio
-        similar = denominator * common >= numerator * (self.sizes + len(shingles) - common)
-        partners = np.unique(self.roots[similar & (self.nodes != node)])
+        held[[number for number in map(self.numbers.get, _shingles(text, width)) if number is not None]] = 1
+        return np.add.reduceat(held[self.members], offsets_of(self.sizes)[:-1])
+
+    def connect(self, linked: np.ndarray) -> list[int]:
+        """One node for each group of the linked hosts that no earlier visitor has connected."""
+        partners = np.unique(self.roots[linked])
         if len(partners) > 1:
             self.roots[np.isin(self.roots, partners)] = partners[0]
         return partners.tolist()
 
 
-def _verify(batches: Iterable[pa.RecordBatch], similarity: Similarity) -> Iterator[pa.RecordBatch]:
-    current, block = None, None
-    for batch in batches:
-        links = []
-        for row, visit in enumerate(batch.drop_columns("hosts").to_pylist()):
-            if visit["block"] != current:
-                current, block = visit["block"], _Block(batch["hosts"][row].as_py(), similarity)
-            links += [(visit["node"], host) for host in block.link(visit["node"], visit["text"])]
-        sources, targets = np.array(links, np.int64).reshape(-1, 2).T
-        yield pa.record_batch({"source": sources, "target": targets})
+def _links(sets: Iterable[dict], similarity: Similarity) -> Iterator[tuple[int, int]]:
+    """The links among sets that come lane by lane, the hosts of each ahead of its visitors."""
+    (numerator, denominator), least_estimate = similarity.ratio(), similarity.least_overlap() / similarity.sketch_size
+    for _, lane in groupby(sets, itemgetter("block", "lane")):
+        hosts, block = [], None
+        for member in lane:
+            if not member["is_visitor"]:
+                hosts.append(member)
+                continue
+            block = block or _Block(hosts, similarity)
+            promising = (block.estimates(member["sketch"]) >= least_estimate) & (block.nodes != member["node"])
+            if promising.any():
+                common = block.common_shingles(member["text"])
+                similar = denominator * common >= numerator * (block.sizes + member["n_shingles"] - common)
+                yield from ((member["node"], host) for host in block.connect(promising & similar))
 
 
-def _confirmed_links(visits: DataFrame, blocks: DataFrame, similarity: Similarity) -> DataFrame:
-    """Links between the sets that visit a ``block`` and its ``hosts``."""
-    numerator, denominator = similarity.ratio()
-    union = f"slice(sort_array(array_union(sketch, host.sketch)), 1, {similarity.sketch_size})"
-    estimate = f"size(array_intersect({union}, array_intersect(sketch, host.sketch))) / size({union})"
-    # A merge join keeps a block's visitors together, so its hosts are unpacked once per task.
-    promising = join_per_key(visits, blocks.hint("merge"), ["block"]).where(
-        f"""exists(hosts, host -> host.node <> node
-            AND {denominator} * least(n_shingles, host.n_shingles)
-                >= {numerator} * greatest(n_shingles, host.n_shingles)
-            AND {estimate} >= {similarity.least_overlap()} / {similarity.sketch_size})"""
+def _confirmed_links(visits: DataFrame, hosts: DataFrame, similarity: Similarity) -> DataFrame:
+    """Links between the sets that visit a ``block`` and those that are its hosts.
+
+    The visitors of a crowded block are dealt into lanes, each with a copy of the hosts.
+    """
+
+    def verify(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        links = _links((row for batch in batches for row in batch.to_pylist()), similarity)
+        for some in batched(links, _LINKS_PER_BATCH):
+            yield pa.record_batch(list(zip(*some, strict=True)), ["source", "target"])
+
+    def dealt(sets: DataFrame, lane: str, is_visitor: bool) -> DataFrame:
+        sets = sets.join(crowded, "block", "left").fillna(1, "lanes")
+        return sets.selectExpr(*_SET, "block", f"{lane} AS lane", f"{is_visitor} AS is_visitor")
+
+    lanes = visits.groupBy("block").agg(*measures(lanes=f"ceil(count(*) / {_VISITORS_PER_LANE})"))
+    crowded = store(lanes.where("lanes > 1"))
+    in_lanes = dealt(visits, "pmod(hash(node), lanes)", True).union(
+        dealt(hosts, "explode(sequence(0L, lanes - 1))", False)
     )
-    verify = partial(_verify, similarity=similarity)
-    return store(promising.select("block", "node", "text", "hosts").mapInArrow(verify, "source long, target long"))
+    in_order = spread(in_lanes, "block", "lane").sortWithinPartitions("block", "lane", "is_visitor")
+    return store(in_order.mapInArrow(verify, "source long, target long"))
 
 
 def _with_leaders(listed: DataFrame) -> DataFrame:
@@ -227,13 +255,10 @@ def _spanning_links(sets: DataFrame, texts: DataFrame, similarity: Similarity) -
     listed = store(_post(sets, similarity))
     led = store(_with_leaders(listed).join(texts.selectExpr(*KEY, "binary(text) AS text"), KEY).dropDuplicates(KEY))
     followers = led.where("node <> leader").selectExpr(*_SET, "leader AS block")
-    alone = led.select(F.col("node").alias("block"), F.array(F.struct(*_SET)).alias("hosts"))
-    to_leaders = _confirmed_links(followers, alone, similarity)
+    to_leaders = _confirmed_links(followers, led.withColumn("block", F.col("node")), similarity)
 
     camped = store(_in_camps(led, to_leaders, similarity))
-    blocks = camped.groupBy(F.struct("camp", "piece").alias("block"))
-    blocks = blocks.agg(F.collect_list(F.struct(*_SET)).alias("hosts"))
-    others = _confirmed_links(_open_visits(camped), blocks, similarity)
+    others = _confirmed_links(_open_visits(camped), camped.withColumn("block", F.struct("camp", "piece")), similarity)
     discard(listed, led, camped)
     return to_leaders.union(others)
 

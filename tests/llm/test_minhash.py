@@ -65,6 +65,14 @@ def test_a_large_family_costs_one_comparison_per_text_and_leaves_one_document(sp
     assert visits == [1499, 0]
 
 
+def test_the_estimate_counts_only_the_least_values_of_the_union():
+    sketches = [[1, 2, 3, 4], [1, 3, 5, 6], [3], [7, 8, 9, 10]]
+    hosts = [{"node": 0, "n_shingles": len(sketch), "sketch": sketch} for sketch in sketches]
+    block = minhash._Block(hosts, Similarity(sketch_size=4))
+    assert block.estimates([1, 2, 3, 6]).tolist() == [3 / 4, 2 / 4, 1 / 4, 0]
+    assert block.estimates([3, 5]).tolist() == [1 / 4, 2 / 4, 1 / 2, 0]
+
+
 def test_a_sketch_too_small_to_be_safe_is_refused(spark):
     with pytest.raises(ValueError, match="too small"):
         near_duplicate_groups(documents(spark, []), Similarity(threshold=0.5, sketch_size=16))
