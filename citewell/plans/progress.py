@@ -4,6 +4,7 @@ import logging
 from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from datetime import date
+from uuid import uuid4
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
@@ -59,4 +60,4 @@ def withdraw_finished(warehouse: Warehouse, stage: str, run_dates: Iterable[date
     """Take back the markers of these run dates. Call it before the stage's output is changed again."""
     markers = _markers(warehouse, stage)
     for run_date in finished_dates(warehouse, stage).intersection(run_dates):
-        (markers / run_date.isoformat()).rename((markers / f"{run_date}.withdrawn").unique())
+        (markers / run_date.isoformat()).rename(markers / f"{run_date}.withdrawn-{uuid4().hex}")

@@ -3,6 +3,7 @@
 import logging
 import re
 from collections.abc import Callable
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -33,7 +34,8 @@ def _export(write: Callable[[str], None], target: Location, exported_name: str,
     if target.exists() and not replace:
         raise FileExistsError(f"{target} already exists")
 
-    fresh, earlier = (Location(target.spark, f"{target}.{state}").unique() for state in ("new", "replaced"))
+    fresh = Location(target.spark, f"{target}.new").unique()
+    earlier = Location(target.spark, f"{target}.replaced-{uuid4().hex}")
     try:
         write(fresh.path)
         if target.exists():
