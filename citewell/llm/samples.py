@@ -36,6 +36,7 @@ def draw_rows(labelled: DataFrame, bound: SampleBound, balanced: bool) -> DataFr
 
 def collect_sample(drawn: DataFrame, bound: SampleBound) -> pa.Table:
     """The ``label`` and whole ``text`` of as many drawn rows as the bound allows, lowest draws first."""
+    # The window follows the limit. Its one partition is named only so that Spark does not warn of it.
     in_order = "OVER (PARTITION BY everything ORDER BY draw, text, label ROWS UNBOUNDED PRECEDING)"
     return (
         drawn.where(f"octet_length(text) <= {bound.text_bytes}")

@@ -8,6 +8,7 @@ of its neighbours. Only built-in Spark functions are used.
 """
 
 from collections.abc import Sequence
+from itertools import pairwise
 from statistics import NormalDist
 from typing import NamedTuple
 
@@ -15,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from citewell.functions.sql import is_in, literal, measures
+from citewell.functions.text import lower_ascii
 from citewell.llm.corpus import on_all_cores, read_table, unpacked
 from citewell.llm.steps import store
 from citewell.operators.joins import join_per_key
@@ -37,7 +39,6 @@ RULE_SCHEMA = "host string, path string, verdict string"
 _LEVELS = ("everything", "suffix", "domain", "site")
 # A prior counts as between so many pages; the middle value serves where the data cannot tell.
 _WEAKEST_PRIOR, _USUAL_PRIOR, _STRONGEST_PRIOR = 2.0, 10.0, 200.0
-_CAPITALS = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 
 
 def _url_part(url: str, group: int) -> str:
@@ -45,17 +46,14 @@ def _url_part(url: str, group: int) -> str:
 
 
 def _host_of(url: str) -> str:
-    return _lower_cased(_url_part(url, 1))
-
-
-def _lower_cased(host: str) -> str:
-    return f"translate({host}, '{_CAPITALS}', '{_CAPITALS.lower()}')"
+    return lower_ascii(_url_part(url, 1))
 
 
 def _with_levels(hosts: DataFrame, compound_suffixes: Sequence[str]) -> DataFrame:
     """Add each host's ``site`` (without user, port or final dot), registered ``domain`` and ``suffix``."""
     is_address = r"site RLIKE r'^([0-9.]+|\[.*\])$'"
-    labels = f"if({is_in('substring_index(site, ' + literal('.') + ', -2)', compound_suffixes)}, 2, 1)"
+    is_compound = is_in("substring_index(site, '.', -2)", compound_suffixes)
+    labels = f"if({is_compound}, 2, 1)"
     return hosts.selectExpr(
         "*", r"regexp_replace(substring_index(host, '@', -1), r'\.?(:[0-9]*)?$', '') AS site"
     ).selectExpr(
@@ -150,16 +148,14 @@ def learn_reputation(outcomes: DataFrame, compound_suffixes: Sequence[str] = COM
     )
     sites = store(_with_levels(tallies.where("pages > 0"), compound_suffixes))
     (overall_rate,) = sites.selectExpr("coalesce(sum(bad) / sum(pages), 0D)").first()
-    strengths = {
-        level: _prior_strength(sites, parent, level) for parent, level in zip(_LEVELS, _LEVELS[1:], strict=False)
-    }
+    strengths = {level: _prior_strength(sites, parent, level) for parent, level in pairwise(_LEVELS)}
     return Reputation(sites, overall_rate, strengths, compound_suffixes)
 
 
 def _with_rules(hosts: DataFrame, rules: DataFrame) -> DataFrame:
     """Add the ``rules`` of each host and of the domains above it, the one that takes precedence first."""
     usable = rules.where("verdict IN ('allow', 'block')").selectExpr(
-        f"{_lower_cased('host')} AS tail", "coalesce(path, '') AS path", "verdict"
+        f"{lower_ascii('host')} AS tail", "coalesce(path, '') AS path", "verdict"
     )
     (most_labels,) = usable.selectExpr("coalesce(max(array_size(split(tail, '[.]'))), 1)").first()
     tails = f"array_distinct(transform(sequence(1, {most_labels}), n -> substring_index(host, '.', -n)))"
