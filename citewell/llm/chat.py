@@ -25,13 +25,13 @@ from sentencepiece import SentencePieceProcessor
 from citewell.functions.sql import measures
 from citewell.llm.chat_template import BEGIN, format_turn, parse_turns, unescape
 from citewell.llm.spans import SPAN_LIST
-from citewell.llm.steps import with_positions
+from citewell.llm.steps import store, with_positions
 from citewell.operators.joins import join_per_key
 from citewell.operators.parallelism import spread
 
 DEFAULT_TOKENIZER = "piece_bpe_32k.model"
 
-_WINDOW = f"""first_turn long, text string, loss_spans {SPAN_LIST},
+_WINDOW = f"""first_turn long, conversation_turns long, text string, loss_spans {SPAN_LIST},
     repeated_turns int, n_tokens long, over_budget boolean"""
 _DIGEST = "n_turns long, turns_sha256 string, loss_chars long, loss_sha256 string, formatted_chars long"
 _ROWS_PER_BATCH = 1000
@@ -112,7 +112,7 @@ def _cut_sections(sections: Iterable[dict], count_tokens: TokenCounter, budget:
         turns = [measured(turn["role"], turn["text"]) for turn in listed]
         history = sum(turn["place"] < section["first_place"] for turn in listed)
         room = budget.tokens - overhead - sum(turn.tokens for turn in system)
-        conversation = {"conv_id": section["conv_id"]}
+        conversation = {name: section[name] for name in ("conv_id", "conversation_turns")}
 
         if not turns and not section["first_place"]:
             yield conversation | {"first_turn": 0} | _window(system, 0, overhead, budget)
@@ -137,40 +137,62 @@ def _map_conversations(rows: DataFrame, function: Callable[..., Iterator[dict]],
     return rows.mapInArrow(apply, schema)
 
 
-def _sections(turns: DataFrame, budget: Budget) -> DataFrame:
-    """Each conversation as rows of a bounded number of turns, with the system turn and history to start on."""
-    placed = with_positions(
-        turns.selectExpr("conv_id", "turn", "coalesce(role, '') AS role", "coalesce(text, '') AS text"),
-        "conv_id",
-        F.asc_nulls_last("turn"),
-        "role",
-        "text",
-    ).selectExpr("struct(conv_id) AS conversation", "position", "role", "text")
+def _in_one_section(turns: DataFrame) -> DataFrame:
+    """Short conversations, each gathered and sorted within its row."""
+    gathered = spread(turns, "conversation").groupBy("conversation")
+    return gathered.agg(*measures(turns="sort_array(collect_list(turn))")).selectExpr(
+        "conversation.conv_id",
+        "bigint(size(turns)) AS conversation_turns",
+        "0L AS first_place",
+        "if(turns[0].role = 'system', turns[0].text, NULL) AS system",
+        "transform(turns, (turn, place) -> struct(bigint(place) AS place, turn.role, turn.text)) AS turns",
+    )
+
+
+def _in_many_sections(turns: DataFrame, budget: Budget) -> DataFrame:
+    """Long conversations, sorted by all tasks. Each section gets the system turn and history to start on."""
+    placed = with_positions(turns, "conversation", "turn")
     heads = placed.groupBy("conversation").agg(
-        *measures(origin="min(position)", system="min_by(if(role = 'system', text, NULL), position)")
+        *measures(
+            conversation_turns="count(*)",
+            origin="min(position)",
+            system="min_by(if(turn.role = 'system', turn.text, NULL), position)",
+        )
     )
     own, needed_by = (f"(place + {ahead}) DIV {budget.section_turns}" for ahead in (0, budget.history_turns))
     dealt = (
         join_per_key(placed, heads, ["conversation"])
-        .withColumn("place", F.expr("position - origin"))
+        .selectExpr("conversation.conv_id", "conversation_turns", "system", "turn.*", "position - origin AS place")
         .selectExpr("*", f"explode(sequence({own}, {needed_by})) AS section")
+        .withColumn("first_place", F.col("section") * budget.section_turns)
     )
     return (
-        spread(dealt, "conversation", "section")
-        .groupBy("conversation", "section")
+        spread(dealt, "conv_id", "first_place")
+        .groupBy("conv_id", "conversation_turns", "first_place")
         .agg(*measures(system="first(system)", turns="sort_array(collect_list(struct(place, role, text)))"))
-        .selectExpr("conversation.conv_id", f"section * {budget.section_turns} AS first_place", "system", "turns")
     )
 
 
+def _sections(rows: DataFrame, budget: Budget) -> DataFrame:
+    """Each conversation as rows of a bounded number of turns."""
+    # Structs join and group even around a null id, and sort by their members in turn.
+    turns = rows.selectExpr(
+        "struct(conv_id) AS conversation",
+        "struct(turn IS NULL AS is_last, turn, coalesce(role, '') AS role, coalesce(text, '') AS text) AS turn",
+    )
+    long = store(turns.groupBy("conversation").count().where(f"count > {budget.section_turns}"))
+    of_short, of_long = (join_per_key(turns, long, ["conversation"], how) for how in ("left_anti", "left_semi"))
+    return _in_one_section(of_short).unionByName(_in_many_sections(of_long, budget))
+
+
 def chat_windows(turns: DataFrame, count_tokens: TokenCounter, budget: Budget = Budget()) -> DataFrame:
     """The training windows of the conversations in (``conv_id``, ``turn``, ``role``, ``text``).
 
     A window has its formatted ``text``, the ``loss_spans`` in it (in code points), and ``n_tokens``, counted
     turn by turn. Its first ``repeated_turns`` stood in an earlier window; ``first_turn`` is the position of
-    the next one in the conversation, and orders the windows. A conversation's first turn is its system
-    turn if it has that role. Nothing is truncated: a turn that does not fit beside the system turn gets
-    a window of its own, marked ``over_budget``.
+    the next one among all ``conversation_turns``, and orders the windows. A conversation's first turn is its
+    system turn if it has that role. Nothing is truncated: a turn that does not fit beside the system turn
+    gets a window of its own, marked ``over_budget``.
 
     Turns are ordered by ``turn`` with null last, then by role and text, and a repeated row is one more
     turn. A null role or text is empty, and all rows without an id form one conversation. Other columns
@@ -182,34 +204,48 @@ def chat_windows(turns: DataFrame, count_tokens: TokenCounter, budget: Budget =
     return _map_conversations(_sections(turns, budget), cut, _WINDOW)
 
 
-def _digest(windows: Iterable[dict]) -> Iterator[dict]:
+def _digest(windows: Iterable[dict]) -> dict:
+    turns, loss = hashlib.sha256(), hashlib.sha256()
+    n_turns = loss_chars = formatted_chars = 0
+    for window in windows:
+        formatted_chars += len(window["text"])
+        for role, text in parse_turns(window["text"])[window["repeated_turns"] :]:
+            turns.update(f"{role}\n{text}\n".encode())
+            n_turns += 1
+        for span in window["loss_spans"]:
+            target = unescape(window["text"][span["start"] : span["stop"]])
+            loss.update(target.encode())
+            loss_chars += len(target)
+    return {
+        "n_turns": n_turns,
+        "turns_sha256": turns.hexdigest(),
+        "loss_chars": loss_chars,
+        "loss_sha256": loss.hexdigest(),
+        "formatted_chars": formatted_chars,
+    }
+
+
+def _digest_where_whole(windows: Iterable[dict]) -> Iterator[dict]:
+    """A digest for each conversation whose windows all lie together, and the windows of any other."""
     for conv_id, own in groupby(windows, itemgetter("conv_id")):
-        turns, loss = hashlib.sha256(), hashlib.sha256()
-        n_turns = loss_chars = formatted_chars = 0
-        for window in own:
-            formatted_chars += len(window["text"])
-            for role, text in parse_turns(window["text"])[window["repeated_turns"] :]:
-                turns.update(f"{role}\n{text}\n".encode())
-                n_turns += 1
-            for span in window["loss_spans"]:
-                target = unescape(window["text"][span["start"] : span["stop"]])
-                loss.update(target.encode())
-                loss_chars += len(target)
-        yield {
-            "conv_id": conv_id,
-            "n_turns": n_turns,
-            "turns_sha256": turns.hexdigest(),
-            "loss_chars": loss_chars,
-            "loss_sha256": loss.hexdigest(),
-            "formatted_chars": formatted_chars,
-        }
+        for some in batched(own, _ROWS_PER_BATCH):
+            digest = _digest(sorted(some, key=itemgetter("first_turn")))
+            is_whole = digest["n_turns"] == some[0]["conversation_turns"]
+            yield from [{"conv_id": conv_id} | digest] if is_whole else some
+
+
+def _digest_the_rest(rows: Iterable[dict]) -> Iterator[dict]:
+    for (conv_id, is_window), own in groupby(rows, lambda row: (row["conv_id"], row["text"] is not None)):
+        yield from [{"conv_id": conv_id} | _digest(own)] if is_window else own
 
 
 def read_back(windows: DataFrame) -> DataFrame:
     """What the windows hold of each conversation, parsed from their texts, to audit against the source.
 
     ``turns_sha256`` covers role and text of every turn, each ended by a line break, and ``loss_sha256``
-    all text under the loss mask. A digest is sequential, so a conversation streams through one task.
+    all text under the loss mask. Only conversations that lie scattered are shuffled. A digest is
+    sequential, so each of those streams through one task.
     """
-    in_order = spread(windows, "conv_id").sortWithinPartitions("conv_id", "first_turn")
-    return _map_conversations(in_order, _digest, _DIGEST)
+    partly_digested = _map_conversations(windows, _digest_where_whole, f"{_WINDOW}, {_DIGEST}")
+    in_order = spread(partly_digested, "conv_id").sortWithinPartitions("conv_id", "first_turn")
+    return _map_conversations(in_order, _digest_the_rest, _DIGEST)

@@ -46,7 +46,8 @@ def test_any_turns_read_back_from_the_template(turns):
 @pytest.mark.parametrize("budget", [Budget(), Budget(400, 3, 200, section_turns=7), Budget(5, 4, 5, section_turns=1)])
 def test_every_turn_and_target_comes_out_exactly_once(spark, budget):
     windows = chat_windows(with_clashing_columns(table(spark, conversations(), TURNS)), len, budget)
-    assert_same_rows(rows(read_back(windows).drop("formatted_chars")), digests(conversations()))
+    for laid_out in (windows, windows.repartition(5)):
+        assert_same_rows(rows(read_back(laid_out).drop("formatted_chars")), digests(conversations()))
 
     for window in windows.collect():
         turns, has_system = parse_turns(window.text), window.conv_id in range(1, 30, 2)
