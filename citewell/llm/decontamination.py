@@ -141,8 +141,8 @@ def benchmark_overlaps(docs: DataFrame, benchmark: DataFrame, overlap: Overlap =
     A row has ``doc_id``, ``item_id``, the ``first_token`` and ``last_token`` of the stretch in the
     document, and ``n_windows``, the number of windows in it that are close enough. Tokens are runs of
     letters and digits, lower-cased. An item shorter than a window must occur whole and unchanged. One
-    that is null, or shorter than the shortest mask, is too unspecific to match anything. A stretch is listed
-    once per item, however many rows or alignments give it. An item without an id counts like any other.
+    that is null, or shorter than the shortest mask, is too unspecific to match anything. A text's stretch is
+    listed once per item, even if rows are repeated. An item without an id counts like any other.
     """
     return _overlaps(docs, benchmark, overlap).selectExpr(
         f"nullif(id, {NO_ID}) AS doc_id", "item_id", "first_token", "last_token", "n_windows"

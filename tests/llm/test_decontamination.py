@@ -1,6 +1,6 @@
 import random
 import re
-from itertools import combinations
+from itertools import combinations, product
 
 import pytest
 
@@ -16,17 +16,22 @@ def tokens(text: str | None) -> list[str]:
     return re.findall(r"[^\W_]+", (text or "").lower())
 
 
-def brute_force(docs: list[tuple], items: list[tuple]):
-    for doc_id, text in set(docs):
-        own = tokens(text)
-        for item_id, item in ((item_id, tokens(item)) for item_id, item in set(items)):
-            width, allowed = (13, 2) if len(item) >= 13 else (len(item), 0)
-            for shift in range(-len(item), len(own)) if len(item) >= 7 and set(item) & set(own) else ():
-                aligned = range(max(shift, 0), min(shift + len(item), len(own)))
-                differs = [own[place] != item[place - shift] for place in aligned]
-                close = [aligned[n] for n in range(len(aligned) - width + 1) if sum(differs[n : n + width]) <= allowed]
-                if close:
-                    yield doc_id, item_id, close[0], close[-1] + width - 1, len(close)
+def stretches(own: list[str], item: list[str]):
+    width, allowed = (13, 2) if len(item) >= 13 else (len(item), 0)
+    for shift in range(-len(item), len(own)) if len(item) >= 7 and set(item) & set(own) else ():
+        aligned = range(max(shift, 0), min(shift + len(item), len(own)))
+        differs = [own[place] != item[place - shift] for place in aligned]
+        close = [aligned[n] for n in range(len(aligned) - width + 1) if sum(differs[n : n + width]) <= allowed]
+        if close:
+            yield close[0], close[-1] + width - 1, len(close)
+
+
+def brute_force(docs: list[tuple], items: list[tuple]) -> list[tuple]:
+    return [
+        (doc_id, item_id, *stretch)
+        for (doc_id, text), (item_id, item) in product(set(docs), set(items))
+        for stretch in set(stretches(tokens(text), tokens(item)))
+    ]
 
 
 @pytest.mark.parametrize("broadcast_tokens", [decontamination.BROADCAST_TOKENS, 0])
@@ -45,7 +50,7 @@ def test_overlaps_equal_brute_force(spark, monkeypatch, broadcast_tokens):
     ]
     docs = with_odd_rows([chance.choice([" ", ",\n", " -- "]).join(text).title() for text in texts])
     found = benchmark_overlaps(documents(spark, docs), table(spark, [*items, items[0]], BENCHMARK))
-    assert_same_rows(rows(found), set(brute_force(docs, items)))
+    assert_same_rows(rows(found), brute_force(docs, items))
 
 
 def test_two_substitutions_are_found_anywhere_and_three_are_too_many(spark):
