@@ -9,9 +9,8 @@ the variance the leading axes hold.
 """
 
 from collections.abc import Iterable, Iterator
-from functools import partial
+from functools import cache
 from itertools import product
-from typing import NamedTuple, Self
 
 import numpy as np
 import pyarrow as pa
@@ -25,9 +24,12 @@ from citewell.llm.steps import store, with_group_minimum, with_positions
 from citewell.operators.graph.components import smallest_connected
 from citewell.operators.joins import join_per_key
 from citewell.operators.parallelism import spread
+from citewell.sources.scratch import discard
 
 # The axes are sought among at most so many coordinates, which bounds the covariance matrix.
 MAX_COORDINATES = 1024
+# Blocks of long vectors are shortened to so many values, which bounds a task's memory.
+MAX_BLOCK_VALUES = 1 << 21
 _PARTS_PER_INTERVAL = 16
 _LEAF_SIZE = 256
 # Keeps rounding in the projection from ever ruling out a true pair.
@@ -35,9 +37,10 @@ _SLACK = 1e-9
 
 # Only vectors of one label and length are compared.
 _SPACE = ["label", "length"]
-_USABLE = """label IS NOT NULL
+_USABLE = """label IS NOT NULL AND embedding IS NOT NULL
     AND forall(embedding, x -> coalesce(abs(x) < double('inf'), false))
     AND exists(embedding, x -> x <> 0)"""
+_LINKED = "source long, target long, links long"
 
 
 def _unit_vectors(embeddings: pa.ListArray, width: int) -> np.ndarray:
@@ -79,9 +82,11 @@ def _in_grid_order(points: DataFrame, axes: np.ndarray, epsilon: float) -> DataF
         places = _unit_vectors(embeddings, len(axes)) @ axes
         return pa.ListArray.from_arrays(np.arange(len(places) + 1) * axes.shape[1], places.ravel())
 
-    cell = F.expr(f"transform(place, x -> floor(x / {epsilon}D))")
+    cell = [F.floor(F.col("place")[axis] / epsilon) for axis in range(axes.shape[1])]
     projected = store(points.withColumn("place", project("embedding")))
-    return with_positions(projected, *_SPACE, cell, "place").withColumnRenamed("position", "node")
+    ordered = with_positions(projected, *_SPACE, *cell, "place").withColumnRenamed("position", "node")
+    discard(projected)
+    return ordered
 
 
 def _near_blocks(points: DataFrame, blocks: int, axes: int, epsilon: float) -> DataFrame:
@@ -115,20 +120,7 @@ def _near_blocks(points: DataFrame, blocks: int, axes: int, epsilon: float) -> D
             .selectExpr(*_SPACE, "part_a.number AS a", "part_b.number AS b")
         )
         pairs, size = spread(pairs, "a", "b"), size // _PARTS_PER_INTERVAL
-    return pairs
-
-
-class _Block(NamedTuple):
-    nodes: np.ndarray
-    copies: np.ndarray
-    places: np.ndarray
-    units: np.ndarray
-
-    @classmethod
-    def of(cls, members: pa.StructArray) -> Self:
-        nodes, copies, places, embeddings = members.flatten()
-        places = places.flatten().to_numpy().reshape(len(members), -1)
-        return cls(nodes.to_numpy(), copies.to_numpy(), places, _unit_vectors(embeddings, len(embeddings[0])))
+    return store(pairs)
 
 
 def _halves(interval: slice) -> tuple[slice, ...]:
@@ -137,54 +129,71 @@ def _halves(interval: slice) -> tuple[slice, ...]:
     return (interval,) if is_leaf else (slice(interval.start, middle), slice(middle, interval.stop))
 
 
-def _links_between(left: _Block, right: _Block, threshold: float, epsilon: float) -> tuple[np.ndarray, ...]:
-    """The indexes of all linked pairs whose left point comes first in the sequence."""
-    linked = np.zeros((len(left.nodes), len(right.nodes)), bool)
+def _near_leaves(places: np.ndarray, first: slice, second: slice, epsilon: float) -> Iterator[tuple[slice, slice]]:
+    """The pairs of leaves of two intervals that are in sequence order and not provably distant."""
 
-    def join(a: slice, b: slice) -> None:
-        here, there = left.places[a], right.places[b]
-        gaps = np.maximum(here.min(axis=0) - there.max(axis=0), there.min(axis=0) - here.max(axis=0))
-        if np.linalg.norm(gaps.clip(0)) > epsilon or left.nodes[a][0] >= right.nodes[b][-1]:
-            return
-        parts = list(product(_halves(a), _halves(b)))
-        if len(parts) == 1:
-            in_order = left.nodes[a, None] < right.nodes[b]
-            linked[a, b] = in_order & (left.units[a] @ right.units[b].T >= threshold)
+    @cache
+    def box(interval: slice) -> tuple[np.ndarray, np.ndarray]:
+        return places[interval].min(axis=0), places[interval].max(axis=0)
+
+    def join(a: slice, b: slice) -> Iterator[tuple[slice, slice]]:
+        (low_a, high_a), (low_b, high_b) = box(a), box(b)
+        if a.start >= b.stop or np.linalg.norm(np.maximum(low_a - high_b, low_b - high_a).clip(0)) > epsilon:
             return
-        for part in parts:
-            join(*part)
-
-    join(slice(0, len(left.nodes)), slice(0, len(right.nodes)))
-    return np.nonzero(linked)
-
-
-def _join_blocks(batches: Iterable[pa.RecordBatch], threshold: float, epsilon: float) -> Iterator[pa.RecordBatch]:
-    """Per pair of blocks, a row for each linked point: its number of links, and one point that it reaches."""
-    for batch in batches:
-        for pair in zip(batch["left"], batch["right"], strict=True):
-            left, right = (_Block.of(members.values) for members in pair)
-            here, there = _links_between(left, right, threshold, epsilon)
-            nodes, numbers = np.unique(np.append(left.nodes, right.nodes), return_inverse=True)
-            ends = np.stack([numbers[here], numbers[len(left.nodes) + there]])
-            links = np.bincount(ends.ravel(), np.append(right.copies[there], left.copies[here]))
-            linked = np.flatnonzero(links)
-            targets = nodes[smallest_connected(len(nodes), ends)[linked]]
-            yield pa.record_batch({"source": nodes[linked], "target": targets, "links": links[linked].astype(np.int64)})
-
-
-def _linked_points(points: DataFrame, pairs: DataFrame, threshold: float, epsilon: float) -> DataFrame:
-    blocks = points.groupBy(*_SPACE, "block").agg(
-        *measures(members="sort_array(collect_list(struct(node, copies, place, embedding)))")
-    )
-    # Pairs are few bytes and much work, so they are dealt out by hand and not by their size.
-    for side, name in (("a", "left"), ("b", "right")):
-        pairs = spread(pairs, *_SPACE, side).join(blocks.toDF(*_SPACE, side, name).hint("merge"), [*_SPACE, side])
-    join = partial(_join_blocks, threshold=threshold, epsilon=epsilon)
-    return pairs.select("left", "right").mapInArrow(join, "source long, target long, links long")
+        for part in product(_halves(a), _halves(b)):
+            yield from [part] if part == (a, b) else join(*part)
+
+    return join(first, second)
+
+
+def _join_blocks(points: pa.Table, axes: np.ndarray, threshold: float, epsilon: float) -> pa.Table:
+    """A row for each linked point of a pair of blocks: its number of links, and one point that it reaches.
+
+    Links are counted and merged leaf by leaf, so a dense family never has its pairs listed.
+    """
+    points = points.sort_by("node")
+    nodes, copies, blocks, lengths = (points[name].to_numpy() for name in ("node", "copies", "block", "length"))
+    units = _unit_vectors(points["embedding"].combine_chunks(), lengths[0])
+    places = units[:, : len(axes)] @ axes[: lengths[0]]
+    first = slice(0, np.searchsorted(blocks, blocks[0], "right"))
+    second = slice(np.searchsorted(blocks, blocks[-1]), len(nodes))
+
+    links, roots = np.zeros(len(nodes), np.int64), np.arange(len(nodes))
+    for a, b in _near_leaves(places, first, second, epsilon):
+        if not (close := units[a] @ units[b].T >= threshold).any():
+            continue
+        close &= nodes[a, None] < nodes[b]
+        links[a] += close @ copies[b]
+        links[b] += copies[a] @ close
+        here, there = np.nonzero(close & (roots[a, None] != roots[b]))
+        if len(here):
+            roots = smallest_connected(len(nodes), np.stack([roots[a][here], roots[b][there]]))[roots]
+    linked = np.flatnonzero(links)
+    return pa.table({"source": nodes[linked], "target": nodes[roots[linked]], "links": links[linked]})
+
+
+def _linked_points(
+    points: DataFrame, pairs: DataFrame, axes: np.ndarray, threshold: float, epsilon: float
+) -> DataFrame:
+    sides = pairs.selectExpr("*", "explode(array_distinct(array(a, b))) AS block")
+    paired = points.select(*_SPACE, "block", "node", "copies", "embedding").join(sides, [*_SPACE, "block"])
+    # A pair is much work for its bytes, so pairs are dealt out by hand and not by their size.
+    by_pair = spread(paired, *_SPACE, "a", "b").groupBy(*_SPACE, "a", "b")
+    return by_pair.applyInArrow(lambda pair: _join_blocks(pair, axes, threshold, epsilon), _LINKED)
+
+
+def _per_vector(vectors: DataFrame, points: DataFrame) -> DataFrame:
+    """Hand the ``n_links`` and ``smallest`` of each point to its rows. Only copies have to be looked up."""
+    results = ("n_links", "smallest")
+    single = points.where("copies = 1").selectExpr("first_id AS vec_id", *results)
+    shared = store(points.where("copies > 1").select("label", "embedding", *results))
+    copied = join_per_key(vectors, shared, ["label", "embedding"]).select("vec_id", *results)
+    unusable = vectors.where(f"NOT ({_USABLE})").selectExpr("vec_id", "0L", "vec_id")
+    return single.union(copied).union(unusable)
 
 
 def embedding_groups(
-    vectors: DataFrame, threshold: float = 0.93, grid_axes: int = 8, block_size: int = 1024
+    vectors: DataFrame, threshold: float = 0.93, grid_axes: int = 8, block_size: int = 16_384
 ) -> DataFrame:
     """One row for each of (``vec_id``, ``embedding``, ``label``): ``n_links``, ``component_id``, ``kept``.
 
@@ -193,6 +202,9 @@ def embedding_groups(
     lead to, and the vector with that id is ``kept``. A vector that is null, empty or zero, holds a null
     or non-finite value, or has no label links with nothing. A repeated row is a copy and links like
     one; a null id ranks last. Other columns are ignored, and an empty table gives an empty result.
+
+    A task holds two blocks of at most ``block_size`` vectors, and a vector is shuffled once for every
+    block that its own is paired with.
     """
     if not 0 < threshold <= 1:
         raise ValueError("threshold must be above 0 and at most 1")
@@ -206,18 +218,18 @@ def embedding_groups(
     )
     count, longest = distinct.selectExpr("count(*)", "coalesce(max(length), 1)").first()
     axes = _principal_axes(distinct, min(longest, MAX_COORDINATES), grid_axes)
+    block_size = max(min(block_size, MAX_BLOCK_VALUES // longest), 1)
     points = _in_grid_order(distinct, axes, epsilon).withColumn("block", F.expr(f"node DIV {block_size}"))
+    discard(distinct)
     pairs = _near_blocks(points, -(-count // block_size), axes.shape[1], epsilon)
-    linked = store(_linked_points(points, pairs, threshold, epsilon))
+    linked = store(_linked_points(points, pairs, axes, threshold, epsilon))
 
     links = linked.groupBy(F.col("source").alias("node")).agg(*measures(links="sum(links)"))
     groups = with_group_minimum(points.select("node", "first_id"), linked.drop("links"), "first_id")
-    results = points.join(groups.select("node", "smallest").join(links, "node", "left"), "node")
-    return join_per_key(vectors, results, ["label", "embedding"], "left").selectExpr(
-        "vec_id",
-        "coalesce(copies - 1, 0) + coalesce(links, 0) AS n_links",
-        "coalesce(smallest, vec_id) AS component_id",
-        "coalesce(smallest, vec_id) <=> vec_id AS kept",
+    results = points.join(store(groups.select("node", "smallest").join(links, "node", "left")), "node")
+    results = results.withColumn("n_links", F.expr("copies - 1 + coalesce(links, 0)"))
+    return _per_vector(vectors, results).selectExpr(
+        "vec_id", "n_links", "smallest AS component_id", "smallest <=> vec_id AS kept"
     )
 
 

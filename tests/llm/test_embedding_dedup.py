@@ -68,6 +68,21 @@ def test_distant_blocks_are_never_paired(spark, monkeypatch):
     assert paired[0] < 3 * 40
 
 
+def test_distant_leaves_are_never_multiplied():
+    places, everything = np.linspace(0, 1, 4096)[:, None], slice(0, 4096)
+    leaves = list(embedding_dedup._near_leaves(places, everything, everything, epsilon=0.01))
+    assert len(leaves) == 16 + 15
+    assert all(b.start in (a.start, a.stop) for a, b in leaves)
+
+
+def test_a_dense_family_is_counted_across_blocks_that_its_length_has_shortened(spark, monkeypatch):
+    monkeypatch.setattr(embedding_dedup, "MAX_BLOCK_VALUES", 8 * 1100)
+    near = 1 + np.random.default_rng(2).normal(0, 0.01, (3000, 8))
+    family = [(number, own.tolist(), 0) for number, own in enumerate([*near, near[0], -near[0]])]
+    expected = [(number, 3000, 0, number == 0) for number in range(3001)] + [(3001, 0, 3001, True)]
+    assert_same_rows(rows(embedding_groups(table(spark, family, EMBEDDINGS))), expected)
+
+
 def test_an_empty_table_gives_no_groups(spark):
     assert rows(embedding_groups(table(spark, [], EMBEDDINGS))) == []
 
