@@ -4,9 +4,10 @@ One hash function orders all shingles, and a document's sketch retains its k lea
 with equal shingle sets count as one. Inverted lists of the retained values tell which sets overlap,
 the sketch of their union estimates how much, and the shingles themselves confirm every link.
 
-No list is expanded into all its pairs. A set is first compared with one leader of its lists, and those
-that link with a leader need not be compared with each other. All that this leaves open is then
-compared block by block.
+No list is expanded into all its pairs. Sets with too many shingles of their own to link with anything,
+such as pages that only share a template, leave the lists. Each other set is compared with one leader
+of its lists, and those that link with a leader need not be compared with each other. All that this
+leaves open is then compared block by block.
 """
 
 import hashlib
@@ -117,6 +118,31 @@ def _post(sets: DataFrame, similarity: Similarity) -> DataFrame:
     )
 
 
+def _count_holders(batches: Iterable[pa.RecordBatch], width: int) -> Iterator[pa.RecordBatch]:
+    for batch in in_pieces(batches):
+        sets = list(_hashed_sets(batch["text"], width))
+        values, nodes = np.concatenate(sets), np.repeat(batch["node"].to_numpy(), list(map(len, sets)))
+        order = np.argsort(values)
+        first, last = runs(values[order])
+        yield pa.record_batch({"value": values[order[first]], "node": nodes[order[first]], "holders": last - first + 1})
+
+
+def _loners(listed: DataFrame, similarity: Similarity) -> DataFrame:
+    """The ``node`` of each set that shares too few shingles with all others together to link with one."""
+    numerator, denominator = similarity.ratio()
+    count = partial(_count_holders, width=similarity.shingle_words)
+    shingles = listed.select("node", "text").mapInArrow(count, "value long, node long, holders long")
+    own = (
+        shingles.groupBy("value")
+        .agg(*measures(node="min(node)", holders="sum(holders)"))
+        .where("holders = 1")
+        .groupBy("node")
+        .agg(*measures(own="count(*)"))
+    )
+    too_few_shared = f"{denominator} * (n_shingles - own) < {numerator} * n_shingles"
+    return listed.join(own, "node").where(too_few_shared).select("node")
+
+
 def _shingles(text: bytes, width: int) -> set[tuple[bytes, ...]]:
     words = text.lower().split()
     return set(zip(*(words[skipped:] for skipped in range(width)), strict=False)) or {tuple(words)}
@@ -252,14 +278,18 @@ def _open_visits(camped: DataFrame) -> DataFrame:
 
 def _spanning_links(sets: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
     """Confirmed links, enough of them to connect all sets that any links would."""
-    listed = store(_post(sets, similarity))
-    led = store(_with_leaders(listed).join(texts.selectExpr(*KEY, "binary(text) AS text"), KEY).dropDuplicates(KEY))
+    posted = store(_post(sets, similarity))
+    listed = store(posted.join(texts, KEY).dropDuplicates(KEY))
+    hopeful = listed.join(store(_loners(listed, similarity)), "node", "left_anti")
+    led = store(_with_leaders(hopeful).withColumn("text", F.expr("binary(text)")))
+    discard(posted, listed)
+
     followers = led.where("node <> leader").selectExpr(*_SET, "leader AS block")
     to_leaders = _confirmed_links(followers, led.withColumn("block", F.col("node")), similarity)
 
     camped = store(_in_camps(led, to_leaders, similarity))
     others = _confirmed_links(_open_visits(camped), camped.withColumn("block", F.struct("camp", "piece")), similarity)
-    discard(listed, led, camped)
+    discard(led, camped)
     return to_leaders.union(others)
 
 

@@ -49,22 +49,39 @@ def test_groups_equal_brute_force(spark, similarity):
     assert_same_rows(rows(found), brute_force(corpus(), similarity))
 
 
-def test_a_large_family_costs_one_comparison_per_text_and_leaves_one_document(spark, monkeypatch):
-    chance, visits, confirm = random.Random(5), [], minhash._confirmed_links
-    family, other = words(chance, 300), " ".join(words(chance, 300))
-    docs = [(number, " ".join(edited(chance, family, 1))) for number in range(1500)]
-    docs += [(2000, other), (2000, other), (2001, other), (2002, None), (2003, "")]
+@pytest.fixture
+def visits(monkeypatch) -> list[int]:
+    """How many sets are compared with a leader, and how many with a block."""
+    counts, confirm = [], minhash._confirmed_links
 
     def counting(planned, *rest):
-        visits.append(planned.count())
+        counts.append(planned.count())
         return confirm(planned, *rest)
 
     monkeypatch.setattr(minhash, "_confirmed_links", counting)
+    return counts
+
+
+def test_a_large_family_costs_one_comparison_per_text_and_leaves_one_document(spark, visits):
+    chance = random.Random(5)
+    family, other = words(chance, 300), " ".join(words(chance, 300))
+    docs = [(number, " ".join(edited(chance, family, 1))) for number in range(1500)]
+    docs += [(2000, other), (2000, other), (2001, other), (2002, None), (2003, "")]
     kept = drop_near_duplicates(documents(spark, docs))
     assert rows(kept, "doc_id", "id") == [(doc_id, "untouched") for doc_id in (0, 2000, 2002, 2003)]
     assert visits == [1499, 0]
 
 
+def test_pages_that_only_share_a_template_are_not_compared(spark, visits):
+    chance = random.Random(7)
+    template = words(chance, 150, 10**6)
+    pages = [template + words(chance, 60, 10**6) for _ in range(1500)]
+    pages.append(edited(chance, pages[9], 1))
+    found = near_duplicate_groups(documents(spark, enumerate(map(" ".join, pages))))
+    assert rows(found.where("NOT kept"), "doc_id", "component_id") == [(1500, 9)]
+    assert visits == [1, 0]
+
+
 def test_the_estimate_counts_only_the_least_values_of_the_union():
     sketches = [[1, 2, 3, 4], [1, 3, 5, 6], [3], [7, 8, 9, 10]]
     hosts = [{"node": 0, "n_shingles": len(sketch), "sketch": sketch} for sketch in sketches]
