@@ -52,5 +52,6 @@ def with_odd_rows(texts: list[str]) -> list[tuple]:
 
 def sql_rows(data_dir, name: str) -> list[tuple]:
     with duckdb.connect() as connection:
-        connection.execute(f"CREATE VIEW documents AS FROM '{data_dir}/documents.parquet'")
+        for view in ("documents", "embeddings"):
+            connection.execute(f"CREATE VIEW {view} AS FROM '{data_dir}/{view}.parquet'")
         return connection.execute(spec_sql(name)).fetchall()
