@@ -22,6 +22,9 @@ NO_ID = 2**63 - 1
 KEY = ["id", "version"]
 _KEY_COLUMNS = (f"coalesce(bigint(doc_id), {NO_ID}) AS id", "hash(text) AS version")
 
+# Scripts without spaces between words, for a character class: Thai, Lao, Tibetan, Burmese, Khmer, kana and Han.
+UNSPACED = r"\x{0E00}-\x{109F}\x{1780}-\x{17FF}\x{3041}-\x{30FA}\x{3400}-\x{9FFF}\x{F900}-\x{FAFF}\x{20000}-\x{3FFFF}"
+
 _TEXT_BYTES_PER_CORE = 3 << 20
 
 
