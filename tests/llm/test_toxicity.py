@@ -91,7 +91,7 @@ def test_the_model_is_bounded_and_the_same_however_rows_are_split(crossed):
 
 def test_odd_rows_are_scored_and_one_insult_counts_at_the_end_of_a_very_long_text(spark):
     chance = random.Random(1)
-    insults = [f" Blork{ending}!" * (number % 4 == 0) for number, ending in enumerate(words(chance, 400))]
+    insults = [f" Blork{chance.choice(['', 's', 'ed', 'er', 'y', 'head'])}!" * (number % 4 == 0) for number in range(400)]
     texts = [" ".join(words(chance, 30, 300)) + insult for insult in insults]
     marks = [(number, int(bool(insult))) for number, insult in enumerate(insults)]
     marks += [(None, 1), (1, None), (2, 7), (9999, 1), marks[0], (400, 0), *[(401, 0), (401, 1)] * 60]
