@@ -13,6 +13,7 @@ from citewell.functions.dates import LOOKBACK_DAYS
 from citewell.models.domains import DomainClassifier
 from citewell.models.impact import ImpactModel
 from citewell.models.language import EnglishDetector
+from citewell.operators.compaction import compact as compact_table
 from citewell.plans.catalog.exports import export_by_year, export_cards
 from citewell.plans.collection.extract import land_day_files
 from citewell.plans.collection.ingest import store_day_records
@@ -28,6 +29,7 @@ from citewell.plans.serving.publish import (
     run_publishing,
 )
 from citewell.plans.snapshots.run import run_snapshots
+from citewell.plans.warehouse import declare_warehouse, load_warehouse
 from citewell.queries import all_queries
 from citewell.session import build_session
 from citewell.sources.day_files import files_of_runs
@@ -69,6 +71,7 @@ _OPTIONS = {
     "--detect-language": {"action": "store_true", "help": "find English titles with the stored detector"},
     "--any-inflection": {"action": "store_true", "help": "match the keyword in any inflected form"},
     "--look-up": {"action": "store_true", "help": "resolve cited works through look-up replies"},
+    "--database": {"help": "database for the tables' names; the current one if left out"},
     "--seed": {"type": int, "help": "seed of the random draws"},
 }
 _REFINEMENTS = ("--detect-language", "--any-inflection", "--look-up")
@@ -92,6 +95,13 @@ def _print_lines(few_rows: DataFrame) -> None:
         print(line)
 
 
+def _show_or_write(result: DataFrame, folder: str | None) -> None:
+    if folder:
+        result.write.parquet(folder)
+    else:
+        result.show(truncate=60)
+
+
 def daily(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run one day from the catalog to the serving tables, or finish a stopped one."""
     inputs, warehouse = Inputs(spark, args.data, args.field_map), Warehouse(spark, args.warehouse)
@@ -153,10 +163,37 @@ def serve(spark: SparkSession, args: argparse.Namespace) -> None:
     serve_presses(inputs.selections, inputs, warehouse, **_seeded(args)).write.parquet(args.to)
 
 
+def load(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Declare the warehouse's twelve tables under their SQL names, and load them for every run date."""
+    load_warehouse(Inputs(spark, args.data, args.field_map), Warehouse(spark, args.warehouse), args.database)
+
+
+def attach(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Create the tables that are missing, and name all in the catalog. Nothing is loaded."""
+    declare_warehouse(Warehouse(spark, args.warehouse), args.database)
+
+
+def sql(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Run a SELECT statement over the stored tables' names, and show or write its result."""
+    spark.catalog.setCurrentDatabase(Warehouse(spark, args.warehouse).attach(args.database).name)
+    _show_or_write(spark.sql(args.statement), args.to)
+
+
+def compact(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Merge the small files of the named tables, or of all, and print what was rewritten."""
+    tables = {table.spec.name: table for table in Warehouse(spark, args.warehouse).tables()}
+    if unknown := set(args.tables) - set(tables):
+        raise ValueError(f"the warehouse has no tables {sorted(unknown)}")
+    for name in args.tables or tables:
+        for partition in compact_table(tables[name]):
+            print(f"{name}/{partition}")
+
+
 def unused(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Print the folders that no table reads any more, for a retention job to remove."""
-    for folder in Warehouse(spark, args.warehouse).unused_loads():
-        print(folder)
+    """Print the folders and version lists that no table reads any more, for a retention job to remove."""
+    warehouse = Warehouse(spark, args.warehouse)
+    for path in warehouse.unused_loads() + warehouse.outdated_lists():
+        print(path)
 
 
 def follow(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -181,11 +218,7 @@ def query(spark: SparkSession, args: argparse.Namespace) -> None:
     function = all_queries()[args.name]
     if args.seed is not None and "seed" not in inspect.signature(function).parameters:
         raise ValueError(f"{args.name} takes no seed")
-    result = function(spark, args.data, **_seeded(args))
-    if args.to:
-        result.write.parquet(args.to)
-    else:
-        result.show(truncate=60)
+    _show_or_write(function(spark, args.data, **_seeded(args)), args.to)
 
 
 def build_parser() -> argparse.ArgumentParser:
@@ -214,8 +247,15 @@ def build_parser() -> argparse.ArgumentParser:
     add(report, "--warehouse").add_argument("name", choices=_REPORTS)
     add(train, "--data", "--warehouse").add_argument("name", choices=_MODELS)
     add(random, "--data", "--seed")
+    add(load, "--data", "--warehouse", "--field-map", "--database")
+    add(attach, "--warehouse", "--database")
+    add(compact, "--warehouse").add_argument("tables", nargs="*", help="names of tables")
     add(unused, "--warehouse")
 
+    command = add(sql, "--warehouse", "--database")
+    command.add_argument("statement")
+    command.add_argument("--to", help="new folder for the result as Parquet")
+
     command = add(serve, "--data", "--warehouse", "--seed")
     command.add_argument("--to", required=True, help="new folder for the answers as Parquet")
 

@@ -22,6 +22,11 @@ def literal(value: Scalar) -> str:
     return str(value)
 
 
+def quoted(name: str) -> str:
+    """The name as a SQL identifier, whatever characters it holds."""
+    return f"`{name.replace('`', '``')}`"
+
+
 def array_of(values: Iterable[Scalar]) -> str:
     return f"array({', '.join(map(literal, values))})"
 

@@ -23,6 +23,7 @@ REF_WORK = TableSpec(
        rank int, reply_id bigint""",
     partition_by="execution_date",
     few_rows=True,
+    internal=("rank", "reply_id"),
 )
 
 
@@ -87,10 +88,14 @@ def store_most_cited(
     run_dates: Sequence[date] | None = None,
     replies: DataFrame | None = None,
 ) -> None:
-    """Replace the most cited works of the given run dates, or of all; no result writes nothing."""
-    if run_dates is not None:
-        batch, _ = for_run_dates(batch, run_dates)
-    warehouse.table(REF_WORK).replace_partitions(most_cited(batch, works, replies))
+    """Replace the most cited works of the given run dates, or of all.
+
+    Without ``replies``, a date without result keeps its rows. With them it is cleared, since its works are gone.
+    """
+    if run_dates is not None or replies is not None:
+        batch, run_dates = for_run_dates(batch, run_dates)
+    cleared = None if replies is None else run_dates
+    warehouse.table(REF_WORK).replace_partitions(most_cited(batch, works, replies), cleared)
 
 
 def most_cited_per_field(batch: DataFrame, works: DataFrame, limit: int = 3) -> DataFrame:

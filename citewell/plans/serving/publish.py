@@ -25,6 +25,7 @@ from citewell.plans.snapshots.tables import (
     count_columns,
     sum_of,
 )
+from citewell.sources.catalog import Database
 from citewell.sources.control import small_frame
 from citewell.sources.inputs import Inputs
 from citewell.sources.tables import TableSpec, Warehouse
@@ -45,37 +46,37 @@ SERVING_MAIN = TableSpec(
 )
 SERVING_TYPE = TableSpec("serving_type", f"execution_date date, {count_columns(SERVED_TYPES)}")
 RECOMMENDATIONS = TableSpec(
-    "recommendations",
+    "serving_recommendations",
     "execution_date date, title string, url string, type string, keyword string",
     partition_by="execution_date",
     few_rows=True,
 )
+SERVING_TABLES = (SERVING_MAIN, SERVING_TYPE, RECOMMENDATIONS)
 
 
-def refresh_main(warehouse: Warehouse) -> None:
+def refresh_main(warehouse: Warehouse, source: Database | None = None) -> None:
     """Rebuild the main table: each snapshot with its growth and its busiest recent field."""
-    top_field = first_per_group(
-        warehouse.read(META_RECENT_FIELD), ["execution_date"], ["count DESC", "field"]
-    ).selectExpr(
+    read = (source or warehouse).read
+    top_field = first_per_group(read(META_RECENT_FIELD), ["execution_date"], ["count DESC", "field"]).selectExpr(
         "execution_date",
         "domain AS top_field_domain",
         "field AS top_field",
         "count AS top_field_count",
     )
     # The unpartitioned window sees one row per run date.
-    sizes = warehouse.read(META_MAIN).selectExpr(
+    sizes = read(META_MAIN).selectExpr(
         "*", "coalesce(total - lag(total) OVER (ORDER BY execution_date), 0) AS total_diff"
     )
     warehouse.table(SERVING_MAIN).replace(sizes.join(top_field, "execution_date", "left"))
 
 
-def refresh_types(warehouse: Warehouse) -> None:
+def refresh_types(warehouse: Warehouse, source: Database | None = None) -> None:
     """Rebuild the type table: the leading types of each snapshot, and the sum of the rest."""
-    types = warehouse.read(META_TYPE).selectExpr("*", f"{sum_of(OTHER_TYPES)} AS others")
+    types = (source or warehouse).read(META_TYPE).selectExpr("*", f"{sum_of(OTHER_TYPES)} AS others")
     warehouse.table(SERVING_TYPE).replace(types)
 
 
-def refresh_recommendations(warehouse: Warehouse, run_dates: Sequence[date]) -> None:
+def refresh_recommendations(warehouse: Warehouse, run_dates: Sequence[date], source: Database | None = None) -> None:
     """Replace these run dates' recommendations with the distinct rows of their three sources."""
 
     def labelled(rows: DataFrame, url: str, label: str, keyword: str = "string(NULL)") -> DataFrame:
@@ -83,15 +84,28 @@ def refresh_recommendations(warehouse: Warehouse, run_dates: Sequence[date]) ->
             "execution_date", "title", f"{url} AS url", f"'{label}' AS type", f"{keyword} AS keyword"
         )
 
-    highlights = warehouse.read(HIGHLIGHT, run_dates).where(f"{IMPACT} > 0")
+    read = (source or warehouse).read
+    highlights = read(HIGHLIGHT, run_dates).where(f"{IMPACT} > 0")
     united = (
         labelled(highlights, "work_url", HIGHLIGHT_LABEL)
-        .union(labelled(warehouse.read(TITLE_KEYWORD, run_dates), "doi", KEYWORD_LABEL, "keyword"))
-        .union(labelled(warehouse.read(REF_WORK, run_dates), "doi", CITED_LABEL))
+        .union(labelled(read(TITLE_KEYWORD, run_dates), "doi", KEYWORD_LABEL, "keyword"))
+        .union(labelled(read(REF_WORK, run_dates), "doi", CITED_LABEL))
     )
     warehouse.table(RECOMMENDATIONS).replace_partitions(united.distinct(), run_dates)
 
 
+def refresh_serving_tables(warehouse: Warehouse, run_dates: Sequence[date], source: Database | None = None) -> None:
+    """Refresh all three side by side. With a ``source``, the tables that they are built from are read by their names."""
+    run_branches(
+        warehouse.spark,
+        {
+            SERVING_MAIN.name: lambda: refresh_main(warehouse, source),
+            SERVING_TYPE.name: lambda: refresh_types(warehouse, source),
+            RECOMMENDATIONS.name: lambda: refresh_recommendations(warehouse, run_dates, source),
+        },
+    )
+
+
 def run_publishing(
     warehouse: Warehouse, run_dates: Sequence[date] | None = None
 ) -> tuple[list[date], list[date]]:
@@ -107,17 +121,10 @@ def run_publishing(
     for run_date in waiting:
         log.info("run %s waits for an unfinished batch", run_date)
 
-    for spec in (SERVING_MAIN, SERVING_TYPE, RECOMMENDATIONS):
+    for spec in SERVING_TABLES:
         warehouse.table(spec)
     if ready:
-        run_branches(
-            warehouse.spark,
-            {
-                SERVING_MAIN.name: lambda: refresh_main(warehouse),
-                SERVING_TYPE.name: lambda: refresh_types(warehouse),
-                RECOMMENDATIONS.name: lambda: refresh_recommendations(warehouse, ready),
-            },
-        )
+        refresh_serving_tables(warehouse, ready)
     return ready, waiting
 
 

@@ -5,7 +5,8 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from citewell.functions.dates import month_start, utc_day
-from citewell.functions.sql import is_in
+from citewell.functions.sql import is_in, measures
+from citewell.operators.compaction import compact
 from citewell.operators.loads import insert_if_absent
 from citewell.plans.progress import run_branches
 from citewell.sources.control import distinct_values
@@ -20,7 +21,9 @@ _LOGGED = """
     selection_id bigint, user_id string, answer string, selected_at timestamp,
     received_at timestamp, day date, month date"""
 
-SELECTION_LOG = TableSpec("selection_log", _LOGGED, partition_by="month")
+SELECTION_LOG = TableSpec(
+    "selection_log", _LOGGED, partition_by="month", internal=("selected_at", "received_at", "day", "month")
+)
 REFUSED_SELECTIONS = TableSpec("refused_selections", f"{_LOGGED}, reason string", partition_by="month")
 
 
@@ -64,6 +67,27 @@ def append_selections(warehouse: Warehouse, selections: DataFrame) -> list[date]
     return days
 
 
+def compact_log(warehouse: Warehouse) -> list[str]:
+    """Merge the files of every scattered month, in the log and among the refused; return the log's rewritten months."""
+    compact(warehouse.table(REFUSED_SELECTIONS))
+    return compact(warehouse.table(SELECTION_LOG))
+
+
+def monthly_contents(warehouse: Warehouse) -> DataFrame:
+    """Control totals of the log per month and button, with the number of ``files`` that hold the month."""
+    log = warehouse.read(SELECTION_LOG)
+    located = log.selectExpr("month", "input_file_name() AS file")
+    totals = log.groupBy("month", "answer").agg(
+        *measures(
+            presses="count(*)",
+            users="count(DISTINCT user_id)",
+            first_selected_at="min(selected_at)",
+            last_selected_at="max(selected_at)",
+        )
+    )
+    return totals.join(located.groupBy("month").agg(*measures(files="count(DISTINCT file)")), "month")
+
+
 def log_selections(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load all button presses, and return the log."""
     warehouse = Warehouse.scratch(spark)

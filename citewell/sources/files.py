@@ -3,15 +3,24 @@
 import threading
 from collections.abc import Sequence
 from contextlib import closing
+from typing import NamedTuple
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
 _lock = threading.Lock()
+_creating = threading.Lock()
 # The only paths that are ever deleted: those that this process named, and so made, itself.
 _own_paths: set[str] = set()
 
 
+class Usage(NamedTuple):
+    """The bytes and the number of all files below a folder."""
+
+    size: int
+    files: int
+
+
 class Location:
     """A file or folder, reached through the session's Hadoop configuration."""
 
@@ -34,6 +43,16 @@ class Location:
         path = getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
         return path.getFileSystem(self.spark._jsc.hadoopConfiguration()), path
 
+    def uri(self) -> str:
+        """The full path with its scheme, which means the same from any working folder."""
+        system, path = self.hadoop()
+        return system.makeQualified(path).toString()
+
+    def usage(self) -> Usage:
+        system, path = self.hadoop()
+        summary = system.getContentSummary(path)
+        return Usage(summary.getLength(), summary.getFileCount())
+
     def exists(self) -> bool:
         system, path = self.hadoop()
         return system.exists(path)
@@ -43,9 +62,17 @@ class Location:
         return system.isFile(path)
 
     def names(self) -> set[str]:
-        """What the folder holds; nothing if it is missing. Meant for folders of few entries."""
+        """What the folder holds; nothing if it is missing."""
         system, path = self.hadoop()
-        return {entry.getPath().getName() for entry in system.listStatus(path)} if system.exists(path) else set()
+        return self._names_of(system.listStatus(path)) if system.exists(path) else set()
+
+    def _names_of(self, entries) -> set[str]:
+        """The names come over as one text, since a call into the JVM for each would be slow."""
+        if not entries:
+            return set()
+        paths = getattr(self.spark._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(entries)
+        listed = getattr(self.spark._jvm, "scala.Predef").genericWrapArray(paths).mkString("\0")
+        return {path.rpartition("/")[2] for path in listed.split("\0")}
 
     def _matches(self):
         system, path = self.hadoop()
@@ -56,8 +83,8 @@ class Location:
         return len(self._matches())
 
     def matching_names(self) -> set[str]:
-        """The names of the few entries that match this path as a pattern."""
-        return {entry.getPath().getName() for entry in self._matches()}
+        """The names of the entries that match this path as a pattern."""
+        return self._names_of(self._matches())
 
     def make_folder(self) -> None:
         system, path = self.hadoop()
@@ -78,6 +105,20 @@ class Location:
         with closing(system.create(path, False)) as stream:
             stream.write(text.encode())
 
+    def create_text(self, text: str) -> None:
+        """Let a new file appear with all its text at once. It is then this process's own."""
+        draft = Location(self.spark, f"{self.path}.draft").unique()
+        draft.write_text(text)
+        draft.rename(self)
+        with _lock:
+            _own_paths.discard(draft.path)
+            _own_paths.add(self.path)
+
+    def create_text_if_missing(self, text: str) -> None:
+        with _creating:
+            if not self.exists():
+                self.create_text(text)
+
     def rename(self, target: "Location") -> None:
         system, path = self.hadoop()
         if target.exists() or not system.rename(path, target.hadoop()[1]):
@@ -90,8 +131,22 @@ class Location:
             _own_paths.add(own.path)
         return own
 
+    def own_names(self) -> set[str]:
+        """The entries of this folder that this process has made."""
+        with _lock:
+            places = [path.rpartition("/") for path in _own_paths]
+        return {name for folder, _, name in places if folder == self.path}
+
+    def delete_part_if_own(self, part: str) -> None:
+        """Delete something that this process wrote into a folder of its own. Any other folder is left alone."""
+        with _lock:
+            if self.path not in _own_paths:
+                return
+        system, path = (self / part).hadoop()
+        system.delete(path, True)
+
     def delete_if_own(self) -> None:
-        """Delete a path that ``unique`` gave to this process. Any other is left alone."""
+        """Delete a path that ``unique`` or ``create_text`` gave to this process. Any other is left alone."""
         with _lock:
             if self.path not in _own_paths:
                 return

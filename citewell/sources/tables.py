@@ -3,31 +3,42 @@
 A load writes its rows to a new folder and changes no stored file. It then publishes, by one rename, a
 numbered list of the partition folders that make up the table. Readers follow the newest list, so they
 see the table wholly before or wholly after a load, wherever that load fails or is killed. A table takes
-one writer at a time.
+one writer at a time. ``Warehouse.attach`` gives the tables names for SQL, which every later load keeps current.
 """
 
-from collections.abc import Callable, Iterable
-from dataclasses import dataclass
-from uuid import uuid4
+import json
+from collections.abc import Iterable
+from dataclasses import asdict, dataclass
+from itertools import accumulate, combinations
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from citewell.functions.sql import Scalar, is_in
+from citewell.functions.sql import Scalar, is_in, literal
+from citewell.sources.catalog import Database, SchemaConflict
 from citewell.sources.control import distinct_values, small_frame
 from citewell.sources.files import Location
 from citewell.sources.scratch import new_folder
+from citewell.sources.versions import Version, Versions, by_slot, load_of, values_of
+
+# So many folders of similar size in one partition or bucket are merged by the next load that adds rows.
+MERGE_AT = 8
 
 # A table without a partition column gets a single partition, so that a load without rows leaves none.
 _SOLE_PARTITION = "content"
+_DECLARATION = "_declaration.json"
+# The only changes of type that a load makes, as (given, declared).
+_WIDENINGS = {*combinations(("tinyint", "smallint", "int", "bigint"), 2), ("float", "double")}
 
 
 @dataclass(frozen=True)
 class TableSpec:
     """Name and layout of a table.
 
-    ``few_rows`` promises that a partition fits one small file. ``bucket_by`` divides each partition by a
-    hash of that column, so that changing a few of its values rewrites only their buckets.
+    ``few_rows`` promises that a partition fits one small file. ``bucket_by`` divides each partition by a hash
+    of that column, so that changing or looking up a few of its values touches only their buckets. ``internal``
+    columns serve the jobs, and SQL does not show them.
     """
 
     name: str
@@ -36,61 +47,65 @@ class TableSpec:
     few_rows: bool = False
     bucket_by: str | None = None
     buckets: int = 8
+    internal: tuple[str, ...] = ()
 
+    def shape(self) -> tuple:
+        """All that the stored files depend on."""
+        return StructType.fromDDL(self.schema).simpleString(), self.partition_by, self.bucket_by, self.buckets
 
-def _loads_of(folders: set[str]) -> set[str]:
-    return {folder.split("/")[0] for folder in folders}
-
-
-def _partition_of(folder: str) -> str:
-    return folder.split("/")[1]
-
-
-class _Versions:
-    """The numbered lists of a table's partition folders. Version 0 is the empty table."""
-
-    def __init__(self, table: Location):
-        self.folder = table / "_versions"
-
-    def listed(self, version: int) -> set[str]:
-        return set((self.folder / str(version)).read_text().splitlines()) if version > 0 else set()
 
-    def newest(self) -> tuple[int, set[str]]:
-        version = (self.folder / "[0-9]*").count_matches()
-        return version, self.listed(version)
-
-    def publish(self, version: int, folders: set[str]) -> None:
-        draft = self.folder / f"draft-{uuid4().hex}"
-        draft.write_text("".join(f"{folder}\n" for folder in sorted(folders)))
-        draft.rename(self.folder / str(version))
+def _declared(folder: Location) -> TableSpec | None:
+    if not (folder / _DECLARATION).exists():
+        return None
+    members = json.loads((folder / _DECLARATION).read_text())
+    return TableSpec(**members | {"name": folder.name, "internal": tuple(members["internal"])})
 
 
 class Table:
-    """A stored table, created empty if it is missing."""
+    """A stored table, created empty if it is missing. One that was declared in another shape is an error."""
 
-    def __init__(self, folder: Location, spec: TableSpec):
-        self.folder = folder
+    def __init__(self, warehouse: Location, spec: TableSpec):
+        self.folder = warehouse / spec.name
         self.spec = spec
         self.schema = StructType.fromDDL(spec.schema)
-        self._column = spec.partition_by or _SOLE_PARTITION
-        self._levels = [self._column, "bucket"] if spec.bucket_by else [self._column]
-        self._versions = _Versions(folder)
-        self._versions.folder.make_folder()
+        self.levels = [spec.partition_by or _SOLE_PARTITION, *(["bucket"] if spec.bucket_by else [])]
+        self.versions = Versions(self.folder)
+        self._warehouse = warehouse
+
+        (self.folder / _DECLARATION).create_text_if_missing(json.dumps(asdict(spec)))
+        if (declared := _declared(self.folder)) != spec and declared.shape() != spec.shape():
+            raise SchemaConflict(f"{self.folder} is declared as {declared.shape()}, not as {spec.shape()}")
 
     def read(self, partitions: Iterable[Scalar] | None = None) -> DataFrame:
         """The rows stored now, in the given partitions or in all."""
-        return self._scan(self._folders_of(partitions)).to(self.schema)
+        return self.scan(self._among(self.versions.newest(), partitions)).to(self.schema)
+
+    def look_up(self, keys: Iterable[str], partitions: Iterable[Scalar] | None = None) -> DataFrame:
+        """The rows whose ``bucket_by`` text is one of a few keys. Only the buckets of these keys are read."""
+        keys, folders = sorted(keys), self._among(self.versions.newest(), partitions)
+        if not keys or not folders:
+            return self.scan(set()).to(self.schema)
+        buckets = ", ".join(f"int({self._bucket_of(literal(key))})" for key in keys)
+        return self.scan(folders).where(f"bucket IN ({buckets}) AND {is_in(self.spec.bucket_by, keys)}").to(self.schema)
+
+    def partitions(self) -> set[str | None]:
+        """The partitions that hold rows, as text."""
+        return {values_of(folder)[1] for folder in self.versions.newest().folders}
 
     def is_new(self) -> bool:
         """Whether the table holds no row."""
-        return not self._versions.newest()[1]
+        return not self.versions.newest().folders
 
     def append(self, rows: DataFrame) -> None:
-        self._load(rows, lambda stored, written: stored)
+        """Add the rows. Small folders that earlier appends have left are merged in the same load."""
+        base = self.versions.newest()
+        merged = self._worth_merging(base)
+        self._add(base, rows, merged, self.scan(merged) if merged else None)
 
     def replace(self, rows: DataFrame) -> None:
         """Make the rows the table's whole content. They may be derived from the table itself."""
-        self._load(rows, lambda stored, written: set())
+        base = self.versions.newest()
+        self.publish(base, self.write(base, rows))
 
     def replace_partitions(self, rows: DataFrame, partitions: Iterable[Scalar] | None = None) -> None:
         """Make the rows the content of the named partitions, and leave the others untouched.
@@ -98,85 +113,140 @@ class Table:
         A named partition without rows is cleared, and a row outside them fails the load. Without
         names, exactly the partitions that the rows fall in are replaced.
         """
-        column, named = self._column, list(partitions or ())
+        column, named, base = self.levels[0], list(partitions or ()), self.versions.newest()
         if partitions is not None:
             stray = f"raise_error('a row of {self.spec.name} is outside the replaced partitions')"
-            rows = rows.selectExpr(
+            rows = self._conformed(rows).selectExpr(
                 f"* EXCEPT ({column})", f"if({is_in(column, named)}, {column}, {stray}) AS {column}"
             )
-
-        def untouched(stored: set[str], written: set[str]) -> set[str]:
-            replaced = self._names_of(named) | set(map(_partition_of, written))
-            return {folder for folder in stored if _partition_of(folder) not in replaced}
-
-        self._load(rows, untouched)
+        written = self.write(base, rows)
+        replaced = self._among(base, [*named, *(values_of(folder)[1] for folder in written)])
+        self.publish(base, base.folders - replaced | written)
 
     def clear(self, partitions: Iterable[Scalar]) -> None:
         """Take out all rows of these partitions."""
-        if cleared := self._folders_of(partitions):
-            version, stored = self._versions.newest()
-            self._versions.publish(version + 1, stored - cleared)
+        base = self.versions.newest()
+        self.publish(base, base.folders - self._among(base, partitions))
 
     def replace_keys(self, rows: DataFrame, keys: DataFrame, partitions: Iterable[Scalar]) -> None:
         """Take out the rows of these partitions that match one of ``keys``, and add ``rows``.
 
-        Only the folders that hold a match are written again; with keys that are new, none is.
+        Only the folders that hold a match are written again, and those that ``append`` would merge.
         """
-        hit = set()
-        if candidates := self._folders_of(partitions):
-            folder = f"regexp_extract(_metadata.file_path, '(load=[^/]+(/[^/]+){{{len(self._levels)}}})/[^/]+$')"
-            located = self._scan(candidates).selectExpr(*keys.columns, f"{folder} AS _folder")
-            hit = set(distinct_values(located.join(keys, keys.columns, "left_semi"), "_folder"))
-        kept = self._scan(hit).select(self.schema.names).join(keys, keys.columns, "left_anti")
-        self._load(kept.unionByName(rows.select(self.schema.names)), lambda stored, written: stored - hit)
-
-    def _names_of(self, partitions: Iterable[Scalar]) -> set[str]:
-        return {f"{self._column}={value}" for value in partitions}
-
-    def _folders_of(self, partitions: Iterable[Scalar] | None) -> set[str]:
-        _, stored = self._versions.newest()
-        if partitions is None:
-            return stored
-        wanted = self._names_of(partitions)
-        return {folder for folder in stored if _partition_of(folder) in wanted}
-
-    def _scan(self, folders: set[str]) -> DataFrame:
+        base = self.versions.newest()
+        candidates = self._among(base, partitions)
+        rewritten = self._worth_merging(base._replace(folders=candidates))
+        if candidates:
+            folder = f"regexp_extract(_metadata.file_path, '(load=[^/]+(/[^/]+){{{len(self.levels)}}})/[^/]+$')"
+            located = self.scan(candidates).selectExpr(*keys.columns, f"{folder} AS _folder")
+            rewritten |= set(map(unquote, distinct_values(located.join(keys, keys.columns, "left_semi"), "_folder")))
+        self._add(base, rows, rewritten, self.scan(rewritten).join(keys, keys.columns, "left_anti"))
+
+    def scan(self, folders: set[str]) -> DataFrame:
+        """The rows of some of the table's folders, with a column for each level of their paths."""
         if not folders:
             return small_frame(self.folder.spark, [], self.spec.schema).limit(0)
         reader = self.folder.spark.read.schema(self.schema).option("basePath", self.folder.path)
         return reader.parquet(*(f"{self.folder}/{folder}" for folder in sorted(folders)))
 
-    def _load(self, rows: DataFrame, kept: Callable[[set[str], set[str]], set[str]]) -> None:
-        """Write the rows, and publish them with those of the stored folders that are ``kept``."""
-        version, stored = self._versions.newest()
-        load = (self.folder / f"load=v{version + 1}").unique()
+    def write(self, base: Version, rows: DataFrame, as_divided: bool = False) -> set[str]:
+        """The first half of a load: write the rows to new folders, which nobody reads yet, and return those.
+
+        With ``as_divided``, the rows are not shuffled, and each of their partitions gets files of its own.
+        """
+        rows = self._with_levels(self._conformed(rows))
+        load = (self.folder / f"load=v{base.number + 1}").unique()
         try:
-            writer = self._laid_out(rows).write.partitionBy(self._levels)
+            writer = self._in_file_order(rows if as_divided else self._divided(rows)).write.partitionBy(self.levels)
             writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False).parquet(load.path)
         except Exception:
             load.delete_if_own()
             raise
-        written = {load.name}
-        for _ in self._levels:
-            written = {f"{folder}/{below}" for folder in written for below in (self.folder / folder).names()}
-        self._versions.publish(version + 1, kept(stored, written) | written)
-
-        # What the load before this one replaced has had time to be read to its end.
-        for outdated in _loads_of(self._versions.listed(version - 1)) - _loads_of(stored):
-            (self.folder / outdated).delete_if_own()
-
-    def _laid_out(self, rows: DataFrame) -> DataFrame:
-        if missing := set(self.schema.names) - set(rows.columns):
-            raise ValueError(f"rows for {self.spec.name} lack the columns {sorted(missing)}")
-        rows = rows.to(self.schema)
+        if not (written := self._folders_in(load.name)):
+            load.delete_if_own()
+        return written
+
+    def publish(self, base: Version, folders: set[str]) -> None:
+        """The second half of a load: make the folders the table's content, unless another load has followed ``base``."""
+        if folders != base.folders:
+            self.versions.publish(base, folders)
+        # Also after a load that changed nothing: it may be the retry of one that was killed just here.
+        for database in Database.attached_to(self._warehouse):
+            if database.holds(self):
+                database.refresh(self)
+        self.versions.free_own()
+
+    def unused_folders(self) -> list[str]:
+        """The loads of which no folder is live, and the replaced folders of the other loads."""
+        live = self.versions.newest().folders
+        loads, in_use = {name for name in self.folder.names() if name.startswith("load=")}, set(map(load_of, live))
+        replaced = {folder for load in in_use for folder in self._folders_in(load)} - live
+        return [f"{self.folder}/{name}" for name in loads - in_use | replaced]
+
+    @staticmethod
+    def _among(version: Version, partitions: Iterable[Scalar | None] | None) -> set[str]:
+        if partitions is None:
+            return version.folders
+        wanted = {None if value in (None, "") else str(value) for value in partitions}
+        return {folder for folder in version.folders if values_of(folder)[1] in wanted}
+
+    def _folders_in(self, load: str) -> set[str]:
+        found = {load}
+        for _ in self.levels:
+            found = {f"{folder}/{below}" for folder in found for below in (self.folder / folder).names()}
+        return found
+
+    def _worth_merging(self, version: Version) -> set[str]:
+        """Of each slot, the folders up to the last that is no larger than all smaller ones together, if they are many.
+
+        A row is thus rewritten only into a folder of about twice the size or more, and the folders that stay grow
+        geometrically. Both the folders of a slot and the rewrites of a row are logarithmic in the slot's size.
+        """
+        merged = set()
+        for folders in by_slot(version.folders).values():
+            if len(folders) >= MERGE_AT:
+                sizes, names = zip(*sorted(((self.folder / name).usage().size, name) for name in folders), strict=True)
+                alike = [n for n, total in enumerate(accumulate(sizes), start=1) if 2 * sizes[n - 1] <= total]
+                if max(alike, default=0) >= MERGE_AT:
+                    merged.update(names[: alike[-1]])
+        return merged
+
+    def _add(self, base: Version, rows: DataFrame, rewritten: set[str], carried: DataFrame | None) -> None:
+        """Publish the rows, together with those ``carried`` over from the folders that are ``rewritten``."""
+        if rewritten:
+            carried = carried.to(self.schema)
+            rows = self._conformed(rows).union(carried if self.spec.partition_by else carried.hint("rebalance"))
+        self.publish(base, base.folders - rewritten | self.write(base, rows))
+
+    def _conformed(self, rows: DataFrame) -> DataFrame:
+        given = dict(rows.dtypes)
+        if missing := set(self.schema.names) - set(given):
+            raise SchemaConflict(f"rows for {self.spec.name} lack the columns {sorted(missing)}")
+        for field in self.schema:
+            kinds = given[field.name], field.dataType.simpleString()
+            if kinds[0] not in ("void", kinds[1]) and kinds not in _WIDENINGS:
+                raise SchemaConflict(f"{self.spec.name}.{field.name} is declared as {kinds[1]}, not as {kinds[0]}")
+        return rows.to(self.schema)
+
+    def _bucket_of(self, value: str) -> str:
+        return f"pmod(xxhash64({value}), {self.spec.buckets})"
+
+    def _with_levels(self, rows: DataFrame) -> DataFrame:
         if self.spec.bucket_by:
-            rows = rows.selectExpr("*", f"pmod(xxhash64({self.spec.bucket_by}), {self.spec.buckets}) AS bucket")
+            rows = rows.selectExpr("*", f"{self._bucket_of(self.spec.bucket_by)} AS bucket")
+        return rows if self.spec.partition_by else rows.selectExpr("*", f"'current' AS {_SOLE_PARTITION}")
+
+    def _divided(self, rows: DataFrame) -> DataFrame:
         if self.spec.partition_by is None:
-            return rows.selectExpr("*", f"'current' AS {_SOLE_PARTITION}")
+            return rows
         if self.spec.few_rows:
-            return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, *self._levels)
+            return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, *self.levels)
         # Rebalancing gives a small partition one file and splits a huge one over many tasks.
-        return rows.hint("rebalance", *self._levels)
+        return rows.hint("rebalance", *self.levels)
+
+    def _in_file_order(self, rows: DataFrame) -> DataFrame:
+        """Keys in order let a look-up skip the row groups and pages of the other keys in its bucket."""
+        return rows.sortWithinPartitions(*self.levels, self.spec.bucket_by) if self.spec.bucket_by else rows
 
 
 class Warehouse:
@@ -192,15 +262,34 @@ class Warehouse:
         return cls(spark, new_folder(spark, "warehouse").path)
 
     def table(self, spec: TableSpec) -> Table:
-        return Table(self.folder / spec.name, spec)
+        return Table(self.folder, spec)
 
     def read(self, spec: TableSpec, partitions: Iterable[Scalar] | None = None) -> DataFrame:
         return self.table(spec).read(partitions)
 
+    def tables(self) -> list[Table]:
+        """All tables that any job has declared here."""
+        folders = (self.folder / name for name in sorted(self.folder.names()))
+        return [self.table(spec) for spec in map(_declared, folders) if spec]
+
+    def attach(self, database: str | None = None) -> Database:
+        """Let SQL read all declared tables by their names, in the given database or the session's current one."""
+        named = Database(self.folder, database or self.spark.catalog.currentDatabase())
+        named.create()
+        for table in self.tables():
+            named.declare(table)
+        return named
+
+    def detach(self) -> None:
+        """Take the tables' names out of this session's catalog."""
+        for database in Database.attached_to(self.folder):
+            for table in self.tables():
+                database.forget(table)
+
     def unused_loads(self) -> list[str]:
-        """The folders of killed and of wholly replaced loads. They may be removed while no job runs."""
-        unused = []
-        for table in (self.folder / name for name in self.folder.names()):
-            loads = {name for name in table.names() if name.startswith("load=")}
-            unused += [f"{table}/{name}" for name in loads - _loads_of(_Versions(table).newest()[1])]
-        return sorted(unused)
+        """The folders of killed and of replaced loads. They may be removed while no job runs."""
+        return sorted(folder for table in self.tables() for folder in table.unused_folders())
+
+    def outdated_lists(self) -> list[str]:
+        """The version lists that earlier processes have left and no reader needs. They may be removed likewise."""
+        return sorted(str(file) for table in self.tables() for file in table.versions.outdated_lists())

@@ -11,13 +11,14 @@ from tests.builders import write_tables
 
 
 @pytest.fixture(scope="session")
-def spark():
+def spark(tmp_path_factory):
     session = build_session(
         # A task gets a second attempt, as it would on a cluster.
         "local[*,2]",
         {
             "spark.driver.memory": "4g",
             "spark.sql.shuffle.partitions": "8",
+            "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
             "spark.ui.showConsoleProgress": "false",
             "spark.log.level": "FATAL",
             # A join that loses its keys is an error, and not a silent cross product.

@@ -1,6 +1,8 @@
 """A stream that comes shuffled, in pieces and with a crash must end like the batch statement."""
 
 import random
+from functools import partial
+from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
@@ -10,7 +12,8 @@ from citewell.plans.collection.ingest import DAY_QUARANTINE, DAY_RECORDS
 from citewell.plans.usage.log import REFUSED_SELECTIONS, SELECTION_LOG
 from citewell.session import STATE_ON_DISK
 from citewell.sources.inputs import Inputs
-from citewell.sources.tables import Table, Warehouse
+from citewell.sources.tables import MERGE_AT, Table, Warehouse
+from citewell.sources.versions import by_slot
 from citewell.streaming import citations, selections, uploads, works
 from tests.builders import arrow_table, at, press, record, upload
 from tests.checks import assert_same_rows, rows, spec_rows, values
@@ -162,6 +165,46 @@ def test_a_repeated_upload_rewrites_only_its_bucket(spark, warehouse, tmp_path):
     assert set(values(warehouse.read(DAY_RECORDS), "id")) == {"second", *(f"first {n}" for n in range(1, 60))}
 
 
+def test_fifty_micro_batches_and_a_crash_leave_few_folders_and_each_press_once(spark, warehouse, tmp_path):
+    feed, log, folders = Feed(spark, tmp_path, "selections"), warehouse.table(SELECTION_LOG), []
+    database = warehouse.attach("streamed")
+    for number in range(50):
+        feed.add([press(number, "ana", "type", at(1)), press(number // 2, "ana", "type", at(1))])
+
+    def crash_once(*_) -> None:
+        folders.append(len(log.versions.newest().folders))
+        if len(folders) == 30:
+            raise RuntimeError("made to fail")
+
+    follow = partial(selections.follow_selections, derived=[crash_once])
+    with pytest.raises(StreamingQueryException, match="made to fail"):
+        feed.catch_up(follow, warehouse)
+    feed.catch_up(follow, warehouse)
+
+    assert len(folders) == 51 and max(folders) <= MERGE_AT
+    assert sorted(values(database.read(SELECTION_LOG), "selection_id")) == list(range(50))
+    assert len(list(Path(log.folder.path).glob("load=*"))) <= MERGE_AT + 1
+    assert len((log.folder / "_versions").names()) == 3
+
+
+def test_uploads_are_merged_bucket_by_bucket(spark, warehouse, tmp_path):
+    feed = Feed(spark, tmp_path, "day_files")
+    arrivals = [upload(n, 10, 9, [{"id": str(n)}], part=n) for n in range(150)]
+    named = spark.createDataFrame(arrow_table("day_files", arrivals))
+    of_one_bucket = values(named.where("pmod(xxhash64(file_name), 8) = 3"), "upload_id")[: MERGE_AT + 2]
+    feed.add([row for row in arrivals if row["upload_id"] not in of_one_bucket])
+    feed.catch_up(uploads.follow_uploads, warehouse)
+    elsewhere = {file for file in warehouse.read(DAY_RECORDS).inputFiles() if "bucket=3" not in file}
+
+    for number in of_one_bucket:
+        feed.add([arrivals[number]])
+    feed.catch_up(uploads.follow_uploads, warehouse)
+    for spec in (DAY_RECORDS, uploads.CURRENT_UPLOADS):
+        assert max(map(len, by_slot(warehouse.table(spec).versions.newest().folders).values())) == 3
+    assert len(elsewhere) == 7 and elsewhere < set(warehouse.read(DAY_RECORDS).inputFiles())
+    assert sorted(values(warehouse.read(DAY_RECORDS), "int(id)")) == list(range(150))
+
+
 def test_citation_state_is_on_disk_in_a_plain_session(spark, tmp_path):
     plain = spark.newSession()
     for setting in STATE_ON_DISK:
