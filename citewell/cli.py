@@ -6,6 +6,7 @@ import logging
 import secrets
 from collections.abc import Callable, Sequence
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -29,6 +30,8 @@ from citewell.plans.serving.publish import (
     run_publishing,
 )
 from citewell.plans.snapshots.run import run_snapshots
+from citewell.plans.titles.index import TitleIndex, refresh_title_index
+from citewell.plans.titles.search import best_matches
 from citewell.plans.warehouse import declare_warehouse, load_warehouse
 from citewell.queries import all_queries
 from citewell.session import build_session
@@ -39,6 +42,7 @@ from citewell.sources.scratch import release_scratch
 from citewell.sources.tables import Warehouse
 from citewell.streaming.citations import follow_citations
 from citewell.streaming.selections import follow_selections
+from citewell.streaming.titles import follow_titles
 from citewell.streaming.uploads import follow_uploads
 from citewell.streaming.works import follow_counts, follow_highlights
 
@@ -56,6 +60,7 @@ _STREAMS = {
     "uploads": ("day_files", follow_uploads),
     "counts": ("works", follow_counts),
     "highlights": ("works", follow_highlights),
+    "titles": ("works", follow_titles),
     "citations": ("landed_works", follow_citations),
 }
 _MODELS = {model.name: model for model in (EnglishDetector, DomainClassifier, ImpactModel)}
@@ -70,20 +75,29 @@ _OPTIONS = {
     "--field-map": {"help": "CSV file to use in place of the field_domains table"},
     "--detect-language": {"action": "store_true", "help": "find English titles with the stored detector"},
     "--any-inflection": {"action": "store_true", "help": "match the keyword in any inflected form"},
-    "--look-up": {"action": "store_true", "help": "resolve cited works through look-up replies"},
+    "--use-index": {"action": "store_true", "help": "do so through the stored title index"},
+    "--look-up": {"action": "store_true", "help": "let look-up replies take precedence over the catalog"},
     "--database": {"help": "database for the tables' names; the current one if left out"},
     "--seed": {"type": int, "help": "seed of the random draws"},
 }
-_REFINEMENTS = ("--detect-language", "--any-inflection", "--look-up")
+_REFINEMENTS = ("--detect-language", "--any-inflection", "--use-index", "--look-up")
 
 
 def _landing(spark: SparkSession, args: argparse.Namespace) -> Location | None:
     return Location(spark, args.landing) if args.landing else None
 
 
-def _refinements(warehouse: Warehouse, args: argparse.Namespace) -> Refinements:
+def _stored_index(inputs: Inputs, warehouse: Warehouse) -> TitleIndex:
+    stored = TitleIndex(warehouse, inputs.inflection)
+    if not stored.generations():
+        raise FileNotFoundError(f"{warehouse.folder} has no title index; the command 'index' builds it")
+    return stored
+
+
+def _refinements(inputs: Inputs, warehouse: Warehouse, args: argparse.Namespace) -> Refinements:
     detector = EnglishDetector.load(warehouse) if args.detect_language else None
-    return Refinements(detector, args.any_inflection, args.look_up)
+    titles = _stored_index(inputs, warehouse) if args.use_index else None
+    return Refinements(detector, args.any_inflection, args.look_up, titles)
 
 
 def _seeded(args: argparse.Namespace) -> dict[str, int]:
@@ -105,7 +119,7 @@ def _show_or_write(result: DataFrame, folder: str | None) -> None:
 def daily(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run one day from the catalog to the serving tables, or finish a stopped one."""
     inputs, warehouse = Inputs(spark, args.data, args.field_map), Warehouse(spark, args.warehouse)
-    DailyRun(inputs, warehouse, args.date, _refinements(warehouse, args)).run()
+    DailyRun(inputs, warehouse, args.date, _refinements(inputs, warehouse, args)).run()
 
 
 def collect(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -122,13 +136,13 @@ def ingest(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def recommend(spark: SparkSession, args: argparse.Namespace) -> int:
     """Fill the three recommendation tables from day files."""
-    warehouse = Warehouse(spark, args.warehouse)
+    inputs, warehouse = Inputs(spark, args.data), Warehouse(spark, args.warehouse)
     bad_days = run_recommendations(
-        Inputs(spark, args.data),
+        inputs,
         warehouse,
         args.dates,
         landing=_landing(spark, args),
-        refinements=_refinements(warehouse, args),
+        refinements=_refinements(inputs, warehouse, args),
     )
     return INCOMPLETE if bad_days else 0
 
@@ -198,9 +212,22 @@ def unused(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def follow(spark: SparkSession, args: argparse.Namespace) -> None:
     """Bring a live table up to date, or keep it so."""
-    table, start = _STREAMS[args.name]
-    stream = Inputs(spark, args.data).stream(table)
-    start(stream, Warehouse(spark, args.warehouse), args.interval).awaitTermination()
+    (table, start), inputs = _STREAMS[args.name], Inputs(spark, args.data)
+    if start is follow_titles:
+        start = partial(start, inflection=inputs.inflection)
+    start(inputs.stream(table), Warehouse(spark, args.warehouse), args.interval).awaitTermination()
+
+
+def index(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Build the title index, or bring it up to date by analysing only the titles that have changed."""
+    refresh_title_index(Inputs(spark, args.data), Warehouse(spark, args.warehouse), args.look_up)
+
+
+def search(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Print the ten best catalog works for a keyword in any inflection as JSON lines, from the title index."""
+    inputs = Inputs(spark, args.data)
+    best = best_matches(inputs.works, _stored_index(inputs, Warehouse(spark, args.warehouse)).search([args.keyword]))
+    _print_lines(best.selectExpr("rank", "id", "display_name AS title", "fwci").orderBy("rank"))
 
 
 def train(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -247,6 +274,8 @@ def build_parser() -> argparse.ArgumentParser:
     add(report, "--warehouse").add_argument("name", choices=_REPORTS)
     add(train, "--data", "--warehouse").add_argument("name", choices=_MODELS)
     add(random, "--data", "--seed")
+    add(index, "--data", "--warehouse", "--look-up")
+    add(search, "--data", "--warehouse").add_argument("keyword")
     add(load, "--data", "--warehouse", "--field-map", "--database")
     add(attach, "--warehouse", "--database")
     add(compact, "--warehouse").add_argument("tables", nargs="*", help="names of tables")

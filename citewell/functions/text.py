@@ -1,83 +1,14 @@
-"""Words, phrases and stems of titles."""
+"""Words and phrases of titles."""
 
 from collections.abc import Iterable
 from dataclasses import dataclass
 from string import ascii_lowercase, ascii_uppercase
 
-from citewell.functions.sql import array_of, is_in
+from citewell.functions.sql import is_in
 
 # Keyword terms have two or three words.
 TERM_LENGTHS = (2, 3)
 
-# Rewrites that undo English inflection, applied in order to lower-case text. They follow steps
-# 1 and 5 of Porter (1980); "_" marks where a verb ending was taken off.
-_INFLECTION_RULES = (
-    (r"(?<=ss|\w\wi)es\b|(?<=\w\w\ws)is\b|(?<=\w\w[a-hj-rtv-z])s\b", ""),
-    (r"\b(\w*[aeiouy][^aeiouy ]+ee)d\b", "$1"),
-    (r"\b([^aeiouy ]*+[aeiouy]\w*)(?:(?<!e)ed|ing)\b", "$1_"),
-    (r"\b([^aeiouy ]*+[aeiouy][^aeiouwxy ])_", "$1e"),
-    (r"(?:(?<=\w\w)([^aeiouylsfz ])\1)?_", "$1"),
-    (r"(?<=\w[^aeiou ])y\b", "i"),
-    (r"\b(?![^aeiouy ]*+[aeiouy][^aeiouwxy ]e\b)([^aeiouy ]*+[aeiouy]\w*)e\b", "$1"),
-    (r"(?<=\w\w\w\wl)l\b", ""),
-)
-
-# Words whose last letter only looks like the ending of a plural.
-_OWN_FINAL_S = "alias atlas bias bus canvas gas iris lens news pancreas series species".split()
-# Irregular English forms, each with the form that stands for it.
-_IRREGULAR_FORMS = {
-    "algae": "alga",
-    "antennae": "antenna",
-    "appendices": "appendix",
-    "axes": "axis",
-    "bacteria": "bacterium",
-    "calves": "calf",
-    "children": "child",
-    "corpora": "corpus",
-    "cortices": "cortex",
-    "criteria": "criterion",
-    "curricula": "curriculum",
-    "embed": "embedded",
-    "embeds": "embedded",
-    "feet": "foot",
-    "foci": "focus",
-    "formulae": "formula",
-    "fungi": "fungus",
-    "geese": "goose",
-    "genera": "genus",
-    "halves": "half",
-    "helices": "helix",
-    "indices": "index",
-    "knives": "knife",
-    "larvae": "larva",
-    "leaves": "leaf",
-    "lives": "life",
-    "loci": "locus",
-    "matrices": "matrix",
-    "maxima": "maximum",
-    "media": "medium",
-    "men": "man",
-    "mice": "mouse",
-    "minima": "minimum",
-    "nuclei": "nucleus",
-    "phenomena": "phenomenon",
-    "radii": "radius",
-    "shelves": "shelf",
-    "spectra": "spectrum",
-    "stimuli": "stimulus",
-    "strata": "stratum",
-    "taxa": "taxon",
-    "teeth": "tooth",
-    "vertices": "vertex",
-    "vortices": "vortex",
-    "wolves": "wolf",
-    "women": "woman",
-}
-# A capital S keeps the rules off a word's own last letter.
-_EXCEPTIONS = _IRREGULAR_FORMS | {
-    word + ending: f"{word[:-1]}S" for word in _OWN_FINAL_S for ending in ("", "es", "ed", "ing")
-}
-
 
 @dataclass(frozen=True)
 class StopWords:
@@ -109,16 +40,6 @@ def words(text: str, without: Iterable[str] = (), min_length: int = 1) -> str:
     return f"filter({found}, word -> NOT {is_in('word', dropped)})" if dropped else found
 
 
-def stems(text: str, without: Iterable[str] = ()) -> str:
-    """Like ``words``, with the forms of a word ('study', 'studies', 'studied') made equal."""
-    exceptions = f"map_from_arrays({array_of(_EXCEPTIONS)}, {array_of(_EXCEPTIONS.values())})"
-    regular = f"word -> if({is_in('word', _EXCEPTIONS)}, {exceptions}[word], word)"
-    joined = f"array_join(transform({words(text, without)}, {regular}), ' ')"
-    for pattern, replacement in _INFLECTION_RULES:
-        joined = f"regexp_replace({joined}, r'{pattern}', '{replacement}')"
-    return f"array_remove(split({joined}, ' '), '')"
-
-
 def _run(tokens: str, length: int) -> str:
     """The ``length`` entries from ``start`` on as one text. Short runs are far faster unsliced."""
     if length > 6:
@@ -141,6 +62,13 @@ def may_hold_phrase(text: str, phrases: Iterable[str]) -> str:
     return f"{_folded(text)} RLIKE '{pattern}'" if pattern else "false"
 
 
+def may_hold_words(text: str, phrases: Iterable[Iterable[Iterable[str]]]) -> str:
+    """A cheap test that every text passes which has, for each word of one of the phrases, one of its beginnings."""
+    in_order = ("(?s)^" + "".join(f"(?>.*?(?:{'|'.join(beginnings)}))" for beginnings in phrase) for phrase in phrases)
+    pattern = "|".join(sorted(set(in_order)))
+    return f"{_folded(text)} RLIKE '{pattern}'" if pattern else "false"
+
+
 def holds_any_word(term: str, listed: Iterable[str]) -> str:
     """Whether one of the term's words is among those listed."""
     return f"exists(split({term}, ' '), word -> {is_in('word', sorted(listed))})"

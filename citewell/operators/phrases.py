@@ -4,10 +4,15 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
+from citewell.functions.inflection import Inflection
 from citewell.functions.text import ngrams
 from citewell.sources.control import distinct_values
 
 
+def _lengths(phrases: DataFrame) -> list[int]:
+    return distinct_values(phrases, "array_size(split(phrase, ' '))") or [1]
+
+
 def match_phrases(
     documents: DataFrame, phrases: DataFrame, lengths: Sequence[int] | None = None
 ) -> DataFrame:
@@ -16,9 +21,32 @@ def match_phrases(
     A document is cut into its runs of words of every length that a phrase has, and the runs are
     looked up among the phrases. The cost per document does not depend on the number of phrases.
     """
-    if lengths is None:
-        lengths = distinct_values(phrases, "array_size(split(phrase, ' '))") or [1]
     runs = documents.selectExpr(
-        "* EXCEPT (words)", f"explode(array_distinct({ngrams('words', lengths)})) AS phrase"
+        "* EXCEPT (words)", f"explode(array_distinct({ngrams('words', lengths or _lengths(phrases))})) AS phrase"
     )
     return runs.join(phrases, "phrase", "left_semi")
+
+
+def match_inflected(
+    documents: DataFrame, phrases: DataFrame, inflection: Inflection, lengths: Sequence[int] | None = None
+) -> DataFrame:
+    """``match_phrases`` in which each word need only agree with the phrase's word in its place.
+
+    Runs and phrases meet by their words' families, and only then are bases worked out and compared. Neither side
+    is multiplied out into its forms, and a common word does not pair all its documents with all its phrases.
+    """
+    lengths, tokens = lengths or _lengths(phrases), "split(phrase, ' ')"
+    wanted = phrases.selectExpr(
+        "phrase",
+        f"transform({tokens}, token -> {inflection.bases('token')}) AS bases",
+        f"array_join({inflection.families(tokens)}, ' ') AS families",
+    )
+    both = f"array_distinct(arrays_zip({ngrams('words', lengths)}, {ngrams('keys', lengths)}))"
+    runs = documents.selectExpr("*", f"{inflection.families('words')} AS keys").selectExpr(
+        "* EXCEPT (words, keys)", f"inline_outer({both}) AS (run, families)"
+    )
+    agreements = f"zip_with(split(run, ' '), bases, (token, theirs) -> arrays_overlap({inflection.bases('token')}, theirs))"
+    # The planner underrates exploded rows, and might broadcast them if this were an inner join.
+    paired = runs.join(wanted, "families", "left")
+    agreed = f"if(phrase IS NOT NULL AND (run = phrase OR array_min({agreements})), array(phrase), NULL)"
+    return paired.selectExpr("* EXCEPT (run, families, phrase, bases)", f"explode({agreed}) AS phrase").distinct()

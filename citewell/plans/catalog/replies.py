@@ -80,6 +80,13 @@ def typed_replies(replies: DataFrame, *carried: str) -> DataFrame:
     )
 
 
+def newest_usable_replies(replies: DataFrame) -> DataFrame:
+    """For each ``id`` that was asked for, its newest reply that is readable or else, with a ``problem``, a 404."""
+    usable = typed_replies(replies, "fetched_at", "http_status").where("problem IS NULL OR http_status = 404")
+    newest = first_per_group(usable, ["work_url"], ["fetched_at DESC", "reply_id DESC"])
+    return newest.withColumnRenamed("work_url", "id")
+
+
 def _verdicts(replies: DataFrame) -> DataFrame:
     """What each reply decides: the work is ``gone``, has a new ``count``, or there is a ``problem``."""
     digits = "from_json(body, 'cited_by_count string').cited_by_count"

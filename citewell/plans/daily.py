@@ -14,8 +14,10 @@ from citewell.plans.progress import (
     COUNTING,
     RECOMMENDING,
     finished_dates,
+    finished_with,
     mark_finished,
     run_branches,
+    withdraw_finished,
 )
 from citewell.plans.recommend.highlights import HIGHLIGHT
 from citewell.plans.recommend.keywords import TITLE_KEYWORD, detected_english
@@ -35,7 +37,10 @@ STAGES = (COLLECTING, HIGHLIGHT.name, TITLE_KEYWORD.name, REF_WORK.name, COUNTIN
 
 
 class DailyRun:
-    """The stages of one run date. Each leaves a marker when done, and a restart skips it."""
+    """The stages of one run date. Each leaves a marker when done, and a restart skips it.
+
+    A restart with other refinements does the stages that they concern again, and publishes anew.
+    """
 
     def __init__(
         self, inputs: Inputs, warehouse: Warehouse, run_date: date, refinements: Refinements = Refinements()
@@ -52,6 +57,9 @@ class DailyRun:
         """Do those of the stages that are not finished and whose forerunners are."""
         if unknown := set(stages) - set(STAGES):
             raise ValueError(f"unknown stages: {sorted(unknown)}")
+        for stage, options in self.refinements.by_job().items():
+            if stage in stages and finished_with(self.warehouse, stage, self.run_date) not in (None, options):
+                self._reopen(stage)
         run_branches(
             self.warehouse.spark,
             {
@@ -66,10 +74,15 @@ class DailyRun:
     def has_finished(self, stage: str) -> bool:
         return self.run_date in finished_dates(self.warehouse, stage)
 
+    def _reopen(self, stage: str) -> None:
+        """Withdraw the stage's marker after those of its followers, so that a stop in between loses no work."""
+        for outdated in (PUBLISHING, RECOMMENDING, stage):
+            withdraw_finished(self.warehouse, outdated, [self.run_date])
+
     def _attempt(self, stage: str, work: Callable[[], object], stages: Collection[str]) -> None:
         if stage in stages and not self.has_finished(stage):
             work()
-            mark_finished(self.warehouse, stage, [self.run_date])
+            mark_finished(self.warehouse, stage, [self.run_date], self.refinements.by_job().get(stage, ""))
             log.info("run %s finished %s", self.run_date, stage)
 
     def _count(self) -> None:

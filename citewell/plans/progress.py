@@ -50,10 +50,16 @@ def finished_dates(warehouse: Warehouse, stage: str) -> set[date]:
     return set(map(date.fromisoformat, (_markers(warehouse, stage) / "????-??-??").matching_names()))
 
 
-def mark_finished(warehouse: Warehouse, stage: str, run_dates: Iterable[date]) -> None:
-    """Leave a marker file per run date. Call it only after the stage's output is stored."""
+def mark_finished(warehouse: Warehouse, stage: str, run_dates: Iterable[date], options: str = "") -> None:
+    """Leave a marker file per run date, which notes the stage's options. Call it only after its output is stored."""
     for run_date in run_dates:
-        (_markers(warehouse, stage) / run_date.isoformat()).touch()
+        (_markers(warehouse, stage) / run_date.isoformat()).create_text_if_missing(options)
+
+
+def finished_with(warehouse: Warehouse, stage: str, run_date: date) -> str | None:
+    """The options with which the stage has finished this date, or None if it has not."""
+    marker = _markers(warehouse, stage) / run_date.isoformat()
+    return marker.read_text() if marker.exists() else None
 
 
 def withdraw_finished(warehouse: Warehouse, stage: str, run_dates: Iterable[date]) -> None:

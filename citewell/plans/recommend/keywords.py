@@ -3,19 +3,20 @@
 import random
 from collections.abc import Sequence
 from datetime import date
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from citewell.functions.inflection import Inflection
 from citewell.functions.sql import array_of
-from citewell.functions.text import TERM_LENGTHS, StopWords, may_hold_phrase, stems, words
+from citewell.functions.text import StopWords
 from citewell.functions.works import BY_IMPACT, DOMAIN, DOMAIN_ID, short_id
 from citewell.models.language import EnglishDetector
 from citewell.operators.parallelism import widen
-from citewell.operators.phrases import match_phrases
 from citewell.operators.ranking import top_per_group
 from citewell.operators.tfidf import top_terms
+from citewell.plans.titles.index import TitleIndex, refresh_title_index
+from citewell.plans.titles.search import best_matches, scan_titles
 from citewell.sources.control import collect_small, for_run_dates, small_frame
 from citewell.sources.inputs import Inputs
 from citewell.sources.tables import TableSpec, Warehouse
@@ -68,38 +69,34 @@ def pick_keywords(titles: DataFrame, stop_words: StopWords, seed: int = DRAW_SEE
     )
 
 
-def pick_works(keywords: DataFrame, works: DataFrame, stop_words: StopWords, any_inflection: bool) -> DataFrame:
+def pick_works(keywords: DataFrame, works: DataFrame, matching: Inflection | TitleIndex | None = None) -> DataFrame:
     """For each row of ``pick_keywords``, one of the best works whose title holds the keyword.
 
-    With ``any_inflection``, the words may stand in other forms and with general stop words between them.
+    With an ``Inflection``, the words may stand in other forms and with general stop words between them.
+    A ``TitleIndex`` finds the same works without going through the titles.
     """
-    # One row per run date, which makes both joins below broadcasts of a checked size.
+    # One row per run date, which makes the joins with it broadcasts of a checked size.
     picked = collect_small(keywords)
-    if any_inflection:
-        analyze = partial(stems, without=stop_words.general)
-    else:
-        analyze = words
-        works = works.where(may_hold_phrase("display_name", (row.keyword for row in picked)))
-    keywords = small_frame(works.sparkSession, picked, keywords.schema.toDDL()).selectExpr(
-        "*", f"array_join({analyze('keyword')}, ' ') AS phrase"
-    )
-    documents = works.selectExpr(
-        "id AS work_url",
+    phrases = {row.keyword for row in picked}
+    works = works.selectExpr(
+        "id",
         "display_name AS title",
         "doi",
         "publication_date",
         f"{DOMAIN_ID} AS domain_id",
         f"{DOMAIN} AS domain_name",
         "fwci",
-        f"{analyze('display_name')} AS words",
     )
-    matches = match_phrases(documents, F.broadcast(keywords.select("phrase")), TERM_LENGTHS)
-    candidates = top_per_group(matches, ["phrase"], [BY_IMPACT, "work_url"], WORK_CHOICES)
+    if isinstance(matching, TitleIndex):
+        candidates = best_matches(works, matching.search(phrases), WORK_CHOICES)
+    else:
+        matches = scan_titles(works, phrases, matching).withColumnRenamed("phrase", "keyword")
+        candidates = top_per_group(matches, ["keyword"], [BY_IMPACT, "id"], WORK_CHOICES)
     return (
-        candidates.selectExpr("*", "int(count(*) OVER (PARTITION BY phrase)) AS choices")
-        .join(F.broadcast(keywords), "phrase")
+        candidates.selectExpr("*", "int(count(*) OVER (PARTITION BY keyword)) AS choices")
+        .join(F.broadcast(small_frame(works.sparkSession, picked, keywords.schema.toDDL())), "keyword")
         .where("rank = element_at(work_ranks, choices)")
-        .selectExpr("* EXCEPT (phrase, fwci, rank, choices, work_ranks)", f"{short_id('work_url')} AS work_id")
+        .selectExpr("* EXCEPT (id, fwci, rank, choices, work_ranks)", "id AS work_url", f"{short_id('id')} AS work_id")
     )
 
 
@@ -110,15 +107,17 @@ def store_keyword_picks(
     run_dates: Sequence[date] | None = None,
     detector: EnglishDetector | None = None,
     any_inflection: bool = False,
+    index: TitleIndex | None = None,
 ) -> None:
     """Replace the keyword picks of the given run dates, or of all in the batch.
 
     English titles are those that ``detector`` finds or, without one, that the catalog tags so.
+    An ``index`` always searches in any inflection.
     """
     batch, run_dates = for_run_dates(batch, run_dates)
     titles = detected_english(batch, detector) if detector else tagged_english(batch, inputs.works)
-    keywords = pick_keywords(titles, inputs.stop_words)
-    picks = pick_works(keywords, inputs.works, inputs.stop_words, any_inflection)
+    matching = index or (inputs.inflection if any_inflection else None)
+    picks = pick_works(pick_keywords(titles, inputs.stop_words), inputs.works, matching)
     warehouse.table(TITLE_KEYWORD).replace_partitions(picks, run_dates)
 
 
@@ -136,6 +135,13 @@ def title_keyword_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return warehouse.read(TITLE_KEYWORD)
 
 
+def title_keyword_job_indexed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``title_keyword_job`` with the keyword's works found in any inflection, through the stored title index."""
+    inputs, warehouse = Inputs(spark, data_dir), Warehouse.scratch(spark)
+    store_keyword_picks(warehouse, inputs.landed_works, inputs, index=refresh_title_index(inputs, warehouse))
+    return warehouse.read(TITLE_KEYWORD)
+
+
 def title_keyword_job_detected(spark: SparkSession, data_dir: str) -> DataFrame:
     """``title_keyword_job`` with a detector, trained on the catalog, in place of language tags."""
     inputs, warehouse = Inputs(spark, data_dir), Warehouse.scratch(spark)

@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 
 from citewell.functions.sql import is_in, measures
 from citewell.functions.works import DETAIL_COLUMNS, FIELD
-from citewell.operators.ranking import first_per_group, top_per_group, top_with_ties
-from citewell.plans.catalog.replies import typed_replies
+from citewell.operators.ranking import top_per_group, top_with_ties
+from citewell.plans.catalog.replies import newest_usable_replies
 from citewell.sources.control import collect_small, for_run_dates, small_frame
 from citewell.sources.inputs import Inputs
 from citewell.sources.scratch import discard, materialize
@@ -55,9 +55,7 @@ def leading_ids(batch: DataFrame, ranked: int) -> list[Row]:
 
 def _looked_up(catalogued: DataFrame, replies: DataFrame) -> DataFrame:
     """Details from each id's newest usable reply, else from the catalog; none if that reply says it is gone."""
-    usable = typed_replies(replies, "fetched_at", "http_status").where("problem IS NULL OR http_status = 404")
-    newest = first_per_group(usable, ["work_url"], ["fetched_at DESC", "reply_id DESC"])
-    newest = newest.withColumnRenamed("work_url", "id")
+    newest = newest_usable_replies(replies)
     fresh = newest.where("problem IS NULL").select(catalogued.columns)
     return fresh.unionByName(catalogued.join(newest, "id", "left_anti"))
 

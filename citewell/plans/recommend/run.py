@@ -14,6 +14,7 @@ from citewell.plans.progress import RECOMMENDING, mark_finished, run_branches, w
 from citewell.plans.recommend.highlights import HIGHLIGHT, store_highlights
 from citewell.plans.recommend.keywords import TITLE_KEYWORD, store_keyword_picks
 from citewell.plans.recommend.references import REF_WORK, store_most_cited
+from citewell.plans.titles.index import TitleIndex
 from citewell.sources.control import for_run_dates
 from citewell.sources.day_files import files_of_runs
 from citewell.sources.files import Location
@@ -33,6 +34,16 @@ class Refinements:
     any_inflection: bool = False
     # Resolves the most cited works through look-up replies.
     look_up: bool = False
+    # Finds the keyword's works in any inflected form without reading the titles.
+    index: TitleIndex | None = None
+
+    def by_job(self) -> dict[str, str]:
+        """What is switched on, in words, by the name of the table whose rows it changes."""
+        switches = {
+            TITLE_KEYWORD.name: {"detector": self.detector, "any_inflection": self.any_inflection, "index": self.index},
+            REF_WORK.name: {"look_up": self.look_up},
+        }
+        return {job: " ".join(name for name, is_on in own.items() if is_on) for job, own in switches.items()}
 
 
 def recommendation_branches(
@@ -43,10 +54,10 @@ def recommendation_branches(
     refinements: Refinements = Refinements(),
 ) -> dict[str, Callable[[], None]]:
     """The three independent jobs on a batch, by the name of the table that each fills."""
-    search = {"detector": refinements.detector, "any_inflection": refinements.any_inflection}
+    search = refinements.detector, refinements.any_inflection, refinements.index
     replies = inputs.detail_replies if refinements.look_up else None
     return {
-        TITLE_KEYWORD.name: partial(store_keyword_picks, warehouse, batch, inputs, run_dates, **search),
+        TITLE_KEYWORD.name: partial(store_keyword_picks, warehouse, batch, inputs, run_dates, *search),
         REF_WORK.name: partial(store_most_cited, warehouse, batch, inputs.works, run_dates, replies),
         HIGHLIGHT.name: partial(store_highlights, warehouse, batch, run_dates),
     }

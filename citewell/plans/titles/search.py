@@ -1,20 +1,58 @@
 """The most impactful works whose titles hold a phrase."""
 
-from collections.abc import Callable
-from functools import partial
+from collections.abc import Collection, Iterable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from citewell.functions.sql import measures
-from citewell.functions.text import normalized, stems, words
+from citewell.functions.inflection import Inflection
+from citewell.functions.sql import is_in, measures
+from citewell.functions.text import may_hold_phrase, may_hold_words, normalized, words
 from citewell.functions.works import BY_IMPACT
 from citewell.operators.parallelism import widen
-from citewell.operators.phrases import match_phrases
+from citewell.operators.phrases import match_inflected, match_phrases
 from citewell.operators.ranking import top_per_group
+from citewell.sources.control import collect_small, small_frame
 from citewell.sources.inputs import Inputs
 from citewell.sources.scratch import materialize
 
 
+def _few(spark: SparkSession, phrases: Iterable[str]) -> DataFrame:
+    return small_frame(spark, zip(sorted(set(phrases))), "phrase string")
+
+
+def bases_of_keywords(spark: SparkSession, keywords: Iterable[str], inflection: Inflection) -> dict[str, list[list[str]]]:
+    """For each of a few keywords, the bases of each of its words."""
+    bases = f"transform({inflection.words('phrase')}, token -> {inflection.bases('token')})"
+    return dict(collect_small(_few(spark, keywords).selectExpr("phrase", f"{bases} AS bases")))
+
+
+def scan_titles(works: DataFrame, phrases: Collection[str], inflection: Inflection | None = None) -> DataFrame:
+    """Add each of a few normalized phrases, as ``phrase``, to the rows whose ``title`` holds it.
+
+    A cheap test rules out nearly all titles, and only the others are cut into words.
+    """
+    wanted, lengths = _few(works.sparkSession, phrases), sorted({len(phrase.split()) for phrase in phrases}) or [1]
+    if inflection is None:
+        candidates = works.where(may_hold_phrase("title", phrases))
+        return match_phrases(candidates.selectExpr("*", f"{words('title')} AS words"), F.broadcast(wanted), lengths)
+    spelled = bases_of_keywords(works.sparkSession, phrases, inflection).values()
+    candidates = works.where(may_hold_words("title", (map(inflection.beginnings, bases) for bases in spelled)))
+    documents = candidates.selectExpr("*", f"{inflection.words('title')} AS words")
+    return match_inflected(documents, F.broadcast(wanted), inflection, lengths)
+
+
+def best_matches(works: DataFrame, matches: DataFrame, limit: int = 10) -> DataFrame:
+    """The most impactful works among the (``keyword``, ``id``) of a few keywords, with ``keyword`` and ``rank`` added.
+
+    Ranking reads only ids and scores. All other columns are read for the winners alone.
+    """
+    ranked = top_per_group(matches.join(works.select("id", "fwci"), "id"), ["keyword"], [BY_IMPACT, "id"], limit)
+    best = collect_small(ranked.select("keyword", "rank", "id"))
+    placed = small_frame(works.sparkSession, best, "keyword string, rank int, id string")
+    return works.where(is_in("id", sorted({row.id for row in best}))).join(F.broadcast(placed), "id")
+
+
 def subject_phrases(works: DataFrame) -> DataFrame:
     """The distinct normalized keywords of the catalog."""
     names = works.selectExpr("explode(keywords.display_name) AS name").distinct()
@@ -22,18 +60,20 @@ def subject_phrases(works: DataFrame) -> DataFrame:
 
 
 def search_titles(
-    works: DataFrame, phrases: DataFrame, analyze: Callable[[str], str] = words, limit: int = 10
+    works: DataFrame, phrases: DataFrame, inflection: Inflection | None = None, limit: int = 10
 ) -> DataFrame:
-    """For each distinct ``phrase``, its best matches and how many there are in all.
+    """For each of any number of distinct values of ``phrase``, its best matches and how many there are in all.
 
-    ``analyze`` turns both phrases and titles into arrays of words. Phrases that it makes equal are
-    searched for only once, and one that it leaves without words matches nothing.
+    With an ``inflection``, words match in any form and stop words are skipped. Phrases with the same words are
+    searched for only once, and one without words matches nothing.
     """
+    analyze = inflection.words if inflection else words
     wanted = materialize(phrases.selectExpr("phrase", f"array_join({analyze('phrase')}, ' ') AS form"))
     titles = widen(works.select("id", "fwci", "display_name"))
     documents = titles.selectExpr("id", "fwci", f"{analyze('display_name')} AS words")
     forms = wanted.where("form <> ''").selectExpr("form AS phrase")
-    matches = materialize(match_phrases(documents, forms).withColumnRenamed("phrase", "form"))
+    found = match_inflected(documents, forms.distinct(), inflection) if inflection else match_phrases(documents, forms)
+    matches = materialize(found.withColumnRenamed("phrase", "form"))
     return (
         top_per_group(matches, ["form"], [BY_IMPACT, "id"], limit)
         .join(matches.groupBy("form").agg(*measures(matches="count(*)")), "form")
@@ -55,8 +95,7 @@ def title_search_stemmed(spark: SparkSession, data_dir: str) -> DataFrame:
     So 'map of sensors' also finds 'Mapping the sensor'.
     """
     inputs = Inputs(spark, data_dir)
-    analyze = partial(stems, without=inputs.stop_words.general)
-    return search_titles(inputs.works, subject_phrases(inputs.works), analyze)
+    return search_titles(inputs.works, subject_phrases(inputs.works), inputs.inflection)
 
 
 def answered_title_searches(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -64,7 +103,7 @@ def answered_title_searches(spark: SparkSession, data_dir: str) -> DataFrame:
     inputs = Inputs(spark, data_dir)
     searches = inputs.read("search_keywords")
     phrases = searches.selectExpr("keyword AS phrase").distinct()
-    found = search_titles(inputs.works, phrases, partial(stems, without=inputs.stop_words.general))
+    found = search_titles(inputs.works, phrases, inputs.inflection)
     return searches.join(found.withColumnRenamed("phrase", "keyword"), "keyword", "left").selectExpr(
         "search_id", "keyword", "rank", "id", "title", "fwci", "coalesce(matches, 0) AS matches"
     )

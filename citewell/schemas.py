@@ -36,4 +36,5 @@ INPUT_SCHEMAS = {
     "field_domains": "line_no bigint, field string, domain string",
     "stop_words": "word string, kind string",
     "search_keywords": "search_id bigint, keyword string",
+    "word_forms": "form string, base string",
 }

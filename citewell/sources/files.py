@@ -91,10 +91,6 @@ class Location:
         if not system.mkdirs(path):
             raise OSError(f"cannot create {self}")
 
-    def touch(self) -> None:
-        system, path = self.hadoop()
-        system.createNewFile(path)
-
     def read_text(self) -> str:
         system, path = self.hadoop()
         with closing(system.open(path)) as stream:

@@ -7,6 +7,7 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
+from citewell.functions.inflection import Inflection
 from citewell.functions.text import StopWords
 from citewell.schemas import INPUT_SCHEMAS
 from citewell.sources.control import collect_small
@@ -94,6 +95,10 @@ class Inputs:
             academic=tuple(row.word for row in listed if row.kind == "academic"),
         )
 
+    @cached_property
+    def inflection(self) -> Inflection:
+        return Inflection(self.stop_words.general, collect_small(self.read("word_forms")))
+
     def starts(self, run_dates: Sequence[date] | None = None) -> list[Start]:
         """The starts of the given run dates, or of all, earliest first."""
         runs = self.read("job_runs").selectExpr("unix_micros(started_at)", "execution_date")

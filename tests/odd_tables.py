@@ -161,4 +161,12 @@ def odd_tables(seed: int = 7) -> dict[str, list[dict]]:
             *({"word": word, "kind": "academic"} for word in ("study", "model", "of")),
             {"word": "coral", "kind": "unused"},
         ],
+        "search_keywords": [
+            {"search_id": number, "keyword": maker.choice([maker.text(3), "fished reefs", "studies of guts"])}
+            for number in range(60)
+        ],
+        "word_forms": [
+            {"form": form, "base": base}
+            for form, base in (("gut", "fish"), ("gut", "graph"), ("reefs", "reefs"), ("x", "of"), ("it's", "${x}"))
+        ],
     }

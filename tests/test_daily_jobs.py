@@ -8,6 +8,8 @@ from citewell.plans.daily import PUBLISHING, DailyRun, daily_run_with_lookups
 from citewell.plans.progress import COUNTING, RECOMMENDING, BranchesFailed, finished_dates, mark_finished
 from citewell.plans.recommend.highlights import HIGHLIGHT
 from citewell.plans.recommend.random_picks import random_picks_for_selections
+from citewell.plans.recommend.references import REF_WORK, store_most_cited
+from citewell.plans.recommend.run import Refinements
 from citewell.plans.serving.presses import serve_presses, serve_run
 from citewell.plans.serving.publish import (
     CITED_LABEL,
@@ -24,8 +26,9 @@ from citewell.plans.snapshots.run import run_snapshots, stored_counts
 from citewell.plans.snapshots.tables import META_FIELD, META_MAIN, META_RECENT_FIELD, META_TYPE
 from citewell.plans.usage.log import SELECTION_LOG
 from citewell.sources.inputs import Inputs
-from tests.builders import at, day, frame, press, start, topic, work
-from tests.checks import assert_same_rows, failing, rows, spec_rows, values
+from citewell.specs import spec_sql
+from tests.builders import at, day, frame, press, record, start, topic, url, work
+from tests.checks import assert_same_rows, failing, rows, run_sql, spec_rows, values
 from tests.odd_tables import odd_tables
 
 
@@ -128,7 +131,21 @@ def test_a_day_that_never_started_cannot_be_run(odd, warehouse):
         DailyRun(odd, warehouse, day(5))
 
 
-def test_the_refined_day_serves_the_same_highlights_and_counts_its_english_titles(spark, sample_dir):
+def refined_picks(folder, english: set[str]) -> list[tuple]:
+    """The keyword and cited rows of the newest day by SQL, with look-ups, in any inflection, for these English ids."""
+    keyword, cited = (spec_sql(name) for name in ("title_keyword_job_indexed", "cited_works_lookup_job"))
+    statement = f"""
+        CREATE OR REPLACE TABLE landed_works AS
+        SELECT execution_date, works.*, row_number() OVER (ORDER BY publication_date, id) AS record_id
+        FROM works JOIN (SELECT execution_date, id FROM ({spec_sql("extract_day_files")})) USING (id)
+        WHERE execution_date = '{day(14)}';
+        UPDATE works SET lang = if(id IN {sorted(english)}, 'en', NULL);
+        SELECT execution_date, title, doi, '{KEYWORD_LABEL}', keyword FROM ({keyword})
+        UNION SELECT execution_date, title, doi, '{CITED_LABEL}', NULL FROM ({cited})"""
+    return run_sql(folder, statement)[1]
+
+
+def test_the_refined_day_serves_the_works_that_sql_picks_for_the_detected_titles(spark, sample_dir):
     served = rows(daily_run_with_lookups(spark, str(sample_dir)))
     plain = spec_rows(sample_dir, "daily_run_with_restart")
     english = set(values(english_title_confidence(spark, str(sample_dir)).where("is_english"), "id"))
@@ -138,6 +155,39 @@ def test_the_refined_day_serves_the_same_highlights_and_counts_its_english_title
     assert_same_rows(highlights, [row for row in plain if row[3] == HIGHLIGHT_LABEL])
     assert {row[5] for row in served} == {len(batch & english)}
     assert sorted(row[3] for row in served if row[3] != HIGHLIGHT_LABEL) == [CITED_LABEL] * 3 + [KEYWORD_LABEL]
+    assert_same_rows([row[:5] for row in served if row[3] != HIGHLIGHT_LABEL], refined_picks(sample_dir, english))
+
+
+def gone(number: int) -> dict:
+    return {"reply_id": number, "work_url": url(number), "fetched_at": at(20), "http_status": 404}
+
+
+def test_a_finished_day_is_done_again_where_its_refinements_change(inputs_of, warehouse):
+    titles = ["Coral reefs", "Coral reefs", "Dark matter", "Gut flora"]
+    new = {"publication_date": day(1), "lang": "en", "referenced_works": [url(8), url(9)]}
+    works = [work(n, display_name=title, fwci=1.0, **new) for n, title in enumerate(titles)]
+    works += [work(8, display_name="Corals of the reef", fwci=0.5), work(9, display_name="Withdrawn")]
+    stop_words = [{"word": word, "kind": "general"} for word in ("of", "the")]
+    inputs = inputs_of(works=works, job_runs=[start(1)], detail_replies=[gone(9)], stop_words=stop_words)
+
+    def served(refinements: Refinements) -> list[list[str]]:
+        DailyRun(inputs, warehouse, day(1), refinements).run()
+        listed = rows(warehouse.read(RECOMMENDATIONS), "type", "title")
+        return [[title for kind, title in listed if kind == label] for label in (KEYWORD_LABEL, CITED_LABEL)]
+
+    assert served(Refinements()) == [["Coral reefs"], ["Corals of the reef", "Withdrawn"]]
+    highlight_files = warehouse.read(HIGHLIGHT).inputFiles()
+    assert served(Refinements(any_inflection=True, look_up=True)) == [["Corals of the reef"], ["Corals of the reef"]]
+    assert served(Refinements(look_up=True)) == [["Coral reefs"], ["Corals of the reef"]]
+    assert warehouse.read(HIGHLIGHT).inputFiles() == highlight_files
+
+
+def test_a_date_whose_cited_works_are_all_gone_is_cleared(inputs_of, warehouse):
+    landed = [record(run, run, 1, referenced_works=[url(run)]) for run in (8, 9)]
+    inputs = inputs_of(works=[work(8), work(9)], landed_works=landed, detail_replies=[gone(9)])
+    for replies, expected in ((inputs.detail_replies.limit(0), [8, 9]), (inputs.detail_replies, [8])):
+        store_most_cited(warehouse, inputs.landed_works, inputs.works, replies=replies)
+        assert values(warehouse.read(REF_WORK), "day(execution_date)") == expected
 
 
 def test_every_press_gets_the_report_of_its_time_or_its_own_work(spark, sample):

@@ -54,45 +54,6 @@ def test_ngrams_are_never_shorter_than_asked(spark):
     assert_maps(spark, text.ngrams(text.words("x")), titles)
 
 
-def test_stems_unite_the_forms_of_a_word_and_nothing_else(spark):
-    families = [
-        "study studies studied studying",
-        "map maps mapped mapping mappings",
-        "signal signals signalled signaling signalling",
-        "analysis analyses",
-        "virus viruses",
-        "process processes processing",
-        "scale scales scaled scaling",
-        "age ages aged aging ageing",
-        "agree agrees agreed",
-        "need needs needed",
-        "box boxes",
-        "add adds added",
-        "rate rates rated",
-        "rat rats",
-        "ring rings",
-        "red",
-        "gas gases",
-        "bias biases biased",
-        "lens lenses",
-        "case cases",
-        "idea ideas",
-        "news",
-        "new",
-        "embed embeds embedded embedding embeddings",
-        "matrix matrices",
-        "index indices indexes indexed",
-        "leaf leaves",
-        "bacterium bacteria",
-        "child children",
-        "mouse mice",
-    ]
-    stemmed = frame(spark, zip(families), "x string").selectExpr(f"array_distinct({text.stems('x')})")
-    stems = [found for (found,) in stemmed.collect()]
-    assert [found for found in stems if len(found) != 1] == []
-    assert len({found[0] for found in stems}) == len(families)
-
-
 def test_only_one_whole_array_of_objects_is_readable(spark):
     # The broken bodies are made up for the test.
     broken = ["[{}] x", "[],[]", "[]]", "[null]", "[1]", "{}", "", None]

@@ -205,6 +205,7 @@ def test_every_search_is_answered_in_any_inflection(spark, inputs_of):
     inputs = inputs_of(
         works=[work(n, display_name=title) for n, title in enumerate(titles)],
         search_keywords=[{"search_id": n, "keyword": keyword} for n, keyword in enumerate(keywords)],
+        word_forms=[{"form": "news", "base": "news"}],
     )
     found = rows(answered_title_searches(spark, inputs.folder.path), "search_id", "id", "matches")
     assert found == [(0, url(0), 1), (1, url(1), 1), (2, None, 0), (3, url(0), 1), (4, None, 0), (5, None, 0)]

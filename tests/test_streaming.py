@@ -9,12 +9,13 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from citewell.plans.collection.ingest import DAY_QUARANTINE, DAY_RECORDS
+from citewell.plans.titles.index import TitleIndex
 from citewell.plans.usage.log import REFUSED_SELECTIONS, SELECTION_LOG
 from citewell.session import STATE_ON_DISK
 from citewell.sources.inputs import Inputs
 from citewell.sources.tables import MERGE_AT, Table, Warehouse
 from citewell.sources.versions import by_slot
-from citewell.streaming import citations, selections, uploads, works
+from citewell.streaming import citations, selections, titles, uploads, works
 from tests.builders import arrow_table, at, press, record, upload
 from tests.checks import assert_same_rows, rows, spec_rows, values
 from tests.odd_tables import odd_tables
@@ -115,6 +116,12 @@ def test_highlights(odd, warehouse, stream_with_a_crash):
     assert_same_rows(rows(warehouse.read(works.LIVE_HIGHLIGHTS)), spec_rows(odd.folder, "stream_highlights"))
 
 
+def test_titles(odd, warehouse, stream_with_a_crash):
+    stream_with_a_crash("works", partial(titles.follow_titles, inflection=odd.inflection))
+    postings = TitleIndex(warehouse, odd.inflection).postings()
+    assert_same_rows(rows(postings), spec_rows(odd.folder, "stream_title_index"))
+
+
 def test_citations(odd, warehouse, stream_with_a_crash):
     stream_with_a_crash("landed_works", citations.follow_citations)
     counts = citations.cited_catalog_works(warehouse, odd.works)
