@@ -1,34 +1,49 @@
 """Finding benchmark items in training documents, even with some words exchanged, by spaced seeds.
 
-A seed is a hash of the tokens under the ones of a mask. Documents and items are joined on their seeds,
-each hit aligns an item with a place in a document, and the tokens around it then decide. Only built-in
-Spark functions are used.
+A seed is a hash of the tokens under the ones of a mask. A few short masks are tried at every place of every document,
+and joined with the distinct seeds of the benchmark. That marks the windows worth a closer look, but pairs none with
+an item: a question stem that many items share is one seed like any other.
+
+Each distinct marked window is then hashed under every mask that spans it and skips as many tokens as may differ. Such
+a seed is shared only by true overlaps, which the tokens themselves confirm. Only built-in Spark functions are used.
 """
 
+from collections.abc import Sequence
 from itertools import combinations
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from citewell.functions.sql import measures
-from citewell.llm.corpus import KEY, NO_ID, keyed, packed, read_table, unpacked
+from citewell.functions.sql import array_of, measures
+from citewell.llm.corpus import KEY, NO_ID, UNSPACED, keyed, packed, read_table, unpacked
 from citewell.llm.steps import store
+from citewell.operators.joins import join_per_key
+from citewell.operators.parallelism import spread
+from citewell.sources.control import distinct_values
 from citewell.sources.scratch import discard
 
-# A benchmark of up to so many tokens is broadcast. A larger one is joined by a shuffle.
-BROADCAST_TOKENS = 1_000_000
+# The benchmark's seeds are broadcast if there are at most so many. More are joined by a shuffle.
+BROADCAST_SEEDS = 1_000_000
 
 # Case, punctuation and layout are what copies of a passage most often differ in.
-_TOKENS = r"array_remove(split(lower(text), r'[^\p{L}\p{M}\p{N}]+'), '') AS tokens"
+_SPACED = f"regexp_replace(lower(text), r'[{UNSPACED}]', ' $0 ')"
+_TOKENS = rf"array_remove(split({_SPACED}, r'[^\p{{L}}\p{{M}}\p{{N}}]+'), '') AS tokens"
 
 
 class Overlap(NamedTuple):
-    """``window`` aligned tokens with at most ``substitutions`` differences, and the masks that find them."""
+    """``window`` aligned tokens with at most ``substitutions`` differences, and the masks that find them.
+
+    Items of fewer than ``min_item_tokens`` are not looked for. Raise it if the benchmark has one-word items.
+    """
 
     window: int = 13
     substitutions: int = 2
     masks: tuple[str, ...] = ("1111111", "1110100111", "11001110101")
+    min_item_tokens: int = 1
+
+    def gaps(self) -> list[tuple[int, ...]]:
+        """All the ways in which the substitutions can lie in a window."""
+        return list(combinations(range(self.window), self.substitutions))
 
     def is_lossless(self) -> bool:
         """Whether some mask fits into the window around the substitutions, wherever they are."""
@@ -37,102 +52,118 @@ class Overlap(NamedTuple):
             for mask in self.masks
             for shift in range(self.window - len(mask) + 1)
         ]
-        return all(
-            any(placement.isdisjoint(changed) for placement in placements)
-            for changed in combinations(range(self.window), self.substitutions)
-        )
-
-    def shortest(self) -> int:
-        return min(map(len, self.masks))
+        return all(any(placement.isdisjoint(changed) for placement in placements) for changed in self.gaps())
 
 
 def _ones(mask: str) -> list[int]:
     return [place for place, bit in enumerate(mask) if bit == "1"]
 
 
-def _seeds(tokenised: DataFrame, overlap: Overlap, *columns: str) -> DataFrame:
-    """A ``seed`` for each mask at every ``place`` where it fits."""
+def _sized(seeds: DataFrame, at_most: int) -> DataFrame:
+    return seeds.hint("broadcast" if at_most <= BROADCAST_SEEDS else "merge")
+
+
+def _short_seeds(tokenised: DataFrame, masks: Sequence[str], *columns: str) -> DataFrame:
+    """A ``seed`` for each ``mask``, by its number, at every ``place``; null where it does not fit."""
     seeds = (
         f"if(place + {len(mask)} <= size(hashes), "
         f"xxhash64({number}, {', '.join(f'hashes[place + {one}]' for one in _ones(mask))}), NULL)"
-        for number, mask in enumerate(overlap.masks)
+        for number, mask in enumerate(masks)
     )
-    last_place = f"size(hashes) - {overlap.shortest()}"
+    last_place = f"size(hashes) - {min(map(len, masks))}"
     return (
         tokenised.selectExpr(*columns, "transform(tokens, token -> xxhash64(token)) AS hashes")
         .selectExpr("*", f"explode(if({last_place} >= 0, sequence(0, {last_place}), NULL)) AS place")
-        .selectExpr(*columns, "place", f"explode(array({', '.join(seeds)})) AS seed")
+        .selectExpr(*columns, "place", f"posexplode(array({', '.join(seeds)})) AS (mask, seed)")
     )
 
 
-def _verified(aligned: DataFrame, overlap: Overlap) -> DataFrame:
-    """The alignments of a ``passage`` with an item's ``tokens`` in which some window is close enough."""
-    close = "size(array_remove(slice(agrees, at + 1, width), true)) <= allowed"
+def _spanning_seeds(windows: DataFrame, overlap: Overlap, *columns: str) -> DataFrame:
+    """A ``seed`` for each way to skip the substitutions in a window's ``tokens``. Fewer tokens are hashed whole."""
+    gaps = f"array({', '.join(map(array_of, overlap.gaps()))})"
+    skipped = "".join(f" ^ hashes[gap[{number}]]" for number in range(overlap.substitutions))
     return (
-        aligned.selectExpr(
-            "*",
-            "zip_with(passage, slice(tokens, skipped + 1, size(passage)), (a, b) -> a = b) AS agrees",
-            f"least({overlap.window}, size(tokens)) AS width",
-            f"if(size(tokens) < {overlap.window}, 0, {overlap.substitutions}) AS allowed",
-        )
-        .selectExpr(
-            *KEY,
-            "item",
-            "item_id",
-            "start",
-            "width",
-            f"filter(sequence(0, size(agrees)), at -> at + width <= size(agrees) AND {close}) AS windows",
-        )
-        .where("size(windows) > 0")
-        .selectExpr(
-            *KEY,
-            "item",
-            "item_id",
-            "start + array_min(windows) AS first_token",
-            "start + array_max(windows) + width - 1 AS last_token",
-            "size(windows) AS n_windows",
-        )
+        windows.selectExpr(*columns, "transform(tokens, (token, place) -> xxhash64(place, token)) AS hashes")
+        .selectExpr("*", "aggregate(hashes, bigint(size(hashes)), (mixed, hash) -> mixed ^ hash) AS whole")
+        .selectExpr("*", f"explode_outer(if(size(hashes) = {overlap.window}, {gaps}, NULL)) AS gap")
+        .selectExpr(*columns, f"coalesce(whole{skipped}, whole) AS seed")
     )
 
 
-def _overlaps(docs: DataFrame, benchmark: DataFrame, overlap: Overlap) -> DataFrame:
-    if not overlap.is_lossless():
-        raise ValueError(f"the masks of {overlap} would miss some overlaps")
-    items = store(
-        benchmark.selectExpr("item_id", _TOKENS)
-        .where(f"size(tokens) >= {overlap.shortest()}")
-        .distinct()
-        .selectExpr("*", "size(tokens) AS length", "monotonically_increasing_id() AS item")
+def _item_windows(benchmark: DataFrame, overlap: Overlap) -> DataFrame:
+    """The ``tokens`` of each window of each ``item``, or of a whole shorter item, numbered by ``context``."""
+    items = benchmark.selectExpr("item_id", _TOKENS).where(f"size(tokens) >= {max(overlap.min_item_tokens, 1)}")
+    places = f"explode(sequence(0, greatest(size(tokens) - {overlap.window}, 0))) AS item_place"
+    return (
+        items.distinct()
+        .selectExpr("*", "xxhash64(item_id, tokens) AS item")
+        .selectExpr("*", places)
+        .selectExpr("* EXCEPT (tokens)", f"slice(tokens, item_place + 1, {overlap.window}) AS tokens")
+        .selectExpr("*", "size(tokens) AS width", "monotonically_increasing_id() AS context")
     )
-    (total_tokens,) = items.agg(F.sum("length")).first()
-    strategy = "broadcast" if (total_tokens or 0) <= BROADCAST_TOKENS else "merge"
-    item_seeds = _seeds(items, overlap, "item", "length").withColumnRenamed("place", "item_place")
-
-    # All hits on one diagonal mean the same alignment. An item may begin before the document does.
-    texts = keyed(docs)
-    alignments = store(
-        _seeds(texts.selectExpr(*KEY, _TOKENS), overlap, *KEY)
-        .join(item_seeds.hint(strategy), "seed")
-        .selectExpr(
-            *KEY,
-            "item",
-            "length",
-            "greatest(place - item_place, 0) AS start",
-            "greatest(item_place - place, 0) AS skipped",
-        )
+
+
+def _marked_windows(texts: DataFrame, contexts: DataFrame, overlap: Overlap) -> DataFrame:
+    """The ``tokens`` from each ``start`` at which a document and some context have a seed in the same place."""
+    short = distinct_values(contexts.where(f"width < {overlap.window}"), "width")
+    masks = [*overlap.masks, *("1" * width for width in short)]
+    widths = array_of([overlap.window] * len(overlap.masks) + short)
+    seeds = store(
+        _short_seeds(contexts, masks, "width")
+        .where(f"seed IS NOT NULL AND width = {widths}[mask]")
+        .groupBy("seed", "width")
+        .agg(*measures(leads="collect_set(place)"))
+    )
+    # A document has at most one mark for each token and width, however many items it meets.
+    marks = store(
+        _short_seeds(texts.selectExpr(*KEY, _TOKENS), masks, *KEY)
+        .join(_sized(seeds, seeds.count()), "seed")
+        .selectExpr(*KEY, "place", "width", "explode(leads) AS lead")
+        .where("lead <= place")
         .groupBy(KEY)
-        .agg(*measures(alignments="collect_set(struct(item, length, start, skipped))"))
+        .agg(*measures(marks="collect_set(struct(place - lead AS start, width))"))
+    )
+    windows = store(
+        texts.join(marks, KEY)
+        .selectExpr(*KEY, _TOKENS, "marks")
+        .selectExpr(*KEY, "tokens", "inline(marks)")
+        .where("start + width <= size(tokens)")
+        .selectExpr(*KEY, "start", "width", "slice(tokens, start + 1, width) AS tokens")
+        .selectExpr("*", "xxhash64(tokens) AS passage")
     )
-    aligned = (
-        texts.join(alignments, KEY)
-        .selectExpr(*KEY, _TOKENS, "alignments")
-        .selectExpr(*KEY, "tokens", "inline(alignments)")
-        .selectExpr(*KEY, "item", "start", "skipped", "slice(tokens, start + 1, length - skipped) AS passage")
-        .join(items.hint(strategy), "item")
+    discard(seeds, marks)
+    return windows
+
+
+def _matched_windows(docs: DataFrame, benchmark: DataFrame, overlap: Overlap, every_item: bool) -> DataFrame:
+    """The documents' windows that are close to a window of an item, with that ``item`` and its ``item_place``.
+
+    Unless ``every_item`` is wanted, the item of smallest id stands for all that share a spanning seed.
+    """
+    if not overlap.is_lossless():
+        raise ValueError(f"the masks of {overlap} would miss some overlaps")
+    contexts = store(_item_windows(benchmark, overlap))
+    windows = _marked_windows(keyed(docs), contexts, overlap)
+    passages = store(windows.select("passage", "tokens").distinct())
+
+    theirs = _spanning_seeds(contexts, overlap, "context", "item_id")
+    if not every_item:
+        theirs = theirs.groupBy("seed").agg(*measures(context="min(struct(item_id IS NULL, item_id, context)).context"))
+    allowed = f"if(width = {overlap.window}, {overlap.substitutions}, 0)"
+    close = (
+        _spanning_seeds(spread(passages, "passage"), overlap, "passage")
+        .join(_sized(theirs, contexts.count() * len(overlap.gaps())), "seed")
+        .select("passage", "context")
+        .distinct()
+        .join(passages.withColumnRenamed("tokens", "own"), "passage")
+        .transform(join_per_key, contexts, ["context"])
+        .where(f"size(array_remove(zip_with(own, tokens, (a, b) -> a = b), true)) <= {allowed}")
     )
-    found = store(_verified(aligned, overlap).distinct())
-    discard(items, alignments)
-    return found
+    if not every_item:
+        close = close.groupBy("passage").agg(*measures(item_id="min(item_id)"))
+    matched = store(join_per_key(windows.drop("tokens"), close.drop("own", "tokens", "width"), ["passage"]).distinct())
+    discard(contexts, windows, passages)
+    return matched
 
 
 def benchmark_overlaps(docs: DataFrame, benchmark: DataFrame, overlap: Overlap = Overlap()) -> DataFrame:
@@ -140,27 +171,35 @@ def benchmark_overlaps(docs: DataFrame, benchmark: DataFrame, overlap: Overlap =
 
     A row has ``doc_id``, ``item_id``, the ``first_token`` and ``last_token`` of the stretch in the
     document, and ``n_windows``, the number of windows in it that are close enough. Tokens are runs of
-    letters and digits, lower-cased. An item shorter than a window must occur whole and unchanged. One
-    that is null, or shorter than the shortest mask, is too unspecific to match anything. A text's stretch is
+    letters and digits, lower-cased, or single characters in scripts without spaces. An item shorter than a
+    window must occur whole and unchanged, and one without tokens matches nothing. A text's stretch is
     listed once per item, even if rows are repeated. An item without an id counts like any other.
+
+    This report grows with the true overlaps. ``flag_contamination`` grows only with its inputs.
     """
-    return _overlaps(docs, benchmark, overlap).selectExpr(
-        f"nullif(id, {NO_ID}) AS doc_id", "item_id", "first_token", "last_token", "n_windows"
+    return (
+        _matched_windows(docs, benchmark, overlap, every_item=True)
+        .selectExpr("*", "start - item_place AS shift")
+        .groupBy(*KEY, "item", "item_id", "shift")
+        .agg(*measures(first_token="min(start)", last_token="max(start + width - 1)", n_windows="int(count(*))"))
+        .drop("shift")
+        .distinct()
+        .selectExpr(f"nullif(id, {NO_ID}) AS doc_id", "item_id", "first_token", "last_token", "n_windows")
     )
 
 
 def flag_contamination(docs: DataFrame, benchmark: DataFrame, overlap: Overlap = Overlap()) -> DataFrame:
-    """Add ``contaminated``, and the ``n_items`` and ``n_windows`` of each document's overlaps.
+    """Add ``contaminated``, the smallest ``item_id`` that a document overlaps with, and its ``n_windows`` that overlap.
 
     A null or empty text is clean, as is every text under an empty benchmark. See ``benchmark_overlaps``
     for what counts as an overlap, and ``corpus`` for other odd input.
     """
-    totals = _overlaps(docs, benchmark, overlap).groupBy(KEY)
-    totals = totals.agg(*measures(items="count(DISTINCT item)", windows="sum(n_windows)"))
+    totals = _matched_windows(docs, benchmark, overlap, every_item=False).groupBy(KEY)
+    totals = totals.agg(*measures(item_id="min(item_id)", windows="count(*)"))
     return unpacked(
         packed(docs).join(totals, KEY, "left"),
-        contaminated="items IS NOT NULL",
-        n_items="coalesce(items, 0)",
+        contaminated="windows IS NOT NULL",
+        item_id="item_id",
         n_windows="coalesce(windows, 0)",
     )
 
@@ -168,4 +207,4 @@ def flag_contamination(docs: DataFrame, benchmark: DataFrame, overlap: Overlap =
 def contaminated_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every document, whether and how much it overlaps with the benchmark."""
     docs, benchmark = (read_table(spark, data_dir, name) for name in ("documents", "benchmark"))
-    return flag_contamination(docs, benchmark).select("doc_id", "contaminated", "n_items", "n_windows")
+    return flag_contamination(docs, benchmark).select("doc_id", "contaminated", "item_id", "n_windows")

@@ -13,33 +13,42 @@ BENCHMARK = "item_id long, text string"
 
 
 def tokens(text: str | None) -> list[str]:
-    return re.findall(r"[^\W_]+", (text or "").lower())
+    return re.findall(r"[一-龥]|[^\W_一-龥]+", (text or "").lower())
 
 
 def stretches(own: list[str], item: list[str]):
     width, allowed = (13, 2) if len(item) >= 13 else (len(item), 0)
-    for shift in range(-len(item), len(own)) if len(item) >= 7 and set(item) & set(own) else ():
+    for shift in range(-len(item), len(own)) if set(item) & set(own) else ():
         aligned = range(max(shift, 0), min(shift + len(item), len(own)))
         differs = [own[place] != item[place - shift] for place in aligned]
         close = [aligned[n] for n in range(len(aligned) - width + 1) if sum(differs[n : n + width]) <= allowed]
         if close:
-            yield close[0], close[-1] + width - 1, len(close)
+            yield close, width
 
 
 def brute_force(docs: list[tuple], items: list[tuple]) -> list[tuple]:
     return [
         (doc_id, item_id, *stretch)
         for (doc_id, text), (item_id, item) in product(set(docs), set(items))
-        for stretch in set(stretches(tokens(text), tokens(item)))
+        for stretch in {(at[0], at[-1] + width - 1, len(at)) for at, width in stretches(tokens(text), tokens(item))}
     ]
 
 
-@pytest.mark.parametrize("broadcast_tokens", [decontamination.BROADCAST_TOKENS, 0])
-def test_overlaps_equal_brute_force(spark, monkeypatch, broadcast_tokens):
-    monkeypatch.setattr(decontamination, "BROADCAST_TOKENS", broadcast_tokens)
+def brute_force_flags(docs: list[tuple], items: list[tuple]):
+    for doc_id, text in docs:
+        found = [(item_id, *stretch) for item_id, item in items for stretch in stretches(tokens(text), tokens(item))]
+        windows = {(start, width) for _, starts, width in found for start in starts}
+        yield doc_id, bool(found), min((row[0] for row in found if row[0] is not None), default=None), len(windows)
+
+
+@pytest.mark.parametrize("broadcast_seeds", [decontamination.BROADCAST_SEEDS, 0])
+def test_overlaps_equal_brute_force(spark, monkeypatch, broadcast_seeds):
+    monkeypatch.setattr(decontamination, "BROADCAST_SEEDS", broadcast_seeds)
     chance = random.Random(1)
     passages = [words(chance, count) for count in (40, 25, 14, 13, 12, 7, 6)] + [["la"] * 20]
+    passages += [edited(chance, passages[0], 4), passages[0][:11]]
     items = [*enumerate(map(" ".join, passages)), (20, None), (21, ""), (None, " ".join(passages[1]))]
+    items += [(22, passages[2][3]), (23, " ".join(passages[2][5:7]))]
     texts = [
         words(chance, chance.choice([0, 9]))
         + edited(chance, passage, changes)[cut:]
@@ -49,8 +58,41 @@ def test_overlaps_equal_brute_force(spark, monkeypatch, broadcast_tokens):
         for cut in (0, 4)
     ]
     docs = with_odd_rows([chance.choice([" ", ",\n", " -- "]).join(text).title() for text in texts])
-    found = benchmark_overlaps(documents(spark, docs), table(spark, [*items, items[0]], BENCHMARK))
-    assert_same_rows(rows(found), brute_force(docs, items))
+    given = documents(spark, docs), table(spark, [*items, items[0]], BENCHMARK)
+    assert_same_rows(rows(benchmark_overlaps(*given)), brute_force(docs, items))
+    flags = rows(flag_contamination(*given), "doc_id", "contaminated", "item_id", "n_windows")
+    assert_same_rows(flags, brute_force_flags(docs, items))
+
+
+def test_short_items_and_those_without_spaces_are_found(spark):
+    # Both questions are made up for the test.
+    short, unspaced = "Who first mapped the Zorian coast?", "下列哪一项最能说明这座城市在冬季降水量明显减少的原因？"
+    items = table(spark, enumerate([short, unspaced]), BENCHMARK)
+    texts = [short, f"练习：{unspaced}答案如下", unspaced.replace("冬", "夏").replace("项", "条"), "Who first mapped the coast?", "冬季降水"]
+    for overlap, expected in ((Overlap(), [0, 1, 1, None, None]), (Overlap(min_item_tokens=7), [None, 1, 1, None, None])):
+        flagged = flag_contamination(documents(spark, enumerate(texts)), items, overlap)
+        assert rows(flagged, "doc_id", "item_id") == list(enumerate(expected))
+
+
+@pytest.mark.parametrize(("stem_words", "contaminated"), [(8, False), (14, True)])
+def test_a_stem_that_all_items_and_documents_share_costs_in_proportion_to_them(spark, monkeypatch, stem_words, contaminated):
+    joined, join = [], decontamination.join_per_key
+
+    def counting(left, *rest):
+        joined.append(left.count())
+        return join(left, *rest)
+
+    monkeypatch.setattr(decontamination, "join_per_key", counting)
+    chance = random.Random(4)
+    stem = words(chance, stem_words)
+    for count in (500, 1000):
+        docs, items = ([(n, " ".join(stem + words(chance, 12, 10**9))) for n in range(count)] for _ in range(2))
+        flagged = flag_contamination(documents(spark, docs), table(spark, items, BENCHMARK))
+        assert values(flagged, "contaminated") == [contaminated] * count
+
+    verified, marked, twice_verified, twice_marked = joined
+    assert (twice_verified, twice_marked) == pytest.approx((2 * verified, 2 * marked), rel=0.05)
+    assert marked <= 10 * 500 and verified <= (10 * 500 if contaminated else 0)
 
 
 def test_two_substitutions_are_found_anywhere_and_three_are_too_many(spark):
@@ -71,7 +113,11 @@ def test_masks_that_could_miss_an_overlap_are_refused(spark):
 
 def test_an_empty_benchmark_contaminates_nothing(spark):
     flagged = flag_contamination(documents(spark, [(1, "a " * 20)] * 2), table(spark, [], BENCHMARK))
-    assert rows(flagged, "doc_id", "contaminated", "n_items") == [(1, False, 0)] * 2
+    assert rows(flagged, "doc_id", "contaminated", "item_id", "n_windows") == [(1, False, None, 0)] * 2
+
+
+def test_no_documents_give_no_rows(spark):
+    assert rows(flag_contamination(documents(spark, []), table(spark, [(1, "a b")], BENCHMARK)), "doc_id") == []
 
 
 def test_the_query_flags_every_verbatim_item_and_few_other_documents(spark, sample_dir):
