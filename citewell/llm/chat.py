@@ -3,6 +3,10 @@
 Prefix sums of the turns' tokens choose spans of whole turns. Every window opens with the conversation's
 system turn and repeats a little history. Only the assistant texts that are new in a window lie under
 its loss mask, so each is trained on exactly once.
+
+A long conversation is shared by many tasks and still cut as one task would cut it. From token counts alone they
+work out the span that would follow from every turn; the chain of these from the first turn gives the windows,
+and only then are the texts shuffled to them.
 """
 
 import hashlib
@@ -15,15 +19,17 @@ from operator import itemgetter
 from pathlib import Path
 from typing import NamedTuple
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
-from sentencepiece import SentencePieceProcessor
 
 from citewell.functions.sql import measures
+from citewell.llm.chains import chain_from_zero
 from citewell.llm.chat_template import BEGIN, format_turn, parse_turns, unescape
+from citewell.llm.corpus import on_all_cores
 from citewell.llm.spans import SPAN_LIST
 from citewell.llm.steps import store, with_positions
 from citewell.operators.joins import join_per_key
@@ -42,7 +48,7 @@ TokenCounter = Callable[[str], int]
 class Budget(NamedTuple):
     """The tokens of a window, and how many turns and tokens of them may be repeated history.
 
-    No window reaches over a multiple of ``section_turns``, which lets many tasks share one conversation.
+    Conversations of more than ``section_turns`` are shared by many tasks, which changes no window.
     """
 
     tokens: int = 1024
@@ -64,21 +70,37 @@ def sentencepiece_counter(model_file: str | None = None) -> TokenCounter:
 
     The file is read here and travels with the job, so executors need not have it.
     """
+    if not model_file and "TOKENIZER_DIR" not in os.environ:
+        raise ValueError(f"name a model file, or set TOKENIZER_DIR to a folder that holds {DEFAULT_TOKENIZER}")
+    # An optional dependency, which nothing else needs.
+    from sentencepiece import SentencePieceProcessor
+
     path = Path(model_file) if model_file else Path(os.environ["TOKENIZER_DIR"], DEFAULT_TOKENIZER)
     processor = SentencePieceProcessor(model_proto=path.read_bytes())
     return lambda text: len(processor.encode(text))
 
 
+def _measured(count_tokens: TokenCounter, role: str, text: str) -> _Turn:
+    parts = format_turn(role, text)
+    return _Turn(role, *parts, max(count_tokens("".join(parts)), 1))
+
+
+def _span_from(new: int, before: list[int], is_answer: list[bool], room: int, budget: Budget) -> tuple[int, int]:
+    """Where a window's history starts and its new turns stop. ``before`` has the tokens ahead of each turn."""
+    spare = max(min(budget.history_tokens, room - (before[new + 1] - before[new])), 0)
+    start = max(new - budget.history_turns, bisect_left(before, before[new] - spare))
+    stop = max(new + 1, bisect_right(before, before[start] + room) - 1)
+    if stop < len(is_answer):
+        # A question that is left without its answer had better open the next window.
+        stop = next((end for end in range(stop, new, -1) if is_answer[end - 1]), stop)
+    return start, stop
+
+
 def _choose_spans(turns: list[_Turn], new: int, room: int, budget: Budget) -> Iterator[tuple[int, int, int]]:
     """For each window, where its history starts, where its new turns start, and where they stop."""
-    before = [0, *accumulate(turn.tokens for turn in turns)]
+    before, is_answer = [0, *accumulate(turn.tokens for turn in turns)], [turn.role == "assistant" for turn in turns]
     while new < len(turns):
-        spare = max(min(budget.history_tokens, room - turns[new].tokens), 0)
-        start = max(new - budget.history_turns, bisect_left(before, before[new] - spare))
-        stop = max(new + 1, bisect_right(before, before[start] + room) - 1)
-        if stop < len(turns):
-            # A question that is left without its answer had better open the next window.
-            stop = next((end for end in range(stop, new, -1) if turns[end - 1].role == "assistant"), stop)
+        start, stop = _span_from(new, before, is_answer, room, budget)
         yield start, new, stop
         new = stop
 
@@ -101,11 +123,7 @@ def _window(turns: list[_Turn], repeated: int, overhead: int, budget: Budget) ->
 
 
 def _cut_sections(sections: Iterable[dict], count_tokens: TokenCounter, budget: Budget) -> Iterator[dict]:
-    def measured(role: str, text: str) -> _Turn:
-        parts = format_turn(role, text)
-        return _Turn(role, *parts, count_tokens("".join(parts)))
-
-    overhead = count_tokens(BEGIN)
+    measured, overhead = partial(_measured, count_tokens), count_tokens(BEGIN)
     for section in sections:
         system = [] if section["system"] is None else [measured("system", section["system"])]
         listed = [turn for turn in section["turns"] if turn["place"] >= len(system)]
@@ -149,31 +167,82 @@ def _in_one_section(turns: DataFrame) -> DataFrame:
     )
 
 
-def _in_many_sections(turns: DataFrame, budget: Budget) -> DataFrame:
-    """Long conversations, sorted by all tasks. Each section gets the system turn and history to start on."""
+def _possible_spans(counted: DataFrame, overhead: int, budget: Budget) -> DataFrame:
+    """For the turn at each ``position``, the ``start`` of a window whose new turns begin there, and the ``next`` turn.
+
+    Each section of turns also gets those that its windows can reach. A system turn hops to the turn after it.
+    """
+
+    def spans(key: tuple, section: pa.Table) -> pa.Table:
+        origin, system_tokens, number = (member.as_py() for member in key)
+        columns = section.sort_by("position").to_pydict()
+        found, skipped = [], int(system_tokens > 0 and columns["position"][0] == origin)
+        if skipped and origin // budget.section_turns == number:
+            found.append((origin, origin, origin + 1))
+        positions, tokens, is_answer = (columns[name][skipped:] for name in ("position", "tokens", "is_answer"))
+        before, room = [0, *accumulate(tokens)], budget.tokens - overhead - system_tokens
+        for new, position in enumerate(positions):
+            if position // budget.section_turns == number:
+                start, stop = _span_from(new, before, is_answer, room, budget)
+                found.append((position, positions[0] + start, positions[0] + stop))
+        return pa.table([*np.array(found, np.int64).reshape(-1, 3).T], ["position", "start", "next"])
+
+    # Every turn has a token or more, so a window ends within that many turns.
+    reach = (f"greatest(position - {budget.tokens + 1}, origin)", f"(position + {budget.history_turns})")
+    first, last = (f"{position} DIV {budget.section_turns}" for position in reach)
+    dealt = counted.drop("conversation", "system").selectExpr("*", f"explode(sequence({first}, {last})) AS section")
+    key = ["origin", "system_tokens", "section"]
+    return spread(dealt, *key).groupBy(key).applyInArrow(spans, "position long, start long, next long")
+
+
+def _in_many_sections(turns: DataFrame, count_tokens: TokenCounter, budget: Budget) -> DataFrame:
+    """Long conversations, laid end to end by all tasks, with one section for each window."""
+
+    @F.arrow_udf("long")
+    def tokens(roles: pa.Array, texts: pa.Array) -> pa.Array:
+        measured = map(partial(_measured, count_tokens), roles.to_pylist(), texts.to_pylist())
+        return pa.array([turn.tokens for turn in measured], pa.int64())
+
     placed = with_positions(turns, "conversation", "turn")
-    heads = placed.groupBy("conversation").agg(
-        *measures(
-            conversation_turns="count(*)",
-            origin="min(position)",
-            system="min_by(if(turn.role = 'system', turn.text, NULL), position)",
+    counts = store(
+        on_all_cores(placed)
+        .withColumn("tokens", tokens("turn.role", "turn.text"))
+        .selectExpr("*", "turn.role = 'assistant' AS is_answer", "if(turn.role = 'system', turn.text, NULL) AS system")
+        .drop("turn")
+    )
+    heads = store(
+        counts.groupBy("conversation").agg(
+            *measures(
+                conversation_turns="count(*)",
+                origin="min(position)",
+                system="min_by(system, position)",
+                system_tokens="min_by(if(system IS NULL, 0, tokens), position)",
+            )
         )
     )
-    own, needed_by = (f"(place + {ahead}) DIV {budget.section_turns}" for ahead in (0, budget.history_turns))
-    dealt = (
-        join_per_key(placed, heads, ["conversation"])
-        .selectExpr("conversation.conv_id", "conversation_turns", "system", "turn.*", "position - origin AS place")
-        .selectExpr("*", f"explode(sequence({own}, {needed_by})) AS section")
-        .withColumn("first_place", F.col("section") * budget.section_turns)
+    spans = store(_possible_spans(join_per_key(counts, heads, ["conversation"]), count_tokens(BEGIN), budget))
+    # The last window of a conversation hops to the first turn of the next, so one chain runs through them all.
+    windows = spans.join(chain_from_zero(spans, budget.section_turns), "position", "left_semi")
+    seats = windows.selectExpr("position AS window", "explode(sequence(start, next - 1)) AS position")
+    gathered = (
+        spread(placed.join(seats.hint("merge"), "position"), "window")
+        .groupBy("window", "conversation")
+        .agg(*measures(turns="sort_array(collect_list(struct(position, turn.role, turn.text)))"))
     )
     return (
-        spread(dealt, "conv_id", "first_place")
-        .groupBy("conv_id", "conversation_turns", "first_place")
-        .agg(*measures(system="first(system)", turns="sort_array(collect_list(struct(place, role, text)))"))
+        join_per_key(gathered, heads, ["conversation"], "left")
+        .where("system IS NULL OR window > origin OR conversation_turns = 1")
+        .selectExpr(
+            "conversation.conv_id",
+            "conversation_turns",
+            "if(system IS NOT NULL AND window = origin + 1, 0, window - origin) AS first_place",
+            "system",
+            "transform(turns, turn -> struct(turn.position - origin AS place, turn.role, turn.text)) AS turns",
+        )
     )
 
 
-def _sections(rows: DataFrame, budget: Budget) -> DataFrame:
+def _sections(rows: DataFrame, count_tokens: TokenCounter, budget: Budget) -> DataFrame:
     """Each conversation as rows of a bounded number of turns."""
     # Structs join and group even around a null id, and sort by their members in turn.
     turns = rows.selectExpr(
@@ -181,15 +250,17 @@ def _sections(rows: DataFrame, budget: Budget) -> DataFrame:
         "struct(turn IS NULL AS is_last, turn, coalesce(role, '') AS role, coalesce(text, '') AS text) AS turn",
     )
     long = store(turns.groupBy("conversation").count().where(f"count > {budget.section_turns}"))
+    if long.isEmpty():
+        return _in_one_section(turns)
     of_short, of_long = (join_per_key(turns, long, ["conversation"], how) for how in ("left_anti", "left_semi"))
-    return _in_one_section(of_short).unionByName(_in_many_sections(of_long, budget))
+    return _in_one_section(of_short).unionByName(_in_many_sections(of_long, count_tokens, budget))
 
 
 def chat_windows(turns: DataFrame, count_tokens: TokenCounter, budget: Budget = Budget()) -> DataFrame:
     """The training windows of the conversations in (``conv_id``, ``turn``, ``role``, ``text``).
 
     A window has its formatted ``text``, the ``loss_spans`` in it (in code points), and ``n_tokens``, counted
-    turn by turn. Its first ``repeated_turns`` stood in an earlier window; ``first_turn`` is the position of
+    turn by turn and as 1 at least. Its first ``repeated_turns`` stood in an earlier window; ``first_turn`` is the position of
     the next one among all ``conversation_turns``, and orders the windows. A conversation's first turn is its
     system turn if it has that role. Nothing is truncated: a turn that does not fit beside the system turn
     gets a window of its own, marked ``over_budget``.
@@ -201,7 +272,7 @@ def chat_windows(turns: DataFrame, count_tokens: TokenCounter, budget: Budget =
     if budget.section_turns < 1 or min(budget) < 0:
         raise ValueError(f"{budget} is out of range")
     cut = partial(_cut_sections, count_tokens=count_tokens, budget=budget)
-    return _map_conversations(_sections(turns, budget), cut, _WINDOW)
+    return _map_conversations(_sections(turns, count_tokens, budget), cut, _WINDOW)
 
 
 def _digest(windows: Iterable[dict]) -> dict:

@@ -2,11 +2,15 @@
 
 import hashlib
 import random
+import subprocess
+import sys
+from pathlib import Path
 
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as some
 
+from citewell.llm.chains import chain_from_zero
 from citewell.llm.chat import Budget, chat_windows, read_back, sentencepiece_counter
 from citewell.llm.chat_template import BEGIN, CONTROL_STRINGS, escape, format_turn, parse_turns
 from tests.checks import assert_same_rows, rows
@@ -58,6 +62,61 @@ def test_every_turn_and_target_comes_out_exactly_once(spark, budget):
         assert window.repeated_turns <= budget.history_turns + has_system
 
 
+def plain_windows(turns: list[tuple], budget: Budget):
+    """Each conversation cut from front to back, by adding one turn after the other while the text fits."""
+    for conv_id in {turn[0] for turn in turns}:
+        own = [(turn is None, turn or 0, role or "", text or "") for key, turn, role, text in turns if key == conv_id]
+        roles, texts = zip(*((role, "".join(format_turn(role, text))) for *_, role, text in sorted(own)), strict=True)
+        new = skipped = int(roles[0] == "system")
+        opening = BEGIN + "".join(texts[:skipped])
+        if new == len(texts):
+            yield conv_id, 0, opening
+        while new < len(texts):
+            start, stop = new, new + 1
+            while (
+                start > max(skipped, new - budget.history_turns)
+                and len("".join(texts[start - 1 : new])) <= budget.history_tokens
+                and len(opening + "".join(texts[start - 1 : stop])) <= budget.tokens
+            ):
+                start -= 1
+            while stop < len(texts) and len(opening + "".join(texts[start : stop + 1])) <= budget.tokens:
+                stop += 1
+            while stop < len(texts) and "assistant" in roles[new:stop] and roles[stop - 1] != "assistant":
+                stop -= 1
+            yield conv_id, new if new > skipped else 0, opening + "".join(texts[start:stop])
+            new = stop
+
+
+@pytest.mark.parametrize("section_turns", [1, 7, 256, 10_000])
+def test_windows_are_those_of_a_plain_loop_however_conversations_are_shared(spark, section_turns):
+    turns, budget = [*conversations(), (50, 0, "system", "alone")], Budget(250, 3, 120, section_turns)
+    windows = chat_windows(table(spark, turns, TURNS), len, budget)
+    assert_same_rows(rows(windows, "conv_id", "first_turn", "text"), plain_windows(turns, budget))
+
+
+def test_a_long_conversation_that_fits_the_budget_is_one_window(spark):
+    turns = [(1, n, role, "hi") for n, role in enumerate(["system", *["user", "assistant"] * 128])]
+    windows = chat_windows(table(spark, turns, TURNS), lambda text: 3)
+    assert rows(windows, "first_turn", "n_tokens", "size(loss_spans)") == [(0, 3 * 258, 128)]
+
+
+def test_a_chain_is_followed_through_several_levels_of_blocks(spark):
+    chance, expected = random.Random(1), [0]
+    hops = [position + chance.choice([1, 2, 2, 2, 9]) for position in range(400)]
+    while hops[expected[-1]] < len(hops):
+        expected.append(hops[expected[-1]])
+    reached = chain_from_zero(table(spark, enumerate(hops), "position long, next long"), 4, fan_out=5)
+    assert sorted(rows(reached)) == list(zip(expected))
+
+
+def test_the_tokenizer_is_optional(monkeypatch):
+    without_it = "import sys; sys.modules['sentencepiece'] = None; import citewell.llm.chat"
+    subprocess.run([sys.executable, "-c", without_it], cwd=Path(__file__).parents[2], check=True)
+    monkeypatch.delenv("TOKENIZER_DIR")
+    with pytest.raises(ValueError, match="set TOKENIZER_DIR"):
+        sentencepiece_counter()
+
+
 @pytest.mark.parametrize("section_turns", [256, 5])
 def test_a_later_window_repeats_system_and_history_without_loss(spark, section_turns):
     said = zip(["system", *["user", "assistant"] * 3], ["S", "q1", "a1", "q2", "a2", "q3", "a3"], strict=True)
