@@ -7,7 +7,6 @@ the groups of its level differ. A few bad pages thus condemn nobody, and a new h
 of its neighbours. Only built-in Spark functions are used.
 """
 
-from collections.abc import Sequence
 from itertools import pairwise
 from statistics import NormalDist
 from typing import NamedTuple
@@ -15,17 +14,16 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from citewell.functions.sql import is_in, literal, measures
+from citewell.functions.sql import is_in, measures
 from citewell.functions.text import lower_ascii
-from citewell.llm.corpus import on_all_cores, read_table, unpacked
+from citewell.llm.corpus import read_table, unpacked
+from citewell.llm.page_outcomes import label_pages, learn_term_weights
 from citewell.llm.steps import store
 from citewell.operators.joins import join_per_key
-from citewell.sources.control import small_frame
+from citewell.sources.control import distinct_values, small_frame
 
-# Common public suffixes of two labels. Any other host's suffix is its last label.
-COMPOUND_SUFFIXES = ("ac.uk", "co.in", "co.jp", "co.kr", "co.nz", "co.uk", "co.za", "com.au", "com.br", "com.cn")
-# Words typical of gambling, pharmacy and pornography spam.
-SPAM_WORDS = ("bets", "betting", "casino", "cialis", "jackpot", "pills", "poker", "porn", "viagra", "xxx")
+# Labels under which many countries register domains, as in org.uk and com.br.
+SECOND_LEVELS = ("ac", "co", "com", "edu", "go", "gob", "gouv", "gov", "mil", "ne", "net", "or", "org", "sch")
 # The rules of ``page_verdicts``, as (host, path, verdict).
 CRAWL_RULES = (
     ("com", "/", "allow"),
@@ -49,36 +47,33 @@ def _host_of(url: str) -> str:
     return lower_ascii(_url_part(url, 1))
 
 
-def _with_levels(hosts: DataFrame, compound_suffixes: Sequence[str]) -> DataFrame:
-    """Add each host's ``site`` (without user, port or final dot), registered ``domain`` and ``suffix``."""
-    is_address = r"site RLIKE r'^([0-9.]+|\[.*\])$'"
-    is_compound = is_in("substring_index(site, '.', -2)", compound_suffixes)
-    labels = f"if({is_compound}, 2, 1)"
-    return hosts.selectExpr(
-        "*", r"regexp_replace(substring_index(host, '@', -1), r'\.?(:[0-9]*)?$', '') AS site"
-    ).selectExpr(
-        "*",
-        f"if({is_address}, site, substring_index(site, '.', -1 - {labels})) AS domain",
-        f"if({is_address}, '', substring_index(site, '.', -{labels})) AS suffix",
-        "true AS everything",
-    )
+def _suffix_labels(site: str, suffixes: list[str]) -> str:
+    """How many labels the site's public suffix has: by the longest rule that fits, unless an exception does."""
 
+    def tail(labels: str) -> str:
+        return f"substring_index({site}, '.', -({labels}))"
 
-def label_pages(pages: DataFrame, spam_words: Sequence[str] = SPAM_WORDS, min_letters: float = 0.7) -> DataFrame:
-    """Outcomes (``url``, ``bad``) for a crawl that has no other labels, from the visible text of ``html``.
+    by_default = rf"if({site} RLIKE r'(^|\.)({'|'.join(SECOND_LEVELS)})\.[a-z]{{2}}$', 2, 1)"
+    lengths = f"sequence(1, least({max((rule.count('.') + 1 for rule in suffixes), default=1)}, size(split({site}, '[.]'))))"
+    plain, wildcard, exception = (
+        f"array_max(filter({lengths}, n -> {is_in(written, suffixes)}))"
+        for written in (tail("n"), f"'*.' || {tail('n - 1')}", f"'!' || {tail('n')}")
+    )
+    return f"coalesce({exception} - 1, greatest({plain}, {wildcard}, {by_default}))"
 
-    A page is bad if it uses a spam word, or if letters are less than the given share of its characters,
-    white space aside. The outcome of a page without visible text is null.
-    """
-    markup = r"(?is)<(script|style)\b.*?(?:</\1>|\z)|<[^<>]*+>|&#?\w++;"
-    spam = literal(rf"(?i)\b(?:{'|'.join(rf'\Q{word}\E' for word in spam_words)})\b")
-    others = r"length(regexp_replace(visible, r'[\p{L}\p{M}\s]++', ''))"
-    characters = r"length(translate(visible, ' \t\r\n', ''))"
-    is_spam = f"visible RLIKE {spam}" if spam_words else "false"
+
+def _with_levels(hosts: DataFrame, suffixes: list[str]) -> DataFrame:
+    """Add each host's ``site`` (without user, port or final dot), registered ``domain`` and ``suffix``."""
+    is_address = r"site RLIKE r'^([0-9.]+|\[.*\])$'"
     return (
-        on_all_cores(pages.select("url", "html"))
-        .selectExpr("url", f"regexp_replace(html, {literal(markup)}, ' ') AS visible")
-        .selectExpr("url", f"try_divide({others}, {characters}) > {1 - min_letters} OR {is_spam} AS bad")
+        hosts.selectExpr("*", r"regexp_replace(substring_index(host, '@', -1), r'\.?(:[0-9]*)?$', '') AS site")
+        .selectExpr("*", f"{_suffix_labels('site', suffixes)} AS labels")
+        .selectExpr(
+            "* EXCEPT (labels)",
+            f"if({is_address}, site, substring_index(site, '.', -1 - labels)) AS domain",
+            f"if({is_address}, '', substring_index(site, '.', -labels)) AS suffix",
+            "true AS everything",
+        )
     )
 
 
@@ -114,11 +109,11 @@ class Reputation(NamedTuple):
     sites: DataFrame
     overall_rate: float
     strengths: dict[str, float]
-    compound_suffixes: Sequence[str]
+    suffixes: list[str]
 
     def rate(self, hosts: DataFrame, confidence: float) -> DataFrame:
         """Add each ``host``'s posterior mean ``bad_rate``, and a lower bound by normal approximation."""
-        rated = _with_levels(hosts, self.compound_suffixes)
+        rated = _with_levels(hosts, self.suffixes)
         for level in _LEVELS[1:]:
             tallies = _tallies(self.sites, level).toDF(level, f"{level}_pages", f"{level}_bad")
             rated = join_per_key(rated, tallies, [level], "left").fillna(0.0, tallies.columns[1:])
@@ -138,18 +133,23 @@ class Reputation(NamedTuple):
         return rated.select(*hosts.columns, "bad_rate", bound.alias("bad_rate_bound"))
 
 
-def learn_reputation(outcomes: DataFrame, compound_suffixes: Sequence[str] = COMPOUND_SUFFIXES) -> Reputation:
-    """Count all outcomes (``url``, ``bad``) and fit the priors. Null outcomes are passed over."""
+def learn_reputation(outcomes: DataFrame, public_suffixes: DataFrame | None = None) -> Reputation:
+    """Count all outcomes (``url``, ``bad``), a repeated row each time, and fit the priors. Null outcomes are passed over.
+
+    ``public_suffixes`` has a ``suffix`` per row, written as in the Public Suffix List: ``github.io``, ``*.ck`` or
+    ``!www.ck``. Beside these, a suffix is a host's last label, or one of ``SECOND_LEVELS`` under a country code.
+    """
+    suffixes = [] if public_suffixes is None else distinct_values(public_suffixes, lower_ascii("suffix"))
     # The outcome is named once and never filtered on, since it may be costly to compute.
     tallies = (
         outcomes.selectExpr(f"{_host_of('url')} AS host", "int(bad) AS outcome")
         .groupBy("host")
         .agg(*measures(pages="double(count(outcome))", bad="double(sum(outcome))"))
     )
-    sites = store(_with_levels(tallies.where("pages > 0"), compound_suffixes))
+    sites = store(_with_levels(tallies.where("pages > 0"), suffixes))
     (overall_rate,) = sites.selectExpr("coalesce(sum(bad) / sum(pages), 0D)").first()
     strengths = {level: _prior_strength(sites, parent, level) for parent, level in pairwise(_LEVELS)}
-    return Reputation(sites, overall_rate, strengths, compound_suffixes)
+    return Reputation(sites, overall_rate, strengths, suffixes)
 
 
 def _with_rules(hosts: DataFrame, rules: DataFrame) -> DataFrame:
@@ -201,7 +201,7 @@ def judge_urls(
 
 
 def page_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Allow or block every crawled page, by ``CRAWL_RULES`` and by what its host's pages look like."""
-    pages = read_table(spark, data_dir, "pages")
-    rules = small_frame(spark, CRAWL_RULES, RULE_SCHEMA)
-    return judge_urls(pages.select("page_id", "url"), rules, learn_reputation(label_pages(pages))).drop("url")
+    """Allow or block every crawled page, by ``CRAWL_RULES`` and by how its host's pages resemble bad documents."""
+    pages, docs, labels = (read_table(spark, data_dir, name) for name in ("pages", "documents", "labels"))
+    reputation = learn_reputation(label_pages(pages, learn_term_weights(docs, labels)))
+    return judge_urls(pages.select("page_id", "url"), small_frame(spark, CRAWL_RULES, RULE_SCHEMA), reputation).drop("url")

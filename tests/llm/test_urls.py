@@ -1,11 +1,19 @@
 """All hosts, pages and outcomes here are made up for the tests."""
 
+import math
+import random
+from statistics import NormalDist
+
 import numpy as np
 import pytest
 
-from citewell.llm.urls import CRAWL_RULES, RULE_SCHEMA, judge_urls, label_pages, learn_reputation, page_verdicts
+from citewell.llm.page_outcomes import held_out_accuracy, label_pages, learn_term_weights
+from citewell.llm.urls import CRAWL_RULES, RULE_SCHEMA, judge_urls, learn_reputation, page_verdicts
 from tests.checks import assert_same_rows, rows
-from tests.llm.corpora import table, with_clashing_columns
+from tests.llm.corpora import ODD_TEXTS, documents, table, with_clashing_columns, words
+
+LABELS = "doc_id long, quality int, toxic int"
+PAGES = "page_id long, url string, html string"
 
 
 def outcomes(spark, tallies: dict[str, tuple[int, int]]):
@@ -74,17 +82,87 @@ def test_the_strength_of_a_prior_is_recovered(spark):
     assert strengths["domain"] > 100
 
 
-def test_pages_are_labelled_by_their_visible_text(spark):
+def test_every_host_gets_the_bound_of_a_plain_calculation(spark):
+    chance = random.Random(5)
+    families = [(suffix, f"d{domain}.{suffix}") for suffix in ("org", "org.uk", "uk", "com.br") for domain in range(6)]
+    levels = {f"h{n}.{domain}": (suffix, domain, f"h{n}.{domain}") for suffix, domain in families for n in range(4)}
+    tallies = {host: tuple(sorted((chance.randrange(9), chance.randint(1, 30)))) for host in chance.sample(sorted(levels), 60)}
+    reputation = learn_reputation(outcomes(spark, tallies))
+
+    def bound(own: tuple) -> float:
+        rate = sum(bad for bad, _ in tallies.values()) / sum(total for _, total in tallies.values())
+        for depth, strength in enumerate(reputation.strengths.values()):
+            kin = [tally for host, tally in tallies.items() if len(set(levels[host]) & set(own)) == depth + 1]
+            weight = strength + sum(total for _, total in kin)
+            rate = (strength * rate + sum(bad for bad, _ in kin)) / weight
+        return max(rate - NormalDist().inv_cdf(0.95) * math.sqrt(rate * (1 - rate) / (weight + 1)), 0.0)
+
+    judged = judge_urls(urls(spark, [f"http://{host}/" for host in levels]), table(spark, [], RULE_SCHEMA), reputation)
+    expected = [(host, bound(own), "block" if bound(own) > 0.3 else "allow") for host, own in levels.items()]
+    assert_same_rows(rows(judged, "host", "bad_rate_bound", "verdict"), expected)
+    assert {verdict for *_, verdict in expected} == {"allow", "block"}
+
+
+def test_the_longest_public_suffix_sets_the_registered_domain(spark):
+    domains = {
+        "a.charity.org.uk": "charity.org.uk",
+        "b.spam.org.uk": "spam.org.uk",
+        "www.org.example": "org.example",
+        "docs.ana.pages.example": "ana.pages.example",
+        "x.bo.eu.pages.example": "bo.eu.pages.example",
+        "www.shop.any.ck": "shop.any.ck",
+        "m.www.ck": "www.ck",
+        "localhost": "localhost",
+        "10.0.0.1": "10.0.0.1",
+    }
+    suffixes = table(spark, zip(["Pages.example", "eu.pages.example", "*.ck", "!www.ck", None]), "suffix string")
+    sites = learn_reputation(outcomes(spark, dict.fromkeys(domains, (0, 1))), suffixes).sites
+    assert dict(rows(sites, "host", "domain")) == domains
+
+
+@pytest.fixture(scope="module")
+def labelled(spark):
+    """Documents that are bad if they hold a made-up insult or a run of symbols."""
+    chance, signs = random.Random(6), ["", "", "", "", "", " pills", " Blork", " buy$$$"]
+    texts = [" ".join(words(chance, 20)) + signs[number % 8] for number in range(400)]
+    marks = [(number, int(number % 8 != 7), int(number % 8 == 6)) for number in range(400)]
+    marks += [(400, 0, None), (401, None, None), (None, 0, 1), (9999, 0, 1), marks[0]]
+    return documents(spark, enumerate([*texts, *ODD_TEXTS])), with_clashing_columns(table(spark, marks, LABELS))
+
+
+def test_pages_are_labelled_by_the_learned_terms_in_their_visible_text(spark, labelled):
+    weights = learn_term_weights(*labelled)
+    assert_same_rows(rows(weights), [(term, (50 + 10 * 101 / 402) / 60) for term in ("$$$", "blork", "buy")])
     expected = {
-        "<p class='###'>Plain words, nothing else.</p><script>casino($$$)</script>&copy;": False,
-        "<p>Visit our Casino today</p>": True,
-        "<p>It spills over</p><script>" + "never closed " * 50_000: False,
-        "<p>buy$$$ now### 4*** u%%%</p>": True,
+        "<p class='$$$'>Plain words, nothing else.</p><script>blork($$$)</script>&copy;": False,
+        "<p>Take two pills daily with water, says the hospital</p>": False,
+        "<p>" + "ordinary words " * 50_000 + "BLORK</p>": True,
+        "<p>It unblorks</p><script>" + "never closed blork " * 50_000: False,
+        "<p>now$$$</p>": True,
         "<p> </p>": None,
         None: None,
     }
-    pages = table(spark, [(html, html) for html in expected], "url string, html string")
-    assert dict(rows(label_pages(pages))) == expected
+    pages = with_clashing_columns(table(spark, [(1, html, html) for html in expected] * 2, PAGES))
+    assert_same_rows(rows(label_pages(pages, weights)), expected.items())
+
+
+def test_outcomes_are_right_on_held_out_documents(spark, sample_dir):
+    docs, labels = (spark.read.parquet(f"{sample_dir.with_name('sf0.1')}/{name}.parquet") for name in ("documents", "labels"))
+    assert held_out_accuracy(docs, labels) > 0.95
+
+
+def test_the_query_blocks_a_harmless_page_for_its_reputation_alone(spark, labelled, tmp_path):
+    pages = [(f"http://{host}.org/{n}", said) for host, said in (("farm", "blork"), ("fine", "hello")) for n in range(30)]
+    pages += [("http://farm.org/about", "hello"), ("http://fine.org/slip", "blork")]
+    tables = dict(zip(("documents", "labels"), labelled, strict=True))
+    tables["pages"] = table(spark, [(number, *page) for number, page in enumerate(pages)], PAGES)
+    for name, stored in tables.items():
+        stored.write.parquet(str(tmp_path / "full" / f"{name}.parquet"))
+        stored.limit(0).write.parquet(str(tmp_path / "empty" / f"{name}.parquet"))
+
+    judged = page_verdicts(spark, str(tmp_path / "full")).where("page_id >= 60")
+    assert rows(judged, "host", "rule", "verdict") == [("farm.org", None, "block"), ("fine.org", None, "allow")]
+    assert rows(page_verdicts(spark, str(tmp_path / "empty"))) == []
 
 
 def test_the_query_judges_every_page(spark, sample_dir):
