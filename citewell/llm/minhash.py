@@ -7,7 +7,9 @@ the sketch of their union estimates how much, and the shingles themselves confir
 No list is expanded into all its pairs. Sets with too many shingles of their own to link with anything,
 such as pages that only share a template, leave the lists. Each other set is compared with one leader
 of its lists, and those that link with a leader need not be compared with each other. All that this
-leaves open is then compared block by block.
+leaves open is then compared block by block. Where many sets are left, as when templated pages each have a
+few near copies, those that cannot link by widespread shingles alone are looked up in the short lists of
+their other shingles instead.
 """
 
 import hashlib
@@ -27,11 +29,12 @@ from pyspark.sql import functions as F
 
 from citewell.functions.sql import measures
 from citewell.llm.arrays import gram_hashes, in_pieces, offsets_of, runs
-from citewell.llm.corpus import KEY, NO_ID, keyed, packed, read_table, unpacked, without_repeats
+from citewell.llm.corpus import KEY, NO_ID, keyed, on_all_cores, packed, read_table, unpacked, without_repeats
 from citewell.llm.steps import store, with_group_minimum
 from citewell.llm.words import Words
 from citewell.operators.joins import join_per_key
 from citewell.operators.parallelism import spread
+from citewell.operators.ranking import top_per_group
 from citewell.sources.scratch import discard
 
 # The chance that sketches hide a pair whose similarity is right at the threshold.
@@ -40,6 +43,8 @@ MISS_CHANCE = 1e-9
 _SET = ("node", "n_shingles", "sketch", "text")
 _NO_VALUE = 2**63 - 1
 _VISITORS_PER_LANE = 1000
+# A shingle that more sets hold is widespread.
+_SHORT_LIST = 32
 _LINKS_PER_BATCH = 10_000
 
 
@@ -255,6 +260,43 @@ def _in_camps(led: DataFrame, to_leaders: DataFrame, similarity: Similarity) ->
     )
 
 
+def _list_shingles(batches: Iterable[pa.RecordBatch], width: int) -> Iterator[pa.RecordBatch]:
+    for batch in in_pieces(batches):
+        sets = list(_hashed_sets(batch["text"], width))
+        nodes = np.repeat(batch["node"].to_numpy(), list(map(len, sets)))
+        yield pa.record_batch({"value": np.concatenate(sets), "node": nodes})
+
+
+def _shortlists(stragglers: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:
+    """Every possible ``partner``, itself included, of each straggler with too few widespread shingles to link by them.
+
+    A partner must make up the difference in the short lists of the straggler's other shingles.
+    """
+    numerator, denominator = similarity.ratio()
+    listing = partial(_list_shingles, width=similarity.shingle_words)
+    entries = on_all_cores(sets.selectExpr("node", "string(text) AS text")).mapInArrow(listing, "value long, node long")
+    lists = (
+        top_per_group(entries, ["value"], ["node"], _SHORT_LIST + 1)
+        .groupBy("value")
+        .agg(*measures(holders="sort_array(collect_list(node))"))
+        .where(f"size(holders) <= {_SHORT_LIST}")
+    )
+    circles = lists.groupBy("holders").count().selectExpr("*", "explode(holders) AS node")
+    shared = store(
+        circles.join(stragglers, "node", "left_semi")
+        .selectExpr("node", "count", "explode(holders) AS partner")
+        .groupBy("node", "partner")
+        .agg(*measures(shared="sum(count)"))
+    )
+    widespread = "(n_shingles - shared)"
+    lacking = (
+        shared.where("node = partner")
+        .join(stragglers, "node")
+        .selectExpr("node", f"{numerator} * n_shingles - {denominator} * {widespread} AS lacking")
+    )
+    return shared.join(lacking, "node").where(f"lacking BETWEEN 1 AND {denominator} * shared").select("node", "partner")
+
+
 def _open_visits(camped: DataFrame) -> DataFrame:
     """Where camps share a list, the members of the smaller visit all pieces of the larger.
 
@@ -285,12 +327,19 @@ def _spanning_links(sets: DataFrame, texts: DataFrame, similarity: Similarity) -
     discard(posted, listed)
 
     followers = led.where("node <> leader").selectExpr(*_SET, "leader AS block")
-    to_leaders = _confirmed_links(followers, led.withColumn("block", F.col("node")), similarity)
-
-    camped = store(_in_camps(led, to_leaders, similarity))
+    alone = led.withColumn("block", F.col("node"))
+    to_leaders = _confirmed_links(followers, alone, similarity)
+
+    links, camped = to_leaders, store(_in_camps(led, to_leaders, similarity))
+    stragglers = camped.where("camp.pieces > 1 AND NOT camp.connected").select("node", "n_shingles")
+    if not stragglers.isEmpty() and not (shortlists := store(_shortlists(stragglers, led, similarity))).isEmpty():
+        pairs = shortlists.where("node <> partner").withColumnRenamed("partner", "block")
+        links = links.union(_confirmed_links(led.join(pairs, "node"), alone.join(pairs, "block", "left_semi"), similarity))
+        discard(camped)
+        camped = store(_in_camps(led.join(shortlists, "node", "left_anti"), to_leaders, similarity))
     others = _confirmed_links(_open_visits(camped), camped.withColumn("block", F.struct("camp", "piece")), similarity)
     discard(led, camped)
-    return to_leaders.union(others)
+    return links.union(others)
 
 
 def _grouped(docs: DataFrame, similarity: Similarity) -> DataFrame:

@@ -51,7 +51,7 @@ def test_groups_equal_brute_force(spark, similarity):
 
 @pytest.fixture
 def visits(monkeypatch) -> list[int]:
-    """How many sets are compared with a leader, and how many with a block."""
+    """How many texts go to a leader, then to a shortlisted partner if any does, and then to a block."""
     counts, confirm = [], minhash._confirmed_links
 
     def counting(planned, *rest):
@@ -82,6 +82,40 @@ def test_pages_that_only_share_a_template_are_not_compared(spark, visits):
     assert visits == [1, 0]
 
 
+def templated_pages(count: int) -> list[tuple]:
+    """Pages of one template, each followed by one near copy and every tenth by three."""
+    chance = random.Random(8)
+    template, pages = words(chance, 150, 10**6), []
+    for number in range(count):
+        page = template + words(chance, 60, 10**6)
+        pages += [(10 * number + copy, edited(chance, page, min(copy, 1))) for copy in range(2 if number % 10 else 4)]
+    return [(doc_id, " ".join(page)) for doc_id, page in pages]
+
+
+def test_templated_pages_with_near_copies_cost_in_proportion_to_their_number(spark, visits):
+    totals = []
+    for pages in map(templated_pages, (1000, 2000)):
+        found = near_duplicate_groups(documents(spark, pages))
+        assert_same_rows(rows(found, "doc_id", "component_id"), [(doc_id, doc_id // 10 * 10) for doc_id, _ in pages])
+        totals.append(sum(visits) - sum(totals))
+        assert totals[-1] < 3 * len(pages)
+    assert totals[1] < 2.1 * totals[0]
+
+
+def test_short_lists_lose_no_link_around_a_template(spark, visits):
+    chance, pages = random.Random(9), templated_pages(60)
+    texts = [text.split() for _, text in pages]
+    texts += [text[: chance.randrange(150, 200)] for text in texts[::4]]
+    texts += [one[:180] + other[180:] for one, other in zip(texts[:40], texts[7:], strict=False)]
+    docs, similarity = list(enumerate(map(" ".join, texts))), Similarity(block_shingles=2000)
+    assert_same_rows(rows(near_duplicate_groups(documents(spark, docs), similarity)), brute_force(docs, similarity))
+    assert len(visits) == 3 and all(visits)
+
+
+def test_no_documents_give_no_groups(spark):
+    assert rows(near_duplicate_groups(documents(spark, []))) == []
+
+
 def test_the_estimate_counts_only_the_least_values_of_the_union():
     sketches = [[1, 2, 3, 4], [1, 3, 5, 6], [3], [7, 8, 9, 10]]
     hosts = [{"node": 0, "n_shingles": len(sketch), "sketch": sketch} for sketch in sketches]
