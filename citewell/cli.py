@@ -18,6 +18,7 @@ from citewell.operators.compaction import compact as compact_table
 from citewell.plans.catalog.exports import export_by_year, export_cards
 from citewell.plans.collection.extract import land_day_files
 from citewell.plans.collection.ingest import store_day_records
+from citewell.plans.collection.repair import repair_runs
 from citewell.plans.daily import DailyRun
 from citewell.plans.recommend.random_picks import random_card
 from citewell.plans.recommend.run import Refinements, run_recommendations
@@ -38,6 +39,7 @@ from citewell.session import build_session
 from citewell.sources.day_files import files_of_runs
 from citewell.sources.files import Location
 from citewell.sources.inputs import Inputs
+from citewell.sources.repairs import Repairs
 from citewell.sources.scratch import release_scratch
 from citewell.sources.tables import Warehouse
 from citewell.streaming.citations import follow_citations
@@ -72,6 +74,7 @@ _OPTIONS = {
     "--date": {"required": True, "type": date.fromisoformat, "help": "run date, yyyy-mm-dd"},
     "--dates": {"nargs": "+", "type": date.fromisoformat, "help": "run dates; all if left out"},
     "--landing": {"help": "folder of day files; the day_files table if left out"},
+    "--repairs": {"help": "folder of repaired days, which take the place of their uploads"},
     "--field-map": {"help": "CSV file to use in place of the field_domains table"},
     "--detect-language": {"action": "store_true", "help": "find English titles with the stored detector"},
     "--any-inflection": {"action": "store_true", "help": "match the keyword in any inflected form"},
@@ -87,6 +90,10 @@ def _landing(spark: SparkSession, args: argparse.Namespace) -> Location | None:
     return Location(spark, args.landing) if args.landing else None
 
 
+def _repairs(spark: SparkSession, args: argparse.Namespace) -> Repairs | None:
+    return Repairs(Location(spark, args.repairs)) if args.repairs else None
+
+
 def _stored_index(inputs: Inputs, warehouse: Warehouse) -> TitleIndex:
     stored = TitleIndex(warehouse, inputs.inflection)
     if not stored.generations():
@@ -131,9 +138,18 @@ def collect(spark: SparkSession, args: argparse.Namespace) -> None:
 def ingest(spark: SparkSession, args: argparse.Namespace) -> None:
     """Load day files into the table of typed records, and quarantine what cannot be read."""
     files, run_dates = files_of_runs(Inputs(spark, args.data), args.dates, _landing(spark, args))
+    if repairs := _repairs(spark, args):
+        files = repairs.applied_to(files, run_dates)
     store_day_records(Warehouse(spark, args.warehouse), files, run_dates, args.strict)
 
 
+def repair(spark: SparkSession, args: argparse.Namespace) -> int:
+    """Collect the missing and broken days of runs again from the catalog, and print them as JSON lines."""
+    days = repair_runs(Inputs(spark, args.data), Location(spark, args.to), args.dates, _landing(spark, args))
+    _print_lines(days.where("action <> 'kept'").orderBy("execution_date", "file_date"))
+    return 0 if days.where("NOT run_ok").isEmpty() else INCOMPLETE
+
+
 def recommend(spark: SparkSession, args: argparse.Namespace) -> int:
     """Fill the three recommendation tables from day files."""
     inputs, warehouse = Inputs(spark, args.data), Warehouse(spark, args.warehouse)
@@ -143,6 +159,7 @@ def recommend(spark: SparkSession, args: argparse.Namespace) -> int:
         args.dates,
         landing=_landing(spark, args),
         refinements=_refinements(inputs, warehouse, args),
+        repairs=_repairs(spark, args),
     )
     return INCOMPLETE if bad_days else 0
 
@@ -265,10 +282,13 @@ def build_parser() -> argparse.ArgumentParser:
     command.add_argument("--landing", required=True, help="folder for the day files")
     command.add_argument("--lookback", type=int, default=LOOKBACK_DAYS, help="days per run")
 
-    command = add(ingest, "--data", "--warehouse", "--dates", "--landing")
+    command = add(ingest, "--data", "--warehouse", "--dates", "--landing", "--repairs")
     command.add_argument("--strict", action="store_true", help="fail unless all days are sound")
 
-    add(recommend, "--data", "--warehouse", "--dates", "--landing", *_REFINEMENTS)
+    command = add(repair, "--data", "--dates", "--landing")
+    command.add_argument("--to", required=True, help="folder for the repaired days; may be the landing folder")
+
+    add(recommend, "--data", "--warehouse", "--dates", "--landing", "--repairs", *_REFINEMENTS)
     add(snapshot, "--data", "--warehouse", "--dates", "--field-map")
     add(publish, "--warehouse", "--dates")
     add(report, "--warehouse").add_argument("name", choices=_REPORTS)

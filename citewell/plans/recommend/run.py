@@ -19,6 +19,7 @@ from citewell.sources.control import for_run_dates
 from citewell.sources.day_files import files_of_runs
 from citewell.sources.files import Location
 from citewell.sources.inputs import Inputs
+from citewell.sources.repairs import Repairs
 from citewell.sources.tables import Warehouse
 
 log = logging.getLogger(__name__)
@@ -79,14 +80,16 @@ def run_recommendations(
     run_dates: Sequence[date] | None = None,
     landing: Location | None = None,
     refinements: Refinements = Refinements(),
+    repairs: Repairs | None = None,
 ) -> list[Row]:
-    """Fill the three tables from the day files in ``landing``, or else in the upload table.
+    """Fill the three tables from the day files in ``landing``, or else in the upload table, with any ``repairs``.
 
     Highlights and keywords use whatever can be read. References are counted only for runs whose
     seven days are all sound, and only those runs are marked as finished. Any other run loses the
     references and the marker that an earlier attempt gave it. Returns the bad days.
     """
     files, run_dates = files_of_runs(inputs, run_dates, landing)
+    files = repairs.applied_to(files, run_dates) if repairs else files
     withdraw_finished(warehouse, RECOMMENDING, run_dates)
     refused = store_day_records(warehouse, files, run_dates)
     for day in refused:

@@ -12,7 +12,7 @@ import re
 from collections.abc import Mapping, Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from citewell.functions.dates import iso_date
@@ -32,7 +32,7 @@ IS_DAY_FILE = "endswith(file_name, '.json')"
 
 _FILES_PER_TASK = 16
 _RUN_FOLDER = r"(?:execution_date=)?(\d{4}-\d\d-\d\d)"
-_FILE_NAME = r"^work_\d{4}-\d\d-\d\d_(\d{4}-\d\d-\d\d)(?:_\d+)?\.json$"
+_FILE_NAME = r"^work_\d{4}-\d\d-\d\d_(\d{4}-\d\d-\d\d)(?:_\d+(?:of\d+)?)?\.json$"
 _JSON_RECORD = ", ".join(
     f"{name}: {kind}" for name, kind in (RECORD_TYPES | {"publication_date": "string"}).items()
 )
@@ -70,13 +70,16 @@ def _read_landed(landing: Location, folders: Sequence[Location]) -> DataFrame:
     return texts.selectExpr("execution_date", name, "file_date", "value")
 
 
-def _read_delivered(patterns: Mapping[Location, int]) -> DataFrame:
+def read_delivered(spark: SparkSession, patterns: Mapping[Location, int]) -> DataFrame:
     """The files that match the patterns, whose numbers are given; also those of length zero."""
+    none = small_frame(spark, [], "execution_date date, file_name string, file_date date, body string")
+    if not patterns:
+        return none
     tasks = math.ceil(sum(patterns.values()) / _FILES_PER_TASK)
     named = whole_files(list(patterns), tasks).selectExpr("*", "substring_index(path, '/', -1) AS file_name")
     named_day = f"regexp_extract(file_name, r'{_FILE_NAME}')"
     run_date = f"date(regexp_extract(path, r'{_RUN_FOLDER}/[^/]+$'))"
-    return named.selectExpr(run_date, "file_name", iso_date(named_day), "body")
+    return none.union(named.selectExpr(run_date, "file_name", iso_date(named_day), "body"))
 
 
 def read_landing(landing: Location, run_dates: Sequence[date] | None = None) -> DataFrame:
@@ -89,10 +92,8 @@ def read_landing(landing: Location, run_dates: Sequence[date] | None = None) ->
                 landed.append(landing / name / f"landing={number}")
             elif count := pattern.count_matches():
                 delivered[pattern] = count
-    files = small_frame(landing.spark, [], "execution_date date, file_name string, file_date date, body string")
-    if landed:
-        files = files.union(_read_landed(landing, landed))
-    return files.union(_read_delivered(delivered)) if delivered else files
+    files = read_delivered(landing.spark, delivered)
+    return files.union(_read_landed(landing, landed)) if landed else files
 
 
 def files_of_runs(
@@ -149,6 +150,24 @@ def parse_records(files: DataFrame) -> DataFrame:
     return records_of(parse_files(files))
 
 
+def json_arrays(batch: DataFrame, file_counts: Mapping[tuple[date, date], int]) -> DataFrame:
+    """The ``body`` of each file, by ``number``, if the records of every run date and day are dealt into so many."""
+    counts = ((*day, files) for day, files in file_counts.items())
+    layout = small_frame(batch.sparkSession, counts, "execution_date date, publication_date date, files int")
+    return (
+        batch.join(F.broadcast(layout), ["execution_date", "publication_date"])
+        .selectExpr(
+            "execution_date",
+            "publication_date AS file_date",
+            "pmod(xxhash64(id), files) AS number",
+            f"to_json(struct({', '.join(RECORD_TYPES)}), map('ignoreNullFields', 'false')) AS record",
+        )
+        .transform(spread, "execution_date", "file_date", "number")
+        .groupBy("execution_date", "file_date", "number")
+        .agg(*measures(body=r"concat('[', concat_ws(',\n', sort_array(collect_list(record))), ']')"))
+    )
+
+
 def write_landing(
     batch: DataFrame,
     landing: Location,
@@ -161,21 +180,7 @@ def write_landing(
     records gets no file. Each run's files take the place of its earlier ones by a single rename, once
     all are written, so a stop at any point leaves the earlier ones readable.
     """
-    file_counts = [(*key, math.ceil(size / records_per_file)) for key, size in day_sizes.items()]
-    layout = small_frame(landing.spark, file_counts, "execution_date date, publication_date date, files int")
-    bodies = (
-        batch.join(F.broadcast(layout), ["execution_date", "publication_date"])
-        .selectExpr(
-            "execution_date",
-            "publication_date AS file_date",
-            "pmod(xxhash64(id), files) AS number",
-            f"to_json(struct({', '.join(RECORD_TYPES)}), map('ignoreNullFields', 'false')) AS record",
-        )
-        .transform(spread, "execution_date", "file_date", "number")
-        .groupBy("execution_date", "file_date", "number")
-        .agg(*measures(body=r"concat('[', concat_ws(',\n', sort_array(collect_list(record))), ']')"))
-        .drop("number")
-    )
+    bodies = json_arrays(batch, {day: math.ceil(size / records_per_file) for day, size in day_sizes.items()}).drop("number")
     staging = (landing / "_incoming").unique()
     try:
         bodies.write.partitionBy("execution_date", "file_date").option("maxRecordsPerFile", 1).text(staging.path)

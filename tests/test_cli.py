@@ -7,6 +7,7 @@ from citewell.plans.collection.ingest import DAY_RECORDS
 from citewell.plans.collection.validate import RunRefused
 from citewell.plans.recommend.keywords import TITLE_KEYWORD
 from citewell.plans.recommend.references import REF_WORK
+from citewell.sources.tables import TableSpec
 from citewell.streaming.works import LIVE_COUNTS
 from tests.builders import day
 from tests.checks import assert_same_rows, rows, spec_rows, values
@@ -59,6 +60,37 @@ def test_a_run_with_a_hole_gets_a_keyword_from_the_stored_detector(command, data
     assert values(warehouse.read(TITLE_KEYWORD), "execution_date") == [day(13)]
 
 
+def test_a_refused_run_is_accepted_once_it_is_repaired(command, data, stored, warehouse, tmp_path, capsys):
+    dates = ("--dates", day(13))
+    assert command("repair", *data, *dates, "--to", tmp_path / "repairs") == 0
+    assert json.loads(capsys.readouterr().out)["status_before"] == "missing"
+
+    command("ingest", *data, *stored, *dates, "--strict", "--repairs", tmp_path / "repairs")
+    assert command("recommend", *data, *stored, *dates, "--repairs", tmp_path / "repairs") == 0
+    assert values(warehouse.read(REF_WORK), "execution_date") == [day(13)] * 3
+
+
+def test_a_keyword_is_searched_in_the_stored_index(command, data, stored, sample_dir, capsys):
+    answers = spec_rows(sample_dir, "title_search_stemmed")
+    keyword = max(answers, key=lambda row: (" " in row[0], row[-1]))[0]
+    with pytest.raises(FileNotFoundError, match="no title index"):
+        command("search", keyword, *data, *stored)
+
+    command("index", *data, *stored)
+    command("search", keyword.upper(), *data, *stored)
+    printed = [json.loads(line)["id"] for line in capsys.readouterr().out.strip().split("\n")]
+    assert printed == [row[2] for row in sorted(row[:3] for row in answers if row[0] == keyword)]
+
+
+def test_compacting_prints_what_it_rewrote(spark, command, stored, warehouse, capsys):
+    warehouse.table(TableSpec("numbers", "id bigint")).append(spark.range(0, 100, numPartitions=10))
+    for tables in ((), ("numbers",)):
+        command("compact", *tables, *stored)
+    assert capsys.readouterr().out == "numbers/content=current\n"
+    with pytest.raises(ValueError, match="no tables"):
+        command("compact", "absent", *stored)
+
+
 def test_following_a_table_twice_counts_it_once(command, data, stored, warehouse, sample):
     for _ in range(2):
         command("follow", "counts", *data, *stored)
