@@ -60,6 +60,10 @@ class Inflection:
         """The array of the text's normalized words, without the stop words."""
         return words(text, self._stop_words)
 
+    def is_listed(self, word: str) -> str:
+        """Whether a normalized word takes its bases from the list, and not from its ending."""
+        return is_in(word, sorted({form for form, _ in self._pairs}))
+
     def bases(self, word: str) -> str:
         """The array of a normalized word's distinct bases."""
         cut = ", ".join(f"regexp_replace({word}, r'(?:{ending})$', '{instead}')" for ending, instead in _ENDINGS)

@@ -19,7 +19,7 @@ from citewell.operators.parallelism import spread
 from citewell.operators.ranking import first_per_group
 from citewell.plans.catalog.replies import newest_usable_replies
 from citewell.plans.titles.search import bases_of_keywords
-from citewell.sources.control import small_frame
+from citewell.sources.control import collect_small, small_frame
 from citewell.sources.inputs import Inputs
 from citewell.sources.scratch import discard, materialize
 from citewell.sources.tables import TableSpec, Warehouse
@@ -37,6 +37,8 @@ INDEXED_TITLES = TableSpec(
 )
 
 MAX_GENERATIONS = 8
+# A search broadcasts the works that have the rarest word of a keyword, if there are at most so many.
+BROADCAST_CANDIDATES = 1_000_000
 
 
 class IndexOutdated(RuntimeError):
@@ -51,6 +53,20 @@ def _newest(rows: DataFrame, key: Sequence[str], generations: Sequence[int]) ->
     return first.join(later, list(key), "left_anti").unionByName(first_per_group(later, key, ["generation DESC"]))
 
 
+def _with_rarest_word(postings: DataFrame) -> DataFrame:
+    """Of each ``keyword``'s postings, those of the works that have its rarest word; ``skipped`` tells its words apart.
+
+    No other work can match. The postings of a common word are thus dropped where they are read, and not shuffled.
+    """
+    sizes = postings.groupBy("keyword", "skipped").count()
+    rarest = collect_small(first_per_group(sizes, ["keyword"], ["count", "skipped"]))
+    if sum(count for *_, count in rarest) > BROADCAST_CANDIDATES:
+        return postings
+    chosen = small_frame(postings.sparkSession, rarest, "keyword string, skipped int, count bigint")
+    candidates = postings.join(F.broadcast(chosen), ["keyword", "skipped"], "left_semi").select("keyword", "id")
+    return postings.join(F.broadcast(candidates), ["keyword", "id"], "left_semi")
+
+
 class TitleIndex:
     """The index in a warehouse. Its methods take titles as (``id``, ``title``), with one row per id."""
 
@@ -124,8 +140,7 @@ class TitleIndex:
         ]
         terms = small_frame(self._spark, wanted, "keyword string, length int, skipped int, base string")
         return (
-            self.postings({base for *_, base in wanted})
-            .join(F.broadcast(terms), "base")
+            _with_rarest_word(self.postings({base for *_, base in wanted}).join(F.broadcast(terms), "base"))
             .selectExpr("keyword", "length", "id", "skipped", "explode(positions) AS position")
             .groupBy("keyword", "length", "id", F.expr("position - skipped"))
             .agg(*measures(votes="count(DISTINCT skipped)"))

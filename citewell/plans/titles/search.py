@@ -14,7 +14,7 @@ from citewell.operators.phrases import match_inflected, match_phrases
 from citewell.operators.ranking import top_per_group
 from citewell.sources.control import collect_small, small_frame
 from citewell.sources.inputs import Inputs
-from citewell.sources.scratch import materialize
+from citewell.sources.scratch import discard, materialize
 
 
 def _few(spark: SparkSession, phrases: Iterable[str]) -> DataFrame:
@@ -47,8 +47,11 @@ def best_matches(works: DataFrame, matches: DataFrame, limit: int = 10) -> DataF
 
     Ranking reads only ids and scores. All other columns are read for the winners alone.
     """
+    # Once the matches are stored their size is known, and the catalog is not shuffled to meet a few of them.
+    matches = materialize(matches)
     ranked = top_per_group(matches.join(works.select("id", "fwci"), "id"), ["keyword"], [BY_IMPACT, "id"], limit)
     best = collect_small(ranked.select("keyword", "rank", "id"))
+    discard(matches)
     placed = small_frame(works.sparkSession, best, "keyword string, rank int, id string")
     return works.where(is_in("id", sorted({row.id for row in best}))).join(F.broadcast(placed), "id")
 

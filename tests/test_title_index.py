@@ -9,6 +9,7 @@ import pytest
 from citewell.functions.inflection import Inflection
 from citewell.functions.text import may_hold_words
 from citewell.plans.titles import index as index_module
+from citewell.plans.titles.audit import audit_search_words
 from citewell.plans.titles.index import (
     INDEXED_TITLES,
     TITLE_POSTINGS,
@@ -138,6 +139,34 @@ def test_a_search_reads_only_the_buckets_of_its_bases(warehouse, index, titles,
     assert_same_rows(rows(found), plain_search(titles, ["The mice"]))
 
 
+@pytest.mark.parametrize(("bound", "voting"), [(2, 3), (1, 302)])
+def test_a_common_word_votes_only_for_the_works_of_a_rare_one(spark, warehouse, monkeypatch, bound, voting):
+    titles = {f"w{n}": "Deep maps" for n in range(299)} | {"found": "Mapping the mice", "other": "A mouse"}
+    index, narrow, narrowed = TitleIndex(warehouse, RULES), index_module._with_rarest_word, []
+    index.build(frame(spark, titles.items(), TITLES))
+    monkeypatch.setattr(index_module, "BROADCAST_CANDIDATES", bound)
+    monkeypatch.setattr(index_module, "_with_rarest_word", lambda read: narrowed.append(narrow(read)) or narrowed[0])
+
+    assert rows(index.search(["map mouse"])) == [("map mouse", "found")]
+    assert narrowed[0].count() == voting
+
+
+def test_a_word_that_finds_nothing_gets_the_likeliest_base(spark, warehouse):
+    titles = ["Vortex maps", "Mapping a vortex", "Vorticity", "Formula", "Formula one", "Formulary", "Mice"]
+    index = TitleIndex(warehouse, RULES)
+    index.build(frame(spark, zip(titles, titles, strict=True), TITLES))
+    keywords = ["mapped MAPPED", "the mapped mice", "vortae", "vortices", "formulae", "formulae", "vox", "of", "", None]
+    audit = audit_search_words(frame(spark, zip(keywords), "keyword string"), index.postings(), RULES)
+    assert rows(audit) == [
+        ("formulae", 2, 0, False, "formula"),
+        ("mapped", 2, 2, False, None),
+        ("mice", 1, 1, True, None),
+        ("vortae", 1, 0, False, "vortex"),
+        ("vortices", 1, 0, False, "vorticity"),
+        ("vox", 1, 0, False, None),
+    ]
+
+
 def test_updates_equal_a_fresh_index_and_rewrite_nothing(spark, warehouse, index, titles):
     first_files, keywords = set(warehouse.read(TITLE_POSTINGS).inputFiles()), made_up_texts(4, 40, 2)
     rounds = [
