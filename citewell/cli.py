@@ -5,7 +5,7 @@ import inspect
 import logging
 import secrets
 from collections.abc import Callable, Sequence
-from datetime import date
+from datetime import UTC, date, datetime
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -23,22 +23,19 @@ from citewell.plans.daily import DailyRun
 from citewell.plans.recommend.random_picks import random_card
 from citewell.plans.recommend.run import Refinements, run_recommendations
 from citewell.plans.serving import reports
-from citewell.plans.serving.presses import serve_presses
-from citewell.plans.serving.publish import (
-    RECOMMENDATIONS,
-    SERVING_MAIN,
-    SERVING_TYPE,
-    run_publishing,
-)
+from citewell.plans.serving.presses import answer_press, serve_presses
+from citewell.plans.serving.publish import run_publishing
+from citewell.plans.serving.views import declare_reports
 from citewell.plans.snapshots.run import run_snapshots
 from citewell.plans.titles.index import TitleIndex, refresh_title_index
 from citewell.plans.titles.search import best_matches
+from citewell.plans.usage.log import Press
 from citewell.plans.warehouse import declare_warehouse, load_warehouse
 from citewell.queries import all_queries
 from citewell.session import build_session
 from citewell.sources.day_files import files_of_runs
 from citewell.sources.files import Location
-from citewell.sources.inputs import Inputs
+from citewell.sources.inputs import FILES_PER_BATCH, Inputs
 from citewell.sources.repairs import Repairs
 from citewell.sources.scratch import release_scratch
 from citewell.sources.tables import Warehouse
@@ -52,10 +49,10 @@ from citewell.streaming.works import follow_counts, follow_highlights
 INCOMPLETE = 3
 
 _REPORTS = {
-    "main": (SERVING_MAIN, reports.headline),
-    "domains": (SERVING_MAIN, reports.domain_lines),
-    "types": (SERVING_TYPE, reports.type_lines),
-    "recommendations": (RECOMMENDATIONS, reports.recommendation_lines),
+    "main": reports.HEADLINE,
+    "domains": reports.DOMAIN_LINES,
+    "types": reports.TYPE_LINES,
+    "recommendations": reports.RECOMMENDATION_LINES,
 }
 _STREAMS = {
     "selections": ("selections", follow_selections),
@@ -111,6 +108,11 @@ def _seeded(args: argparse.Namespace) -> dict[str, int]:
     return {} if args.seed is None else {"seed": args.seed}
 
 
+def _moment(text: str) -> datetime:
+    moment = datetime.fromisoformat(text)
+    return moment if moment.tzinfo else moment.replace(tzinfo=UTC)
+
+
 def _print_lines(few_rows: DataFrame) -> None:
     for line in few_rows.toJSON().collect():
         print(line)
@@ -178,8 +180,8 @@ def publish(spark: SparkSession, args: argparse.Namespace) -> int:
 
 def report(spark: SparkSession, args: argparse.Namespace) -> None:
     """Print one of the chat bot's reports as JSON lines."""
-    spec, lines = _REPORTS[args.name]
-    _print_lines(lines(Warehouse(spark, args.warehouse).read(spec)))
+    chosen = _REPORTS[args.name]
+    _print_lines(chosen.of(Warehouse(spark, args.warehouse).read(chosen.table)))
 
 
 def random(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -188,6 +190,14 @@ def random(spark: SparkSession, args: argparse.Namespace) -> None:
     _print_lines(random_card(Inputs(spark, args.data).works, seed))
 
 
+def press(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Log one button press, and print its answer as JSON lines."""
+    if (args.id is None) != (args.at is None):
+        raise ValueError("--id and --at identify a press only together")
+    pressed = Press(args.id, args.user, args.button, args.at) if args.at else Press.now(args.user, args.button)
+    _print_lines(answer_press(pressed, Inputs(spark, args.data), Warehouse(spark, args.warehouse)))
+
+
 def serve(spark: SparkSession, args: argparse.Namespace) -> None:
     """Answer all button presses from the serving tables, and log them."""
     inputs, warehouse = Inputs(spark, args.data), Warehouse(spark, args.warehouse)
@@ -195,18 +205,22 @@ def serve(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def load(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Declare the warehouse's twelve tables under their SQL names, and load them for every run date."""
-    load_warehouse(Inputs(spark, args.data, args.field_map), Warehouse(spark, args.warehouse), args.database)
+    """Declare the warehouse's twelve tables and its reports under their SQL names, and load every run date."""
+    warehouse = Warehouse(spark, args.warehouse)
+    declare_reports(warehouse, args.database)
+    load_warehouse(Inputs(spark, args.data, args.field_map), warehouse, args.database)
 
 
 def attach(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Create the tables that are missing, and name all in the catalog. Nothing is loaded."""
-    declare_warehouse(Warehouse(spark, args.warehouse), args.database)
+    """Create the tables that are missing, and name all tables and reports in the catalog. Nothing is loaded."""
+    warehouse = Warehouse(spark, args.warehouse)
+    declare_warehouse(warehouse, args.database)
+    declare_reports(warehouse, args.database)
 
 
 def sql(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Run a SELECT statement over the stored tables' names, and show or write its result."""
-    spark.catalog.setCurrentDatabase(Warehouse(spark, args.warehouse).attach(args.database).name)
+    """Run a SELECT statement over the names of the stored tables and the reports, and show or write its result."""
+    spark.catalog.setCurrentDatabase(declare_reports(Warehouse(spark, args.warehouse), args.database).name)
     _show_or_write(spark.sql(args.statement), args.to)
 
 
@@ -232,7 +246,7 @@ def follow(spark: SparkSession, args: argparse.Namespace) -> None:
     (table, start), inputs = _STREAMS[args.name], Inputs(spark, args.data)
     if start is follow_titles:
         start = partial(start, inflection=inputs.inflection)
-    start(inputs.stream(table), Warehouse(spark, args.warehouse), args.interval).awaitTermination()
+    start(inputs.stream(table, args.files_per_batch), Warehouse(spark, args.warehouse), args.interval).awaitTermination()
 
 
 def index(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -305,12 +319,19 @@ def build_parser() -> argparse.ArgumentParser:
     command.add_argument("statement")
     command.add_argument("--to", help="new folder for the result as Parquet")
 
+    command = add(press, "--data", "--warehouse")
+    command.add_argument("user")
+    command.add_argument("button", help="type, field, recommend or random")
+    command.add_argument("--id", type=int, help="the press's own number, so that a retry is not logged again")
+    command.add_argument("--at", type=_moment, help="its time, in ISO form; UTC unless it names a zone")
+
     command = add(serve, "--data", "--warehouse", "--seed")
     command.add_argument("--to", required=True, help="new folder for the answers as Parquet")
 
     command = add(follow, "--data", "--warehouse")
     command.add_argument("name", choices=_STREAMS)
     command.add_argument("--interval", help="keep running, e.g. '1 minute'")
+    command.add_argument("--files-per-batch", type=int, default=FILES_PER_BATCH, help="most files in a micro-batch")
 
     command = add(export, "--data")
     command.add_argument("format", choices=_EXPORTS)

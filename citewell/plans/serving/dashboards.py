@@ -4,34 +4,35 @@ from pyspark.sql import DataFrame, SparkSession
 
 from citewell.functions.sql import measures
 from citewell.functions.works import DOMAIN, FIELD, SUBFIELD, or_unknown
+from citewell.plans.serving.statements import Report
 from citewell.plans.snapshots.run import snapshot_daily_job, snapshot_field_job
-from citewell.plans.snapshots.tables import DOMAIN_COLUMNS
+from citewell.plans.snapshots.tables import DOMAIN_COLUMNS, META_DAILY, META_FIELD
 from citewell.sources.inputs import Inputs
 
-
-def field_shares(meta_field: DataFrame) -> DataFrame:
-    """Each field's share and rank within its domain; unmapped fields form a group of their own."""
-    group = "PARTITION BY execution_date, domain"
-    return meta_field.selectExpr(
-        "*",
-        f"sum(count) OVER ({group}) AS domain_count",
-        f"count / sum(count) OVER ({group}) AS share",
-        f"row_number() OVER ({group} ORDER BY count DESC, field) AS rank",
-    )
-
-
-def daily_trend(meta_daily: DataFrame) -> DataFrame:
-    """Each publication day's newest counts, and what came in after its first snapshot."""
-    newest = {name: f"max_by(`{name}`, execution_date)" for name in ("total", *DOMAIN_COLUMNS)}
-    days = meta_daily.groupBy("publication_date").agg(
-        *measures(
-            last_execution_date="max(execution_date)",
-            snapshots="count(*)",
-            **newest,
-            first_total="min_by(total, execution_date)",
-        )
-    )
-    return days.selectExpr("*", "total - first_total AS late_added")
+# Each field's share and rank within its domain; unmapped fields form a group of their own.
+FIELD_SHARES = Report(
+    "dashboard_field_shares",
+    META_FIELD,
+    """SELECT *, sum(count) OVER siblings AS domain_count, count / sum(count) OVER siblings AS share,
+              row_number() OVER (PARTITION BY execution_date, domain ORDER BY count DESC, field) AS rank
+       FROM {rows}
+       WINDOW siblings AS (PARTITION BY execution_date, domain)""",
+    newest_only=False,
+)
+# Each publication day's newest counts, and what came in after its first snapshot.
+DAILY_TREND = Report(
+    "dashboard_daily_trend",
+    META_DAILY,
+    f"""SELECT *, total - first_total AS late_added
+        FROM (
+            SELECT publication_date, max(execution_date) AS last_execution_date, count(*) AS snapshots,
+                   {", ".join(f"max_by(`{name}`, execution_date) AS `{name}`" for name in ("total", *DOMAIN_COLUMNS))},
+                   min_by(total, execution_date) AS first_total
+            FROM {{rows}}
+            GROUP BY publication_date
+        )""",
+    newest_only=False,
+)
 
 
 def topic_rollup(works: DataFrame) -> DataFrame:
@@ -62,12 +63,12 @@ def topic_rollup(works: DataFrame) -> DataFrame:
 
 def dashboard_field_shares(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every snapshot's fields with their share of, and rank in, their domain."""
-    return field_shares(snapshot_field_job(spark, data_dir))
+    return FIELD_SHARES.of(snapshot_field_job(spark, data_dir))
 
 
 def dashboard_daily_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """The newest count of every publication day that a snapshot covers."""
-    return daily_trend(snapshot_daily_job(spark, data_dir))
+    return DAILY_TREND.of(snapshot_daily_job(spark, data_dir))
 
 
 def dashboard_topic_rollup(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from citewell.functions.sql import array_of, measures
 from citewell.plans.catalog.details import work_cards
 from citewell.plans.progress import COUNTING, RECOMMENDING, finished_dates, run_branches
-from citewell.plans.recommend.random_picks import draw_for_presses
+from citewell.plans.recommend.random_picks import draw_for_presses, random_card
 from citewell.plans.recommend.run import recommend_from_records
 from citewell.plans.serving.publish import (
     RECOMMENDATIONS,
@@ -20,14 +20,17 @@ from citewell.plans.serving.publish import (
     refresh_recommendations,
     refresh_types,
 )
+from citewell.plans.serving.reports import DOMAIN_LINES, RECOMMENDATION_LINES, TYPE_LINES
 from citewell.plans.snapshots.run import run_snapshots
 from citewell.plans.snapshots.tables import DOMAIN_COLUMNS
-from citewell.plans.usage.log import IS_PRESS, append_selections
+from citewell.plans.usage.log import IS_PRESS, Press, append_selections, log_press
 from citewell.sources.control import distinct_values, small_frame
 from citewell.sources.inputs import Inputs, Start
 from citewell.sources.scratch import materialize
 from citewell.sources.tables import Warehouse
 
+_REPORT_OF_BUTTON = {"type": TYPE_LINES, "field": DOMAIN_LINES, "recommend": RECOMMENDATION_LINES}
+
 
 def _report_dates(starts: Sequence[Start], recommended: Collection[date]) -> Iterator[tuple[int, str, date]]:
     """For every number of starts that have happened, the run date whose report each button then shows."""
@@ -85,6 +88,20 @@ def serve_presses(selections: DataFrame, inputs: Inputs, warehouse: Warehouse, s
     return answers
 
 
+def answer_press(press: Press, inputs: Inputs, warehouse: Warehouse) -> DataFrame:
+    """Log one press, and return the newest report of its button or the card of a random work.
+
+    A second delivery is not logged again, and draws the same work. A press without a user or with an unknown button is
+    kept among the refused, and is an error.
+    """
+    log_press(warehouse, press)
+    if not press.is_valid():
+        raise ValueError(f"no answer to button {press.answer!r} of user {press.user_id!r}")
+    if report := _REPORT_OF_BUTTON.get(press.answer):
+        return report.of(warehouse.read(report.table))
+    return random_card(inputs.works, press.selection_id)
+
+
 def serve_run(spark: SparkSession, data_dir: str, seed: int = 1) -> DataFrame:
     """Fill the serving tables for all run dates, then answer and log every button press."""
     inputs, warehouse = Inputs(spark, data_dir), Warehouse.scratch(spark)

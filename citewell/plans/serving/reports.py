@@ -7,16 +7,18 @@ from pyspark.sql import DataFrame, SparkSession
 from citewell.functions.dates import window_start
 from citewell.functions.display import grouped_digits, percent_text
 from citewell.plans.serving.publish import (
+    RECOMMENDATIONS,
     SERVED_TYPES,
     SERVING_MAIN,
+    SERVING_TYPE,
     publish_main,
     publish_recommendations,
     publish_types,
     refresh_main,
 )
+from citewell.plans.serving.statements import Report
 from citewell.plans.snapshots.run import counted
 from citewell.plans.snapshots.tables import DOMAIN_COLUMNS, META_MAIN, sum_of
-from citewell.sources.control import newest
 
 
 def _as_lines(columns: Iterable[str]) -> str:
@@ -28,77 +30,57 @@ def _as_lines(columns: Iterable[str]) -> str:
     return f"stack({len(lines)}, {', '.join(lines)}) AS (label, position, works)"
 
 
-def headline(main: DataFrame) -> DataFrame:
-    """The newest row of the main table, with its numbers also as text."""
-    numbers = ("total", "total_diff", "top_field_count")
-    return newest(main).selectExpr(
-        "execution_date",
-        "total",
-        "total_diff",
-        "top_field_domain",
-        "top_field",
-        "top_field_count",
-        *(f"{grouped_digits(number)} AS {number}_text" for number in numbers),
-    )
-
-
-def domain_lines(main: DataFrame) -> DataFrame:
-    """A line per domain from the newest row of the main table."""
-    lines = newest(main).selectExpr("execution_date", _as_lines(DOMAIN_COLUMNS))
-    return lines.selectExpr(
-        "label AS domain",
-        "position",
-        "execution_date",
-        "works",
-        f"{grouped_digits('works')} AS works_text",
-    )
-
-
-def type_lines(types: DataFrame) -> DataFrame:
-    """A line per type from the newest row of the type table, with its share of all typed works."""
-    lines = newest(types).selectExpr(
-        "execution_date", f"{sum_of(SERVED_TYPES)} AS typed", _as_lines(SERVED_TYPES)
-    )
-    return lines.selectExpr(
-        "label",
-        "position",
-        "execution_date",
-        "works",
-        f"{grouped_digits('works')} AS works_text",
-        "try_divide(100 * works, typed) AS share_pct",
-        f"{percent_text('works', 'typed')} AS share_text",
-    )
-
-
-def recommendation_lines(recommendations: DataFrame) -> DataFrame:
-    """The recommendations of the newest date. A kind that it lacks is not filled from an older one."""
-    return newest(recommendations).selectExpr(
-        f"{window_start('execution_date')} AS period_start",
-        "execution_date AS period_end",
-        "type",
-        "keyword",
-        "title",
-        "url",
-    )
+def _as_text(*numbers: str) -> str:
+    return ", ".join(f"{grouped_digits(number)} AS {number}_text" for number in numbers)
+
+
+HEADLINE = Report(
+    "report_main",
+    SERVING_MAIN,
+    f"""SELECT execution_date, total, total_diff, top_field_domain, top_field, top_field_count,
+               {_as_text("total", "total_diff", "top_field_count")}
+        FROM {{rows}}""",
+)
+DOMAIN_LINES = Report(
+    "report_domains",
+    SERVING_MAIN,
+    f"""SELECT label AS domain, position, execution_date, works, {_as_text("works")}
+        FROM (SELECT execution_date, {_as_lines(DOMAIN_COLUMNS)} FROM {{rows}})""",
+)
+# Shares are of all typed works.
+TYPE_LINES = Report(
+    "report_types",
+    SERVING_TYPE,
+    f"""SELECT label, position, execution_date, works, {_as_text("works")},
+               try_divide(100 * works, typed) AS share_pct, {percent_text("works", "typed")} AS share_text
+        FROM (SELECT execution_date, {sum_of(SERVED_TYPES)} AS typed, {_as_lines(SERVED_TYPES)} FROM {{rows}})""",
+)
+# A kind of recommendation that the newest date lacks is not filled from an older one.
+RECOMMENDATION_LINES = Report(
+    "report_recommendations",
+    RECOMMENDATIONS,
+    f"""SELECT {window_start("execution_date")} AS period_start, execution_date AS period_end, type, keyword, title, url
+        FROM {{rows}}""",
+)
 
 
 def report_main(spark: SparkSession, data_dir: str) -> DataFrame:
     """The newest snapshot's size, growth and busiest recent field."""
-    return headline(publish_main(spark, data_dir))
+    return HEADLINE.of(publish_main(spark, data_dir))
 
 
 def report_domains(spark: SparkSession, data_dir: str) -> DataFrame:
     """The newest snapshot's works per domain."""
     warehouse = counted(spark, data_dir, META_MAIN)
     refresh_main(warehouse)
-    return domain_lines(warehouse.read(SERVING_MAIN))
+    return DOMAIN_LINES.of(warehouse.read(SERVING_MAIN))
 
 
 def report_types(spark: SparkSession, data_dir: str) -> DataFrame:
     """The newest snapshot's works per publication type, with their shares."""
-    return type_lines(publish_types(spark, data_dir))
+    return TYPE_LINES.of(publish_types(spark, data_dir))
 
 
 def report_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The newest day's recommendations, with the period that they were collected for."""
-    return recommendation_lines(publish_recommendations(spark, data_dir))
+    return RECOMMENDATION_LINES.of(publish_recommendations(spark, data_dir))

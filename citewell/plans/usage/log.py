@@ -1,6 +1,13 @@
-"""The append-only log of button presses."""
+"""The append-only log of button presses.
 
-from datetime import date
+It is partitioned by month, and every file is in the order of days and ids. To tell whether a few presses are logged
+already, an append therefore reads a page or two of each of that month's files, however many presses they hold.
+"""
+
+import secrets
+import threading
+from datetime import UTC, date, datetime
+from typing import NamedTuple, Self
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -9,7 +16,7 @@ from citewell.functions.sql import is_in, measures
 from citewell.operators.compaction import compact
 from citewell.operators.loads import insert_if_absent
 from citewell.plans.progress import run_branches
-from citewell.sources.control import distinct_values
+from citewell.sources.control import collect_small, small_frame
 from citewell.sources.inputs import Inputs
 from citewell.sources.tables import TableSpec, Warehouse
 
@@ -17,14 +24,30 @@ from citewell.sources.tables import TableSpec, Warehouse
 ANSWERS = ("type", "field", "recommend", "random")
 IS_PRESS = f"(user_id IS NOT NULL AND answer IS NOT NULL AND {is_in('answer', ANSWERS)})"
 
-_LOGGED = """
-    selection_id bigint, user_id string, answer string, selected_at timestamp,
-    received_at timestamp, day date, month date"""
+_SENT = "selection_id bigint, user_id string, answer string, selected_at timestamp, received_at timestamp"
+_LOGGED = f"{_SENT}, day date, month date"
+_LAYOUT = {"partition_by": "month", "sorted_by": ("day", "selection_id")}
+
+SELECTION_LOG = TableSpec("selection_log", _LOGGED, internal=("selected_at", "received_at", "day", "month"), **_LAYOUT)
+REFUSED_SELECTIONS = TableSpec("refused_selections", f"{_LOGGED}, reason string", **_LAYOUT)
+
+_one_press_at_a_time = threading.Lock()
+
+
+class Press(NamedTuple):
+    """One press of a button. Id and time identify it, so a second delivery must repeat both."""
+
+    selection_id: int
+    user_id: str | None
+    answer: str | None
+    selected_at: datetime
 
-SELECTION_LOG = TableSpec(
-    "selection_log", _LOGGED, partition_by="month", internal=("selected_at", "received_at", "day", "month")
-)
-REFUSED_SELECTIONS = TableSpec("refused_selections", f"{_LOGGED}, reason string", partition_by="month")
+    @classmethod
+    def now(cls, user_id: str | None, answer: str | None) -> Self:
+        return cls(secrets.randbits(63), user_id, answer, datetime.now(UTC))
+
+    def is_valid(self) -> bool:
+        return self.user_id is not None and self.answer in ANSWERS
 
 
 def with_calendar(selections: DataFrame) -> DataFrame:
@@ -45,26 +68,38 @@ def months_of(days: list[date]) -> list[date]:
 def append_selections(warehouse: Warehouse, selections: DataFrame) -> list[date]:
     """Log each valid press once and keep the others apart; return the days that were touched.
 
-    A second delivery has the day of the first, so only these days of the log are looked at.
+    A second delivery has the day and id of the first, so only these days and this range of ids are looked at.
     """
-    dated = with_calendar(selections)
-    days = distinct_values(dated, "day")
-    refused = dated.where(f"NOT {IS_PRESS}").selectExpr(
-        "*", "if(user_id IS NULL, 'no user', 'unknown answer') AS reason"
+    dated = with_calendar(selections).selectExpr(
+        "*", f"{IS_PRESS} AS is_valid", "if(user_id IS NULL, 'no user', 'unknown answer') AS reason"
     )
+    ends = measures(low="min(selection_id)", high="max(selection_id)")
+    spans = collect_small(dated.groupBy("is_valid", "day").agg(*ends))
 
-    def append(spec: TableSpec, rows: DataFrame) -> None:
-        key = ["selection_id"]
-        insert_if_absent(warehouse.table(spec), rows, key, order=key, within=on_days(days))
+    def append(spec: TableSpec, is_valid: bool) -> None:
+        table, key = warehouse.table(spec), ["selection_id"]
+        if own := [span for span in spans if span.is_valid == is_valid]:
+            ids = f"selection_id BETWEEN {min(span.low for span in own)} AND {max(span.high for span in own)}"
+            within = f"{on_days(sorted(span.day for span in own))} AND {ids}"
+            insert_if_absent(table, dated.where(f"is_valid = {is_valid}"), key, order=key, within=within)
 
     run_branches(
         warehouse.spark,
         {
-            SELECTION_LOG.name: lambda: append(SELECTION_LOG, dated.where(IS_PRESS)),
-            REFUSED_SELECTIONS.name: lambda: append(REFUSED_SELECTIONS, refused),
+            SELECTION_LOG.name: lambda: append(SELECTION_LOG, True),
+            REFUSED_SELECTIONS.name: lambda: append(REFUSED_SELECTIONS, False),
         },
     )
-    return days
+    return sorted({span.day for span in spans})
+
+
+def log_press(warehouse: Warehouse, press: Press) -> None:
+    """``append_selections`` for a single press. The threads of one process may all call it, and then take turns.
+
+    Several processes should add their presses to the selections folder instead, for one stream to log.
+    """
+    with _one_press_at_a_time:
+        append_selections(warehouse, small_frame(warehouse.spark, [(*press, datetime.now(UTC))], _SENT))
 
 
 def compact_log(warehouse: Warehouse) -> list[str]:

@@ -1,6 +1,6 @@
 """The whole warehouse as named tables, for reports and dashboards that speak SQL."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import reduce
 from uuid import uuid4
 
@@ -13,6 +13,7 @@ from citewell.plans.recommend.keywords import TITLE_KEYWORD
 from citewell.plans.recommend.references import REF_WORK
 from citewell.plans.recommend.run import recommend_from_records
 from citewell.plans.serving.publish import SERVING_TABLES, refresh_serving_tables
+from citewell.plans.serving.views import REPORT_LINES, declare_reports
 from citewell.plans.snapshots.run import SNAPSHOTS, run_snapshots
 from citewell.plans.usage.log import SELECTION_LOG, append_selections
 from citewell.sources.catalog import Database
@@ -67,14 +68,33 @@ def describe_columns(database: Database, tables: Sequence[TableSpec] = WAREHOUSE
     return reduce(DataFrame.union, (_profile(database, spec) for spec in tables))
 
 
-def warehouse_sql_run(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load the whole warehouse as named tables, publish once more, and describe every column as SQL then sees it."""
+def _in_named_warehouse(spark: SparkSession, job: Callable[[Warehouse, str], DataFrame]) -> DataFrame:
+    """The few rows that a job gives on a one-off warehouse and database, taken before their names go again."""
     warehouse = Warehouse.scratch(spark)
     try:
-        database = load_warehouse(Inputs(spark, data_dir), warehouse, f"citewell_{uuid4().hex}")
-        publish_from_names(warehouse, database)
-        # One row per declared column, taken before the names of this one-off warehouse go.
-        described = describe_columns(database)
-        return small_frame(spark, collect_small(described), described.schema.toNullable().toDDL())
+        result = job(warehouse, f"citewell_{uuid4().hex}")
+        return small_frame(spark, collect_small(result), result.schema.toNullable().toDDL())
     finally:
         warehouse.detach()
+
+
+def warehouse_sql_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the whole warehouse as named tables, publish once more, and describe every column as SQL then sees it."""
+
+    def job(warehouse: Warehouse, name: str) -> DataFrame:
+        database = load_warehouse(Inputs(spark, data_dir), warehouse, name)
+        publish_from_names(warehouse, database)
+        return describe_columns(database)
+
+    return _in_named_warehouse(spark, job)
+
+
+def sql_report_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Declare the reports as views, load the warehouse beneath them, and return every line that SQL then serves."""
+
+    def job(warehouse: Warehouse, name: str) -> DataFrame:
+        database = declare_reports(warehouse, name)
+        load_warehouse(Inputs(spark, data_dir), warehouse, name)
+        return spark.table(database.view(REPORT_LINES))
+
+    return _in_named_warehouse(spark, job)

@@ -92,6 +92,20 @@ class Database:
             dropped = ", ".join(self._partition(table, folder) for folder in outdated)
             self.spark.sql(f"ALTER TABLE {files} DROP IF EXISTS {dropped}")
 
+    def define(self, name: str, statement: str) -> None:
+        """Name a SELECT statement over the tables. It replaces the warehouse's earlier one, but nothing else."""
+        view, uri = self.view(name), self._warehouse.uri()
+        if self._owner_of(view) not in (None, uri):
+            raise SchemaConflict(f"{view} already names something other than a view of {uri}")
+        self.spark.sql(f"CREATE OR REPLACE VIEW {view} TBLPROPERTIES ('{_OWNER}' = {literal(uri)}) AS {statement}")
+
+    def forget_definitions(self) -> None:
+        """Take all that ``define`` has named out of the catalog."""
+        if self.spark.catalog.databaseExists(quoted(self.name)):
+            for row in self.spark.sql(f"SHOW VIEWS IN {quoted(self.name)}").collect():
+                if self._owner_of(self.view(row.viewName)) == self._warehouse.uri():
+                    self.spark.sql(f"DROP VIEW {self.view(row.viewName)}")
+
     def forget(self, table: "Table") -> None:
         """Take the table's name out of the catalog. Its files stay."""
         if self.holds(table):

@@ -13,6 +13,8 @@ from citewell.schemas import INPUT_SCHEMAS
 from citewell.sources.control import collect_small
 from citewell.sources.files import Location
 
+FILES_PER_BATCH = 1000
+
 _EPOCH = datetime(1970, 1, 1, tzinfo=UTC)
 
 
@@ -52,7 +54,7 @@ class Inputs:
     def read(self, name: str) -> DataFrame:
         return self.spark.read.schema(INPUT_SCHEMAS[name]).parquet(f"{self.folder}/{name}.parquet")
 
-    def stream(self, name: str, files_per_batch: int = 1000) -> DataFrame:
+    def stream(self, name: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
         """The table as a stream that picks up files as they are added."""
         source = self.folder / f"{name}.parquet"
         if source.is_file():

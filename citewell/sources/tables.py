@@ -37,8 +37,8 @@ class TableSpec:
     """Name and layout of a table.
 
     ``few_rows`` promises that a partition fits one small file. ``bucket_by`` divides each partition by a hash
-    of that column, so that changing or looking up a few of its values touches only their buckets. ``internal``
-    columns serve the jobs, and SQL does not show them.
+    of that column, so that changing or looking up a few of its values touches only their buckets. Every file is
+    ``sorted_by`` these columns. ``internal`` columns serve the jobs, and SQL does not show them.
     """
 
     name: str
@@ -48,6 +48,7 @@ class TableSpec:
     bucket_by: str | None = None
     buckets: int = 8
     internal: tuple[str, ...] = ()
+    sorted_by: tuple[str, ...] = ()
 
     def shape(self) -> tuple:
         """All that the stored files depend on."""
@@ -58,7 +59,8 @@ def _declared(folder: Location) -> TableSpec | None:
     if not (folder / _DECLARATION).exists():
         return None
     members = json.loads((folder / _DECLARATION).read_text())
-    return TableSpec(**members | {"name": folder.name, "internal": tuple(members["internal"])})
+    lists = {name: tuple(value) for name, value in members.items() if isinstance(value, list)}
+    return TableSpec(**members | lists | {"name": folder.name})
 
 
 class Table:
@@ -245,8 +247,9 @@ class Table:
         return rows.hint("rebalance", *self.levels)
 
     def _in_file_order(self, rows: DataFrame) -> DataFrame:
-        """Keys in order let a look-up skip the row groups and pages of the other keys in its bucket."""
-        return rows.sortWithinPartitions(*self.levels, self.spec.bucket_by) if self.spec.bucket_by else rows
+        """Keys in order let a look-up skip the row groups and pages of all other keys."""
+        keys = list(filter(None, (self.spec.bucket_by, *self.spec.sorted_by)))
+        return rows.sortWithinPartitions(*self.levels, *keys) if keys else rows
 
 
 class Warehouse:
@@ -281,8 +284,9 @@ class Warehouse:
         return named
 
     def detach(self) -> None:
-        """Take the tables' names out of this session's catalog."""
+        """Take the names of the tables, and of the views defined over them, out of this session's catalog."""
         for database in Database.attached_to(self.folder):
+            database.forget_definitions()
             for table in self.tables():
                 database.forget(table)
 

@@ -7,6 +7,7 @@ from citewell.plans.collection.ingest import DAY_RECORDS
 from citewell.plans.collection.validate import RunRefused
 from citewell.plans.recommend.keywords import TITLE_KEYWORD
 from citewell.plans.recommend.references import REF_WORK
+from citewell.plans.usage.log import SELECTION_LOG
 from citewell.sources.tables import TableSpec
 from citewell.streaming.works import LIVE_COUNTS
 from tests.builders import day
@@ -97,6 +98,19 @@ def test_following_a_table_twice_counts_it_once(command, data, stored, warehouse
     assert sum(values(warehouse.read(LIVE_COUNTS), "works")) == sample.works.count()
 
 
+def test_a_press_is_answered_and_its_retry_is_not_logged_again(command, data, stored, warehouse, capsys):
+    for moment in ("2025-11-01T23:00", "2025-11-02T08:00+09:00"):
+        command("press", "ana", "random", *data, *stored, "--id", 5, "--at", moment)
+    first, again = capsys.readouterr().out.strip().split("\n")
+    assert first == again and json.loads(first)["work_url"]
+    assert rows(warehouse.read(SELECTION_LOG), "selection_id", "day") == [(5, day(1))]
+
+    command("press", "ana", "field", *data, *stored)
+    with pytest.raises(ValueError, match="only together"):
+        command("press", "ana", "field", *data, *stored, "--id", 6)
+    assert values(warehouse.read(SELECTION_LOG), "answer") == ["field", "random"]
+
+
 def test_an_export_can_be_protected(command, data, tmp_path):
     command("export", "csv", *data, "--to", tmp_path / "cards")
     with pytest.raises(FileExistsError, match="already exists"):
