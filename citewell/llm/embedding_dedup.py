@@ -4,8 +4,11 @@ Unit vectors with a cosine of at least t are at most epsilon = sqrt(2 - 2t) apar
 the leading principal axes. Vectors are sorted by their cell in a grid of that width on those axes.
 Intervals of the sorted sequence are then joined recursively: by Spark down to blocks, and inside a task
 down to leaves, which are multiplied out. Two intervals whose bounding boxes are more than epsilon apart
-are skipped with all their parts, so the result is exact. How much is skipped depends on how much of
-the variance the leading axes hold.
+are skipped with all their parts, and so is a vector that is that far from the other block's box. The result is
+therefore exact. How much is skipped depends on how much of the variance the leading axes hold.
+
+Where they hold little, they also hold little of the distance between two near vectors. A search radius below
+epsilon then skips far more and loses few links; ``link_recall`` measures how few.
 """
 
 from collections.abc import Iterable, Iterator
@@ -89,8 +92,15 @@ def _in_grid_order(points: DataFrame, axes: np.ndarray, epsilon: float) -> DataF
     return ordered
 
 
-def _near_blocks(points: DataFrame, blocks: int, axes: int, epsilon: float) -> DataFrame:
-    """The pairs ``a`` <= ``b`` of blocks that no level of intervals above them proves distant."""
+def _within(radius: float, axes: int, corners: tuple[str, str], other: str) -> str:
+    """Whether the box between two corners is within the radius of an ``other`` with ``low`` and ``high``."""
+    low, high = corners
+    gaps = (f"greatest({low}[{n}] - {other}.high[{n}], {other}.low[{n}] - {high}[{n}], 0)" for n in range(axes))
+    return f"{' + '.join(f'pow({gap}, 2)' for gap in gaps)} <= {radius**2}D"
+
+
+def _near_blocks(points: DataFrame, blocks: int, axes: int, radius: float) -> DataFrame:
+    """The pairs ``a`` <= ``b`` of blocks that no level of intervals above them proves distant, with their boxes."""
 
     def boxes(parts: DataFrame, interval: str) -> DataFrame:
         low = ", ".join(f"min(low[{axis}])" for axis in range(axes))
@@ -102,10 +112,7 @@ def _near_blocks(points: DataFrame, blocks: int, axes: int, epsilon: float) -> D
         whole = f"number DIV {_PARTS_PER_INTERVAL} AS {side}"
         return intervals.selectExpr(*_SPACE, whole, f"struct(number, low, high) AS part_{side}")
 
-    gap = " + ".join(
-        f"pow(greatest(part_a.low[{axis}] - part_b.high[{axis}], part_b.low[{axis}] - part_a.high[{axis}], 0), 2)"
-        for axis in range(axes)
-    )
+    are_near = _within(radius, axes, ("part_a.low", "part_a.high"), "part_b")
     of_blocks = store(boxes(points.selectExpr("*", "place AS low", "place AS high"), "block"))
     pairs = of_blocks.selectExpr(*_SPACE, "0L AS a", "0L AS b").distinct()
     size = 1
@@ -116,8 +123,8 @@ def _near_blocks(points: DataFrame, blocks: int, axes: int, epsilon: float) -> D
         pairs = (
             pairs.join(parts_of(intervals, "a"), [*_SPACE, "a"])
             .join(parts_of(intervals, "b"), [*_SPACE, "b"])
-            .where(f"part_a.number <= part_b.number AND {gap} <= {epsilon**2}D")
-            .selectExpr(*_SPACE, "part_a.number AS a", "part_b.number AS b")
+            .where(f"part_a.number <= part_b.number AND {are_near}")
+            .selectExpr(*_SPACE, "part_a.number AS a", "part_b.number AS b", "part_a AS box_a", "part_b AS box_b")
         )
         pairs, size = spread(pairs, "a", "b"), size // _PARTS_PER_INTERVAL
     return store(pairs)
@@ -129,7 +136,7 @@ def _halves(interval: slice) -> tuple[slice, ...]:
     return (interval,) if is_leaf else (slice(interval.start, middle), slice(middle, interval.stop))
 
 
-def _near_leaves(places: np.ndarray, first: slice, second: slice, epsilon: float) -> Iterator[tuple[slice, slice]]:
+def _near_leaves(places: np.ndarray, first: slice, second: slice, radius: float) -> Iterator[tuple[slice, slice]]:
     """The pairs of leaves of two intervals that are in sequence order and not provably distant."""
 
     @cache
@@ -138,15 +145,15 @@ def _near_leaves(places: np.ndarray, first: slice, second: slice, epsilon: float
 
     def join(a: slice, b: slice) -> Iterator[tuple[slice, slice]]:
         (low_a, high_a), (low_b, high_b) = box(a), box(b)
-        if a.start >= b.stop or np.linalg.norm(np.maximum(low_a - high_b, low_b - high_a).clip(0)) > epsilon:
+        if a.start >= b.stop or np.linalg.norm(np.maximum(low_a - high_b, low_b - high_a).clip(0)) > radius:
             return
         for part in product(_halves(a), _halves(b)):
             yield from [part] if part == (a, b) else join(*part)
 
-    return join(first, second)
+    return join(first, second) if first.start < first.stop and second.start < second.stop else iter(())
 
 
-def _join_blocks(points: pa.Table, axes: np.ndarray, threshold: float, epsilon: float) -> pa.Table:
+def _join_blocks(points: pa.Table, axes: np.ndarray, threshold: float, radius: float) -> pa.Table:
     """A row for each linked point of a pair of blocks: its number of links, and one point that it reaches.
 
     Links are counted and merged leaf by leaf, so a dense family never has its pairs listed.
@@ -155,11 +162,11 @@ def _join_blocks(points: pa.Table, axes: np.ndarray, threshold: float, epsilon:
     nodes, copies, blocks, lengths = (points[name].to_numpy() for name in ("node", "copies", "block", "length"))
     units = _unit_vectors(points["embedding"].combine_chunks(), lengths[0])
     places = units[:, : len(axes)] @ axes[: lengths[0]]
-    first = slice(0, np.searchsorted(blocks, blocks[0], "right"))
-    second = slice(np.searchsorted(blocks, blocks[-1]), len(nodes))
+    first = slice(0, np.searchsorted(blocks, points["a"][0].as_py(), "right"))
+    second = slice(np.searchsorted(blocks, points["b"][0].as_py()), len(nodes))
 
     links, roots = np.zeros(len(nodes), np.int64), np.arange(len(nodes))
-    for a, b in _near_leaves(places, first, second, epsilon):
+    for a, b in _near_leaves(places, first, second, radius):
         if not (close := units[a] @ units[b].T >= threshold).any():
             continue
         close &= nodes[a, None] < nodes[b]
@@ -172,14 +179,18 @@ def _join_blocks(points: pa.Table, axes: np.ndarray, threshold: float, epsilon:
     return pa.table({"source": nodes[linked], "target": nodes[roots[linked]], "links": links[linked]})
 
 
-def _linked_points(
-    points: DataFrame, pairs: DataFrame, axes: np.ndarray, threshold: float, epsilon: float
-) -> DataFrame:
-    sides = pairs.selectExpr("*", "explode(array_distinct(array(a, b))) AS block")
-    paired = points.select(*_SPACE, "block", "node", "copies", "embedding").join(sides, [*_SPACE, "block"])
+def _facing_points(points: DataFrame, pairs: DataFrame, axes: int, radius: float) -> DataFrame:
+    """For each pair of blocks, the points of either that are near the other's box. Only these are shuffled."""
+    both = "array(struct(a AS block, box_b AS other), struct(b AS block, box_a AS other))"
+    sides = pairs.selectExpr(*_SPACE, "a", "b", f"inline(slice({both}, 1, if(a = b, 1, 2)))")
+    facing = points.join(sides, [*_SPACE, "block"]).where(_within(radius, axes, ("place", "place"), "other"))
+    return facing.select(*_SPACE, "a", "b", "block", "node", "copies", "embedding")
+
+
+def _linked_points(facing: DataFrame, axes: np.ndarray, threshold: float, radius: float) -> DataFrame:
     # A pair is much work for its bytes, so pairs are dealt out by hand and not by their size.
-    by_pair = spread(paired, *_SPACE, "a", "b").groupBy(*_SPACE, "a", "b")
-    return by_pair.applyInArrow(lambda pair: _join_blocks(pair, axes, threshold, epsilon), _LINKED)
+    by_pair = spread(facing, *_SPACE, "a", "b").groupBy(*_SPACE, "a", "b")
+    return by_pair.applyInArrow(lambda pair: _join_blocks(pair, axes, threshold, radius), _LINKED)
 
 
 def _per_vector(vectors: DataFrame, points: DataFrame) -> DataFrame:
@@ -193,7 +204,7 @@ def _per_vector(vectors: DataFrame, points: DataFrame) -> DataFrame:
 
 
 def embedding_groups(
-    vectors: DataFrame, threshold: float = 0.93, grid_axes: int = 8, block_size: int = 16_384
+    vectors: DataFrame, threshold: float = 0.93, grid_axes: int = 8, block_size: int = 16_384, reach: float = 1.0
 ) -> DataFrame:
     """One row for each of (``vec_id``, ``embedding``, ``label``): ``n_links``, ``component_id``, ``kept``.
 
@@ -204,11 +215,13 @@ def embedding_groups(
     one; a null id ranks last. Other columns are ignored, and an empty table gives an empty result.
 
     A task holds two blocks of at most ``block_size`` vectors, and a vector is shuffled once for every
-    block that its own is paired with.
+    block that it is near. ``reach`` is the search radius as a share of epsilon. Below 1, links may be
+    missed, but no false one is made.
     """
-    if not 0 < threshold <= 1:
-        raise ValueError("threshold must be above 0 and at most 1")
+    if not (0 < threshold <= 1 and 0 < reach <= 1):
+        raise ValueError("threshold and reach must be above 0 and at most 1")
     epsilon = (2 - 2 * threshold + _SLACK) ** 0.5
+    radius = reach * epsilon
     vectors = vectors.select("vec_id", "label", "embedding")
     distinct = store(
         vectors.where(_USABLE)
@@ -221,8 +234,8 @@ def embedding_groups(
     block_size = max(min(block_size, MAX_BLOCK_VALUES // longest), 1)
     points = _in_grid_order(distinct, axes, epsilon).withColumn("block", F.expr(f"node DIV {block_size}"))
     discard(distinct)
-    pairs = _near_blocks(points, -(-count // block_size), axes.shape[1], epsilon)
-    linked = store(_linked_points(points, pairs, axes, threshold, epsilon))
+    pairs = _near_blocks(points, -(-count // block_size), axes.shape[1], radius)
+    linked = store(_linked_points(_facing_points(points, pairs, axes.shape[1], radius), axes, threshold, radius))
 
     links = linked.groupBy(F.col("source").alias("node")).agg(*measures(links="sum(links)"))
     groups = with_group_minimum(points.select("node", "first_id"), linked.drop("links"), "first_id")
@@ -233,6 +246,12 @@ def embedding_groups(
     )
 
 
+def link_recall(groups: DataFrame, exact: DataFrame) -> float:
+    """The share of the links in an ``exact`` result of ``embedding_groups`` that one of shorter reach has too."""
+    found, all_links = (result.selectExpr("coalesce(sum(n_links), 0)").first()[0] for result in (groups, exact))
+    return found / all_links if all_links else 1.0
+
+
 def near_duplicate_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every embedding's group among those of its label, at a cosine of 0.93."""
     return embedding_groups(read_table(spark, data_dir, "embeddings"), threshold=0.93)

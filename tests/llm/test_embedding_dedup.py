@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 
 from citewell.llm import embedding_dedup
-from citewell.llm.embedding_dedup import embedding_groups, near_duplicate_embeddings
+from citewell.llm.embedding_dedup import embedding_groups, link_recall, near_duplicate_embeddings
 from tests.checks import assert_same_rows, rows
 from tests.llm.corpora import table, with_clashing_columns
 
@@ -53,24 +53,46 @@ def test_links_and_groups_equal_brute_force(spark, block_size):
     assert_same_rows(rows(found), brute_force(scattered_vectors(), 0.93))
 
 
-def test_distant_blocks_are_never_paired(spark, monkeypatch):
-    angles = np.random.default_rng(1).uniform(0, 2 * math.pi, 800)
-    circle = [(number, [math.cos(angle), 0.0, math.sin(angle)], 1) for number, angle in enumerate(angles)]
-    paired, join = [], embedding_dedup._linked_points
+@pytest.fixture
+def work(monkeypatch) -> list[tuple[int, int]]:
+    """For each run, the pairs of blocks that it joins and the vectors that it shuffles to them."""
+    counts, choose = [], embedding_dedup._facing_points
 
     def counting(points, pairs, *rest):
-        paired.append(pairs.count())
-        return join(points, pairs, *rest)
+        facing = choose(points, pairs, *rest)
+        counts.append((pairs.count(), facing.count()))
+        return facing
+
+    monkeypatch.setattr(embedding_dedup, "_facing_points", counting)
+    return counts
 
-    monkeypatch.setattr(embedding_dedup, "_linked_points", counting)
+
+def test_distant_blocks_are_never_paired_and_distant_vectors_never_shuffled(spark, work):
+    angles = np.random.default_rng(1).uniform(0, 2 * math.pi, 800)
+    circle = [(number, [math.cos(angle), 0.0, math.sin(angle)], 1) for number, angle in enumerate(angles)]
     found = embedding_groups(table(spark, circle, EMBEDDINGS), threshold=0.9999, block_size=20)
     assert_same_rows(rows(found), brute_force(circle, 0.9999))
-    assert paired[0] < 3 * 40
+    ((pairs, shuffled),) = work
+    in_whole_blocks = 20 * (2 * pairs - 40)
+    assert pairs < 3 * 40 and shuffled < 0.6 * in_whole_blocks
+
+
+def test_a_shorter_reach_skips_much_of_evenly_spread_vectors_and_keeps_nine_links_in_ten(spark, work):
+    chance = np.random.default_rng(3)
+    originals = chance.normal(size=(2000, 64))
+    both = [*originals, *(originals + chance.normal(0, 0.3, originals.shape))]
+    vectors = [(number, own.tolist(), 0) for number, own in enumerate(both)]
+    exact = brute_force(vectors, 0.93)
+    found = embedding_groups(table(spark, vectors, EMBEDDINGS), block_size=20, reach=0.35)
+
+    assert 0.9 <= link_recall(found, table(spark, exact, "vec_id long, n_links long")) <= 1
+    assert all(links <= exact[vec_id][1] for vec_id, links in rows(found, "vec_id", "n_links"))
+    assert work[0][1] < 0.35 * len(vectors) * 200
 
 
 def test_distant_leaves_are_never_multiplied():
     places, everything = np.linspace(0, 1, 4096)[:, None], slice(0, 4096)
-    leaves = list(embedding_dedup._near_leaves(places, everything, everything, epsilon=0.01))
+    leaves = list(embedding_dedup._near_leaves(places, everything, everything, radius=0.01))
     assert len(leaves) == 16 + 15
     assert all(b.start in (a.start, a.stop) for a, b in leaves)
 
