@@ -1,8 +1,9 @@
 """Scoring the toxicity of texts with a factorization machine over hashed terms.
 
 The terms of a text are its lower-cased words and their beginnings, which stand in for stems in any language. A
-term counts once however often it occurs, so that one insult is not watered down by a long text. Pairs of terms
-get a weight of their own: an insult beside the name of a group can be toxic where neither is alone.
+term has one feature for occurring and another for occurring again. Shares are never taken, so one insult is not
+watered down by a long text. Pairs of features get a weight of their own: an insult beside the name of a group can be
+toxic where neither is alone.
 
 Spark counts the terms of the labelled texts and picks those worth a feature. The texts stay on the executors; the
 machine is fitted on one bit per feature and text.
@@ -31,6 +32,9 @@ from citewell.sources.scratch import discard
 BEGINNING_BYTES = (4, 5, 6, 7, 8)
 
 _SLOT_BITS = 32
+# A term hashes to an even slot, and the one after it stands for a further occurrence.
+_AGAIN = 1
+_NO_TERM = -1
 # The likelihood ratio that a term unrelated to the label exceeds once in a thousand times.
 _SIGNIFICANT = 10.83
 
@@ -55,10 +59,7 @@ class ToxicityModel(NamedTuple):
 
 
 def _terms(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The row and kind of every word, and for each kind the slots of its terms.
-
-    A word too short for some beginning has its own slot in that place too.
-    """
+    """The row and kind of every word, and for each kind the slots of its terms. Short words lack some beginnings."""
     spaced = pc.replace_substring_regex(pc.utf8_lower(texts), rf"([{UNSPACED}])|[^\pL\pM\pN ]+", r" \1 ")
     words = Words.of(spaced)
     hashes = words.hashes()
@@ -66,31 +67,41 @@ def _terms(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     examples = np.zeros(kinds.max(initial=-1) + 1, np.int64)
     examples[kinds] = np.arange(len(kinds))
 
-    whole, starts = hashes[examples], words.starts[examples]
+    starts = words.starts[examples]
     heads, lengths = words.texts.eights()[starts], words.stops[examples] - starts
-    beginnings = (np.where(lengths >= size, mix(heads << 8 * (8 - size)), whole) for size in BEGINNING_BYTES)
-    slots = (np.stack([whole, *beginnings], axis=1) >> 64 - _SLOT_BITS).view(np.int64)
+    terms = np.stack([hashes[examples], *(mix(heads << 8 * (8 - size)) for size in BEGINNING_BYTES)], axis=1)
+    slots = (terms >> 64 - _SLOT_BITS).view(np.int64) & ~_AGAIN
+    slots[lengths[:, None] < (0, *BEGINNING_BYTES)] = _NO_TERM
     return np.repeat(np.arange(len(texts)), words.counts()), kinds, slots
 
 
+def _filled_slots(texts: pa.Array, wanted: pa.Array | None = None) -> tuple[np.ndarray, np.ndarray]:
+    """The row of each text beside each slot that it fills. Terms that lead to no ``wanted`` slot are passed over."""
+    rows, kinds, slots = _terms(texts)
+    taken = slots != _NO_TERM
+    if wanted is not None:
+        known = pc.is_in(slots.ravel(), pc.bit_wise_and(wanted, ~_AGAIN))
+        taken = known.to_numpy(zero_copy_only=False).reshape(slots.shape)
+    words, places = np.nonzero(taken[kinds])
+    pairs = np.sort(rows[words] << _SLOT_BITS | slots[kinds[words], places])
+    first, last = runs(pairs)
+    return np.divmod(np.concatenate([pairs[first], pairs[first[first < last]] | _AGAIN]), 1 << _SLOT_BITS)
+
+
 def _presence(slots: pa.Array, texts: pa.Array) -> np.ndarray:
-    """For each text, whether it has a term in each of the slots."""
-    rows, kinds, kind_slots = _terms(texts)
-    features = pc.index_in(kind_slots.ravel(), slots).fill_null(-1).to_numpy().reshape(kind_slots.shape)
-    known = (features >= 0).any(axis=1)[kinds]
+    """For each text, whether it fills each of the slots."""
+    rows, filled = _filled_slots(texts, slots)
     present = np.zeros((len(texts), len(slots) + 1), bool)
-    present[rows[known, None], features[kinds[known]]] = True
+    present[rows, pc.index_in(filled, slots).fill_null(-1).to_numpy()] = True
     return present[:, :-1]
 
 
 def _count_terms(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """For each batch and slot, the ``texts`` that have it and how many of them are ``toxic``."""
+    """For each batch and slot, the ``texts`` that fill it and how many of them are ``toxic``."""
     for batch in batches:
         seen = []
         for piece in in_pieces([batch]):
-            rows, kinds, slots = _terms(piece["text"])
-            pairs = np.sort(rows[:, None] << _SLOT_BITS | slots[kinds], axis=None)
-            rows, slots = np.divmod(pairs[runs(pairs)[0]], 1 << _SLOT_BITS)
+            rows, slots = _filled_slots(piece["text"])
             seen.append(2 * slots + piece["label"].to_numpy()[rows])
         slots, labels = np.divmod(np.sort(np.concatenate(seen)), 2)
         first, last = runs(slots)
@@ -114,7 +125,7 @@ def _choose_slots(sample: DataFrame, capacity: Capacity) -> pa.Array:
         .selectExpr("slot", "texts", f"round(2 * ({_entropy(toxic, texts)} - {with_it} - {without_it}), 6) AS ratio")
     )
     telling = terms.where(f"ratio >= {_SIGNIFICANT}").orderBy(F.desc("ratio"), "slot").limit(capacity.telling)
-    frequent = terms.orderBy(F.desc("texts"), "slot").limit(capacity.frequent)
+    frequent = terms.where(f"slot & {_AGAIN} = 0").orderBy(F.desc("texts"), "slot").limit(capacity.frequent)
     slots = distinct_values(telling.union(frequent), "slot")
     discard(terms)
     return pa.array(slots, pa.int64())

@@ -3,6 +3,7 @@
 import math
 import random
 import re
+from collections import Counter
 from itertools import combinations
 
 import numpy as np
@@ -52,15 +53,23 @@ def test_the_gradient_is_the_slope_of_the_plain_loss(machine_and_rows):
 def test_two_texts_share_as_many_slots_as_plain_terms():
     def plain_terms(text: str | None) -> set:
         found = [word.encode() for word in re.findall(r"[一-龥]|[^\W_一-龥]+", (text or "").lower())]
-        return {*found, *((word[:size],) for word in found for size in range(4, min(len(word), 8) + 1))}
+        counts = Counter([*found, *((word[:size],) for word in found for size in range(4, min(len(word), 8) + 1))])
+        return {(term, again) for term, count in counts.items() for again in range(min(count, 2))}
 
     texts = [*ODD_TEXTS, "Blorked, BLORKING; blork!", "(blork) blorkingly ÉTÉ two", "été_one 本 blorkingness"]
-    text_rows, kinds, slots = toxicity._terms(pa.array(texts))
-    hashed = [set(slots[kinds[text_rows == row]].ravel()) for row in range(len(texts))]
+    text_rows, slots = toxicity._filled_slots(pa.array(texts))
+    hashed = [set(slots[text_rows == row]) for row in range(len(texts))]
     for one, own in zip(texts, hashed, strict=True):
         assert [len(own & other) for other in hashed] == [len(plain_terms(one) & plain_terms(text)) for text in texts]
 
 
+def test_a_further_occurrence_is_seen_even_if_the_first_is_no_feature():
+    texts = pa.array(["ugh", "ugh, UGH", "ugh ugh ugh", "oh oh", None])
+    once, again = sorted(toxicity._filled_slots(texts[1:2])[1])
+    assert toxicity._presence(pa.array([again]), texts).ravel().tolist() == [False, True, True, False, False]
+    assert toxicity._presence(pa.array([once]), texts).ravel().tolist() == [True, True, True, False, False]
+
+
 @pytest.fixture(scope="module")
 def crossed(spark):
     """Each word is a slur for one group and harmless beside the other, so no single term says anything."""
