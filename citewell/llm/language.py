@@ -1,7 +1,7 @@
 """Telling a text's language from its bytes, with a recurrent network that is trained on the corpus.
 
-A text is read as consecutive segments of ``SEGMENT_BYTES``, each in both directions. The network gives
-every byte a probability for each language, and the text's probabilities are the mean over all its bytes.
+A text is read as consecutive segments of a model's ``segment_bytes``, each in both directions. The network
+gives every byte a probability for each language, and the text's probabilities are the mean over all its bytes.
 """
 
 from collections.abc import Iterator
@@ -27,53 +27,60 @@ _SEGMENTS_PER_UPDATE = 64
 _SEGMENTS_AT_ONCE = 512
 
 
-def _segments(data: np.ndarray, starts: np.ndarray, stops: np.ndarray) -> np.ndarray:
+def _segments(data: np.ndarray, starts: np.ndarray, stops: np.ndarray, length: int) -> np.ndarray:
     """Symbols by (position, segment), filled up from each stop on."""
-    positions = starts + np.arange(SEGMENT_BYTES)[:, None]
+    positions = starts + np.arange(length)[:, None]
     return np.where(positions < stops, data.take(positions, mode="clip"), np.intp(FILLER))
 
 
 class LanguageModel(NamedTuple):
     languages: tuple[str, ...]
     network: ByteGru
+    segment_bytes: int = SEGMENT_BYTES
 
     def probabilities(self, texts: pa.Array) -> np.ndarray:
         """Each text's mean probability of every language; all zero for an empty or null text."""
         data, offsets = Strings.of(texts)
         lengths = np.diff(offsets)
-        counts = -(-lengths // SEGMENT_BYTES)
+        counts = -(-lengths // self.segment_bytes)
         rows = np.repeat(np.arange(len(texts)), counts)
-        starts = offsets[rows] + SEGMENT_BYTES * ranges(0, counts)
+        starts = offsets[rows] + self.segment_bytes * ranges(0, counts)
 
         sums = np.zeros((len(texts), len(self.languages)))
         for first in range(0, len(rows) if self.languages else 0, _SEGMENTS_AT_ONCE):
             some = slice(first, first + _SEGMENTS_AT_ONCE)
-            segments = _segments(data, starts[some], offsets[rows[some] + 1])
+            segments = _segments(data, starts[some], offsets[rows[some] + 1], self.segment_bytes)
             labelled = self.network.probabilities(segments) * (segments != FILLER)[:, None]
             np.add.at(sums, rows[some], labelled.sum(axis=0).T)
         return np.minimum(sums / np.maximum(lengths, 1)[:, None], 1)
 
 
 def _training_batches(
-    texts: Strings, labels: np.ndarray, random: np.random.Generator
+    texts: Strings, labels: np.ndarray, length: int, random: np.random.Generator
 ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Segments from anywhere in the texts, equally many per language. Some are cut short, as text ends are."""
     chances = 1 / np.bincount(labels)[labels]
     while True:
         rows = random.choice(len(labels), _SEGMENTS_PER_UPDATE, p=chances / chances.sum())
         starts = random.integers(texts.offsets[rows], texts.offsets[rows + 1])
-        stops = np.minimum(texts.offsets[rows + 1], starts + random.integers(1, 8 * SEGMENT_BYTES, len(rows)))
-        yield _segments(texts.data, starts, stops), labels[rows]
+        stops = np.minimum(texts.offsets[rows + 1], starts + random.integers(1, 8 * length, len(rows)))
+        yield _segments(texts.data, starts, stops, length), labels[rows]
 
 
 def train_language_model(
-    docs: DataFrame, bound: SampleBound = SampleBound(), units: int = 8, updates: int = 300, seed: int = 0
+    docs: DataFrame,
+    bound: SampleBound = SampleBound(),
+    units: int = 8,
+    updates: int = 300,
+    seed: int = 0,
+    segment_bytes: int = SEGMENT_BYTES,
 ) -> LanguageModel:
     """Fit the network, of ``units`` per direction, to the ``text`` and ``lang`` of the documents.
 
     It learns from a sample within ``bound`` that gives every language the same quota. Rows without a
     language or without a letter teach nothing; if there are no others, the model knows no language.
-    The defaults suit a handful of languages; give more units and updates for more.
+    The defaults suit a handful of languages; give more units and updates for more. Longer segments give
+    every byte more context, and waste more work on short texts.
     """
     labelled = docs.selectExpr("doc_id", "text", "lang AS label").where("label IS NOT NULL")
     sample = collect_sample(draw_rows(labelled, bound, balanced=True).where(f"text RLIKE {_LETTER}"), bound)
@@ -82,8 +89,9 @@ def train_language_model(
     random = np.random.default_rng(seed)
     network = ByteGru.untrained(units, len(languages), random)
     if len(languages) > 1:
-        train(network, _training_batches(Strings.of(sample["text"].combine_chunks()), labels, random), updates)
-    return LanguageModel(tuple(languages), network)
+        texts = Strings.of(sample["text"].combine_chunks())
+        train(network, _training_batches(texts, labels, segment_bytes, random), updates)
+    return LanguageModel(tuple(languages), network, segment_bytes)
 
 
 def _predicted(docs: DataFrame, model: LanguageModel) -> DataFrame:
@@ -102,7 +110,8 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """Add each whole text's likeliest language, ``lang_pred``, and its probability, ``score``.
 
     A text that is null or has no letter is ``und`` with a score of 0, as is every text under a model
-    that knows no language. Nothing but the text is looked at. See ``corpus`` for other odd input.
+    that knows no language. Of equally likely languages, the first by code points wins. Nothing but the text
+    is looked at. See ``corpus`` for other odd input.
     """
     return unpacked(_predicted(docs, model), lang_pred="best.language", score="best.score")
 

@@ -128,8 +128,8 @@ def plan_mix(docs: DataFrame, recipe: Recipe = Recipe()) -> DataFrame:
     """One row per document: its ``size`` in words, its ``copies`` in the mix, and the words ``taken``.
 
     ``source``, ``source_size`` and ``target`` (in words) describe its source; the documents without a
-    source are one. A null or empty text has size 0 and no copies. The same rows and recipe always give
-    the same plan. See ``corpus`` for other odd input.
+    source are one. A null or empty text has size 0 and no copies. A source's last fraction is rounded up
+    if it is exactly one half. The same rows and recipe always give the same plan. See ``corpus`` for other odd input.
     """
     return _planned(docs, recipe).selectExpr(
         f"nullif(id, {NO_ID}) AS doc_id",

@@ -120,7 +120,8 @@ def train_quality_model(
     """Fit the model to the texts of ``docs`` that ``labels`` (``doc_id``, ``quality``) marks 0 or 1.
 
     It learns from a uniform sample of the labelled rows within ``bound``. Any other label, and one
-    without a document, is passed over. With nothing to learn from, the model scores every text 0.5.
+    without a document, is passed over. A repeated row or label counts each time, so conflicting labels pull a
+    text's score towards the middle. With nothing to learn from, the model scores every text 0.5.
     """
     labelled = labels.where("quality IN (0, 1)").selectExpr("doc_id", "int(quality) AS label")
     drawn = draw_rows(labelled, bound, balanced=False).orderBy("draw", "label").limit(bound.rows)

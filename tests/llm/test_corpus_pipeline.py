@@ -1,4 +1,5 @@
 import random
+from collections import Counter
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -48,6 +49,37 @@ def test_each_stage_takes_out_what_it_is_for_and_nothing_else(spark, data_dir):
     assert corpus_pipeline.STAGES[-1][1](spark, docs, data_dir).columns == [*DOCUMENT_COLUMNS, "copy"]
 
 
+def test_a_corpus_of_several_languages_goes_through_all_stages(spark, tmp_path):
+    chance, alphabets = random.Random(12), {"low": "abcdefgh", "high": "stuvwxyz", "greek": "αβγδεζηθ"}
+
+    def prose(language: str, count: int) -> list[str]:
+        return ["".join(chance.choices(alphabets[language], k=5)) for _ in range(count)]
+
+    clean = {n: (language, prose(language, chance.randint(150, 250))) for n, language in enumerate([*alphabets] * 20)}
+    item, very_long = prose("high", 30), prose("low", 60_000)
+    planted = {
+        100: (None, [word for language in alphabets for word in prose(language, 55 if language == "greek" else 100)]),
+        101: clean[0],
+        102: ("high", edited(chance, clean[1][1], 1)),
+        103: ("low", very_long + clean[3][1][:60]),
+        104: ("high", prose("high", 50_000) + edited(chance, item, 1)),
+    }
+    given = [(n, " ".join(text), language, language) for n, (language, text) in (clean | planted).items()]
+    documents(spark, given).write.parquet(str(tmp_path / "documents.parquet"))
+    pq.write_table(pa.table({"item_id": [1], "text": [" ".join(item)]}), tmp_path / "benchmark.parquet")
+    mix = rows(corpus_pipeline.run(spark, str(tmp_path)), "doc_id", "source", "text", "copy")
+
+    kept = clean | {103: ("low", very_long)}
+    assert {n: (source, text.split()) for n, source, text, _ in mix} == kept
+    assert len(set(mix)) == len(mix) and {copy for *_, copy in mix} == {1, 2}
+    sizes, taken = Counter(), Counter()
+    for n, source, text, copy in mix:
+        sizes[source] += len(kept[n][1]) * (copy == 1)
+        taken[source] += len(text.split())
+    assert (taken["greek"], taken["high"]) == (2 * sizes["greek"], 2 * sizes["high"])
+    assert taken.total() == pytest.approx(1.5 * sizes.total(), abs=len(very_long) / 2)
+
+
 def test_an_empty_corpus_gives_an_empty_mix(spark, data_dir):
     documents(spark, []).write.parquet(f"{data_dir}/documents.parquet")
     assert rows(corpus_pipeline.run(spark, data_dir)) == []

@@ -1,6 +1,7 @@
 import math
 import random
-from collections import Counter
+from collections import Counter, defaultdict
+from fractions import Fraction
 
 import numpy as np
 import pytest
@@ -43,6 +44,38 @@ def assert_meets_its_targets(plan: list[tuple], docs: list[tuple]) -> None:
     assert all(abs(taken[source] - targets[source]) <= longest[source] / 2 + 1e-6 for source in sizes)
 
 
+def plain_trades(members: list[tuple], sizes: dict, copies: dict) -> None:
+    """In exact fractions: the one with a fraction meets the next, and words move until one of the two is whole."""
+    (_, _, holder), *others = members
+    for _, draw, other in others:
+        (held, room), (theirs, their_room) = ((copies[n] % 1 * sizes[n], (1 - copies[n] % 1) * sizes[n]) for n in (holder, other))
+        gain, loss = min(room, theirs), min(held, their_room)
+        moved = gain if draw * (gain + loss) < loss else -loss
+        copies[holder] += moved / sizes[holder]
+        copies[other] -= moved / sizes[other]
+        holder = holder if copies[holder] % 1 else other
+
+
+def test_the_tree_rounds_like_a_plain_loop_with_the_same_draws(spark):
+    sizes = dict(enumerate(random.Random(4).choices(range(1, 90), k=60)))
+    docs = documents(spark, [(doc_id, "w " * size) for doc_id, size in sizes.items()])
+    recipe = Recipe(scale=math.sqrt(2), seed=9, fan_in=4)
+    copies = dict.fromkeys(sizes, Fraction(recipe.scale))
+    for reach in (4, 16, 64):
+        hashes = (f"xxhash64(doc_id, hash(text), 9, {reach}, '{use}') AS {use}" for use in ("node", "turn", "draw"))
+        nodes = defaultdict(list)
+        for doc_id, node, turn, draw in rows(docs, "doc_id", *hashes):
+            if copies[doc_id] % 1:
+                nodes[node % math.ceil(len(sizes) / reach)].append((turn, Fraction(draw % 2**64, 2**64), doc_id))
+        for members in nodes.values():
+            plain_trades(sorted(members), sizes, copies)
+    assert dict(rows(plan_mix(docs, recipe), "doc_id", "copies")) == {n: round(share) for n, share in copies.items()}
+
+
+def test_a_last_fraction_of_one_half_is_rounded_up(spark):
+    assert rows(plan_mix(documents(spark, [(1, "two words")]), Recipe(scale=0.5)), "copies") == [(1,)]
+
+
 def test_rounding_keeps_the_sum_always_and_each_expectation_on_average():
     chance, copies, sizes = random.Random(0), [0.3, 1.9, 0.5, 1.05, 0.6], [10, 1, 7, 300, 7]
     outcomes = np.array([round_pivotally(copies, sizes, [chance.random() for _ in sizes]) for _ in range(20_000)])
