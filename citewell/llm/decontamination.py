@@ -114,24 +114,25 @@ def _marked_windows(texts: DataFrame, contexts: DataFrame, overlap: Overlap) ->
         .groupBy("seed", "width")
         .agg(*measures(leads="collect_set(place)"))
     )
-    # A document has at most one mark for each token and width, however many items it meets.
-    marks = store(
-        _short_seeds(texts.selectExpr(*KEY, _TOKENS), masks, *KEY)
-        .join(_sized(seeds, seeds.count()), "seed")
-        .selectExpr(*KEY, "place", "width", "explode(leads) AS lead")
+    count, tokenised = seeds.count(), texts.selectExpr(*KEY, _TOKENS)
+    marked = (
+        _short_seeds(tokenised, masks, *KEY, "tokens")
+        .join(_sized(seeds, count), "seed")
+        .selectExpr(*KEY, "tokens", "place", "width", "explode(leads) AS lead")
         .where("lead <= place")
-        .groupBy(KEY)
-        .agg(*measures(marks="collect_set(struct(place - lead AS start, width))"))
+        .selectExpr(*KEY, "tokens", "place - lead AS start", "width")
     )
+    if count > BROADCAST_SEEDS:
+        # Shuffled seeds cannot take their document along, so its marks return to it: at most one per token and width.
+        marks = store(marked.groupBy(KEY).agg(*measures(marks="collect_set(struct(start, width))")))
+        marked = texts.join(marks, KEY).selectExpr(*KEY, _TOKENS, "marks").selectExpr(*KEY, "tokens", "inline(marks)")
     windows = store(
-        texts.join(marks, KEY)
-        .selectExpr(*KEY, _TOKENS, "marks")
-        .selectExpr(*KEY, "tokens", "inline(marks)")
-        .where("start + width <= size(tokens)")
+        marked.where("start + width <= size(tokens)")
         .selectExpr(*KEY, "start", "width", "slice(tokens, start + 1, width) AS tokens")
+        .distinct()
         .selectExpr("*", "xxhash64(tokens) AS passage")
     )
-    discard(seeds, marks)
+    discard(seeds)
     return windows
 
 
@@ -194,8 +195,9 @@ def flag_contamination(docs: DataFrame, benchmark: DataFrame, overlap: Overlap =
     A null or empty text is clean, as is every text under an empty benchmark. See ``benchmark_overlaps``
     for what counts as an overlap, and ``corpus`` for other odd input.
     """
-    totals = _matched_windows(docs, benchmark, overlap, every_item=False).groupBy(KEY)
-    totals = totals.agg(*measures(item_id="min(item_id)", windows="count(*)"))
+    matched = _matched_windows(docs, benchmark, overlap, every_item=False)
+    totals = store(matched.groupBy(KEY).agg(*measures(item_id="min(item_id)", windows="count(*)")))
+    discard(matched)
     return unpacked(
         packed(docs).join(totals, KEY, "left"),
         contaminated="windows IS NOT NULL",
