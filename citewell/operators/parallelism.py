@@ -1,15 +1,18 @@
 """More tasks for steps whose cost Spark cannot see from the size of their input."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 _BYTES_WORTH_A_SHUFFLE = 1 << 17
 
 
+def task_count(spark: SparkSession) -> int:
+    """The number of tasks that ``spread`` deals rows out to."""
+    return max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
+
+
 def spread(frame: DataFrame, *keys: str) -> DataFrame:
     """Deal rows out to all tasks by the keys, ahead of a step that multiplies them."""
-    spark = frame.sparkSession
-    tasks = max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
-    return frame.repartition(tasks, *keys)
+    return frame.repartition(task_count(frame.sparkSession), *keys)
 
 
 def widen(frame: DataFrame, bytes_per_core: int = 1 << 20) -> DataFrame:
