@@ -33,7 +33,7 @@ from citewell.llm.corpus import KEY, NO_ID, keyed, on_all_cores, packed, read_ta
 from citewell.llm.steps import store, with_group_minimum
 from citewell.llm.words import Words
 from citewell.operators.joins import join_per_key
-from citewell.operators.parallelism import spread
+from citewell.operators.parallelism import spread, task_count
 from citewell.operators.ranking import top_per_group
 from citewell.sources.scratch import discard
 
@@ -42,7 +42,8 @@ MISS_CHANCE = 1e-9
 
 _SET = ("node", "n_shingles", "sketch", "text")
 _NO_VALUE = 2**63 - 1
-_VISITORS_PER_LANE = 1000
+# A lane gets one task's share of all visitors, within these bounds.
+_SHORTEST_LANE, _LONGEST_LANE = 32, 1000
 # A shingle that more sets hold is widespread.
 _SHORT_LIST = 32
 _LINKS_PER_BATCH = 10_000
@@ -223,8 +224,10 @@ def _confirmed_links(visits: DataFrame, hosts: DataFrame, similarity: Similarity
         sets = sets.join(crowded, "block", "left").fillna(1, "lanes")
         return sets.selectExpr(*_SET, "block", f"{lane} AS lane", f"{is_visitor} AS is_visitor")
 
-    lanes = visits.groupBy("block").agg(*measures(lanes=f"ceil(count(*) / {_VISITORS_PER_LANE})"))
-    crowded = store(lanes.where("lanes > 1"))
+    visitors = store(visits.groupBy("block").count())
+    (share,) = visitors.selectExpr(f"coalesce(sum(count), 0) DIV {task_count(visits.sparkSession)}").first()
+    lane_length = min(max(share, _SHORTEST_LANE), _LONGEST_LANE)
+    crowded = store(visitors.selectExpr("block", f"ceil(count / {lane_length}) AS lanes").where("lanes > 1"))
     in_lanes = dealt(visits, "pmod(hash(node), lanes)", True).union(
         dealt(hosts, "explode(sequence(0L, lanes - 1))", False)
     )
