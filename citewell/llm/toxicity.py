@@ -1,9 +1,10 @@
 """Scoring the toxicity of texts with a factorization machine over hashed terms.
 
 The terms of a text are its lower-cased words and their beginnings, which stand in for stems in any language. A
-term has one feature for occurring and another for occurring again. Shares are never taken, so one insult is not
-watered down by a long text. Pairs of features get a weight of their own: an insult beside the name of a group can be
-toxic where neither is alone.
+term has one feature for occurring and another for occurring again, so one insult is not watered down by a long text.
+Where the labels show that a term also turns up in clean texts by chance, a third feature says whether it is dense in
+the text. Pairs of features get a weight of their own: an insult beside the name of a group can be toxic where neither
+is alone.
 
 Spark counts the terms of the labelled texts and picks those worth a feature. The texts stay on the executors; the
 machine is fitted on one bit per feature and text.
@@ -30,10 +31,13 @@ from citewell.sources.control import distinct_values
 from citewell.sources.scratch import discard
 
 BEGINNING_BYTES = (4, 5, 6, 7, 8)
+# A term is dense in a text that has it at least once in so many words.
+DENSE_WORDS = 256
 
 _SLOT_BITS = 32
-# A term hashes to an even slot, and the one after it stands for a further occurrence.
-_AGAIN = 1
+# A term hashes to a slot whose two lowest bits are zero. They mark its further features.
+_AGAIN, _DENSE = 1, 2
+_MARKS = _AGAIN | _DENSE
 _NO_TERM = -1
 # The likelihood ratio that a term unrelated to the label exceeds once in a thousand times.
 _SIGNIFICANT = 10.83
@@ -70,7 +74,7 @@ def _terms(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     starts = words.starts[examples]
     heads, lengths = words.texts.eights()[starts], words.stops[examples] - starts
     terms = np.stack([hashes[examples], *(mix(heads << 8 * (8 - size)) for size in BEGINNING_BYTES)], axis=1)
-    slots = (terms >> 64 - _SLOT_BITS).view(np.int64) & ~_AGAIN
+    slots = (terms >> 64 - _SLOT_BITS).view(np.int64) & ~_MARKS
     slots[lengths[:, None] < (0, *BEGINNING_BYTES)] = _NO_TERM
     return np.repeat(np.arange(len(texts)), words.counts()), kinds, slots
 
@@ -80,12 +84,14 @@ def _filled_slots(texts: pa.Array, wanted: pa.Array | None = None) -> tuple[np.n
     rows, kinds, slots = _terms(texts)
     taken = slots != _NO_TERM
     if wanted is not None:
-        known = pc.is_in(slots.ravel(), pc.bit_wise_and(wanted, ~_AGAIN))
+        known = pc.is_in(slots.ravel(), pc.bit_wise_and(wanted, ~_MARKS))
         taken = known.to_numpy(zero_copy_only=False).reshape(slots.shape)
     words, places = np.nonzero(taken[kinds])
     pairs = np.sort(rows[words] << _SLOT_BITS | slots[kinds[words], places])
     first, last = runs(pairs)
-    return np.divmod(np.concatenate([pairs[first], pairs[first[first < last]] | _AGAIN]), 1 << _SLOT_BITS)
+    pairs, counts = pairs[first], last - first + 1
+    dense = counts * DENSE_WORDS >= np.bincount(rows)[pairs >> _SLOT_BITS]
+    return np.divmod(np.concatenate([pairs, pairs[counts > 1] | _AGAIN, pairs[dense] | _DENSE]), 1 << _SLOT_BITS)
 
 
 def _presence(slots: pa.Array, texts: pa.Array) -> np.ndarray:
@@ -124,8 +130,16 @@ def _choose_slots(sample: DataFrame, capacity: Capacity) -> pa.Array:
         .where("texts > 1")
         .selectExpr("slot", "texts", f"round(2 * ({_entropy(toxic, texts)} - {with_it} - {without_it}), 6) AS ratio")
     )
-    telling = terms.where(f"ratio >= {_SIGNIFICANT}").orderBy(F.desc("ratio"), "slot").limit(capacity.telling)
-    frequent = terms.where(f"slot & {_AGAIN} = 0").orderBy(F.desc("texts"), "slot").limit(capacity.frequent)
+    of_occurring = f"max(if(slot & {_MARKS} = 0, ratio, 0)) OVER (PARTITION BY slot & {~_MARKS})"
+    telling = (
+        terms.where(f"ratio >= {_SIGNIFICANT}")
+        .withColumn("of_occurring", F.expr(of_occurring))
+        .where(f"slot & {_DENSE} = 0 OR ratio > of_occurring")
+        .drop("of_occurring")
+        .orderBy(F.desc("ratio"), "slot")
+        .limit(capacity.telling)
+    )
+    frequent = terms.where(f"slot & {_MARKS} = 0").orderBy(F.desc("texts"), "slot").limit(capacity.frequent)
     slots = distinct_values(telling.union(frequent), "slot")
     discard(terms)
     return pa.array(slots, pa.int64())

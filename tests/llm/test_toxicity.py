@@ -54,9 +54,11 @@ def test_two_texts_share_as_many_slots_as_plain_terms():
     def plain_terms(text: str | None) -> set:
         found = [word.encode() for word in re.findall(r"[一-龥]|[^\W_一-龥]+", (text or "").lower())]
         counts = Counter([*found, *((word[:size],) for word in found for size in range(4, min(len(word), 8) + 1))])
-        return {(term, again) for term, count in counts.items() for again in range(min(count, 2))}
+        dense = {(term, "dense") for term, count in counts.items() if count / len(found) >= 1 / 256}
+        return dense | {(term, again) for term, count in counts.items() for again in range(min(count, 2))}
 
     texts = [*ODD_TEXTS, "Blorked, BLORKING; blork!", "(blork) blorkingly ÉTÉ two", "été_one 本 blorkingness"]
+    texts += ["blork " * times + "two " * others for times, others in ((1, 255), (1, 256), (2, 510), (2, 511))]
     text_rows, slots = toxicity._filled_slots(pa.array(texts))
     hashed = [set(slots[text_rows == row]) for row in range(len(texts))]
     for one, own in zip(texts, hashed, strict=True):
@@ -65,7 +67,7 @@ def test_two_texts_share_as_many_slots_as_plain_terms():
 
 def test_a_further_occurrence_is_seen_even_if_the_first_is_no_feature():
     texts = pa.array(["ugh", "ugh, UGH", "ugh ugh ugh", "oh oh", None])
-    once, again = sorted(toxicity._filled_slots(texts[1:2])[1])
+    once, again, _ = sorted(toxicity._filled_slots(texts[1:2])[1])
     assert toxicity._presence(pa.array([again]), texts).ravel().tolist() == [False, True, True, False, False]
     assert toxicity._presence(pa.array([once]), texts).ravel().tolist() == [True, True, True, False, False]
 
@@ -116,6 +118,16 @@ def test_odd_rows_are_scored_and_one_insult_counts_at_the_end_of_a_very_long_tex
     assert len({scores[text] for text in ODD_TEXTS}) == 1 and 0 < scores[None] < 0.1
 
 
+def test_a_word_that_long_clean_texts_have_by_chance_counts_only_where_it_is_dense(spark):
+    chance = random.Random(2)
+    cases = [(30, "snarf", 1), (600, "snarf", 0), (30, "blork", 1), (600, "blork", 1), (30, "", 0), (600, "", 0)] * 60
+    docs = documents(spark, enumerate(" ".join([*words(chance, length, 20), word]) for length, word, _ in cases))
+    answers = [toxic for *_, toxic in cases]
+    model = train_toxicity_model(docs, table(spark, enumerate(answers[:300]), LABELS))
+    held_out = rows(score_toxicity(docs.where("doc_id >= 300"), model), "doc_id", "score")
+    assert max(abs(score - answers[doc_id]) for doc_id, score in held_out) < 0.2
+
+
 def test_empty_tables(spark):
     model = train_toxicity_model(documents(spark, []), table(spark, [], LABELS))
     assert rows(score_toxicity(documents(spark, [(1, "text"), (2, None)]), model), "score") == [(0.5,), (0.5,)]
