@@ -60,13 +60,16 @@ class Versions:
         """The folders of an earlier version; none if its list is gone."""
         return self._read(number) if (self._folder / str(number)).exists() else set()
 
+    def highest(self) -> int:
+        return max((int(name) for name in self._folder.names() if name.isdecimal()), default=0)
+
     def newest(self) -> Version:
-        number = self._highest()
+        number = self.highest()
         return Version(number, self._read(number) if number else set())
 
     def publish(self, base: Version, folders: set[str]) -> None:
         """Make the folders the table's content by one rename, provided that ``base`` is still the newest version."""
-        if self._highest() != base.number:
+        if self.highest() != base.number:
             raise OSError(f"{self._table} was changed by another writer")
         (self._folder / str(base.number + 1)).create_text("".join(f"{folder}\n" for folder in sorted(folders)))
 
@@ -88,13 +91,10 @@ class Versions:
 
     def outdated_lists(self) -> list[Location]:
         """The old lists and abandoned drafts that are still there."""
-        return self._outdated(self._folder.names(), self._highest())
+        return self._outdated(self._folder.names(), self.highest())
 
     def _outdated(self, names: set[str], newest: int) -> list[Location]:
         return [self._folder / name for name in names - {str(newest - back) for back in range(_KEPT_LISTS)}]
 
-    def _highest(self) -> int:
-        return max((int(name) for name in self._folder.names() if name.isdecimal()), default=0)
-
     def _read(self, number: int) -> set[str]:
         return set(filter(None, (self._folder / str(number)).read_text().split("\n")))
