@@ -4,13 +4,15 @@ Readers deliver one row per file (execution_date, file_name, file_date, body), w
 in a landing folder or in the upload table. Everything after that is the same for both.
 
 Other programs leave ``work_<run>_<day>_<n>.json`` files in a run's folder. ``write_landing`` adds a
-numbered folder to it, with a folder per day inside, and the highest number replaces all else.
+numbered folder to it, with such files in a folder per day, and the highest number replaces all else.
 """
 
 import math
 import re
 from collections.abc import Mapping, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -29,9 +31,9 @@ from citewell.sources.scratch import materialize
 RECORDS_PER_FILE = 5_000
 FILE_KEY = ["execution_date", "file_name"]
 IS_DAY_FILE = "endswith(file_name, '.json')"
+RUN_FOLDER = r"(?:execution_date=)?(\d{4}-\d\d-\d\d)"
 
 _FILES_PER_TASK = 16
-_RUN_FOLDER = r"(?:execution_date=)?(\d{4}-\d\d-\d\d)"
 _FILE_NAME = r"^work_\d{4}-\d\d-\d\d_(\d{4}-\d\d-\d\d)(?:_\d+(?:of\d+)?)?\.json$"
 _JSON_RECORD = ", ".join(
     f"{name}: {kind}" for name, kind in (RECORD_TYPES | {"publication_date": "string"}).items()
@@ -52,7 +54,7 @@ def newest_uploads(uploads: DataFrame) -> DataFrame:
 
 def run_folders(landing: Location) -> dict[str, date]:
     """The run date of each folder named ``<date>`` or ``execution_date=<date>``."""
-    matches = (re.fullmatch(_RUN_FOLDER, name) for name in landing.names())
+    matches = (re.fullmatch(RUN_FOLDER, name) for name in landing.names())
     return {match[0]: date.fromisoformat(match[1]) for match in matches if match}
 
 
@@ -78,7 +80,7 @@ def read_delivered(spark: SparkSession, patterns: Mapping[Location, int]) -> Dat
     tasks = math.ceil(sum(patterns.values()) / _FILES_PER_TASK)
     named = whole_files(list(patterns), tasks).selectExpr("*", "substring_index(path, '/', -1) AS file_name")
     named_day = f"regexp_extract(file_name, r'{_FILE_NAME}')"
-    run_date = f"date(regexp_extract(path, r'{_RUN_FOLDER}/[^/]+$'))"
+    run_date = f"date(regexp_extract(path, r'{RUN_FOLDER}/[^/]+$'))"
     return none.union(named.selectExpr(run_date, "file_name", iso_date(named_day), "body"))
 
 
@@ -168,13 +170,21 @@ def json_arrays(batch: DataFrame, file_counts: Mapping[tuple[date, date], int])
     )
 
 
+def _name_files(staging: Location, run_and_day: tuple[date, date]) -> None:
+    """Spark's writers cannot name a file, but other programs find day files by name and suffix."""
+    run_date, day = run_and_day
+    folder = staging / f"execution_date={run_date}/file_date={day}"
+    numbered = enumerate(sorted(folder.names()), start=1)
+    folder.rename_entries({part: f"work_{run_date}_{day}_{number}.json" for number, part in numbered})
+
+
 def write_landing(
     batch: DataFrame,
     landing: Location,
     day_sizes: Mapping[tuple[date, date], int],
     records_per_file: int = RECORDS_PER_FILE,
 ) -> None:
-    """Write the batch to ``execution_date=<run>/landing=<n>/file_date=<day>/``, a JSON array per file.
+    """Write the batch to ``execution_date=<run>/landing=<n>/file_date=<day>/``, a JSON array per ``.json`` file.
 
     ``day_sizes`` holds the number of records for every run date and publication day; a day without
     records gets no file. Each run's files take the place of its earlier ones by a single rename, once
@@ -184,6 +194,8 @@ def write_landing(
     staging = (landing / "_incoming").unique()
     try:
         bodies.write.partitionBy("execution_date", "file_date").option("maxRecordsPerFile", 1).text(staging.path)
+        with ThreadPoolExecutor() as pool:
+            list(pool.map(partial(_name_files, staging), day_sizes))
         for name in sorted({f"execution_date={run_date}" for run_date, _ in day_sizes}):
             (staging / name).make_folder()
             (landing / name).make_folder()

@@ -1,7 +1,7 @@
 """Folder listings, markers and small texts on any file system that Spark can reach."""
 
 import threading
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from contextlib import closing
 from typing import NamedTuple
 from uuid import uuid4
@@ -120,6 +120,13 @@ class Location:
         if target.exists() or not system.rename(path, target.hadoop()[1]):
             raise OSError(f"cannot rename {self} to {target}")
 
+    def rename_entries(self, new_names: Mapping[str, str]) -> None:
+        """Give entries of this folder other names, none of which may be in use."""
+        system, folder = self.hadoop()
+        for name, new_name in new_names.items():
+            if not system.rename(folder.suffix(f"/{name}"), folder.suffix(f"/{new_name}")):
+                raise OSError(f"cannot rename {self / name} to {new_name}")
+
     def unique(self) -> "Location":
         """This path with a random ending, which makes it this process's own."""
         own = Location(self.spark, f"{self.path}-{uuid4().hex}")

@@ -45,6 +45,7 @@ def test_each_day_with_works_gets_a_json_array_and_the_others_are_reported(spark
     assert skipped == [(day(10), day(8)), (day(10), day(10))]
     ((path, (item,)),) = visible_files(tmp_path).items()
     assert (str(path.parent), item["id"]) == ("execution_date=2025-11-10/landing=1/file_date=2025-11-09", url(1))
+    assert path.name == "work_2025-11-10_2025-11-09_1.json"
     assert [path.name for path in tmp_path.iterdir()] == ["execution_date=2025-11-10"]
     assert rows(parse_records(read_landing(landing)), "display_name", "isnan(fwci)") == [("한국어 😀", True)]
 
@@ -78,7 +79,8 @@ def test_one_rename_lands_a_large_day_in_files_of_that_day_alone(spark, inputs_o
         write_landing(batch, Location(spark, tmp_path), sizes, records_per_file=20)
 
     files = visible_files(tmp_path)
-    assert len(files) == 6
+    parts = [(8, 1), *((10, number) for number in range(1, 6))]
+    assert sorted(path.name for path in files) == [f"work_{day(10)}_{day(n)}_{number}.json" for n, number in parts]
     assert sum(map(len, files.values())) == 100
     assert all(path.parent.name.endswith(item["publication_date"]) for path in files for item in files[path])
 
