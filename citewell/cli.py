@@ -25,6 +25,7 @@ from citewell.plans.recommend.run import Refinements, run_recommendations
 from citewell.plans.serving import reports
 from citewell.plans.serving.presses import answer_press, serve_presses
 from citewell.plans.serving.publish import run_publishing
+from citewell.plans.serving.reader import SqlReader
 from citewell.plans.serving.views import declare_reports
 from citewell.plans.snapshots.run import run_snapshots
 from citewell.plans.titles.index import TitleIndex, refresh_title_index
@@ -40,6 +41,7 @@ from citewell.sources.repairs import Repairs
 from citewell.sources.scratch import release_scratch
 from citewell.sources.tables import Warehouse
 from citewell.streaming.citations import follow_citations
+from citewell.streaming.deliveries import follow_deliveries
 from citewell.streaming.selections import follow_selections
 from citewell.streaming.titles import follow_titles
 from citewell.streaming.uploads import follow_uploads
@@ -78,6 +80,8 @@ _OPTIONS = {
     "--use-index": {"action": "store_true", "help": "do so through the stored title index"},
     "--look-up": {"action": "store_true", "help": "let look-up replies take precedence over the catalog"},
     "--database": {"help": "database for the tables' names; the current one if left out"},
+    "--interval": {"help": "keep running, e.g. '1 minute'"},
+    "--files-per-batch": {"type": int, "default": FILES_PER_BATCH, "help": "most files in a micro-batch"},
     "--seed": {"type": int, "help": "seed of the random draws"},
 }
 _REFINEMENTS = ("--detect-language", "--any-inflection", "--use-index", "--look-up")
@@ -220,8 +224,8 @@ def attach(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def sql(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run a SELECT statement over the names of the stored tables and the reports, and show or write its result."""
-    spark.catalog.setCurrentDatabase(declare_reports(Warehouse(spark, args.warehouse), args.database).name)
-    _show_or_write(spark.sql(args.statement), args.to)
+    reader = SqlReader(Warehouse(spark, args.warehouse), args.database)
+    _show_or_write(reader.sql(args.statement, **dict(args.value)), args.to)
 
 
 def compact(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -249,6 +253,12 @@ def follow(spark: SparkSession, args: argparse.Namespace) -> None:
     start(inputs.stream(table, args.files_per_batch), Warehouse(spark, args.warehouse), args.interval).awaitTermination()
 
 
+def watch(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Ingest the JSON day files that are new, changed or gone in a landing folder, or keep doing so."""
+    landing, warehouse = Location(spark, args.landing), Warehouse(spark, args.warehouse)
+    follow_deliveries(landing, warehouse, args.interval, args.files_per_batch).awaitTermination()
+
+
 def index(spark: SparkSession, args: argparse.Namespace) -> None:
     """Build the title index, or bring it up to date by analysing only the titles that have changed."""
     refresh_title_index(Inputs(spark, args.data), Warehouse(spark, args.warehouse), args.look_up)
@@ -317,6 +327,9 @@ def build_parser() -> argparse.ArgumentParser:
 
     command = add(sql, "--warehouse", "--database")
     command.add_argument("statement")
+    command.add_argument(
+        "--value", nargs=2, action="append", default=[], metavar=("NAME", "TEXT"), help="what :NAME stands for"
+    )
     command.add_argument("--to", help="new folder for the result as Parquet")
 
     command = add(press, "--data", "--warehouse")
@@ -328,10 +341,11 @@ def build_parser() -> argparse.ArgumentParser:
     command = add(serve, "--data", "--warehouse", "--seed")
     command.add_argument("--to", required=True, help="new folder for the answers as Parquet")
 
-    command = add(follow, "--data", "--warehouse")
+    command = add(follow, "--data", "--warehouse", "--interval", "--files-per-batch")
     command.add_argument("name", choices=_STREAMS)
-    command.add_argument("--interval", help="keep running, e.g. '1 minute'")
-    command.add_argument("--files-per-batch", type=int, default=FILES_PER_BATCH, help="most files in a micro-batch")
+
+    command = add(watch, "--warehouse", "--interval", "--files-per-batch")
+    command.add_argument("--landing", required=True, help="folder with a folder of JSON files per run date")
 
     command = add(export, "--data")
     command.add_argument("format", choices=_EXPORTS)

@@ -1,5 +1,8 @@
 """Typed records from the stream of uploaded day files."""
 
+from collections.abc import Sequence
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
@@ -22,22 +25,24 @@ CURRENT_UPLOADS = TableSpec(
 )
 
 
-def load_uploads(warehouse: Warehouse, uploads: DataFrame) -> None:
-    """Let each upload that is newer than its file's stored one take that one's place.
+def replace_files(
+    warehouse: Warehouse,
+    uploads: DataFrame,
+    run_dates: Sequence[date],
+    listing: TableSpec,
+    in_place_of: DataFrame | None = None,
+) -> None:
+    """Store the uploads in the place of their own files, or of all the files that ``in_place_of`` names.
 
-    The list of current uploads is written last. Until then a replay sees the same work to do.
+    The ``listing`` of current uploads is written last. Until then a retry sees the same work to do.
     """
-    run_dates = distinct_values(uploads, "execution_date")
-    current = warehouse.table(CURRENT_UPLOADS)
-    stored = current.read(run_dates).selectExpr(*FILE_KEY, "upload_id AS stored_id")
-    newest = first_per_group(uploads.where(IS_DAY_FILE), FILE_KEY, ["upload_id DESC"])
-    newer = newest.join(stored, FILE_KEY, "left").where("stored_id IS NULL OR upload_id > stored_id")
-    files = materialize(parse_files(newer))
+    files = materialize(parse_files(uploads))
+    replaced = (files if in_place_of is None else in_place_of).select(FILE_KEY)
 
     def replace(spec: TableSpec, rows: DataFrame) -> None:
-        warehouse.table(spec).replace_keys(rows, files.select(FILE_KEY), run_dates)
+        warehouse.table(spec).replace_keys(rows, replaced, run_dates)
 
-    if not files.isEmpty():
+    if not replaced.isEmpty():
         run_branches(
             warehouse.spark,
             {
@@ -45,23 +50,33 @@ def load_uploads(warehouse: Warehouse, uploads: DataFrame) -> None:
                 DAY_QUARANTINE.name: lambda: replace(DAY_QUARANTINE, rejects_of(files)),
             },
         )
-        replace(CURRENT_UPLOADS, files.selectExpr("*", "problem IS NULL AS readable"))
+        replace(listing, files.selectExpr("*", "problem IS NULL AS readable"))
     discard(files)
 
 
+def load_uploads(warehouse: Warehouse, uploads: DataFrame, listing: TableSpec = CURRENT_UPLOADS) -> list[date]:
+    """Let each upload that is newer than its file's stored one take that one's place. Return the uploads' run dates."""
+    run_dates = distinct_values(uploads, "execution_date")
+    stored = warehouse.read(listing, run_dates).selectExpr(*FILE_KEY, "upload_id AS stored_id")
+    newest = first_per_group(uploads.where(IS_DAY_FILE), FILE_KEY, ["upload_id DESC"])
+    newer = newest.join(stored, FILE_KEY, "left").where("stored_id IS NULL OR upload_id > stored_id")
+    replace_files(warehouse, newer, run_dates, listing)
+    return run_dates
+
+
 def follow_uploads(uploads: DataFrame, warehouse: Warehouse, interval: str | None = None) -> StreamingQuery:
     """Keep the records and the quarantine in step with the newest upload of every file."""
     return follow(uploads, warehouse, DAY_RECORDS.name, load_uploads, interval)
 
 
-def upload_summary(warehouse: Warehouse) -> DataFrame:
+def upload_summary(warehouse: Warehouse, listing: TableSpec = CURRENT_UPLOADS) -> DataFrame:
     """Each file's current upload, with what is stored of it."""
     stored = (
         warehouse.read(DAY_RECORDS)
         .groupBy(*FILE_KEY)
         .agg(*measures(records="count(*)", reference_entries=f"sum({length_of('referenced_works')})"))
     )
-    return warehouse.read(CURRENT_UPLOADS).join(stored, FILE_KEY, "left").fillna(0)
+    return warehouse.read(listing).join(stored, FILE_KEY, "left").fillna(0)
 
 
 def stream_day_files(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -98,6 +98,17 @@ def test_following_a_table_twice_counts_it_once(command, data, stored, warehouse
     assert sum(values(warehouse.read(LIVE_COUNTS), "works")) == sample.works.count()
 
 
+def test_a_watched_folder_can_be_read_by_sql_with_values(spark, command, stored, warehouse, tmp_path):
+    (folder := tmp_path / "landing" / "2025-11-10").mkdir(parents=True)
+    (folder / "work_2025-11-10_2025-11-09.json").write_text(json.dumps([{"id": "other"}, {"id": "it's"}]))
+    command("watch", *stored, "--landing", folder.parent)
+
+    statement = "SELECT position FROM day_records WHERE id = :id AND execution_date = :run"
+    command("sql", statement, *stored, "--value", "id", "it's", "--value", "run", day(10), "--to", tmp_path / "found")
+    warehouse.detach()
+    assert rows(spark.read.parquet(str(tmp_path / "found"))) == [(2,)]
+
+
 def test_a_press_is_answered_and_its_retry_is_not_logged_again(command, data, stored, warehouse, capsys):
     for moment in ("2025-11-01T23:00", "2025-11-02T08:00+09:00"):
         command("press", "ana", "random", *data, *stored, "--id", 5, "--at", moment)
