@@ -2,19 +2,21 @@
 
 Postings are bucketed and sorted by base, so a search reads one bucket for each base of its keyword and no title.
 A changed title has words in almost any bucket, so an update rewrites none. It adds a small *generation* whose rows
-take the place of older ones, and now and then all generations are folded into one.
+take the place of older ones. Generations are merged with others of their size, so the large first one is written
+again only once the changes add up to as many titles as it holds.
 
-The titles are stored too, as they were analysed. That tells which have changed and which postings to withdraw. They
-are written last, and only generations that they have count, which makes every change all or nothing.
+The titles are stored too, as they were analysed, in the order of their ids. That tells which have changed and which
+postings to withdraw. They are written last, and only generations that they have count, which makes every change all
+or nothing.
 """
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from citewell.functions.inflection import Inflection
-from citewell.functions.sql import measures
+from citewell.functions.sql import is_in, measures
 from citewell.operators.parallelism import spread
 from citewell.operators.ranking import first_per_group
 from citewell.plans.catalog.replies import newest_usable_replies
@@ -23,6 +25,7 @@ from citewell.sources.control import collect_small, small_frame
 from citewell.sources.inputs import Inputs
 from citewell.sources.scratch import discard, materialize
 from citewell.sources.tables import TableSpec, Warehouse
+from citewell.sources.versions import values_of
 
 # A posting without positions, like a null title, withdraws the row of an older generation.
 TITLE_POSTINGS = TableSpec(
@@ -33,10 +36,16 @@ TITLE_POSTINGS = TableSpec(
     buckets=32,
 )
 INDEXED_TITLES = TableSpec(
-    "indexed_titles", "generation int, id string, title string, rules string", partition_by="generation"
+    "indexed_titles",
+    "generation int, id string, title string, rules string",
+    partition_by="generation",
+    sorted_by=("id",),
 )
 
+# More than so many generations of similar size are merged.
 MAX_GENERATIONS = 8
+# An update of at most so many works reads only those pages of the stored titles on which their ids can lie.
+LOOKED_UP_IDS = 2000
 # A search broadcasts the works that have the rarest word of a keyword, if there are at most so many.
 BROADCAST_CANDIDATES = 1_000_000
 
@@ -53,6 +62,18 @@ def _newest(rows: DataFrame, key: Sequence[str], generations: Sequence[int]) ->
     return first.join(later, list(key), "left_anti").unionByName(first_per_group(later, key, ["generation DESC"]))
 
 
+def _worth_merging(sizes: Mapping[int, int]) -> list[int]:
+    """The generations from the oldest on that is no larger than all later ones together, if they are many.
+
+    Those before it shrink geometrically. So the number of generations, and how often a title is written again, are
+    both logarithmic in the size of the index.
+    """
+    merged = sorted(sizes)
+    while merged and sizes[merged[0]] > sum(map(sizes.get, merged[1:])):
+        del merged[0]
+    return merged if len(merged) > MAX_GENERATIONS else []
+
+
 def _with_rarest_word(postings: DataFrame) -> DataFrame:
     """Of each ``keyword``'s postings, those of the works that have its rarest word; ``skipped`` tells its words apart.
 
@@ -93,7 +114,8 @@ class TitleIndex:
 
     def build(self, titles: DataFrame) -> None:
         """Index these titles in the place of all others. Null titles, and those without words, get no posting."""
-        self._start_over(titles.where("title IS NOT NULL"), self._analysed(titles.selectExpr("*", "true AS current")))
+        postings = self._analysed(titles.selectExpr("*", "true AS current"))
+        self._add_generation(titles.where("title IS NOT NULL"), postings, in_place_of=self.generations())
 
     def update(self, changes: DataFrame) -> int:
         """Add or retitle these works, and remove those whose title is null. Return how many really changed.
@@ -101,14 +123,14 @@ class TitleIndex:
         Only the old and new titles of those are analysed, so repeating an update does nothing.
         """
         self._require_same_rules()
-        known = self.titles().withColumnRenamed("title", "old").join(changes.select("id"), "id", "left_semi")
+        known = self._titles_of(changes.select("id")).withColumnRenamed("title", "old")
         changed = materialize(changes.select("id", "title").join(known, "id", "left").where("NOT title <=> old"))
         if count := changed.count():
             both = changed.selectExpr("id", "stack(2, title, true, old, false) AS (title, current)")
-            self._titles.replace_partitions(self._add_generation(changed, self._analysed(both)))
+            self._add_generation(changed, self._analysed(both))
         discard(changed)
         if len(self.generations()) > MAX_GENERATIONS:
-            self.fold()
+            self._merge(_worth_merging(dict(collect_small(self._titles.read().groupBy("generation").count()))))
         return count
 
     def synchronize(self, titles: DataFrame) -> None:
@@ -123,7 +145,7 @@ class TitleIndex:
 
     def fold(self) -> None:
         """Merge all generations into one. No title is analysed."""
-        self._start_over(self.titles(), self.postings())
+        self._add_generation(self.titles(), self.postings(), in_place_of=self.generations())
 
     def search(self, keywords: Iterable[str]) -> DataFrame:
         """``keyword`` and ``id`` of every work whose title holds one of a few keywords, in any inflection.
@@ -161,15 +183,31 @@ class TitleIndex:
             .agg(*measures(positions="sort_array(collect_list(index + 1) FILTER (WHERE current))"))
         )
 
-    def _add_generation(self, titles: DataFrame, postings: DataFrame) -> DataFrame:
-        """Store the next generation's postings, over those of any stopped attempt, and return its rows of titles."""
-        number = max(self.generations(), default=0) + 1
+    def _titles_of(self, works: DataFrame) -> DataFrame:
+        ids = sorted(row.id for row in works.dropna().take(LOOKED_UP_IDS + 1))
+        if len(ids) <= LOOKED_UP_IDS:
+            return self.titles().where(is_in("id", ids))
+        return self.titles().join(works, "id", "left_semi")
+
+    def _merge(self, generations: Sequence[int]) -> None:
+        """Make one generation of the last few. Their withdrawals stay as long as there is an older one."""
+        if generations == self.generations():
+            self.fold()
+        elif generations:
+            titles = _newest(self._titles.read(generations), ["id"], generations)
+            postings = _newest(self._postings.read(generations), ["base", "id"], generations)
+            self._add_generation(titles, postings.drop("generation"), in_place_of=generations)
+
+    def _add_generation(self, titles: DataFrame, postings: DataFrame, in_place_of: Sequence[int] = ()) -> None:
+        """Store the next generation's postings, over those of any stopped attempt, and then let its titles count."""
+        number, base = max(self.generations(), default=0) + 1, self._titles.versions.newest()
         self._postings.replace_partitions(postings.selectExpr("*", f"{number} AS generation"), [number])
-        return titles.selectExpr("id", "title", f"{number} AS generation", f"'{self._inflection.fingerprint()}' AS rules")
 
-    def _start_over(self, titles: DataFrame, postings: DataFrame) -> None:
-        self._titles.replace(self._add_generation(titles, postings))
-        self._postings.clear(self._postings.partitions() - self._titles.partitions())
+        rows = titles.selectExpr("id", "title", f"{number} AS generation", f"'{self._inflection.fingerprint()}' AS rules")
+        kept = {folder for folder in base.folders if int(values_of(folder)[1]) not in in_place_of}
+        self._titles.publish(base, kept | self._titles.write(base, rows.repartitionByRange("id"), as_divided=True))
+        if outdated := self._postings.partitions() - self._titles.partitions():
+            self._postings.clear(outdated)
 
     def _has_same_rules(self) -> bool:
         return all(row.rules == self._inflection.fingerprint() for row in self._titles.read().select("rules").take(1))

@@ -11,6 +11,9 @@ from pyspark.sql import DataFrame
 from citewell.schemas import INPUT_SCHEMAS
 from citewell.specs import spec_sql
 
+# Parquet starts a new page after so many rows.
+PAGE_ROWS = 20_000
+
 
 def _in_order(unordered: Iterable[tuple]) -> list[tuple]:
     """Sorted by the exact values first, so that noise in a double cannot change the order."""
@@ -31,6 +34,11 @@ def values(result: DataFrame, column: str) -> list:
     return [value for (value,) in rows(result, column)]
 
 
+def rows_read(filtered: DataFrame) -> int:
+    filtered.collect()
+    return filtered._jdf.queryExecution().executedPlan().collectLeaves().head().metrics().apply("numOutputRows").value()
+
+
 def assert_same_rows(actual: Iterable[tuple], expected: Iterable[tuple]) -> None:
     def close(value):
         return pytest.approx(value, rel=1e-9, nan_ok=True) if isinstance(value, float) else value

@@ -11,10 +11,7 @@ from citewell.plans.usage import log
 from citewell.plans.usage.log import REFUSED_SELECTIONS, SELECTION_LOG, Press, append_selections, log_press
 from citewell.sources.tables import MERGE_AT
 from tests.builders import at, day, frame, work
-from tests.checks import rows, values
-
-# Parquet starts a new page after so many rows.
-PAGE_ROWS = 20_000
+from tests.checks import PAGE_ROWS, rows, rows_read, values
 
 
 @pytest.fixture(scope="module")
@@ -22,11 +19,6 @@ def catalog(inputs_of):
     return inputs_of(works=[work(number) for number in range(500)])
 
 
-def rows_read(filtered) -> int:
-    filtered.collect()
-    return filtered._jdf.queryExecution().executedPlan().collectLeaves().head().metrics().apply("numOutputRows").value()
-
-
 def test_a_press_gets_the_newest_report_and_is_logged_once(spark, catalog, warehouse):
     pressed = Press(7, "ana", "type", at(3, 23.99))
     assert rows(answer_press(pressed, catalog, warehouse)) == []

@@ -21,7 +21,7 @@ from citewell.plans.titles.index import (
 from citewell.plans.titles.search import bases_of_keywords, scan_titles, search_titles
 from citewell.sources.tables import Table
 from tests.builders import frame
-from tests.checks import Killed, assert_same_rows, rows, spec_rows, values
+from tests.checks import PAGE_ROWS, Killed, assert_same_rows, rows, rows_read, spec_rows, values
 
 TITLES = "id string, title string"
 FORMS = [("lives", "life"), ("lives", "live"), ("news", "news"), ("mice", "mouse"), ("went", "go")]
@@ -202,15 +202,55 @@ def test_a_stopped_change_leaves_the_index_as_it_was(spark, index, titles, monke
     assert_same_rows(rows(index.postings()), plain_postings(titles | {"w1": None}))
 
 
-def test_generations_are_folded_before_they_pile_up(spark, warehouse, index, titles, monkeypatch):
+def test_small_generations_are_merged_and_the_first_stays_untouched(spark, warehouse, index, titles, monkeypatch):
     monkeypatch.setattr(index_module, "MAX_GENERATIONS", 2)
-    for work in ("w0", "w1"):
+    first_files = set(warehouse.read(TITLE_POSTINGS).inputFiles())
+    for changes in ({"w0": None, "w1": "mice"}, {"w1": "went boxing", "new": "maps"}, {"new": None, "w2": "news"}):
+        index.update(frame(spark, changes.items(), TITLES))
+        titles |= changes
+
+    assert index.generations() == [1, 5] and warehouse.table(TITLE_POSTINGS).partitions() == {"1", "5"}
+    assert first_files < set(warehouse.read(TITLE_POSTINGS).inputFiles())
+    assert_same_rows(rows(index.postings()), plain_postings(titles))
+    assert dict(rows(index.titles())) == {work: title for work, title in titles.items() if title is not None}
+
+
+def test_generations_are_folded_once_the_changes_outgrow_the_first(spark, warehouse, index, titles, monkeypatch):
+    monkeypatch.setattr(index_module, "MAX_GENERATIONS", 2)
+    for seed, work in enumerate(("w0", "w1")):
         del titles[work]
+        titles |= {f"after {work} {n}": title for n, title in enumerate(made_up_texts(seed, 80, 3))}
         index.synchronize(frame(spark, titles.items(), TITLES))
     assert index.generations() == [4]
     assert_same_rows(rows(warehouse.read(TITLE_POSTINGS).drop("generation")), plain_postings(titles))
 
 
+def test_a_month_of_updates_by_the_minute_rewrites_each_title_only_a_few_times():
+    sizes, updates, rewritten, most = {1: 10**6}, 30 * 24 * 60, 0, 0
+    for _ in range(updates):
+        sizes[max(sizes) + 1] = 1
+        most = max(most, len(sizes))
+        if merged := index_module._worth_merging(sizes):
+            sizes[merged[-1] + 1] = sum(map(sizes.pop, merged))
+            rewritten += sizes[merged[-1] + 1]
+    assert 1 in sizes and rewritten <= 10 * updates
+    assert most <= index_module.MAX_GENERATIONS + updates.bit_length()
+
+
+def test_a_small_update_reads_only_the_pages_of_its_ids(spark, warehouse):
+    index = TitleIndex(warehouse, RULES)
+    index.build(spark.range(10 * PAGE_ROWS).selectExpr("string(xxhash64(id)) AS id", "'' AS title"))
+    changed = index.titles().select("id").limit(2)
+    assert 2 <= rows_read(index._titles_of(changed)) <= 2 * PAGE_ROWS
+
+
+def test_an_update_too_large_to_look_up_gives_the_same_index(spark, index, titles, monkeypatch):
+    monkeypatch.setattr(index_module, "LOOKED_UP_IDS", 2)
+    changes = {"w0": None, "w1": "Mice lives", "w2": titles["w2"], "w3": "maps", "new": "boxes"}
+    assert index.update(frame(spark, changes.items(), TITLES)) == 4
+    assert_same_rows(rows(index.postings()), plain_postings(titles | changes))
+
+
 def test_other_rules_are_refused_until_the_index_is_built_again(spark, warehouse, index):
     changed, works = TitleIndex(warehouse, Inflection()), frame(spark, [("w0", "news")], TITLES)
     for use in (lambda: changed.search(["new"]), lambda: changed.update(works)):
