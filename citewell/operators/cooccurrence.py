@@ -62,11 +62,14 @@ def _class_counts(
     """
     pieces = tiles(long_entries.join(classes, "item").select("list", "class").distinct(), "list", "class")
     pieces = materialize(pieces)
+    # The tiles of a list share no class, so their first classes tell them apart and each two meet once.
+    paired = pieces.join(pieces.toDF("list", "other_tile"), "list").where("tile[0] <= other_tile[0]")
     counts = (
-        spread(pieces.join(pieces.toDF("list", "other_tile"), "list"), "tile", "other_tile")
-        .selectExpr("explode(tile) AS class", "other_tile")
-        .selectExpr("class", "explode(other_tile) AS other_class", "false AS is_question")
-        .where("class <= other_class")
+        spread(paired, "tile", "other_tile")
+        .selectExpr("tile[0] < other_tile[0] AS apart", "explode(tile) AS a", "other_tile")
+        .selectExpr("apart", "a", "explode(other_tile) AS b")
+        .where("apart OR a <= b")
+        .selectExpr("least(a, b) AS class", "greatest(a, b) AS other_class", "false AS is_question")
         .union(asked.selectExpr("class", "other_class", "true"))
         .groupBy("class", "other_class")
         .agg(*measures(long_lists="count_if(NOT is_question)", asked="any(is_question)"))
