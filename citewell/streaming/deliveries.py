@@ -1,13 +1,14 @@
 """Typed records from the JSON day files of a landing folder, as other programs leave them there.
 
-A file stream sees each path only once, but a day file may be written again under its name, be read while it is still
-incomplete, or be set aside by a repair. So the stream brings the new files, and the known ones are compared with the
-folder's listing.
+A file stream sees each path only once, but a day file may be written again under its name, be met while it is still
+empty or incomplete, or be set aside by a repair. So the stream brings the new files, and what is stored is then compared
+with the folder's listing.
 """
 
 from collections.abc import Iterable
 from dataclasses import replace
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
@@ -28,7 +29,7 @@ CURRENT_DELIVERIES = replace(CURRENT_UPLOADS, name="current_deliveries")
 
 
 def revise_deliveries(warehouse: Warehouse, landing: Location, run_dates: Iterable[date] | None = None) -> int:
-    """Load the known files again whose time has changed, and withdraw those that are gone. Return how many that are.
+    """Load the files that are not stored with their present time, withdraw those that are gone, and count both.
 
     Only the given runs are looked at, or else all. A run whose whole folder is gone, as after archiving, keeps its
     records. No file is opened that is older than the oldest changed one.
@@ -36,11 +37,11 @@ def revise_deliveries(warehouse: Warehouse, landing: Location, run_dates: Iterab
     deliveries = Deliveries(Location(warehouse.spark, landing.path))
     present = deliveries.run_dates()
     run_dates = present if run_dates is None else present.intersection(run_dates)
-    if not run_dates or warehouse.table(CURRENT_DELIVERIES).is_new():
+    if not run_dates:
         return 0
     listed = deliveries.read(run_dates).groupBy(FILE_KEY).agg(*measures(listed_id="max(upload_id)"))
     known = warehouse.read(CURRENT_DELIVERIES, run_dates)
-    outdated = materialize(known.join(listed, FILE_KEY, "left").where("NOT upload_id <=> listed_id"))
+    outdated = materialize(known.join(listed, FILE_KEY, "full").where("NOT upload_id <=> listed_id"))
     runs = collect_small(outdated.groupBy("execution_date").agg(*measures(files="count(*)", since="min(listed_id)")))
     if runs:
         touched = [run.execution_date for run in runs]
@@ -55,13 +56,19 @@ def revise_deliveries(warehouse: Warehouse, landing: Location, run_dates: Iterab
 def follow_deliveries(
     landing: Location, warehouse: Warehouse, interval: str | None = None, files_per_batch: int = FILES_PER_BATCH
 ) -> StreamingQuery:
-    """Keep the records and the quarantine in step with the files of a landing folder.
+    """Bring the records and the quarantine in step with a landing folder, and with an ``interval`` keep them so.
 
-    The known files of all runs are revised at the start, and those of one run whenever it gets a new file.
+    The call returns once the waiting files are loaded and all runs are revised. From then on a run is revised whenever
+    it gets a new file.
     """
+    start = partial(follow, Deliveries(landing).stream(files_per_batch), warehouse, CURRENT_DELIVERIES.name)
+    load = partial(load_uploads, listing=CURRENT_DELIVERIES)
 
-    def load(warehouse: Warehouse, batch: DataFrame) -> None:
-        revise_deliveries(warehouse, landing, load_uploads(warehouse, batch, CURRENT_DELIVERIES))
+    def load_and_revise(warehouse: Warehouse, batch: DataFrame) -> None:
+        revise_deliveries(warehouse, landing, load(warehouse, batch))
 
+    # A revision would take all waiting files at once, so they are first loaded batch by batch.
+    backlog = start(load)
+    backlog.awaitTermination()
     revise_deliveries(warehouse, landing)
-    return follow(Deliveries(landing).stream(files_per_batch), warehouse, CURRENT_DELIVERIES.name, load, interval)
+    return start(load_and_revise, interval) if interval else backlog
