@@ -4,6 +4,7 @@ A load keeps the tables' names current only in the catalog that it can reach. Wi
 of any other process would go on showing the rows of the time when they were declared, and none once those are freed.
 """
 
+import re
 import threading
 
 from pyspark.sql import DataFrame
@@ -12,9 +13,17 @@ from citewell.functions.sql import Scalar
 from citewell.plans.serving.views import declare_reports
 from citewell.sources.tables import Warehouse
 
+_INSPECTS = re.compile(r"\s*(DESC|DESCRIBE|SHOW|EXPLAIN)\s", re.IGNORECASE)
+
+
+def _only_reading(statement: str) -> str:
+    """In parentheses Spark parses nothing but a query, so it refuses any statement that would write."""
+    statement = re.sub(r"[;\s]+\Z", "", statement)
+    return statement if _INSPECTS.match(statement) else f"({statement}\n)"
+
 
 class SqlReader:
-    """Runs statements over the names of a warehouse's tables and reports. Threads may share it.
+    """Runs reading statements over the names of a warehouse's tables and reports. Threads may share it.
 
     It works in a session of its own, so the caller's current database stays as it is.
     """
@@ -25,22 +34,24 @@ class SqlReader:
         self._named_versions = {table.spec.name: table.versions.highest() for table in self._warehouse.tables()}
         self._database = declare_reports(self._warehouse, database)
         self._database.spark.catalog.setCurrentDatabase(database)
-        self._lock = threading.Lock()
+        self._lock = threading.RLock()
 
     def sql(self, statement: str, /, **values: Scalar) -> DataFrame:
         """The statement over the rows that are live now, with each ``:name`` in it bound to one of the values.
 
-        Values are never read as SQL. Use the result right away: its files may go with the second load from now.
+        Values are never read as SQL. Anything but a query, DESCRIBE, SHOW or EXPLAIN is a ``ParseException``. Use the
+        result right away: its files may go with the second load from now.
         """
         with self._lock:
-            self._catch_up()
-            return self._database.spark.sql(statement, args=values)
+            self.catch_up()
+            return self._database.spark.sql(_only_reading(statement), args=values)
 
-    def _catch_up(self) -> None:
+    def catch_up(self) -> None:
         """Name the tables that are new or have been loaded since. The others cost no call to the catalog."""
-        for table in self._warehouse.tables():
-            # The number is taken first, so a load that comes in between is noticed the next time.
-            number = table.versions.highest()
-            if self._named_versions.get(table.spec.name) != number:
-                self._database.declare(table)
-                self._named_versions[table.spec.name] = number
+        with self._lock:
+            for table in self._warehouse.tables():
+                # The number is taken first, so a load that comes in between is noticed the next time.
+                number = table.versions.highest()
+                if self._named_versions.get(table.spec.name) != number:
+                    self._database.declare(table)
+                    self._named_versions[table.spec.name] = number

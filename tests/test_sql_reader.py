@@ -3,6 +3,7 @@
 from concurrent.futures import ThreadPoolExecutor
 
 import pytest
+from pyspark.errors import ParseException
 
 from citewell.plans.serving.publish import KEYWORD_LABEL, RECOMMENDATIONS
 from citewell.plans.serving.reader import SqlReader
@@ -58,6 +59,29 @@ def test_values_are_bound_and_never_read_as_sql(reader, load_elsewhere):
     assert rows(found) == [(day(2), awkward)]
 
 
+def test_no_statement_can_change_a_table_or_its_name(reader, load_elsewhere):
+    load_elsewhere(NOTES, (day(1), "first"), (day(2), "second"))
+    overwrite = "INSERT OVERWRITE reading_files.notes SELECT 'x', 'y', DATE '2025-11-01'"
+    for statement in (
+        overwrite,
+        f"WITH one AS (SELECT 1) {overwrite}",
+        f"FROM range(1) {overwrite}",
+        f"SELECT 1); {overwrite}; (SELECT 1",
+        f"SHOW TABLES; {overwrite}",
+        f"BEGIN {overwrite}; END",
+        "EXECUTE IMMEDIATE 'DROP VIEW notes'",
+        "DROP VIEW notes",
+        "USE default",
+    ):
+        with pytest.raises(ParseException):
+            reader.sql(statement)
+    reader.sql(f"EXPLAIN {overwrite}").collect()
+
+    for ending in (" ;\n", " -- newest first"):
+        ordered = reader.sql(f"-- all notes\nWITH own AS (TABLE notes) SELECT note FROM own ORDER BY run DESC{ending}")
+        assert [row.note for row in ordered.collect()] == ["second", "first"]
+
+
 def test_threads_name_only_a_loaded_table_again_and_only_once(reader, load_elsewhere, monkeypatch):
     reader.sql("SELECT 1")
     load_elsewhere(NOTES, (day(1), "first"))
