@@ -3,10 +3,13 @@
 from pyspark.sql import DataFrame
 
 from citewell.functions.sql import measures
-from citewell.sources.scratch import discard, materialize
+from citewell.session import overridden
+from citewell.sources.scratch import discard, materialize, materialize_by
 
-# Steps of one pass run as one query, which shuffles the adjacency lists once for all of them.
+# Steps of one pass run as one query.
 _STEPS_PER_PASS = 8
+# Without this, Spark sorts the buckets of the adjacency lists again in every step.
+_TRUST_SORTED_BUCKETS = {"spark.sql.legacy.bucketedTableScan.outputOrdering": "true"}
 
 
 def _push(state: DataFrame, adjacency: DataFrame, damping: float, threshold: float) -> DataFrame:
@@ -43,19 +46,21 @@ def pagerank(
     Nodes without edges spread their rank evenly. That only scales the solution of x = 1 + d A x, so
     this system is solved and scaled at the end. It is solved by pushing residuals (Andersen, Chung
     and Lang, 2006): once none is above t, every node lacks at most the fraction t of its score.
-    Settled nodes send nothing, so the steps get cheaper as they go.
+    Settled nodes send nothing, so the steps get cheaper as they go. The edges are shuffled only once.
     """
     threshold = tolerance / (1 + tolerance)
     # A node is its own first receiver; that row carries its state on to the next step.
-    adjacency = materialize(
+    adjacency = materialize_by(
         nodes.selectExpr("node", "bigint(NULL) AS target")
         .union(edges.select("source", "target"))
         .groupBy("node")
-        .agg(*measures(receivers="concat(array(node), collect_list(target))"))
+        .agg(*measures(receivers="concat(array(node), collect_list(target))")),
+        "node",
     )
     state, unsettled = adjacency.selectExpr("node", "0D AS score", "1D AS residual"), True
     while unsettled:
-        previous, state = state, materialize(_pass(state, adjacency, damping, threshold / 2))
+        with overridden(nodes.sparkSession, _TRUST_SORTED_BUCKETS):
+            previous, state = state, materialize(_pass(state, adjacency, damping, threshold / 2))
         unsettled = not state.where(f"residual > {threshold}D").isEmpty()
         discard(previous)
     discard(adjacency)

@@ -37,14 +37,32 @@ def new_folder(spark: SparkSession, label: str) -> Location:
         return (Location(spark, _application_folders[application]) / label).unique()
 
 
+def _kept_in(folder: Location, stored: DataFrame) -> DataFrame:
+    with _lock:
+        _frame_folders[stored] = folder
+    return stored
+
+
 def materialize(frame: DataFrame) -> DataFrame:
     """Compute the frame now and return it as read from shared storage."""
     folder = new_folder(frame.sparkSession, "step")
     frame.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False).parquet(folder.path)
-    stored = frame.sparkSession.read.schema(frame.schema).parquet(folder.path)
-    with _lock:
-        _frame_folders[stored] = folder
-    return stored
+    return _kept_in(folder, frame.sparkSession.read.schema(frame.schema).parquet(folder.path))
+
+
+def materialize_by(frame: DataFrame, key: str) -> DataFrame:
+    """``materialize`` into one sorted bucket per shuffle partition, so that no join on the key shuffles it again.
+
+    Spark takes buckets only from a table's declaration. The table has a name just long enough to be opened.
+    """
+    spark, folder = frame.sparkSession, new_folder(frame.sparkSession, "step")
+    name, buckets = folder.name.replace("-", "_"), int(spark.conf.get("spark.sql.shuffle.partitions"))
+    writer = frame.repartition(buckets, key).write.bucketBy(buckets, key).sortBy(key)
+    writer.saveAsTable(name, format="parquet", path=folder.uri())
+    try:
+        return _kept_in(folder, spark.table(name))
+    finally:
+        spark.sql(f"DROP TABLE {name}")
 
 
 def discard(*frames: DataFrame) -> None:

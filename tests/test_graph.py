@@ -7,10 +7,12 @@ from itertools import accumulate
 import numpy as np
 import pytest
 
+from citewell.operators.graph import pagerank
 from citewell.operators.graph.components import connected_components
 from citewell.operators.graph.distances import distances_to
 from citewell.plans.citations.graph import citation_graph, linked_groups, reach_of_most_cited, standing
 from citewell.session import overridden
+from citewell.sources.scratch import materialize
 from tests.builders import frame, url, work
 from tests.checks import assert_same_rows, rows
 
@@ -72,6 +74,22 @@ def test_every_pagerank_is_within_a_thousandth_of_the_solution(graph):
     }
 
 
+def test_a_graph_too_large_to_broadcast_has_only_its_flows_shuffled_and_sorted(spark, graph, monkeypatch):
+    expected, plans = rows(pagerank.pagerank(*graph, tolerance=0.5)), []
+
+    def recorded(step):
+        plans.append(step._jdf.queryExecution().executedPlan().toString())
+        return materialize(step)
+
+    monkeypatch.setattr(pagerank, "materialize", recorded)
+    with overridden(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        assert_same_rows(rows(pagerank.pagerank(*graph, tolerance=0.5)), expected)
+
+    steps = plans[0].count("SortMergeJoin")
+    assert 0 < plans[0].count("Exchange") <= steps + 1 and plans[0].count("Sort [") <= steps
+    assert not [table for table in spark.catalog.listTables() if table.name.startswith("step_")]
+
+
 def test_groups_are_named_by_their_smallest_id_as_text(graph):
     expected = [(url(n), min(map(url, group)), len(group)) for group in groups(citations()) for n in group]
     assert_same_rows(rows(linked_groups(graph)), expected)
