@@ -68,7 +68,7 @@ def describe_columns(database: Database, tables: Sequence[TableSpec] = WAREHOUSE
     return reduce(DataFrame.union, (_profile(database, spec) for spec in tables))
 
 
-def _in_named_warehouse(spark: SparkSession, job: Callable[[Warehouse, str], DataFrame]) -> DataFrame:
+def in_named_warehouse(spark: SparkSession, job: Callable[[Warehouse, str], DataFrame]) -> DataFrame:
     """The few rows that a job gives on a one-off warehouse and database, taken before their names go again."""
     warehouse = Warehouse.scratch(spark)
     try:
@@ -86,7 +86,7 @@ def warehouse_sql_run(spark: SparkSession, data_dir: str) -> DataFrame:
         publish_from_names(warehouse, database)
         return describe_columns(database)
 
-    return _in_named_warehouse(spark, job)
+    return in_named_warehouse(spark, job)
 
 
 def sql_report_lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -97,4 +97,4 @@ def sql_report_lines(spark: SparkSession, data_dir: str) -> DataFrame:
         load_warehouse(Inputs(spark, data_dir), warehouse, name)
         return spark.table(database.view(REPORT_LINES))
 
-    return _in_named_warehouse(spark, job)
+    return in_named_warehouse(spark, job)

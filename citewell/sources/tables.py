@@ -27,6 +27,8 @@ MERGE_AT = 8
 
 # A table without a partition column gets a single partition, so that a load without rows leaves none.
 _SOLE_PARTITION = "content"
+# The levels of a table's paths are read as columns of these names.
+PATH_COLUMNS = frozenset({"load", _SOLE_PARTITION, "bucket"})
 _DECLARATION = "_declaration.json"
 # The only changes of type that a load makes, as (given, declared).
 _WIDENINGS = {*combinations(("tinyint", "smallint", "int", "bigint"), 2), ("float", "double")}
