@@ -54,44 +54,56 @@ RECOMMENDATIONS = TableSpec(
 SERVING_TABLES = (SERVING_MAIN, SERVING_TYPE, RECOMMENDATIONS)
 
 
-def refresh_main(warehouse: Warehouse, source: Database | None = None) -> None:
-    """Rebuild the main table: each snapshot with its growth and its busiest recent field."""
-    read = (source or warehouse).read
-    top_field = first_per_group(read(META_RECENT_FIELD), ["execution_date"], ["count DESC", "field"]).selectExpr(
+def main_rows(source: Warehouse | Database) -> DataFrame:
+    """Each snapshot with its growth and its busiest recent field."""
+    top_field = first_per_group(source.read(META_RECENT_FIELD), ["execution_date"], ["count DESC", "field"]).selectExpr(
         "execution_date",
         "domain AS top_field_domain",
         "field AS top_field",
         "count AS top_field_count",
     )
     # The unpartitioned window sees one row per run date.
-    sizes = read(META_MAIN).selectExpr(
+    sizes = source.read(META_MAIN).selectExpr(
         "*", "coalesce(total - lag(total) OVER (ORDER BY execution_date), 0) AS total_diff"
     )
-    warehouse.table(SERVING_MAIN).replace(sizes.join(top_field, "execution_date", "left"))
+    return sizes.join(top_field, "execution_date", "left")
 
 
-def refresh_types(warehouse: Warehouse, source: Database | None = None) -> None:
-    """Rebuild the type table: the leading types of each snapshot, and the sum of the rest."""
-    types = (source or warehouse).read(META_TYPE).selectExpr("*", f"{sum_of(OTHER_TYPES)} AS others")
-    warehouse.table(SERVING_TYPE).replace(types)
+def type_rows(source: Warehouse | Database) -> DataFrame:
+    """The types of each snapshot, with the sum of all but the leading ones."""
+    return source.read(META_TYPE).selectExpr("*", f"{sum_of(OTHER_TYPES)} AS others")
 
 
-def refresh_recommendations(warehouse: Warehouse, run_dates: Sequence[date], source: Database | None = None) -> None:
-    """Replace these run dates' recommendations with the distinct rows of their three sources."""
+def recommendation_rows(source: Warehouse | Database, run_dates: Sequence[date]) -> DataFrame:
+    """The distinct highlights, keyword picks and most cited works of these run dates."""
 
     def labelled(rows: DataFrame, url: str, label: str, keyword: str = "string(NULL)") -> DataFrame:
         return rows.selectExpr(
             "execution_date", "title", f"{url} AS url", f"'{label}' AS type", f"{keyword} AS keyword"
         )
 
-    read = (source or warehouse).read
-    highlights = read(HIGHLIGHT, run_dates).where(f"{IMPACT} > 0")
+    highlights = source.read(HIGHLIGHT, run_dates).where(f"{IMPACT} > 0")
     united = (
         labelled(highlights, "work_url", HIGHLIGHT_LABEL)
-        .union(labelled(read(TITLE_KEYWORD, run_dates), "doi", KEYWORD_LABEL, "keyword"))
-        .union(labelled(read(REF_WORK, run_dates), "doi", CITED_LABEL))
+        .union(labelled(source.read(TITLE_KEYWORD, run_dates), "doi", KEYWORD_LABEL, "keyword"))
+        .union(labelled(source.read(REF_WORK, run_dates), "doi", CITED_LABEL))
     )
-    warehouse.table(RECOMMENDATIONS).replace_partitions(united.distinct(), run_dates)
+    return united.distinct()
+
+
+def refresh_main(warehouse: Warehouse, source: Database | None = None) -> None:
+    """Rebuild the main table."""
+    warehouse.table(SERVING_MAIN).replace(main_rows(source or warehouse))
+
+
+def refresh_types(warehouse: Warehouse, source: Database | None = None) -> None:
+    """Rebuild the type table."""
+    warehouse.table(SERVING_TYPE).replace(type_rows(source or warehouse))
+
+
+def refresh_recommendations(warehouse: Warehouse, run_dates: Sequence[date], source: Database | None = None) -> None:
+    """Replace the recommendations of these run dates."""
+    warehouse.table(RECOMMENDATIONS).replace_partitions(recommendation_rows(source or warehouse, run_dates), run_dates)
 
 
 def refresh_serving_tables(warehouse: Warehouse, run_dates: Sequence[date], source: Database | None = None) -> None:
@@ -106,18 +118,21 @@ def refresh_serving_tables(warehouse: Warehouse, run_dates: Sequence[date], sour
     )
 
 
-def run_publishing(
-    warehouse: Warehouse, run_dates: Sequence[date] | None = None
-) -> tuple[list[date], list[date]]:
-    """Publish the run dates for which both batches have finished; return (published, waiting).
+def readiness(warehouse: Warehouse, run_dates: Sequence[date] | None = None) -> tuple[list[date], list[date]]:
+    """The run dates for which both batches have finished, and those that still wait for one.
 
-    Without run dates, all those are tried for which either batch has finished.
+    Without run dates, all those are looked at for which either batch has finished.
     """
     counted_dates = finished_dates(warehouse, COUNTING)
     recommended_dates = finished_dates(warehouse, RECOMMENDING)
     wanted = counted_dates | recommended_dates if run_dates is None else set(run_dates)
     ready = sorted(wanted & counted_dates & recommended_dates)
-    waiting = sorted(wanted.difference(ready))
+    return ready, sorted(wanted.difference(ready))
+
+
+def run_publishing(warehouse: Warehouse, run_dates: Sequence[date] | None = None) -> tuple[list[date], list[date]]:
+    """Publish those of the run dates, or of all, for which both batches have finished; return (published, waiting)."""
+    ready, waiting = readiness(warehouse, run_dates)
     for run_date in waiting:
         log.info("run %s waits for an unfinished batch", run_date)
 
@@ -128,6 +143,17 @@ def run_publishing(
     return ready, waiting
 
 
+def run_both_batches(inputs: Inputs, warehouse: Warehouse) -> None:
+    """Recommend and count for every run date, side by side."""
+    run_branches(
+        warehouse.spark,
+        {
+            RECOMMENDING: lambda: recommend_from_records(inputs, warehouse),
+            COUNTING: lambda: run_snapshots(inputs, warehouse),
+        },
+    )
+
+
 def publish_main(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count every run date and return the main serving table."""
     warehouse = counted(spark, data_dir, META_MAIN, META_RECENT_FIELD)
@@ -153,13 +179,7 @@ def publish_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
 def publish_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run both batches and publish; tell for each run date what is served, or that it waits."""
     inputs, warehouse = Inputs(spark, data_dir), Warehouse.scratch(spark)
-    run_branches(
-        spark,
-        {
-            RECOMMENDING: lambda: recommend_from_records(inputs, warehouse),
-            COUNTING: lambda: run_snapshots(inputs, warehouse),
-        },
-    )
+    run_both_batches(inputs, warehouse)
     published, waiting = run_publishing(warehouse)
 
     def with_status(run_dates: list[date], status: str) -> DataFrame:
