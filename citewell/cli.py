@@ -23,8 +23,10 @@ from citewell.plans.daily import DailyRun
 from citewell.plans.recommend.random_picks import random_card
 from citewell.plans.recommend.run import Refinements, run_recommendations
 from citewell.plans.serving import reports
+from citewell.plans.serving.derived import Derivation, derive_tables
+from citewell.plans.serving.freshness import freshness, publish_changes
 from citewell.plans.serving.presses import answer_press, serve_presses
-from citewell.plans.serving.publish import run_publishing
+from citewell.plans.serving.publish import readiness, run_publishing
 from citewell.plans.serving.reader import SqlReader
 from citewell.plans.serving.views import declare_reports
 from citewell.plans.snapshots.run import run_snapshots
@@ -38,7 +40,7 @@ from citewell.sources.day_files import files_of_runs
 from citewell.sources.files import Location
 from citewell.sources.inputs import FILES_PER_BATCH, Inputs
 from citewell.sources.repairs import Repairs
-from citewell.sources.scratch import release_scratch
+from citewell.sources.scratch import materialize, release_scratch
 from citewell.sources.tables import Warehouse
 from citewell.streaming.citations import follow_citations
 from citewell.streaming.deliveries import follow_deliveries
@@ -178,10 +180,25 @@ def snapshot(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def publish(spark: SparkSession, args: argparse.Namespace) -> int:
     """Refresh the serving tables for the run dates whose two batches have finished."""
-    _, waiting = run_publishing(Warehouse(spark, args.warehouse), args.dates)
+    warehouse = Warehouse(spark, args.warehouse)
+    _, waiting = readiness(warehouse, args.dates)
+    (publish_changes if args.only_changes else run_publishing)(warehouse, args.dates)
     return INCOMPLETE if waiting else 0
 
 
+def status(spark: SparkSession, args: argparse.Namespace) -> int:
+    """Print the run dates of each serving table that are stale, unpublished or waiting, as JSON lines."""
+    behind = materialize(freshness(Warehouse(spark, args.warehouse)).where("status <> 'current'"))
+    _print_lines(behind.orderBy("execution_date", "table_name"))
+    return 0 if behind.isEmpty() else INCOMPLETE
+
+
+def derive(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Store what the SELECT statement in each <name>.sql file gives as the table of that name."""
+    derivations = [Derivation.from_file(Location(spark, file)) for file in args.files]
+    derive_tables(Warehouse(spark, args.warehouse), derivations, args.dates, args.database)
+
+
 def report(spark: SparkSession, args: argparse.Namespace) -> None:
     """Print one of the chat bot's reports as JSON lines."""
     chosen = _REPORTS[args.name]
@@ -314,7 +331,8 @@ def build_parser() -> argparse.ArgumentParser:
 
     add(recommend, "--data", "--warehouse", "--dates", "--landing", "--repairs", *_REFINEMENTS)
     add(snapshot, "--data", "--warehouse", "--dates", "--field-map")
-    add(publish, "--warehouse", "--dates")
+    add(status, "--warehouse")
+    add(derive, "--warehouse", "--dates", "--database").add_argument("files", nargs="+", help="in the order to run in")
     add(report, "--warehouse").add_argument("name", choices=_REPORTS)
     add(train, "--data", "--warehouse").add_argument("name", choices=_MODELS)
     add(random, "--data", "--seed")
@@ -325,6 +343,9 @@ def build_parser() -> argparse.ArgumentParser:
     add(compact, "--warehouse").add_argument("tables", nargs="*", help="names of tables")
     add(unused, "--warehouse")
 
+    command = add(publish, "--warehouse", "--dates")
+    command.add_argument("--only-changes", action="store_true", help="load only the tables and dates whose rows change")
+
     command = add(sql, "--warehouse", "--database")
     command.add_argument("statement")
     command.add_argument(

@@ -34,7 +34,7 @@ def stored(warehouse) -> tuple:
 
 
 def test_the_commands_carry_a_day_from_the_catalog_to_a_report(
-    command, data, stored, sample_dir, tmp_path, capsys
+    command, data, stored, warehouse, sample_dir, tmp_path, capsys
 ):
     dates, landing = ("--dates", day(14)), ("--landing", tmp_path / "landing")
     assert command("snapshot", *data, *stored) == 0
@@ -47,6 +47,26 @@ def test_the_commands_carry_a_day_from_the_catalog_to_a_report(
     (expected,) = spec_rows(sample_dir, "report_main")
     assert json.loads(capsys.readouterr().out)["total"] == expected[1]
 
+    def behind() -> list[tuple[str, str]]:
+        assert command("status", *stored) == cli.INCOMPLETE
+        lines = map(json.loads, capsys.readouterr().out.splitlines())
+        return [(line["table_name"], line["status"]) for line in lines if line["execution_date"] == str(day(14))]
+
+    warehouse.table(REF_WORK).clear([day(14)])
+    assert behind() == [("serving_recommendations", "stale")]
+    assert command("publish", *stored, *dates, "--only-changes") == 0
+    assert behind() == []
+
+
+def test_statement_files_become_tables_of_their_names(spark, command, stored, warehouse, tmp_path):
+    warehouse.table(TableSpec("numbers", "id bigint")).append(spark.range(5))
+    (squares := tmp_path / "squares.sql").write_text("-- One row per number.\nSELECT id * id AS square FROM numbers;\n")
+    (total := tmp_path / "total.sql").write_text("SELECT sum(square) AS total FROM squares")
+    command("derive", squares, total, *stored, "--database", "scripted")
+    found = rows(spark.table("scripted.total"))
+    warehouse.detach()
+    assert found == [(30,)]
+
 
 def test_a_strict_ingest_takes_only_whole_runs(command, data, stored, warehouse):
     with pytest.raises(RunRefused):
