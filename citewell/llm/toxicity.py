@@ -10,6 +10,7 @@ Spark counts the terms of the labelled texts and picks those worth a feature. Th
 machine is fitted on one bit per feature and text.
 """
 
+import math
 from collections.abc import Iterable, Iterator
 from functools import partial
 from typing import NamedTuple
@@ -27,7 +28,7 @@ from citewell.llm.factorization import Machine, Schedule, fit_machine
 from citewell.llm.samples import SampleBound, draw_rows
 from citewell.llm.steps import computed_once, store
 from citewell.llm.words import Words
-from citewell.sources.control import distinct_values
+from citewell.sources.control import collect_small, distinct_values
 from citewell.sources.scratch import discard
 
 BEGINNING_BYTES = (4, 5, 6, 7, 8)
@@ -151,27 +152,38 @@ def _pack_features(slots: pa.Array, batches: Iterable[pa.RecordBatch]) -> Iterat
         yield pa.record_batch({"bits": [row.tobytes() for row in bits], "label": piece["label"]})
 
 
+def _log_odds(labelled: DataFrame) -> float:
+    """Those of label 1, with one row of each label added so that they are finite."""
+    counts = dict(collect_small(labelled.groupBy("label").count()))
+    return math.log((counts.get(1, 0) + 1) / (counts.get(0, 0) + 1))
+
+
 def train_toxicity_model(
     docs: DataFrame, labels: DataFrame, capacity: Capacity = Capacity(), schedule: Schedule = Schedule()
 ) -> ToxicityModel:
     """Fit the model to the whole texts of ``docs`` that ``labels`` (``doc_id``, ``toxic``) marks 0 or 1.
 
-    It learns from a uniform sample of at most ``capacity.rows`` labelled rows, and is the same however they are
-    ordered or split. Any other label, and one without a document, is passed over. A repeated row or label counts
-    each time, so conflicting labels pull a text's score towards the middle. With nothing to learn from, the model
-    scores every text 0.5.
+    It learns from at most ``capacity.rows`` labelled rows, and is the same however they are ordered or split. Each
+    label offers up to that many, so a rare one keeps about half of its rows or more, however many the other has.
+    The bias then gives back the odds that this draw has added (Prentice and Pyke, 1979).
+
+    Any other label, and one without a document, is passed over. A repeated row or label counts each time, so
+    conflicting labels pull a text's score towards the middle. With nothing to learn from, every text scores 0.5.
     """
     labelled = labels.where("toxic IN (0, 1)").selectExpr("doc_id", "int(toxic) AS label")
-    drawn = draw_rows(labelled, SampleBound(capacity.rows), balanced=False).orderBy("draw", "label").limit(capacity.rows)
+    offered = draw_rows(labelled, SampleBound(2 * capacity.rows), balanced=True)
+    drawn = store(offered.orderBy("draw", "label").limit(capacity.rows))
+    added_odds = _log_odds(drawn) - _log_odds(labelled)
     stored = store(docs.select("doc_id", "text").join(F.broadcast(drawn), "doc_id").select("text", "label"))
     sample = on_all_cores(stored)
 
     slots = _choose_slots(sample, capacity)
     features = store(sample.mapInArrow(partial(_pack_features, slots), "bits binary, label int"))
     rows = features.orderBy(F.xxhash64("bits"), "bits", "label").limit(capacity.rows).toArrow()
-    discard(stored, features)
+    discard(drawn, stored, features)
     bits = Strings.of(rows["bits"].combine_chunks()).data.reshape(len(rows), (len(slots) + 7) // 8)
-    return ToxicityModel(slots, fit_machine(bits, rows["label"].to_numpy().astype(np.float32), len(slots), schedule))
+    machine = fit_machine(bits, rows["label"].to_numpy().astype(np.float32), len(slots), schedule)
+    return ToxicityModel(slots, machine._replace(bias=machine.bias - added_odds) if len(rows) else machine)
 
 
 def _scores(model: ToxicityModel, texts: pa.Array) -> pa.Array:

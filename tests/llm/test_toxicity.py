@@ -128,6 +128,19 @@ def test_a_word_that_long_clean_texts_have_by_chance_counts_only_where_it_is_den
     assert max(abs(score - answers[doc_id]) for doc_id, score in held_out) < 0.2
 
 
+def test_a_rare_label_is_learned_from_a_small_sample_and_keeps_its_odds(spark):
+    cases = [("what a day", 0)] * 19_940 + [("what a blork", 1)] * 60
+    labels, capacity = table(spark, enumerate(toxic for _, toxic in cases), LABELS), Capacity(rows=600)
+
+    def scores(training: list[str], *asked: str) -> list[float]:
+        model = train_toxicity_model(documents(spark, enumerate(training)), labels, capacity)
+        return [score for _, score in rows(score_toxicity(documents(spark, enumerate(asked)), model), "doc_id", "score")]
+
+    insult, harmless = scores([text for text, _ in cases], "what a blork", "what a day")
+    assert insult > 0.7 and harmless < 0.001
+    assert scores(["all alike"] * len(cases), "all alike") == [pytest.approx(60 / 20_000, rel=0.2)]
+
+
 def test_empty_tables(spark):
     model = train_toxicity_model(documents(spark, []), table(spark, [], LABELS))
     assert rows(score_toxicity(documents(spark, [(1, "text"), (2, None)]), model), "score") == [(0.5,), (0.5,)]
