@@ -8,10 +8,18 @@ from citewell.sources.scratch import discard, materialize, materialize_by
 
 # Steps of one pass run as one query.
 _STEPS_PER_PASS = 8
+_EDGES_WORTH_A_BUCKET = 50_000
 # Without this, Spark sorts the buckets of the adjacency lists again in every step.
 _TRUST_SORTED_BUCKETS = {"spark.sql.legacy.bucketedTableScan.outputOrdering": "true"}
 
 
+def _bucket_count(edges: DataFrame) -> int:
+    """One bucket per shuffle partition, unless the graph is so small that so many files cost more than a shuffle."""
+    spark = edges.sparkSession
+    worthwhile = max(edges.count() // _EDGES_WORTH_A_BUCKET, spark.sparkContext.defaultParallelism)
+    return min(worthwhile, int(spark.conf.get("spark.sql.shuffle.partitions")))
+
+
 def _push(state: DataFrame, adjacency: DataFrame, damping: float, threshold: float) -> DataFrame:
     """Let every node with a residual above the threshold book it and hand it on."""
     flows = state.join(adjacency, "node").selectExpr(
@@ -46,7 +54,7 @@ def pagerank(
     Nodes without edges spread their rank evenly. That only scales the solution of x = 1 + d A x, so
     this system is solved and scaled at the end. It is solved by pushing residuals (Andersen, Chung
     and Lang, 2006): once none is above t, every node lacks at most the fraction t of its score.
-    Settled nodes send nothing, so the steps get cheaper as they go. The edges are shuffled only once.
+    Settled nodes send nothing, so the steps get cheaper as they go. A large graph's edges are shuffled only once.
     """
     threshold = tolerance / (1 + tolerance)
     # A node is its own first receiver; that row carries its state on to the next step.
@@ -56,6 +64,7 @@ def pagerank(
         .groupBy("node")
         .agg(*measures(receivers="concat(array(node), collect_list(target))")),
         "node",
+        _bucket_count(edges),
     )
     state, unsettled = adjacency.selectExpr("node", "0D AS score", "1D AS residual"), True
     while unsettled:

@@ -50,13 +50,13 @@ def materialize(frame: DataFrame) -> DataFrame:
     return _kept_in(folder, frame.sparkSession.read.schema(frame.schema).parquet(folder.path))
 
 
-def materialize_by(frame: DataFrame, key: str) -> DataFrame:
-    """``materialize`` into one sorted bucket per shuffle partition, so that no join on the key shuffles it again.
+def materialize_by(frame: DataFrame, key: str, buckets: int) -> DataFrame:
+    """``materialize`` into sorted buckets. With one per shuffle partition, no join on the key shuffles them again.
 
     Spark takes buckets only from a table's declaration. The table has a name just long enough to be opened.
     """
     spark, folder = frame.sparkSession, new_folder(frame.sparkSession, "step")
-    name, buckets = folder.name.replace("-", "_"), int(spark.conf.get("spark.sql.shuffle.partitions"))
+    name = folder.name.replace("-", "_")
     writer = frame.repartition(buckets, key).write.bucketBy(buckets, key).sortBy(key)
     writer.saveAsTable(name, format="parquet", path=folder.uri())
     try:

@@ -82,6 +82,7 @@ def test_a_graph_too_large_to_broadcast_has_only_its_flows_shuffled_and_sorted(s
         return materialize(step)
 
     monkeypatch.setattr(pagerank, "materialize", recorded)
+    monkeypatch.setattr(pagerank, "_EDGES_WORTH_A_BUCKET", 1)
     with overridden(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
         assert_same_rows(rows(pagerank.pagerank(*graph, tolerance=0.5)), expected)
 
