@@ -83,7 +83,7 @@ _OPTIONS = {
     "--look-up": {"action": "store_true", "help": "let look-up replies take precedence over the catalog"},
     "--database": {"help": "database for the tables' names; the current one if left out"},
     "--interval": {"help": "keep running, e.g. '1 minute'"},
-    "--files-per-batch": {"type": int, "default": FILES_PER_BATCH, "help": "most files in a micro-batch"},
+    "--files-per-batch": {"type": int, "help": "most files in a micro-batch"},
     "--seed": {"type": int, "help": "seed of the random draws"},
 }
 _REFINEMENTS = ("--detect-language", "--any-inflection", "--use-index", "--look-up")
@@ -267,7 +267,8 @@ def follow(spark: SparkSession, args: argparse.Namespace) -> None:
     (table, start), inputs = _STREAMS[args.name], Inputs(spark, args.data)
     if start is follow_titles:
         start = partial(start, inflection=inputs.inflection)
-    start(inputs.stream(table, args.files_per_batch), Warehouse(spark, args.warehouse), args.interval).awaitTermination()
+    files_per_batch = FILES_PER_BATCH if args.files_per_batch is None else args.files_per_batch
+    start(inputs.stream(table, files_per_batch), Warehouse(spark, args.warehouse), args.interval).awaitTermination()
 
 
 def watch(spark: SparkSession, args: argparse.Namespace) -> None:

@@ -1,7 +1,7 @@
 """A Spark session with the settings that suit these jobs."""
 
 from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -47,3 +47,8 @@ def overridden(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[Non
                 spark.conf.unset(name)
             else:
                 spark.conf.set(name, value)
+
+
+def by_default(spark: SparkSession, settings: Mapping[str, str]) -> AbstractContextManager[None]:
+    """``overridden`` for those of the settings that the caller has not chosen."""
+    return overridden(spark, {name: value for name, value in settings.items() if not spark.conf.get(name, None)})

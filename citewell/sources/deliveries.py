@@ -6,20 +6,23 @@ zero, which therefore counts as absent here; ``citewell.plans.collection.validat
 """
 
 from collections.abc import Collection
+from contextlib import AbstractContextManager
 from datetime import date
 
 from pyspark.sql import DataFrame
 
 from citewell.functions.dates import iso_date
+from citewell.session import by_default
 from citewell.sources.day_files import RUN_FOLDER, run_folders
 from citewell.sources.files import Location
-from citewell.sources.inputs import FILES_PER_BATCH
 
 _FILE = "path string, modificationTime timestamp, length bigint, content binary"
 # Recursion keeps Spark from taking folder names for columns. A file may be set aside between listing and reading.
 _OPTIONS = {"pathGlobFilter": "*.json", "recursiveFileLookup": True, "ignoreMissingFiles": True}
 # By default a stream would skip a file that is copied in with a time of more than a week ago.
 _ANY_AGE = "36500d"
+# Every batch costs several table loads, however little it holds, and most day files are tiny.
+_BYTES_PER_BATCH = 256 << 20
 
 
 def _as_uploads(files: DataFrame) -> DataFrame:
@@ -41,9 +44,26 @@ class Deliveries:
     def run_dates(self) -> set[date]:
         return set(run_folders(self.landing).values())
 
-    def stream(self, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
-        """Every file once, oldest first. One that is written again under its name does not come a second time."""
-        reader = self.landing.spark.readStream.options(maxFilesPerTrigger=files_per_batch, maxFileAge=_ANY_AGE)
+    def as_small_files(self) -> AbstractContextManager[None]:
+        """A block whose tasks take many files each. By default Spark lists one path per task, and reads at most 32."""
+        spark = self.landing.spark
+        return by_default(
+            spark,
+            {
+                "spark.sql.files.openCostInBytes": "32k",
+                "spark.sql.sources.ignoreDataLocality": "true",
+                "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(spark.sparkContext.defaultParallelism),
+            },
+        )
+
+    def stream(self, files_per_batch: int | None = None) -> DataFrame:
+        """Every file once, oldest first. One that is written again under its name does not come a second time.
+
+        Batches are limited by their bytes, unless a number of files is given.
+        """
+        by_bytes = {"maxBytesPerTrigger": _BYTES_PER_BATCH}
+        limit = by_bytes if files_per_batch is None else {"maxFilesPerTrigger": files_per_batch}
+        reader = self.landing.spark.readStream.options(maxFileAge=_ANY_AGE, **limit)
         return _as_uploads(reader.load(f"{self.landing}/*????-??-??", "binaryFile", _FILE, **_OPTIONS))
 
     def read(self, run_dates: Collection[date], since: int | None = None) -> DataFrame:

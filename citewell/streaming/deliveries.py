@@ -19,7 +19,6 @@ from citewell.sources.control import collect_small
 from citewell.sources.day_files import FILE_KEY
 from citewell.sources.deliveries import Deliveries
 from citewell.sources.files import Location
-from citewell.sources.inputs import FILES_PER_BATCH
 from citewell.sources.scratch import discard, materialize
 from citewell.sources.tables import Warehouse
 from citewell.streaming.runner import follow
@@ -39,6 +38,11 @@ def revise_deliveries(warehouse: Warehouse, landing: Location, run_dates: Iterab
     run_dates = present if run_dates is None else present.intersection(run_dates)
     if not run_dates:
         return 0
+    with deliveries.as_small_files():
+        return _revise(warehouse, deliveries, run_dates)
+
+
+def _revise(warehouse: Warehouse, deliveries: Deliveries, run_dates: set[date]) -> int:
     listed = deliveries.read(run_dates).groupBy(FILE_KEY).agg(*measures(listed_id="max(upload_id)"))
     known = warehouse.read(CURRENT_DELIVERIES, run_dates)
     outdated = materialize(known.join(listed, FILE_KEY, "full").where("NOT upload_id <=> listed_id"))
@@ -54,21 +58,23 @@ def revise_deliveries(warehouse: Warehouse, landing: Location, run_dates: Iterab
 
 
 def follow_deliveries(
-    landing: Location, warehouse: Warehouse, interval: str | None = None, files_per_batch: int = FILES_PER_BATCH
+    landing: Location, warehouse: Warehouse, interval: str | None = None, files_per_batch: int | None = None
 ) -> StreamingQuery:
     """Bring the records and the quarantine in step with a landing folder, and with an ``interval`` keep them so.
 
     The call returns once the waiting files are loaded and all runs are revised. From then on a run is revised whenever
     it gets a new file.
     """
-    start = partial(follow, Deliveries(landing).stream(files_per_batch), warehouse, CURRENT_DELIVERIES.name)
+    deliveries = Deliveries(landing)
     load = partial(load_uploads, listing=CURRENT_DELIVERIES)
 
     def load_and_revise(warehouse: Warehouse, batch: DataFrame) -> None:
         revise_deliveries(warehouse, landing, load(warehouse, batch))
 
-    # A revision would take all waiting files at once, so they are first loaded batch by batch.
-    backlog = start(load)
-    backlog.awaitTermination()
-    revise_deliveries(warehouse, landing)
-    return start(load_and_revise, interval) if interval else backlog
+    with deliveries.as_small_files():
+        start = partial(follow, deliveries.stream(files_per_batch), warehouse, CURRENT_DELIVERIES.name)
+        # A revision would take all waiting files at once, so they are first loaded batch by batch.
+        backlog = start(load)
+        backlog.awaitTermination()
+        revise_deliveries(warehouse, landing)
+        return start(load_and_revise, interval) if interval else backlog

@@ -5,7 +5,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from citewell.session import STATE_ON_DISK, overridden
+from citewell.session import STATE_ON_DISK, by_default
 from citewell.sources.tables import Warehouse
 
 
@@ -30,7 +30,5 @@ def follow(
         .foreachBatch(load_batch)
     )
     # A stream keeps the settings that it starts with. Those that the caller has chosen stand.
-    spark = stream.sparkSession
-    unset = {setting: value for setting, value in STATE_ON_DISK.items() if not spark.conf.get(setting, None)}
-    with overridden(spark, unset):
+    with by_default(stream.sparkSession, STATE_ON_DISK):
         return writer.start()
