@@ -3,145 +3,137 @@
 Each document's terms are ordered from rare to common, and the part of its vector from a term
 onward is its *tail* there. If t is the rarest term that two documents have in common, their
 similarity is the product of their tails at t, and so at most the product of the tails' lengths
-(Anastasiu and Karypis, 2014). The search rests on that:
-
-1. The few heaviest documents of each term give every query some good partners, and with them a bar
-   that any better partner must reach.
-2. Of documents with the same tail at a term, only the first few can be anybody's neighbour through
-   it. This removes groups of copies, however large.
-3. A range join on tail length finds the documents that can still reach the bar. Common terms come
-   last and have short tails, so they drop out here.
-4. Bit maps of the tails rule out most of these, and only the rest is compared in full.
+(Anastasiu and Karypis, 2014). At any other term that product is smaller. The search rests on that:
+
+1. Tails are grouped by their first term and multiplied in the task that holds them. Only each
+   query's best few partners leave a task, so candidate pairs are never shuffled or stored.
+2. Of tails that are multiples of each other, only the heaviest few can be anybody's neighbour. This
+   removes groups of copies, however large, and nearly all tails of a common term.
+3. The heaviest documents of a term set a bar, and tails too short to reach it are passed over.
+4. The tails of a long document would add up to the square of its length. Such documents meet their
+   partners as whole vectors instead, block by block.
 """
 
-from pyspark.sql import DataFrame
+import math
+from collections.abc import Callable, Iterator, Sequence
+from functools import partial, reduce
 
-from citewell.functions.sql import measures
-from citewell.operators.joins import join_per_key
-from citewell.operators.parallelism import spread
+import pyarrow as pa
+from pyspark.sql import DataFrame, Row
+
+from citewell.functions.sql import is_in, measures
+from citewell.operators.parallelism import tasks_for
 from citewell.operators.ranking import top_per_group
-from citewell.operators.tiles import join_in_tiles
+from citewell.operators.sparse_products import TIE, best_of_blocks, best_of_tails, leading_tails
+from citewell.sources.control import collect_small
 from citewell.sources.scratch import materialize
 
-# Similarities are ranked at six decimals, so bounds leave this much room for ties.
-_TIE = "1e-6"
-_PAIR = ["doc", "other", "is_shorter"]
-_TAIL = ["weight", "reach", "rest", "rest_peak", "low_bits", "high_bits", "hidden", "size"]
-
-# The most that two tails can give, by their lengths and by how many terms they may share.
-_BOUND = """weight * other_weight + least(
-    rest * other_rest,
-    rest_peak * other_rest_peak * (bit_count(low_bits & other_low_bits)
-        + bit_count(high_bits & other_high_bits) + least(hidden, other_hidden)))"""
+_SHORT_TERMS = 32
+_TAILS_PER_TASK = 200_000
+_TAILS_PER_TILE = 50_000
+_TERMS_PER_BLOCK = 1_000_000
+_FOUND = "doc bigint, other bigint, similarity double"
 
 
-def _postings(weights: DataFrame) -> DataFrame:
-    """Scale the weights, and describe each document's tail at each of its terms.
+def _vectors(weights: DataFrame, at_least: float) -> DataFrame:
+    """Each document's ``terms``, their ``dfs`` and their scaled ``weights``, from rare to common; and its ``kind``.
 
-    ``reach`` is the tail's length. What follows the term itself has the length ``rest``, the largest
-    weight ``rest_peak`` and a 128-bit map of its terms, in which ``hidden`` ones share a bit.
+    The kind of a short document is its number of terms. That of a long one is negative: so many terms must a
+    partner have, since fewer of its weights cannot give ``at_least``.
     """
-    common_first = "PARTITION BY doc ORDER BY df DESC, term DESC ROWS BETWEEN UNBOUNDED PRECEDING AND"
-    after, whole = f"OVER ({common_first} 1 PRECEDING)", f"OVER ({common_first} UNBOUNDED FOLLOWING)"
-    scaled = weights.selectExpr(
-        "* EXCEPT (weight)",
-        f"weight / sqrt(sum(weight * weight) {whole}) AS weight",
-        f"int(count(*) {whole}) AS size",
+    listed = weights.groupBy("doc").agg(
+        *measures(is_query="any(is_query) IS TRUE", entries="sort_array(collect_list(struct(df, term, weight)))")
     )
-    bit = "shiftleft(1L, hash(term) & 63)"
-    summaries = {
-        "rest": f"sqrt(sum(weight * weight) {after})",
-        "rest_peak": f"max(weight) {after}",
-        "rest_terms": f"count(*) {after}",
-        "low_bits": f"bit_or(if(hash(term) < 0, {bit}, 0)) {after}",
-        "high_bits": f"bit_or(if(hash(term) < 0, 0, {bit})) {after}",
-        "rest_hash": f"bit_xor(xxhash64(term, weight)) {after}",
-    }
-    described = scaled.selectExpr("*", *(f"coalesce({sql}, 0) AS {name}" for name, sql in summaries.items()))
-    return described.selectExpr(
-        "* EXCEPT (rest_terms)",
-        "sqrt(weight * weight + rest * rest) AS reach",
-        "int(rest_terms - bit_count(low_bits) - bit_count(high_bits)) AS hidden",
-    )
-
 
-def _as_other(postings: DataFrame, *keys: str) -> DataFrame:
-    return postings.selectExpr(*keys, "doc AS other", *(f"{name} AS other_{name}" for name in _TAIL))
+    def length(array: str) -> str:
+        return f"sqrt(aggregate({array}, 0D, (total, weight) -> total + weight * weight))"
 
-
-def _promising(probes: DataFrame, postings: DataFrame, limit: int, at_least: float) -> DataFrame:
-    """For each query, the ``limit`` best-looking among the heaviest documents of its terms."""
-    heaviest = top_per_group(postings, ["term"], ["weight DESC", "doc"], limit + 1)
-    bounds = (
-        join_per_key(probes, _as_other(heaviest, "term"), ["term"])
-        .selectExpr("doc", "other", "size <= other_size AS is_shorter", f"{_BOUND} AS bound")
-        .where(f"doc <> other AND bound >= {at_least}D")
+    heaviest = f"slice(sort_array(entries.weight, false), 1, {_SHORT_TERMS})"
+    measured = listed.selectExpr(
+        "*",
+        f"{length('entries.weight')} AS norm",
+        f"if(array_size(entries) > {_SHORT_TERMS}, {heaviest}, NULL) AS heaviest",
+    )
+    too_few = f"filter(heaviest, (_, n) -> {length('slice(heaviest, 1, n + 1)')} < {at_least - TIE}D * norm)"
+    return measured.selectExpr(
+        "doc",
+        "is_query",
+        "entries.term AS terms",
+        "entries.df AS dfs",
+        "transform(entries.weight, weight -> weight / norm) AS weights",
+        f"coalesce(-1 - array_size({too_few}), array_size(entries)) AS kind",
     )
-    best = spread(bounds, "doc").groupBy(*_PAIR).agg(*measures(bound="max(bound)"))
-    return top_per_group(best, ["doc"], ["bound DESC", "other"], limit).select(*_PAIR)
-
 
-def _bars(seeds: DataFrame, limit: int, accuracy: float, total_accuracy: float) -> DataFrame:
-    """Per query with a full set of seeds, the highest ``bar`` that keeps both accuracies.
 
-    At best, partners just below the bar would replace all seeds from some rank on.
-    """
-    best_first = "PARTITION BY doc ORDER BY similarity DESC ROWS BETWEEN UNBOUNDED PRECEDING AND"
-    allowed = f"sum(similarity) OVER ({best_first} UNBOUNDED FOLLOWING) / {max(accuracy, total_accuracy)}D"
-    kept_sum = f"coalesce(sum(similarity) OVER ({best_first} 1 PRECEDING), 0)"
-    kept = f"count(*) OVER ({best_first} 1 PRECEDING)"
-    return (
-        seeds.selectExpr("*", f"({allowed} - {kept_sum}) / ({limit} - {kept}) AS level")
-        .groupBy("doc")
-        .agg(*measures(bar=f"if(count(*) = {limit}, min(least(level, similarity / {accuracy}D)), 0)"))
+def _in_lanes(rows: DataFrame, lanes: int, work: Callable[[pa.Table], pa.Table], schema: str = _FOUND) -> DataFrame:
+    """Give each ``lane`` a task of its own."""
+    return rows.repartitionById(lanes, "lane").groupBy("lane").applyInArrow(lambda table: work(table), schema)
+
+
+def _among_short(vectors: DataFrame, kinds: Sequence[Row], limit: int, at_least: float, accuracy: float) -> DataFrame:
+    """Each short query's best short partners at each of its terms."""
+    short = [row for row in kinds if row.kind > 0]
+    lanes = tasks_for(vectors.sparkSession, sum(row.terms for row in short), _TAILS_PER_TASK)
+    margin = TIE / min((row.lightest for row in short if row.is_query), default=1)
+    tails = (
+        vectors.where("kind > 0")
+        .selectExpr("*", "posexplode(dfs) AS (place, df)")
+        .selectExpr(
+            "doc",
+            "is_query",
+            f"int(least(ceil(df / {_TAILS_PER_TILE}), {lanes})) AS tiles",
+            *(f"slice({name}, place + 1, {_SHORT_TERMS}) AS {name}" for name in ("terms", "weights")),
+        )
     )
 
+    def dealt(rows: DataFrame, asks: str, offers: str, tile: str = "pmod(hash(doc), tiles)") -> DataFrame:
+        lane = f"int(pmod(bigint(hash(terms[0])) + {tile}, {lanes})) AS lane"
+        return rows.selectExpr("doc", "terms", "weights", "tiles", f"{asks} AS asks", f"{offers} AS offers", lane)
 
-def _range_keys(length: str, is_limit: bool) -> str:
-    """Join keys such that a length and a lower limit that it may reach share exactly one.
+    rows = dealt(tails.where("is_query OR tiles = 1"), "is_query", "tiles = 1")
+    if any(row.df > _TAILS_PER_TILE for row in short):
+        # The queries of a crowded term are dealt over several lanes, and its few leading tails are sent to each.
+        crowded = dealt(tails.where("tiles > 1"), "false", "true")
+        leading = _in_lanes(crowded, lanes, partial(leading_tails, limit=limit, margin=margin), crowded.schema.toDDL())
+        copies = leading.selectExpr("*", "explode(sequence(0, tiles - 1)) AS tile")
+        rows = rows.union(dealt(copies, "false", "true", "tile"))
+    search = partial(best_of_tails, limit=limit, at_least=at_least, accuracy=accuracy, margin=margin)
+    return _in_lanes(rows.drop("tiles"), lanes, search)
 
-    Both are cut to integers, finer for a term with more documents. x >= y holds if x + 1 has a 1
-    at the highest bit in which it differs from y; the key is x + 1 down to that bit.
-    """
-    bits = "greatest(int(log2(df)) - 4, 0)"
-    step = f"least(bigint({length} * shiftleft(1L, {bits})), shiftleft(1L, {bits}) - 1)"
-    number, bit_value = (step, 0) if is_limit else (f"{step} + 1", 1)
-    return f"""explode(transform(
-        filter(sequence(0, {bits}), bit -> getbit({number}, bit) = {bit_value}),
-        bit -> shiftleft(shiftright({number}, bit) | 1, bit))) AS range_key"""
-
-
-def _contenders(probes: DataFrame, postings: DataFrame, limit: int) -> DataFrame:
-    """The pairs whose similarity may reach the ``bar`` of the query."""
-    probes = probes.where("reach >= bar")
-    needed = probes.groupBy("term").agg(*measures(needed="min(bar / reach)"))
-    long_enough = join_per_key(postings, needed, ["term"]).where("reach >= needed")
-    firsts = top_per_group(long_enough, ["rest_hash", "term", "weight", "rest"], ["doc"], limit + 1)
-    index = _as_other(firsts, "term", _range_keys("reach", is_limit=False))
-    limits = probes.selectExpr("*", _range_keys("bar / reach", is_limit=True))
-    return (
-        join_in_tiles(limits, index, ["term", "range_key"], "doc")
-        .where(f"doc <> other AND {_BOUND} >= bar")
-        .selectExpr("doc", "other", "size <= other_size AS is_shorter")
-        .distinct()
-    )
 
+def _meetings(kinds: Sequence[Row]) -> Iterator[tuple[list[Row], list[Row]]]:
+    """The kinds of queries and of partners that must meet as whole vectors.
 
-def _similarities(pairs: DataFrame, vectors: DataFrame, at_least: float) -> DataFrame:
-    """The full dot products. The longer vector is joined last, so its copies are never shuffled."""
-    joined = pairs.selectExpr(
-        "doc", "other", "if(is_shorter, doc, other) AS short", "if(is_shorter, other, doc) AS long"
-    )
-    for side in ("short", "long"):
-        joined = joined.join(vectors.toDF(side, f"{side}_terms", f"{side}_weights"), side)
-    product = """short_weights[array_position(short_terms, term) - 1]
-                 * long_weights[array_position(long_terms, term) - 1]"""
-    return (
-        joined.selectExpr("*", "explode_outer(array_intersect(long_terms, short_terms)) AS term")
-        .groupBy("doc", "other")
-        .agg(*measures(similarity=f"sum({product})"))
-        .where(f"round(similarity, 6) >= {at_least}D")
-    )
+    Most long documents have such small weights that hardly any short one has enough terms for them.
+    """
+    long = [row for row in kinds if row.kind < 0]
+    sides = [(long, long)]
+    for is_flat in (False, True):
+        if band := [row for row in long if (-row.kind > _SHORT_TERMS // 2) == is_flat]:
+            short = [row for row in kinds if row.kind >= min(-member.kind for member in band)]
+            sides += [(band, short), (short, band)]
+    for asking, partners in sides:
+        if partners and (queries := [row for row in asking if row.is_query]):
+            yield queries, partners
+
+
+def _in_blocks(vectors: DataFrame, queries: list[Row], partners: list[Row], limit: int, at_least: float) -> DataFrame:
+    """Each query's best partners in each block of them."""
+    asked, offered = (sum(row.terms for row in side) for side in (queries, partners))
+    across = math.ceil(offered / _TERMS_PER_BLOCK)
+    # Cutting the queries finer keeps all cores busy, and is done where the partners are not the larger side.
+    cores = vectors.sparkSession.sparkContext.defaultParallelism if asked >= offered else 1
+    down = max(math.ceil(asked / _TERMS_PER_BLOCK), cores // across)
+
+    def dealt(kinds: list[Row], asks: bool, copies: int, lane: str) -> DataFrame:
+        rows = vectors.where(is_in("kind", sorted({row.kind for row in kinds}))).where(f"is_query OR NOT {asks}")
+        return rows.selectExpr("*", f"explode(sequence(0, {copies - 1})) AS copy").selectExpr(
+            "doc", "terms", "weights", f"{asks} AS asks", f"{not asks} AS offers", f"{lane} AS lane"
+        )
+
+    asking = dealt(queries, True, across, f"pmod(hash(doc), {down}) * {across} + copy")
+    offering = dealt(partners, False, down, f"copy * {across} + pmod(hash(doc), {across})")
+    return _in_lanes(asking.union(offering), down * across, partial(best_of_blocks, limit=limit, at_least=at_least))
 
 
 def nearest_neighbours(
@@ -157,17 +149,21 @@ def nearest_neighbours(
     partner at each rank is then at least that fraction as similar as the true one. A query's
     similarities also add up to at least ``total_accuracy`` of the best possible sum.
     """
-    postings = materialize(_postings(weights))
-    vectors = materialize(
-        postings.groupBy("doc")
-        .agg(*measures(vector="sort_array(collect_list(struct(term, weight)))"))
-        .select("doc", "vector.term", "vector.weight")
+    vectors = materialize(_vectors(weights, at_least))
+    sizes = measures(terms="sum(array_size(dfs))", df="max(array_max(dfs))", lightest="min(array_min(weights))")
+    kinds = collect_small(vectors.groupBy("kind", "is_query").agg(*sizes))
+    found = reduce(
+        DataFrame.union,
+        (_in_blocks(vectors, *sides, limit, at_least) for sides in _meetings(kinds)),
+        _among_short(vectors, kinds, limit, at_least, max(accuracy, total_accuracy)),
     )
-    probes = postings.where(f"is_query AND reach >= {at_least}D - {_TIE}")
-    seeds = materialize(_similarities(_promising(probes, postings, limit, at_least), vectors, at_least))
-    barred = probes.join(_bars(seeds, limit, accuracy, total_accuracy), "doc", "left").selectExpr(
-        "* EXCEPT (bar)", f"greatest(bar - {_TIE}, {at_least}D - {_TIE}, 0) AS bar"
+    tasks = tasks_for(weights.sparkSession, sum(row.terms for row in kinds if row.is_query), _TAILS_PER_TASK)
+    # A pair may come with a part of its similarity as well as with all of it.
+    whole = (
+        found.repartition(tasks, "doc")
+        .groupBy("doc", "other")
+        .agg(*measures(similarity="max(similarity)"))
+        .selectExpr("*", "round(similarity, 6) AS rounded")
+        .where(f"rounded >= {at_least}D")
     )
-    further = _contenders(barred, postings, limit).join(seeds, ["doc", "other"], "left_anti")
-    found = seeds.unionByName(_similarities(further, vectors, at_least))
-    return top_per_group(found, ["doc"], ["round(similarity, 6) DESC", "other"], limit)
+    return top_per_group(whole, ["doc"], ["rounded DESC", "other"], limit).drop("rounded")

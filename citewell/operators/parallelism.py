@@ -1,5 +1,7 @@
 """More tasks for steps whose cost Spark cannot see from the size of their input."""
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 
 _BYTES_WORTH_A_SHUFFLE = 1 << 17
@@ -10,6 +12,11 @@ def task_count(spark: SparkSession) -> int:
     return max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
 
 
+def tasks_for(spark: SparkSession, rows: int, rows_per_task: int) -> int:
+    """Enough tasks that none holds more than about ``rows_per_task``, however the session is set; one per core at least."""
+    return max(math.ceil(rows / rows_per_task), spark.sparkContext.defaultParallelism)
+
+
 def spread(frame: DataFrame, *keys: str) -> DataFrame:
     """Deal rows out to all tasks by the keys, ahead of a step that multiplies them."""
     return frame.repartition(task_count(frame.sparkSession), *keys)
