@@ -31,3 +31,14 @@ def test_long_documents_that_all_share_terms_are_not_shuffled_in_pairs(spark):
     for doc, rank, other, similarity in found:
         assert similarity == pytest.approx(similarities[doc, other]) and similarity >= 0.91 * best[doc, rank - 1]
     assert shuffled <= 60 * len(similarities)
+
+
+@pytest.mark.parametrize("tails_per_tile", [50_000, 100])
+def test_short_documents_with_common_terms_get_exact_partners_without_shuffled_pairs(spark, monkeypatch, tails_per_tile):
+    monkeypatch.setattr(neighbours, "_TAILS_PER_TILE", tails_per_tile)
+    weights, similarities = documents(spark, [6] * 1200 + [1, 2, 3] * 100, terms=30)
+    found, shuffled = largest_shuffle(neighbours.nearest_neighbours(weights, 5).select("doc", "rank", "other"))
+
+    partners = np.argsort(-similarities.round(6), kind="stable")[:, :5]
+    assert found == [(doc, rank + 1, other) for (doc, rank), other in np.ndenumerate(partners)]
+    assert shuffled <= 5 * weights.count()
