@@ -1,12 +1,13 @@
 """Search for any number of phrases at once, as an equi-join."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 
 from citewell.functions.inflection import Inflection
 from citewell.functions.text import ngrams
 from citewell.sources.control import distinct_values
+from citewell.sources.scratch import materialize
 
 
 def _lengths(phrases: DataFrame) -> list[int]:
@@ -27,26 +28,66 @@ def match_phrases(
     return runs.join(phrases, "phrase", "left_semi")
 
 
-def match_inflected(
-    documents: DataFrame, phrases: DataFrame, inflection: Inflection, lengths: Sequence[int] | None = None
-) -> DataFrame:
-    """``match_phrases`` in which each word need only agree with the phrase's word in its place.
-
-    Runs and phrases meet by their words' families, and only then are bases worked out and compared. Neither side
-    is multiplied out into its forms, and a common word does not pair all its documents with all its phrases.
-    """
-    lengths, tokens = lengths or _lengths(phrases), "split(phrase, ' ')"
-    wanted = phrases.selectExpr(
+def _with_families(phrases: DataFrame, inflection: Inflection) -> DataFrame:
+    tokens = "split(phrase, ' ')"
+    return phrases.selectExpr(
         "phrase",
         f"transform({tokens}, token -> {inflection.bases('token')}) AS bases",
         f"array_join({inflection.families(tokens)}, ' ') AS families",
     )
-    both = f"array_distinct(arrays_zip({ngrams('words', lengths)}, {ngrams('keys', lengths)}))"
+
+
+def _spelled_runs(documents: DataFrame, inflection: Inflection, lengths: Sequence[int]) -> DataFrame:
+    """One row for each run of word ``families`` in a document, with all its ``spellings`` there, separated by commas."""
     runs = documents.selectExpr("*", f"{inflection.families('words')} AS keys").selectExpr(
-        "* EXCEPT (words, keys)", f"inline_outer({both}) AS (run, families)"
+        "* EXCEPT (words, keys)",
+        f"{ngrams('words', lengths)} AS runs",
+        f"{ngrams('keys', lengths)} AS kins",
+        "array_size(array_distinct(words)) > array_size(array_distinct(keys)) AS is_mixed",
     )
+    # Only a document with two words of one family can spell a run in two ways, so only such a one is sorted.
+    runs = runs.selectExpr("*", "if(is_mixed, sort_array(arrays_zip(kins, runs)), NULL) AS pairs")
+    marked = """transform(pairs, (pair, n) -> CASE WHEN pair = get(pairs, n - 1) THEN ''
+        WHEN pair.kins = get(pairs, n - 1).kins THEN concat(',', pair.runs) ELSE concat(';', pair.runs) END)"""
+    spellings = f"if(is_mixed, split(substr(array_join({marked}, ''), 2), ';'), array_distinct(runs))"
+    return runs.selectExpr(
+        "* EXCEPT (runs, kins, is_mixed, pairs)",
+        f"inline_outer(arrays_zip({spellings}, array_distinct(coalesce(pairs.kins, kins)))) AS (spellings, families)",
+    )
+
+
+def _agreeing(runs: DataFrame, wanted: DataFrame, inflection: Inflection) -> DataFrame:
+    """Add to the runs each ``phrase`` of their families that one of their spellings agrees with."""
     agreements = f"zip_with(split(run, ' '), bases, (token, theirs) -> arrays_overlap({inflection.bases('token')}, theirs))"
+    agrees = f"exists(split(spellings, ','), run -> run = phrase OR array_min({agreements}))"
     # The planner underrates exploded rows, and might broadcast them if this were an inner join.
     paired = runs.join(wanted, "families", "left")
-    agreed = f"if(phrase IS NOT NULL AND (run = phrase OR array_min({agreements})), array(phrase), NULL)"
-    return paired.selectExpr("* EXCEPT (run, families, phrase, bases)", f"explode({agreed}) AS phrase").distinct()
+    agreed = f"if(phrase IS NOT NULL AND {agrees}, array(phrase), NULL)"
+    return paired.selectExpr("* EXCEPT (families, phrase, bases)", f"explode({agreed}) AS phrase")
+
+
+def match_inflected(
+    documents: DataFrame,
+    phrases: DataFrame,
+    inflection: Inflection,
+    lengths: Sequence[int] | None = None,
+    condense: Callable[[DataFrame, Sequence[str]], DataFrame] | None = None,
+) -> DataFrame:
+    """``match_phrases`` in which each word need only agree with the phrase's word in its place.
+
+    Runs and phrases meet by their words' families, and only then are bases worked out and compared. Neither side
+    is multiplied out into its forms, and a common word does not pair all its documents with all its phrases.
+
+    ``condense`` gets the documents with the names of some key columns, and returns one row per key. Documents with
+    the same key match the same phrases, so that row is paired in their place. A document counts toward at most one
+    of a phrase's rows.
+    """
+    runs = _spelled_runs(documents, inflection, lengths or _lengths(phrases))
+    wanted = _with_families(phrases, inflection)
+    if condense is None:
+        return _agreeing(runs, wanted, inflection).drop("spellings").distinct()
+    wanted = materialize(wanted)
+    # Short hashes are few enough to be broadcast, and rule out most runs before any shuffle.
+    asked = materialize(wanted.selectExpr("hash(families) AS code").distinct())
+    candidates = runs.selectExpr("*", "hash(families) AS code").join(asked, "code", "left_semi").drop("code")
+    return _agreeing(condense(candidates, ["spellings", "families"]), wanted, inflection).drop("spellings")

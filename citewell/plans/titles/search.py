@@ -1,6 +1,7 @@
 """The most impactful works whose titles hold a phrase."""
 
-from collections.abc import Collection, Iterable
+from collections.abc import Collection, Iterable, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,7 +10,7 @@ from citewell.functions.inflection import Inflection
 from citewell.functions.sql import is_in, measures
 from citewell.functions.text import may_hold_phrase, may_hold_words, normalized, words
 from citewell.functions.works import BY_IMPACT
-from citewell.operators.parallelism import widen
+from citewell.operators.parallelism import spread, widen
 from citewell.operators.phrases import match_inflected, match_phrases
 from citewell.operators.ranking import top_per_group
 from citewell.sources.control import collect_small, small_frame
@@ -62,6 +63,22 @@ def subject_phrases(works: DataFrame) -> DataFrame:
     return names.selectExpr(f"{normalized('name')} AS phrase").distinct()
 
 
+def _best_and_count(matches: DataFrame, keys: Sequence[str], limit: int) -> DataFrame:
+    """Per key, the number of ``matches`` and the ``best`` of them."""
+    matches = materialize(matches)
+    best = top_per_group(matches, keys, [BY_IMPACT, "id"], limit)
+    counts = matches.groupBy(*keys).agg(*measures(matches="count(*)"))
+    return best.groupBy(*keys).agg(*measures(best="collect_list(struct(id, fwci))")).join(counts, list(keys))
+
+
+def _searched_words(works: DataFrame, inflection: Inflection) -> DataFrame:
+    """One row per work, with its ``words``. Of one listed under several titles, a mark keeps these apart."""
+    titles = spread(works.select("id", "fwci", "display_name"), "id").groupBy("id", "fwci")
+    marked = f"(title, n) -> concat(array_repeat('|', least(n, 1)), {inflection.words('title')})"
+    listed = titles.agg(*measures(titles="collect_set(display_name)"))
+    return listed.selectExpr("id", "fwci", f"flatten(transform(titles, {marked})) AS words")
+
+
 def search_titles(
     works: DataFrame, phrases: DataFrame, inflection: Inflection | None = None, limit: int = 10
 ) -> DataFrame:
@@ -72,14 +89,17 @@ def search_titles(
     """
     analyze = inflection.words if inflection else words
     wanted = materialize(phrases.selectExpr("phrase", f"array_join({analyze('phrase')}, ' ') AS form"))
-    titles = widen(works.select("id", "fwci", "display_name"))
-    documents = titles.selectExpr("id", "fwci", f"{analyze('display_name')} AS words")
     forms = wanted.where("form <> ''").selectExpr("form AS phrase")
-    found = match_inflected(documents, forms.distinct(), inflection) if inflection else match_phrases(documents, forms)
-    matches = materialize(found.withColumnRenamed("phrase", "form"))
+    condense = partial(_best_and_count, limit=limit)
+    if inflection:
+        found = match_inflected(_searched_words(works, inflection), forms.distinct(), inflection, condense=condense)
+    else:
+        titles = widen(works.select("id", "fwci", "display_name"))
+        documents = titles.selectExpr("id", "fwci", f"{words('display_name')} AS words")
+        found = condense(match_phrases(documents, forms), ["phrase"])
+    totals = found.selectExpr("phrase AS form", "best", "sum(matches) OVER (PARTITION BY phrase) AS matches")
     return (
-        top_per_group(matches, ["form"], [BY_IMPACT, "id"], limit)
-        .join(matches.groupBy("form").agg(*measures(matches="count(*)")), "form")
+        top_per_group(totals.selectExpr("form", "matches", "inline(best)"), ["form"], [BY_IMPACT, "id"], limit)
         .join(wanted, "form")
         .join(works.selectExpr("id", "display_name AS title"), "id")
         .select("phrase", "rank", "id", "title", "fwci", "matches")
