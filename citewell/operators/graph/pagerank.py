@@ -1,49 +1,148 @@
-"""PageRank with a proven error bound for every node."""
+"""PageRank with a proven error bound for every node.
 
-from pyspark.sql import DataFrame
+Nodes are dealt into blocks of bounded size. A row holds a block's edges, or the flows to its nodes, as packed
+arrays. Spark thus joins and shuffles a few rows per block in each step, and not one per edge.
+"""
+
+import math
+import sys
+from collections.abc import Iterable, Iterator
+from functools import partial
+from itertools import batched
+
+import numpy as np
+import pyarrow as pa
+from pyspark import cloudpickle
+from pyspark.sql import DataFrame, SparkSession
 
 from citewell.functions.sql import measures
 from citewell.session import overridden
 from citewell.sources.scratch import discard, materialize, materialize_by
 
+# Task code travels with the job, so executors need not have this package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 # Steps of one pass run as one query.
 _STEPS_PER_PASS = 8
-_EDGES_WORTH_A_BUCKET = 50_000
+_EDGES_WORTH_A_BUCKET = 250_000
+_EDGES_PER_TASK = 2_000_000
+_ENTRIES_PER_BLOCK = 50_000
+# The remainder by a large prime evens out node numbers that come in strides.
+_PRIME = 1_000_003
+_CELL = np.dtype([("node", "<i8"), ("score", "<f8"), ("residual", "<f8")])
+# Every node also has a link that is no edge, so that its block knows it.
+_LINK = np.dtype([("node", "<i8"), ("target", "<i8"), ("is_edge", "?")])
+_LINK_BATCHES_AT_ONCE = 100
+# ``peak`` is the largest residual among a row's cells.
+_STATE = "block bigint, cells binary, peak double"
 # Without this, Spark sorts the buckets of the adjacency lists again in every step.
 _TRUST_SORTED_BUCKETS = {"spark.sql.legacy.bucketedTableScan.outputOrdering": "true"}
 
 
-def _bucket_count(edges: DataFrame) -> int:
-    """One bucket per shuffle partition, unless the graph is so small that so many files cost more than a shuffle."""
-    spark = edges.sparkSession
-    worthwhile = max(edges.count() // _EDGES_WORTH_A_BUCKET, spark.sparkContext.defaultParallelism)
-    return min(worthwhile, int(spark.conf.get("spark.sql.shuffle.partitions")))
+def _bucket_count(spark: SparkSession, edges: int) -> int:
+    """Equally many buckets for each core, unless the graph is too small for that; at most one per shuffle partition."""
+    cores = spark.sparkContext.defaultParallelism
+    worthwhile = min(edges // _EDGES_WORTH_A_BUCKET, cores * math.ceil(edges / _EDGES_PER_TASK / cores))
+    return min(max(worthwhile, 1), int(spark.conf.get("spark.sql.shuffle.partitions")))
+
+
+def _unpacked(column: pa.Array, dtype: np.dtype | str = "<i8") -> np.ndarray:
+    return np.frombuffer(b"".join(value.as_buffer() for value in column), dtype)
+
+
+def _summed(node: np.ndarray, score: np.ndarray, residual: np.ndarray) -> np.ndarray:
+    """One cell for each distinct node. ``score`` may end early, and is then 0 for the rest."""
+    nodes, place = np.unique(node, return_inverse=True)
+    sums = (np.bincount(place[: len(values)], values, len(nodes)) for values in (score, residual))
+    return np.rec.fromarrays([nodes, *sums], dtype=_CELL).view(np.ndarray)
+
+
+def _split(entries: np.ndarray, blocks: int) -> tuple[np.ndarray, list[np.ndarray]]:
+    """The blocks of the entries' nodes, and the entries of each."""
+    block = entries["node"] % _PRIME % blocks
+    order = np.argsort(block)
+    starts = np.flatnonzero(np.diff(block[order], prepend=-1))
+    return block[order[starts]], np.split(entries.take(order), starts[1:])
+
+
+def _by_block(cells: np.ndarray, blocks: int) -> Iterator[pa.RecordBatch]:
+    if cells.size:
+        block, parts = _split(cells, blocks)
+        peaks = [part["residual"].max() for part in parts]
+        yield pa.record_batch({"block": block, "cells": [part.tobytes() for part in parts], "peak": peaks})
+
+
+def _deal_links(batches: Iterable[pa.RecordBatch], blocks: int) -> Iterator[pa.RecordBatch]:
+    for links in map(pa.Table.from_batches, batched(filter(len, batches), _LINK_BATCHES_AT_ONCE)):
+        entries = np.rec.fromarrays([links[name].to_numpy() for name in _LINK.names], dtype=_LINK).view(np.ndarray)
+        block, parts = _split(entries, blocks)
+        yield pa.record_batch({"block": block, "cells": [part.tobytes() for part in parts]})
 
 
-def _push(state: DataFrame, adjacency: DataFrame, damping: float, threshold: float) -> DataFrame:
+def _pack_links(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each block's ``nodes``, their ``degrees``, and their ``targets`` one node after the other."""
+    for batch in batches:
+        for block, parts in zip(batch["block"].to_pylist(), batch["cells"], strict=True):
+            links = _unpacked(parts.values, _LINK)
+            links = links.take(np.argsort(links["node"]))
+            nodes, starts = np.unique(links["node"], return_index=True)
+            degrees = np.add.reduceat(links["is_edge"].astype("<i8"), starts)
+            arrays = {"nodes": nodes, "degrees": degrees, "targets": links["target"][links["is_edge"]]}
+            yield pa.record_batch({"block": [block]} | {name: [array.tobytes()] for name, array in arrays.items()})
+
+
+def _start(batches: Iterable[pa.RecordBatch], blocks: int) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        nodes = _unpacked(batch["nodes"])
+        yield from _by_block(_summed(nodes, np.zeros(0), np.ones(len(nodes))), blocks)
+
+
+def _push(batches: Iterable[pa.RecordBatch], blocks: int, damping: float, threshold: float) -> Iterator[pa.RecordBatch]:
     """Let every node with a residual above the threshold book it and hand it on."""
-    flows = state.join(adjacency, "node").selectExpr(
-        "score",
-        "residual",
-        f"if(residual > {threshold}D, residual, 0) AS pushed",
-        "array_size(receivers) - 1 AS degree",
-        f"posexplode(if(residual > {threshold}D, receivers, array(node))) AS (place, node)",
-    )
-    return flows.groupBy("node").agg(
-        *measures(
-            score="sum(if(place = 0, score + pushed, 0))",
-            residual=f"sum(if(place = 0, residual - pushed, {damping}D * pushed / degree))",
-        )
-    )
+    for batch in batches:
+        arrived = _unpacked(batch["cells"].flatten(), _CELL)
+        cells = _summed(*(arrived[name] for name in _CELL.names))
+        pushed = np.where(cells["residual"] > threshold, cells["residual"], 0)
+        nodes, degrees, targets = (_unpacked(batch[name]) for name in ("nodes", "degrees", "targets"))
+        senders = np.flatnonzero(np.isin(nodes, cells["node"][pushed > 0], assume_unique=True) & (degrees > 0))
+        fan = degrees[senders]
+        edges = np.repeat(np.cumsum(degrees)[senders] - np.cumsum(fan), fan) + np.arange(fan.sum())
+        shares = damping * pushed[np.searchsorted(cells["node"], nodes[senders])] / fan
+        receivers = np.concatenate([cells["node"], targets[edges]])
+        residuals = np.concatenate([cells["residual"] - pushed, np.repeat(shares, fan)])
+        yield from _by_block(_summed(receivers, cells["score"] + pushed, residuals), blocks)
+
 
+def _settle(batches: Iterable[pa.RecordBatch], blocks: int, threshold: float) -> Iterator[pa.RecordBatch]:
+    """Add up each node's cells, and put the nodes that have something to send into rows of their own."""
+    for batch in batches:
+        arrived = _unpacked(batch["cells"].flatten(), _CELL)
+        cells = _summed(*(arrived[name] for name in _CELL.names))
+        for is_moving in (True, False):
+            yield from _by_block(cells[(cells["residual"] > threshold) == is_moving], blocks)
 
-def _pass(state: DataFrame, adjacency: DataFrame, damping: float, threshold: float) -> DataFrame:
+
+def _scores(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        cells = _unpacked(batch["cells"], _CELL)
+        yield pa.record_batch({"node": cells["node"].copy(), "score": cells["score"] + cells["residual"]})
+
+
+def _gathered(rows: DataFrame, buckets: int) -> DataFrame:
+    """One row per block, divided as the adjacency lists are."""
+    return rows.repartition(buckets, "block").groupBy("block").agg(*measures(cells="collect_list(cells)"))
+
+
+def _pass(
+    state: DataFrame, adjacency: DataFrame, buckets: int, blocks: int, damping: float, threshold: float
+) -> DataFrame:
     """Several steps, through which only the nodes that send or receive something are carried."""
-    moving = state.where(f"residual > {threshold}D")
+    push = partial(_push, blocks=blocks, damping=damping, threshold=threshold)
+    moving = state.where(f"peak > {threshold}D")
     for _ in range(_STEPS_PER_PASS):
-        moving = _push(moving, adjacency, damping, threshold)
-    both = state.where(f"residual <= {threshold}D").union(moving)
-    return both.groupBy("node").agg(*measures(score="sum(score)", residual="sum(residual)"))
+        moving = _gathered(moving, buckets).join(adjacency.hint("merge"), "block").mapInArrow(push, _STATE)
+    both = state.where(f"peak <= {threshold}D").union(moving)
+    return _gathered(both, buckets).mapInArrow(partial(_settle, blocks=blocks, threshold=threshold), _STATE)
 
 
 def pagerank(
@@ -57,21 +156,23 @@ def pagerank(
     Settled nodes send nothing, so the steps get cheaper as they go. A large graph's edges are shuffled only once.
     """
     threshold = tolerance / (1 + tolerance)
-    # A node is its own first receiver; that row carries its state on to the next step.
-    adjacency = materialize_by(
-        nodes.selectExpr("node", "bigint(NULL) AS target")
-        .union(edges.select("source", "target"))
-        .groupBy("node")
-        .agg(*measures(receivers="concat(array(node), collect_list(target))")),
-        "node",
-        _bucket_count(edges),
+    edge_count = edges.count()
+    buckets = _bucket_count(edges.sparkSession, edge_count)
+    blocks = max((nodes.count() + edge_count) // _ENTRIES_PER_BLOCK, 16 * buckets)
+    links = (
+        nodes.selectExpr("node", "node AS target", "false AS is_edge")
+        .union(edges.where("target IS NOT NULL").selectExpr("source", "target", "true"))
+        .mapInArrow(partial(_deal_links, blocks=blocks), "block bigint, cells binary")
     )
-    state, unsettled = adjacency.selectExpr("node", "0D AS score", "1D AS residual"), True
+    lists = _gathered(links, buckets).mapInArrow(_pack_links, "block bigint, nodes binary, degrees binary, targets binary")
+    adjacency = materialize_by(lists, "block", buckets)
+    state, unsettled = adjacency.select("nodes").mapInArrow(partial(_start, blocks=blocks), _STATE), True
     while unsettled:
         with overridden(nodes.sparkSession, _TRUST_SORTED_BUCKETS):
-            previous, state = state, materialize(_pass(state, adjacency, damping, threshold / 2))
-        unsettled = not state.where(f"residual > {threshold}D").isEmpty()
+            previous, state = state, materialize(_pass(state, adjacency, buckets, blocks, damping, threshold / 2))
+        unsettled = not state.where(f"peak > {threshold}D").isEmpty()
         discard(previous)
     discard(adjacency)
-    mean = state.selectExpr("coalesce(avg(score + residual), 1)").first()[0]
-    return state.selectExpr("node", f"(score + residual) / {mean}D AS score")
+    scores = state.mapInArrow(_scores, "node bigint, score double")
+    mean = scores.selectExpr("coalesce(avg(score), 1)").first()[0]
+    return scores.selectExpr("node", f"score / {mean}D AS score")

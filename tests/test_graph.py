@@ -15,6 +15,7 @@ from citewell.session import overridden
 from citewell.sources.scratch import materialize
 from tests.builders import frame, url, work
 from tests.checks import assert_same_rows, rows
+from tests.shuffles import largest_shuffle
 
 WORKS = 400
 
@@ -91,6 +92,21 @@ def test_a_graph_too_large_to_broadcast_has_only_its_flows_shuffled_and_sorted(s
     assert not [table for table in spark.catalog.listTables() if table.name.startswith("step_")]
 
 
+def test_a_pagerank_step_shuffles_rows_per_block_and_not_per_node(spark, monkeypatch):
+    shuffled = []
+
+    def recorded(step):
+        shuffled.append(largest_shuffle(step)[1])
+        return materialize(step)
+
+    monkeypatch.setattr(pagerank, "materialize", recorded)
+    nodes = spark.range(5000).toDF("node")
+    ring = nodes.selectExpr("node AS source", "explode(array((node + 1) % 5000, (node + 70) % 5000)) AS target")
+    assert_same_rows(rows(pagerank.pagerank(nodes, ring, tolerance=0.5)), [(node, 1.0) for node in range(5000)])
+    assert max(shuffled) <= 100
+    assert rows(pagerank.pagerank(nodes.limit(2), ring.limit(0))) == [(0, 1.0), (1, 1.0)]
+
+
 def test_groups_are_named_by_their_smallest_id_as_text(graph):
     expected = [(url(n), min(map(url, group)), len(group)) for group in groups(citations()) for n in group]
     assert_same_rows(rows(linked_groups(graph)), expected)
