@@ -9,21 +9,39 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from citewell.functions.sql import is_in, measures
+from citewell.functions.sql import is_in, length_of, measures
 from citewell.functions.works import DISTINCT_REFERENCES, FIELD, or_unknown
+from citewell.operators.parallelism import tasks_for
 from citewell.operators.ranking import top_per_group
 from citewell.sources.control import distinct_values
 from citewell.sources.inputs import Inputs
 
+_ENTRIES_PER_TASK = 250_000
+# With several lanes each, tasks come out nearly even.
+_LANES_PER_TASK = 16
+
 
 def counts_per_run(batch: DataFrame) -> DataFrame:
-    """Per run and cited id, its list entries (``mentions``) and the distinct works that list it."""
-    return (
-        batch.selectExpr("execution_date", "id", "explode(referenced_works) AS cited_id")
+    """Per run and cited id, its list entries (``mentions``) and the distinct works that list it.
+
+    All records of a work share a lane, so the lanes' counts add up. The tasks grow in number with the
+    entries, which are counted first, and so keep their size.
+    """
+    entries = batch.selectExpr(f"coalesce(sum({length_of('referenced_works')}), 0)").first()[0]
+    tasks = tasks_for(batch.sparkSession, entries, _ENTRIES_PER_TASK)
+    per_lane = (
+        batch.selectExpr("*", f"pmod(xxhash64(execution_date, id), {tasks * _LANES_PER_TASK}) AS lane")
+        .repartition(tasks, "lane")
+        .selectExpr("lane", "execution_date", "id", "explode(referenced_works) AS cited_id")
         .where("cited_id IS NOT NULL")
-        .groupBy("execution_date", "cited_id")
+        .groupBy("lane", "execution_date", "cited_id")
         .agg(*measures(mentions="count(*)", citing_works="count(DISTINCT id)"))
     )
+    return (
+        per_lane.repartition(tasks, "cited_id")
+        .groupBy("execution_date", "cited_id")
+        .agg(*measures(mentions="sum(mentions)", citing_works="sum(citing_works)"))
+    )
 
 
 def rising(batch: DataFrame, works: DataFrame, days: int = 7, limit: int = 20) -> DataFrame:
