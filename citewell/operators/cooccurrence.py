@@ -1,7 +1,8 @@
 """Each item's most frequent companions over a collection of lists, exactly, for any list length.
 
-Counting pair by pair costs the square of a list's length, so it is done only for short lists, where
-that is a fixed factor per entry. Long lists are never expanded into pairs of items. Items that
+Counting pair by pair costs the square of a list's length, so it is done only as far as that is a
+fixed factor per entry of the collection. The pairs are formed in the task that counts them, and are
+never shuffled one by one. The remaining long lists are never expanded into pairs of items. Items that
 stand in exactly the same long lists form a *class* and cannot be told apart by them. So long lists
 are counted between classes, and only the first few items of a class can win a place through long
 lists alone. One huge list, or many copies of a long one, thus shrinks to a few classes. Where long
@@ -13,14 +14,36 @@ from pyspark.sql import DataFrame
 
 from citewell.functions.sql import measures
 from citewell.operators.joins import join_per_key
-from citewell.operators.parallelism import spread
+from citewell.operators.parallelism import spread, tasks_for
 from citewell.operators.ranking import top_per_group
 from citewell.operators.tiles import tiles
+from citewell.sources.control import collect_small
 from citewell.sources.scratch import materialize
 
 SHORT_LIST_ITEMS = 128
 
 _BEST_FIRST = ["together DESC", "other"]
+# A list that is counted pair by pair must fit a row, so it is at most this many times as long as a short one.
+_LONGEST_IN_SHORTS = 16
+_PAIRS_PER_TASK = 2_000_000
+
+
+def _pairwise(lengths: DataFrame, short: int) -> tuple[int, int]:
+    """The length up to which lists are counted pair by pair, and the number of pairs that this makes.
+
+    A few longer lists are taken along while the pairs stay as few as if all entries stood in lists of ``short`` items.
+    That is far cheaper than keeping every pair of their items that a short list holds once.
+    """
+    levels = lengths.selectExpr("items", f"least(ceil(items / {short}), {_LONGEST_IN_SHORTS + 1}) AS level")
+    sizes = measures(entries="sum(items)", pairs="sum(items * (items - 1) DIV 2)")
+    counted = sorted(collect_small(levels.groupBy("level").agg(*sizes)))
+    budget = sum(row.entries for row in counted) * short / 2
+    longest, pairs = short, 0
+    for row in counted:
+        if row.level > _LONGEST_IN_SHORTS or pairs + row.pairs > budget:
+            break
+        longest, pairs = row.level * short, pairs + row.pairs
+    return longest, pairs
 
 
 def _classes(long_entries: DataFrame) -> DataFrame:
@@ -32,19 +55,25 @@ def _classes(long_entries: DataFrame) -> DataFrame:
     return join_per_key(fingerprints, smallest, ["high", "low"]).select("item", "class")
 
 
-def _short_counts(short_entries: DataFrame, classes: DataFrame, min_together: int) -> DataFrame:
-    """The pairs of short lists that count enough, or may do so with long lists; item < other."""
+def _short_counts(short_entries: DataFrame, classes: DataFrame, min_together: int, pairs: int) -> DataFrame:
+    """The pairs of short lists that count enough, or may do so with long lists; each in one direction.
+
+    Every item is sent the part of its lists that is more common than it, so a much-listed item receives little.
+    """
     # The lowest bit of a code says whether the item also stands in long lists.
     lists = (
         short_entries.join(classes, "item", "left")
-        .selectExpr("list", "item * 2 + int(class IS NOT NULL) AS code")
+        .selectExpr("list", "rarity", "item * 2 + int(class IS NOT NULL) AS code")
         .transform(spread, "list")
         .groupBy("list")
-        .agg(*measures(codes="sort_array(collect_list(code))"))
+        .agg(*measures(codes="sort_array(collect_list(struct(rarity, code))).code"))
     )
     return (
         lists.selectExpr("codes", "posexplode(codes) AS (place, b)")
-        .selectExpr("explode(slice(codes, 1, place)) AS a", "b")
+        .where("place > 0")
+        .selectExpr("b", "slice(codes, 1, place) AS commoner")
+        .repartition(tasks_for(lists.sparkSession, pairs, _PAIRS_PER_TASK), "b")
+        .selectExpr("b", "explode_outer(commoner) AS a")
         .groupBy("a", "b")
         .agg(*measures(together="count(*)"))
         .where(f"together >= {min_together} OR a & b & 1 = 1")
@@ -131,13 +160,14 @@ def top_companions(
     and is read twice. Ties go to the smaller item.
     """
     often_listed = entries.groupBy("item").count().where(f"count >= {min_together}")
-    entries = materialize(join_per_key(entries, often_listed, ["item"], "left_semi"))
-    long_lists = materialize(
-        entries.groupBy("list").agg(*measures(items="count(*)")).where(f"items > {short}")
-    )
+    rarities = often_listed.selectExpr("item", "-int(log2(count)) AS rarity")
+    entries = materialize(join_per_key(entries, rarities, ["item"]))
+    lengths = materialize(entries.groupBy("list").agg(*measures(items="count(*)")))
+    longest, pairs = _pairwise(lengths, short)
+    long_lists = materialize(lengths.where(f"items > {longest}"))
     long_entries = entries.join(long_lists, "list", "left_semi")
     classes = materialize(_classes(long_entries))
-    counts = _short_counts(entries.join(long_lists, "list", "left_anti"), classes, min_together)
+    counts = _short_counts(entries.join(long_lists, "list", "left_anti"), classes, min_together, pairs)
     if long_lists.isEmpty():
         partners = _both_ways(counts)
     else:
