@@ -11,7 +11,8 @@ similarity is the product of their tails at t, and so at most the product of the
    removes groups of copies, however large, and nearly all tails of a common term.
 3. The heaviest documents of a term set a bar, and tails too short to reach it are passed over.
 4. The tails of a long document would add up to the square of its length. Such documents meet their
-   partners as whole vectors instead, block by block.
+   partners as whole vectors instead, block by block. Where both sides have several blocks, each is
+   stored once and read by the tasks that need it.
 """
 
 import math
@@ -24,24 +25,26 @@ from pyspark.sql import DataFrame, Row
 from citewell.functions.sql import is_in, measures
 from citewell.operators.parallelism import tasks_for
 from citewell.operators.ranking import top_per_group
-from citewell.operators.sparse_products import TIE, best_of_blocks, best_of_tails, leading_tails
+from citewell.operators.sparse_products import TIE, best_of_block_pairs, best_of_blocks, best_of_tails, leading_tails
 from citewell.sources.control import collect_small
 from citewell.sources.scratch import materialize
 
 _SHORT_TERMS = 32
+_ENTRIES_PER_TASK = 1_000_000
 _TAILS_PER_TASK = 200_000
 _TAILS_PER_TILE = 50_000
 _TERMS_PER_BLOCK = 1_000_000
 _FOUND = "doc bigint, other bigint, similarity double"
 
 
-def _vectors(weights: DataFrame, at_least: float) -> DataFrame:
+def _vectors(weights: DataFrame, entries: int, at_least: float) -> DataFrame:
     """Each document's ``terms``, their ``dfs`` and their scaled ``weights``, from rare to common; and its ``kind``.
 
     The kind of a short document is its number of terms. That of a long one is negative: so many terms must a
     partner have, since fewer of its weights cannot give ``at_least``.
     """
-    listed = weights.groupBy("doc").agg(
+    tasks = tasks_for(weights.sparkSession, entries, _ENTRIES_PER_TASK)
+    listed = weights.repartition(tasks, "doc").groupBy("doc").agg(
         *measures(is_query="any(is_query) IS TRUE", entries="sort_array(collect_list(struct(df, term, weight)))")
     )
 
@@ -50,10 +53,10 @@ def _vectors(weights: DataFrame, at_least: float) -> DataFrame:
 
     heaviest = f"slice(sort_array(entries.weight, false), 1, {_SHORT_TERMS})"
     measured = listed.selectExpr(
-        "*",
+        "* EXCEPT (entries)",
         f"{length('entries.weight')} AS norm",
-        f"if(array_size(entries) > {_SHORT_TERMS}, {heaviest}, NULL) AS heaviest",
-    )
+        "filter(entries, entry -> entry.term IS NOT NULL) AS entries",
+    ).selectExpr("*", f"if(array_size(entries) > {_SHORT_TERMS}, {heaviest}, NULL) AS heaviest")
     too_few = f"filter(heaviest, (_, n) -> {length('slice(heaviest, 1, n + 1)')} < {at_least - TIE}D * norm)"
     return measured.selectExpr(
         "doc",
@@ -117,27 +120,50 @@ def _meetings(kinds: Sequence[Row]) -> Iterator[tuple[list[Row], list[Row]]]:
             yield queries, partners
 
 
+def _stored_blocks(rows: DataFrame, blocks: int, name: str) -> DataFrame:
+    """The vectors packed into so many rows, each in a file of its own."""
+    dealt = rows.selectExpr("struct(*) AS vector", f"pmod(hash(doc), {blocks}) AS block")
+    packed = dealt.repartitionById(blocks, "block").groupBy("block").agg(*measures(**{name: "collect_list(vector)"}))
+    return materialize(packed.select(name))
+
+
 def _in_blocks(vectors: DataFrame, queries: list[Row], partners: list[Row], limit: int, at_least: float) -> DataFrame:
-    """Each query's best partners in each block of them."""
+    """Each query's best partners in each part of them."""
     asked, offered = (sum(row.terms for row in side) for side in (queries, partners))
     across = math.ceil(offered / _TERMS_PER_BLOCK)
     # Cutting the queries finer keeps all cores busy, and is done where the partners are not the larger side.
     cores = vectors.sparkSession.sparkContext.defaultParallelism if asked >= offered else 1
     down = max(math.ceil(asked / _TERMS_PER_BLOCK), cores // across)
 
-    def dealt(kinds: list[Row], asks: bool, copies: int, lane: str) -> DataFrame:
+    def side(kinds: list[Row], asks: bool) -> DataFrame:
         rows = vectors.where(is_in("kind", sorted({row.kind for row in kinds}))).where(f"is_query OR NOT {asks}")
-        return rows.selectExpr("*", f"explode(sequence(0, {copies - 1})) AS copy").selectExpr(
-            "doc", "terms", "weights", f"{asks} AS asks", f"{not asks} AS offers", f"{lane} AS lane"
-        )
-
-    asking = dealt(queries, True, across, f"pmod(hash(doc), {down}) * {across} + copy")
-    offering = dealt(partners, False, down, f"copy * {across} + pmod(hash(doc), {across})")
+        return rows.selectExpr("doc", "terms", "weights", f"{asks} AS asks", f"{not asks} AS offers")
+
+    asking, offering = side(queries, True), side(partners, False)
+    if down > 1 and across > 1:
+        # A shuffled copy per pair of blocks would grow with the product of the sides. This join shuffles nothing:
+        # a task keeps its queries and streams the partners' blocks past them.
+        parts = math.ceil(vectors.sparkSession.sparkContext.defaultParallelism / down)
+        streamed = _stored_blocks(offering, across, "partners").coalesce(parts)
+        pairs = streamed.crossJoin(_stored_blocks(asking, down, "queries").hint("shuffle_replicate_nl"))
+        return pairs.mapInArrow(partial(best_of_block_pairs, limit=limit, at_least=at_least), _FOUND)
+
+    def dealt(rows: DataFrame, copies: int, lane: str) -> DataFrame:
+        copied = rows.selectExpr("*", f"explode(sequence(0, {copies - 1})) AS copy")
+        return copied.selectExpr("* EXCEPT (copy)", f"{lane} AS lane")
+
+    asking = dealt(asking, across, f"pmod(hash(doc), {down}) * {across} + copy")
+    offering = dealt(offering, down, f"copy * {across} + pmod(hash(doc), {across})")
     return _in_lanes(asking.union(offering), down * across, partial(best_of_blocks, limit=limit, at_least=at_least))
 
 
 def nearest_neighbours(
-    weights: DataFrame, limit: int, at_least: float = 0.0, accuracy: float = 1.0, total_accuracy: float = 0.0
+    weights: DataFrame,
+    limit: int,
+    at_least: float = 0.0,
+    accuracy: float = 1.0,
+    total_accuracy: float = 0.0,
+    entries: int | None = None,
 ) -> DataFrame:
     """For each query document, its most similar others: doc, other, cosine similarity and rank.
 
@@ -145,11 +171,14 @@ def nearest_neighbours(
     ``df``, a positive ``weight`` and whether the document ``is_query``. Partners below ``at_least``
     are left out, and ties go to the smaller ``doc``.
 
+    A term that no query holds may be given as null. It then counts for its document's length and stays
+    out of the search. ``entries``, the number of rows in ``weights``, is counted unless it is given.
+
     With an ``accuracy`` of 1 the result is exact. A lower one raises the bar and saves work; the
     partner at each rank is then at least that fraction as similar as the true one. A query's
     similarities also add up to at least ``total_accuracy`` of the best possible sum.
     """
-    vectors = materialize(_vectors(weights, at_least))
+    vectors = materialize(_vectors(weights, weights.count() if entries is None else entries, at_least))
     sizes = measures(terms="sum(array_size(dfs))", df="max(array_max(dfs))", lightest="min(array_min(weights))")
     kinds = collect_small(vectors.groupBy("kind", "is_query").agg(*sizes))
     found = reduce(

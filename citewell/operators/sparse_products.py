@@ -34,6 +34,12 @@ def _scrambled(values: np.ndarray) -> np.ndarray:
     return bits ^ bits >> 31
 
 
+def _first_places(doc: np.ndarray, other: np.ndarray, similarity: np.ndarray, limit: int) -> np.ndarray:
+    """Where each ``doc``'s best ``limit`` pairs stand."""
+    order = np.lexsort((other, -np.floor(similarity * 1e6 + 0.5), doc))
+    return order[np.arange(len(order)) - _run_starts(doc[order]) < limit]
+
+
 class _Vectors:
     """Sparse rows, as one ``row``, ``term`` and ``weight`` per entry."""
 
@@ -71,8 +77,7 @@ class _Vectors:
         found = [(self.doc[:0], self.doc[:0], self.weight[:0])]
         for row, other, similarity in chunks:
             kept = np.flatnonzero((similarity >= bars[row]) & (self.doc[row] != self.doc[other]))
-            kept = kept[np.lexsort((self.doc[other[kept]], -np.floor(similarity[kept] * 1e6 + 0.5), row[kept]))]
-            kept = kept[np.arange(len(kept)) - _run_starts(row[kept]) < limit]
+            kept = kept[_first_places(row[kept], self.doc[other[kept]], similarity[kept], limit)]
             found.append((self.doc[row[kept]], self.doc[other[kept]], similarity[kept]))
         return pa.table([*map(np.concatenate, zip(*found, strict=True))], names=["doc", "other", "similarity"])
 
@@ -102,6 +107,19 @@ def best_of_blocks(table: pa.Table, limit: int, at_least: float) -> pa.Table:
     return rows.best(pairs, np.full(len(table), at_least - TIE), limit)
 
 
+def best_of_block_pairs(batches: Iterable[pa.RecordBatch], limit: int, at_least: float) -> Iterator[pa.RecordBatch]:
+    """``best_of_blocks`` over all of a task's rows, each of which holds two blocks as lists of vectors."""
+    best = None
+    for batch in batches:
+        for blocks in zip(*batch.columns, strict=True):
+            vectors = pa.Table.from_struct_array(pa.concat_arrays([block.values for block in blocks]))
+            found = best_of_blocks(vectors, limit, at_least)
+            best = found if best is None else pa.concat_tables([best, found])
+            best = best.take(_first_places(*(column.to_numpy() for column in best.columns), limit))
+    if best is not None:
+        yield from best.to_batches()
+
+
 def leading_tails(table: pa.Table, limit: int, margin: float) -> pa.Table:
     """The tails that can be anybody's partner. One lighter by ``margin`` than a multiple of it never ties with that."""
     return table.filter(_Vectors(table).leaders(True, limit, margin))

@@ -13,13 +13,16 @@ from citewell.functions.sql import measures
 from citewell.functions.text import StopWords, holds_any_word, ngrams, words
 from citewell.operators.joins import join_per_key
 from citewell.operators.numbering import number_rows
-from citewell.operators.parallelism import widen
+from citewell.operators.parallelism import tasks_for, widen
 from citewell.operators.ranking import top_per_group
 from citewell.sources.scratch import materialize
 
 MIN_DOCUMENTS = 2
 MAX_DOCUMENT_SHARE = 0.5
 
+_ENTRIES_PER_TASK = 1_000_000
+_ENTRIES_PER_TILE = 100_000
+
 
 def with_terms(documents: DataFrame, stop_words: Iterable[str]) -> DataFrame:
     """Turn the ``title`` column into ``terms``, in which a repeated term is listed again."""
@@ -64,6 +67,24 @@ def term_frequencies(
     return frequencies, vocabulary
 
 
+def with_vocabulary(frequencies: DataFrame, vocabulary: DataFrame, entries: int) -> DataFrame:
+    """Join one corpus's ``term_frequencies`` to its stored vocabulary, whose dfs add up to ``entries``.
+
+    A task holds a bounded part of the vocabulary and streams the documents' terms past it, so nothing is sorted or
+    spilled. The holders of a common term are dealt over several tasks.
+    """
+    tasks = tasks_for(frequencies.sparkSession, entries, _ENTRIES_PER_TASK)
+    tiled = vocabulary.selectExpr("*", f"ceil(df / {_ENTRIES_PER_TILE}) AS tiles")
+    common = tiled.where("tiles > 1").select("term", "tiles")
+    dealt = frequencies.join(common.hint("broadcast"), "term", "left").selectExpr(
+        "* EXCEPT (tiles)", "coalesce(pmod(hash(doc), tiles), 0) AS tile"
+    )
+    copies = tiled.selectExpr("* EXCEPT (tiles)", "explode(sequence(0, tiles - 1)) AS tile")
+    keys = ["term", "tile"]
+    held = copies.repartition(tasks, *keys).hint("shuffle_hash")
+    return dealt.repartition(tasks, *keys).join(held, keys).drop("tile")
+
+
 def term_scores(
     documents: DataFrame, corpus: Sequence[str], stop_words: Iterable[str]
 ) -> DataFrame:

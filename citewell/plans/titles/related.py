@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from citewell.functions.text import StopWords
 from citewell.operators.neighbours import nearest_neighbours
 from citewell.operators.numbering import number_rows
-from citewell.operators.tfidf import term_frequencies
+from citewell.operators.tfidf import term_frequencies, with_vocabulary
 from citewell.plans.titles.terms import english_titles
 from citewell.sources.control import newest
 from citewell.sources.inputs import Inputs
@@ -30,12 +30,20 @@ def similar_titles(
     titles = number_rows(titles, "number", order="id")
 
     frequencies, vocabulary = term_frequencies(titles.drop("id"), ["lang"], stop_words.general)
-    weights = frequencies.join(number_rows(vocabulary, "code"), "term").selectExpr(
-        "number AS doc", "code AS term", "df", "tf * idf AS weight", "is_query"
+    if wanted is None:
+        vocabulary = vocabulary.selectExpr("*", "true AS is_asked")
+    else:
+        asked = frequencies.where("is_query").selectExpr("lang", "term", "true AS is_asked").distinct()
+        vocabulary = vocabulary.join(asked.hint("merge"), ["lang", "term"], "left")
+    vocabulary = number_rows(vocabulary.drop("lang"), "code")
+    entries = vocabulary.selectExpr("coalesce(sum(df), 0)").first()[0]
+
+    weights = with_vocabulary(frequencies, vocabulary, entries).selectExpr(
+        "number AS doc", "if(is_asked, code, NULL) AS term", "df", "tf * idf AS weight", "is_query"
     )
     return (
-        nearest_neighbours(weights, limit, **search)
-        .join(titles.selectExpr("number AS doc", "id"), "doc")
+        nearest_neighbours(weights, limit, entries=entries, **search)
+        .join(titles.where("is_query").selectExpr("number AS doc", "id"), "doc")
         .join(titles.selectExpr("number AS other", "id AS related_id"), "other")
         .select("id", "rank", "related_id", "similarity")
     )

@@ -3,8 +3,12 @@
 import numpy as np
 import pytest
 
-from citewell.operators import neighbours
+from citewell.functions.text import StopWords
+from citewell.operators import neighbours, tfidf
+from citewell.plans.titles.related import similar_titles
+from citewell.sources.scratch import materialize
 from tests.builders import frame
+from tests.checks import assert_same_rows, values
 from tests.shuffles import largest_shuffle
 
 
@@ -42,3 +46,56 @@ def test_short_documents_with_common_terms_get_exact_partners_without_shuffled_p
     partners = np.argsort(-similarities.round(6), kind="stable")[:, :5]
     assert found == [(doc, rank + 1, other) for (doc, rank), other in np.ndenumerate(partners)]
     assert shuffled <= 5 * weights.count()
+
+
+def test_many_blocks_of_long_documents_are_not_copied_for_each_other(spark, monkeypatch):
+    monkeypatch.setattr(neighbours, "_TERMS_PER_BLOCK", 600)
+    weights, similarities = documents(spark, [60] * 300, terms=200)
+    search = neighbours.nearest_neighbours(weights, 5)
+    found, shuffled = largest_shuffle(search.select("doc", "rank", "other", "similarity"))
+
+    partners = np.ndenumerate(np.argsort(-similarities.round(6), kind="stable")[:, :5])
+    expected = [(doc, rank + 1, int(other), similarities[doc, other]) for (doc, rank), other in partners]
+    assert_same_rows(found, expected)
+    assert shuffled <= len(found) * np.ceil(spark.sparkContext.defaultParallelism / 30)
+
+
+def test_terms_that_no_wanted_title_holds_count_for_the_length_but_are_not_searched(spark):
+    titles = ["coral reef", "coral reef fish", "reef fish"]
+    titles += [" ".join(f"w{n // 2}x{place}" for place in range(8)) for n in range(200)]
+    listed = [(f"W{n}", title, "en") for n, title in enumerate(titles)]
+    works = frame(spark, listed, "id string, display_name string, lang string")
+    found, shuffled = largest_shuffle(similar_titles(works, StopWords(), wanted=works.where("id = 'W0'")))
+
+    assert_same_rows(found, [("W0", 1, "W1", 2**-0.5)])
+    assert shuffled <= len(titles)
+
+
+def test_vectors_are_built_in_tasks_of_bounded_size(spark, monkeypatch):
+    stored = []
+
+    def recording(step):
+        stored.append(materialize(step))
+        return stored[-1]
+
+    monkeypatch.setattr(neighbours, "materialize", recording)
+    monkeypatch.setattr(neighbours, "_ENTRIES_PER_TASK", 300)
+    neighbours.nearest_neighbours(documents(spark, [6] * 1200, terms=30)[0], 5)
+
+    sizes = stored[0].selectExpr("input_file_name() AS task", "array_size(terms) AS size")
+    per_task = values(sizes.groupBy("task").sum("size").toDF("task", "entries"), "entries")
+    assert sum(per_task) == 6 * 1200 and max(per_task) <= 2 * 300
+
+
+def test_a_common_term_is_looked_up_by_many_tasks_without_a_sort(spark, monkeypatch, capsys):
+    monkeypatch.setattr(tfidf, "_ENTRIES_PER_TASK", 200)
+    monkeypatch.setattr(tfidf, "_ENTRIES_PER_TILE", 20)
+    frequencies = spark.range(4000).selectExpr("id AS doc", "string(if(id < 2000, 0, id DIV 2)) AS term")
+    vocabulary = materialize(frequencies.groupBy("term").count().toDF("term", "df"))
+    joined = tfidf.with_vocabulary(frequencies, vocabulary, 4000).selectExpr("doc", "df", "spark_partition_id()")
+
+    found = np.array(sorted(joined.collect()))
+    assert found[:, :2].tolist() == [[doc, 2000 if doc < 2000 else 2] for doc in range(4000)]
+    assert np.bincount(found[:, 2]).max() <= 2 * 200
+    joined.explain()
+    assert "Sort" not in capsys.readouterr().out
